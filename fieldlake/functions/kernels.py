@@ -1,4 +1,4 @@
-"""The two NumPy steps that run inside tasks, each on a bounded share of the data."""
+"""The NumPy steps that run inside tasks, each on a bounded share of the data."""
 
 from __future__ import annotations
 
@@ -22,6 +22,51 @@ def lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return label
 
 
+def box_tree(points: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """A k-d tree: the order of the points and, per level, each node's start and two corners."""
+    order, levels = np.arange(len(points)), []
+    for bits in range(max(len(points) - 1, 0).bit_length(), -1, -1):
+        starts, placed = np.arange(0, len(points), 1 << bits), points[order]
+        low, high = np.minimum.reduceat(placed, starts), np.maximum.reduceat(placed, starts)
+        levels.append((starts, low, high))
+        place = np.arange(len(points))
+        longest_axis = (high - low).argmax(axis=1)[place >> bits]
+        order = order[np.lexsort((placed[place, longest_axis], place >> bits))]
+    return order, levels
+
+
+def search_boxes(
+    probes: np.ndarray, levels: list, weights: np.ndarray, radius: float, slack: float
+) -> tuple[np.ndarray, ...]:
+    """Per probe, the weight that is surely within ``radius``, and the pairs left to measure.
+
+    A pair is a probe, a point and whether that point is already counted. It is left if the point
+    lies on the circle's edge or may be one of the probe's two nearest.
+    """
+    sure, second_nearest = np.zeros(len(probes), np.int64), np.full(len(probes), radius)
+    probe = np.arange(len(probes))
+    node, counted = np.zeros_like(probe), np.zeros(len(probes), bool)
+    for starts, low, high in levels:
+        node = (2 * node[:, None] + [0, 1]).ravel()
+        exists = node < len(starts)
+        probe, node, counted = probe.repeat(2)[exists], node[exists], counted.repeat(2)[exists]
+        offset, half = np.abs(probes[probe] - ((low + high) / 2)[node]), ((high - low) / 2)[node]
+        near, far = _lengths(np.maximum(offset - half, 0)), _lengths(offset + half)
+        weight = np.add.reduceat(weights, starts)[node]
+
+        inside = ~counted & (far < radius - slack)
+        np.add.at(sure, probe[inside], weight[inside])
+        np.minimum.at(second_nearest, probe[weight > 1], far[weight > 1])
+        counted |= inside
+        wanted = near <= np.where(counted, second_nearest[probe], radius) + slack
+        probe, node, counted = probe[wanted], node[wanted], counted[wanted]
+    return sure, probe, node, counted
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
 def weighted_centres(
     points: np.ndarray, weights: np.ndarray, count: int, restarts: int = 3, steps: int = 100
 ) -> np.ndarray:

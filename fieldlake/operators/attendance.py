@@ -100,29 +100,11 @@ def merge_punches(attendances: DataFrame, punches: DataFrame) -> DataFrame:
 
 
 def nest_visits(punches: DataFrame, visits: DataFrame) -> DataFrame:
-    """Per attendance, the ids of the visits that its employee began during it, in time order.
-
-    Punches and visits share one timeline, which needs no range join: whatever follows an odd
-    number of punches belongs to the attendance that the last of them opened.
-    """
-    clocked = punches.selectExpr(*EMPLOYEE_KEY, "ts", "false AS is_visit", "punch_id AS id")
-    visited = apply_defaults(visits, "visits").selectExpr(
-        "tenant_id",
-        "salesperson_employee_id AS employee_id",
-        "check_in AS ts",
-        "true AS is_visit",
-        "visit_id AS id",
-    )
-    timeline = scan_in_order(
-        clocked.unionByName(visited).distinct(),
-        EMPLOYEE_KEY,
-        ["ts", "is_visit", "id"],
-        punches=running_sum(F.expr("if(is_visit, 0, 1)")),
-        opening=running_max(F.expr("if(is_visit, NULL, struct(ts, id))")),
-    )
+    """Per attendance, the ids of the visits that its employee began during it, in time order."""
     return (
-        timeline.where("punches % 2 = 1")
-        .groupBy("tenant_id", F.expr("opening.id AS attendance_id"), "employee_id")
+        _timeline(punches, visits)
+        .where("attendance_id IS NOT NULL")
+        .groupBy(*ATTENDANCE_KEY, "employee_id")
         .agg(F.expr("sort_array(collect_list(if(is_visit, struct(ts, id), NULL))) AS made"))
         .selectExpr(
             *ATTENDANCE_KEY, "employee_id", "size(made) AS visit_count", "made.id AS visit_ids"
@@ -130,6 +112,15 @@ def nest_visits(punches: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def link_visits(punches: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each visit that has a salesperson, with their attendance at the time: null if there is none."""
+    return (
+        _timeline(punches, visits)
+        .where("is_visit")
+        .selectExpr("tenant_id", "id AS visit_id", "employee_id", "attendance_id", "ts AS check_in")
+    )
+
+
 def timesheet(attendances: DataFrame, tenants: DataFrame) -> DataFrame:
     """Whole seconds attended per employee and local day. Open attendances are left out."""
     spans = attendances.selectExpr(
@@ -148,3 +139,26 @@ def timesheet(attendances: DataFrame, tenants: DataFrame) -> DataFrame:
         .agg(F.expr("sum(covered_s) AS worked_s"), F.expr("count_if(covered_s > 0) AS attendances"))
         .where("attendances > 0")
     )
+
+
+def _timeline(punches: DataFrame, visits: DataFrame) -> DataFrame:
+    """Punches and visits in one sequence per employee, each with the attendance then open.
+
+    No range join is needed: whatever follows an odd number of punches belongs to the attendance
+    that the last of them opened.
+    """
+    clocked = punches.selectExpr(*EMPLOYEE_KEY, "ts", "false AS is_visit", "punch_id AS id")
+    visited = apply_defaults(visits, "visits").selectExpr(
+        "tenant_id",
+        "salesperson_employee_id AS employee_id",
+        "check_in AS ts",
+        "true AS is_visit",
+        "visit_id AS id",
+    )
+    return scan_in_order(
+        clocked.unionByName(visited).distinct(),
+        EMPLOYEE_KEY,
+        ["ts", "is_visit", "id"],
+        punches=running_sum(F.expr("if(is_visit, 0, 1)")),
+        last_punch=running_max(F.expr("if(is_visit, NULL, struct(ts, id))")),
+    ).withColumn("attendance_id", F.expr("if(punches % 2 = 1, last_punch.id, NULL)"))

@@ -69,6 +69,26 @@ def attribute_documents(documents: DataFrame, settled: DataFrame | None = None)
     return others.unionByName(invoices).unionByName(payments.drop("seller_id"))
 
 
+def delivery_gaps(documents: DataFrame) -> DataFrame:
+    """The deliveries that do not carry their order's salesperson, since nothing passes it on."""
+    sellers = of_kind(documents, "order").selectExpr(
+        "tenant_id", "doc_id AS order_id", f"{SALESPERSON} AS seller_id"
+    )
+    return (
+        of_kind(documents, "delivery")
+        .join(sellers.where("seller_id IS NOT NULL"), ["tenant_id", "order_id"])
+        .where(f"{SALESPERSON} IS DISTINCT FROM seller_id")
+        .selectExpr(
+            "tenant_id",
+            "doc_id AS delivery_id",
+            "order_id",
+            "seller_id",
+            SALESPERSON,
+            f"if({SALESPERSON} IS NULL, 'unassigned', 'different') AS gap",
+        )
+    )
+
+
 def _credit(documents: DataFrame, **candidates: str) -> DataFrame:
     """Credit the first non-null candidate column, else the document's own salesperson."""
     candidates = {**candidates, "own": SALESPERSON}

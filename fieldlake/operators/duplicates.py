@@ -2,7 +2,7 @@
 
 Comparing all namesakes in an area would be quadratic. Namesakes are therefore gathered in cells
 so small that everything inside one is linked, and only cells are compared. Where that leaves a
-link open, just those two cells are divided further, so no link is missed or invented.
+link open, just those two cells are searched, so no link is missed or invented.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from fieldlake.operators.grid import (
     located_partners,
     with_xyz,
 )
+from fieldlake.operators.neighbourhoods import neighbourhoods
 from fieldlake.operators.skew import salted_join
 from fieldlake.sources.scratch import materialize
 
@@ -29,7 +30,6 @@ _NAME = ["tenant_id", "plain_name"]
 _EDGE = ["tenant_id", "node", "other"]
 # A cube's diagonal is just under 1.75 times its side.
 _DIAGONAL = 1.75
-_POINTLIKE_M = 1e-8
 
 
 def duplicate_groups(partners: DataFrame, within_m: float) -> DataFrame:
@@ -84,28 +84,20 @@ def _linked_cells(points: DataFrame, cells: DataFrame, side_m: float, within_m:
     pairs = here.join(around, [*_NAME, *CELL]).where("node < other").drop(*CELL)
 
     gap = haversine_m("a.latitude", "a.longitude", "b.latitude", "b.longitude") - within_m
-    edges = None
-    while True:
-        possible = materialize(
-            pairs.withColumn("gap_m", gap).where(f"gap_m <= a.spread_m + b.spread_m + {SLACK_M}")
-        )
-        linked = possible.where("gap_m <= 0").select(*_EDGE)
-        edges = linked if edges is None else edges.unionByName(linked)
-        undecided = possible.where(f"gap_m > 0 AND a.spread_m + b.spread_m > {_POINTLIKE_M}")
-        if undecided.isEmpty():
-            return edges
-        side_m /= 4
-        finer = _summarize_cells(points.join(undecided, _NAME, "left_semi"), side_m)
-        pairs = undecided.join(linked.distinct(), _EDGE, "left_anti")
-        pairs = _divide(_divide(pairs, finer, "a"), finer, "b")
-
+    possible = materialize(
+        pairs.withColumn("gap_m", gap).where(f"gap_m <= a.spread_m + b.spread_m + {SLACK_M}")
+    )
+    linked, undecided = possible.where("gap_m <= 0").select(*_EDGE), possible.where("gap_m > 0")
+    if undecided.isEmpty():
+        return linked
 
-def _divide(pairs: DataFrame, finer: DataFrame, end: str) -> DataFrame:
-    """Replace the cell at one end of each pair by its occupied quarter-size cells."""
-    parts = finer.selectExpr(*_NAME, *(f"shiftright({c}, 2) AS {c}" for c in CELL), "summary")
-    return (
-        pairs.select("*", *(f"{end}.{c}" for c in CELL))
-        .join(parts, [*_NAME, *CELL])
-        .drop(end, *CELL)
-        .withColumnRenamed("summary", end)
+    ends = undecided.selectExpr(*_NAME, "node", "other", "posexplode(array(a, b)) AS (side, cell)")
+    members = materialize(
+        in_own_cell(points, side_m)
+        .join(ends.select("*", *(f"cell.{name}" for name in CELL)), [*_NAME, *CELL])
+        .select(*_EDGE, "side", *POINT)
+        .distinct()
     )
+    far_side = members.where("side = 1").withColumn("weight", F.lit(1))
+    found = neighbourhoods(members.where("side = 0"), far_side, _EDGE, within_m)
+    return linked.unionByName(found.where("nearby > 0").select(*_EDGE))

@@ -12,6 +12,8 @@ from fieldlake.functions.times import utc_date
 
 CHANGE_KEY = ["tenant_id", "seq"]
 EDIT_OPS = ("create", "write", "unlink")
+# The widest stretch of the feed that one task sorts for a constantly edited record.
+SEQS_PER_SLICE = 1_000_000
 
 
 def enabled_tenants(tenants: DataFrame) -> DataFrame:

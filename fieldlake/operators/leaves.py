@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.operators.feed import edits_of
+from fieldlake.operators.feed import SEQS_PER_SLICE, edits_of
 from fieldlake.operators.notifications import LEAVE_DECISIONS
 from fieldlake.operators.sequences import following, position, preceding, scan_in_order, total
 from fieldlake.sources.scratch import materialize
 
 LEAVE_KEY = ["tenant_id", "leave_id"]
 
-_SEQS_PER_SLICE = 1_000_000
-
 
 def state_history(changes: DataFrame) -> DataFrame:
     """One numbered version per unbroken run of a leave's changes with the same state."""
@@ -33,7 +31,7 @@ def state_history(changes: DataFrame) -> DataFrame:
         steps,
         LEAVE_KEY,
         ["seq"],
-        _SEQS_PER_SLICE,
+        SEQS_PER_SLICE,
         before=preceding("state"),
         step=position(),
         steps=total(F.lit(1)),
@@ -42,7 +40,7 @@ def state_history(changes: DataFrame) -> DataFrame:
         materialize(run_starts.drop("before")),
         LEAVE_KEY,
         ["seq"],
-        _SEQS_PER_SLICE,
+        SEQS_PER_SLICE,
         version=position(),
         next_run=following("step", "commit_ts"),
     )

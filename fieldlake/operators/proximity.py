@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fieldlake.functions.geo import EARTH_RADIUS_M, haversine_m, is_located
 from fieldlake.operators.geofence import CHECK_IN_POINT, CUSTOMER_POINT, VISIT_KEY
 from fieldlake.operators.grid import (
-    AXES,
     CELL,
     POINT,
     in_cells_within,
@@ -16,6 +15,7 @@ from fieldlake.operators.grid import (
     located_partners,
     with_xyz,
 )
+from fieldlake.operators.neighbourhoods import neighbourhoods
 from fieldlake.operators.normalization import round_coordinates
 from fieldlake.operators.sequences import top_per_key
 from fieldlake.operators.skew import salted_join
@@ -33,27 +33,13 @@ def nearest_other_customer(scored: DataFrame, partners: DataFrame, within_m: flo
         .withColumnsRenamed(dict(zip(CHECK_IN_POINT, POINT)))
         .select(*VISIT_KEY, "partner_id", *POINT, own_is_near.cast("bigint").alias("own_counted"))
     )
-    side_m = 3 * within_m
-    spots = in_cells_within(with_xyz(_customer_spots(partners)), within_m, side_m).drop(*AXES)
-    pairs = salted_join(
-        in_own_cell(with_xyz(check_ins), side_m).drop(*AXES),
-        spots.withColumnsRenamed({axis: f"spot_{axis}" for axis in POINT}),
-        ["tenant_id", *CELL],
-        ["visit_id"],
-        "left",
-    )
+    nearest = "min(if(id IS NULL, NULL, struct(distance_m AS nearest_m, id AS nearest_partner_id)))"
     return (
-        pairs.withColumn("metres", haversine_m(*POINT, "spot_latitude", "spot_longitude"))
-        .withColumn("near", F.col("metres") <= within_m)
-        .withColumn("id", F.expr("if(lowest_id = partner_id, second_id, lowest_id)"))
+        neighbourhoods(check_ins, materialize(_customer_spots(partners)), ["tenant_id"], within_m)
+        .withColumn("id", F.expr("if(spot.lowest_id = partner_id, spot.second_id, spot.lowest_id)"))
         .groupBy(*VISIT_KEY)
-        .agg(
-            F.expr("sum(if(near, customers, 0)) - max(own_counted) AS candidates"),
-            F.expr("min(if(near AND id IS NOT NULL, struct(metres, id), NULL)) AS nearest"),
-        )
-        .selectExpr(
-            *VISIT_KEY, "candidates", "nearest.id AS nearest_partner_id", "nearest.metres AS nearest_m"
-        )
+        .agg(F.expr("sum(nearby) - max(own_counted) AS candidates"), F.expr(nearest).alias("best"))
+        .select(*VISIT_KEY, "candidates", "best.nearest_partner_id", "best.nearest_m")
     )
 
 
@@ -96,7 +82,7 @@ def overlapping_sites(sites: DataFrame) -> DataFrame:
 
 
 def _customer_spots(partners: DataFrame) -> DataFrame:
-    """One row per distinct position, with its number of customers and their two lowest ids.
+    """One row per distinct position, weighted by its customers, with their two lowest ids.
 
     Many customers are placed on their town's centre. Two ids suffice because a visit rules out
     only its own customer.
@@ -111,4 +97,4 @@ def _customer_spots(partners: DataFrame) -> DataFrame:
             F.expr("max(if(list_rank = 2, partner_id, NULL)) AS second_id"),
         )
     )
-    return located.groupBy(*spot).agg(F.count("*").alias("customers")).join(lowest, spot)
+    return located.groupBy(*spot).agg(F.count("*").alias("weight")).join(lowest, spot)

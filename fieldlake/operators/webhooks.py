@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.columns import evaluated_once, first_label
 from fieldlake.functions.json_values import json_id_list, json_object, json_string, json_text
 from fieldlake.functions.signing import body_signature, hmac_key
+from fieldlake.functions.times import seconds_between
 from fieldlake.operators.changesets import CHANGESET_EVENTS
 
 MAX_DELIVERY_AGE_S = 300
@@ -100,6 +101,26 @@ def dirty_records(decoded: DataFrame) -> DataFrame:
     )
 
 
+def replay_suspects(audited: DataFrame, max_age_s: int = MAX_DELIVERY_AGE_S) -> DataFrame:
+    """The bodies that were accepted again after their first copy would have gone stale.
+
+    Anyone who saw a request can send it again with a fresh timestamp, which is not signed. An
+    authentic signature identifies its body, so the bodies themselves are not shuffled.
+    """
+    return (
+        audited.where("verdict = 'accepted'")
+        .groupBy("tenant_id", "signature")
+        .agg(
+            F.expr("min(struct(received_at, delivery_id)).delivery_id AS first_delivery_id"),
+            F.expr("count(*) AS copies"),
+            F.expr("min(received_at) AS first_received_at"),
+            F.expr("max(received_at) AS last_received_at"),
+        )
+        .where(seconds_between("first_received_at", "last_received_at") > max_age_s)
+        .drop("signature")
+    )
+
+
 def reconcile(owed: DataFrame, audited: DataFrame) -> DataFrame:
     """Per dedupe key, whether the notification was owed and whether it arrived intact."""
     carried = (

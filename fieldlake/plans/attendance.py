@@ -78,6 +78,11 @@ def attendance_visit_nesting(spark: SparkSession, input_dir: str) -> DataFrame:
     return attendance.nest_visits(*read_tables(spark, input_dir, "punches", "visits"))
 
 
+def employee_visit_log(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tie each visit to its salesperson's attendance, exposing visits made while clocked out."""
+    return attendance.link_visits(*read_tables(spark, input_dir, "punches", "visits"))
+
+
 def site_occupancy(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the most people that each site had checked in at once, and when."""
     return sites.site_occupancy(

@@ -112,6 +112,14 @@ FROM ({_paired()}) a LEFT JOIN ({VISITS}) v
 GROUP BY a.tenant_id, attendance_id, employee_id
 """
 
+EMPLOYEE_VISIT_LOG = f"""
+SELECT tenant_id, visit_id, salesperson_employee_id AS employee_id, attendance_id, check_in
+FROM ({VISITS}) LEFT JOIN (
+    SELECT tenant_id, attendance_id, unnest(visit_ids) AS visit_id FROM ({ATTENDANCE_VISIT_NESTING})
+) USING (tenant_id, visit_id)
+WHERE salesperson_employee_id IS NOT NULL
+"""
+
 SITE_OCCUPANCY = f"""
 WITH stays AS (
     SELECT a.*, p.site_id FROM ({_paired()}) a JOIN ({PUNCH_SITE_AUDIT}) p

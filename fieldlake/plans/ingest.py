@@ -162,6 +162,11 @@ def change_feed_ingest(
     )
 
 
+def change_feed_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Account for each tenant's feed rows: repeated, rolled back, without a webhook, or kept."""
+    return feed.feed_accounting(*read_tables(spark, input_dir, "record_changes", "tenants"))
+
+
 def _overview(records: DataFrame, entity: str) -> DataFrame:
     latitude, longitude, happened_at, label = _OVERVIEW_COLUMNS[entity]
     return records.selectExpr(

@@ -29,6 +29,14 @@ SELECT tenant_id, seq, txn_id, {utc_date("commit_ts")} AS commit_date, model, op
 FROM ({ENABLED_CHANGES})
 """
 
+CHANGE_FEED_ACCOUNTING = f"""
+SELECT tenant_id, count(*) AS rows_read, count(*) - count(DISTINCT seq) AS repeats,
+       count(DISTINCT seq) FILTER (NOT c.committed) AS rolled_back,
+       count(DISTINCT seq) FILTER (c.committed AND e.committed IS NULL) AS tenant_disabled,
+       count(DISTINCT seq) FILTER (e.committed) AS kept
+FROM record_changes c LEFT JOIN ({ENABLED_CHANGES}) e USING (tenant_id, seq) GROUP BY tenant_id
+"""
+
 RECORD_VALIDATION = """
 WITH docs AS (
     SELECT * FROM trade_documents WHERE kind IN ('order', 'delivery', 'invoice', 'payment')

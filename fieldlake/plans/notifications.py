@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.operators import leaves, notifications
+from fieldlake.operators.attribution import of_kind
 from fieldlake.operators.feed import CHANGE_KEY, enabled_changes
-from fieldlake.sources.readers import read_changes, read_tables
+from fieldlake.sources.readers import read_changes, read_table, read_tables
 
 _MESSAGE = (*CHANGE_KEY, "employee_id", "category", "msg_key")
 
@@ -58,6 +59,14 @@ def payment_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def payment_invoice_refs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name, for each payment, the invoices that it settles, as printed on a receipt."""
+    documents = read_table(spark, input_dir, "trade_documents")
+    return notifications.payment_invoice_refs(
+        of_kind(documents, "payment"), of_kind(documents, "invoice")
+    )
+
+
 def leave_state_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild the periods that each leave spent in each state."""
     return leaves.state_history(read_changes(spark, input_dir))

@@ -42,15 +42,17 @@ WHERE model = 'hr.attendance' AND op = 'write' AND written_fields && ['check_in'
   AND integration_uid IS NOT NULL AND actor_uid IS DISTINCT FROM integration_uid
 """
 
+PAYMENT_INVOICE_REFS = """
+SELECT p.tenant_id, p.doc_id,
+       string_agg(i.name, ', ' ORDER BY list_position(p.invoice_ids, i.doc_id)) AS invoice_names
+FROM trade_documents p JOIN trade_documents i
+  ON i.tenant_id = p.tenant_id AND list_contains(p.invoice_ids, i.doc_id)
+WHERE p.kind = 'payment' AND i.kind = 'invoice' AND i.name <> ''
+GROUP BY p.tenant_id, p.doc_id
+"""
+
 PAYMENT_NOTIFICATIONS = f"""
-WITH settled AS (
-    SELECT p.tenant_id, p.doc_id,
-           string_agg(i.name, ', ' ORDER BY list_position(p.invoice_ids, i.doc_id)) AS invoice_names
-    FROM trade_documents p JOIN trade_documents i
-      ON i.tenant_id = p.tenant_id AND list_contains(p.invoice_ids, i.doc_id)
-    WHERE p.kind = 'payment' AND i.kind = 'invoice' AND i.name <> ''
-    GROUP BY p.tenant_id, p.doc_id
-)
+WITH settled AS ({PAYMENT_INVOICE_REFS})
 SELECT c.tenant_id, seq, p.partner_id, coalesce(customer.name, '') AS customer_name,
        coalesce(amount, 0) AS amount, coalesce(currency, '') AS currency,
        coalesce(nullif(journal_name, ''), method_line_name, '') AS method,

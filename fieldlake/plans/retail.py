@@ -68,6 +68,11 @@ def catalog_sync_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalog.sync_gaps(enabled_feed(spark, input_dir))
 
 
+def stale_pricelists(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the pricelists in which branches still apply a rule that has been moved out."""
+    return catalog.stale_pricelists(enabled_feed(spark, input_dir))
+
+
 def contractor_roster(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the partners who are now eligible as delivery and collection contractors."""
     partners = read_table(spark, input_dir, "partners")

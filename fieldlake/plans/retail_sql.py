@@ -91,6 +91,21 @@ SELECT tenant_id, model, record_id, CASE
 FROM ({ENABLED_CHANGES}) WHERE gap IS NOT NULL GROUP BY ALL
 """
 
+STALE_PRICELISTS = f"""
+WITH moves AS (
+    SELECT tenant_id, seq,
+           lag(pricelist_id) OVER (PARTITION BY tenant_id, record_id ORDER BY seq) AS former
+    FROM ({ENABLED_CHANGES})
+    WHERE model = 'product.pricelist.item' AND op IN ('create', 'write', 'unlink')
+    QUALIFY op = 'write' AND former IS NOT NULL AND former IS DISTINCT FROM pricelist_id
+)
+SELECT m.tenant_id, former AS pricelist_id,
+       max(m.seq) AS last_moved_seq, max(r.seq) AS last_reported_seq
+FROM moves m LEFT JOIN ({_CATALOG_REPORTS}) r
+  ON r.tenant_id = m.tenant_id AND r.model = 'product.pricelist' AND r.record_id = former
+GROUP BY ALL HAVING coalesce(last_reported_seq < last_moved_seq, true)
+"""
+
 CONTRACTOR_ROSTER = f"""
 SELECT tenant_id, partner_id, p.name, NOT coalesce(p.is_service_man, false) AS newly_eligible
 FROM ({EDITED_PARTNERS}) e LEFT JOIN partners p USING (tenant_id, partner_id)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.operators import sales_reports, settlements
+from fieldlake.operators import attribution, sales_reports, settlements
 from fieldlake.operators.attendance import EMPLOYEE_KEY
 from fieldlake.operators.attribution import DOCUMENT_KEY, SALESPERSON, attribute_documents
 from fieldlake.plans.visits import scored_visits
@@ -88,6 +88,11 @@ def order_to_cash(spark: SparkSession, input_dir: str) -> DataFrame:
     return sales_reports.order_to_cash(_documents(spark, input_dir))
 
 
+def delivery_attribution_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the deliveries that are missing from the counts of the salesperson who sold them."""
+    return attribution.delivery_gaps(_documents(spark, input_dir))
+
+
 def settlement_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the payments and invoices that settle each other, showing shared credit."""
     return settlements.settlement_groups(_documents(spark, input_dir))

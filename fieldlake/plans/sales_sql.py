@@ -133,6 +133,15 @@ SELECT * EXCLUDE (ordered_at), {seconds("first_paid_at")} - {seconds("ordered_at
 FROM progress
 """
 
+DELIVERY_ATTRIBUTION_GAPS = """
+SELECT d.tenant_id, d.doc_id AS delivery_id, d.order_id, o.salesperson_employee_id AS seller_id,
+       d.salesperson_employee_id,
+       CASE WHEN d.salesperson_employee_id IS NULL THEN 'unassigned'
+            WHEN d.salesperson_employee_id <> seller_id THEN 'different' END AS gap
+FROM trade_documents d JOIN trade_documents o ON o.tenant_id = d.tenant_id AND o.doc_id = d.order_id
+WHERE d.kind = 'delivery' AND o.kind = 'order' AND seller_id IS NOT NULL AND gap IS NOT NULL
+"""
+
 SETTLEMENT_GROUPS = f"""
 WITH RECURSIVE invoices AS ({_INVOICES}), links AS (
     SELECT p.tenant_id, p.doc_id AS payment, i.doc_id AS invoice

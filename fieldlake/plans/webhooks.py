@@ -40,6 +40,11 @@ def webhook_dirty_records(spark: SparkSession, input_dir: str) -> DataFrame:
     return webhooks.dirty_records(_decoded(spark, input_dir))
 
 
+def webhook_replay_suspects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find signed bodies that passed the age check again long after their first delivery."""
+    return webhooks.replay_suspects(_audited(spark, input_dir))
+
+
 def outbox_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the notifications owed with those received, since senders never retry."""
     return webhooks.reconcile(owed_notifications(spark, input_dir), _audited(spark, input_dir))

@@ -54,6 +54,13 @@ WHERE json_type(lists) = 'OBJECT' AND listed.type = 'ARRAY' AND item.type IN ('B
 GROUP BY ALL
 """
 
+WEBHOOK_REPLAY_SUSPECTS = f"""
+SELECT tenant_id, first(delivery_id ORDER BY received_at, delivery_id) AS first_delivery_id,
+       count(*) AS copies, min(received_at) AS first_received_at, max(received_at) last_received_at
+FROM ({AUDITED_DELIVERIES}) WHERE verdict = 'accepted' GROUP BY tenant_id, body
+HAVING {seconds("last_received_at")} - {seconds("first_received_at")} > 300
+"""
+
 OUTBOX_RECONCILIATION = f"""
 WITH owed AS (
     SELECT tenant_id, dedupe_key, min(seq) AS first_seq FROM ({OUTBOX_BUILD}) GROUP BY ALL

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from fieldlake.sources.schemas import SCHEMAS
 
@@ -34,16 +34,10 @@ _READ_OPTIONS = {
 
 
 def write_export(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write a new export folder. The text formats hold bytes as base64."""
-    if file_format != "parquet":
-        rows = rows.withColumns(
-            {
-                name: F.translate(F.base64(name), "\r\n", "")
-                for name, data_type in rows.dtypes
-                if data_type == "binary"
-            }
-        )
-    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+    """Write a new export folder. Text formats hold bytes as base64, and CSV holds lists as JSON."""
+    as_text = {field.name: _encode(field) for field in _held_as_text(rows.schema, file_format)}
+    writer = rows.withColumns(as_text).write.format(file_format)
+    writer.options(**_WRITE_OPTIONS[file_format]).save(path)
 
 
 def read_entities(spark: SparkSession, path: str, entity: str, file_format: str) -> DataFrame:
@@ -57,20 +51,17 @@ def read_entities(spark: SparkSession, path: str, entity: str, file_format: str)
         rows = spark.read.schema(declared).parquet(path)
         return rows.withColumn(RAW_TEXT, F.lit(None).cast("string"))
 
-    encoded = [field.name for field in declared if field.dataType == BinaryType()]
-    as_text = StructType()
+    decoded = {field.name: _decode(field) for field in _held_as_text(declared, file_format)}
+    in_file = StructType()
     for field in declared:
-        as_text.add(field.name, StringType() if field.name in encoded else field.dataType)
+        in_file.add(field.name, StringType() if field.name in decoded else field.dataType)
     rows = (
-        spark.read.schema(as_text.add(RAW_TEXT, StringType()))
+        spark.read.schema(in_file.add(RAW_TEXT, StringType()))
         .format(file_format)
         .options(columnNameOfCorruptRecord=RAW_TEXT, **_READ_OPTIONS[file_format])
         .load(path)
     )
-    if not encoded:
-        return rows
 
-    decoded = {name: F.try_to_binary(name, F.lit("base64")) for name in encoded}
     spell_out = F.to_json if file_format == "json" else F.to_csv
     record_text = spell_out(F.struct(*declared.names), _WRITE_OPTIONS[file_format])
     undecodable = [
@@ -78,3 +69,20 @@ def read_entities(spark: SparkSession, path: str, entity: str, file_format: str)
         for name, value in decoded.items()
     ]
     return rows.withColumns({**decoded, RAW_TEXT: F.coalesce(RAW_TEXT, *undecodable)})
+
+
+def _held_as_text(schema: StructType, file_format: str) -> list[StructField]:
+    foreign = {"csv": (BinaryType, ArrayType), "json": (BinaryType,), "parquet": ()}[file_format]
+    return [field for field in schema if isinstance(field.dataType, foreign)]
+
+
+def _encode(field: StructField) -> Column:
+    if isinstance(field.dataType, ArrayType):
+        return F.to_json(field.name)
+    return F.replace(F.base64(field.name), F.lit("\r\n"))
+
+
+def _decode(field: StructField) -> Column:
+    if isinstance(field.dataType, ArrayType):
+        return F.from_json(field.name, field.dataType)
+    return F.try_to_binary(field.name, F.lit("base64"))

@@ -64,11 +64,12 @@ def frame(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
 
 
 def land(folder: Path, table: str, rows: Iterable[dict]) -> None:
-    """Add one file to a table of an input folder."""
+    """Add one file to a table of an input folder, where a stream sees it only when complete."""
     table_dir = folder / f"{table}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    number = len(list(table_dir.iterdir()))
-    pq.write_table(arrow_table(table, rows), table_dir / f"part-{number:04d}.parquet")
+    number, unfinished = len(list(table_dir.iterdir())), table_dir / "_writing"
+    pq.write_table(arrow_table(table, rows), unfinished)
+    unfinished.rename(table_dir / f"part-{number:04d}.parquet")
 
 
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
