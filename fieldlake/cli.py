@@ -47,7 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.split("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_parameters(command, job)
     compact = commands.add_parser(
         "compact", help="Fold a stored table into one load and print the folders no longer needed."

@@ -126,6 +126,7 @@ def _lloyd_step(points: DataFrame, centres: DataFrame) -> DataFrame:
         .withColumns({a: F.expr(f"coalesce(try_divide({a}, norm), remote_{a})") for a in AXES})
         .join(centres, "tenant_id")
     )
+    little_to_gain = f"gain <= {_SETTLED_GAIN} * cost + {_NEGLIGIBLE_COST}"
     remote = "struct(remote_gap, struct(remote_x AS x, remote_y AS y, remote_z AS z) AS at)"
     return (
         territories.groupBy("tenant_id", "wanted")
@@ -141,6 +142,6 @@ def _lloyd_step(points: DataFrame, centres: DataFrame) -> DataFrame:
             "wanted",
             "centres",
             "slice(concat(means, remote), 1, wanted) AS moved",
-            f"size(means) = wanted AND gain <= {_SETTLED_GAIN} * cost + {_NEGLIGIBLE_COST} AS settled",
+            f"size(means) = wanted AND {little_to_gain} AS settled",
         )
     )

@@ -22,7 +22,7 @@ _GROWTH_LIMITS = (0.8, 1.25)
 
 
 def forecast_volume(changes: DataFrame, first_day: date) -> DataFrame:
-    """For seven days from ``first_day``: the ``forecast``, a four-week ``baseline``, the ``actual``.
+    """For a week from ``first_day``: ``forecast``, four-week ``baseline`` and ``actual``.
 
     Nothing from ``first_day`` on reaches the forecast.
     """
@@ -43,7 +43,7 @@ def forecast_volume(changes: DataFrame, first_day: date) -> DataFrame:
 
 
 def _weekday_history(changes: DataFrame, first_day: date) -> DataFrame:
-    """Seven rows per tenant: that weekday's ``recent`` and ``earlier`` totals, and its ``actual``."""
+    """Per tenant and weekday, its ``recent`` and ``earlier`` totals and its ``actual``."""
     end = datetime.combine(first_day + timedelta(days=_WEEK), time(), UTC)
     span = _WEEK * _RECENT_WEEKS
     periods = {"actual": (0, _WEEK - 1), "recent": (-span, -1), "earlier": (-2 * span, -span - 1)}

@@ -17,6 +17,7 @@ from fieldlake.operators.sequences import (
 )
 from fieldlake.operators.skew import salted_join
 from fieldlake.sources.scratch import materialize
+from fieldlake.sources.tables import Table
 
 EMPLOYEE_KEY = ["tenant_id", "employee_id"]
 PUNCH_KEY = ["tenant_id", "punch_id"]
@@ -79,24 +80,29 @@ def compare_attendances(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_punches(attendances: DataFrame, punches: DataFrame) -> DataFrame:
-    """The attendances to write or, flagged ``removed``, to delete once these punches arrive.
+    """The attendances that these punches insert, update or delete, as ``merge_action`` says.
 
     A late punch flips the role of every later one. So each employee is paired again from the
     first attendance that had not ended before their earliest new punch; older ones are left alone.
     """
     earliest = punches.groupBy(*EMPLOYEE_KEY).agg(F.min("ts").alias("earliest"))
+    # As a literal, the earliest time of all lets Parquet skip the older history.
+    since = F.timestamp_micros(F.lit(punches.agg(F.expr("unix_micros(min(ts))")).first()[0]))
+    recent = attendances.where(F.col("check_out").isNull() | (F.col("check_out") >= since))
     reopened = materialize(
-        salted_join(attendances, earliest, EMPLOYEE_KEY, ["attendance_id"])
+        salted_join(recent, earliest, EMPLOYEE_KEY, ["attendance_id"])
         .where("check_out IS NULL OR check_out >= earliest")
         .drop("earliest")
     )
     known = unpair_attendances(reopened)
     repaired = pair_punches(known.unionByName(punches.select(*known.columns)))
-    return (
-        compare_attendances(reopened, repaired)
-        .where("merge_action != 'unchanged'")
-        .selectExpr(*attendances.columns, "merge_action = 'deleted' AS removed")
-    )
+    return compare_attendances(reopened, repaired).where("merge_action != 'unchanged'")
+
+
+def apply_merge(table: Table, changes: DataFrame) -> Table:
+    """Apply the result of ``merge_punches`` to the stored attendances."""
+    flagged = changes.withColumn("removed", F.expr("merge_action = 'deleted'"))
+    return table.merge(flagged.drop("merge_action"), delete_flag="removed")
 
 
 def nest_visits(punches: DataFrame, visits: DataFrame) -> DataFrame:
@@ -113,7 +119,7 @@ def nest_visits(punches: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def link_visits(punches: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each visit that has a salesperson, with their attendance at the time: null if there is none."""
+    """Each visit that has a salesperson, with their attendance at the time, if any."""
     return (
         _timeline(punches, visits)
         .where("is_visit")

@@ -59,7 +59,7 @@ def duplicate_groups(partners: DataFrame, within_m: float) -> DataFrame:
 
 
 def _summarize_cells(points: DataFrame, side_m: float) -> DataFrame:
-    """Per name and cell, its lowest partner as ``node``, and how far others can be from that one."""
+    """Per name and cell, its lowest partner as ``node`` and how far from it the rest can be."""
     squares = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in AXES)
     return (
         in_own_cell(points, side_m)

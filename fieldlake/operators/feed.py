@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import all_labels, first_label
 from fieldlake.functions.times import utc_date
+from fieldlake.operators.sequences import one_per_key
 
 CHANGE_KEY = ["tenant_id", "seq"]
 EDIT_OPS = ("create", "write", "unlink")
+EDIT_COLUMNS = (*CHANGE_KEY, "committed", "model", "op", "record_id")
 # The widest stretch of the feed that one task sorts for a constantly edited record.
-SEQS_PER_SLICE = 1_000_000
+SEQS_PER_SLICE = 100_000
 
 
 def enabled_tenants(tenants: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def enabled_changes(changes: DataFrame, tenants: DataFrame) -> DataFrame:
 
 def accepted_changes(changes: DataFrame, tenants: DataFrame) -> DataFrame:
     """Each enabled change once, with all its columns and its UTC ``commit_date``."""
-    once = enabled_changes(changes, tenants).dropDuplicates(CHANGE_KEY)
+    once = one_per_key(enabled_changes(changes, tenants), CHANGE_KEY)
     return once.withColumn("commit_date", utc_date("commit_ts"))
 
 

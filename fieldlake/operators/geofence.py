@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.functions.columns import evaluated_once
 from fieldlake.functions.geo import has_fix, haversine_m, within_radius
-from fieldlake.operators.feed import current_partners, edits_of, latest_edits
+from fieldlake.operators.feed import EDIT_COLUMNS, current_partners, edits_of, latest_edits
 from fieldlake.operators.normalization import (
     DEFAULT_GEOFENCE_RADIUS_M,
     distinct_visits,
@@ -23,6 +24,8 @@ CUSTOMER_POINT = ("partner_latitude", "partner_longitude")
 SCORING_INPUTS = ("partner_id", *CHECK_IN_POINT, "geofence_radius_m")
 SCORES = ("has_fix", "distance_m", "within_geofence")
 
+_EDITED_VALUES = ("partner_id", "latitude", "longitude", "radius_m", "is_service_man")
+
 
 def customer_positions(partners: DataFrame) -> DataFrame:
     """Each partner's key, ``customer_name`` and rounded position."""
@@ -62,14 +65,16 @@ def refresh_visit_geofence(scored: DataFrame, changes: DataFrame, partners: Data
     customer's current position, so moving a customer rewrites all their past visits.
     ``partners`` is the state before ``changes``.
     """
-    rescored = visit_geofence(
-        visit_distance(
-            materialize(_affected_visits(scored, changes)),
-            materialize(current_partners(partners, changes)),
-        )
+    relevant = changes.where("committed AND model IN ('field.visit', 'res.partner')")
+    edits = materialize(relevant.select(*EDIT_COLUMNS, *_EDITED_VALUES))
+    affected = materialize(_affected_visits(scored, edits))
+    customers = materialize(current_partners(partners, edits))
+    return (
+        visit_geofence(visit_distance(affected, customers))
+        .withColumn("fresh", evaluated_once(F.struct(*SCORING_INPUTS, *SCORES)))
+        .where("removed OR fresh IS DISTINCT FROM stored")
+        .select(*scored.columns, "removed")
     )
-    unchanged = F.struct(*SCORING_INPUTS, *SCORES).eqNullSafe(F.col("stored"))
-    return rescored.where(F.col("removed") | ~unchanged).select(*scored.columns, "removed")
 
 
 def _affected_visits(scored: DataFrame, changes: DataFrame) -> DataFrame:

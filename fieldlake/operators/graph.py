@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        edges = _simplified(with_component(with_component(edges, leaders, "node"), leaders, "other"))
+        half_renamed = with_component(edges, leaders, "node")
+        edges = _simplified(with_component(half_renamed, leaders, "other"))
 
     components = edges.selectExpr("tenant_id", "node", "other AS component")
     if contractions:
@@ -72,7 +73,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.repartitionByRange("tenant_id", "node", "other")
         .sortWithinPartitions("tenant_id", "node")
-        .selectExpr("*", f"xxhash64({seed}, node) AS rank", f"xxhash64({seed}, other) AS other_rank")
+        .withColumn("rank", F.xxhash64(F.lit(seed), "node"))
+        .withColumn("other_rank", F.xxhash64(F.lit(seed), "other"))
         .mapInPandas(merge_locally, "rank bigint, node bigint, tenant_id string, component bigint")
         .groupBy("tenant_id", "node")
         .agg(F.min_by("component", "rank").alias("component"))

@@ -82,7 +82,11 @@ def _double_reach(state: DataFrame, reach: int, sums: Sequence[str]) -> DataFram
         "next_lowest_id < lowest_id AS lowest_changed",
     )
     handed_up = state.where("pointer IS NOT NULL").selectExpr(
-        "tenant_id", "pointer AS employee_id", *sums, f"depth + {reach} AS depth", "true AS received"
+        "tenant_id",
+        "pointer AS employee_id",
+        *sums,
+        f"depth + {reach} AS depth",
+        "true AS received",
     )
     others = [name for name in kept.columns if name not in (*EMPLOYEE_KEY, *sums)]
     # Sums that circle a loop may overflow; they are worked out afresh afterwards.

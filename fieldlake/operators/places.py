@@ -50,28 +50,31 @@ def location_suggestions(
 
 def unlisted_sites(audited_punches: DataFrame, min_punches: int) -> DataFrame:
     """Clusters of touching grid cells in which punches keep falling outside all assigned sites."""
-    usage = materialize(
-        audited_punches.where((F.col("verdict") == "outside") & is_located(*POINT))
-        .groupBy(
-            "tenant_id",
-            F.floor(to_e7("latitude") / _CELL_E7).alias("cell_row"),
-            F.floor(to_e7("longitude") / _CELL_E7).alias("cell_column"),
-            "employee_id",
+    strays = materialize(
+        audited_punches.where((F.col("verdict") == "outside") & is_located(*POINT)).select(
+            "tenant_id", "employee_id", *POINT
         )
-        .agg(F.count("*").alias("punches"), *(F.sum(axis).alias(f"{axis}_sum") for axis in POINT))
-        .withColumn("cell", F.expr(f"cell_row * {_CELLS_PER_ROW} + cell_column"))
+    ).withColumns(
+        {
+            "cell_row": F.floor(to_e7("latitude") / _CELL_E7),
+            "cell_column": F.floor(to_e7("longitude") / _CELL_E7),
+        }
     )
     cell = ["tenant_id", "cell"]
-    dense = materialize(
-        usage.groupBy(*cell).agg(F.sum("punches").alias("n")).where(f"n >= {min_punches}").drop("n")
+    usage = (
+        strays.withColumn("cell", F.expr(f"cell_row * {_CELLS_PER_ROW} + cell_column"))
+        .groupBy(*cell, "cell_row", "cell_column", "employee_id")
+        .agg(F.count("*").alias("punches"), *(F.sum(axis).alias(f"{axis}_sum") for axis in POINT))
     )
+    counts = usage.groupBy(*cell).agg(F.sum("punches").alias("n"))
+    dense = materialize(counts.where(f"n >= {min_punches}").selectExpr(*cell, "cell AS place"))
     later_neighbours = [1, _CELLS_PER_ROW - 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1]
     edges = (
         dense.withColumn("step", F.explode(F.lit(later_neighbours)))
         .selectExpr("tenant_id", "cell AS node", "cell + step AS other")
-        .join(dense.withColumnRenamed("cell", "other"), ["tenant_id", "other"])
+        .join(dense.selectExpr("tenant_id", "cell AS other"), ["tenant_id", "other"])
     )
-    places = with_component(dense.selectExpr("*", "cell AS place"), connected_components(edges), "place")
+    places = with_component(dense, connected_components(edges), "place")
     return (
         salted_join(usage, places, cell, ["employee_id"])
         .groupBy("tenant_id", "place")

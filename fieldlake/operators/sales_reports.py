@@ -99,7 +99,7 @@ def collections_by_seller(documents: DataFrame) -> DataFrame:
 def scorecard(scored: DataFrame, attributed: DataFrame) -> DataFrame:
     """Per salesperson and UTC month, their activity and their rank by on-site visits."""
     visited = scored.selectExpr(
-        "tenant_id", SALESPERSON, "check_in AS ts", "'visit' AS kind", "partner_id", "within_geofence"
+        *CUSTOMER_KEY, SALESPERSON, "check_in AS ts", "'visit' AS kind", "within_geofence"
     )
     sold = attributed.where(f"kind = 'order' OR {IS_COLLECTION}").selectExpr(
         "tenant_id", SALESPERSON, "created_at AS ts", "kind"
@@ -173,15 +173,16 @@ def visit_order_conversion(
 def order_to_cash(documents: DataFrame) -> DataFrame:
     """Per order, its deliveries, customer invoices and inbound payments, and the stage reached."""
     is_invoice = "kind = 'invoice' AND move_type = 'out_invoice'"
+    step = ("tenant_id", "kind", "created_at")
     direct = documents.where(f"kind IN ('order', 'delivery') OR {is_invoice}").selectExpr(
-        "tenant_id", "if(kind = 'order', doc_id, order_id) AS order_id", "kind", "created_at", SALESPERSON
+        *step, "if(kind = 'order', doc_id, order_id) AS order_id", SALESPERSON
     )
     invoiced_orders = documents.where(is_invoice).selectExpr(
         "tenant_id", "doc_id AS invoice_id", "order_id"
     )
     paid = (
         documents.where("kind = 'payment' AND payment_type = 'inbound'")
-        .selectExpr("tenant_id", "kind", "doc_id", "created_at", "explode(invoice_ids) AS invoice_id")
+        .selectExpr(*step, "doc_id", "explode(invoice_ids) AS invoice_id")
         .join(invoiced_orders, ["tenant_id", "invoice_id"])
         .drop("invoice_id")
         .distinct()

@@ -106,7 +106,7 @@ def scan_in_order(
     )
     sliced = mark_hot(rows, keys, hot).withColumn("_slice", F.expr(f"floor({axis} / _width)"))
 
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    in_slice = window_per([*keys, "_slice"]).orderBy(*order)
     inside = sliced.withColumns({name: m.inside(in_slice) for name, m in measures.items()})
 
     slices, sort_key = Window.partitionBy(*keys).orderBy("_slice"), F.struct(*order)
@@ -131,10 +131,20 @@ def top_per_key(
     Spark applies a limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before the
     shuffle, so a hot key sends only its best rows from each task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(window_per(keys).orderBy(*order))
     return rows.withColumn("list_rank", rank).where(F.col("list_rank") <= limit)
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of each key's copies. On wide rows this is twice as fast as ``dropDuplicates``."""
+    return top_per_key(rows, keys, keys[-1:], 1).drop("list_rank")
+
+
+def window_per(keys: Sequence[str]) -> WindowSpec:
+    """A window per key. Sorting is fastest if the first column differs, so the tenant goes last."""
+    return Window.partitionBy(*sorted(keys, key=lambda name: name == "tenant_id"))
+
+
 def _framed(
     aggregate: Callable[[ColumnOrName], Column],
     value: ColumnOrName,

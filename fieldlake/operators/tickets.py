@@ -14,7 +14,7 @@ from fieldlake.functions.columns import evaluated_once, first_filled, first_labe
 from fieldlake.functions.json_values import json_integer, json_object, json_string, json_text
 from fieldlake.functions.signing import from_base64url, hmac_hex, hmac_key
 from fieldlake.functions.times import instant
-from fieldlake.operators.sequences import top_per_key
+from fieldlake.operators.sequences import one_per_key, top_per_key
 from fieldlake.operators.skew import salted_join
 from fieldlake.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def check_signatures(attempts: DataFrame, tenants: DataFrame) -> DataFrame:
         "coalesce(rejection, 'signed') AS verdict",
         "if(rejection IS NULL, payload, NULL) AS claims",
     )
-    return checked.dropDuplicates(ATTEMPT_KEY)
+    return one_per_key(checked, ATTEMPT_KEY)
 
 
 def audit_tickets(attempts: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -70,14 +70,14 @@ def audit_tickets(attempts: DataFrame, tenants: DataFrame) -> DataFrame:
         "operator": first_filled(json_string("document", "op"), default="unknown"),
     }
     if_valid = [f"if(verdict = 'valid', {c}, NULL) AS {c}" for c in ("uid", "jti", "operator")]
-    return (
+    judged = (
         _authenticate(attempts, tenants)
         .withColumns(claims)
         .join(tenant_accounts(tenants), ["tenant_id", "uid"], "left")
         .withColumn("verdict", F.coalesce("rejection", first_label(_CLAIM_REJECTIONS, "valid")))
         .selectExpr(*ATTEMPT_KEY, "verdict", *if_valid, "ts", "remote_addr")
-        .dropDuplicates(ATTEMPT_KEY)
     )
+    return one_per_key(judged, ATTEMPT_KEY)
 
 
 def tenant_accounts(tenants: DataFrame) -> DataFrame:

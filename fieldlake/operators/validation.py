@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import all_labels
+from fieldlake.operators.sequences import one_per_key
 
 # The codes that each coded column allows.
 VISIT_PURPOSES = ("sales", "collection", "survey", "delivery", "other")
@@ -111,7 +112,7 @@ def validate_records(
 def offending_records(records: DataFrame, problems: DataFrame, entity: str) -> DataFrame:
     """The whole records that ``validate_records`` reported, once each, with their problems."""
     key = list(CONSTRAINTS[entity].key)
-    return records.join(problems, key).dropDuplicates(key).select(*records.columns, "problems")
+    return one_per_key(records.join(problems, key), key).select(*records.columns, "problems")
 
 
 def _dangling(

@@ -9,7 +9,7 @@ from fieldlake.functions.columns import evaluated_once, first_label
 from fieldlake.functions.json_values import json_id_list, json_object, json_string, json_text
 from fieldlake.functions.signing import body_signature, hmac_key
 from fieldlake.functions.times import seconds_between
-from fieldlake.operators.changesets import CHANGESET_EVENTS
+from fieldlake.operators.changesets import EVENT_NAMES, LIST_MEMBERS
 
 MAX_DELIVERY_AGE_S = 300
 
@@ -81,10 +81,10 @@ def dirty_records(decoded: DataFrame) -> DataFrame:
     """The distinct records that received catalog and stock events name."""
     lists = [
         F.when(
-            F.col("event_name") == event_name,
+            F.col("event_name") == EVENT_NAMES[kind],
             F.try_variant_get("document", f"$.{member}", "map<string, variant>"),
         )
-        for event_name, member in CHANGESET_EVENTS.values()
+        for kind, member in LIST_MEMBERS.items()
     ]
     origin = ["tenant_id", "event_name", "received_at"]
     return (

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from fieldlake.functions.times import instant
 from fieldlake.operators import attendance, sites
 from fieldlake.operators.attendance import ATTENDANCE_KEY, PUNCH_KEY
+from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT
 from fieldlake.plans.defaults import PREVIOUS_LOAD
 from fieldlake.sources.readers import read_table, read_tables
+from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 
 
@@ -40,10 +42,11 @@ def attendance_late_merge(
     if not table.exists():
         table.replace(attendance.pair_punches(punches.where(~is_new)))
     before = table.read()
-    table.merge(attendance.merge_punches(before, punches.where(is_new)), delete_flag="removed")
-    return attendance.compare_attendances(before, table.read()).select(
-        *ATTENDANCE_KEY, "employee_id", "check_in", "check_out", "check_out_punch_id", "merge_action"
-    )
+    changes = materialize(attendance.merge_punches(before, punches.where(is_new)))
+    attendance.apply_merge(table, changes)
+    untouched = before.join(changes, ATTENDANCE_KEY, "left_anti")
+    everything = changes.unionByName(untouched.withColumn("merge_action", F.lit("unchanged")))
+    return everything.drop(*CHECK_IN_POINT, *CHECK_OUT_POINT)
 
 
 def punch_site_audit(

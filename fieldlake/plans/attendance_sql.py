@@ -51,7 +51,7 @@ WITH p AS ({PUNCHES}), assigned AS (
       ON s.tenant_id = e.tenant_id AND list_contains(e.site_ids, s.site_id)
 ), measured AS (
     SELECT tenant_id, punch_id, site_id, radius,
-           CASE WHEN {has_fix(*_PUNCH_AND_SITE)} THEN {haversine(*_PUNCH_AND_SITE)} END AS distance_m
+           if({has_fix(*_PUNCH_AND_SITE)}, {haversine(*_PUNCH_AND_SITE)}, NULL) AS distance_m
     FROM p JOIN assigned s USING (tenant_id, employee_id)
 ), nearest AS (
     SELECT * FROM measured WHERE distance_m <= radius AND NOT isnan(radius)

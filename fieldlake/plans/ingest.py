@@ -12,9 +12,11 @@ from fieldlake.operators import feed
 from fieldlake.operators.attribution import of_kind
 from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT, VISIT_KEY
 from fieldlake.operators.normalization import normalize_records, with_default_company
+from fieldlake.operators.sequences import one_per_key
 from fieldlake.operators.validation import DOCUMENT_KINDS, offending_records, validate_records
 from fieldlake.sources.exports import FILE_FORMATS, RAW_TEXT, read_entities
 from fieldlake.sources.readers import read_tables
+from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 
 # Per entity, the columns that say where and when a record was made and what it is called.
@@ -68,7 +70,7 @@ def ingest_exports(
 
 
 def visit_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply defaults to new visits and store each as valid or, with its problems, as quarantined."""
+    """Apply defaults to new visits, store the valid ones and quarantine the others."""
     visits, partners, employees, tenants = read_tables(
         spark, input_dir, "visits", "partners", "employees", "tenants"
     )
@@ -81,9 +83,11 @@ def visit_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = N
         "partners": partners.select("tenant_id", "partner_id"),
         "employees": employees.select("tenant_id", "employee_id"),
     }
-    bad = offending_records(arrived, validate_records(arrived, "visits", parents), "visits")
+    # With their size known, the problems can be joined without shuffling photos and notes.
+    problems = materialize(validate_records(arrived, "visits", parents))
+    bad = offending_records(arrived, problems, "visits")
     quarantine.insert_new(bad.withColumn("problems", F.array_join("problems", ",")))
-    valid.append(quarantine.unseen(arrived.dropDuplicates(VISIT_KEY)))
+    valid.append(quarantine.unseen(one_per_key(arrived, VISIT_KEY)))
 
     everything = valid.read().withColumn("problems", F.lit("")).unionByName(quarantine.read())
     return everything.select(

@@ -6,7 +6,8 @@ _CATALOG_REPORTS = f"""
 WITH c AS ({ENABLED_CHANGES})
 SELECT tenant_id, txn_id, seq, commit_ts, op, model, record_id FROM c
 WHERE op IN ('create', 'write') AND model IN (
-        'product.template', 'product.pricelist', 'account.tax', 'pos.payment.method', 'pos.category')
+        'product.template', 'product.pricelist', 'account.tax', 'pos.payment.method', 'pos.category'
+      )
    OR op = 'unlink' AND model = 'pos.category'
    OR op = 'create' AND model = 'res.partner' AND is_service_man
    OR op = 'write' AND model = 'res.partner' AND list_contains(written_fields, 'is_service_man')
@@ -37,7 +38,8 @@ def _changesets(reports: str, event: str, member: str, target: str, record: str)
     return signed(f"""
     SELECT tenant_id, txn_id, min(seq) AS seq,
            '{{"tenant_id":' || to_json(tenant_id)::VARCHAR || ',"event":"{event}","{member}":{{'
-           || string_agg('"' || {target} || '":[' || ids || ']', ',' ORDER BY {target}) || '}}}}' body
+           || string_agg('"' || {target} || '":[' || ids || ']', ',' ORDER BY {target})
+           || '}}}}' AS body
     FROM (SELECT tenant_id, txn_id, {target}, min(seq) AS seq,
                  array_to_string(list_sort(list(DISTINCT {record})), ',') AS ids
           FROM ({reports}) GROUP BY tenant_id, txn_id, {target})

@@ -45,8 +45,10 @@ FROM ({_ATTRIBUTED})
 
 EMPLOYEE_ACTIVITY_COUNTS = f"""
 SELECT tenant_id, employee_id, count(*) FILTER (kind = 'visit') AS visits,
-       count(*) FILTER (kind = 'order') AS orders, count(*) FILTER (kind = 'delivery') AS deliveries,
-       count(*) FILTER (kind = 'invoice') AS invoices, count(*) FILTER (kind = 'payment') AS payments
+       count(*) FILTER (kind = 'order') AS orders,
+       count(*) FILTER (kind = 'delivery') AS deliveries,
+       count(*) FILTER (kind = 'invoice') AS invoices,
+       count(*) FILTER (kind = 'payment') AS payments
 FROM employees LEFT JOIN ({_ACTIVITY}) USING (tenant_id, employee_id) GROUP BY ALL
 """
 

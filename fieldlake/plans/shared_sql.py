@@ -51,7 +51,7 @@ def json_object(text: str) -> str:
 
 def json_string(document: str, name: str) -> str:
     """A top-level value if it is a string."""
-    return f"(CASE WHEN json_type({document}, '{name}') = 'VARCHAR' THEN {document} ->> '{name}' END)"
+    return f"if(json_type({document}, '{name}') = 'VARCHAR', {document} ->> '{name}', NULL)"
 
 
 VISITS = """

@@ -62,7 +62,7 @@ WITH RECURSIVE attempts AS ({REDEEMED_ATTEMPTS}), uses AS (
 ), walk AS (
     SELECT *, true AS accepted, micros AS spent_at FROM uses WHERE n = 1
     UNION ALL
-    SELECT u.*, u.micros - spent_at > 604800e6, if(u.micros - spent_at > 604800e6, u.micros, spent_at)
+    SELECT u.*, u.micros - spent_at > 604800e6 AS anew, if(anew, u.micros, spent_at)
     FROM walk w JOIN uses u ON u.tenant_id = w.tenant_id AND u.jti = w.jti AND u.n = w.n + 1
 )
 SELECT tenant_id, attempt_id,

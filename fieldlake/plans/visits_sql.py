@@ -68,7 +68,8 @@ SELECT tenant_id, grouped_by,
        if(grouped_by = 'customer', s.partner_id, NULL) AS partner_id,
        if(grouped_by = 'purpose', s.purpose, NULL) AS purpose,
        if(grouped_by LIKE '%verdict', s.within_geofence, NULL) AS within_geofence,
-       if(grouped_by = 'month', date_trunc('month', {utc_date("check_in")})::DATE, NULL) visit_month,
+       if(grouped_by = 'month', date_trunc('month', {utc_date("check_in")})::DATE, NULL)
+           AS visit_month,
        count(*) AS visits
 FROM (SELECT *, unnest(['salesperson', 'customer', 'purpose', 'verdict', 'month',
                         'salesperson_verdict']) AS grouped_by FROM ({scored()})) s

@@ -29,7 +29,8 @@ def webhook_inbox(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Store each sound event once, and quarantine accepted deliveries with an unusable body."""
     store = Store(spark, output_dir)
     messages = materialize(webhooks.read_messages(_decoded(spark, input_dir)))
-    unusable = messages.where("NOT usable").select("delivery_id", "tenant_id", "received_at", "body")
+    request = ("delivery_id", "tenant_id", "received_at", "body")
+    unusable = messages.where("NOT usable").select(*request)
     store.table("unusable_deliveries", ["delivery_id"]).replace(unusable)
     inbox = store.table("webhook_inbox", ["delivery_id"])
     return inbox.replace(webhooks.build_inbox(messages)).read()

@@ -8,7 +8,7 @@ a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,6 +21,9 @@ from fieldlake.sources.scratch import hadoop_path, scratch_dir
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
+# A table is compacted when it grows beyond this many loads.
+MAX_LOADS = 200
+
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -41,7 +44,7 @@ class Table:
 
     def exists(self) -> bool:
         """Say whether any write has finished."""
-        return bool(self._loads())
+        return next(self._newest_first(), None) is not None
 
     def read(self, only: Narrowing | None = None) -> DataFrame:
         """Return the current rows. Later writes do not change the returned DataFrame.
@@ -102,8 +105,7 @@ class Table:
 
     def superseded(self) -> list[str]:
         """List the folders that new readers no longer use, for the storage owner to expire."""
-        loads = self._loads()
-        return [load.path for load in loads[: _last_full(loads)]]
+        return sorted({load.path for load in self._newest_first()} - set(self.folders()))
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_load"))
@@ -119,7 +121,8 @@ class Table:
     def _write(
         self, rows: DataFrame, kind: str, delete_flag: str | None = None, **options: object
     ) -> Table:
-        number = max((load.number for load in self._loads()), default=0) + 1
+        loads = self._live_loads()
+        number = loads[-1].number + 1 if loads else 1
         stored = rows.select(
             *(name for name in rows.columns if name != delete_flag),
             F.lit(number).alias("_load", metadata={"key": self.key}),
@@ -128,20 +131,23 @@ class Table:
         writer = stored.write.options(**options).option(_WRITE_SUCCESS_MARKER, True)
         writer.parquet(f"{self.path}/load-{number:08d}-{kind}-{uuid4().hex[:8]}")
         self._schema = stored.schema
-        return self
+        return self.compact() if kind != "full" and len(loads) >= MAX_LOADS else self
 
-    def _loads(self) -> list[_Load]:
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/load-*/_SUCCESS")
-        loads = []
-        for marker in file_system.globStatus(markers) or []:
+    def _newest_first(self) -> Iterator[_Load]:
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/load-*/_SUCCESS")
+        for marker in reversed(file_system.globStatus(pattern) or []):
             folder = marker.getPath().getParent().getName()
             _, number, kind, _ = folder.split("-")
-            loads.append(_Load(int(number), kind, f"{self.path}/{folder}"))
-        return sorted(loads)
+            yield _Load(int(number), kind, f"{self.path}/{folder}")
 
     def _live_loads(self) -> list[_Load]:
-        loads = self._loads()
-        return loads[_last_full(loads) :]
+        """The last full load and all after it, oldest first."""
+        loads = []
+        for load in self._newest_first():
+            loads.append(load)
+            if load.kind == "full":
+                break
+        return loads[::-1]
 
 
 class Store:
@@ -173,5 +179,6 @@ def spanned_by(rows: DataFrame, column: str, before: int = 0, after: int = 0) ->
     return lambda stored: stored.where(F.col(column).between(*bounds))
 
 
-def _last_full(loads: list[_Load]) -> int:
-    return max((index for index, load in enumerate(loads) if load.kind == "full"), default=0)
+def matching(rows: DataFrame, key: Sequence[str], within: Narrowing | None = None) -> Narrowing:
+    """Narrow a table to the keys of a batch. If that is small, the table is never shuffled."""
+    return lambda stored: (within(stored) if within else stored).join(rows, list(key), "left_semi")

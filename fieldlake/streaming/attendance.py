@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.times import utc_hour
-from fieldlake.operators.attendance import ATTENDANCE_KEY, PUNCH_KEY, merge_punches, pair_punches
+from fieldlake.operators.attendance import (
+    ATTENDANCE_KEY,
+    PUNCH_KEY,
+    apply_merge,
+    merge_punches,
+    pair_punches,
+)
 from fieldlake.operators.sites import assigned_sites, site_geofence
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
@@ -24,7 +30,7 @@ def stream_attendances(punches: DataFrame, store: Store, every: str | None = Non
 
     def apply_batch(batch: DataFrame) -> None:
         if table.exists():
-            table.merge(merge_punches(table.read(), batch), delete_flag="removed")
+            apply_merge(table, merge_punches(table.read(), batch))
         else:
             table.replace(pair_punches(batch))
 

@@ -40,7 +40,10 @@ def stream_ticket_replays(
     def apply_batch(batch: DataFrame) -> None:
         audited = materialize(
             audit_tickets(batch, tenants).selectExpr(
-                *ATTEMPT_KEY, "nullif(verdict, 'valid') AS reason", "jti", "unix_micros(ts) AS micros"
+                *ATTEMPT_KEY,
+                "nullif(verdict, 'valid') AS reason",
+                "jti",
+                "unix_micros(ts) AS micros",
             )
         )
         uses, newest = audited.where("reason IS NULL").select(*_USE), None

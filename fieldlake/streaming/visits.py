@@ -19,7 +19,7 @@ from fieldlake.operators.order_claims import (
     claims_and_orders,
 )
 from fieldlake.sources.scratch import materialize
-from fieldlake.sources.tables import Store, spanned_by
+from fieldlake.sources.tables import Store, matching, spanned_by
 from fieldlake.streaming.runner import StreamJob, recount, start, store_facts
 
 
@@ -71,7 +71,8 @@ def stream_order_claims(
         # New orders can back claims up to a window earlier, whose windows reach as far later.
         open_claims = spanned_by(batch, "ts", before=window_micros)
         context = spanned_by(batch, "ts", before=window_micros, after=window_micros)
-        nearby = entries.insert_new(batch, only=context).read(only=context)
+        entries.insert_new(batch, only=matching(batch, ENTRY_KEY, context))
+        nearby = entries.read(only=context)
         relevant = nearby.where("is_order").unionByName(open_claims(nearby.where("NOT is_order")))
         deals = batch.select(*DEAL_KEY).distinct().select(F.struct(*DEAL_KEY).alias("deal"))
         touched = relevant.join(deals, F.struct(*DEAL_KEY) == F.col("deal"), "left_semi")

@@ -175,7 +175,7 @@ class Generator:
         return {
             "name": self._pick(*NAMES),
             "parent_id": self._id(11),
-            "traceable_type": self._mostly("Company Site", "Traceable", "company site", None, share=0.4),
+            "traceable_type": self._pick(*["Company Site"] * 4, "Traceable", "company site", None),
             "site_ids": self._ids(9),
         }
 
@@ -193,7 +193,7 @@ class Generator:
             "check_out": self._mostly(self._time(), None),
             "received_at": self._time(),
             "purpose": self._pick("sales", "collection", "delivery", "Sales", "", None),
-            "outcome": self._pick("order_placed", "order_placed", "follow_up", "no_order", "", None),
+            "outcome": self._pick(*["order_placed"] * 2, "follow_up", "no_order", "", None),
             "state": self._pick("draft", "open", "done", "done", "done ", None),
             "geofence_radius_m": self._pick(*RADII),
             "notes": self._pick(*NAMES, " a\r\nb\\", "n/a", "x" * 5_000),
@@ -241,7 +241,7 @@ class Generator:
             "record_id": self._pick(1, 1, 2, 3, 9, 10, 25, 777, BIG_ID),
             "written_fields": self._mostly(fields, None, [], [None], [None, *fields]),
             "employee_id": self._id(3),
-            "state": self._pick("validate", "validate", "refuse", "refuse", "confirm", "deleted", None),
+            "state": self._pick(*["validate", "refuse"] * 2, "confirm", "deleted", None),
             "leave_type": self._pick(*NAMES),
             "pricelist_id": self._id(3),
             "is_service_man": self._pick(True, False, None),
@@ -270,7 +270,7 @@ class Generator:
         text = json.dumps(claims, ensure_ascii=self._pick(True, False)).encode()
         broken = (b"", b"[]", b"\xff", text + b"}", text[:-1], text[:-1] + b',"db":"main"}', "*")
         token = token_of(self._mostly(text, b" " + text, *broken, share=0.08), PLACES[tenant][2])
-        spoilt = (None, "", "v1..", token + "=", token + ".", token + "\n", token[:-4], "V" + token[1:])
+        spoilt = (None, "", "v1..", token[:-4], "V" + token[1:], *(token + end for end in "=.\n"))
         return {
             "ts": moment,
             "token": self._mostly(token, *spoilt, share=0.1),
@@ -279,7 +279,8 @@ class Generator:
 
     def _delivery(self):
         tenant, moment = self._pick(*PLACES), self._time()
-        lists = self._mostly({"2": [1, 2, 2, BIG_ID], "a.b": [3, "4", 5.0, True, None, [6]]}, {"2": 7}, [[8]], "x")
+        lists = {"2": [1, 2, 2, BIG_ID], "a.b": [3, "4", 5.0, True, None, [6]]}
+        lists = self._mostly(lists, {"2": 7}, [[8]], "x")
         message = {
             "tenant_id": self._mostly(tenant, "other", None, share=0.08),
             "event": self._pick("catalog.changed", "stock.changed", "payment.received", "", None),
@@ -290,12 +291,14 @@ class Generator:
             "customer_name": self._pick(*NAMES),
         }
         text = json.dumps(message, ensure_ascii=self._pick(True, False))
-        body = self._mostly(text, "", text[:-1], text + " x", f"[{text}]", text[:-1] + ',"event":1}')
+        broken = ("", text[:-1], text + " x", f"[{text}]", text[:-1] + ',"event":1}')
+        body = self._mostly(text, *broken)
+        signed_at = int(moment.timestamp()) - self._pick(0, 0, -9, 300, 301)
         signature = signature_of(body, PLACES[tenant][2])
         return {
             "tenant_id": self._mostly(tenant, None, share=0.04),
             "body": self._mostly(body, None, body + " ", share=0.05),
             "signature": self._mostly(signature, None, signature.upper(), share=0.05),
-            "signed_at": self._mostly(int(moment.timestamp()) - self._pick(0, 0, -9, 300, 301), None, share=0.05),
+            "signed_at": self._mostly(signed_at, None, share=0.05),
             "received_at": moment,
         }

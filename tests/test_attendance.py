@@ -30,7 +30,8 @@ def employee(number, site_ids, mode="Company Site"):
 
 def test_punches_alternate_and_carry_their_locations(spark):
     first = punch(9, point=(41.3910970, 2.1548569))
-    punches = frame(spark, "punches", punch(1, at(hours=9), point=(0.0, 0.0)), first, punch(5, at(hours=8)), first)
+    last = punch(1, at(hours=9), point=(0.0, 0.0))
+    punches = frame(spark, "punches", last, first, punch(5, at(hours=8)), first)
     assert rows_of(pair_punches(punches).drop("tenant_id", "employee_id")) == [
         (1, at(hours=9), None, 0.0, 0.0, None, None, None),
         (9, START, at(hours=8), 41.391097, 2.1548569, None, None, 5),
@@ -55,8 +56,9 @@ def test_a_late_punch_shifts_later_attendances_once(spark, tmp_path):
 
 
 def test_the_site_rule(spark):
+    staff = [employee(1, [3, 2, 1, 2]), employee(2, [99]), employee(3, [1], "Traceable")]
     assignments = sites.assigned_sites(
-        frame(spark, "employees", employee(1, [3, 2, 1, 2]), employee(2, [99]), employee(3, [1], "Traceable")),
+        frame(spark, "employees", *staff),
         frame(spark, "sites", site(1, 41.001, 500), site(2, 41.0, 50), site(3, 41.0, 60)),
     )
     here, far = (41.0, 2.0), (42.0, 2.0)
@@ -99,7 +101,6 @@ def test_a_shift_is_split_at_local_midnights_across_a_clock_change(spark):
 def test_exported_employee_visits_nest_under_their_attendance(spark):
     attendances = frame(spark, "attendances", {"attendance_id": 1}, {"attendance_id": 2})
     stops = [dict(employee_visit_id=n, attendance_id=a) for n, a in ((8, 1), (7, 1), (9, None))]
-    nested = nest_related(
-        attendances, frame(spark, "employee_visits", *stops), ATTENDANCE_KEY, "stops", ["employee_visit_id"]
-    )
+    children = frame(spark, "employee_visits", *stops)
+    nested = nest_related(attendances, children, ATTENDANCE_KEY, "stops", ["employee_visit_id"])
     assert rows_of(nested, "attendance_id", "stops.employee_visit_id") == [(1, [7, 8]), (2, [])]

@@ -25,7 +25,8 @@ def test_customer_reach(spark, awkward_dir, awkward_tables):
         for period in (("day", day), ("month", day.replace(day=1)), ("all", None)):
             if visit["partner_id"] is not None:
                 customers[visit["tenant_id"], *period].add(visit["partner_id"])
-    found = {row[:3]: row[3] for row in rows_of(estimates.approx_customer_reach(spark, awkward_dir))}
+    reach = estimates.approx_customer_reach(spark, awkward_dir)
+    found = {row[:3]: row[3] for row in rows_of(reach)}
     assert found.keys() == customers.keys()
     assert all(abs(found[period] - len(ids)) <= 2 for period, ids in customers.items())
 
@@ -44,7 +45,8 @@ def test_merged_sketches_of_many_customers(spark):
 
 
 def test_distance_quantiles(spark, awkward_dir):
-    exact = f"SELECT tenant_id, purpose, list(distance_m) FROM ({scored()}) WHERE has_fix GROUP BY ALL"
+    exact = f"""SELECT tenant_id, purpose, list(distance_m) FROM ({scored()})
+                WHERE has_fix GROUP BY ALL"""
     found = rows_of(estimates.approx_distance_quantiles(spark, awkward_dir))
     for (*group, values), row in zip(sql_rows(awkward_dir, exact), found, strict=True):
         assert row[:3] == (*group, len(values))

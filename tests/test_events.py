@@ -61,13 +61,16 @@ def test_the_apps_own_user_is_treated_differently_by_each_rule(spark):
     ]
     keys = ["hr_leave.refused", "back_office.assignment_changed", "back_office.attendance_edited"]
     for integration_uid, expected in ((2, keys[:1]), (None, keys[:2]), (3, keys)):
-        events = notifications.hr_notifications(feed(spark, *edits, integration_uid=integration_uid))
+        changes = feed(spark, *edits, integration_uid=integration_uid)
+        events = notifications.hr_notifications(changes)
         assert [key for _, key in rows_of(events, "seq", "msg_key")] == expected
 
 
 def test_payment_bodies_fall_back_past_empty_text_and_parse_back_exactly(spark, tmp_path):
     name = 'Café "É"\n\\\x1f𝒵'
     payment = dict(kind="payment", payment_type="inbound", partner_type="customer", partner_id=5)
+    payment["journal_name"] = ""
+    posting = dict(model="account.payment", op="post")
     invoices = [dict(kind="invoice", doc_id=n, name=t) for n, t in enumerate(["", None, "B", "A"])]
     inputs = write_inputs(
         tmp_path,
@@ -76,11 +79,12 @@ def test_payment_bodies_fall_back_past_empty_text_and_parse_back_exactly(spark,
         trade_documents=[
             *invoices,
             dict(payment, doc_id=1, invoice_ids=[0, 1], memo="", ref="REF", amount=Decimal("1e7")),
-            dict(payment, doc_id=2, invoice_ids=[2, 0, 3, 2], journal_name="", method_line_name="Till"),
+            dict(payment, doc_id=2, invoice_ids=[2, 0, 3, 2], method_line_name="Till"),
         ],
-        record_changes=numbered(*(dict(model="account.payment", op="post", record_id=n) for n in (1, 2))),
+        record_changes=numbered(posting, dict(posting, record_id=2)),
     )
-    first, second = (json.loads(b) for _, b in rows_of(outbox.outbox_build(spark, inputs), "seq", "body"))
+    events = rows_of(outbox.outbox_build(spark, inputs), "seq", "body")
+    first, second = (json.loads(body) for _, body in events)
     assert list(first.items()) == [
         ("event", "payment.received"),
         ("partner_id", 5),
@@ -142,10 +146,12 @@ def test_a_bulk_update_is_one_event_with_ids_in_numeric_order(spark):
 
 
 def test_a_stock_move_reports_both_warehouses_but_a_swap_only_the_new_product(spark):
-    row = dict(model="stock.quant", location_id=11, product_id=1, old_location_id=2, old_product_id=2)
+    before = dict(old_location_id=2, old_product_id=2)
+    row = dict(before, model="stock.quant", location_id=11, product_id=1)
+    locations = [dict(location_id=n, usage="internal", warehouse_id=n) for n in (2, 11)]
     events = changesets.stock_changesets(
         feed(spark, dict(row, written_fields=["location_id"]), dict(row, txn_id=2)),
-        frame(spark, "stock_locations", *(dict(location_id=n, usage="internal", warehouse_id=n) for n in (2, 11))),
+        frame(spark, "stock_locations", *locations),
         frame(spark, "product_variants", *(dict(product_id=n, template_id=10 * n) for n in (1, 2))),
     )
     lists = [body.split('"warehouses":')[1] for _, body in rows_of(events, "txn_id", "body")]

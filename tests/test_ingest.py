@@ -58,7 +58,8 @@ def test_visits_are_split_into_valid_and_quarantined_once(spark, tmp_path):
             (2, "bad_purpose,no_partner,unknown_salesperson"),
         ]
     valid = store.table("valid_visits").read()
-    stored = rows_of(valid, "company_id", "state", "geofence_radius_m", "check_in_latitude", "photo")
+    columns = ("company_id", "state", "geofence_radius_m", "check_in_latitude", "photo")
+    stored = rows_of(valid, *columns)
     assert stored == [(3, "draft", 150.0, -1.0000001, b"\0\xff")]
 
 

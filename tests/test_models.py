@@ -132,7 +132,7 @@ def test_the_forecast_week_changes_no_forecast(spark, awkward_dir, awkward_table
 
 def test_planted_fakes_outscore_honest_visits(spark, tmp_path):
     draw = random.Random(9)
-    shops = [(48.12 + draw.uniform(-0.02, 0.02), 11.52 + draw.uniform(-0.02, 0.02)) for _ in range(20)]
+    shops = [(draw.uniform(48.1, 48.14), draw.uniform(11.5, 11.54)) for _ in range(20)]
 
     def visit(number, day, hour, minutes, point=None):
         north, east = point or [degrees + draw.gauss(0, 3e-4) for degrees in shops[number % 20]]

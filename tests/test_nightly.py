@@ -16,7 +16,7 @@ from tests.awkward import PLACES
 from tests.helpers import assert_matches_sql, rows_of, write_inputs
 
 
-def test_a_stopped_run_skips_finished_jobs_and_redoes_the_rest(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_restart_redoes_only_unfinished_jobs(spark, awkward_dir, tmp_path, monkeypatch):
     store, write = Store(spark, tmp_path), Table._write
 
     def stop_inside_site_audit(table, *arguments, **options):

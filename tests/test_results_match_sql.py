@@ -30,9 +30,8 @@ SETTINGS = {
 def comparisons(request, spark):
     """The selected jobs' comparisons, run side by side because each one is mostly planning."""
     input_dir = request.getfixturevalue(request.param)
-    selected = {
-        item.callspec.params["job"] for item in request.session.items if item.module is request.module
-    }
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {test.callspec.params["job"] for test in tests}
 
     def compare(name):
         assert_matches_sql(JOBS[name](spark, input_dir), input_dir, STATEMENTS[name])

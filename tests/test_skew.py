@@ -57,6 +57,7 @@ def test_a_sliced_scan_equals_a_walk_through_each_key(lopsided, everything_hot):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, lopsided, everything_hot, how):
     _, facts = lopsided
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (None, "c"), (7, "d")], "key int, tag string")
+    tags = [(0, "a"), (0, "b"), (None, "c"), (7, "d")]
+    lookup = spark.createDataFrame(tags, "key int, tag string")
     salted = salted_join(facts, lookup, ["key"], ["id"], how)
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))

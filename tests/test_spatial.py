@@ -74,10 +74,10 @@ def test_crowds_of_namesakes_are_linked_only_by_their_closest_pair(spark):
 
 def test_circles_of_any_size_overlap(spark):
     circles = [(0, 0.0), (0, 0.0), (99, 100.0), (260, 60.0), (24_000, 23_790.0), (0, math.nan)]
-    sites = [
-        dict(zip(("latitude", "longitude"), moved(CENTRES["date line"], 0, east_m)), site_id=n, radius=r)
-        for n, (east_m, r) in enumerate(circles)
-    ]
+    sites = []
+    for number, (east_m, radius) in enumerate(circles):
+        latitude, longitude = moved(CENTRES["date line"], 0, east_m)
+        sites.append(dict(site_id=number, latitude=latitude, longitude=longitude, radius=radius))
     pairs = overlapping_sites(frame(spark, "sites", *sites))
     assert rows_of(pairs, "site_id", "other_site_id", "nested") == [
         (0, 1, True),

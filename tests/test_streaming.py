@@ -4,7 +4,7 @@ import pytest
 
 from fieldlake.plans import streams, streams_sql
 from fieldlake.plans.outbox_sql import OUTBOX_BUILD
-from fieldlake.sources.readers import read_changes, read_stream, read_table, table_path
+from fieldlake.sources.readers import read_changes, read_stream, read_table, read_tables, table_path
 from fieldlake.sources.tables import Store, Table
 from fieldlake.streaming.events import stream_changesets
 from fieldlake.streaming.visits import stream_visit_geofence
@@ -55,7 +55,7 @@ def assert_one_signed_event_per_key(result, inputs):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_resumes_after_stopping_mid_batch(spark, awkward_tables, tmp_path, monkeypatch, name):
+def test_a_stream_resumes_mid_batch(spark, awkward_tables, tmp_path, monkeypatch, name):
     job, folder, output = getattr(streams, name), tmp_path / "in", tmp_path / "out"
     # The generated rows are shuffled, so every batch holds early, late and repeated rows.
     first = {table: awkward_tables[table][::2] for table in STREAMED_TABLES[name]}
@@ -95,7 +95,7 @@ def test_expired_tickets_leave_the_live_state_but_late_attempts_still_count(spar
 def test_a_running_stream_completes_an_event_when_more_changes_land(spark, tmp_path):
     folder, change = tmp_path / "in", dict(model="account.tax")
     inputs = write_inputs(folder, tenants=[{}], record_changes=[dict(change, seq=5, record_id=10)])
-    lookups = [read_table(spark, inputs, t) for t in ("tenants", "stock_locations", "product_variants")]
+    lookups = read_tables(spark, inputs, "tenants", "stock_locations", "product_variants")
     changes, store = read_changes(spark, inputs, streaming=True), Store(spark, tmp_path / "out")
     job = stream_changesets(changes, *lookups, store, every="100 milliseconds")
     try:

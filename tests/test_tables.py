@@ -46,6 +46,14 @@ def test_merges_update_delete_and_revive_rows_including_null_keys(spark, table):
     assert rows_of(before) == [(None, "n"), (1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_table_with_many_loads_compacts_itself(spark, table, monkeypatch):
+    monkeypatch.setattr("fieldlake.sources.tables.MAX_LOADS", 2)
+    for number in range(4):
+        table.merge(pairs(spark, (number % 3, str(number))))
+    assert len(table.folders()) == 2
+    assert rows_of(table.read()) == [(0, "3"), (1, "1"), (2, "2")]
+
+
 def test_an_empty_table_keeps_its_columns(spark, table):
     table.replace(pairs(spark))
     assert Table(spark, table.path).read().dtypes == [("id", "bigint"), ("value", "string")]
@@ -54,7 +62,7 @@ def test_an_empty_table_keeps_its_columns(spark, table):
 def test_a_failed_write_leaves_the_previous_rows(spark, table):
     table.replace(pairs(spark, (1, "a")))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(9).selectExpr("id", "if(id = 8, raise_error('stopped'), '') value"))
+        table.replace(spark.range(9).selectExpr("id", "if(id = 8, raise_error('stopped'), '') v"))
     assert rows_of(table.read()) == [(1, "a")]
 
 

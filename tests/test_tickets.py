@@ -55,7 +55,8 @@ def test_every_reason_for_rejection(spark):
         for name, value in altered[verdict]
     ]
     attempts = [dict(attempt, attempt_id=n) for n, (attempt, _) in enumerate(cases)]
-    audited = audit_tickets(frame(spark, "ticket_attempts", *attempts), frame(spark, "tenants", *TENANTS))
+    log, tenants = frame(spark, "ticket_attempts", *attempts), frame(spark, "tenants", *TENANTS)
+    audited = audit_tickets(log, tenants)
     assert rows_of(audited, "attempt_id", "verdict") == list(enumerate(v for _, v in cases))
     assert len({verdict for _, verdict in cases}) == 18
 
@@ -76,7 +77,7 @@ def test_later_runs_check_new_attempts_against_the_stored_ledger(spark, tmp_path
 
 
 def test_an_entry_exactly_a_week_old_survives_every_purge(spark, tmp_path):
-    attempts = [use(1, jti="kept"), use(2, at(seconds=-1), jti="old"), use(3, at(days=1), jti="old")]
+    attempts = [use(1, jti="kept"), use(2, at(seconds=-1)), use(3, at(days=1))]
     inputs = write_inputs(tmp_path / "in", tenants=TENANTS, ticket_attempts=attempts)
     for _ in range(2):
         ledger = tickets.ticket_ledger_retention(spark, inputs, tmp_path / "out", at(days=7))

@@ -43,8 +43,9 @@ def test_distances_and_verdicts(spark):
         (SHOP, (25.1972, None), None, (False, 0.0, False)),
         ((math.nan, 55.2742), SHOP, None, (False, 0.0, False)),
     ]
+    submitted = [visit(n, case[1], geofence_radius_m=case[2]) for n, case in enumerate(cases)]
     scored = score_visits(
-        frame(spark, "visits", *(visit(n, c[1], geofence_radius_m=c[2]) for n, c in enumerate(cases))),
+        frame(spark, "visits", *submitted),
         frame(spark, "partners", *(customer(n, case[0]) for n, case in enumerate(cases))),
     )
     found = rows_of(scored, "visit_id", "has_fix", "distance_m", "within_geofence")
@@ -129,7 +130,8 @@ def test_visits_can_be_grouped_by_week(spark):
     dated = frame(spark, "visits", *(visit(n, check_in=at(days=n)) for n in (0, 6, 7)))
     weekly = visit_reports.with_visit_period(dated, "week")
     counts = visit_reports.group_visits(weekly, {"week": ["visit_week"]})
-    assert rows_of(counts, "visit_week", "visits") == [(date(2025, 3, 3), 2), (date(2025, 3, 10), 1)]
+    found = rows_of(counts, "visit_week", "visits")
+    assert found == [(date(2025, 3, 3), 2), (date(2025, 3, 10), 1)]
     with pytest.raises(ValueError, match="grain"):
         visit_reports.with_visit_period(dated, "fortnight")
 
