@@ -1,3 +1 @@
 """Spark jobs for field-sales, attendance, retail-sync and sign-in data of many ERP tenants."""
-
-__version__ = "0.1.0"

@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PAIRS_AT_ONCE = 20_000
+
 
 def lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that these edges connect each one with."""
@@ -22,49 +24,38 @@ def lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return label
 
 
-def box_tree(points: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-    """A k-d tree: the order of the points and, per level, each node's start and two corners."""
-    order, levels = np.arange(len(points)), []
-    for bits in range(max(len(points) - 1, 0).bit_length(), -1, -1):
-        starts, placed = np.arange(0, len(points), 1 << bits), points[order]
-        low, high = np.minimum.reduceat(placed, starts), np.maximum.reduceat(placed, starts)
-        levels.append((starts, low, high))
-        place = np.arange(len(points))
-        longest_axis = (high - low).argmax(axis=1)[place >> bits]
-        order = order[np.lexsort((placed[place, longest_axis], place >> bits))]
-    return order, levels
-
-
-def search_boxes(
-    probes: np.ndarray, levels: list, weights: np.ndarray, radius: float, slack: float
+def search_circles(
+    probes: np.ndarray, spots: np.ndarray, weights: np.ndarray, radius: float, slack: float
 ) -> tuple[np.ndarray, ...]:
-    """Per probe, the weight that is surely within ``radius``, and the pairs left to measure.
+    """Per probe, the weight that is surely within ``radius``; then the pairs left to measure.
 
-    A pair is a probe, a point and whether that point is already counted. It is left if the point
-    lies on the circle's edge or may be one of the probe's two nearest.
+    A pair is a probe, a spot and whether that spot is already counted. It is left if the spot lies
+    on the circle's edge or may be one of the probe's two nearest. Probes are halved again and
+    again, and each half inherits only the spots that its parent could not settle for all of them.
     """
-    sure, second_nearest = np.zeros(len(probes), np.int64), np.full(len(probes), radius)
-    probe = np.arange(len(probes))
-    node, counted = np.zeros_like(probe), np.zeros(len(probes), bool)
-    for starts, low, high in levels:
-        node = (2 * node[:, None] + [0, 1]).ravel()
-        exists = node < len(starts)
-        probe, node, counted = probe.repeat(2)[exists], node[exists], counted.repeat(2)[exists]
-        offset, half = np.abs(probes[probe] - ((low + high) / 2)[node]), ((high - low) / 2)[node]
-        near, far = _lengths(np.maximum(offset - half, 0)), _lengths(offset + half)
-        weight = np.add.reduceat(weights, starts)[node]
-
-        inside = ~counted & (far < radius - slack)
-        np.add.at(sure, probe[inside], weight[inside])
-        np.minimum.at(second_nearest, probe[weight > 1], far[weight > 1])
-        counted |= inside
-        wanted = near <= np.where(counted, second_nearest[probe], radius) + slack
-        probe, node, counted = probe[wanted], node[wanted], counted[wanted]
-    return sure, probe, node, counted
-
-
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    sure, pairs = np.zeros(len(probes), np.int64), []
+    pending = [(np.arange(len(probes)), np.arange(len(spots)), np.zeros(len(spots), bool))]
+    while pending:
+        group, open_spots, counted = pending.pop()
+        is_small = len(group) == 1 or len(group) * len(open_spots) <= _PAIRS_AT_ONCE
+        low, high = probes[group].min(axis=0), probes[group].max(axis=0)
+        origins = probes[group] if is_small else (low + high)[None] / 2
+        margin = slack if is_small else slack + np.linalg.norm(high - low) / 2
+
+        gaps = np.sqrt(_squared_gaps(origins, spots[open_spots]))
+        second = np.partition(gaps, 1)[:, 1:2] if len(open_spots) > 1 else np.inf
+        inside = ~counted & (gaps < radius - margin)
+        sure[group] += inside @ weights[open_spots]
+        counted = counted | inside
+        wanted = (gaps <= radius + margin) & (~counted | (gaps <= second + 2 * margin))
+        if is_small:
+            probe, spot = wanted.nonzero()
+            pairs.append((group[probe], open_spots[spot], counted[wanted]))
+        else:
+            in_line = group[probes[group, (high - low).argmax()].argsort()]
+            inherited = open_spots[wanted[0]], counted[wanted]
+            pending += [(half, *inherited) for half in np.array_split(in_line, 2)]
+    return sure, *map(np.concatenate, zip(*pairs))
 
 
 def weighted_centres(
@@ -75,17 +66,14 @@ def weighted_centres(
         return points
     random = np.random.default_rng(0)
 
-    def squared_gaps(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
     def solve() -> np.ndarray:
         centres, pull = np.empty((0, 3)), weights
         while len(centres) < count and pull.any():
             centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-            pull = weights * squared_gaps(centres).min(axis=1)
+            pull = weights * _squared_gaps(points, centres).min(axis=1)
         previous = None
         for _ in range(steps):
-            nearest = squared_gaps(centres).argmin(axis=1)
+            nearest = _squared_gaps(points, centres).argmin(axis=1)
             if np.array_equal(nearest, previous):
                 break
             sums, previous = np.zeros_like(centres), nearest
@@ -95,4 +83,8 @@ def weighted_centres(
         return centres
 
     solutions = (solve() for _ in range(restarts))
-    return min(solutions, key=lambda centres: weights @ squared_gaps(centres).min(axis=1))
+    return min(solutions, key=lambda centres: weights @ _squared_gaps(points, centres).min(axis=1))
+
+
+def _squared_gaps(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return sum(np.subtract.outer(a, b) ** 2 for a, b in zip(points.T, others.T))

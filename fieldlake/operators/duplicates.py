@@ -41,7 +41,7 @@ def duplicate_groups(partners: DataFrame, within_m: float) -> DataFrame:
     )
     side_m = within_m / _DIAGONAL
     cells = materialize(_summarize_cells(points, side_m))
-    components = connected_components(_linked_cells(points, cells, side_m, within_m))
+    components = _cell_components(in_own_cell(points, side_m), cells, within_m)
 
     component = ["tenant_id", "component"]
     labelled = with_component(cells.withColumn("component", F.col("node")), components, "component")
@@ -74,30 +74,40 @@ def _summarize_cells(points: DataFrame, side_m: float) -> DataFrame:
     )
 
 
-def _linked_cells(points: DataFrame, cells: DataFrame, side_m: float, within_m: float) -> DataFrame:
-    """The edges between cells that hold at least one pair of points within reach of each other."""
-    nodes, reach_m = with_xyz(cells), 3 * within_m
-    here = in_own_cell(nodes, 4 * reach_m).selectExpr(*_NAME, *CELL, "node", "summary AS a")
-    around = in_cells_within(nodes, reach_m, 4 * reach_m).selectExpr(
-        *_NAME, *CELL, "node AS other", "summary AS b"
-    )
-    pairs = here.join(around, [*_NAME, *CELL]).where("node < other").drop(*CELL)
+def _cell_components(points: DataFrame, cells: DataFrame, within_m: float) -> DataFrame:
+    """Connect the cells that hold at least one pair of points within reach of each other.
 
-    gap = haversine_m("a.latitude", "a.longitude", "b.latitude", "b.longitude") - within_m
-    possible = materialize(
-        pairs.withColumn("gap_m", gap).where(f"gap_m <= a.spread_m + b.spread_m + {SLACK_M}")
-    )
-    linked, undecided = possible.where("gap_m <= 0").select(*_EDGE), possible.where("gap_m > 0")
+    Most are linked by their nodes already. The others are searched only if it could matter.
+    """
+    pairs = materialize(_neighbouring_cells(cells, within_m))
+    linked = pairs.where("nodes_linked").select(*_EDGE)
+    components = connected_components(linked)
+    half_renamed = with_component(pairs.where("NOT nodes_linked"), components, "node")
+    undecided = with_component(half_renamed, components, "other").where("node != other")
     if undecided.isEmpty():
-        return linked
+        return components
 
     ends = undecided.selectExpr(*_NAME, "node", "other", "posexplode(array(a, b)) AS (side, cell)")
+    sides = ends.select(*_NAME, "node", "other", "side", *(f"cell.{name}" for name in CELL))
     members = materialize(
-        in_own_cell(points, side_m)
-        .join(ends.select("*", *(f"cell.{name}" for name in CELL)), [*_NAME, *CELL])
-        .select(*_EDGE, "side", *POINT)
-        .distinct()
+        points.join(sides.distinct(), [*_NAME, *CELL]).select(*_EDGE, "side", *POINT).distinct()
     )
     far_side = members.where("side = 1").withColumn("weight", F.lit(1))
     found = neighbourhoods(members.where("side = 0"), far_side, _EDGE, within_m)
-    return linked.unionByName(found.where("nearby > 0").select(*_EDGE))
+    return connected_components(linked.unionByName(found.where("nearby > 0").select(*_EDGE)))
+
+
+def _neighbouring_cells(cells: DataFrame, within_m: float) -> DataFrame:
+    """The pairs of cells that could be linked. A cell has a bounded number of such neighbours."""
+    nodes, reach_m = with_xyz(cells), 3 * within_m
+    here = in_own_cell(nodes, 4 * reach_m).selectExpr(*_NAME, *CELL, "node", "summary AS a")
+    around = in_cells_within(nodes, reach_m, 4 * reach_m).selectExpr(
+        *_NAME, *CELL, "node AS other", "summary AS b"
+    )
+    distance = haversine_m("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+    return (
+        here.join(around, [*_NAME, *CELL])
+        .withColumn("distance_m", distance)
+        .where(f"node < other AND distance_m - a.spread_m - b.spread_m <= {within_m + SLACK_M}")
+        .selectExpr(*_NAME, "node", "other", "a", "b", f"distance_m <= {within_m} AS nodes_linked")
+    )

@@ -1,7 +1,7 @@
 """Exact counts and nearest neighbours within a radius, without listing all pairs.
 
 Spark cuts the globe into cells, and a crowded cell into tiles with a bounded number of probes and
-spots. In each tile a k-d tree counts whole boxes of spots at once. Only spots on the edge of a
+spots. In a tile, spots are counted for whole groups of probes at once. Only spots on the edge of a
 probe's circle and its few nearest come back as pairs, which Spark then measures exactly.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlake.functions.geo import EARTH_RADIUS_M, haversine_m
-from fieldlake.functions.kernels import box_tree, search_boxes
+from fieldlake.functions.kernels import search_circles
 from fieldlake.operators.grid import (
     AXES,
     CELL,
@@ -29,10 +29,9 @@ from fieldlake.operators.grid import (
 )
 from fieldlake.sources.scratch import materialize
 
-TILE_ROWS = 20_000
+TILE_ROWS = 50_000
 
 _RADII_PER_CELL = 100
-_PROBES_PER_SEARCH = 500
 
 
 def neighbourhoods(
@@ -46,7 +45,7 @@ def neighbourhoods(
 
     Both sides have a ``latitude`` and ``longitude`` and are read twice. Spots are distinct points
     with a ``weight``. Over a probe's rows, ``nearby`` adds up to the weight within reach. Its
-    nearest spots, down to a weight of two, each appear as a struct ``spot`` with ``distance_m``.
+    two nearest spots within reach are among those that appear as ``spot`` with ``distance_m``.
     """
     cell, side_m = [*keys, *CELL], _RADII_PER_CELL * within_m
     probes = in_own_cell(with_xyz(probes.withColumn("probe", F.struct("*"))), side_m)
@@ -92,21 +91,11 @@ def _tile_search(within_m: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
     def search(probes: pa.Table, spots: pa.Table) -> pa.Table:
         origins, targets = (np.column_stack([t[axis] for axis in AXES]) for t in (probes, spots))
-        order, levels = box_tree(targets)
-        weights = spots["weight"].to_numpy().astype(np.int64)[order]
-        rows = []
-        for first in range(0, len(origins), _PROBES_PER_SEARCH):
-            chunk = origins[first : first + _PROBES_PER_SEARCH]
-            sure, probe, spot, counted = search_boxes(chunk, levels, weights, chord_m, SLACK_M)
-            rows.append((first + np.arange(len(chunk)), np.full(len(chunk), -1), sure))
-            rows.append((first + probe, order[spot], np.where(counted, 0, weights[spot])))
-        probe, spot, uncounted = map(np.concatenate, zip(*rows))
-        return pa.table(
-            {
-                "probe": probes["probe"].take(probe),
-                "spot": spots["spot"].take(pa.array(spot, mask=spot < 0)),
-                "uncounted": uncounted,
-            }
-        )
+        weights = spots["weight"].to_numpy().astype(np.int64)
+        sure, probe, spot, counted = search_circles(origins, targets, weights, chord_m, SLACK_M)
+        names = ["probe", "spot", "uncounted"]
+        totals = [probes["probe"], pa.nulls(len(probes), spots["spot"].type), sure]
+        pairs = [probes["probe"].take(probe), spots["spot"].take(spot), weights[spot] * ~counted]
+        return pa.concat_tables([pa.table(totals, names), pa.table(pairs, names)])
 
     return search

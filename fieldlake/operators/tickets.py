@@ -1,6 +1,6 @@
 """Auditing logged support sign-ins: signature, claims, single use and retention.
 
-A token is ``v1.<payload>.<signature>``. These operators judge a log; they sign nobody in.
+A token is ``v1.<payload>.<signature>``. These operators examine a log; they sign nobody in.
 """
 
 from __future__ import annotations

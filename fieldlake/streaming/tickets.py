@@ -1,8 +1,8 @@
 """Labelling sign-in attempts as they arrive, with spent tickets forgotten after a week.
 
-The live state is one row per recently spent ticket: its latest acceptance. That is enough to judge
+The live state is one row per recently spent ticket: its latest acceptance. That is enough to label
 an attempt that arrives in order. A late attempt can overturn outcomes already written, so its
-ticket is judged again from the outcome table.
+ticket is labelled again from the outcome table.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from fieldlake.streaming.runner import StreamJob, start
 
 _USE = [*TICKET_KEY, "micros", "attempt_id"]
 _MEMORY_MICROS = LEDGER_RETENTION // timedelta(microseconds=1)
-# Attempts up to this much older than the newest one can still be judged from the live state.
+# Attempts up to this much older than the newest one can still be labelled from the live state.
 _GRACE_MICROS = timedelta(days=1) // timedelta(microseconds=1)
 
 

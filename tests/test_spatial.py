@@ -4,6 +4,8 @@ import math
 import random
 from collections import defaultdict
 
+import pytest
+
 from fieldlake.operators.duplicates import duplicate_groups
 from fieldlake.operators.neighbourhoods import neighbourhoods
 from fieldlake.operators.proximity import overlapping_sites
@@ -27,12 +29,13 @@ def scatter(draw, count, reach_m):
     ]
 
 
-def test_neighbourhoods_equal_brute_force_across_tiles(spark):
+@pytest.mark.parametrize("tile_rows", [150, 10_000])
+def test_neighbourhoods_equal_brute_force(spark, tile_rows):
     draw = random.Random(4)
-    probes, spots = scatter(draw, 130, 300), scatter(draw, 350, 200)
+    probes, spots = scatter(draw, 400, 300), scatter(draw, 900, 200)
     probes.append(("empty", 0, 1.0, 1.0, 1))
     sides = [spark.createDataFrame(points, POINTS) for points in (probes, spots)]
-    found = neighbourhoods(*sides, ["place"], 150, tile_rows=100)
+    found = neighbourhoods(*sides, ["place"], 150, tile_rows=tile_rows)
 
     weights, listed = defaultdict(int), defaultdict(set)
     for place, probe, spot, nearby in rows_of(found, "place", "id", "spot", "nearby"):
@@ -43,8 +46,7 @@ def test_neighbourhoods_equal_brute_force_across_tiles(spark):
         measured = sorted((metres(point, s[2:4]), s[1], s[4]) for s in spots if s[0] == place)
         near = [spot for spot in measured if spot[0] <= 150]
         assert weights[place, probe] == sum(weight for *_, weight in near)
-        needed = near[:1] if near and near[0][2] > 1 else near[:2]
-        assert {s[1] for s in needed} <= listed[place, probe] <= {s[1] for s in near}
+        assert {s[1] for s in near[:2]} <= listed[place, probe] <= {s[1] for s in near}
 
 
 def test_a_crowd_gives_few_rows_per_probe(spark):
