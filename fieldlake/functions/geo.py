@@ -18,8 +18,8 @@ E7_PER_DEGREE = 10.0**COORDINATE_DECIMALS
 
 
 def round_coordinate(degrees: ColumnOrName) -> Column:
-    """Degrees at the stored precision, with halves going away from zero."""
-    degrees = as_column(degrees)
+    """Degrees at the stored precision, with halves going away from zero. Text is accepted too."""
+    degrees = as_column(degrees).try_cast("double")
     # Spark's exact rounding goes through BigDecimal, and most coordinates do not need it.
     precise_enough = F.rint(degrees * E7_PER_DEGREE) / E7_PER_DEGREE == degrees
     return F.when(precise_enough, degrees).otherwise(F.round(degrees, COORDINATE_DECIMALS))

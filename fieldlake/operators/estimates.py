@@ -23,6 +23,12 @@ def daily_customer_sketches(visits: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(sketches: DataFrame, more: DataFrame) -> DataFrame:
+    """Daily sketches that cover the customers of both; merging the same again changes nothing."""
+    both = sketches.unionByName(more)
+    return both.groupBy("tenant_id", "day").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def customer_reach(sketches: DataFrame) -> DataFrame:
     """Estimated distinct customers per day, per month and overall, from daily sketches alone."""
     periods = """stack(3,

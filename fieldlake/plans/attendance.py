@@ -14,14 +14,14 @@ from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT
 from fieldlake.plans.defaults import PREVIOUS_LOAD
 from fieldlake.sources.readers import read_table, read_tables
 from fieldlake.sources.scratch import materialize
-from fieldlake.sources.tables import Store
+from fieldlake.sources.tables import Store, Table
 
 
 def attendance_build(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pair all punches into attendances and store them."""
-    table = Store(spark, output_dir).table("attendance_build", ATTENDANCE_KEY)
+    table = _attendance_table(Store(spark, output_dir))
     return table.replace(_attendances(spark, input_dir)).read().drop("check_out_punch_id")
 
 
@@ -38,7 +38,7 @@ def attendance_late_merge(
     """
     punches = read_table(spark, input_dir, "punches")
     is_new = F.col("received_at") >= instant(since)
-    table = Store(spark, output_dir).table("attendance_build", ATTENDANCE_KEY)
+    table = _attendance_table(Store(spark, output_dir))
     if not table.exists():
         table.replace(attendance.pair_punches(punches.where(~is_new)))
     before = table.read()
@@ -105,5 +105,9 @@ def site_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
     return sites.assigned_sites(*read_tables(spark, input_dir, "employees", "sites"))
 
 
+def _attendance_table(store: Store) -> Table:
+    return store.table("attendance_build", ATTENDANCE_KEY, order_by=["check_out"])
+
+
 def _attendances(spark: SparkSession, input_dir: str) -> DataFrame:
     return attendance.pair_punches(read_table(spark, input_dir, "punches"))

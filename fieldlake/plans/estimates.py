@@ -13,10 +13,12 @@ from fieldlake.sources.tables import Store
 def approx_customer_reach(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily sketches of the customers visited, and estimate any period's reach from them."""
-    sketches = Store(spark, output_dir).table("customer_sketches", ["tenant_id", "day"])
-    sketches.replace(estimates.daily_customer_sketches(read_table(spark, input_dir, "visits")))
-    return estimates.customer_reach(sketches.read())
+    """Add visits to the stored daily sketches, and estimate each period's customers from them."""
+    table = Store(spark, output_dir).table("customer_sketches", ["tenant_id", "day"])
+    sketches = estimates.daily_customer_sketches(read_table(spark, input_dir, "visits"))
+    if table.exists():
+        sketches = estimates.merge_sketches(table.read(), sketches)
+    return estimates.customer_reach(table.replace(sketches).read())
 
 
 def approx_distance_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -70,12 +70,15 @@ def ingest_exports(
 
 
 def visit_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply defaults to new visits, store the valid ones and quarantine the others."""
+    """Apply defaults to new visits, store the valid ones and quarantine the others.
+
+    A visit is decided once: it stays where it is even if its customer appears or vanishes later.
+    """
     visits, partners, employees, tenants = read_tables(
         spark, input_dir, "visits", "partners", "employees", "tenants"
     )
     store = Store(spark, output_dir)
-    valid = store.table("valid_visits", VISIT_KEY)
+    valid = store.table("valid_visits", VISIT_KEY, order_by=["check_in"])
     quarantine = store.table("visit_quarantine", VISIT_KEY)
 
     arrived = valid.unseen(with_default_company(normalize_records(visits, "visits"), tenants))
@@ -151,7 +154,7 @@ def change_feed_ingest(
     """Store the committed changes of tenants with a webhook, and a report on the rows left out."""
     changes, tenants = read_tables(spark, input_dir, "record_changes", "tenants")
     store = Store(spark, output_dir)
-    kept = store.table("change_feed_ingest", feed.CHANGE_KEY)
+    kept = store.table("change_feed_ingest", feed.CHANGE_KEY, order_by=["commit_ts"])
     kept.insert_new(feed.accepted_changes(changes, tenants))
     store.table("change_feed_accounting").replace(feed.feed_accounting(changes, tenants))
     return kept.read().select(

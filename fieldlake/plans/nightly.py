@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,42 @@ from fieldlake.sources.readers import check_inputs
 from fieldlake.sources.schemas import INPUT_TABLES
 from fieldlake.sources.tables import Store
 
+# The jobs that start from another job's table.
+_BUILDS_ON = {
+    "visit_compliance_report": "visit_geofence_scoring",
+    "employee_activity_counts": "sales_attribution",
+}
+
+
+class RunManifest:
+    """The jobs that one run has finished, with the size of each one's table."""
+
+    def __init__(self, store: Store, run_time: datetime):
+        self._store = store
+        self._table = store.table("run_manifest", ["run_time", "job"])
+        self._run_time = instant(run_time)
+        self._writing = Lock()
+
+    def entries(self) -> DataFrame:
+        """One row per finished job."""
+        return self._table.read().where(F.col("run_time") == self._run_time).drop("run_time")
+
+    def finished_jobs(self) -> set[str]:
+        """The names of the finished jobs."""
+        return {entry.job for entry in self.entries().collect()} if self._table.exists() else set()
+
+    def record(self, job: str) -> None:
+        """Enter a job whose tables are all complete."""
+        rows = self._store.table(job).read()
+        entry = rows.agg(
+            self._run_time.alias("run_time"),
+            F.lit(job).alias("job"),
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT tenant_id) AS tenant_count"),
+        )
+        with self._writing:
+            self._table.append(entry)
+
 
 def nightly_run(
     spark: SparkSession,
@@ -23,38 +62,40 @@ def nightly_run(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     only: Sequence[str] | None = None,
+    jobs_at_once: int = 3,
 ) -> DataFrame:
     """Run the main jobs, or ``only`` those named, and return the size of each one's table.
 
-    A job enters the run manifest after its table is complete. Started again with the same
+    A job enters the run manifest after its tables are complete. Started again with the same
     ``run_time``, the run skips the jobs in the manifest and does the others from the beginning.
+    If a job fails, those that do not depend on it still finish before the error is raised.
     """
     check_inputs(spark, input_dir, INPUT_TABLES)
     store = Store(spark, output_dir)
-    jobs = _jobs(store, input_dir, run_time)
-    if unknown := set(only or ()) - set(jobs):
+    jobs, manifest = _jobs(store, input_dir, run_time), RunManifest(store, run_time)
+    wanted = set(only or jobs)
+    if unknown := wanted - set(jobs):
         raise ValueError(f"Not part of the nightly run: {', '.join(sorted(unknown))}")
+    due = {*wanted, *(_BUILDS_ON.get(name) for name in wanted)} - manifest.finished_jobs()
 
-    manifest = store.table("run_manifest", ["run_time", "job"])
-    this_run = F.col("run_time") == instant(run_time)
-    recorded = manifest.read().where(this_run).take(len(jobs)) if manifest.exists() else []
-    finished = {entry.job for entry in recorded}
-    for name, run in jobs.items():
-        if name in finished or (only and name not in only):
-            continue
-        run()
-        entry = store.table(name).read().agg(
-            instant(run_time).alias("run_time"),
-            F.lit(name).alias("job"),
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT tenant_id) AS tenant_count"),
-        )
-        manifest.append(entry)
-    return manifest.read().where(this_run).drop("run_time")
+    def run(name: str, prerequisite: Future | None) -> None:
+        if prerequisite:
+            prerequisite.result()
+        jobs[name]()
+        manifest.record(name)
+
+    started: dict[str, Future] = {}
+    with ThreadPoolExecutor(jobs_at_once) as pool:
+        for name in (name for name in jobs if name in due):
+            task = inheritable_thread_target(spark)(run)
+            started[name] = pool.submit(task, name, started.get(_BUILDS_ON.get(name)))
+    for job in started.values():
+        job.result()
+    return manifest.entries()
 
 
 def _jobs(store: Store, input_dir: str, run_time: datetime) -> dict[str, Callable[[], object]]:
-    """The jobs in order. Each leaves a table of its own name, on which a later one may build."""
+    """The jobs, each after the one it builds on. Each leaves a table of its own name."""
     folders = (store.spark, input_dir, store.path)
 
     def take_in_visits() -> None:

@@ -11,7 +11,7 @@ from fieldlake.operators.tickets import ATTEMPT_KEY, LEDGER_COLUMNS, TICKET_KEY
 from fieldlake.plans.defaults import AS_OF
 from fieldlake.sources.readers import read_tables
 from fieldlake.sources.scratch import materialize
-from fieldlake.sources.tables import Store
+from fieldlake.sources.tables import Store, Table
 
 
 def ticket_signature_check(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -20,9 +20,9 @@ def ticket_signature_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def ticket_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store an audit trail that labels each attempt valid or gives the first reason against it."""
+    """Add new attempts to an audit trail, each labelled valid or with its first fault."""
     trail = Store(spark, output_dir).table("ticket_audit", ATTEMPT_KEY)
-    return trail.replace(_audited(spark, input_dir)).read().drop("ts", "remote_addr")
+    return trail.insert_new(_audited(spark, input_dir)).read().drop("ts", "remote_addr")
 
 
 def ticket_redemption(
@@ -35,7 +35,7 @@ def ticket_redemption(
     store = Store(spark, output_dir)
     outcomes = store.table("ticket_redemption", ATTEMPT_KEY)
     audited = materialize(outcomes.unseen(_audited(spark, input_dir)))
-    ledger = store.table("ticket_ledger", TICKET_KEY).insert_new(tickets.spent_tickets(audited))
+    ledger = _ledger(store).insert_new(tickets.spent_tickets(audited))
     redeemed = tickets.detect_ticket_replays(audited, ledger.read()).selectExpr(
         *ATTEMPT_KEY, "outcome", "reason", "jti", "spent.attempt_id AS accepted_attempt_id"
     )
@@ -46,7 +46,7 @@ def ticket_ledger_retention(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Purge expired entries from the stored ledger, building it from the log if there is none."""
-    ledger = Store(spark, output_dir).table("ticket_ledger", TICKET_KEY)
+    ledger = _ledger(Store(spark, output_dir))
     if not ledger.exists():
         ledger.replace(tickets.spent_tickets(_audited(spark, input_dir)))
     ledger.replace(tickets.retain_tickets(ledger.read(), as_of))
@@ -78,6 +78,10 @@ def signin_failure_bursts(
     return signins.failure_bursts(_audited(spark, input_dir), max_gap_s, min_attempts)
 
 
+def _ledger(store: Store) -> Table:
+    return store.table("ticket_ledger", TICKET_KEY, order_by=["create_date"])
+
+
 def _audited(spark: SparkSession, input_dir: str) -> DataFrame:
     return tickets.audit_tickets(*read_tables(spark, input_dir, "ticket_attempts", "tenants"))
 

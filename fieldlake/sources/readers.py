@@ -8,6 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.sources.schemas import SCHEMAS
+from fieldlake.sources.scratch import hadoop_path
+
+# These tables grow with the number of tenants, not with their activity.
+SETTINGS_TABLES = ("tenants", "stock_locations")
+MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 
 
 class InputError(ValueError):
@@ -20,8 +25,17 @@ def table_path(input_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Scan one table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(input_dir, table))
+    """Scan one table under its declared schema.
+
+    A settings table is marked for broadcast if its files are small; else it joins like any other.
+    """
+    path = table_path(input_dir, table)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    if table in SETTINGS_TABLES:
+        file_system, resolved = hadoop_path(spark, path)
+        if file_system.getContentSummary(resolved).getLength() <= MAX_BROADCAST_FILE_BYTES:
+            return rows.hint("broadcast")
+    return rows
 
 
 def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:

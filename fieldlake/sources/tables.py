@@ -34,12 +34,18 @@ class _Load(NamedTuple):
 
 
 class Table:
-    """A stored table. Writers name its key; readers may leave that out."""
+    """A stored table. Writers name its key and order; readers may leave both out.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    Files are sorted by ``order_by``, so that filters on those columns skip most of each file.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), order_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.order_by = list(order_by)
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -57,7 +63,8 @@ class Table:
             raise FileNotFoundError(f"No finished table at {self.path}")
         if self._schema is None:
             self._schema = self.spark.read.parquet(loads[-1].path).schema
-            self.key = self.key or self._schema["_load"].metadata["key"]
+            layout = self._schema["_load"].metadata
+            self.key, self.order_by = self.key or layout["key"], self.order_by or layout["order_by"]
 
         def scan(chosen: list[_Load]) -> DataFrame:
             rows = self.spark.read.schema(self._schema).parquet(*(load.path for load in chosen))
@@ -125,9 +132,11 @@ class Table:
         number = loads[-1].number + 1 if loads else 1
         stored = rows.select(
             *(name for name in rows.columns if name != delete_flag),
-            F.lit(number).alias("_load", metadata={"key": self.key}),
+            F.lit(number).alias("_load", metadata={"key": self.key, "order_by": self.order_by}),
             (F.col(delete_flag) if delete_flag else F.lit(False)).alias("_deleted"),
         )
+        if self.order_by:
+            stored = stored.sortWithinPartitions(*self.order_by)
         writer = stored.write.options(**options).option(_WRITE_SUCCESS_MARKER, True)
         writer.parquet(f"{self.path}/load-{number:08d}-{kind}-{uuid4().hex[:8]}")
         self._schema = stored.schema
@@ -157,9 +166,9 @@ class Store:
         self.spark = spark
         self.path = str(path) if path else scratch_dir(spark, "store")
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), order_by: Sequence[str] = ()) -> Table:
         """Return the table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.path}/{name}", key)
+        return Table(self.spark, f"{self.path}/{name}", key, order_by)
 
 
 def spanned_by(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Narrowing:

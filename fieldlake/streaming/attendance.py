@@ -26,7 +26,7 @@ def stream_attendances(punches: DataFrame, store: Store, every: str | None = Non
 
     A late punch corrects the attendances already written after it.
     """
-    table = store.table("stream_attendances", ATTENDANCE_KEY)
+    table = store.table("stream_attendances", ATTENDANCE_KEY, order_by=["check_out"])
 
     def apply_batch(batch: DataFrame) -> None:
         if table.exists():
@@ -46,7 +46,7 @@ def stream_site_violations(
 ) -> StreamJob:
     """Keep, per tenant and UTC hour, the verdicts of site-restricted employees' punches."""
     counts = store.table("stream_site_violations", ["tenant_id", "hour_start"])
-    counted = store.table("counted_punches", PUNCH_KEY)
+    counted = store.table("counted_punches", PUNCH_KEY, order_by=["hour_start"])
     restricted = materialize(assigned_sites(employees, sites).where("restricted"))
     measures = [
         *(F.expr(f"count_if(verdict = '{name}') AS {name}") for name in _RESTRICTED_VERDICTS),

@@ -34,7 +34,7 @@ def stream_ticket_replays(
     attempts: DataFrame, tenants: DataFrame, store: Store, every: str | None = None
 ) -> StreamJob:
     """Keep a table that labels every attempt accepted, replay or rejected."""
-    outcomes = store.table("stream_ticket_replays", ATTEMPT_KEY)
+    outcomes = store.table("stream_ticket_replays", ATTEMPT_KEY, order_by=["micros"])
     live = store.table("live_tickets", TICKET_KEY)
 
     def apply_batch(batch: DataFrame) -> None:

@@ -27,7 +27,7 @@ def stream_visit_geofence(
     visits: DataFrame, partners: DataFrame, store: Store, every: str | None = None
 ) -> StreamJob:
     """Score arriving visits against the customers as they stand, and store each visit once."""
-    table = store.table("stream_visit_geofence", VISIT_KEY)
+    table = store.table("stream_visit_geofence", VISIT_KEY, order_by=["received_at"])
     scored = _scored(visits, partners).select(*VISIT_KEY, *SCORES, "received_at")
     return start(
         scored, table, lambda batch: store_facts(table, batch.distinct(), "received_at"), every
@@ -39,7 +39,7 @@ def stream_visit_compliance(
 ) -> StreamJob:
     """Keep on-site and off-site counts per salesperson and UTC day of check-in."""
     counts = store.table("stream_visit_compliance", ["tenant_id", SALESPERSON, "visit_date"])
-    counted = store.table("counted_visits", VISIT_KEY)
+    counted = store.table("counted_visits", VISIT_KEY, order_by=["visit_date"])
     verdicts = _scored(visits, partners).select(
         *VISIT_KEY, SALESPERSON, utc_date("check_in").alias("visit_date"), "within_geofence"
     )
@@ -63,7 +63,7 @@ def stream_order_claims(
 ) -> StreamJob:
     """Match claims and orders from two streams, whichever arrives first and however late."""
     results = store.table("stream_order_claim_check", VISIT_KEY)
-    entries = store.table("claims_and_orders", ENTRY_KEY)
+    entries = store.table("claims_and_orders", ENTRY_KEY, order_by=["ts"])
     window_micros = window // timedelta(microseconds=1)
 
     def apply_batch(batch: DataFrame) -> None:

@@ -2,6 +2,8 @@
 
 from datetime import UTC, date, datetime
 
+from pyspark.sql import functions as F
+
 from fieldlake.operators import sites
 from fieldlake.operators.attendance import ATTENDANCE_KEY, pair_punches, timesheet
 from fieldlake.operators.nesting import nest_related
@@ -38,6 +40,13 @@ def test_punches_alternate_and_carry_their_locations(spark):
     ]
 
 
+def test_coordinates_may_arrive_as_text(spark):
+    as_text = {"latitude": F.lit("41.3910970"), "longitude": F.lit("2.1548569")}
+    attendances = pair_punches(frame(spark, "punches", punch(1)).withColumns(as_text))
+    found = rows_of(attendances, "check_in_latitude", "check_in_longitude", "check_out")
+    assert found == [(41.391097, 2.1548569, None)]
+
+
 def test_a_late_punch_shifts_later_attendances_once(spark, tmp_path):
     on_time = [punch(n, at(hours=n)) for n in (1, 2, 3, 5, 6, 7)]
     late = punch(4, at(hours=4), received_at=at(days=30))

@@ -7,7 +7,7 @@ from collections import defaultdict
 from fieldlake.operators import estimates as operators
 from fieldlake.plans import estimates
 from fieldlake.plans.shared_sql import scored
-from tests.helpers import rows_of, sql_rows
+from tests.helpers import rows_of, sql_rows, write_inputs
 
 
 def assert_quantiles(values, estimated, rank_error):
@@ -31,6 +31,14 @@ def test_customer_reach(spark, awkward_dir, awkward_tables):
     assert all(abs(found[period] - len(ids)) <= 2 for period, ids in customers.items())
 
 
+def test_later_visits_are_merged_into_the_stored_sketches(spark, tmp_path):
+    for load, customers in enumerate(([1, 2], [2, 3], [2, 3])):
+        visits = [dict(visit_id=n, partner_id=n) for n in customers]
+        inputs = write_inputs(tmp_path / str(load), visits=visits)
+        reach = estimates.approx_customer_reach(spark, inputs, tmp_path / "out")
+    assert rows_of(reach, "grain", "customers") == [("all", 3), ("day", 3), ("month", 3)]
+
+
 def test_merged_sketches_of_many_customers(spark):
     visits = spark.range(300_000).selectExpr(
         "'t' AS tenant_id",

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fieldlake.plans.registry import JOBS
+from tests.conftest import configured
 
 
 @pytest.fixture
@@ -43,6 +44,13 @@ def test_model_and_time_filters_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(check_in," in plan_of("visits_in_period")
 
 
+@pytest.mark.parametrize(("size_limit", "broadcast"), [(10**6, True), (10, False)])
+def test_tenants_are_broadcast_only_if_small(spark, plan_of, monkeypatch, size_limit, broadcast):
+    monkeypatch.setattr("fieldlake.sources.readers.MAX_BROADCAST_FILE_BYTES", size_limit)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("BroadcastHashJoin" in plan_of("leave_notifications")) == broadcast
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 50, Partial" in plan_of("latest_visits")
 
