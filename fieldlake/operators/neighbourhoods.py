@@ -1,8 +1,8 @@
 """Exact counts and nearest neighbours within a radius, without listing all pairs.
 
-Spark cuts the globe into cells, and a crowded cell into tiles with a bounded number of probes and
-spots. In a tile, spots are counted for whole groups of probes at once. Only spots on the edge of a
-probe's circle and its few nearest come back as pairs, which Spark then measures exactly.
+Spark cuts the globe into cells. Where a cell has few probes or few spots, a join pairs them. A
+crowded cell is cut into tiles of bounded size instead, in which spots are counted for whole groups
+of probes at once. Only those on the edge of a probe's circle, and its nearest, are measured singly.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,11 +28,13 @@ from fieldlake.operators.grid import (
     in_own_cell,
     with_xyz,
 )
+from fieldlake.operators.skew import salted_join
 from fieldlake.sources.scratch import materialize
 
 TILE_ROWS = 50_000
 
-_RADII_PER_CELL = 100
+# With at most this many probes or spots, a cell's pairs are linear in its rows.
+_FEW = 128
 
 
 def neighbourhoods(
@@ -43,46 +46,52 @@ def neighbourhoods(
 ) -> DataFrame:
     """A few rows per probe, about the spots with the same ``keys`` that are within reach of it.
 
-    Both sides have a ``latitude`` and ``longitude`` and are read twice. Spots are distinct points
+    Both sides have a ``latitude`` and ``longitude`` and are read often. Spots are distinct points
     with a ``weight``. Over a probe's rows, ``nearby`` adds up to the weight within reach. Its
     two nearest spots within reach are among those that appear as ``spot`` with ``distance_m``.
     """
-    cell, side_m = [*keys, *CELL], _RADII_PER_CELL * within_m
+    cell, side_m = [*keys, *CELL], 4 * within_m
     probes = in_own_cell(with_xyz(probes.withColumn("probe", F.struct("*"))), side_m)
     spots = in_cells_within(with_xyz(spots.withColumn("spot", F.struct("*"))), within_m, side_m)
-    tiling = materialize(
+    crowded = materialize(
         probes.selectExpr(*cell, "true AS is_probe")
         .union(spots.selectExpr(*cell, "false"))
         .groupBy(*cell)
-        .agg(
-            F.expr(f"ceil(count_if(is_probe) / {tile_rows}) AS probe_parts"),
-            F.expr(f"greatest(ceil(count_if(NOT is_probe) / {tile_rows}), 1) AS spot_parts"),
-        )
-        .where("probe_parts > 0")
+        .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS spots"))
+        .where(f"least(probes, spots) > {_FEW}")
     )
 
-    def tiles(points: DataFrame, own: str, other: str, *extra: str) -> GroupedData:
-        tile = [*cell, "probe_part", "spot_part"]
-        # Fresh aliases let cogroup tell the two sides apart when they come from the same table.
-        return (
-            points.join(tiling, cell)
-            .withColumn(f"{own}_part", F.expr(f"pmod(xxhash64({own}), {own}_parts)"))
-            .withColumn(f"{other}_part", F.expr(f"explode(sequence(0, {other}_parts - 1))"))
-            .selectExpr(*(f"{name} AS {name}" for name in (*tile, own, *AXES, *extra)))
-            .groupBy(*tile)
-        )
-
-    found = StructType([probes.schema["probe"]]).add("spot", spots.schema["spot"].dataType)
-    searched = (
-        tiles(probes, "probe", "spot")
-        .cogroup(tiles(spots, "spot", "probe", "weight"))
-        .applyInArrow(_tile_search(within_m), found.add("uncounted", "long"))
+    uncrowded = spots.join(crowded, cell, "left_anti").select(*cell, "spot")
+    pairs = (
+        salted_join(probes, uncrowded, cell, ["probe"])
+        .selectExpr("probe", "spot", "spot.weight AS uncounted")
+        .union(probes.selectExpr("probe", "NULL", "0"))
     )
+    if not crowded.isEmpty():
+        found = StructType([probes.schema["probe"]]).add("spot", spots.schema["spot"].dataType)
+        probe_tiles = _tiles(probes.join(crowded, cell), cell, "probe", "spot", tile_rows)
+        spot_tiles = _tiles(spots.join(crowded, cell), cell, "spot", "probe", tile_rows)
+        tiles = probe_tiles.cogroup(spot_tiles)
+        searched = tiles.applyInArrow(_tile_search(within_m), found.add("uncounted", "long"))
+        pairs = pairs.union(searched)
+
     distance = haversine_m(*(f"{end}.{axis}" for end in ("probe", "spot") for axis in POINT))
     return (
-        searched.withColumn("distance_m", distance)
+        pairs.withColumn("distance_m", distance)
         .where(f"spot IS NULL OR distance_m <= {within_m}")
-        .selectExpr("probe.*", "spot", "distance_m", "uncounted AS nearby")
+        .selectExpr("probe.*", "spot", "distance_m", "bigint(uncounted) AS nearby")
+    )
+
+
+def _tiles(points: DataFrame, cell: list[str], own: str, other: str, rows: int) -> GroupedData:
+    """Deal one side of each cell into parts, and repeat it for every part of the other side."""
+    tile = [*cell, "probe_part", "spot_part"]
+    # Fresh aliases let cogroup tell the two sides apart when they come from the same table.
+    return (
+        points.withColumn(f"{own}_part", F.expr(f"pmod(xxhash64({own}), {own}s div {rows} + 1)"))
+        .withColumn(f"{other}_part", F.expr(f"explode(sequence(0, {other}s div {rows}))"))
+        .selectExpr(*(f"{name} AS {name}" for name in (*tile, own, *AXES)))
+        .groupBy(*tile)
     )
 
 
@@ -91,7 +100,7 @@ def _tile_search(within_m: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
     def search(probes: pa.Table, spots: pa.Table) -> pa.Table:
         origins, targets = (np.column_stack([t[axis] for axis in AXES]) for t in (probes, spots))
-        weights = spots["weight"].to_numpy().astype(np.int64)
+        weights = pc.struct_field(spots["spot"], "weight").to_numpy().astype(np.int64)
         sure, probe, spot, counted = search_circles(origins, targets, weights, chord_m, SLACK_M)
         names = ["probe", "spot", "uncounted"]
         totals = [probes["probe"], pa.nulls(len(probes), spots["spot"].type), sure]

@@ -6,6 +6,7 @@ A token is ``v1.<payload>.<signature>``. These operators examine a log; they sig
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ _CLAIM_REJECTIONS = {
     "non-internal user refused": "account.share",
     "login/uid mismatch": "(claimed_login = account.login) IS NOT TRUE",
 }
-_USES_PER_STEP = 1_000
+_USES_PER_PERIOD = 200
 
 
 def check_signatures(attempts: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -123,31 +124,21 @@ def accepted_with_expiry(uses: DataFrame, memory: timedelta = LEDGER_RETENTION)
     A use is a valid attempt: its ticket, its ``attempt_id`` and its time in Unix ``micros``.
 
     Each acceptance decides which use can be the next, so a ticket's uses must be walked in order.
-    One step walks a bounded number of them and then skips, in parallel, all that the last
-    acceptance blocks. Ordinary tickets need one step; a hot one needs one per ``memory`` at most.
+    A period as long as ``memory`` holds one acceptance at most, and only its first uses are walked.
+    If it has more and none of those is accepted, the walk goes on in another step, with periods
+    counted from the last acceptance. Ordinary tickets need one step and a hot one usually two.
     """
     memory_micros = memory // timedelta(microseconds=1)
-    walk = f"""aggregate(uses, slice(uses, 1, 1), (accepted, use) -> if(
-        use.micros > element_at(accepted, -1).micros + {memory_micros},
-        array_append(accepted, use), accepted
-    )) AS accepted"""
-    steps, pending = None, uses
+    steps, pending = [], uses.withColumn("origin", F.lit(0))
     while True:
-        walked = materialize(
-            top_per_key(pending, TICKET_KEY, ["micros", "attempt_id"], _USES_PER_STEP)
-            .groupBy(*TICKET_KEY)
-            .agg(F.expr("sort_array(collect_list(struct(micros, attempt_id))) AS uses"))
-            .selectExpr(*TICKET_KEY, walk, f"size(uses) = {_USES_PER_STEP} AS has_more")
-        )
-        steps = walked if steps is None else steps.unionByName(walked)
-        blocked = walked.where("has_more").selectExpr(
-            *TICKET_KEY, f"element_at(accepted, -1).micros + {memory_micros} AS blocked_until"
-        )
-        if blocked.isEmpty():
-            return steps.selectExpr(*TICKET_KEY, "inline(accepted)")
-        pending = salted_join(uses, blocked, TICKET_KEY, ["attempt_id"]).where(
-            "micros > blocked_until"
-        )
+        steps.append(materialize(_walk_uses(pending, memory_micros)))
+        stalled = steps[-1].where("stalled_in IS NOT NULL")
+        if stalled.isEmpty():
+            walked = reduce(DataFrame.unionByName, steps)
+            return walked.select(*TICKET_KEY, F.inline("accepted")).drop("period")
+        free_again = f"element_at(accepted, -1).micros + {memory_micros + 1} AS origin"
+        origins = stalled.selectExpr(*TICKET_KEY, free_again)
+        pending = salted_join(uses, origins, TICKET_KEY, ["attempt_id"]).where("micros >= origin")
 
 
 def retain_tickets(
@@ -162,6 +153,32 @@ def latest_tickets(ledger: DataFrame, limit: int) -> DataFrame:
     return top_per_key(ledger, ["tenant_id"], [F.desc("create_date"), "jti"], limit)
 
 
+def _walk_uses(uses: DataFrame, memory_micros: int) -> DataFrame:
+    """Per ticket, the uses known to be ``accepted``, and the period the walk ``stalled_in``."""
+    period = F.expr(f"micros - pmod(micros - origin, {memory_micros})")
+    leading = top_per_key(
+        uses.withColumn("period", period),
+        [*TICKET_KEY, "period"],
+        ["micros", "attempt_id"],
+        _USES_PER_PERIOD,
+    )
+    walk = f"""aggregate(uses, slice(uses, 1, 1), (accepted, use) -> if(
+        use.micros > element_at(accepted, -1).micros + {memory_micros},
+        array_append(accepted, use), accepted
+    ))"""
+    certain = "filter(accepted, use -> stalled_in IS NULL OR use.period < stalled_in)"
+    return (
+        leading.groupBy(*TICKET_KEY)
+        .agg(
+            F.expr("sort_array(collect_list(struct(micros, attempt_id, period))) AS uses"),
+            F.expr(f"collect_list(if(list_rank = {_USES_PER_PERIOD}, period, NULL)) AS cut_short"),
+        )
+        .withColumn("accepted", F.expr(walk))
+        .withColumn("stalled_in", F.expr("array_min(array_except(cut_short, accepted.period))"))
+        .selectExpr(*TICKET_KEY, f"{certain} AS accepted", "stalled_in")
+    )
+
+
 def _authenticate(attempts: DataFrame, tenants: DataFrame) -> DataFrame:
     """Add ``rejection``, null for a sound token, and its ``payload`` as text and ``document``."""
     keys = tenants.select("tenant_id", hmac_key("ticket_secret").alias("signing_key"))

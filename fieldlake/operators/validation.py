@@ -111,8 +111,11 @@ def validate_records(
 
 def offending_records(records: DataFrame, problems: DataFrame, entity: str) -> DataFrame:
     """The whole records that ``validate_records`` reported, once each, with their problems."""
-    key = list(CONSTRAINTS[entity].key)
-    return one_per_key(records.join(problems, key), key).select(*records.columns, "problems")
+    key = CONSTRAINTS[entity].key
+    # Joined on a struct, the join shares no partitioning with the next step and can be split.
+    reported = problems.select(F.struct(*key).alias("reported_key"), "problems")
+    offending = records.join(reported, F.struct(*key) == F.col("reported_key"))
+    return one_per_key(offending, key).select(*records.columns, "problems")
 
 
 def _dangling(

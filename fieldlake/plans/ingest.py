@@ -81,16 +81,16 @@ def visit_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = N
     valid = store.table("valid_visits", VISIT_KEY, order_by=["check_in"])
     quarantine = store.table("visit_quarantine", VISIT_KEY)
 
-    arrived = valid.unseen(with_default_company(normalize_records(visits, "visits"), tenants))
+    arrived = with_default_company(normalize_records(visits, "visits"), tenants)
     parents = {
         "partners": partners.select("tenant_id", "partner_id"),
         "employees": employees.select("tenant_id", "employee_id"),
     }
     # With their size known, the problems can be joined without shuffling photos and notes.
-    problems = materialize(validate_records(arrived, "visits", parents))
+    problems = materialize(valid.unseen(validate_records(arrived, "visits", parents)))
     bad = offending_records(arrived, problems, "visits")
     quarantine.insert_new(bad.withColumn("problems", F.array_join("problems", ",")))
-    valid.append(quarantine.unseen(one_per_key(arrived, VISIT_KEY)))
+    valid.insert_new(quarantine.unseen(one_per_key(arrived, VISIT_KEY)))
 
     everything = valid.read().withColumn("problems", F.lit("")).unionByName(quarantine.read())
     return everything.select(

@@ -1,6 +1,7 @@
 """Sign-in tickets. All accounts and tokens are made up, and the broken ones broken on purpose."""
 
 import json
+import random
 from datetime import timedelta
 
 from fieldlake.operators.tickets import accepted_with_expiry, audit_tickets
@@ -84,12 +85,20 @@ def test_an_entry_exactly_a_week_old_survives_every_purge(spark, tmp_path):
         assert rows_of(ledger, "jti", "operator") == [("kept", "unknown")]
 
 
-def test_a_constantly_used_ticket_is_accepted_once_per_memory(spark):
-    uses = spark.range(5_000).selectExpr(
-        "'t' AS tenant_id", "'hot' AS jti", "id div 2 * 1000000 AS micros", "id AS attempt_id"
-    )
-    accepted = accepted_with_expiry(uses, memory=timedelta(seconds=600))
-    assert rows_of(accepted, "attempt_id") == [(2 * second,) for second in range(0, 2_500, 601)]
+def test_constantly_used_tickets_are_accepted_once_per_memory(spark):
+    draw = random.Random(1)
+    times = {
+        "steady": [n // 2 for n in range(-2_000, 6_000)],
+        "bursts": [draw.randrange(20) * 250 + draw.randrange(30) for _ in range(6_000)],
+        "rare": [0, 600, 601, 1_201, 9_000],
+    }
+    uses = sorted(("t", jti, micros, n) for jti in times for n, micros in enumerate(times[jti]))
+    expected = []
+    for current in uses:
+        if not expected or expected[-1][1] != current[1] or current[2] > expected[-1][2] + 600:
+            expected.append(current)
+    table = spark.createDataFrame(uses, ["tenant_id", "jti", "micros", "attempt_id"])
+    assert rows_of(accepted_with_expiry(table, timedelta(microseconds=600))) == expected
 
 
 def test_a_pause_of_over_five_minutes_ends_a_burst(spark, tmp_path):
