@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import first_label
 from fieldlake.functions.times import local_date, local_day_start
-from fieldlake.operators.normalization import apply_defaults, distinct_punches, with_zone
+from fieldlake.operators.normalization import apply_defaults, round_coordinates, with_zone
 from fieldlake.operators.sequences import (
     following,
     position,
@@ -33,9 +33,10 @@ def pair_punches(punches: DataFrame, with_locations: bool = True) -> DataFrame:
     """
     point = PUNCH_POINT if with_locations else ()
     ordered = scan_in_order(
-        distinct_punches(punches, *point),
+        round_coordinates(punches.select(*EMPLOYEE_KEY, "punch_id", "ts", *point)),
         EMPLOYEE_KEY,
         ["ts", "punch_id"],
+        drop_repeats=True,
         number=position(),
         closing=following("ts", "punch_id", *point),
     )
@@ -162,9 +163,10 @@ def _timeline(punches: DataFrame, visits: DataFrame) -> DataFrame:
         "visit_id AS id",
     )
     return scan_in_order(
-        clocked.unionByName(visited).distinct(),
+        clocked.unionByName(visited),
         EMPLOYEE_KEY,
         ["ts", "is_visit", "id"],
+        drop_repeats=True,
         punches=running_sum(F.expr("if(is_visit, 0, 1)")),
         last_punch=running_max(F.expr("if(is_visit, NULL, struct(ts, id))")),
     ).withColumn("attendance_id", F.expr("if(punches % 2 = 1, last_punch.id, NULL)"))

@@ -14,8 +14,6 @@ from fieldlake.operators.sequences import one_per_key
 CHANGE_KEY = ["tenant_id", "seq"]
 EDIT_OPS = ("create", "write", "unlink")
 EDIT_COLUMNS = (*CHANGE_KEY, "committed", "model", "op", "record_id")
-# The widest stretch of the feed that one task sorts for a constantly edited record.
-SEQS_PER_SLICE = 100_000
 
 
 def enabled_tenants(tenants: DataFrame) -> DataFrame:

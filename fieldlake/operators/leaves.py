@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.operators.feed import SEQS_PER_SLICE, edits_of
+from fieldlake.operators.feed import edits_of
 from fieldlake.operators.notifications import LEAVE_DECISIONS
 from fieldlake.operators.sequences import following, position, preceding, scan_in_order, total
 from fieldlake.sources.scratch import materialize
@@ -15,23 +15,19 @@ LEAVE_KEY = ["tenant_id", "leave_id"]
 
 def state_history(changes: DataFrame) -> DataFrame:
     """One numbered version per unbroken run of a leave's changes with the same state."""
-    steps = (
-        edits_of(changes, "hr.leave")
-        .selectExpr(
-            "tenant_id",
-            "record_id AS leave_id",
-            "seq",
-            "if(op = 'unlink', 'deleted', state) AS state",
-            "employee_id",
-            "commit_ts",
-        )
-        .distinct()
+    steps = edits_of(changes, "hr.leave").selectExpr(
+        "tenant_id",
+        "record_id AS leave_id",
+        "seq",
+        "if(op = 'unlink', 'deleted', state) AS state",
+        "employee_id",
+        "commit_ts",
     )
     run_starts = scan_in_order(
-        steps,
+        materialize(steps),
         LEAVE_KEY,
         ["seq"],
-        SEQS_PER_SLICE,
+        drop_repeats=True,
         before=preceding("state"),
         step=position(),
         steps=total(F.lit(1)),
@@ -40,7 +36,6 @@ def state_history(changes: DataFrame) -> DataFrame:
         materialize(run_starts.drop("before")),
         LEAVE_KEY,
         ["seq"],
-        SEQS_PER_SLICE,
         version=position(),
         next_run=following("step", "commit_ts"),
     )

@@ -43,22 +43,21 @@ def punch_positions(punches: DataFrame) -> DataFrame:
 
 
 def employee_positions(visits: DataFrame, punches: DataFrame) -> DataFrame:
-    """Every known position of every employee, once."""
-    return visit_positions(visits).unionByName(punch_positions(punches)).distinct()
+    """Every known position of every employee. Repeated rows stay repeated."""
+    return visit_positions(visits).unionByName(punch_positions(punches))
 
 
 def route_distances(visits: DataFrame, tenants: DataFrame) -> DataFrame:
     """Per salesperson and local day, their stops and the straight-line legs between them."""
-    route = [*EMPLOYEE_KEY, "route_date"]
+    route, order = [*EMPLOYEE_KEY, "route_date"], ["ts", "record_id"]
     stops = (
         with_zone(visit_positions(visits), tenants)
         .withColumn("route_date", local_date("ts", "zone"))
-        .select(*route, "ts", "record_id", *POINT)
-        .distinct()
+        .select(*route, *order, *POINT)
     )
     leg = F.coalesce(haversine_m("before.latitude", "before.longitude", *POINT), F.lit(0.0))
     return (
-        scan_in_order(stops, route, ["ts", "record_id"], before=preceding(*POINT))
+        scan_in_order(stops, route, order, drop_repeats=True, before=preceding(*POINT))
         .withColumn("leg_m", leg)
         .groupBy("tenant_id", F.col("employee_id").alias(SALESPERSON), "route_date")
         .agg(
@@ -80,6 +79,7 @@ def impossible_jumps(
             positions,
             EMPLOYEE_KEY,
             ["ts", "entity", "record_id"],
+            drop_repeats=True,
             before=preceding("entity", "record_id", "ts", *POINT),
         )
         .select(

@@ -49,12 +49,6 @@ def distinct_visits(visits: DataFrame, *columns: str) -> DataFrame:
     return round_coordinates(narrow).distinct()
 
 
-def distinct_punches(punches: DataFrame, *columns: str) -> DataFrame:
-    """One normalized row per punch, with its key, employee, time and these columns only."""
-    narrow = punches.select("tenant_id", "punch_id", "employee_id", "ts", *columns)
-    return round_coordinates(narrow).distinct()
-
-
 def with_default_company(records: DataFrame, tenants: DataFrame) -> DataFrame:
     """Fill a null ``company_id`` with the tenant's default company, if it has one."""
     return (

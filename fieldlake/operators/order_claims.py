@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from fieldlake.operators.attribution import SALESPERSON, of_kind
 from fieldlake.operators.normalization import apply_defaults
 from fieldlake.operators.sequences import running_max, running_sum, scan_in_order
@@ -46,7 +45,6 @@ def back_claims(entries: DataFrame, window: timedelta = CLAIM_WINDOW) -> DataFra
         entries.selectExpr("*", marks, "~id AS id_reversed"),
         DEAL_KEY,
         ["countdown", "turn", "id_reversed"],
-        SECONDS_PER_HOUR * MICROS_PER_SECOND,
         passed=running_sum(F.expr("int(is_order)")),
         next_order=running_max(F.expr("if(is_order, struct(countdown, id_reversed, id), NULL)")),
     )

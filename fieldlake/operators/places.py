@@ -22,7 +22,6 @@ from fieldlake.sources.scratch import materialize
 # Cells are a thousandth of a degree wide and numbered row by row, with room to spare between rows.
 _CELL_E7 = 10_000
 _CELLS_PER_ROW = 1_000_000
-_MEDIAN_SLICE_E7 = 50_000
 
 
 def location_suggestions(
@@ -102,7 +101,6 @@ def _median_points(check_ins: DataFrame, min_check_ins: int) -> DataFrame:
         materialize(tallies),
         [*CUSTOMER_KEY, "northward"],
         ["e7"],
-        _MEDIAN_SLICE_E7,
         so_far=running_sum("n"),
         checkins=total("n"),
     )

@@ -144,9 +144,10 @@ def visit_order_conversion(
     visited = apply_defaults(visits, "visits").selectExpr("tenant_id", "check_in AS ts", *carried)
     # Visits have a null order_id, which sorts them before an order of the same instant.
     timeline = scan_in_order(
-        orders.unionByName(visited.distinct(), allowMissingColumns=True),
+        orders.unionByName(visited, allowMissingColumns=True),
         CUSTOMER_KEY,
-        ["ts", "order_id"],
+        ["ts", "order_id", "visit_id"],
+        drop_repeats=True,
         visit=running_max(F.when(F.col("order_id").isNull(), F.struct("ts", *carried))),
     )
     in_reach = F.col("lag_micros") <= lookback_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND

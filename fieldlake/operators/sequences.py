@@ -7,15 +7,16 @@ carries counts and neighbours across the cuts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import ColumnOrName
-from fieldlake.functions.times import SECONDS_PER_HOUR
-from fieldlake.operators.skew import hot_keys, mark_hot
+from fieldlake.operators.skew import hot_key_rows, hot_keys
+from fieldlake.sources.scratch import materialize
 
 _ROW_BEFORE, _THIS_ROW, _LAST_ROW = -1, Window.currentRow, Window.unboundedFollowing
 
@@ -87,40 +88,36 @@ def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    widest_slice: float = SECONDS_PER_HOUR,
+    drop_repeats: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed per key in ascending ``order``.
 
-    Rows with a null key belong to no sequence and are left out. The first order column is a
-    non-null timestamp or number. A hot key of n rows is cut along it into about sqrt(n) slices,
-    none wider than ``widest_slice`` (seconds, for timestamps), so outliers cannot stretch them.
+    Rows with a null key belong to no sequence and are left out. With ``drop_repeats``, equal rows
+    count once, at no further shuffle for ordinary keys.
 
-    The plan reads ``rows`` up to three times: end them with ``distinct()``, whose shuffle Spark
-    reuses, or materialize them.
+    The keys are counted at once to find the hot ones, and ``rows`` are read up to three times. So
+    pass a scan or a materialized result.
     """
     rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    axis = f"double({order[0]})"
-    hot = hot_keys(rows, keys, F.expr(f"max({axis}) - min({axis}) + 1 AS _span")).selectExpr(
-        "_hot_key", f"least(_span / sqrt(_rows), {widest_slice}) AS _width"
-    )
-    sliced = mark_hot(rows, keys, hot).withColumn("_slice", F.expr(f"floor({axis} / _width)"))
-
-    in_slice = window_per([*keys, "_slice"]).orderBy(*order)
-    inside = sliced.withColumns({name: m.inside(in_slice) for name, m in measures.items()})
-
-    slices, sort_key = Window.partitionBy(*keys).orderBy("_slice"), F.struct(*order)
-    carried = (
-        sliced.where("_width IS NOT NULL")
-        .groupBy(*keys, "_slice")
-        .agg(*(m.summary(sort_key).alias(name) for name, m in measures.items()))
-        .withColumns({f"_{name}": m.carried(name, slices) for name, m in measures.items()})
-        .drop(*measures)
-    )
-    return inside.join(carried, [*keys, "_slice"], "left").select(
-        *rows.columns,
-        *(m.combine(F.col(name), F.col(f"_{name}")).alias(name) for name, m in measures.items()),
+    hot = dict(hot_keys(rows, keys).collect())
+    listed = f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot))})"
+    is_hot = F.expr(listed if hot else "false")
+
+    def once(part: DataFrame) -> DataFrame:
+        return part.distinct() if drop_repeats else part
+
+    scanned = _measure(once(rows.where(~is_hot).repartition(*keys)), keys, order, measures)
+    if not hot:
+        return scanned
+    slices = 2 * math.ceil(math.sqrt(sum(hot.values()) / hot_key_rows(rows)))
+    # Spark finds even cuts by sampling. Writing them down keeps them fixed if an executor is lost.
+    sliced = materialize(
+        once(rows.where(is_hot))
+        .repartitionByRange(slices, *keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
     )
+    return scanned.unionByName(_measure_across_slices(sliced, keys, order, measures))
 
 
 def top_per_key(
@@ -131,7 +128,7 @@ def top_per_key(
     Spark applies a limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before the
     shuffle, so a hot key sends only its best rows from each task.
     """
-    rank = F.row_number().over(window_per(keys).orderBy(*order))
+    rank = F.row_number().over(_window_per(keys).orderBy(*order))
     return rows.withColumn("list_rank", rank).where(F.col("list_rank") <= limit)
 
 
@@ -140,11 +137,36 @@ def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return top_per_key(rows, keys, keys[-1:], 1).drop("list_rank")
 
 
-def window_per(keys: Sequence[str]) -> WindowSpec:
+def _window_per(keys: Sequence[str]) -> WindowSpec:
     """A window per key. Sorting is fastest if the first column differs, so the tenant goes last."""
     return Window.partitionBy(*sorted(keys, key=lambda name: name == "tenant_id"))
 
 
+def _measure(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    in_order = _window_per(keys).orderBy(*order)
+    return rows.withColumns({name: m.inside(in_order) for name, m in measures.items()})
+
+
+def _measure_across_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    slice_key, slices = [*keys, "_slice"], _window_per(keys).orderBy("_slice")
+    carried = (
+        sliced.groupBy(*slice_key)
+        .agg(*(m.summary(F.struct(*order)).alias(name) for name, m in measures.items()))
+        .withColumns({f"_{name}": m.carried(name, slices) for name, m in measures.items()})
+        .drop(*measures)
+    )
+    return (
+        _measure(sliced, slice_key, order, measures)
+        .join(carried, slice_key)
+        .withColumns({n: m.combine(F.col(n), F.col(f"_{n}")) for n, m in measures.items()})
+        .drop("_slice", *(f"_{name}" for name in measures))
+    )
+
+
 def _framed(
     aggregate: Callable[[ColumnOrName], Column],
     value: ColumnOrName,

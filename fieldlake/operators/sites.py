@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from fieldlake.functions.columns import all_labels, evaluated_once, first_label
 from fieldlake.functions.geo import has_fix, haversine_m, within_radius
 from fieldlake.functions.times import seconds_between
-from fieldlake.operators.attendance import ATTENDANCE_KEY, EMPLOYEE_KEY, PUNCH_POINT
+from fieldlake.operators.attendance import ATTENDANCE_KEY, EMPLOYEE_KEY, PUNCH_KEY, PUNCH_POINT
 from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT
 from fieldlake.operators.nesting import nest_related
-from fieldlake.operators.normalization import distinct_punches, round_coordinates
+from fieldlake.operators.normalization import round_coordinates
 from fieldlake.operators.sequences import running_sum, scan_in_order
 from fieldlake.sources.scratch import materialize
 
@@ -54,7 +54,8 @@ def site_geofence(punches: DataFrame, assignments: DataFrame) -> DataFrame:
         "no_fix": ~has_fix(*PUNCH_POINT),
         "inside": "nearest IS NOT NULL",
     }
-    normalized = distinct_punches(punches, *PUNCH_POINT)
+    narrow = punches.select(*PUNCH_KEY, "employee_id", "ts", *PUNCH_POINT)
+    normalized = round_coordinates(narrow).distinct()
     return (
         normalized.join(assignments, EMPLOYEE_KEY, "left")
         .withColumn("nearest", evaluated_once(_nearest_containing(*PUNCH_POINT)))
@@ -101,8 +102,9 @@ def site_occupancy(attendances: DataFrame, assignments: DataFrame, sites: DataFr
         .selectExpr(*SITE_KEY, "employee_id", "stack(2, check_in, 1, check_out, -1) AS (ts, step)")
         .where("site_id IS NOT NULL AND ts IS NOT NULL")
     )
+    order = ["ts", "step", "employee_id"]
     usage = (
-        scan_in_order(materialize(movements), SITE_KEY, ["ts", "step"], present=running_sum("step"))
+        scan_in_order(materialize(movements), SITE_KEY, order, present=running_sum("step"))
         .groupBy(*SITE_KEY)
         .agg(
             F.expr("count_if(step = 1) AS attendances"),

@@ -26,7 +26,7 @@ def hot_key_rows(rows: DataFrame) -> int:
 def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """The heaviest keys as ``_hot_key`` (a hash) and ``_rows``, with any further measures.
 
-    There are at most ``MAX_HOT_KEYS`` rows of a few numbers, so the result is safe to broadcast.
+    There are at most ``MAX_HOT_KEYS`` rows of a few numbers, which is safe to broadcast or collect.
     A key that is left out has less than a 10,000th of all rows and is processed whole. Being
     listed, even through a hash collision, changes how a key's work is spread and never its result.
     """
@@ -39,12 +39,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFra
     )
 
 
-def mark_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add the columns of a ``hot_keys`` result, which stay null for ordinary keys."""
-    listed = F.xxhash64(*keys) == F.col("_hot_key")
-    return rows.join(F.broadcast(hot), listed, "left").drop("_hot_key")
-
-
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -60,8 +54,14 @@ def salted_join(
     salts = f"int(least(ceil(_rows / {hot_key_rows(facts)}), {MAX_SALTS})) AS _salts"
     hot = hot_keys(facts, keys).selectExpr("_hot_key", salts)
     salt_count = F.expr("coalesce(_salts, 1)")
-    dealt = mark_hot(facts, keys, hot).withColumn("_salt", F.pmod(F.hash(*spread_by), salt_count))
-    copied = mark_hot(lookup, keys, hot).withColumn(
+    dealt = _mark_hot(facts, keys, hot).withColumn("_salt", F.pmod(F.hash(*spread_by), salt_count))
+    copied = _mark_hot(lookup, keys, hot).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))
     )
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _mark_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add the columns of a ``hot_keys`` result, which stay null for ordinary keys."""
+    listed = F.xxhash64(*keys) == F.col("_hot_key")
+    return rows.join(F.broadcast(hot), listed, "left").drop("_hot_key")

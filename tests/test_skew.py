@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.operators import sequences
 from fieldlake.operators.skew import hot_keys, salted_join
+from tests.conftest import configured
 from tests.helpers import rows_of
 
 
@@ -29,10 +30,10 @@ def test_only_heavy_keys_are_hot(spark):
 def test_a_sliced_scan_equals_a_walk_through_each_key(lopsided, everything_hot):
     rows, table = lopsided
     scanned = sequences.scan_in_order(
-        table,
+        table.union(table.where("id % 5 = 0")),
         ["key"],
         ["time", "id"],
-        widest_slice=4,
+        drop_repeats=True,
         number=sequences.position(),
         so_far=sequences.running_sum("value"),
         in_all=sequences.total("value"),
@@ -54,6 +55,16 @@ def test_a_sliced_scan_equals_a_walk_through_each_key(lopsided, everything_hot):
     assert rows_of(scanned) == sorted(expected)
 
 
+def test_a_hot_key_is_spread_over_tasks_even_if_all_its_rows_share_one_time(spark):
+    rows = spark.range(60_000).selectExpr("0 AS key", "0 AS time", "id")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanned = sequences.scan_in_order(rows, ["key"], ["time", "id"], n=sequences.position())
+        per_task = scanned.withColumn("task", F.spark_partition_id()).groupBy("task")
+        tasks = rows_of(per_task.agg(F.expr("count_if(n = id + 1) AS in_place")), "in_place")
+    assert sum(count for (count,) in tasks) == 60_000
+    assert len(tasks) > 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, lopsided, everything_hot, how):
     _, facts = lopsided
