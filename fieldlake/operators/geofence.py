@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import evaluated_once
 from fieldlake.functions.geo import has_fix, haversine_m, within_radius
-from fieldlake.operators.feed import EDIT_COLUMNS, current_partners, edits_of, latest_edits
+from fieldlake.operators.feed import EDIT_COLUMNS, current_partners, latest_edits
 from fieldlake.operators.normalization import (
     DEFAULT_GEOFENCE_RADIUS_M,
     distinct_visits,
@@ -67,8 +67,7 @@ def refresh_visit_geofence(scored: DataFrame, changes: DataFrame, partners: Data
     """
     relevant = changes.where("committed AND model IN ('field.visit', 'res.partner')")
     edits = materialize(relevant.select(*EDIT_COLUMNS, *_EDITED_VALUES))
-    affected = materialize(_affected_visits(scored, edits))
-    customers = materialize(current_partners(partners, edits))
+    affected, customers = _affected_visits(scored, edits), current_partners(partners, edits)
     return (
         visit_geofence(visit_distance(affected, customers))
         .withColumn("fresh", evaluated_once(F.struct(*SCORING_INPUTS, *SCORES)))
@@ -90,9 +89,7 @@ def _affected_visits(scored: DataFrame, changes: DataFrame) -> DataFrame:
         "longitude AS check_in_longitude",
         f"coalesce(radius_m, {DEFAULT_GEOFENCE_RADIUS_M}D) AS geofence_radius_m",
     )
-    edited_customers = (
-        edits_of(changes, "res.partner").selectExpr("tenant_id", "record_id AS partner_id")
-    ).distinct()
+    edited_customers = latest_edits(changes, "res.partner", "partner_id").select(*CUSTOMER_KEY)
 
     before = scored.withColumn("stored", F.struct(*SCORING_INPUTS, *SCORES))
     edited = before.drop(*SCORING_INPUTS).join(edits, VISIT_KEY)

@@ -20,7 +20,11 @@ from fieldlake.sources.tables import Store, Table
 def attendance_build(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pair all punches into attendances and store them."""
+    """Pair all punches into attendances and store them.
+
+    An attendance takes the id of its check-in punch and is closed by the employee's next punch,
+    however much later. Each run replaces the table.
+    """
     table = _attendance_table(Store(spark, output_dir))
     return table.replace(_attendances(spark, input_dir)).read().drop("check_out_punch_id")
 
@@ -52,7 +56,11 @@ def attendance_late_merge(
 def punch_site_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every punch's verdict under the site rule, and the refused punches on their own."""
+    """Store every punch's verdict under the site rule, and the refused punches on their own.
+
+    Verdicts are unrestricted, no_site, no_fix, inside and outside. Any punch within an assigned
+    site also gets the nearest such site and its distance.
+    """
     store = Store(spark, output_dir)
     punches = read_table(spark, input_dir, "punches")
     labelled = sites.site_geofence(punches, site_assignments(spark, input_dir))
@@ -64,20 +72,32 @@ def punch_site_audit(
 def attendance_exceptions(
     spark: SparkSession, input_dir: str, shortest_s: int = 60, longest_s: int = 16 * 3_600
 ) -> DataFrame:
-    """List the attendances that the back office should correct."""
+    """List the attendances that the back office should correct.
+
+    ``problems`` names all that apply of open, too_short, too_long, check_in_off_site and
+    check_out_off_site. Odd lengths usually mean a double tap or a forgotten punch.
+    """
     return sites.attendance_exceptions(
         _attendances(spark, input_dir), site_assignments(spark, input_dir), shortest_s, longest_s
     )
 
 
 def attendance_timesheet(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Total each employee's attended time per local day, splitting shifts at midnight."""
+    """Give payroll the seconds that each employee attended on each local day.
+
+    A shift that passes midnight counts towards both days, and clock changes are respected. Open
+    attendances are left out.
+    """
     punches, tenants = read_tables(spark, input_dir, "punches", "tenants")
     return attendance.timesheet(attendance.pair_punches(punches, with_locations=False), tenants)
 
 
 def attendance_visit_nesting(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List under each attendance the visits that its employee made during it."""
+    """List under each attendance the visits that its employee began during it.
+
+    One row then describes a field worker's whole shift. A visit at the instant of check-out belongs
+    to what follows.
+    """
     return attendance.nest_visits(*read_tables(spark, input_dir, "punches", "visits"))
 
 
@@ -87,7 +107,11 @@ def employee_visit_log(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def site_occupancy(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the most people that each site had checked in at once, and when."""
+    """Find the most people that each site had checked in at once, and when.
+
+    This shows whether a site is large enough. An attendance belongs to the site of its check-in,
+    and an open one never ends.
+    """
     return sites.site_occupancy(
         _attendances(spark, input_dir),
         site_assignments(spark, input_dir),
@@ -96,7 +120,10 @@ def site_occupancy(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def site_nesting(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each company and each employee their sites as one list, for the mobile app."""
+    """Give each company and each employee their sites as one list, for the mobile app.
+
+    Lists are in id order without repeats. An employee without sites gets an empty list.
+    """
     return sites.nest_sites(*read_tables(spark, input_dir, "sites", "employees"))
 
 

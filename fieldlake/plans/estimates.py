@@ -22,16 +22,27 @@ def approx_customer_reach(
 
 
 def approx_distance_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how far check-ins lie from their customers, as a guide to geofence radii."""
+    """Estimate how far check-ins lie from their customers, as a guide to geofence radii.
+
+    The median and the 90th and 99th percentiles are within 0.05% in rank. Visits without a fix are
+    left out.
+    """
     return estimates.distance_quantiles(scored_visits(spark, input_dir, "purpose"))
 
 
 def approx_hot_products(spark: SparkSession, input_dir: str, min_share: float = 0.02) -> DataFrame:
-    """Find the products that cause most of each tenant's stock changes."""
+    """Find the products behind at least ``min_share`` of a tenant's stock changes.
+
+    They drive most of the syncing, so they are the ones worth batching. The counts are exact.
+    """
     return stock.hot_products(read_changes(spark, input_dir), min_share)
 
 
 def approx_arrival_lag(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how late punches, visits and webhooks arrive."""
+    """Estimate, day by day, how many seconds late punches, visits and webhooks arrive.
+
+    It shows how long reports stay provisional. Percentiles are within 0.05% in rank, and the
+    maximum is exact.
+    """
     logs = read_tables(spark, input_dir, "punches", "visits", "webhook_deliveries")
     return estimates.arrival_lag(*logs)

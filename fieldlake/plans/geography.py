@@ -13,12 +13,19 @@ from fieldlake.sources.readers import read_table, read_tables
 
 
 def daily_route_distance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Total the straight-line distance that each salesperson covered on each local day."""
+    """Measure each salesperson's day as straight legs from check-in to check-in.
+
+    It is a lower bound against which to check mileage claims. Days are local to the tenant.
+    """
     return movement.route_distances(*read_tables(spark, input_dir, "visits", "tenants"))
 
 
 def impossible_travel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Flag the punches and visits that their employee could not have reached in time."""
+    """Flag the punches and visits that their employee could not have reached in time.
+
+    A position is flagged if it lies over a kilometre from the one before and implies more than 180
+    km/h.
+    """
     positions = movement.employee_positions(*read_tables(spark, input_dir, "visits", "punches"))
     return movement.impossible_jumps(positions)
 
@@ -26,20 +33,30 @@ def impossible_travel(spark: SparkSession, input_dir: str) -> DataFrame:
 def reused_checkin_coordinates(
     spark: SparkSession, input_dir: str, min_customers: int = 3
 ) -> DataFrame:
-    """Find salespeople who report the very same point for different customers."""
+    """Find exact points that one salesperson reported for several customers.
+
+    Real GPS fixes never repeat to the centimetre, so these were probably typed in or replayed.
+    """
     return movement.reused_coordinates(read_table(spark, input_dir, "visits"), min_customers)
 
 
 def offsite_nearest_customer(
     spark: SparkSession, input_dir: str, within_m: float = DEFAULT_GEOFENCE_RADIUS_M
 ) -> DataFrame:
-    """Find the customer at which the salesperson really stood during each off-site visit."""
+    """Look for other customers around each off-site check-in.
+
+    A near one suggests that the wrong customer was picked, not that the visit was faked.
+    """
     partners = read_table(spark, input_dir, "partners")
     return proximity.nearest_other_customer(scored_visits(spark, input_dir), partners, within_m)
 
 
 def overlapping_sites(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the pairs of sites whose circles overlap, which makes a punch's site ambiguous."""
+    """List the pairs of a tenant's sites whose circles meet.
+
+    A punch in the overlap could belong to either. ``nested`` marks a circle that lies wholly inside
+    the other.
+    """
     return proximity.overlapping_sites(read_table(spark, input_dir, "sites"))
 
 
@@ -49,7 +66,11 @@ def customer_location_suggestions(
     min_check_ins: int = 5,
     tolerance_m: float = DEFAULT_GEOFENCE_RADIUS_M,
 ) -> DataFrame:
-    """Suggest coordinates for customers who have none, or are visited somewhere else."""
+    """Propose the median check-in point for customers whose stored position is missing or far off.
+
+    A wrong position makes honest visits look off site. ``supporting`` counts the check-ins near the
+    proposal.
+    """
     partners, visits = read_tables(spark, input_dir, "partners", "visits")
     return places.location_suggestions(partners, visits, min_check_ins, tolerance_m)
 
@@ -57,12 +78,19 @@ def customer_location_suggestions(
 def duplicate_customer_groups(
     spark: SparkSession, input_dir: str, within_m: float = 50.0
 ) -> DataFrame:
-    """Group the customer records that are the same shop entered more than once."""
+    """Group the customer records that share a name and stand close together.
+
+    Names are compared without case and spaces, and groups follow chains of any length. ``group_id``
+    is the lowest id, a natural record to merge into.
+    """
     return duplicates.duplicate_groups(read_table(spark, input_dir, "partners"), within_m)
 
 
 def unlisted_site_discovery(spark: SparkSession, input_dir: str, min_punches: int = 3) -> DataFrame:
-    """Find the places where restricted employees keep punching outside their sites."""
+    """Find clusters of punches that restricted employees made outside their sites.
+
+    A cluster with many employees is probably a real workplace that nobody has registered.
+    """
     punches = read_table(spark, input_dir, "punches")
     audited = site_geofence(punches, site_assignments(spark, input_dir).where("restricted"))
     return places.unlisted_sites(audited, min_punches)

@@ -86,7 +86,7 @@ def visit_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = N
         "partners": partners.select("tenant_id", "partner_id"),
         "employees": employees.select("tenant_id", "employee_id"),
     }
-    # With their size known, the problems can be joined without shuffling photos and notes.
+    # If Spark sees that the problems are few, it joins them without shuffling photos and notes.
     problems = materialize(valid.unseen(validate_records(arrived, "visits", parents)))
     bad = offending_records(arrived, problems, "visits")
     quarantine.insert_new(bad.withColumn("problems", F.array_join("problems", ",")))
@@ -151,7 +151,11 @@ def record_validation(
 def change_feed_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the committed changes of tenants with a webhook, and a report on the rows left out."""
+    """Store, once each, the committed changes of tenants with a webhook.
+
+    These are the only changes that can cause events; ``by_integration`` marks those that the mobile
+    app made itself. The table ``change_feed_accounting`` says what became of the other rows.
+    """
     changes, tenants = read_tables(spark, input_dir, "record_changes", "tenants")
     store = Store(spark, output_dir)
     kept = store.table("change_feed_ingest", feed.CHANGE_KEY, order_by=["commit_ts"])
@@ -170,7 +174,10 @@ def change_feed_ingest(
 
 
 def change_feed_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Account for each tenant's feed rows: repeated, rolled back, without a webhook, or kept."""
+    """Account for each tenant's feed rows: repeated, rolled back, without a webhook, or kept.
+
+    The four counts add up to ``rows_read``, so a load that silently lost rows stands out.
+    """
     return feed.feed_accounting(*read_tables(spark, input_dir, "record_changes", "tenants"))
 
 

@@ -48,7 +48,11 @@ def visit_order_model(
 def sales_territories(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, per_tenant: int = 8
 ) -> DataFrame:
-    """Divide each tenant's customers into compact territories, and store their centres."""
+    """Cluster each tenant's located customers into territories that one salesperson can cover.
+
+    The centres are stored, so that ``assign_territories`` can place new customers without learning
+    again.
+    """
     partners = read_table(spark, input_dir, "partners")
     centres = Store(spark, output_dir).table("territory_centres", ["tenant_id"])
     centres.replace(territories.learn_centres(partners, per_tenant))
@@ -58,7 +62,11 @@ def sales_territories(
 def transaction_volume_forecast(
     spark: SparkSession, input_dir: str, start: datetime = FORECAST_START
 ) -> DataFrame:
-    """Forecast each tenant's daily transactions for a week, to plan webhook capacity."""
+    """Predict each tenant's transactions for the seven UTC days from ``start``.
+
+    Transactions bound the catalog and stock calls that the receiver must take. A four-week average
+    and the actual count stand beside each forecast.
+    """
     return volume_forecast.forecast_volume(read_changes(spark, input_dir), start.date())
 
 

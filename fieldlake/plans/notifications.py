@@ -24,25 +24,38 @@ def payment_details(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def leave_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell employees when their leave is approved or refused."""
+    """Derive a message to the employee from each approval or refusal of a leave.
+
+    Repeated decisions all stay here; publishing drops those with a ``dedupe_key`` seen before.
+    """
     events = notifications.leave_notifications(enabled_feed(spark, input_dir))
     return events.select(*_MESSAGE, "leave_type", "route", "dedupe_key")
 
 
 def employee_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell employees when the back office changes their assignment or profile."""
+    """Derive a message from each back-office edit of an employee's assignment or contact details.
+
+    An edit of both gives only the assignment message. Edits that the mobile app made give none.
+    """
     events = notifications.employee_notifications(enabled_feed(spark, input_dir))
     return events.select(*_MESSAGE, "route", "dedupe_key")
 
 
 def attendance_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell employees when the back office corrects their punch times."""
+    """Derive a message from each back-office correction of check-in or check-out times.
+
+    A tenant whose app user is unknown gets none, because ordinary punches would look like
+    corrections.
+    """
     events = notifications.attendance_notifications(enabled_feed(spark, input_dir))
     return events.select(*_MESSAGE, "route", "dedupe_key")
 
 
 def payment_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Announce each posted customer payment with its customer, method and invoices."""
+    """Announce each posted customer payment with its customer, method and invoices.
+
+    It lets the customer's salesperson learn that money came in. Missing text is empty, never null.
+    """
     events = notifications.payment_notifications(
         enabled_feed(spark, input_dir), payment_details(spark, input_dir)
     )
@@ -68,11 +81,19 @@ def payment_invoice_refs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def leave_state_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rebuild the periods that each leave spent in each state."""
+    """Rebuild the periods that each leave spent in each state.
+
+    The ERP keeps only the current state, so this is the source for approval times. The last version
+    of a leave has no ``valid_to``.
+    """
     return leaves.state_history(read_changes(spark, input_dir))
 
 
 def misleading_leave_notices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the leaves whose employee was last told the opposite of the latest decision."""
+    """Find the employees who hold a wrong belief about their leave.
+
+    When a decision is reversed and then restored, the last message repeats a key and is dropped.
+    These people must be told in another way.
+    """
     events = notifications.leave_notifications(enabled_feed(spark, input_dir))
     return leaves.misleading_notices(events)

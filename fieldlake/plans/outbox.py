@@ -18,7 +18,10 @@ from fieldlake.sources.tables import Store
 
 
 def outbox_build(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn the feed into events of all shapes with their JSON bodies, duplicates included."""
+    """Turn the feed into events of all shapes with their JSON bodies, duplicates included.
+
+    This shows what the rules produce before anything is signed or stored.
+    """
     return outbox.build_outbox(*_events(spark, input_dir))
 
 
@@ -28,7 +31,12 @@ def outbox_publish(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Add the feed's events to the stored outbox: signed, and each one only once."""
+    """Add the feed's events to the stored outbox: signed, and each one only once.
+
+    Of the events with one dedupe key, the first is kept. A later run skips stored keys and
+    transactions, so changes that arrive after their transaction was published need
+    ``catalog_delta_pull`` or the changeset jobs.
+    """
     notifications, changesets = _events(spark, input_dir)
     events = outbox.build_outbox(outbox.dedupe_notifications(notifications), changesets)
     signed = outbox.sign_outbox(events, read_table(spark, input_dir, "tenants"), run_time)
@@ -45,7 +53,10 @@ def outbox_dispatch(
 
 
 def tenant_event_volume(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each tenant's daily changes and the webhook calls that they cause."""
+    """Count each tenant's daily changes and the webhook calls that they cause.
+
+    Events are counted before duplicates are dropped, because the receiver has to take them all.
+    """
     return outbox.event_volume(
         read_table(spark, input_dir, "record_changes"),
         owed_notifications(spark, input_dir),

@@ -28,7 +28,11 @@ def stock_lookups(spark: SparkSession, input_dir: str) -> list[DataFrame]:
 def catalog_changesets(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one signed event per transaction, listing the catalog records to fetch again."""
+    """Store one signed event per transaction, naming the catalog records that it touched.
+
+    A bulk update thus costs branches one call. A later run completes the events whose changes
+    arrived late.
+    """
     outbox = Store(spark, output_dir).table("catalog_changesets", CHANGESET_KEY)
     touches = catalog_touches(enabled_feed(spark, input_dir))
     write_changesets(outbox, touches, read_table(spark, input_dir, "tenants"))
@@ -38,7 +42,11 @@ def catalog_changesets(
 def stock_changesets(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one signed event per transaction, listing the products whose stock was touched."""
+    """Store one signed event per transaction, naming by warehouse the products whose stock moved.
+
+    Events carry catalog products, which branches know, and no quantities. Only internal locations
+    of a warehouse count.
+    """
     outbox = Store(spark, output_dir).table("stock_changesets", CHANGESET_KEY)
     touches = stock_touches(enabled_feed(spark, input_dir), *stock_lookups(spark, input_dir))
     write_changesets(outbox, touches, read_table(spark, input_dir, "tenants"))
@@ -46,12 +54,20 @@ def stock_changesets(
 
 
 def catalog_dirty_set(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the catalog records that each transaction touched, one per row."""
+    """Give the content of the catalog events in long form.
+
+    There is one row per transaction and record, so a transaction too large for one message can
+    still be processed.
+    """
     return catalog.catalog_dirty_set(enabled_feed(spark, input_dir))
 
 
 def stock_dirty_set(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the warehouse and product pairs that each transaction touched, one per row."""
+    """Give the content of the stock events in long form.
+
+    There is one row per transaction, warehouse and product. ``old_images`` counts the stock that
+    was moved away.
+    """
     images = stock.stock_images(enabled_feed(spark, input_dir))
     return stock.stock_dirty_set(stock.stock_changes(images, *stock_lookups(spark, input_dir)))
 
@@ -59,12 +75,19 @@ def stock_dirty_set(spark: SparkSession, input_dir: str) -> DataFrame:
 def catalog_delta_pull(
     spark: SparkSession, input_dir: str, since: datetime = LAST_BRANCH_SYNC
 ) -> DataFrame:
-    """Give a branch that was offline everything it must fetch again or drop."""
+    """Let a branch catch up on all catalog events since its last sync in one go.
+
+    Each record appears once, to be dropped if its last reported change deleted it and fetched
+    otherwise.
+    """
     return catalog.catalog_delta(enabled_feed(spark, input_dir), since)
 
 
 def catalog_sync_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the records with changes that branches never hear of."""
+    """List the records that are stale in branches because some changes cause no event.
+
+    ``gap`` is deleted, variant_changed, contractor_edited, orphan_rule or product_swapped.
+    """
     return catalog.sync_gaps(enabled_feed(spark, input_dir))
 
 
@@ -74,7 +97,11 @@ def stale_pricelists(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def contractor_roster(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the partners who are now eligible as delivery and collection contractors."""
+    """List the partners to whom branches may hand deliveries and cash collection.
+
+    The feed's edits are applied first. ``newly_eligible`` marks those who were not flagged in the
+    export.
+    """
     partners = read_table(spark, input_dir, "partners")
     return feed.contractor_roster(partners, read_changes(spark, input_dir))
 

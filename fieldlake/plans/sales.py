@@ -24,7 +24,12 @@ def attribution_table(store: Store) -> Table:
 def sales_attribution(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Credit and store the documents that are new. Stored attributions never change."""
+    """Credit and store the documents that are new. Stored attributions never change.
+
+    Invoices and payments are mostly entered without a salesperson, so they inherit one: an invoice
+    from its order, a payment from its collector or else its first invoice. ``attributed_by`` says
+    which.
+    """
     documents = _documents(spark, input_dir)
     table = attribution_table(Store(spark, output_dir))
     if table.exists():
@@ -45,32 +50,50 @@ def store_activity_counts(store: Store, input_dir: str, attributed: DataFrame) -
 def employee_activity_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count each employee's visits, orders, deliveries, customer invoices and payments."""
+    """Store the five activity figures shown on each employee's record.
+
+    They count visits, orders, deliveries, customer invoices (refunds included) and payments, in any
+    state and after attribution. Idle employees get zeros.
+    """
     return store_activity_counts(Store(spark, output_dir), input_dir, _attributed(spark, input_dir))
 
 
 def employee_documents(
     spark: SparkSession, input_dir: str, tracking_modes: Sequence[str] = ("Traceable",)
 ) -> DataFrame:
-    """List the sales documents and visits of the employees with these tracking modes."""
+    """List the sales documents and visits of the employees with these tracking modes.
+
+    These are the rows behind the figures of ``employee_activity_counts``.
+    """
     employees, visits = read_tables(spark, input_dir, "employees", "visits")
     chosen = employees.where(F.col("traceable_type").isin(list(tracking_modes)))
     return sales_reports.employee_documents(chosen, _attributed(spark, input_dir), visits)
 
 
 def documents_by_salesperson(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count orders, deliveries and invoices per salesperson, keeping the unassigned."""
+    """Count orders, deliveries and invoices per salesperson.
+
+    Documents without one form a group of their own, which shows how much work goes uncredited.
+    """
     employees = read_table(spark, input_dir, "employees")
     return sales_reports.documents_by_salesperson(_attributed(spark, input_dir), employees)
 
 
 def collections_by_seller_and_collector(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show whose sales were collected by whom, with amounts per currency."""
+    """Total customer payments by who made the sale and who is credited with the money.
+
+    The two differ when a colleague collects, which matters for commissions. Currencies are never
+    added together.
+    """
     return sales_reports.collections_by_seller(_documents(spark, input_dir))
 
 
 def salesperson_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank salespeople each month by on-site visits, beside their customers and sales."""
+    """Give each salesperson a monthly card of visits, customers, orders and collections.
+
+    ``month_rank`` orders a tenant's cards by on-site visits, as only those are proven. Ties share a
+    rank.
+    """
     scored = scored_visits(spark, input_dir, SALESPERSON, "check_in")
     return sales_reports.scorecard(scored, _attributed(spark, input_dir))
 
@@ -78,13 +101,21 @@ def salesperson_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
 def visit_order_conversion(
     spark: SparkSession, input_dir: str, lookback_hours: int = 168
 ) -> DataFrame:
-    """Link each order to the latest earlier visit to its customer."""
+    """Find the visit that most plausibly brought each order.
+
+    That is the last one to the same customer within ``lookback_hours`` before it. Orders without
+    one stay, with nulls.
+    """
     inputs = read_tables(spark, input_dir, "trade_documents", "visits", "partners")
     return sales_reports.visit_order_conversion(*inputs, lookback_hours)
 
 
 def order_to_cash(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Follow each order through delivery, invoice and payment."""
+    """Show how far each order has got, and how long its first payment took.
+
+    ``stage`` is ordered, delivered, invoiced or paid. A payment that settles several orders counts
+    for each of them.
+    """
     return sales_reports.order_to_cash(_documents(spark, input_dir))
 
 
@@ -94,7 +125,11 @@ def delivery_attribution_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def settlement_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the payments and invoices that settle each other, showing shared credit."""
+    """Gather the payments and invoices that settle one another, directly or through others.
+
+    Only such a group can be balanced as a whole. One with several ``sellers`` is a case where
+    crediting the first invoice alone is unfair.
+    """
     return settlements.settlement_groups(_documents(spark, input_dir))
 
 

@@ -15,12 +15,19 @@ from fieldlake.sources.tables import Store, Table
 
 
 def ticket_signature_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Authenticate and decode the token of each attempt."""
+    """Check that each attempt's token is well formed and was signed with the tenant's secret.
+
+    Only then are its ``claims`` decoded. No token, however broken, fails the job.
+    """
     return tickets.check_signatures(*read_tables(spark, input_dir, "ticket_attempts", "tenants"))
 
 
 def ticket_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add new attempts to an audit trail, each labelled valid or with its first fault."""
+    """Add new attempts to an audit trail, each labelled valid or with its first fault.
+
+    A valid ticket is authentic, meant for this database, within two minutes of expiry, and names an
+    active internal user other than the superuser. The trail holds no tokens.
+    """
     trail = Store(spark, output_dir).table("ticket_audit", ATTEMPT_KEY)
     return trail.insert_new(_audited(spark, input_dir)).read().drop("ts", "remote_addr")
 
@@ -54,7 +61,10 @@ def ticket_ledger_retention(
 
 
 def latest_tickets(spark: SparkSession, input_dir: str, limit: int = 20) -> DataFrame:
-    """List each tenant's most recently spent tickets."""
+    """List the newest entries of each tenant's ticket ledger.
+
+    They show an administrator who signed in lately, as whom and from where.
+    """
     ledger = tickets.spent_tickets(_audited(spark, input_dir))
     return tickets.latest_tickets(ledger, limit).select(
         "tenant_id", "list_rank", "jti", "user_id", "operator", "remote_addr", "create_date"
@@ -62,19 +72,29 @@ def latest_tickets(spark: SparkSession, input_dir: str, limit: int = 20) -> Data
 
 
 def signin_daily_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count attempts per tenant, day and result."""
+    """Break each tenant's daily sign-in attempts down by result.
+
+    A sudden share of one reason points to a wrong secret, a skewed clock or an attack.
+    """
     return signins.daily_summary(_redeemed(spark, input_dir))
 
 
 def operator_access_trail(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show which operator signed in as whom, and whose tickets were replayed from elsewhere."""
+    """Sum up, per support operator and account, the sign-ins made and the replays that followed.
+
+    ``foreign_replays`` came from another address than the sign-in, which suggests a leaked link.
+    """
     return signins.access_trail(_redeemed(spark, input_dir))
 
 
 def signin_failure_bursts(
     spark: SparkSession, input_dir: str, max_gap_s: int = 300, min_attempts: int = 5
 ) -> DataFrame:
-    """Find the addresses that probe the sign-in route with runs of rejected tickets."""
+    """Find runs of rejected tickets from one address, across all tenants.
+
+    Many tenants or reasons within one run mark probing, as opposed to one person retrying a dead
+    link.
+    """
     return signins.failure_bursts(_audited(spark, input_dir), max_gap_s, min_attempts)
 
 

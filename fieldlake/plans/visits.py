@@ -58,7 +58,11 @@ def score_table(store: Store) -> Table:
 def visit_geofence_scoring(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every visit's distance to its customer and its on-site verdict."""
+    """Store every visit's distance to its customer and its on-site verdict.
+
+    The verdict is worked out here because a device's own claim could be faked. It needs a fix on
+    both sides and a distance within the visit's radius. Each run replaces the table.
+    """
     scored = scored_visits(spark, input_dir, SALESPERSON).selectExpr(
         *VISIT_KEY, SALESPERSON, *SCORING_INPUTS, *SCORES, "within_geofence AS first_verdict"
     )
@@ -68,7 +72,11 @@ def visit_geofence_scoring(
 def visit_geofence_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed's edits of visits and customers into the stored scores."""
+    """Bring the stored scores up to date with the feed, building them first if there are none.
+
+    Only visits whose own position, radius or customer changed, or whose customer moved or vanished,
+    are written. ``verdict_changed`` compares with the verdict at first scoring.
+    """
     store = Store(spark, output_dir)
     table = score_table(store)
     if not table.exists():
@@ -89,7 +97,11 @@ def store_compliance_report(store: Store, scored: DataFrame) -> DataFrame:
 def visit_compliance_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count each salesperson's on-site and off-site visits, with a total per tenant."""
+    """Count each salesperson's on-site and off-site visits, with a total per tenant.
+
+    Every visit counts, and one that cannot be proven on site is off site. ``row_level`` tells the
+    total from the row for visits without a salesperson.
+    """
     scored = scored_visits(spark, input_dir, SALESPERSON)
     return store_compliance_report(Store(spark, output_dir), scored)
 
@@ -97,7 +109,11 @@ def visit_compliance_report(
 def visit_search(
     spark: SparkSession, input_dir: str, searches: Mapping[str, VisitSearch] = SAVED_SEARCHES
 ) -> DataFrame:
-    """List the visits that match each named search."""
+    """List the visits that match each named search.
+
+    All searches share one pass over the scored visits, and a visit appears once for each search
+    that it matches.
+    """
     shown = (SALESPERSON, "purpose", "outcome", "state")
     scored = scored_visits(spark, input_dir, *shown, "user_id")
     return visit_reports.search_visits(scored, searches).select(
@@ -106,13 +122,21 @@ def visit_search(
 
 
 def visits_in_period(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """List the visits of today and of this month, by each tenant's own calendar."""
+    """List the visits since each tenant's local day, and local month, began.
+
+    These are the quick filters of a visit list. They have no upper bound, so planned visits show
+    too. A tenant without a usable time zone gets UTC.
+    """
     visits, tenants = read_tables(spark, input_dir, "visits", "tenants")
     return visit_reports.visits_in_period(visits, tenants, as_of)
 
 
 def visit_group_counts(spark: SparkSession, input_dir: str, grain: str = "month") -> DataFrame:
-    """Count visits by salesperson, customer, purpose, verdict and period."""
+    """Count visits by salesperson, customer, purpose, verdict and period.
+
+    One table feeds all charts of an analysis screen: ``grouped_by`` names the grouping, and the
+    columns outside it are null. Periods follow UTC.
+    """
     groupings = {
         "salesperson": [SALESPERSON],
         "customer": ["partner_id"],
@@ -126,7 +150,10 @@ def visit_group_counts(spark: SparkSession, input_dir: str, grain: str = "month"
 
 
 def latest_visits(spark: SparkSession, input_dir: str, limit: int = 50) -> DataFrame:
-    """List each tenant's newest visits with customer, distance and verdict."""
+    """List each tenant's newest visits with customer, distance and verdict.
+
+    This is the first page of the visit list: latest check-in first, then highest id.
+    """
     visits, partners = read_tables(spark, input_dir, "visits", "partners")
     return visit_reports.latest_visits(visits, partners, limit).select(
         "tenant_id",
@@ -140,7 +167,11 @@ def latest_visits(spark: SparkSession, input_dir: str, limit: int = 50) -> DataF
 
 
 def location_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List visits and attendances with map links for their check-in and check-out."""
+    """Give every visit and attendance a map link for each of its two ends.
+
+    A supervisor can open a doubtful position directly. A missing coordinate prints as 0.0, so no
+    link is ever null.
+    """
     visits, punches = read_tables(spark, input_dir, "visits", "punches")
     visited = distinct_visits(visits, SALESPERSON, *CHECK_IN_POINT, *CHECK_OUT_POINT)
     attended = pair_punches(punches)
@@ -152,20 +183,32 @@ def location_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def geofence_radius_sweep(
     spark: SparkSession, input_dir: str, radii_m: Sequence[int] = TRIAL_RADII_M
 ) -> DataFrame:
-    """Show how each tenant's on-site count would change under other radii."""
+    """Try several radii on all of a tenant's visits, to help choose one.
+
+    Per tenant and radius, ``gained`` and ``lost`` count the visits whose verdict would differ from
+    the one under their own radius.
+    """
     return visit_reports.radius_sweep(scored_visits(spark, input_dir), radii_m)
 
 
 def customer_coverage(
     spark: SparkSession, input_dir: str, as_of: datetime = AS_OF, covered_days: int = 30
 ) -> DataFrame:
-    """Say of each customer whether someone has provably been there lately, or ever."""
+    """Say of each customer whether someone has provably been there lately.
+
+    ``coverage`` is never (no visit), unproven (none on site), lapsed (none on site within
+    ``covered_days``) or covered. Visits after ``as_of`` are ignored.
+    """
     partners, visits = read_tables(spark, input_dir, "partners", "visits")
     return visit_reports.customer_coverage(partners, visits, as_of, covered_days)
 
 
 def team_compliance_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Total visits and on-site visits over everyone who reports to each employee."""
+    """Total visits and on-site visits over everyone who reports to each employee.
+
+    Managers see their whole team, themselves included, however deep it is. Where reporting lines
+    loop, each member still counts once.
+    """
     own = (
         scored_visits(spark, input_dir, SALESPERSON)
         .groupBy("tenant_id", F.col(SALESPERSON).alias("employee_id"))

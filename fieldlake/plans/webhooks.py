@@ -14,7 +14,11 @@ from fieldlake.sources.tables import Store
 def webhook_delivery_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each delivery's verdict on signature and age, and quarantine the refused ones whole."""
+    """Store each delivery's verdict on signature and age, and quarantine the refused ones whole.
+
+    The verdict is no_secret, bad_signature, no_timestamp, stale (over five minutes old) or
+    accepted. Bodies are not parsed.
+    """
     store = Store(spark, output_dir)
     verdict = ["delivery_id", "tenant_id", "age_s", "verdict"]
     request = "if(verdict = 'accepted', NULL, struct(body, signature, signed_at, received_at))"
@@ -26,7 +30,11 @@ def webhook_delivery_audit(
 
 
 def webhook_inbox(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each sound event once, and quarantine accepted deliveries with an unusable body."""
+    """Store each sound event once, and quarantine accepted deliveries with an unusable body.
+
+    This is what the receiver should act on. ``copies`` says how many deliveries an event stands
+    for.
+    """
     store = Store(spark, output_dir)
     messages = materialize(webhooks.read_messages(_decoded(spark, input_dir)))
     request = ("delivery_id", "tenant_id", "received_at", "body")
@@ -37,7 +45,10 @@ def webhook_inbox(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def webhook_dirty_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Unpack received catalog and stock events into the records to fetch again."""
+    """Merge all received catalog and stock events into one list of records to fetch.
+
+    A record that many events name is then fetched once. ``target`` is a model or a warehouse id.
+    """
     return webhooks.dirty_records(_decoded(spark, input_dir))
 
 
@@ -47,7 +58,11 @@ def webhook_replay_suspects(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def outbox_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare the notifications owed with those received, since senders never retry."""
+    """Check, key by key, that the notifications which the feed calls for really arrived.
+
+    Senders try once and ignore the answer, so nothing else reveals a loss. ``status`` is delivered,
+    refused, missing or unexpected.
+    """
     return webhooks.reconcile(owed_notifications(spark, input_dir), _audited(spark, input_dir))
 
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from fieldlake.operators.skew import HOT_KEY_ROWS_SETTING
 from fieldlake.session import build_session
 from tests.awkward import Generator
-from tests.helpers import write_inputs
+from tests.helpers import configured, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -41,22 +40,6 @@ def awkward_dir(spark, awkward_tables, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables)
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture
 def everything_hot(spark):
     """Treat even tiny keys as hot, so that small inputs take the paths made for huge ones."""

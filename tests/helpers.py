@@ -7,7 +7,8 @@ import hashlib
 import hmac
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -46,6 +47,22 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @cache
 def _arrow_schema(table: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
@@ -146,6 +163,18 @@ def token_of(payload: dict | bytes | str, secret: str = TICKET_SECRET) -> str:
     return f"{signed}.{base64url(hmac.digest(secret.encode(), signed.encode(), 'sha256'))}"
 
 
+def claims(**changed: object) -> dict:
+    """The claims of a made-up ticket that is valid at ``START``, with some of them changed."""
+    expiry = int(START.timestamp()) + 60
+    return {"db": "main", "exp": expiry, "jti": "a", "uid": 2, "login": "u2", **changed}
+
+
+def use(number: int, moment: datetime = START, remote_addr: str | None = None, **changed) -> dict:
+    """A sign-in attempt with a freshly made ticket."""
+    token = token_of(claims(exp=int(moment.timestamp()) + 60, **changed))
+    return dict(attempt_id=number, ts=moment, token=token, remote_addr=remote_addr)
+
+
 def _sorted_tuples(table: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 

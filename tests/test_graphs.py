@@ -5,8 +5,7 @@ from collections import defaultdict
 
 from fieldlake.operators.graph import connected_components
 from fieldlake.operators.hierarchy import team_totals
-from tests.conftest import configured
-from tests.helpers import rows_of
+from tests.helpers import configured, rows_of
 
 EDGES = "tenant_id string, node bigint, other bigint"
 MEMBERS = "tenant_id string, employee_id bigint, parent_id bigint, visits bigint"

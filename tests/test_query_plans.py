@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fieldlake.plans.registry import JOBS
-from tests.conftest import configured
+from tests.helpers import configured
 
 
 @pytest.fixture

@@ -8,8 +8,7 @@ import pytest
 
 from fieldlake.operators.skew import HOT_KEY_ROWS_SETTING
 from fieldlake.plans.registry import JOBS
-from tests.conftest import configured
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, configured
 
 
 def statement_of(job):

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.operators import sequences
 from fieldlake.operators.skew import hot_keys, salted_join
-from tests.conftest import configured
-from tests.helpers import rows_of
+from tests.helpers import configured, rows_of
 
 
 @pytest.fixture(scope="module")

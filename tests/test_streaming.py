@@ -1,5 +1,9 @@
 """Streams end with the batch answer, whatever the batches, their order and the restarts."""
 
+import random
+from datetime import timedelta
+
+import numpy as np
 import pytest
 
 from fieldlake.plans import streams, streams_sql
@@ -8,6 +12,7 @@ from fieldlake.sources.readers import read_changes, read_stream, read_table, rea
 from fieldlake.sources.tables import Store, Table
 from fieldlake.streaming.events import stream_changesets
 from fieldlake.streaming.visits import stream_visit_geofence
+from tests.awkward import ACCOUNTS
 from tests.helpers import (
     assert_matches_sql,
     at,
@@ -15,9 +20,9 @@ from tests.helpers import (
     rows_of,
     signature_of,
     sql_rows,
+    use,
     write_inputs,
 )
-from tests.test_tickets import TENANTS, use
 
 STREAMED_TABLES = {
     "stream_visit_geofence": ["visits"],
@@ -75,9 +80,27 @@ def test_a_stream_resumes_mid_batch(spark, awkward_tables, tmp_path, monkeypatch
         assert_matches_sql(result, inputs, getattr(streams_sql, name.upper()))
 
 
+@pytest.mark.parametrize("name", ["stream_order_claim_check", "stream_ticket_replays"])
+def test_narrow_batches_with_stragglers(spark, awkward_tables, tmp_path, monkeypatch, name):
+    draw, batches = random.Random(2), 5
+
+    def arrival(row):
+        own_time = next(filter(None, map(row.get, ("check_in", "ts", "created_at", "received_at"))))
+        return own_time + timedelta(days=draw.choice([0] * 20 + [30]))
+
+    monkeypatch.setattr("fieldlake.streaming.runner.BACKLOG_BATCHES", batches)
+    for table, rows in awkward_tables.items():
+        streamed = table in STREAMED_TABLES[name]
+        for part in np.array_split(sorted(rows, key=arrival), batches) if streamed else [rows]:
+            land(tmp_path, table, part)
+    result = getattr(streams, name)(spark, tmp_path)
+    assert_matches_sql(result, tmp_path, getattr(streams_sql, name.upper()))
+
+
 def test_expired_tickets_leave_the_live_state_but_late_attempts_still_count(spark, tmp_path):
     folder, store = tmp_path / "in", Store(spark, tmp_path / "out")
-    inputs = write_inputs(folder, tenants=TENANTS, ticket_attempts=[use(1), use(2, at(days=6))])
+    first = [use(1), use(2, at(days=6))]
+    inputs = write_inputs(folder, tenants=[{"accounts": ACCOUNTS}], ticket_attempts=first)
 
     def outcomes_after(*attempts):
         if attempts:

@@ -7,21 +7,12 @@ from datetime import timedelta
 from fieldlake.operators.tickets import accepted_with_expiry, audit_tickets
 from fieldlake.plans import tickets
 from tests.awkward import ACCOUNTS
-from tests.helpers import START, at, base64url, frame, rows_of, token_of, write_inputs
+from tests.helpers import START, at, base64url, claims, frame, rows_of, token_of, use, write_inputs
 
 NOW = int(START.timestamp())
 TENANTS = [{"accounts": ACCOUNTS}, {"tenant_id": "closed", "ticket_secret": ""}]
 
 
-def claims(**changed):
-    return {"db": "main", "exp": NOW + 60, "jti": "a", "uid": 2, "login": "u2", **changed}
-
-
-def use(number, moment=START, remote_addr=None, **changed):
-    token = token_of(claims(exp=int(moment.timestamp()) + 60, **changed))
-    return dict(attempt_id=number, ts=moment, token=token, remote_addr=remote_addr)
-
-
 def test_every_reason_for_rejection(spark):
     good, text = token_of(claims()), json.dumps(claims()).encode()
     not_one_object = [b"", b"[1]", b"\xff", text[:-1], text[:-1] + b',"uid":2}']
