@@ -1,8 +1,10 @@
-"""Coordinates, distances and map links."""
+"""Coordinates, distances and map links. Coordinates are given by column or field name.
 
-from __future__ import annotations
+The formulas are SQL text, because Spark parses that many times faster than Python can assemble
+the same expression call by call.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,77 +12,74 @@ from pyspark.sql import functions as F
 from fieldlake.functions.columns import ColumnOrName, as_column
 
 # Mean radius of the Earth, the precision of stored coordinates and the form of a map link.
-EARTH_RADIUS_M = 6_371_000.0
+EARTH_RADIUS_M = 6_371_000
 COORDINATE_DECIMALS = 7
 MAP_LINK_PREFIX = "http://maps.google.com/maps?q="
 
-E7_PER_DEGREE = 10.0**COORDINATE_DECIMALS
+E7_PER_DEGREE = 10**COORDINATE_DECIMALS
 
 
-def round_coordinate(degrees: ColumnOrName) -> Column:
+def round_coordinate(degrees: str) -> Column:
     """Degrees at the stored precision, with halves going away from zero. Text is accepted too."""
-    degrees = as_column(degrees).try_cast("double")
+    number = f"try_cast({degrees} AS double)"
     # Spark's exact rounding goes through BigDecimal, and most coordinates do not need it.
-    precise_enough = F.rint(degrees * E7_PER_DEGREE) / E7_PER_DEGREE == degrees
-    return F.when(precise_enough, degrees).otherwise(F.round(degrees, COORDINATE_DECIMALS))
+    precise_enough = f"rint({number} * {E7_PER_DEGREE}) / {E7_PER_DEGREE} = {number}"
+    return F.expr(f"if({precise_enough}, {number}, round({number}, {COORDINATE_DECIMALS}))")
 
 
-def to_e7(rounded_degrees: ColumnOrName) -> Column:
+def to_e7(rounded_degrees: str) -> Column:
     """A rounded coordinate in whole ten-millionths of a degree."""
-    return F.rint(as_column(rounded_degrees) * E7_PER_DEGREE).try_cast("bigint")
+    return F.expr(f"try_cast(rint({rounded_degrees} * {E7_PER_DEGREE}) AS bigint)")
 
 
-def has_fix(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
-    """Whether both coordinates are finite and non-zero; devices send zeros when GPS fails."""
-    north, east = F.abs(latitude), F.abs(longitude)
-    return ((north > 0) & (north < math.inf) & (east > 0) & (east < math.inf)).eqNullSafe(True)
+def has_fix(*coordinates: str) -> Column:
+    """Whether all the coordinates are finite and non-zero; devices send zeros when GPS fails."""
+    usable = " AND ".join(f"abs({c}) > 0 AND abs({c}) < double('inf')" for c in coordinates)
+    return F.expr(f"({usable}) IS TRUE")
 
 
-def is_located(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+def is_located(latitude: str, longitude: str) -> Column:
     """Whether a point has a fix that also lies on the globe."""
-    north, east = F.abs(latitude), F.abs(longitude)
-    return ((north > 0) & (north <= 90) & (east > 0) & (east <= 180)).eqNullSafe(True)
-
-
-def haversine_m(
-    latitude: ColumnOrName,
-    longitude: ColumnOrName,
-    other_latitude: ColumnOrName,
-    other_longitude: ColumnOrName,
-) -> Column:
-    """Great-circle metres between two points; null if any coordinate is null."""
-    north, other_north = F.radians(latitude), F.radians(other_latitude)
-    along = F.sin((other_north - north) * 0.5) ** 2
-    across = F.sin((F.radians(other_longitude) - F.radians(longitude)) * 0.5) ** 2
-    half_chord = F.sqrt(F.abs(along + F.cos(north) * F.cos(other_north) * across))
+    in_range = f"abs({latitude}) <= 90 AND abs({longitude}) <= 180"
+    return F.expr(f"({latitude} != 0 AND {longitude} != 0 AND {in_range}) IS TRUE")
+
+
+def haversine_sql(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> str:
+    """``haversine_m`` as SQL text, for use inside a SQL lambda."""
+    north, other_north = f"radians({latitude})", f"radians({other_latitude})"
+    along = f"pow(sin(({other_north} - {north}) / 2), 2)"
+    across = f"pow(sin((radians({other_longitude}) - radians({longitude})) / 2), 2)"
+    half_chord = f"sqrt(abs({along} + cos({north}) * cos({other_north}) * {across}))"
     # Floating-point error can put antipodes just outside the domain of asin.
-    return F.nanvl(F.asin(half_chord), half_chord * (math.pi / 2)) * (2 * EARTH_RADIUS_M)
+    return f"({2 * EARTH_RADIUS_M} * nanvl(asin({half_chord}), pi() / 2))"
+
+
+def haversine_m(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
+    """Great-circle metres between two points with finite coordinates; null if any is null."""
+    return F.expr(haversine_sql(latitude, longitude, other_latitude, other_longitude))
 
 
 def within_radius(distance_m: ColumnOrName, radius_m: ColumnOrName) -> Column:
     """Whether a distance is at most the radius. Spark sorts NaN last, but it contains nothing."""
-    radius_m = as_column(radius_m)
-    return (as_column(distance_m) <= radius_m) & ~F.isnan(radius_m)
+    return (as_column(distance_m) <= as_column(radius_m)) & ~F.isnan(radius_m)
 
 
-def cartesian_m(latitude: ColumnOrName, longitude: ColumnOrName) -> dict[str, Column]:
-    """Columns x, y and z in metres from the Earth's centre, where poles and meridians vanish."""
-    north, east = F.radians(latitude), F.radians(longitude)
-    from_axis = F.cos(north) * EARTH_RADIUS_M
+def cartesian(latitude: str, longitude: str, radius: int = EARTH_RADIUS_M) -> dict[str, Column]:
+    """Columns x, y and z from the centre of a sphere, where poles and meridians need no care."""
+    from_axis = f"{radius} * cos(radians({latitude}))"
     return {
-        "x": from_axis * F.cos(east),
-        "y": from_axis * F.sin(east),
-        "z": F.sin(north) * EARTH_RADIUS_M,
+        "x": F.expr(f"{from_axis} * cos(radians({longitude}))"),
+        "y": F.expr(f"{from_axis} * sin(radians({longitude}))"),
+        "z": F.expr(f"{radius} * sin(radians({latitude}))"),
     }
 
 
-def map_link(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+def map_link(latitude: str, longitude: str) -> Column:
     """A map link for rounded coordinates. One that is missing or not finite prints as 0.0."""
     return F.concat(F.lit(MAP_LINK_PREFIX), _plain(latitude), F.lit(","), _plain(longitude))
 
 
-def _plain(degrees: ColumnOrName) -> Column:
-    size = F.abs(degrees)
+def _plain(degrees: str) -> Column:
     digits = F.format_string(f"%.{COORDINATE_DECIMALS}f", degrees)
     trimmed = F.regexp_replace(digits, f"0{{1,{COORDINATE_DECIMALS - 1}}}$", "")
-    return F.when((size > 0) & (size < math.inf), trimmed).otherwise("0.0")
+    return F.when(has_fix(degrees), trimmed).otherwise("0.0")

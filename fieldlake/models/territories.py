@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.geo import EARTH_RADIUS_M, cartesian_m, haversine_m
+from fieldlake.functions.geo import EARTH_RADIUS_M, cartesian, haversine_m
 from fieldlake.functions.kernels import weighted_centres
 from fieldlake.operators.grid import AXES, POINT, located_partners
 from fieldlake.operators.sequences import top_per_key
@@ -62,8 +62,7 @@ def assign_territories(partners: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _with_direction(points: DataFrame) -> DataFrame:
-    position = cartesian_m(*POINT)
-    return points.withColumns({axis: position[axis] / EARTH_RADIUS_M for axis in AXES})
+    return points.withColumns(cartesian(*POINT, radius=1))
 
 
 def _squared_gap(other: str) -> str:

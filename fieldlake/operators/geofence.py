@@ -41,9 +41,8 @@ def visit_distance(visits: DataFrame, partners: DataFrame) -> DataFrame:
 def measure_distance(with_customer: DataFrame) -> DataFrame:
     """Add ``has_fix`` and ``distance_m``, which is 0.0 unless both points have a fix."""
     distance = F.when(F.col("has_fix"), haversine_m(*CHECK_IN_POINT, *CUSTOMER_POINT))
-    return with_customer.withColumn(
-        "has_fix", has_fix(*CHECK_IN_POINT) & has_fix(*CUSTOMER_POINT)
-    ).withColumn("distance_m", distance.otherwise(0.0))
+    with_fix = with_customer.withColumn("has_fix", has_fix(*CHECK_IN_POINT, *CUSTOMER_POINT))
+    return with_fix.withColumn("distance_m", distance.otherwise(0.0))
 
 
 def visit_geofence(with_distance: DataFrame) -> DataFrame:

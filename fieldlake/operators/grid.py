@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.geo import cartesian_m, is_located
+from fieldlake.functions.geo import cartesian, is_located
 from fieldlake.operators.normalization import round_coordinates
 
 POINT = ("latitude", "longitude")
@@ -28,7 +28,7 @@ def located_partners(partners: DataFrame) -> DataFrame:
 
 def with_xyz(points: DataFrame) -> DataFrame:
     """Add ``x``, ``y`` and ``z`` in metres to rows with a ``latitude`` and ``longitude``."""
-    return points.withColumns(cartesian_m(*POINT))
+    return points.withColumns(cartesian(*POINT))
 
 
 def in_own_cell(points: DataFrame, side_m: float | str) -> DataFrame:

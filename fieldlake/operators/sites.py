@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import all_labels, evaluated_once, first_label
-from fieldlake.functions.geo import has_fix, haversine_m, within_radius
+from fieldlake.functions.geo import has_fix, haversine_sql, within_radius
 from fieldlake.functions.times import seconds_between
 from fieldlake.operators.attendance import ATTENDANCE_KEY, EMPLOYEE_KEY, PUNCH_KEY, PUNCH_POINT
 from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT
@@ -138,13 +138,8 @@ def nest_sites(sites: DataFrame, employees: DataFrame) -> DataFrame:
 
 def _nearest_containing(latitude: str, longitude: str) -> Column:
     """Distance and id of the nearest of ``circles`` that contains the point; lowest id on ties."""
-    measured = F.transform(
-        "circles",
-        lambda site: F.struct(
-            haversine_m(latitude, longitude, site.latitude, site.longitude).alias("distance_m"),
-            site.site_id.alias("site_id"),
-            site.radius.alias("radius"),
-        ),
-    )
+    distance = haversine_sql(latitude, longitude, "site.latitude", "site.longitude")
+    fields = f"{distance} AS distance_m, site.site_id AS site_id, site.radius AS radius"
+    measured = F.expr(f"transform(circles, site -> struct({fields}))")
     containing = F.filter(measured, lambda site: within_radius(site.distance_m, site.radius))
     return F.when(has_fix(latitude, longitude), F.array_min(containing))

@@ -74,7 +74,7 @@ class Table:
         rows = scan(base)
         if len(base) < len(loads):
             rows = self._overlay(rows, scan(loads[len(base) :]))
-        return rows.select(*self._schema.names[:-2])
+        return rows.drop("_load", "_deleted")
 
     def replace(self, rows: DataFrame, **writer_options: object) -> Table:
         """Make ``rows`` the whole table."""
@@ -130,11 +130,12 @@ class Table:
     ) -> Table:
         loads = self._live_loads()
         number = loads[-1].number + 1 if loads else 1
-        stored = rows.select(
-            *(name for name in rows.columns if name != delete_flag),
-            F.lit(number).alias("_load", metadata={"key": self.key, "order_by": self.order_by}),
-            (F.col(delete_flag) if delete_flag else F.lit(False)).alias("_deleted"),
-        )
+        layout = {"key": self.key, "order_by": self.order_by}
+        stored = rows.select("*", F.lit(number).alias("_load", metadata=layout))
+        if delete_flag:
+            stored = stored.withColumnRenamed(delete_flag, "_deleted")
+        else:
+            stored = stored.withColumn("_deleted", F.lit(False))
         if self.order_by:
             stored = stored.sortWithinPartitions(*self.order_by)
         writer = stored.write.options(**options).option(_WRITE_SUCCESS_MARKER, True)

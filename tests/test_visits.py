@@ -4,7 +4,6 @@ import math
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldlake.functions.geo import haversine_m
 from fieldlake.operators import visit_reports
@@ -54,7 +53,7 @@ def test_distances_and_verdicts(spark):
 
 def test_antipodes_never_give_nan(spark):
     points = spark.range(1, 9_000).selectExpr("id / 100 AS north", "-id / 100 AS south")
-    distances = points.select(haversine_m("north", F.lit(10), "south", F.lit(-170)))
+    distances = points.select(haversine_m("north", "10", "south", "-170"))
     assert all(abs(d - math.pi * 6_371_000) < 1 for (d,) in rows_of(distances))
 
 
