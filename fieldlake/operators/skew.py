@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.fieldlake.hotKeyRows"
@@ -23,16 +23,16 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """The heaviest keys as ``_hot_key`` (a hash) and ``_rows``, with any further measures.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The heaviest keys as ``_hot_key`` (a hash) and their number of ``_rows``.
 
-    There are at most ``MAX_HOT_KEYS`` rows of a few numbers, which is safe to broadcast or collect.
+    There are at most ``MAX_HOT_KEYS`` rows of two numbers, which is safe to broadcast or collect.
     A key that is left out has less than a 10,000th of all rows and is processed whole. Being
     listed, even through a hash collision, changes how a key's work is spread and never its result.
     """
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .agg(F.count("*").alias("_rows"), *measures)
+        .agg(F.count("*").alias("_rows"))
         .where(f"_rows > {hot_key_rows(rows)}")
         .orderBy(F.desc("_rows"), "_hot_key")
         .limit(MAX_HOT_KEYS)
