@@ -229,6 +229,20 @@ def test_delivery_verdicts(spark):
     assert [verdict for _, verdict in found] == [verdict for _, verdict in cases]
 
 
+def test_refused_and_unusable_deliveries_are_quarantined_with_their_bodies(spark, tmp_path):
+    event = '{"tenant_id":"t1","dedupe_key":"k"}'
+    log = [delivery(1, 301, event), delivery(2, 0, event), delivery(3, 0, event), delivery(4)]
+    inputs = write_inputs(tmp_path / "in", tenants=[{}], webhook_deliveries=log)
+    store = Store(spark, tmp_path / "out")
+    webhooks.webhook_delivery_audit(spark, inputs, store.path)
+    for _ in range(2):
+        inbox = webhooks.webhook_inbox(spark, inputs, store.path)
+        assert rows_of(inbox, "delivery_id", "copies") == [(2, 2)]
+    refused, unusable = (store.table(f"{why}_deliveries").read() for why in ("refused", "unusable"))
+    assert rows_of(refused, "verdict", "body") == [("stale", event)]
+    assert rows_of(unusable, "delivery_id", "body") == [(4, "{}")]
+
+
 def test_a_body_sent_again_with_a_fresh_timestamp_is_suspect(spark, tmp_path):
     arrivals = [("retried", 0), ("retried", 300), ("replayed", 0), ("replayed", 301)]
     log = [delivery(n, 0, body, at(seconds=s)) for n, (body, s) in enumerate(arrivals)]

@@ -50,6 +50,14 @@ def test_a_restart_redoes_only_unfinished_jobs(spark, awkward_dir, tmp_path, mon
     assert "signing_key" not in written and "'token'" not in written
 
 
+def test_a_chosen_job_brings_along_the_one_it_builds_on(spark, tmp_path):
+    inputs = write_inputs(tmp_path)
+    sizes = nightly_run(spark, inputs, only=["visit_compliance_report"])
+    assert rows_of(sizes) == [("visit_compliance_report", 0, 0), ("visit_geofence_scoring", 0, 0)]
+    with pytest.raises(ValueError, match="no_such_job"):
+        nightly_run(spark, inputs, only=["no_such_job"])
+
+
 def test_bad_inputs_are_reported_before_anything_is_written(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in")
     wrong = pa.table({"product_id": ["1"], "tenant_id": ["t"]})

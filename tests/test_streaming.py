@@ -131,6 +131,19 @@ def test_a_running_stream_completes_an_event_when_more_changes_land(spark, tmp_p
     assert rows_of(job.table.read(), "seq", "body", "signature") == [(2, body, signature_of(body))]
 
 
+def test_a_lateness_limit_ignores_deliveries_for_freed_windows(spark, tmp_path):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    newest = [dict(delivery_id=1, received_at=at(days=30))]
+    inputs = write_inputs(folder, webhook_deliveries=newest)
+    streams.stream_delivery_health(spark, inputs, output, lateness="7 days")
+
+    late = [dict(delivery_id=day, received_at=at(days=day)) for day in (2, 29)]
+    land(folder, "webhook_deliveries", late)
+    health = streams.stream_delivery_health(spark, inputs, output, lateness="7 days")
+    days = {start.date() for (start,) in rows_of(health, "window_start")}
+    assert days == {at(days=29).date(), at(days=30).date()}
+
+
 def test_an_empty_batch_does_no_harm(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in", visits=[{"visit_id": 1}])
     land(tmp_path / "in", "visits", [])
