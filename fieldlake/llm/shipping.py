@@ -1,0 +1,37 @@
+"""Sends this library's code to the executors, so that they need not have it installed."""
+
+from __future__ import annotations
+
+import io
+from pathlib import Path
+from zipfile import ZipFile
+
+from pyspark.sql import SparkSession
+
+from fieldlake.sources.scratch import hadoop_path, scratch_dir
+
+_PACKAGE = Path(__file__).parents[1]
+
+_served_applications: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Put an archive of the sources on the tasks' import path, once per application.
+
+    A library that was itself imported from an archive has reached the executors already.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _served_applications or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    file_system, path = hadoop_path(spark, f"{scratch_dir(spark, _PACKAGE.name)}.zip")
+    stream = file_system.create(path)
+    try:
+        stream.write(content.getvalue())
+    finally:
+        stream.close()
+    context.addPyFile(file_system.makeQualified(path).toString())
+    _served_applications.add(context.applicationId)
