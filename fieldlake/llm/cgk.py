@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fieldlake.llm.arrays import MIXER, bounds_of, piece_of, ranges, runs, window_hashes
+from fieldlake.llm.arrays import MIXER, bounds_of, piece_of, ranges, runs
 
 _SAMPLED_STEPS = 4
 _SAMPLES_PER_WALK = 4
@@ -51,8 +51,8 @@ class PassageIndex:
     """Hash tables over passages of similar length.
 
     Embeddings are added until a ``target_recall`` share of trial copies is found, each with as many
-    random edits as its passage allows. Copies with fewer edits are found more often, and unchanged
-    ones always.
+    random edits as its passage allows and by its own window alone. In a text, the neighbouring windows
+    give further chances. Copies with fewer edits are found more often, and unchanged ones always.
     """
 
     def __init__(
@@ -67,16 +67,16 @@ class PassageIndex:
         self._shapes = np.unique(np.stack([lengths, max_edits], axis=1), axis=0)
         self.walks: list[_Walk] = []
 
-        vocabulary = np.concatenate(passages)
+        all_passages = np.concatenate(passages)
         missed = [
-            (owner, _edited(passages[owner], max_edits[owner], vocabulary, random))
+            (owner, _edited(passages[owner], max_edits[owner], random))
             for owner in random.integers(len(passages), size=_TRIAL_COPIES)
         ]
         while not self.walks or len(missed) > (1 - target_recall) * _TRIAL_COPIES:
-            self.walks.append(_new_walk(vocabulary, lengths, random))
+            self.walks.append(_new_walk(all_passages, lengths, random))
             owners, copies = zip(*missed)
             words, bounds = np.concatenate(copies), bounds_of([len(copy) for copy in copies])
-            starts, found = _collisions(self.walks[-1], words, np.arange(len(words)))
+            starts, found = _collisions(self.walks[-1], words, bounds[:-1])
             copy_of = piece_of(bounds, starts)
             hit = set(copy_of[np.array(owners)[copy_of] == found].tolist())
             missed = [trial for number, trial in enumerate(missed) if number not in hit]
@@ -181,13 +181,11 @@ def _collisions(walk: _Walk, words: np.ndarray, starts: np.ndarray) -> np.ndarra
     return np.concatenate(found, axis=1)
 
 
-def _edited(
-    passage: np.ndarray, edits: int, vocabulary: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Apply random insertions, deletions and substitutions."""
+def _edited(passage: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+    """Apply random insertions, deletions and substitutions, and let other words follow."""
     for _ in range(edits):
         place = random.integers(len(passage))
         added, removed = ((1, 0), (0, 1), (1, 1))[random.integers(3)]
-        new = vocabulary[random.integers(len(vocabulary), size=added)]
+        new = random.integers(1 << 64, size=added, dtype=np.uint64)
         passage = np.concatenate([passage[:place], new, passage[place + removed :]])
-    return passage
+    return np.append(passage, random.integers(1 << 64, size=len(passage), dtype=np.uint64))
