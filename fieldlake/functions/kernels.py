@@ -58,33 +58,5 @@ def search_circles(
     return sure, *map(np.concatenate, zip(*pairs))
 
 
-def weighted_centres(
-    points: np.ndarray, weights: np.ndarray, count: int, restarts: int = 3, steps: int = 100
-) -> np.ndarray:
-    """Up to ``count`` k-means centres on the unit sphere: the best of several k-means++ starts."""
-    if len(points) <= count:
-        return points
-    random = np.random.default_rng(0)
-
-    def solve() -> np.ndarray:
-        centres, pull = np.empty((0, 3)), weights
-        while len(centres) < count and pull.any():
-            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-            pull = weights * _squared_gaps(points, centres).min(axis=1)
-        previous = None
-        for _ in range(steps):
-            nearest = _squared_gaps(points, centres).argmin(axis=1)
-            if np.array_equal(nearest, previous):
-                break
-            sums, previous = np.zeros_like(centres), nearest
-            np.add.at(sums, nearest, points * weights[:, None])
-            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-            np.divide(sums, lengths, out=centres, where=lengths > 0)
-        return centres
-
-    solutions = (solve() for _ in range(restarts))
-    return min(solutions, key=lambda centres: weights @ _squared_gaps(points, centres).min(axis=1))
-
-
 def _squared_gaps(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return sum(np.subtract.outer(a, b) ** 2 for a, b in zip(points.T, others.T))

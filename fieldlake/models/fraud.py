@@ -34,7 +34,6 @@ _EVEN_ODDS_AT = 9.0
 _ODDS_STEP = 2.0
 _PLACE_DEGREES = 0.05
 _TIME_BAND_S = 2 * SECONDS_PER_HOUR
-_MAX_DISTANCE_EVIDENCE = 4
 
 _HABIT = [*EMPLOYEE_KEY, "sign"]
 
@@ -73,10 +72,14 @@ def learn_habits(scored: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def score_fraud(scored: DataFrame, positions: DataFrame, habits: DataFrame) -> DataFrame:
+def score_fraud(
+    scored: DataFrame, positions: DataFrame, habits: DataFrame, max_distance_evidence: float = 4
+) -> DataFrame:
     """Per visit, a ``fraud_score`` from 0 to 1, its ``main_reason`` and the weighted evidence.
 
-    The score ranks visits for review; it is not a calibrated probability.
+    The score ranks visits for review; it is not a calibrated probability. Distance counts by its
+    logarithm up to ``max_distance_evidence``, which 4 reaches at 8 km: beyond that, a misplaced
+    customer is the likelier cause.
     """
     check_ins = positions.where("entity = 'visit'").withColumnRenamed("record_id", "visit_id")
     spot = [*EMPLOYEE_KEY, *POINT]
@@ -87,7 +90,7 @@ def score_fraud(scored: DataFrame, positions: DataFrame, habits: DataFrame) -> D
         *VISIT_KEY,
         "employee_id",
         "'far_from_customer' AS sign",
-        f"least(log1p(off_site_m / 150), {_MAX_DISTANCE_EVIDENCE}) AS evidence",
+        f"least(log1p(off_site_m / 150), {max_distance_evidence}) AS evidence",
     )
     unusual = (
         _observations(scored, positions.where("entity = 'visit'"))
@@ -126,6 +129,21 @@ def score_fraud(scored: DataFrame, positions: DataFrame, habits: DataFrame) -> D
     )
 
 
+def denials_by_score(scores: DataFrame, callbacks: DataFrame, bands: int) -> DataFrame:
+    """Per band of ``fraud_score``: its visits, the customers' clear replies, and how many denied."""
+    replies = callbacks.where("reply IN ('confirmed', 'denied')").select(*VISIT_KEY, "reply")
+    return (
+        scores.join(replies, VISIT_KEY, "left")
+        .groupBy(F.expr(f"least(floor(fraud_score * {bands}), {bands - 1}) / {bands} AS min_score"))
+        .agg(
+            F.expr("count(*) AS visits"),
+            F.expr("count(reply) AS replies"),
+            F.expr("count_if(reply = 'denied') AS denials"),
+        )
+        .withColumn("denial_rate", F.try_divide("denials", "replies"))
+    )
+
+
 def _observations(scored: DataFrame, positions: DataFrame) -> DataFrame:
     """The bin of every record under each habit. Punches show places too, but not visiting hours."""
     row, column = (f"floor({axis} / {_PLACE_DEGREES})" for axis in POINT)

@@ -11,7 +11,6 @@ from fieldlake.operators.geofence import VISIT_KEY, score_visits
 from fieldlake.operators.validation import VISIT_OUTCOMES, VISIT_PURPOSES
 from fieldlake.sources.scratch import materialize
 
-_LONGEST_STAY_MINUTES = 240
 _REGULARIZATION = 0.01
 _TRAITS = ("purpose", "has_fix", "within_geofence", "stay_minutes")
 _FEATURES = (
@@ -23,8 +22,13 @@ _FEATURES = (
 )
 
 
-def visit_examples(visits: DataFrame, partners: DataFrame) -> DataFrame:
-    """Per visit, what the model may know of it, and ``ordered``: null if the outcome is unknown."""
+def visit_examples(
+    visits: DataFrame, partners: DataFrame, longest_stay_minutes: int = 240
+) -> DataFrame:
+    """Per visit, what the model may know of it, and ``ordered``: null if the outcome is unknown.
+
+    A stay counts as ``longest_stay_minutes`` at most, since a longer one is a forgotten check-out.
+    """
     stay = "(unix_seconds(check_out) - unix_seconds(check_in)) div 60"
     return score_visits(visits, partners, "check_in", "check_out", "purpose", "outcome").selectExpr(
         *VISIT_KEY,
@@ -32,7 +36,7 @@ def visit_examples(visits: DataFrame, partners: DataFrame) -> DataFrame:
         "purpose",
         "has_fix",
         "within_geofence",
-        f"if(check_out >= check_in, least({stay}, {_LONGEST_STAY_MINUTES}), NULL) AS stay_minutes",
+        f"if(check_out >= check_in, least({stay}, {longest_stay_minutes}), NULL) AS stay_minutes",
         f"if(outcome IN {VISIT_OUTCOMES}, outcome = 'order_placed', NULL) AS ordered",
     )
 

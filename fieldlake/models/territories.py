@@ -1,28 +1,21 @@
 """Sales territories: spherical k-means for all tenants at once.
 
-Starting centres come from a weighted summary of bounded size per tenant, a lightweight coreset
-(Bachem, Lucic and Krause, 2018). Lloyd's steps then run over all customers as joins and sums,
-and each tenant drops out once its centres have settled.
+Starting centres are drawn from all customers by k-means++ (Arthur and Vassilvitskii, 2007), one pass
+for each. Lloyd's steps then run as joins and sums, and each tenant drops out once its centres have
+settled. A step that does not settle a tenant lowers its cost by a fixed share, so all of them do.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.geo import EARTH_RADIUS_M, cartesian, haversine_m
-from fieldlake.functions.kernels import weighted_centres
 from fieldlake.operators.grid import AXES, POINT, located_partners
-from fieldlake.operators.sequences import top_per_key
-from fieldlake.operators.skew import salted_join
 from fieldlake.sources.scratch import materialize
 
-_SUMMARY_SIZE = 1_000
-_MAX_STEPS = 60
 # Centres have settled when moving them would lower the cost by no more than this share.
 _SETTLED_GAIN = 0.002
 _NEGLIGIBLE_COST = (0.01 / EARTH_RADIUS_M) ** 2
@@ -34,13 +27,12 @@ def learn_centres(partners: DataFrame, territories: int) -> DataFrame:
     points = materialize(_with_direction(tallies).drop(*POINT))
     centres = materialize(_starting_centres(points, territories))
     settled = []
-    for _ in range(_MAX_STEPS):
+    while True:
         step = materialize(_lloyd_step(points, centres))
         settled.append(step.where("settled").select("tenant_id", "centres"))
         centres = step.where("NOT settled").selectExpr("tenant_id", "wanted", "moved AS centres")
         if centres.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, settled, centres.drop("wanted"))
+            return reduce(DataFrame.unionByName, settled)
 
 
 def assign_territories(partners: DataFrame, centres: DataFrame) -> DataFrame:
@@ -75,35 +67,20 @@ def _with_nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _starting_centres(points: DataFrame, territories: int) -> DataFrame:
-    """Solve each tenant's summary, which favours remote points as they dominate the cost."""
-    means = ", ".join(f"avg({axis}) AS {axis}" for axis in AXES)
-    spread = points.groupBy("tenant_id").agg(
-        F.expr("sum(n) AS customers"),
-        F.expr(f"struct({means}) AS mean"),
-        F.expr("var_pop(x) + var_pop(y) + var_pop(z) AS variance"),
-    )
-    importance = f"n / customers * (1 + coalesce(try_divide({_squared_gap('mean')}, variance), 0))"
-    uniform = "(pmod(xxhash64(x, y, z), 1L << 52) + 1) / (1L << 52)"
-    ranked = (
-        salted_join(points, spread, ["tenant_id"], AXES)
-        .selectExpr("tenant_id", *AXES, "n", f"{importance} AS importance")
-        .withColumn("priority", F.expr(f"importance / ({uniform})"))
-    )
-
-    def solve(summary: pd.DataFrame) -> pd.DataFrame:
-        summary = summary.sort_values("list_rank")
-        cutoff = summary["priority"].min() if len(summary) == _SUMMARY_SIZE else 0.0
-        weights = summary["n"] * np.maximum(1.0, cutoff / summary["importance"])
-        found = weighted_centres(summary[list(AXES)].to_numpy(), weights.to_numpy(), territories)
-        centres = [dict(zip(AXES, centre)) for centre in found]
-        return pd.DataFrame([(summary["tenant_id"].iloc[0], len(centres), centres)])
-
-    vector = "struct<x: double, y: double, z: double>"
-    return (
-        top_per_key(ranked, ["tenant_id"], [F.desc("priority")], _SUMMARY_SIZE)
-        .groupBy("tenant_id")
-        .applyInPandas(solve, f"tenant_id string, wanted int, centres array<{vector}>")
-    )
+    """Draw each further centre with a chance in proportion to what a point now costs."""
+    position = f"struct({', '.join(AXES)})"
+
+    def drawn(weight: str, seed: int) -> str:
+        # The largest weight divided by an exponential variable is a draw in proportion to weight.
+        uniform = f"(pmod(xxhash64({seed}, x, y, z), 1L << 52) + 0.5D) / (1L << 52)"
+        return f"max_by({position}, nullif({weight}, 0) / -ln({uniform}))"
+
+    centres = points.groupBy("tenant_id").agg(F.expr(f"array({drawn('n', 0)}) AS centres"))
+    for number in range(1, territories):
+        extended = f"array_append(first(centres), {drawn('n * nearest.squared_gap', number)})"
+        measured = _with_nearest(points, materialize(centres))
+        centres = measured.groupBy("tenant_id").agg(F.expr(f"array_compact({extended}) AS centres"))
+    return centres.withColumn("wanted", F.size("centres"))
 
 
 def _lloyd_step(points: DataFrame, centres: DataFrame) -> DataFrame:

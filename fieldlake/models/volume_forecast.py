@@ -18,16 +18,17 @@ _WEEK = 7
 _RECENT_WEEKS = 4
 # How many of a tenant's own transactions weigh as much as the common weekday pattern.
 _COMMON_PATTERN_WEIGHT = 200
-_GROWTH_LIMITS = (0.8, 1.25)
 
 
-def forecast_volume(changes: DataFrame, first_day: date) -> DataFrame:
+def forecast_volume(changes: DataFrame, first_day: date, max_growth: float = 1.25) -> DataFrame:
     """For a week from ``first_day``: ``forecast``, four-week ``baseline`` and ``actual``.
 
-    Nothing from ``first_day`` on reaches the forecast.
+    Nothing from ``first_day`` on reaches the forecast. The trend may raise or lower the level by the
+    factor ``max_growth`` at most, so that one bulk import is not projected forwards.
     """
     history = materialize(_weekday_history(changes, first_day))
     common_shares, growth = _common_pattern(history)
+    growth = min(max(growth, 1 / max_growth), max_growth)
     tenant = Window.partitionBy("tenant_id")
     seen = F.col("recent") + F.col("earlier")
     common = F.lit(common_shares)[F.col("weekday")] * _COMMON_PATTERN_WEIGHT
@@ -75,5 +76,4 @@ def _common_pattern(history: DataFrame) -> tuple[list[float], float]:
     # The coming week lies this many periods after the middle of the recent one.
     periods_ahead = (_RECENT_WEEKS + 1) / 2 / _RECENT_WEEKS
     ratio = (recent + _COMMON_PATTERN_WEIGHT) / (earlier + _COMMON_PATTERN_WEIGHT)
-    lowest, highest = _GROWTH_LIMITS
-    return [n / sum(weekdays) for n in weekdays], min(max(ratio**periods_ahead, lowest), highest)
+    return [n / sum(weekdays) for n in weekdays], ratio**periods_ahead

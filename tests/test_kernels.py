@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fieldlake.functions.kernels import lowest_connected, search_circles, weighted_centres
+from fieldlake.functions.kernels import lowest_connected, search_circles
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
 
@@ -39,13 +39,3 @@ def test_a_circle_search_leaves_nothing_uncounted(probes, spots, pairs_at_once):
         measured = spot[own & ~counted]
         assert sure[number] + weights[measured] @ (gaps[measured] <= 5) == weights @ (gaps <= 5)
         assert {n for n in gaps.argsort()[:2] if gaps[n] <= 5} <= set(spot[own])
-
-
-@repeatable
-@given(st.lists(lattice_points, min_size=1, unique=True), st.integers(1, 8))
-def test_centres_lie_on_the_sphere(points, count):
-    points = as_array(points) + [20, 0, 0]
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    centres = weighted_centres(points, np.ones(len(points)), count)
-    assert 1 <= len(centres) <= count
-    assert np.allclose(np.linalg.norm(centres, axis=1), 1)
