@@ -20,11 +20,13 @@ _OPTIONS = {
     "int": {"type": int},
     "float": {"type": float},
     "str": {},
+    "bool": {"action": "store_true"},
     "datetime": {"type": datetime.fromisoformat, "required": True, "metavar": "INSTANT"},
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[datetime]": {"type": datetime.fromisoformat, "nargs": "*", "metavar": "INSTANT"},
     "Sender": {"type": resolve_name, "required": True, "metavar": "MODULE:FUNCTION"},
+    "Clock": {"type": resolve_name, "metavar": "MODULE:FUNCTION"},
 }
 
 
@@ -51,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _add_parameters(command, job)
     compact = commands.add_parser(
-        "compact", help="Fold a stored table into one load and print the folders no longer needed."
+        "compact", help="Fold each partition of a stored table and print the folders no longer needed."
     )
     compact.add_argument("table_dir")
     return parser

@@ -56,8 +56,9 @@ def utc_text(moment: ColumnOrName) -> Column:
 
 
 def zone_or_utc(name: ColumnOrName) -> Column:
-    """The name itself if it is exactly an IANA zone that Spark knows, else UTC."""
-    name = as_column(name)
+    """The zone if the name is exactly an IANA one that Spark knows, else UTC."""
+    # Java has the zone, but not this alias of it.
+    name = F.when(as_column(name) == "ROC", "Asia/Taipei").otherwise(as_column(name))
     listed = F.array_contains(F.split(F.lit(_iana_names()), " "), name)
     usable = F.try_make_timestamp(*[F.lit(1)] * 6, name).isNotNull()
     return F.when(listed & usable, name).otherwise("UTC")

@@ -81,11 +81,18 @@ def compare_attendances(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_punches(attendances: DataFrame, punches: DataFrame) -> DataFrame:
-    """The attendances that these punches insert, update or delete, as ``merge_action`` says.
+    """The attendances that these punches insert, update or delete, as ``merge_action`` says."""
+    compared = compare_attendances(*repair_attendances(attendances, punches))
+    return compared.where("merge_action != 'unchanged'")
+
+
+def repair_attendances(attendances: DataFrame, punches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The attendances that these punches reopen, and those that take their place.
 
     A late punch flips the role of every later one. So each employee is paired again from the
     first attendance that had not ended before their earliest new punch; older ones are left alone.
     """
+    punches = materialize(punches.select(*EMPLOYEE_KEY, "punch_id", "ts", *PUNCH_POINT))
     earliest = punches.groupBy(*EMPLOYEE_KEY).agg(F.min("ts").alias("earliest"))
     # As a literal, the earliest time of all lets Parquet skip the older history.
     since = F.timestamp_micros(F.lit(punches.agg(F.expr("unix_micros(min(ts))")).first()[0]))
@@ -95,9 +102,7 @@ def merge_punches(attendances: DataFrame, punches: DataFrame) -> DataFrame:
         .where("check_out IS NULL OR check_out >= earliest")
         .drop("earliest")
     )
-    known = unpair_attendances(reopened)
-    repaired = pair_punches(known.unionByName(punches.select(*known.columns)))
-    return compare_attendances(reopened, repaired).where("merge_action != 'unchanged'")
+    return reopened, pair_punches(unpair_attendances(reopened).unionByName(punches))
 
 
 def apply_merge(table: Table, changes: DataFrame) -> Table:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import all_labels, first_label
-from fieldlake.functions.times import utc_date
+from fieldlake.functions.times import instant, utc_date
 from fieldlake.operators.sequences import one_per_key
 
 CHANGE_KEY = ["tenant_id", "seq"]
@@ -66,6 +67,45 @@ def feed_accounting(changes: DataFrame, tenants: DataFrame) -> DataFrame:
     )
 
 
+def load_accounting(changes: DataFrame, tenants: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like ``feed_accounting``, for a load of which the changes ``stored`` were new.
+
+    The kept changes were made distinct when they were stored, so only the few others are shuffled.
+    A change that an earlier load had stored counts as a repeat.
+    """
+    enabled = enabled_tenants(tenants).selectExpr("tenant_id", "true AS enabled")
+    kept = stored.groupBy("tenant_id").agg(F.count("*").alias("kept"))
+    return (
+        changes.join(enabled, "tenant_id", "left")
+        .groupBy("tenant_id", "committed", F.expr("if(committed AND enabled, NULL, seq) AS dropped"))
+        .agg(F.count("*").alias("copies"))
+        .groupBy("tenant_id")
+        .agg(
+            F.expr("sum(copies) AS rows_read"),
+            F.expr("count_if(NOT committed) AS rolled_back"),
+            F.expr("count_if(committed AND dropped IS NOT NULL) AS tenant_disabled"),
+        )
+        .join(kept, "tenant_id", "left")
+        .fillna({"kept": 0})
+        .selectExpr(
+            "tenant_id",
+            "rows_read",
+            "rows_read - rolled_back - tenant_disabled - kept AS repeats",
+            "rolled_back",
+            "tenant_disabled",
+            "kept",
+        )
+    )
+
+
+def split_at(rows: DataFrame, column: str, ends: Sequence[datetime]) -> Iterator[DataFrame]:
+    """Yield the rows before each of the instants in turn, and then the rest."""
+    for end in sorted(ends):
+        yield rows.where(F.col(column) < instant(end))
+        rows = rows.where(F.col(column) >= instant(end))
+    yield rows
+
+
 def edits_of(changes: DataFrame, model: str) -> DataFrame:
     """The committed creates, writes and unlinks of one model."""
     return changes.where(F.col("model") == model).where(f"committed AND op IN {EDIT_OPS}")

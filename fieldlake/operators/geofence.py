@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import evaluated_once
 from fieldlake.functions.geo import has_fix, haversine_m, within_radius
-from fieldlake.operators.feed import EDIT_COLUMNS, current_partners, latest_edits
+from fieldlake.operators.feed import EDIT_COLUMNS, EDIT_OPS, latest_edits
 from fieldlake.operators.normalization import (
     DEFAULT_GEOFENCE_RADIUS_M,
     distinct_visits,
     round_coordinates,
 )
+from fieldlake.operators.sequences import top_per_key
 from fieldlake.operators.skew import salted_join
-from fieldlake.sources.scratch import materialize
 
 VISIT_KEY = ["tenant_id", "visit_id"]
 CUSTOMER_KEY = ["tenant_id", "partner_id"]
+EDIT_KEY = ["tenant_id", "model", "record_id"]
 CHECK_IN_POINT = ("check_in_latitude", "check_in_longitude")
 CHECK_OUT_POINT = ("check_out_latitude", "check_out_longitude")
 CUSTOMER_POINT = ("partner_latitude", "partner_longitude")
 SCORING_INPUTS = ("partner_id", *CHECK_IN_POINT, "geofence_radius_m")
 SCORES = ("has_fix", "distance_m", "within_geofence")
 
+_EDITED_MODELS = ("field.visit", "res.partner")
 _EDITED_VALUES = ("partner_id", "latitude", "longitude", "radius_m", "is_service_man")
 
 
@@ -57,18 +59,32 @@ def score_visits(visits: DataFrame, partners: DataFrame, *columns: str) -> DataF
     return visit_geofence(visit_distance(normalized, partners))
 
 
-def refresh_visit_geofence(scored: DataFrame, changes: DataFrame, partners: DataFrame) -> DataFrame:
-    """The rows of a scored table that the feed alters or, flagged ``removed``, deletes.
+def deciding_edits(changes: DataFrame) -> DataFrame:
+    """Of each visit's and each customer's committed edits, the one with the highest seq."""
+    edits = changes.where(f"committed AND op IN {EDIT_OPS} AND model IN {_EDITED_MODELS}")
+    narrow = edits.select(*EDIT_COLUMNS, *_EDITED_VALUES)
+    return top_per_key(narrow, EDIT_KEY, [F.desc("seq")], 1).drop("list_rank")
+
+
+def newer_edits(edits: DataFrame, applied: DataFrame) -> DataFrame:
+    """The edits that overrule those ``applied``; ``restores`` marks a removed visit's return."""
+    return (
+        edits.join(applied.selectExpr(*EDIT_KEY, "struct(seq, op) AS applied"), EDIT_KEY, "left")
+        .where("applied IS NULL OR seq > applied.seq")
+        .withColumn("restores", F.expr("model = 'field.visit' AND applied.op <=> 'unlink'"))
+        .drop("applied")
+    )
+
+
+def refresh_visit_geofence(scored: DataFrame, edits: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows of a scored table that these edits alter or, flagged ``removed``, delete.
 
     Only edited visits and the visits of edited customers are scored again. Distances follow the
     customer's current position, so moving a customer rewrites all their past visits.
-    ``partners`` is the state before ``changes``.
+    ``customers`` is the state after ``edits``.
     """
-    relevant = changes.where("committed AND model IN ('field.visit', 'res.partner')")
-    edits = materialize(relevant.select(*EDIT_COLUMNS, *_EDITED_VALUES))
-    affected, customers = _affected_visits(scored, edits), current_partners(partners, edits)
     return (
-        visit_geofence(visit_distance(affected, customers))
+        visit_geofence(visit_distance(_affected_visits(scored, edits), customers))
         .withColumn("fresh", evaluated_once(F.struct(*SCORING_INPUTS, *SCORES)))
         .where("removed OR fresh IS DISTINCT FROM stored")
         .select(*scored.columns, "removed")

@@ -25,7 +25,8 @@ ASSIGNMENT_FIELDS = ("department_id", "job_id", "parent_id", "work_location_id")
 PROFILE_FIELDS = ("job_title", "work_email", "mobile_phone", "work_phone")
 PUNCH_TIME_FIELDS = ("check_in", "check_out")
 
-_ORIGIN = ("tenant_id", "seq", "txn_id", "commit_ts", "record_id")
+_IS_POSTING = "model = 'account.payment' AND op = 'post'"
+_ORIGIN = ("tenant_id", "seq", "txn_id", "commit_ts", "write_date", "record_id")
 
 
 def leave_notifications(changes: DataFrame) -> DataFrame:
@@ -57,16 +58,17 @@ def hr_notifications(changes: DataFrame, kinds: Sequence[str] = HR_KINDS) -> Dat
 
 
 def payment_invoice_refs(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Per payment, the non-empty names of its invoices in list order, as ``invoice_names``."""
+    """Add to each payment the non-empty ``invoice_names`` in list order; empty text if none."""
     named = invoices.where("name != ''").selectExpr("tenant_id", "doc_id AS invoice_id", "name")
     listed = "posexplode(array_distinct(invoice_ids)) AS (place, invoice_id)"
     in_order = F.sort_array(F.collect_list(F.struct("place", "name")))
-    return (
+    names = (
         payments.selectExpr("tenant_id", "doc_id", listed)
         .join(named, ["tenant_id", "invoice_id"])
         .groupBy("tenant_id", "doc_id")
         .agg(F.array_join(in_order["name"], ", ").alias("invoice_names"))
     )
+    return payments.join(names, ["tenant_id", "doc_id"], "left").fillna({"invoice_names": ""})
 
 
 def notifiable_payments(documents: DataFrame) -> DataFrame:
@@ -74,13 +76,20 @@ def notifiable_payments(documents: DataFrame) -> DataFrame:
     return documents.where(f"{IS_COLLECTION} AND partner_id IS NOT NULL")
 
 
-def payment_details(documents: DataFrame, partners: DataFrame) -> DataFrame:
-    """What an event says about each notifiable payment. Missing text is empty, never null."""
+def payment_details(
+    documents: DataFrame, partners: DataFrame, posted_in: DataFrame | None = None
+) -> DataFrame:
+    """What an event says about each notifiable payment, or each one ``posted_in`` some changes.
+
+    Missing text is empty, never null.
+    """
     payments = notifiable_payments(documents)
-    references = payment_invoice_refs(payments, of_kind(documents, "invoice"))
+    if posted_in is not None:
+        posted = posted_in.where(_IS_POSTING).selectExpr("tenant_id", "record_id AS doc_id")
+        payments = payments.join(posted, ["tenant_id", "doc_id"], "left_semi")
     customers = partners.selectExpr("tenant_id", "partner_id", "name AS customer_name")
     return (
-        payments.join(references, ["tenant_id", "doc_id"], "left")
+        payment_invoice_refs(payments, of_kind(documents, "invoice"))
         .join(customers, ["tenant_id", "partner_id"], "left")
         .select(
             "tenant_id",
@@ -98,7 +107,7 @@ def payment_details(documents: DataFrame, partners: DataFrame) -> DataFrame:
 
 def payment_postings(changes: DataFrame) -> DataFrame:
     """Each posting of a payment, once."""
-    return changes.where("model = 'account.payment' AND op = 'post'").select(*_ORIGIN).distinct()
+    return changes.where(_IS_POSTING).select(*_ORIGIN).distinct()
 
 
 def payment_notifications(changes: DataFrame, details: DataFrame) -> DataFrame:

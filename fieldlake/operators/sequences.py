@@ -120,6 +120,45 @@ def scan_in_order(
     return scanned.unionByName(_measure_across_slices(sliced, keys, order, measures))
 
 
+def clamped_running_sum(rows: DataFrame, keys: Sequence[str], block_rows: int = 64) -> DataFrame:
+    """Add ``sum_before``: the running value that each row finds, per key and by ascending ``place``.
+
+    The value starts at 0. Each row adds its ``step`` and then clamps it to ``low`` and ``high``. Any
+    run of such rows acts like a single one, so blocks of them are summarised, the summaries are summed
+    in the same way, and no task ever holds more than one block of a key. Places must be distinct
+    integers, and the fewer gaps they have, the fewer levels this takes.
+    """
+    rows = materialize(rows)
+    first, last = rows.agg(F.min("place"), F.max("place")).first()
+    others = [name for name in rows.columns if name not in (*keys, "place")]
+    block = F.expr(f"(place - {first or 0}L) div {block_rows} AS block")
+    members = F.sort_array(F.collect_list(F.struct("place", *others))).alias("members")
+    blocks = rows.groupBy(*keys, block).agg(members)
+    after = "least(greatest({} + member.step, member.low), member.high)"
+    if first is None or last - first < block_rows:
+        blocks = blocks.withColumn("sum_before", F.lit(0).cast("bigint"))
+    else:
+        blocks = materialize(blocks)
+        walk = f"aggregate(slice(members, 2, {block_rows}), {{}}, (at, member) -> {after})"
+        summaries = blocks.selectExpr(
+            *keys,
+            "block AS place",
+            "aggregate(members, 0L, (total, member) -> total + member.step) AS step",
+            *(f"{walk.format(f'members[0].{end}', 'at')} AS {end}" for end in ("low", "high")),
+        )
+        entering = clamped_running_sum(summaries, keys, block_rows)
+        entering = entering.selectExpr(*keys, "place AS block", "sum_before")
+        blocks = blocks.join(entering, [*keys, "block"])
+    sums = f"""aggregate(members, array(sum_before), (sums, member) ->
+        array_append(sums, {after.format("element_at(sums, -1)")}))"""
+    return (
+        blocks.selectExpr(*keys, f"{sums} AS sums", "members")
+        .selectExpr(*keys, "inline(arrays_zip(members, sums))")
+        .where("members IS NOT NULL")
+        .selectExpr(*keys, "members.*", "sums AS sum_before")
+    )
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int
 ) -> DataFrame:

@@ -69,6 +69,20 @@ def site_geofence(punches: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
+def attendance_sites(attendances: DataFrame, assignments: DataFrame, sites: DataFrame) -> DataFrame:
+    """Give each attendance the nearest assigned site that contains each of its two punches."""
+    names = sites.selectExpr(*SITE_KEY, "name AS site_name")
+    located = (
+        attendances.join(assignments, EMPLOYEE_KEY, "left")
+        .withColumn("site_id", evaluated_once(_nearest_containing(*CHECK_IN_POINT)["site_id"]))
+        .withColumn("check_out_site_id", _nearest_containing(*CHECK_OUT_POINT)["site_id"])
+    )
+    return located.join(names, SITE_KEY, "left").select(
+        *ATTENDANCE_KEY,
+        *("employee_id", "check_in", "check_out", "site_id", "site_name", "check_out_site_id"),
+    )
+
+
 def attendance_exceptions(
     attendances: DataFrame, assignments: DataFrame, shortest_s: int, longest_s: int
 ) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import all_labels
 from fieldlake.operators.sequences import one_per_key
+from fieldlake.sources.scratch import materialize
 
 # The codes that each coded column allows.
 VISIT_PURPOSES = ("sales", "collection", "survey", "delivery", "other")
@@ -118,6 +119,39 @@ def offending_records(records: DataFrame, problems: DataFrame, entity: str) -> D
     return one_per_key(offending, key).select(*records.columns, "problems")
 
 
+def sort_out_records(
+    records: DataFrame, entity: str, parents: Mapping[str, DataFrame], stored: Sequence[DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Split the records that no ``stored`` table has, once each, into valid and offending ones.
+
+    The keys that are repeated, stored or at fault are found from narrow columns. If Spark sees that
+    they are few, all other records pass by them without a shuffle, photos and notes included.
+    """
+    key = list(CONSTRAINTS[entity].key)
+    sightings = [
+        records.select(*key, F.lit(1).alias("copies")),
+        validate_records(records, entity, parents),
+        *(rows.select(*key, F.lit(True).alias("stored")) for rows in stored or [records.limit(0)]),
+    ]
+    exceptions = materialize(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sightings)
+        .groupBy(F.struct(*key).alias("exception"))
+        .agg(
+            F.expr("count(copies) AS copies"),
+            F.expr("count(stored) > 0 AS stored"),
+            F.expr("flatten(collect_list(problems)) AS problems"),
+        )
+        .where("copies > 1 OR copies = 1 AND (stored OR size(problems) > 0)")
+    )
+    # Joined on a struct, the join shares no partitioning with the next step and can be split.
+    listed = F.struct(*key) == F.col("exception")
+    checked = records.join(exceptions.where("NOT stored"), listed)
+    checked = materialize(one_per_key(checked, key).select(*records.columns, "problems"))
+    plain = records.join(exceptions, listed, "left_anti")
+    valid = plain.unionByName(checked.where("size(problems) = 0").drop("problems"))
+    return valid, checked.where("size(problems) > 0")
+
+
 def _dangling(
     records: DataFrame,
     key: tuple[str, ...],

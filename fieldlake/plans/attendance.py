@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.times import instant
 from fieldlake.operators import attendance, sites
 from fieldlake.operators.attendance import ATTENDANCE_KEY, PUNCH_KEY
+from fieldlake.operators.flip_repair import USUAL_SHIFT_S, repair_flips
 from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT
 from fieldlake.plans.defaults import PREVIOUS_LOAD
 from fieldlake.sources.readers import read_table, read_tables
@@ -53,6 +54,32 @@ def attendance_late_merge(
     return everything.drop(*CHECK_IN_POINT, *CHECK_OUT_POINT)
 
 
+def attendance_flip_repair(
+    spark: SparkSession, input_dir: str, shift_s: int = USUAL_SHIFT_S
+) -> DataFrame:
+    """Propose a pairing of punches that allows for forgotten ones.
+
+    After one forgotten punch, strict alternation records every night as a shift. The proposal keeps
+    shifts as near to ``shift_s`` as it can, and names the lone punch behind each flipped pair.
+    """
+    return repair_flips(read_table(spark, input_dir, "punches"), shift_s)
+
+
+def attendance_sites(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each attendance with the site at which it was worked, so hours can be costed by site.
+
+    The check-in decides. ``check_out_site_id`` shows who left from somewhere else.
+    """
+    located = sites.attendance_sites(
+        _attendances(spark, input_dir),
+        site_assignments(spark, input_dir),
+        read_table(spark, input_dir, "sites"),
+    )
+    return Store(spark, output_dir).table("attendance_sites", ATTENDANCE_KEY).replace(located).read()
+
+
 def punch_site_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

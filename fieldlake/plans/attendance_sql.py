@@ -153,3 +153,13 @@ SELECT tenant_id, owner_kind, owner_id, count(site_id)::INTEGER AS site_count,
                 FILTER (site_id IS NOT NULL), []) AS sites
 FROM owned GROUP BY tenant_id, owner_kind, owner_id
 """
+
+ATTENDANCE_SITES = f"""
+WITH audited AS ({PUNCH_SITE_AUDIT})
+SELECT a.tenant_id, attendance_id, a.employee_id, check_in, check_out, i.site_id,
+       s.name AS site_name, o.site_id AS check_out_site_id
+FROM ({_paired()}) a
+JOIN audited i ON i.tenant_id = a.tenant_id AND i.punch_id = attendance_id
+LEFT JOIN audited o ON o.tenant_id = a.tenant_id AND o.punch_id = check_out_punch_id
+LEFT JOIN sites s ON s.tenant_id = a.tenant_id AND s.site_id = i.site_id
+"""

@@ -12,10 +12,15 @@ from fieldlake.operators import feed
 from fieldlake.operators.attribution import of_kind
 from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT, VISIT_KEY
 from fieldlake.operators.normalization import normalize_records, with_default_company
-from fieldlake.operators.sequences import one_per_key
-from fieldlake.operators.validation import DOCUMENT_KINDS, offending_records, validate_records
+from fieldlake.operators.validation import (
+    DOCUMENT_KINDS,
+    offending_records,
+    sort_out_records,
+    validate_records,
+)
 from fieldlake.sources.exports import FILE_FORMATS, RAW_TEXT, read_entities
-from fieldlake.sources.readers import read_tables
+from fieldlake.sources.intake import new_rows
+from fieldlake.sources.readers import read_table, read_tables
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 
@@ -44,53 +49,48 @@ def ingest_exports(
     every readable record.
     """
     store = Store(spark, output_dir)
-    parsed, overviews = [], []
-    try:
-        for entity in entities:
-            per_format = [
-                read_entities(spark, f"{input_dir}/{name}/{entity}", entity, name).withColumns(
-                    {"file_format": F.lit(name), "entity": F.lit(entity)}
-                )
-                for name in file_formats
-            ]
-            # Spark judges only the columns that a query needs, so both outputs share one parse.
-            parsed.append(reduce(DataFrame.unionByName, per_format).persist())
-            readable = parsed[-1].where(f"{RAW_TEXT} IS NULL").drop(RAW_TEXT)
-            stored = store.table(f"exported_{entity}").replace(readable).read()
-            overviews.append(_overview(stored, entity))
-        unreadable = [
-            records.where(f"{RAW_TEXT} IS NOT NULL").select("file_format", "entity", RAW_TEXT)
-            for records in parsed
+    overviews, unreadable = [], []
+    for entity in entities:
+        per_format = [
+            read_entities(spark, f"{input_dir}/{name}/{entity}", entity, name).withColumns(
+                {"file_format": F.lit(name), "entity": F.lit(entity)}
+            )
+            for name in file_formats
         ]
-        store.table("export_quarantine").replace(reduce(DataFrame.unionByName, unreadable))
-    finally:
-        for records in parsed:
-            records.unpersist()
+        # Spark judges only the columns that a query needs, so both outputs share one parse.
+        parsed = reduce(DataFrame.unionByName, per_format).persist()
+        try:
+            readable = parsed.where(f"{RAW_TEXT} IS NULL").drop(RAW_TEXT)
+            stored = store.table(f"exported_{entity}").replace(readable).read()
+            broken = parsed.where(f"{RAW_TEXT} IS NOT NULL")
+            unreadable.append(materialize(broken.select("file_format", "entity", RAW_TEXT)))
+        finally:
+            parsed.unpersist()
+        overviews.append(_overview(stored, entity))
+    store.table("export_quarantine").replace(reduce(DataFrame.unionByName, unreadable))
     return reduce(DataFrame.unionByName, overviews)
 
 
 def visit_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply defaults to new visits, store the valid ones and quarantine the others.
+    """Apply defaults to the visits of new files, store the valid ones and quarantine the others.
 
     A visit is decided once: it stays where it is even if its customer appears or vanishes later.
     """
-    visits, partners, employees, tenants = read_tables(
-        spark, input_dir, "visits", "partners", "employees", "tenants"
-    )
+    partners, employees, tenants = read_tables(spark, input_dir, "partners", "employees", "tenants")
     store = Store(spark, output_dir)
-    valid = store.table("valid_visits", VISIT_KEY, order_by=["check_in"])
-    quarantine = store.table("visit_quarantine", VISIT_KEY)
-
-    arrived = with_default_company(normalize_records(visits, "visits"), tenants)
+    valid = store.table("valid_visits", VISIT_KEY, dated_by="received_at")
+    quarantine = store.table("visit_quarantine", VISIT_KEY, dated_by="received_at")
     parents = {
         "partners": partners.select("tenant_id", "partner_id"),
         "employees": employees.select("tenant_id", "employee_id"),
     }
-    # If Spark sees that the problems are few, it joins them without shuffling photos and notes.
-    problems = materialize(valid.unseen(validate_records(arrived, "visits", parents)))
-    bad = offending_records(arrived, problems, "visits")
-    quarantine.insert_new(bad.withColumn("problems", F.array_join("problems", ",")))
-    valid.insert_new(quarantine.unseen(one_per_key(arrived, VISIT_KEY)))
+    with new_rows(store, "visit_ingest", input_dir, "visits") as visits:
+        arrived = with_default_company(normalize_records(visits, "visits"), tenants)
+        tables = [table for table in (valid, quarantine) if table.exists()]
+        stored = [table.read(within=table.partitions_of(visits)) for table in tables]
+        good, bad = sort_out_records(arrived, "visits", parents, stored)
+        quarantine.append(bad.withColumn("problems", F.array_join("problems", ",")))
+        valid.append(good)
 
     everything = valid.read().withColumn("problems", F.lit("")).unionByName(quarantine.read())
     return everything.select(
@@ -154,13 +154,15 @@ def change_feed_ingest(
     """Store, once each, the committed changes of tenants with a webhook.
 
     These are the only changes that can cause events; ``by_integration`` marks those that the mobile
-    app made itself. The table ``change_feed_accounting`` says what became of the other rows.
+    app made itself. Each run reads the new files only, and adds to the table
+    ``change_feed_accounting`` what became of their rows.
     """
-    changes, tenants = read_tables(spark, input_dir, "record_changes", "tenants")
-    store = Store(spark, output_dir)
-    kept = store.table("change_feed_ingest", feed.CHANGE_KEY, order_by=["commit_ts"])
-    kept.insert_new(feed.accepted_changes(changes, tenants))
-    store.table("change_feed_accounting").replace(feed.feed_accounting(changes, tenants))
+    store, tenants = Store(spark, output_dir), read_table(spark, input_dir, "tenants")
+    kept = store.table("change_feed_ingest", feed.CHANGE_KEY, dated_by="commit_ts")
+    with new_rows(store, "change_feed_ingest", input_dir, "record_changes") as changes:
+        kept.append(feed.accepted_changes(kept.unseen(changes), tenants))
+        report = feed.load_accounting(changes, tenants, kept.last_written())
+        store.table("change_feed_accounting").append(report)
     return kept.read().select(
         *feed.CHANGE_KEY,
         "txn_id",

@@ -77,3 +77,13 @@ def visit_fraud_scores(
     inputs = fraud.fraud_inputs(*read_tables(spark, input_dir, "visits", "partners", "punches"))
     habits = Store(spark, output_dir).table("salesperson_habits")
     return fraud.score_fraud(*inputs, habits.replace(fraud.learn_habits(*inputs)).read())
+
+
+def fraud_score_backtest(spark: SparkSession, input_dir: str, bands: int = 10) -> DataFrame:
+    """Hold the fraud scores against what customers said when the back office called them.
+
+    The scores never see those replies, so a denial rate that rises with the score shows that they
+    work, and from which score on a review pays.
+    """
+    callbacks = read_table(spark, input_dir, "visit_callbacks")
+    return fraud.denials_by_score(visit_fraud_scores(spark, input_dir), callbacks, bands)

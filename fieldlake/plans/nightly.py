@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.times import instant
 from fieldlake.plans import attendance, ingest, outbox, sales, tickets, visits, webhooks
-from fieldlake.plans.defaults import RUN_TIME
 from fieldlake.sources.readers import check_inputs
 from fieldlake.sources.schemas import INPUT_TABLES
 from fieldlake.sources.tables import Store
 
+_UNUSED_TABLES = ("change_receipts", "visit_callbacks")
 # The jobs that start from another job's table.
 _BUILDS_ON = {
     "visit_compliance_report": "visit_geofence_scoring",
@@ -59,8 +59,8 @@ class RunManifest:
 def nightly_run(
     spark: SparkSession,
     input_dir: str,
-    output_dir: str | None = None,
-    run_time: datetime = RUN_TIME,
+    output_dir: str | None,
+    run_time: datetime,
     only: Sequence[str] | None = None,
     jobs_at_once: int = 3,
 ) -> DataFrame:
@@ -70,7 +70,7 @@ def nightly_run(
     ``run_time``, the run skips the jobs in the manifest and does the others from the beginning.
     If a job fails, those that do not depend on it still finish before the error is raised.
     """
-    check_inputs(spark, input_dir, INPUT_TABLES)
+    check_inputs(spark, input_dir, (name for name in INPUT_TABLES if name not in _UNUSED_TABLES))
     store = Store(spark, output_dir)
     jobs, manifest = _jobs(store, input_dir, run_time), RunManifest(store, run_time)
     wanted = set(only or jobs)

@@ -73,11 +73,14 @@ def payment_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def payment_invoice_refs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Name, for each payment, the invoices that it settles, as printed on a receipt."""
+    """Name, for each payment, the invoices that it settles, as printed on a receipt.
+
+    A payment that settles no invoice with a name has empty text.
+    """
     documents = read_table(spark, input_dir, "trade_documents")
     return notifications.payment_invoice_refs(
         of_kind(documents, "payment"), of_kind(documents, "invoice")
-    )
+    ).select("tenant_id", "doc_id", "invoice_names")
 
 
 def leave_state_history(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -44,10 +44,11 @@ WHERE model = 'hr.attendance' AND op = 'write' AND written_fields && ['check_in'
 
 PAYMENT_INVOICE_REFS = """
 SELECT p.tenant_id, p.doc_id,
-       string_agg(i.name, ', ' ORDER BY list_position(p.invoice_ids, i.doc_id)) AS invoice_names
-FROM trade_documents p JOIN trade_documents i
+       coalesce(string_agg(i.name, ', ' ORDER BY list_position(p.invoice_ids, i.doc_id)), '')
+           AS invoice_names
+FROM trade_documents p LEFT JOIN (FROM trade_documents WHERE kind = 'invoice' AND name <> '') i
   ON i.tenant_id = p.tenant_id AND list_contains(p.invoice_ids, i.doc_id)
-WHERE p.kind = 'payment' AND i.kind = 'invoice' AND i.name <> ''
+WHERE p.kind = 'payment'
 GROUP BY p.tenant_id, p.doc_id
 """
 
@@ -56,7 +57,7 @@ WITH settled AS ({PAYMENT_INVOICE_REFS})
 SELECT c.tenant_id, seq, p.partner_id, coalesce(customer.name, '') AS customer_name,
        coalesce(amount, 0) AS amount, coalesce(currency, '') AS currency,
        coalesce(nullif(journal_name, ''), method_line_name, '') AS method,
-       coalesce(invoice_names, nullif(memo, ''), ref, '') AS invoice_ref,
+       coalesce(nullif(invoice_names, ''), nullif(memo, ''), ref, '') AS invoice_ref,
        coalesce(p.payment_date::VARCHAR, move_date::VARCHAR, '') AS payment_date,
        'payment.received:' || record_id AS dedupe_key
 FROM ({ENABLED_CHANGES}) c

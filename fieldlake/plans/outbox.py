@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.operators import outbox
-from fieldlake.operators.changesets import all_touches, build_changesets
-from fieldlake.operators.outbox import EVENT_KEY, Sender
-from fieldlake.operators.publishing import dispatch_outbox, write_outbox
-from fieldlake.plans.defaults import RUN_TIME
-from fieldlake.plans.notifications import enabled_feed, payment_details
+from fieldlake.operators.changesets import (
+    CHANGESET_KEY,
+    all_touches,
+    build_changesets,
+    with_arrival_hour,
+)
+from fieldlake.operators.feed import split_at
+from fieldlake.operators.notifications import payment_details
+from fieldlake.operators.outbox import EVENT_KEY, OUTBOX_COLUMNS, Clock, Sender
+from fieldlake.operators.publishing import Outbox, dispatch_log, dispatch_outbox
+from fieldlake.plans.defaults import PREVIOUS_LOAD, RUN_TIME
+from fieldlake.plans.notifications import enabled_feed
 from fieldlake.plans.retail import stock_lookups
-from fieldlake.sources.readers import read_table
+from fieldlake.sources.intake import new_rows
+from fieldlake.sources.readers import read_table, read_tables
+from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 
 
@@ -22,7 +32,8 @@ def outbox_build(spark: SparkSession, input_dir: str) -> DataFrame:
 
     This shows what the rules produce before anything is signed or stored.
     """
-    return outbox.build_outbox(*_events(spark, input_dir))
+    notifications, touches = _events(spark, input_dir, enabled_feed(spark, input_dir))
+    return outbox.build_outbox(notifications, build_changesets(touches))
 
 
 def outbox_publish(
@@ -30,26 +41,66 @@ def outbox_publish(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
+    rescan: bool = False,
 ) -> DataFrame:
-    """Add the feed's events to the stored outbox: signed, and each one only once.
+    """Add the events of the feed's new files to the stored outbox: signed, and each one only once.
 
-    Of the events with one dedupe key, the first is kept. A later run skips stored keys and
-    transactions, so changes that arrive after their transaction was published need
-    ``catalog_delta_pull`` or the changeset jobs.
+    Of the events with one dedupe key, the first is kept. Ids that arrive after their transaction was
+    published follow in a further event. ``rescan`` takes all files again and doubles nothing; use it
+    when payments, products or locations were delivered later than the changes that name them.
     """
-    notifications, changesets = _events(spark, input_dir)
-    events = outbox.build_outbox(outbox.dedupe_notifications(notifications), changesets)
-    signed = outbox.sign_outbox(events, read_table(spark, input_dir, "tenants"), run_time)
-    return write_outbox(Store(spark, output_dir).table("outbox_publish", EVENT_KEY), signed).read()
+    store, tenants = Store(spark, output_dir), read_table(spark, input_dir, "tenants")
+    published = Outbox(store, "outbox_publish")
+    with new_rows(store, "outbox_publish", input_dir, "record_changes", rescan) as arrived:
+        changes = materialize(outbox.eventful_changes(arrived, tenants))
+        published.publish(tenants, *_events(spark, input_dir, changes), run_time=run_time)
+    return published.events.read().select(*OUTBOX_COLUMNS, "signature", "signed_at")
 
 
-def outbox_dispatch(
-    spark: SparkSession, input_dir: str, output_dir: str, send: Sender
+def changeset_supplements(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_ends: Sequence[datetime] = (PREVIOUS_LOAD,),
+    rescan: bool = False,
 ) -> DataFrame:
-    """Hand each event published in ``output_dir`` to ``send`` once, and log the outcomes."""
+    """Publish changesets as if every hour's arrivals had been published in that hour.
+
+    A transaction whose changes arrived in several hours gets its original event and then numbered
+    supplements, which together list each id exactly once. The hours are taken in runs that end at
+    ``run_ends``, so a stop loses the work of one run at most.
+    """
     store = Store(spark, output_dir)
-    published, log = store.table("outbox_publish"), store.table("outbox_dispatch", EVENT_KEY)
-    return dispatch_outbox(published, log, read_table(spark, input_dir, "tenants"), send).read()
+    tenants, receipts = read_tables(spark, input_dir, "tenants", "change_receipts")
+    published = Outbox(store, "changeset_supplements")
+    with new_rows(store, "changeset_supplements", input_dir, "record_changes", rescan) as arrived:
+        changes = outbox.eventful_changes(arrived, tenants)
+        touches = with_arrival_hour(all_touches(changes, *stock_lookups(spark, input_dir)), receipts)
+        for run in split_at(materialize(touches), "load_start", run_ends):
+            published.publish(tenants, touches=run, loads=("load_start",))
+    return published.events.read().select(
+        *CHANGESET_KEY, "supplement_no", "load_start", "seq", "pairs", "body", "signature"
+    )
+
+
+def outbox_dispatch(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    send: Sender,
+    source: str = "outbox_publish",
+    clock: Clock | None = None,
+) -> DataFrame:
+    """Hand each event stored in ``output_dir`` to ``send`` once, and log the outcomes.
+
+    ``source`` may name any job that stores signed events. A changeset that was repaired since it was
+    sent is sent again. With a ``clock``, events are stamped at sending instead of at publishing, so
+    that a long dispatch does not make them stale.
+    """
+    store, tenants = Store(spark, output_dir), read_table(spark, input_dir, "tenants")
+    log = dispatch_log(store, "outbox_dispatch")
+    outcomes = dispatch_outbox(store.table(source), log, tenants, send, clock).read()
+    return outcomes.select(*EVENT_KEY, "url", "status", "error", "attempts")
 
 
 def tenant_event_volume(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,11 +108,12 @@ def tenant_event_volume(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Events are counted before duplicates are dropped, because the receiver has to take them all.
     """
-    return outbox.event_volume(
-        read_table(spark, input_dir, "record_changes"),
-        owed_notifications(spark, input_dir),
-        all_touches(enabled_feed(spark, input_dir), *stock_lookups(spark, input_dir)),
+    feed, tenants, documents = read_tables(
+        spark, input_dir, "record_changes", "tenants", "trade_documents"
     )
+    changes = materialize(outbox.eventful_changes(feed, tenants))
+    touches = all_touches(changes, *stock_lookups(spark, input_dir))
+    return outbox.event_volume(feed, outbox.notification_keys(changes, documents), touches)
 
 
 def owed_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -70,9 +122,8 @@ def owed_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
     return outbox.notification_keys(enabled_feed(spark, input_dir), documents)
 
 
-def _events(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    changes = enabled_feed(spark, input_dir)
-    return (
-        outbox.notification_events(changes, payment_details(spark, input_dir)),
-        build_changesets(all_touches(changes, *stock_lookups(spark, input_dir))),
-    )
+def _events(spark: SparkSession, input_dir: str, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The notifications and the touches of enabled changes."""
+    details = payment_details(*read_tables(spark, input_dir, "trade_documents", "partners"), changes)
+    touches = all_touches(changes, *stock_lookups(spark, input_dir))
+    return outbox.notification_events(changes, details), touches

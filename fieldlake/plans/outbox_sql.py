@@ -6,7 +6,7 @@ from fieldlake.plans.notifications_sql import (
     LEAVE_NOTIFICATIONS,
     PAYMENT_NOTIFICATIONS,
 )
-from fieldlake.plans.retail_sql import CATALOG_CHANGESETS, STOCK_CHANGESETS
+from fieldlake.plans.retail_sql import CATALOG_CHANGESETS, STOCK_CHANGESETS, TOUCHES
 from fieldlake.plans.shared_sql import signed, utc_date
 
 
@@ -49,6 +49,39 @@ QUALIFY dedupe_key IS NULL OR seq = min(seq) OVER (PARTITION BY tenant_id, dedup
 
 OUTBOX_PUBLISH = f"SELECT *, 1745107200::BIGINT AS signed_at FROM ({signed(_FIRST_PER_KEY)})"
 
+CHANGESET_SUPPLEMENTS = signed(f"""
+WITH arrivals AS (
+    SELECT tenant_id, seq, date_trunc('hour', coalesce(min(received_at), min(commit_ts))) load_start
+    FROM record_changes LEFT JOIN change_receipts USING (tenant_id, seq) GROUP BY ALL
+), first_loads AS (
+    FROM ({TOUCHES}) JOIN arrivals USING (tenant_id, seq)
+    QUALIFY load_start
+        = min(load_start) OVER (PARTITION BY tenant_id, txn_id, kind, target, record_id)
+), lists AS (
+    SELECT tenant_id, txn_id, kind, load_start, target, min(seq) AS seq,
+           list_sort(list(DISTINCT record_id)) AS ids
+    FROM first_loads GROUP BY ALL
+)
+SELECT tenant_id, txn_id, kind,
+       (row_number() OVER (PARTITION BY tenant_id, txn_id, kind ORDER BY load_start) - 1)::INT
+           AS supplement_no,
+       load_start, min(seq) AS seq, sum(len(ids))::BIGINT AS pairs,
+       '{{"tenant_id":' || to_json(tenant_id)::VARCHAR || ',"event":"' || kind || '.changed","'
+       || if(kind = 'stock', 'warehouses', 'models') || '":{{'
+       || string_agg('"' || target || '":[' || array_to_string(ids, ',') || ']', ','
+                     ORDER BY try_cast(target AS BIGINT), target) || '}}}}' AS body
+FROM lists GROUP BY tenant_id, txn_id, kind, load_start
+""")
+
+OWED_CALLS = f"""
+SELECT owed.*, webhook_url AS url
+FROM (
+    SELECT tenant_id, kind, dedupe_key, NULL::BIGINT AS txn_id, NULL::VARCHAR AS target, record_id
+    FROM ({OUTBOX_BUILD}) JOIN record_changes USING (tenant_id, seq) WHERE dedupe_key IS NOT NULL
+    UNION SELECT tenant_id, kind, NULL, txn_id, target, record_id FROM ({TOUCHES})
+) owed JOIN tenants USING (tenant_id)
+"""
+
 TENANT_EVENT_VOLUME = f"""
 SELECT tenant_id, {utc_date("commit_ts")} AS commit_date,
        count(*) FILTER (committed) AS committed_changes,

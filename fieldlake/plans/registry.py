@@ -29,6 +29,7 @@ JOBS = {
         visits.visit_geofence_scoring,
         visits.visit_compliance_report,
         visits.visit_geofence_refresh,
+        visits.verdict_reversal_audit,
         visits.visit_search,
         visits.visits_in_period,
         visits.visit_group_counts,
@@ -39,6 +40,8 @@ JOBS = {
         visits.team_compliance_rollup,
         attendance.attendance_build,
         attendance.attendance_late_merge,
+        attendance.attendance_flip_repair,
+        attendance.attendance_sites,
         attendance.punch_site_audit,
         attendance.site_nesting,
         attendance.attendance_visit_nesting,
@@ -74,6 +77,7 @@ JOBS = {
         retail.stale_pricelists,
         outbox.outbox_build,
         outbox.outbox_publish,
+        outbox.changeset_supplements,
         outbox.outbox_dispatch,
         outbox.tenant_event_volume,
         webhooks.webhook_delivery_audit,
@@ -105,10 +109,12 @@ JOBS = {
         learning.sales_territories,
         learning.transaction_volume_forecast,
         learning.visit_fraud_scores,
+        learning.fraud_score_backtest,
         streams.stream_visit_geofence,
         streams.stream_visit_compliance,
         streams.stream_changesets,
         streams.stream_notifications,
+        streams.stream_outbox_dispatch,
         streams.stream_ticket_replays,
         streams.stream_attendances,
         streams.stream_site_violations,

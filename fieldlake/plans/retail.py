@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fieldlake.functions.times import instant
 from fieldlake.operators import catalog, feed, stock
-from fieldlake.operators.changesets import CHANGESET_KEY, catalog_touches, stock_touches
-from fieldlake.operators.publishing import write_changesets
+from fieldlake.operators.changesets import catalog_touches, stock_touches
+from fieldlake.operators.publishing import Changesets
 from fieldlake.plans.defaults import LAST_BRANCH_SYNC, PREVIOUS_LOAD
 from fieldlake.plans.notifications import enabled_feed
+from fieldlake.sources.intake import new_rows
 from fieldlake.sources.readers import read_changes, read_table, read_tables
 from fieldlake.sources.tables import Store
 
-_EVENT_COLUMNS = ("tenant_id", "txn_id", "seq", "body", "signature")
-
 
 def stock_lookups(spark: SparkSession, input_dir: str) -> list[DataFrame]:
     """The input's stock locations and product variants."""
@@ -26,31 +24,29 @@ def stock_lookups(spark: SparkSession, input_dir: str) -> list[DataFrame]:
 
 
 def catalog_changesets(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rescan: bool = False
 ) -> DataFrame:
     """Store one signed event per transaction, naming the catalog records that it touched.
 
-    A bulk update thus costs branches one call. A later run completes the events whose changes
-    arrived late.
+    A bulk update thus costs branches one call. A later run reads the feed's new files, or all with
+    ``rescan``, and completes the events whose changes arrived late.
     """
-    outbox = Store(spark, output_dir).table("catalog_changesets", CHANGESET_KEY)
-    touches = catalog_touches(enabled_feed(spark, input_dir))
-    write_changesets(outbox, touches, read_table(spark, input_dir, "tenants"))
-    return outbox.read().select(*_EVENT_COLUMNS)
+    store = Store(spark, output_dir)
+    return _store_changesets(store, "catalog_changesets", input_dir, catalog_touches, rescan)
 
 
 def stock_changesets(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rescan: bool = False
 ) -> DataFrame:
     """Store one signed event per transaction, naming by warehouse the products whose stock moved.
 
     Events carry catalog products, which branches know, and no quantities. Only internal locations
     of a warehouse count.
     """
-    outbox = Store(spark, output_dir).table("stock_changesets", CHANGESET_KEY)
-    touches = stock_touches(enabled_feed(spark, input_dir), *stock_lookups(spark, input_dir))
-    write_changesets(outbox, touches, read_table(spark, input_dir, "tenants"))
-    return outbox.read().select(*_EVENT_COLUMNS)
+    locations, variants = stock_lookups(spark, input_dir)
+    touches = partial(stock_touches, locations=locations, variants=variants)
+    store = Store(spark, output_dir)
+    return _store_changesets(store, "stock_changesets", input_dir, touches, rescan)
 
 
 def catalog_dirty_set(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -117,10 +113,15 @@ def stock_on_hand_merge(
     The feed is loaded in parts, cut at the commit times ``load_ends``, so a stop loses one at most.
     """
     table = Store(spark, output_dir).table("stock_rows", stock.STOCK_ROW_KEY)
-    remaining, loads = read_changes(spark, input_dir), []
-    for end in sorted(load_ends):
-        loads.append(remaining.where(F.col("commit_ts") < instant(end)))
-        remaining = remaining.where(F.col("commit_ts") >= instant(end))
-    for load in (*loads, remaining):
+    for load in feed.split_at(read_changes(spark, input_dir), "commit_ts", load_ends):
         table.merge(stock.stock_row_updates(load, table.read() if table.exists() else None))
     return stock.stock_on_hand(table.read(), *stock_lookups(spark, input_dir))
+
+
+def _store_changesets(
+    store: Store, job: str, input_dir: str, touches: Callable[[DataFrame], DataFrame], rescan: bool
+) -> DataFrame:
+    tenants = read_table(store.spark, input_dir, "tenants")
+    with new_rows(store, job, input_dir, "record_changes", rescan) as changes:
+        events = Changesets(store, job).add(touches(feed.enabled_changes(changes, tenants)), tenants)
+    return events.read().select("tenant_id", "txn_id", "seq", "body", "signature")

@@ -33,6 +33,13 @@ WITH c AS (SELECT * FROM ({ENABLED_CHANGES}) WHERE model = 'stock.quant'), image
 SELECT * FROM images {_SELLABLE}
 """
 
+TOUCHES = f"""
+SELECT tenant_id, txn_id, 'catalog' AS kind, seq, model AS target, record_id
+FROM ({_CATALOG_REPORTS})
+UNION ALL
+SELECT tenant_id, txn_id, 'stock', seq, warehouse_id::VARCHAR, template_id FROM ({_STOCK_REPORTS})
+"""
+
 
 def _changesets(reports: str, event: str, member: str, target: str, record: str) -> str:
     return signed(f"""
@@ -94,17 +101,19 @@ FROM ({ENABLED_CHANGES}) WHERE gap IS NOT NULL GROUP BY ALL
 """
 
 STALE_PRICELISTS = f"""
-WITH moves AS (
-    SELECT tenant_id, seq,
+WITH reports AS (FROM ({_CATALOG_REPORTS}) WHERE model = 'product.pricelist'), all_moves AS (
+    SELECT tenant_id, seq, txn_id,
            lag(pricelist_id) OVER (PARTITION BY tenant_id, record_id ORDER BY seq) AS former
     FROM ({ENABLED_CHANGES})
     WHERE model = 'product.pricelist.item' AND op IN ('create', 'write', 'unlink')
     QUALIFY op = 'write' AND former IS NOT NULL AND former IS DISTINCT FROM pricelist_id
+), moves AS (
+    FROM all_moves m ANTI JOIN reports r
+      ON r.tenant_id = m.tenant_id AND r.txn_id = m.txn_id AND r.record_id = former
 )
 SELECT m.tenant_id, former AS pricelist_id,
        max(m.seq) AS last_moved_seq, max(r.seq) AS last_reported_seq
-FROM moves m LEFT JOIN ({_CATALOG_REPORTS}) r
-  ON r.tenant_id = m.tenant_id AND r.model = 'product.pricelist' AND r.record_id = former
+FROM moves m LEFT JOIN reports r ON r.tenant_id = m.tenant_id AND r.record_id = former
 GROUP BY ALL HAVING coalesce(last_reported_seq < last_moved_seq, true)
 """
 

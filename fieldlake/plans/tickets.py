@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.operators import signins, tickets
-from fieldlake.operators.tickets import ATTEMPT_KEY, LEDGER_COLUMNS, TICKET_KEY
+from fieldlake.operators.redemption import redeem
+from fieldlake.operators.tickets import ATTEMPT_KEY, LEDGER_COLUMNS, LEDGER_RETENTION, TICKET_KEY
 from fieldlake.plans.defaults import AS_OF
-from fieldlake.sources.readers import read_tables
+from fieldlake.sources.intake import new_rows
+from fieldlake.sources.readers import read_table, read_tables
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store, Table
 
@@ -28,8 +30,12 @@ def ticket_audit(spark: SparkSession, input_dir: str, output_dir: str | None = N
     A valid ticket is authentic, meant for this database, within two minutes of expiry, and names an
     active internal user other than the superuser. The trail holds no tokens.
     """
-    trail = Store(spark, output_dir).table("ticket_audit", ATTEMPT_KEY)
-    return trail.insert_new(_audited(spark, input_dir)).read().drop("ts", "remote_addr")
+    store = Store(spark, output_dir)
+    trail = store.table("ticket_audit", ATTEMPT_KEY, dated_by="ts")
+    with new_rows(store, "ticket_audit", input_dir, "ticket_attempts") as attempts:
+        tenants = read_table(spark, input_dir, "tenants")
+        trail.append(tickets.audit_tickets(trail.unseen(attempts), tenants))
+    return trail.read().drop("ts", "remote_addr")
 
 
 def ticket_redemption(
@@ -37,27 +43,28 @@ def ticket_redemption(
 ) -> DataFrame:
     """Enforce single use: enter first uses in the stored ledger and label later ones as replays.
 
-    Attempts that already have a stored outcome keep it.
+    The outcomes are those of one run over the whole log, however it is split and ordered: an earlier
+    use that arrives late takes the acceptance over, and a purged ticket stays spent.
     """
     store = Store(spark, output_dir)
-    outcomes = store.table("ticket_redemption", ATTEMPT_KEY)
-    audited = materialize(outcomes.unseen(_audited(spark, input_dir)))
-    ledger = _ledger(store).insert_new(tickets.spent_tickets(audited))
-    redeemed = tickets.detect_ticket_replays(audited, ledger.read()).selectExpr(
-        *ATTEMPT_KEY, "outcome", "reason", "jti", "spent.attempt_id AS accepted_attempt_id"
-    )
-    return outcomes.append(redeemed).read()
+    outcomes = store.table("ticket_redemption", ATTEMPT_KEY, order_by=["outcome", *TICKET_KEY])
+    with new_rows(store, "ticket_redemption", input_dir, "ticket_attempts") as attempts:
+        tenants = read_table(spark, input_dir, "tenants")
+        redeem(materialize(tickets.audit_tickets(attempts, tenants)), outcomes, _ledger(store))
+    return outcomes.read().drop("ts")
 
 
 def ticket_ledger_retention(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Purge expired entries from the stored ledger, building it from the log if there is none."""
-    ledger = _ledger(Store(spark, output_dir))
-    if not ledger.exists():
-        ledger.replace(tickets.spent_tickets(_audited(spark, input_dir)))
-    ledger.replace(tickets.retain_tickets(ledger.read(), as_of))
-    return ledger.read().select(*LEDGER_COLUMNS)
+    """Enter new first uses in the stored ledger, then purge the entries older than seven days.
+
+    The ledger has a partition per day, and only the day of the horizon is rewritten. The table lists
+    the expired folders as superseded, for the storage owner to remove.
+    """
+    store = Store(spark, output_dir)
+    ticket_redemption(spark, input_dir, store.path)
+    return _ledger(store).expire(as_of - LEDGER_RETENTION).read().select(*LEDGER_COLUMNS)
 
 
 def latest_tickets(spark: SparkSession, input_dir: str, limit: int = 20) -> DataFrame:
@@ -99,7 +106,7 @@ def signin_failure_bursts(
 
 
 def _ledger(store: Store) -> Table:
-    return store.table("ticket_ledger", TICKET_KEY, order_by=["create_date"])
+    return store.table("ticket_ledger", ATTEMPT_KEY, dated_by="create_date", days=1)
 
 
 def _audited(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,20 +11,28 @@ from pyspark.sql import functions as F
 from fieldlake.operators import visit_reports
 from fieldlake.operators.attendance import EMPLOYEE_KEY, pair_punches
 from fieldlake.operators.attribution import SALESPERSON
+from fieldlake.operators.feed import current_partners
 from fieldlake.operators.geofence import (
     CHECK_IN_POINT,
     CHECK_OUT_POINT,
+    EDIT_KEY,
     SCORES,
     SCORING_INPUTS,
     VISIT_KEY,
+    deciding_edits,
+    newer_edits,
     refresh_visit_geofence,
     score_visits,
 )
 from fieldlake.operators.hierarchy import team_totals
 from fieldlake.operators.normalization import distinct_visits
+from fieldlake.operators.reversals import verdict_reversals
 from fieldlake.operators.visit_reports import VisitSearch
 from fieldlake.plans.defaults import AS_OF
-from fieldlake.sources.readers import read_changes, read_table, read_tables
+from fieldlake.sources.intake import new_rows
+from fieldlake.sources.narrowing import matching
+from fieldlake.sources.readers import read_table, read_tables
+from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store, Table
 
 SAVED_SEARCHES = {
@@ -63,9 +71,7 @@ def visit_geofence_scoring(
     The verdict is worked out here because a device's own claim could be faked. It needs a fix on
     both sides and a distance within the visit's radius. Each run replaces the table.
     """
-    scored = scored_visits(spark, input_dir, SALESPERSON).selectExpr(
-        *VISIT_KEY, SALESPERSON, *SCORING_INPUTS, *SCORES, "within_geofence AS first_verdict"
-    )
+    scored = _first_scores(*read_tables(spark, input_dir, "visits", "partners"))
     return score_table(Store(spark, output_dir)).replace(scored).read().select(*_SCORE_COLUMNS)
 
 
@@ -75,19 +81,47 @@ def visit_geofence_refresh(
     """Bring the stored scores up to date with the feed, building them first if there are none.
 
     Only visits whose own position, radius or customer changed, or whose customer moved or vanished,
-    are written. ``verdict_changed`` compares with the verdict at first scoring.
+    are written. A run reads the feed's new files, and remembers each record's deciding edit, so an
+    older one that arrives late changes nothing. ``verdict_changed`` compares with the first scoring.
     """
     store = Store(spark, output_dir)
     table = score_table(store)
     if not table.exists():
         visit_geofence_scoring(spark, input_dir, store.path)
-    changes, partners = read_changes(spark, input_dir), read_table(spark, input_dir, "partners")
-    table.merge(refresh_visit_geofence(table.read(), changes, partners), delete_flag="removed")
+    submitted, partners = read_tables(spark, input_dir, "visits", "partners")
+    # Scoring afresh undoes all edits, so each scoring has its own memory of those applied since.
+    memory = f"geofence_edits_{table.version('full')}"
+    applied = store.table(memory, EDIT_KEY, order_by=["model"])
+    with new_rows(store, memory, input_dir, "record_changes") as changes:
+        scored = table.read()
+        edits = history = materialize(deciding_edits(changes))
+        if applied.exists():
+            edits = materialize(newer_edits(edits, applied.read(matching(edits, EDIT_KEY))))
+            returning = edits.where("restores").selectExpr("tenant_id", "record_id AS visit_id")
+            edits = edits.drop("restores")
+            history = applied.read().unionByName(edits)
+            if not returning.isEmpty():
+                restored = _first_scores(submitted.join(returning, VISIT_KEY, "left_semi"), partners)
+                # Without a score they differ from any new one, so they are sure to be written.
+                unscored = restored.withColumn("has_fix", F.lit(None))
+                scored = scored.join(returning, VISIT_KEY, "left_anti").unionByName(unscored)
+        customers = current_partners(partners, history)
+        table.merge(refresh_visit_geofence(scored, edits, customers), delete_flag="removed")
+        applied.merge(edits)
     return table.read().selectExpr(
         *_SCORE_COLUMNS, "within_geofence != first_verdict AS verdict_changed"
     )
 
 
+def verdict_reversal_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name each later edit, and its author, that turned a visit from off site to on site or back.
+
+    A verdict follows the current data, so it can be bought by moving the customer, the check-in or
+    the radius. Edits committed before the server had the visit are not held against anyone.
+    """
+    return verdict_reversals(*read_tables(spark, input_dir, "visits", "partners", "record_changes"))
+
+
 def store_compliance_report(store: Store, scored: DataFrame) -> DataFrame:
     """Store and return the compliance report of already scored visits."""
     report = visit_reports.visit_compliance_pivot(scored)
@@ -217,3 +251,9 @@ def team_compliance_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     measures = ["visits", "on_site_visits"]
     employees = read_table(spark, input_dir, "employees")
     return team_totals(employees.join(own, EMPLOYEE_KEY, "left").fillna(0, measures), measures)
+
+
+def _first_scores(submitted: DataFrame, partners: DataFrame) -> DataFrame:
+    return score_visits(submitted, partners, SALESPERSON).selectExpr(
+        *VISIT_KEY, SALESPERSON, *SCORING_INPUTS, *SCORES, "within_geofence AS first_verdict"
+    )

@@ -55,7 +55,9 @@ GROUP BY ALL
 """
 
 WEBHOOK_REPLAY_SUSPECTS = f"""
-SELECT tenant_id, first(delivery_id ORDER BY received_at, delivery_id) AS first_delivery_id,
+SELECT tenant_id, first(coalesce({_field("event")}, {_field("msg_key")})) AS event_name,
+       first({_field("dedupe_key")} IS NOT NULL) AS conclusive,
+       first(delivery_id ORDER BY received_at, delivery_id) AS first_delivery_id,
        count(*) AS copies, min(received_at) AS first_received_at, max(received_at) last_received_at
 FROM ({AUDITED_DELIVERIES}) WHERE verdict = 'accepted' GROUP BY tenant_id, body
 HAVING {seconds("last_received_at")} - {seconds("first_received_at")} > 300

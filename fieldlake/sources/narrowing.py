@@ -1,0 +1,48 @@
+"""Ways to read only the part of a stored table that one batch can concern."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+# A filter with more ranges than this is slow to plan, so fewer and wider ones are used instead.
+_MAX_RANGES = 2_000
+
+
+def matching(rows: DataFrame, key: Sequence[str], within: Narrowing | None = None) -> Narrowing:
+    """Narrow a table to the keys of a batch. If that is small, the table is never shuffled."""
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        nearby = within(stored) if within else stored
+        return nearby.join(rows, list(key), "left_semi").select(*stored.columns)
+
+    return narrow
+
+
+def id_ranges(rows: DataFrame, groups: Sequence[str], column: str) -> Narrowing:
+    """Narrow a table to the range of ids that ``rows`` cover in each group of text columns.
+
+    Ids count per tenant, so one range over all tenants would span most of history. The ranges become
+    literals, by which Parquet skips files and pages if the table is ordered by the same columns.
+    """
+    found = rows.groupBy(*groups).agg(F.min(column), F.max(column)).dropna().take(_MAX_RANGES + 1)
+    if len(found) > _MAX_RANGES:
+        return id_ranges(rows, groups[:-1], column)
+    ranges = [
+        " AND ".join(
+            [f"{name} = string(X'{value.encode().hex()}')" for name, value in zip(groups, values)]
+            + [f"{column} >= {low}L AND {column} <= {high}L"]
+        )
+        for *values, low, high in found
+    ]
+    return lambda stored: stored.where(_any_of(ranges) if ranges else "false")
+
+
+def _any_of(conditions: list[str]) -> str:
+    """Join conditions as a balanced tree, since a long chain would overflow the planner's stack."""
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])}) OR ({_any_of(conditions[half:])})" if half else conditions[0]

@@ -60,6 +60,8 @@ SCHEMAS = {
         old_location_id bigint, old_product_id bigint, quantity decimal(18,3), partner_id bigint,
         latitude double, longitude double, radius_m double
     """,
+    "change_receipts": "seq bigint, tenant_id string, received_at timestamp, txn_rows bigint",
+    "visit_callbacks": "visit_id bigint, tenant_id string, called_at timestamp, reply string",
     "ticket_attempts": """
         attempt_id bigint, tenant_id string, ts timestamp, db string, token string,
         remote_addr string

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -25,6 +25,28 @@ def hadoop_path(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def list_paths(spark: SparkSession, pattern: str) -> str:
+    """Return the paths that match a glob as one text, which takes one call however many they are."""
+    file_system, resolved = hadoop_path(spark, pattern)
+    found = file_system.globStatus(resolved)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, resolved = hadoop_path(spark, path)
+    with closing(file_system.create(resolved, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, resolved = hadoop_path(spark, path)
+    with closing(file_system.open(resolved)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that all executors share. Only a local session may leave it unset."""
     configured = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()

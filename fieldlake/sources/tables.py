@@ -3,82 +3,131 @@
 Each write goes to a new numbered folder, a *load*, that counts only once Spark has put its
 ``_SUCCESS`` marker there. Nothing is overwritten, so a reader always sees a whole table, a job may
 read the table it is writing, and a merge costs as much as its changes. A table has one writer at
-a time.
+a time, beside which it may be compacted.
+
+The loads of a *dated* table are partitioned by date. A lookup then opens only the partitions that
+its batch touches, and compacting or expiring rewrites only those that need it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import takewhile
+import json
+import re
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldlake.sources.scratch import hadoop_path, scratch_dir
-
-Narrowing = Callable[[DataFrame], DataFrame]
+from fieldlake.functions.times import instant, utc_date
+from fieldlake.sources.narrowing import Narrowing
+from fieldlake.sources.scratch import list_paths, read_text, scratch_dir, write_text
 
-# A table is compacted when it grows beyond this many loads.
-MAX_LOADS = 200
+# A partition is due for compaction once it is spread over this many loads.
+CROWDED_LOADS = 50
 
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_LOAD_ENTRY = re.compile(r"/(load-[\w.-]+)/(_SUCCESS|_undated|_dated|_from=[\d-]+)")
+_ALL_DAYS = (date.min, date.max)
+
+# A partition is known by its first day. Rows without a date, and undated tables, have this one.
+UNDATED = date.max
 
 
 class _Load(NamedTuple):
     number: int
     kind: str
     path: str
+    partitions: dict[date, str]
+    days: tuple[date, ...]
+
+    @property
+    def layout_file(self) -> str:
+        """The file that holds the load's columns, key, order and partitioning."""
+        return f"{self.path}/{'_undated' if self.path in self.partitions.values() else '_dated'}.json"
+
+    def supersedes(self, partition: date) -> bool:
+        """Say whether this load makes the earlier ones void in that partition."""
+        return self.kind in ("full", "squash") and self.days[0] <= partition <= self.days[1]
 
 
 class Table:
-    """A stored table. Writers name its key and order; readers may leave both out.
+    """A stored table. Writers name its layout; readers may leave that out.
 
     Files are sorted by ``order_by``, so that filters on those columns skip most of each file.
+    ``dated_by`` names a date or timestamp that never changes for a key, by which the table is cut
+    into partitions of ``days`` UTC days.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), order_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        order_by: Sequence[str] = (),
+        dated_by: str | None = None,
+        days: int = 7,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.order_by = list(order_by)
+        self.dated_by = dated_by
+        self.days = days
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Say whether any write has finished."""
-        return next(self._newest_first(), None) is not None
+        return bool(self._loads())
+
+    def version(self, kind: str | None = None) -> int:
+        """Return the number of the last load, or of the last of one kind; 0 if there is none."""
+        return max((load.number for load in self._loads() if kind in (None, load.kind)), default=0)
 
-    def read(self, only: Narrowing | None = None) -> DataFrame:
-        """Return the current rows. Later writes do not change the returned DataFrame.
+    def read(self, only: Narrowing | None = None, within: set[date] | None = None) -> DataFrame:
+        """Return the current rows, or those ``within`` some partitions, as they are now.
 
         ``only`` narrows the files before versions of a row are compared, which keeps a lookup
         cheap. It must test columns that never change for a key.
         """
-        loads = self._live_loads()
-        if not loads:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(loads[-1].path).schema
-            layout = self._schema["_load"].metadata
-            self.key, self.order_by = self.key or layout["key"], self.order_by or layout["order_by"]
-
-        def scan(chosen: list[_Load]) -> DataFrame:
-            rows = self.spark.read.schema(self._schema).parquet(*(load.path for load in chosen))
-            return only(rows) if only else rows
-
-        base = list(takewhile(lambda load: load.kind != "merge", loads))
-        rows = scan(base)
-        if len(base) < len(loads):
-            rows = self._overlay(rows, scan(loads[len(base) :]))
+        base, changes, merged = [], [], set()
+        for load, partition, folder in self._live_folders():
+            if within is None or partition in within:
+                merged |= {partition} if load.kind == "merge" else set()
+                (changes if partition in merged else base).append(folder)
+        rows = self._scan(base, only)
+        if changes:
+            rows = self._overlay(rows, self._scan(changes, only))
         return rows.drop("_load", "_deleted")
 
-    def replace(self, rows: DataFrame, **writer_options: object) -> Table:
+    def last_written(self) -> DataFrame:
+        """Return the rows of the last write alone."""
+        load = [load for load in self._loads() if load.kind != "squash"][-1]
+        return self._scan(list(load.partitions.values())).drop("_load", "_deleted")
+
+    def partitions_of(
+        self, rows: DataFrame, before: timedelta = timedelta(), after: timedelta = timedelta()
+    ) -> set[date] | None:
+        """Return the partitions that hold the dates of ``rows``, or dates that near to them."""
+        if not self.dated_by:
+            return None
+        days = rows.select(self._day(rows).alias("day")).distinct()
+        shifts = F.explode(F.sequence(F.lit((-before).days), F.lit(-(-after).days)))
+        nearby = days.withColumn("shift", shifts).select(self._partition(F.date_add("day", "shift")))
+        return {partition for (partition,) in nearby.collect()}
+
+    def partitions(self) -> set[date]:
+        """Return the partitions that hold any rows."""
+        return {partition for _, partition, _ in self._live_folders()}
+
+    def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
-        return self._write(rows, "full", **writer_options)
+        return self._write(rows, "full")
 
     def insert_new(self, rows: DataFrame, only: Narrowing | None = None) -> Table:
         """Add the rows whose key is not stored yet; ``only`` says where stored copies could be."""
@@ -88,7 +137,8 @@ class Table:
         """Keep the rows whose key, which must not be null, is not stored yet."""
         if not self.exists():
             return rows
-        return rows.join(self.read(only), self.key, "left_anti").select(*rows.columns)
+        stored = self.read(only, self.partitions_of(rows))
+        return rows.join(stored, self.key, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> Table:
         """Add rows whose keys are known to be new."""
@@ -102,17 +152,46 @@ class Table:
             rows = rows.where(~F.col(delete_flag)).drop(delete_flag)
         return self.replace(rows)
 
-    def compact(self) -> Table:
-        """Fold all loads into one, which makes reading cheaper."""
-        return self.replace(self.read())
+    def expire(self, before: datetime) -> Table:
+        """Drop the rows dated before an instant. Only the partition that holds it is rewritten."""
+        (last,) = self.partitions_of(self.spark.range(1).withColumn(self.dated_by, instant(before)))
+        surviving = self.read(within={last}).where(F.col(self.dated_by) >= instant(before))
+        return self._write(surviving, "full", days=(date.min, last))
+
+    def compact(self, min_loads: int = 2) -> Table:
+        """Fold each partition that is spread over ``min_loads`` loads or more into one."""
+        version = self.version()
+        spread = Counter(partition for _, partition, _ in self._live_folders())
+        for crowded, (*run,) in groupby(sorted(spread), lambda day: spread[day] >= min_loads):
+            if crowded:
+                # Numbered like the last load it holds, it stays behind what is written meanwhile.
+                rows = self.read(lambda stored: stored.where(f"_load <= {version}"), set(run))
+                self._write(rows, "squash", number=version, days=(run[0], run[-1]))
+        return self
 
     def folders(self) -> list[str]:
         """List the folders that make up the table, oldest first."""
-        return [load.path for load in self._live_loads()]
+        return [folder for _, _, folder in self._live_folders()]
 
     def superseded(self) -> list[str]:
-        """List the folders that new readers no longer use, for the storage owner to expire."""
-        return sorted({load.path for load in self._newest_first()} - set(self.folders()))
+        """List the folders that new readers no longer use, for the storage owner to remove."""
+        loads, live, found = self._loads(), set(self.folders()), []
+        for load in loads:
+            unused = sorted(set(load.partitions.values()) - live)
+            voids = (p for earlier in loads if earlier[:3] < load[:3] for p in earlier.partitions)
+            needed = load is loads[-1] or any(map(load.supersedes, voids))
+            found += unused if needed or len(unused) < len(load.partitions) else [load.path]
+        return found
+
+    def _scan(self, folders: list[str], only: Narrowing | None = None) -> DataFrame:
+        if self._schema is None:
+            if not (loads := self._loads()):
+                raise FileNotFoundError(f"No finished table at {self.path}")
+            layout = json.loads(read_text(self.spark, loads[-1].layout_file))
+            self._schema = StructType.fromJson(layout.pop("schema"))
+            vars(self).update(layout)
+        rows = self.spark.read.schema(self._schema).parquet(*folders)
+        return only(rows) if only else rows
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_load"))
@@ -125,39 +204,71 @@ class Table:
         untouched = base.alias("base").join(changes.alias("changes"), same_key, "left_anti")
         return untouched.unionByName(current)
 
+    def _day(self, rows: DataFrame) -> Column:
+        is_date = dict(rows.dtypes)[self.dated_by] == "date"
+        return F.col(self.dated_by) if is_date else utc_date(self.dated_by)
+
+    def _partition(self, day: Column) -> Column:
+        """Count periods from 1 January of the year 1, a Monday. Other centuries count as undated."""
+        first_day = F.date_sub(day, F.date_diff(day, F.expr("DATE '0001-01-01'")) % self.days)
+        return F.when(F.year(day).between(1900, 2999), first_day).otherwise(F.lit(UNDATED))
+
     def _write(
-        self, rows: DataFrame, kind: str, delete_flag: str | None = None, **options: object
+        self,
+        rows: DataFrame,
+        kind: str,
+        delete_flag: str | None = None,
+        number: int | None = None,
+        days: tuple[date, date] = _ALL_DAYS,
     ) -> Table:
-        loads = self._live_loads()
-        number = loads[-1].number + 1 if loads else 1
-        layout = {"key": self.key, "order_by": self.order_by}
-        stored = rows.select("*", F.lit(number).alias("_load", metadata=layout))
+        number = number or self.version() + 1
+        stored = rows.withColumn("_load", F.lit(number))
         if delete_flag:
             stored = stored.withColumnRenamed(delete_flag, "_deleted")
         else:
             stored = stored.withColumn("_deleted", F.lit(False))
+        schema, folder = stored.schema, f"{self.path}/load-{number:08d}-{kind}-{uuid4().hex[:8]}"
+        if days != _ALL_DAYS:
+            folder += f".{days[0]}.{days[1]}"
+        layout = {name: vars(self)[name] for name in ("key", "order_by", "dated_by", "days")}
+        layout_file = f"{folder}/{'_dated' if self.dated_by else '_undated'}.json"
+        write_text(self.spark, layout_file, json.dumps(layout | {"schema": schema.jsonValue()}))
+
+        partitioned_by = ["_from"] if self.dated_by else []
+        if self.dated_by:
+            stored = stored.withColumn("_from", self._partition(self._day(rows)))
         if self.order_by:
-            stored = stored.sortWithinPartitions(*self.order_by)
-        writer = stored.write.options(**options).option(_WRITE_SUCCESS_MARKER, True)
-        writer.parquet(f"{self.path}/load-{number:08d}-{kind}-{uuid4().hex[:8]}")
-        self._schema = stored.schema
-        return self.compact() if kind != "full" and len(loads) >= MAX_LOADS else self
-
-    def _newest_first(self) -> Iterator[_Load]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/load-*/_SUCCESS")
-        for marker in reversed(file_system.globStatus(pattern) or []):
-            folder = marker.getPath().getParent().getName()
-            _, number, kind, _ = folder.split("-")
-            yield _Load(int(number), kind, f"{self.path}/{folder}")
-
-    def _live_loads(self) -> list[_Load]:
-        """The last full load and all after it, oldest first."""
+            stored = stored.sortWithinPartitions(*partitioned_by, *self.order_by)
+        writer = stored.write.partitionBy(partitioned_by).option(_WRITE_SUCCESS_MARKER, True)
+        writer.mode("append").parquet(folder)
+        self._schema = schema
+        return self
+
+    def _loads(self) -> list[_Load]:
+        """The finished loads, oldest first, from one listing of the table."""
+        entries = defaultdict(list)
+        pattern = f"{self.path}/load-*/_*"
+        for name, entry in _LOAD_ENTRY.findall(list_paths(self.spark, pattern)):
+            entries[name].append(entry)
         loads = []
-        for load in self._newest_first():
-            loads.append(load)
-            if load.kind == "full":
-                break
-        return loads[::-1]
+        for name, held in entries.items():
+            if "_SUCCESS" in held:
+                label, *days = name.split(".")
+                _, number, kind, _ = label.split("-")
+                path, dated = f"{self.path}/{name}", (e for e in held if e.startswith("_from="))
+                partitions = {date.fromisoformat(e[6:]): f"{path}/{e}" for e in dated}
+                if "_undated" in held:
+                    partitions = {UNDATED: path}
+                span = tuple(map(date.fromisoformat, days)) or _ALL_DAYS
+                loads.append(_Load(int(number), kind, path, partitions, span))
+        return sorted(loads, key=lambda load: load[:3])
+
+    def _live_folders(self) -> list[tuple[_Load, date, str]]:
+        live = []
+        for load in self._loads():
+            live = [entry for entry in live if not load.supersedes(entry[1])]
+            live += [(load, *held) for held in sorted(load.partitions.items())]
+        return live
 
 
 class Store:
@@ -166,29 +277,14 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path) if path else scratch_dir(spark, "store")
+        self._used: set[str] = set()
 
-    def table(self, name: str, key: Sequence[str] = (), order_by: Sequence[str] = ()) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), **layout) -> Table:
         """Return the table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.path}/{name}", key, order_by)
+        self._used.add(name)
+        return Table(self.spark, f"{self.path}/{name}", key, **layout)
 
-
-def spanned_by(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> Narrowing:
-    """Narrow a table to the range that ``rows`` cover in an id, date or timestamp column.
-
-    The bounds become literals, which lets Parquet skip the row groups outside them. The range can
-    be widened by a number of ids, days or microseconds.
-    """
-    to_number, from_number = {
-        "timestamp": (F.unix_micros, F.timestamp_micros),
-        "date": (F.unix_date, F.date_from_unix_date),
-    }.get(dict(rows.dtypes)[column], (F.col, F.lit))
-    low, high = rows.agg(F.min(to_number(column)), F.max(to_number(column))).first()
-    if low is None:
-        return lambda stored: stored.limit(0)
-    bounds = from_number(F.lit(low - before)), from_number(F.lit(high + after))
-    return lambda stored: stored.where(F.col(column).between(*bounds))
-
-
-def matching(rows: DataFrame, key: Sequence[str], within: Narrowing | None = None) -> Narrowing:
-    """Narrow a table to the keys of a batch. If that is small, the table is never shuffled."""
-    return lambda stored: (within(stored) if within else stored).join(rows, list(key), "left_semi")
+    def compact_crowded(self) -> None:
+        """Compact the crowded partitions of the tables that were used through this object."""
+        for name in sorted(self._used):
+            self.table(name).compact(CROWDED_LOADS)

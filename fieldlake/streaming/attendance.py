@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from fieldlake.functions.times import utc_hour
 from fieldlake.operators.attendance import (
     ATTENDANCE_KEY,
+    EMPLOYEE_KEY,
     PUNCH_KEY,
-    apply_merge,
-    merge_punches,
     pair_punches,
+    repair_attendances,
 )
 from fieldlake.operators.sites import assigned_sites, site_geofence
+from fieldlake.sources.narrowing import matching
 from fieldlake.sources.scratch import materialize
-from fieldlake.sources.tables import Store
+from fieldlake.sources.tables import UNDATED, Store
 from fieldlake.streaming.runner import StreamJob, recount, start
 
 _RESTRICTED_VERDICTS = ("inside", "outside", "no_fix", "no_site")
@@ -24,17 +25,23 @@ _RESTRICTED_VERDICTS = ("inside", "outside", "no_fix", "no_site")
 def stream_attendances(punches: DataFrame, store: Store, every: str | None = None) -> StreamJob:
     """Keep a table of attendances, in which open check-ins wait for their check-out.
 
-    A late punch corrects the attendances already written after it.
+    A late punch corrects the attendances already written after it. The table is dated by check-out,
+    so open check-ins have a small partition of their own, and a batch reads only that and the
+    partitions from its earliest punch on. An attendance that is closed differently is another row.
     """
-    table = store.table("stream_attendances", ATTENDANCE_KEY, order_by=["check_out"])
+    key = [*ATTENDANCE_KEY, "check_out_punch_id"]
+    table = store.table("stream_attendances", key, dated_by="check_out")
 
-    def apply_batch(batch: DataFrame) -> None:
-        if table.exists():
-            apply_merge(table, merge_punches(table.read(), batch))
-        else:
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        if not table.exists():
             table.replace(pair_punches(batch))
+            return
+        first = min(table.partitions_of(batch.selectExpr("ts AS check_out")), default=UNDATED)
+        recent = {partition for partition in table.partitions() if partition >= first}
+        old, new = repair_attendances(table.read(matching(batch, EMPLOYEE_KEY), recent), batch)
+        table.merge(_differences(old, new), delete_flag="removed")
 
-    return start(punches.drop("received_at"), table, apply_batch, every)
+    return start(punches.drop("received_at"), store, table, apply_batch, every)
 
 
 def stream_site_violations(
@@ -45,21 +52,34 @@ def stream_site_violations(
     every: str | None = None,
 ) -> StreamJob:
     """Keep, per tenant and UTC hour, the verdicts of site-restricted employees' punches."""
-    counts = store.table("stream_site_violations", ["tenant_id", "hour_start"])
-    counted = store.table("counted_punches", PUNCH_KEY, order_by=["hour_start"])
+    hour = ["tenant_id", "hour_start"]
+    counts = store.table("stream_site_violations", hour, dated_by="hour_start")
+    counted = store.table("counted_punches", PUNCH_KEY, dated_by="hour_start")
     restricted = materialize(assigned_sites(employees, sites).where("restricted"))
     measures = [
         *(F.expr(f"count_if(verdict = '{name}') AS {name}") for name in _RESTRICTED_VERDICTS),
         F.expr("count(DISTINCT if(allowed, NULL, employee_id)) AS offenders"),
     ]
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
         verdicts = (
             site_geofence(batch, restricted)
             .where("verdict != 'unrestricted'")
             .withColumn("hour_start", utc_hour("ts"))
             .select(*PUNCH_KEY, "employee_id", "hour_start", "verdict", "allowed")
         )
-        recount(counts, counted, verdicts, "hour_start", measures)
+        recount(counts, counted, verdicts, measures)
 
-    return start(punches.drop("received_at"), counts, apply_batch, every)
+    return start(punches.drop("received_at"), store, counts, apply_batch, every)
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one side has; those of the old side are flagged ``removed``."""
+    return (
+        old.withColumn("side", F.lit(-1))
+        .unionByName(new.withColumn("side", F.lit(1)))
+        .groupBy(*new.columns)
+        .agg(F.sum("side").alias("side"))
+        .where("side != 0")
+        .selectExpr(*new.columns, "side < 0 AS removed")
+    )

@@ -34,10 +34,10 @@ def stream_ticket_replays(
     attempts: DataFrame, tenants: DataFrame, store: Store, every: str | None = None
 ) -> StreamJob:
     """Keep a table that labels every attempt accepted, replay or rejected."""
-    outcomes = store.table("stream_ticket_replays", ATTEMPT_KEY, order_by=["micros"])
+    outcomes = store.table("stream_ticket_replays", ATTEMPT_KEY, order_by=["micros"], dated_by="ts")
     live = store.table("live_tickets", TICKET_KEY)
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
         audited = materialize(
             audit_tickets(batch, tenants).selectExpr(
                 *ATTEMPT_KEY,
@@ -58,10 +58,11 @@ def stream_ticket_replays(
             accepted.selectExpr(*ATTEMPT_KEY, "'accepted' AS outcome"), ATTEMPT_KEY, "left"
         ).fillna({"outcome": "replay"})
         rejected = audited.where("reason IS NOT NULL").withColumn("outcome", F.lit("rejected"))
-        outcomes.merge(rejected.unionByName(labelled, allowMissingColumns=True))
+        decided = rejected.unionByName(labelled, allowMissingColumns=True)
+        outcomes.merge(decided.withColumn("ts", F.timestamp_micros("micros")))
         _remember(live, accepted, newest)
 
-    return start(attempts, outcomes, apply_batch, every)
+    return start(attempts, store, outcomes, apply_batch, every)
 
 
 def _earlier_uses(uses: DataFrame, live: DataFrame, outcomes: Table, newest: int) -> DataFrame:
@@ -79,7 +80,10 @@ def _earlier_uses(uses: DataFrame, live: DataFrame, outcomes: Table, newest: int
         return remembered.select(*_USE)
 
     recent = f"jti IS NOT NULL AND micros >= {since - _MEMORY_MICROS}"
-    history = outcomes.read(only=lambda stored: stored.where(recent))
+    late_times = late.selectExpr("timestamp_micros(earliest) AS ts")
+    first = min(outcomes.partitions_of(late_times, before=LEDGER_RETENTION))
+    weeks = {partition for partition in outcomes.partitions() if partition >= first}
+    history = outcomes.read(lambda stored: stored.where(recent), weeks)
     reopened = salted_join(history, late, TICKET_KEY, ["attempt_id"]).where(
         "micros >= earliest OR outcome = 'accepted'"
     )

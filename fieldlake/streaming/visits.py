@@ -18,8 +18,9 @@ from fieldlake.operators.order_claims import (
     back_claims,
     claims_and_orders,
 )
+from fieldlake.sources.narrowing import matching
 from fieldlake.sources.scratch import materialize
-from fieldlake.sources.tables import Store, matching, spanned_by
+from fieldlake.sources.tables import Store
 from fieldlake.streaming.runner import StreamJob, recount, start, store_facts
 
 
@@ -27,19 +28,18 @@ def stream_visit_geofence(
     visits: DataFrame, partners: DataFrame, store: Store, every: str | None = None
 ) -> StreamJob:
     """Score arriving visits against the customers as they stand, and store each visit once."""
-    table = store.table("stream_visit_geofence", VISIT_KEY, order_by=["received_at"])
+    table = store.table("stream_visit_geofence", VISIT_KEY, dated_by="received_at")
     scored = _scored(visits, partners).select(*VISIT_KEY, *SCORES, "received_at")
-    return start(
-        scored, table, lambda batch: store_facts(table, batch.distinct(), "received_at"), every
-    )
+    return start(scored, store, table, lambda batch, _: store_facts(table, batch.distinct()), every)
 
 
 def stream_visit_compliance(
     visits: DataFrame, partners: DataFrame, store: Store, every: str | None = None
 ) -> StreamJob:
     """Keep on-site and off-site counts per salesperson and UTC day of check-in."""
-    counts = store.table("stream_visit_compliance", ["tenant_id", SALESPERSON, "visit_date"])
-    counted = store.table("counted_visits", VISIT_KEY, order_by=["visit_date"])
+    group = ["tenant_id", SALESPERSON, "visit_date"]
+    counts = store.table("stream_visit_compliance", group, dated_by="visit_date")
+    counted = store.table("counted_visits", VISIT_KEY, dated_by="visit_date")
     verdicts = _scored(visits, partners).select(
         *VISIT_KEY, SALESPERSON, utc_date("check_in").alias("visit_date"), "within_geofence"
     )
@@ -48,10 +48,10 @@ def stream_visit_compliance(
         F.expr("count_if(NOT within_geofence) AS off_site"),
     ]
 
-    def apply_batch(batch: DataFrame) -> None:
-        recount(counts, counted, batch.distinct(), "visit_date", measures)
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        recount(counts, counted, batch.distinct(), measures)
 
-    return start(verdicts, counts, apply_batch, every)
+    return start(verdicts, store, counts, apply_batch, every)
 
 
 def stream_order_claims(
@@ -63,22 +63,20 @@ def stream_order_claims(
 ) -> StreamJob:
     """Match claims and orders from two streams, whichever arrives first and however late."""
     results = store.table("stream_order_claim_check", VISIT_KEY)
-    entries = store.table("claims_and_orders", ENTRY_KEY, order_by=["ts"])
-    window_micros = window // timedelta(microseconds=1)
+    entries = store.table("claims_and_orders", ENTRY_KEY, dated_by="ts")
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
         batch = materialize(batch.distinct())
+        entries.insert_new(batch, only=matching(batch, ENTRY_KEY))
         # New orders can back claims up to a window earlier, whose windows reach as far later.
-        open_claims = spanned_by(batch, "ts", before=window_micros)
-        context = spanned_by(batch, "ts", before=window_micros, after=window_micros)
-        entries.insert_new(batch, only=matching(batch, ENTRY_KEY, context))
-        nearby = entries.read(only=context)
-        relevant = nearby.where("is_order").unionByName(open_claims(nearby.where("NOT is_order")))
+        claims = entries.read(within=entries.partitions_of(batch, window)).where("NOT is_order")
+        orders = entries.read(within=entries.partitions_of(claims, after=window)).where("is_order")
+        relevant = claims.unionByName(orders)
         deals = batch.select(*DEAL_KEY).distinct().select(F.struct(*DEAL_KEY).alias("deal"))
         touched = relevant.join(deals, F.struct(*DEAL_KEY) == F.col("deal"), "left_semi")
         results.merge(back_claims(materialize(touched), window))
 
-    return start(claims_and_orders(visits, documents), results, apply_batch, every)
+    return start(claims_and_orders(visits, documents), store, results, apply_batch, every)
 
 
 def _scored(visits: DataFrame, partners: DataFrame) -> DataFrame:

@@ -109,6 +109,10 @@ class Generator:
             for number in (*range(1, 30), BIG_ID)
         ]
         tables["webhook_deliveries"] = [{"delivery_id": n, **self._delivery()} for n in range(400)]
+        tables["change_receipts"] = [
+            {"tenant_id": change["tenant_id"], "seq": change["seq"], "received_at": self._time()}
+            for change in self.random.choices(tables["record_changes"], k=3_000)
+        ]
         return tables
 
     def _pick(self, *values):

@@ -6,10 +6,11 @@ from uuid import uuid4
 
 from fieldlake.operators import catalog, changesets, notifications
 from fieldlake.operators.feed import diff_snapshots, enabled_changes
-from fieldlake.operators.outbox import EVENT_KEY, dedupe_notifications, sign_bodies
-from fieldlake.operators.publishing import dispatch_outbox
+from fieldlake.operators.outbox import dedupe_notifications, sign_bodies
+from fieldlake.operators.publishing import dispatch_log, dispatch_outbox
 from fieldlake.operators.webhooks import audit_deliveries
 from fieldlake.plans import outbox, retail, webhooks
+from fieldlake.plans.notifications import payment_invoice_refs
 from fieldlake.sources.tables import Store
 from tests.helpers import START, at, frame, rows_of, signature_of, write_inputs
 
@@ -118,19 +119,32 @@ def test_which_changes_report_which_catalog_records(spark):
         dict(model="res.partner", written_fields=["name"], is_service_man=True),
         dict(model="res.partner", written_fields=["is_service_man"], is_service_man=False),
     )
-    columns = ("seq", "model", "record_id")
-    assert rows_of(catalog.catalog_changes(changes), *columns) == [(2, "pos.category", 1)]
-    assert rows_of(catalog.contractor_changes(changes), *columns) == [(7, "res.partner", 1)]
-    rules = catalog.pricelist_rule_changes(changes)
-    assert rows_of(rules, *columns) == [(4, "product.pricelist", 2)]
+    expected = [(2, "pos.category", 1), (7, "res.partner", 1), (4, "product.pricelist", 2)]
+    for rule, report in zip(catalog.REPORT_RULES, expected, strict=True):
+        reports = catalog.catalog_reports(changes, [rule])
+        assert rows_of(reports, "seq", "model", "record_id") == [report]
 
 
 def test_a_pricelist_is_stale_from_losing_a_rule_until_its_next_report(spark):
-    moves = [dict(model="product.pricelist.item", pricelist_id=n) for n in (1, 2, 3)]
-    changes = feed(spark, *moves, dict(model="product.pricelist", record_id=2))
+    moves = [dict(model="product.pricelist.item", pricelist_id=n, txn_id=n) for n in (1, 2, 3)]
+    changes = feed(spark, *moves, dict(model="product.pricelist", record_id=2, txn_id=4))
     assert rows_of(catalog.stale_pricelists(changes)) == [("t1", 1, 2, 1)]
 
 
+def test_a_report_earlier_in_the_moves_own_transaction_clears_it(spark):
+    rule, pricelist = dict(model="product.pricelist.item"), dict(model="product.pricelist", txn_id=2)
+    changes = feed(spark, dict(rule, pricelist_id=1), pricelist, dict(rule, pricelist_id=2, txn_id=2))
+    assert catalog.stale_pricelists(changes).isEmpty()
+
+
+def test_every_payment_gets_its_invoice_names_even_if_there_are_none(spark, tmp_path):
+    lists = [None, [], [9], [1], [2, 1, 2]]
+    documents = [dict(kind="payment", doc_id=n, invoice_ids=ids) for n, ids in enumerate(lists)]
+    documents += [dict(kind="invoice", doc_id=1, name=""), dict(kind="invoice", doc_id=2, name="B")]
+    names = payment_invoice_refs(spark, write_inputs(tmp_path, trade_documents=documents))
+    assert rows_of(names, "doc_id", "invoice_names") == list(enumerate(["", "", "", "", "B"]))
+
+
 def test_a_bulk_update_is_one_event_with_ids_in_numeric_order(spark):
     ids = [10, 9, 10, 2**40, *range(100, 200_000, 997)]
     changes = feed(
@@ -141,7 +155,7 @@ def test_a_bulk_update_is_one_event_with_ids_in_numeric_order(spark):
     )
     models = {"product.pricelist": [2], "product.template": sorted(set(ids))}
     body = {"tenant_id": "t1", "event": "catalog.changed", "models": models}
-    found = rows_of(changesets.catalog_changesets(changes), "seq", "body")
+    found = rows_of(changesets.build_changesets(changesets.catalog_touches(changes)), "seq", "body")
     assert found == [(1, json.dumps(body, separators=(",", ":")))]
 
 
@@ -149,11 +163,12 @@ def test_a_stock_move_reports_both_warehouses_but_a_swap_only_the_new_product(sp
     before = dict(old_location_id=2, old_product_id=2)
     row = dict(before, model="stock.quant", location_id=11, product_id=1)
     locations = [dict(location_id=n, usage="internal", warehouse_id=n) for n in (2, 11)]
-    events = changesets.stock_changesets(
+    touches = changesets.stock_touches(
         feed(spark, dict(row, written_fields=["location_id"]), dict(row, txn_id=2)),
         frame(spark, "stock_locations", *locations),
         frame(spark, "product_variants", *(dict(product_id=n, template_id=10 * n) for n in (1, 2))),
     )
+    events = changesets.build_changesets(touches)
     lists = [body.split('"warehouses":')[1] for _, body in rows_of(events, "txn_id", "body")]
     assert lists == ['{"2":[20],"11":[10]}}', '{"11":[10]}}']
 
@@ -196,8 +211,8 @@ def test_dispatch_sends_each_event_once_and_survives_failures(spark, tmp_path):
         return 500
 
     outbox.outbox_publish(spark, inputs, store.path, START)
-    log, tenants = store.table("outbox_dispatch", EVENT_KEY), frame(spark, "tenants", {})
-    dispatch_outbox(store.table("outbox_publish"), log, tenants, send, events_per_wave=2)
+    log, tenants = dispatch_log(store, "outbox_dispatch"), frame(spark, "tenants", {})
+    dispatch_outbox(store.table("outbox_publish"), log, tenants, send, events_per_chunk=1)
     restarted = outbox.outbox_dispatch(spark, inputs, store.path, send)
 
     assert rows_of(restarted, "status", "error") == [("failed", "refused")] + [("sent", None)] * 4
@@ -244,11 +259,16 @@ def test_refused_and_unusable_deliveries_are_quarantined_with_their_bodies(spark
 
 
 def test_a_body_sent_again_with_a_fresh_timestamp_is_suspect(spark, tmp_path):
-    arrivals = [("retried", 0), ("retried", 300), ("replayed", 0), ("replayed", 301)]
+    keyed, keyless = '{"msg_key":"hello","dedupe_key":"k"}', '{"event":"stock.changed"}'
+    arrivals = [("retried", 0), ("retried", 300), (keyed, 0), (keyed, 301)]
+    arrivals += [(keyless, 0), (keyless, 900)]
     log = [delivery(n, 0, body, at(seconds=s)) for n, (body, s) in enumerate(arrivals)]
     inputs = write_inputs(tmp_path, tenants=[{}], webhook_deliveries=log)
     suspects = webhooks.webhook_replay_suspects(spark, inputs)
-    assert rows_of(suspects) == [("t1", 2, 2, START, at(seconds=301))]
+    assert rows_of(suspects) == [
+        ("t1", "hello", True, 2, 2, START, at(seconds=301)),
+        ("t1", "stock.changed", False, 4, 2, START, at(seconds=900)),
+    ]
 
 
 def test_two_exports_give_the_changes_between_them(spark):

@@ -8,12 +8,13 @@ import pytest
 
 from fieldlake import cli
 from fieldlake.plans import attendance_sql, outbox_sql, sales_sql, visits_sql
+from fieldlake.plans.defaults import RUN_TIME
 from fieldlake.plans.nightly import nightly_run
 from fieldlake.plans.registry import JOBS
 from fieldlake.sources.readers import InputError
 from fieldlake.sources.tables import Store, Table
 from tests.awkward import PLACES
-from tests.helpers import assert_matches_sql, rows_of, write_inputs
+from tests.helpers import assert_matches_sql, rows_of, sql_table, write_inputs
 
 
 def test_a_restart_redoes_only_unfinished_jobs(spark, awkward_dir, tmp_path, monkeypatch):
@@ -26,12 +27,12 @@ def test_a_restart_redoes_only_unfinished_jobs(spark, awkward_dir, tmp_path, mon
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
         patch.setattr(Table, "_write", stop_inside_site_audit)
-        nightly_run(spark, awkward_dir, store.path)
+        nightly_run(spark, awkward_dir, store.path, RUN_TIME)
     finished = [job for (job,) in rows_of(store.table("run_manifest").read(), "job")]
     folders = [store.table(job).folders() for job in finished]
     assert finished and "punch_site_audit" not in finished
 
-    sizes = rows_of(nightly_run(spark, awkward_dir, store.path), "job", "row_count")
+    sizes = rows_of(nightly_run(spark, awkward_dir, store.path, RUN_TIME), "job", "row_count")
     assert len(sizes) == 10
     assert all(store.table(job).read().count() == size for job, size in sizes)
     assert [store.table(job).folders() for job in finished] == folders
@@ -42,7 +43,7 @@ def test_a_restart_redoes_only_unfinished_jobs(spark, awkward_dir, tmp_path, mon
         "employee_activity_counts": sales_sql.EMPLOYEE_ACTIVITY_COUNTS,
         "outbox_publish": outbox_sql.OUTBOX_PUBLISH,
     }.items():
-        stored = store.table(job).read().drop("ts", "latitude", "longitude")
+        stored = store.table(job).read().select(sql_table(awkward_dir, statement).column_names)
         assert_matches_sql(stored, awkward_dir, statement)
 
     written = "".join(str(pq.read_table(f).to_pylist()) for f in tmp_path.rglob("*.parquet"))
@@ -52,10 +53,10 @@ def test_a_restart_redoes_only_unfinished_jobs(spark, awkward_dir, tmp_path, mon
 
 def test_a_chosen_job_brings_along_the_one_it_builds_on(spark, tmp_path):
     inputs = write_inputs(tmp_path)
-    sizes = nightly_run(spark, inputs, only=["visit_compliance_report"])
+    sizes = nightly_run(spark, inputs, None, RUN_TIME, only=["visit_compliance_report"])
     assert rows_of(sizes) == [("visit_compliance_report", 0, 0), ("visit_geofence_scoring", 0, 0)]
     with pytest.raises(ValueError, match="no_such_job"):
-        nightly_run(spark, inputs, only=["no_such_job"])
+        nightly_run(spark, inputs, None, RUN_TIME, only=["no_such_job"])
 
 
 def test_bad_inputs_are_reported_before_anything_is_written(spark, tmp_path):
@@ -63,9 +64,9 @@ def test_bad_inputs_are_reported_before_anything_is_written(spark, tmp_path):
     wrong = pa.table({"product_id": ["1"], "tenant_id": ["t"]})
     pq.write_table(wrong, Path(inputs, "product_variants.parquet", "part-0000.parquet"))
     with pytest.raises(InputError, match="product_id is string.*template_id is missing"):
-        nightly_run(spark, inputs, tmp_path / "out")
+        nightly_run(spark, inputs, tmp_path / "out", RUN_TIME)
     with pytest.raises(InputError, match="visits cannot be read"):
-        nightly_run(spark, tmp_path / "nowhere", tmp_path / "out")
+        nightly_run(spark, tmp_path / "nowhere", tmp_path / "out", RUN_TIME)
     assert not (tmp_path / "out").exists()
 
 

@@ -2,18 +2,25 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from fieldlake.plans import streams, streams_sql
 from fieldlake.plans.outbox_sql import OUTBOX_BUILD
-from fieldlake.sources.readers import read_changes, read_stream, read_table, read_tables, table_path
+from fieldlake.sources.readers import InputError, read_changes, read_stream, read_table, table_path
 from fieldlake.sources.tables import Store, Table
-from fieldlake.streaming.events import stream_changesets
+from fieldlake.streaming.events import (
+    stream_changesets,
+    stream_delivery_health,
+    stream_notifications,
+)
 from fieldlake.streaming.visits import stream_visit_geofence
 from tests.awkward import ACCOUNTS
 from tests.helpers import (
+    arrow_table,
     assert_matches_sql,
     at,
     land,
@@ -118,9 +125,9 @@ def test_expired_tickets_leave_the_live_state_but_late_attempts_still_count(spar
 def test_a_running_stream_completes_an_event_when_more_changes_land(spark, tmp_path):
     folder, change = tmp_path / "in", dict(model="account.tax")
     inputs = write_inputs(folder, tenants=[{}], record_changes=[dict(change, seq=5, record_id=10)])
-    lookups = read_tables(spark, inputs, "tenants", "stock_locations", "product_variants")
+    lookup = partial(read_table, spark, inputs)
     changes, store = read_changes(spark, inputs, streaming=True), Store(spark, tmp_path / "out")
-    job = stream_changesets(changes, *lookups, store, every="100 milliseconds")
+    job = stream_changesets(changes, lookup, store, every="100 milliseconds")
     try:
         job.query.processAllAvailable()
         land(folder, "record_changes", [dict(change, seq=2, record_id=9)])
@@ -131,17 +138,42 @@ def test_a_running_stream_completes_an_event_when_more_changes_land(spark, tmp_p
     assert rows_of(job.table.read(), "seq", "body", "signature") == [(2, body, signature_of(body))]
 
 
-def test_a_lateness_limit_ignores_deliveries_for_freed_windows(spark, tmp_path):
-    folder, output = tmp_path / "in", tmp_path / "out"
-    newest = [dict(delivery_id=1, received_at=at(days=30))]
-    inputs = write_inputs(folder, webhook_deliveries=newest)
-    streams.stream_delivery_health(spark, inputs, output, lateness="7 days")
-
-    late = [dict(delivery_id=day, received_at=at(days=day)) for day in (2, 29)]
-    land(folder, "webhook_deliveries", late)
-    health = streams.stream_delivery_health(spark, inputs, output, lateness="7 days")
-    days = {start.date() for (start,) in rows_of(health, "window_start")}
-    assert days == {at(days=29).date(), at(days=30).date()}
+def test_delivery_health_counts_late_rows_and_keeps_no_state(spark, tmp_path):
+    folder, store = tmp_path / "in", Store(spark, tmp_path / "out")
+    inputs = write_inputs(folder)
+    for number, day in enumerate((2, 400, 2)):
+        land(folder, "webhook_deliveries", [dict(delivery_id=number, received_at=at(days=day))])
+    log = read_stream(spark, table_path(inputs, "webhook_deliveries"), "webhook_deliveries", 1)
+    job = stream_delivery_health(log, read_table(spark, inputs, "tenants"), store)
+    assert [n for _, n in rows_of(job.result(), "window_start", "deliveries")] == [2] * 4 + [1] * 4
+    assert not any(progress.stateOperators for progress in job.query.recentProgress)
+
+
+def test_a_single_file_that_has_grown_is_refused(spark, tmp_path):
+    path, output = table_path(tmp_path, "punches"), tmp_path / "out"
+    punches = [dict(punch_id=n, employee_id=1) for n in range(4)]
+    pq.write_table(arrow_table("punches", punches[:2]), path)
+    for _ in range(2):
+        assert streams.stream_attendances(spark, tmp_path, output).count() == 1
+    pq.write_table(arrow_table("punches", punches), path)
+    with pytest.raises(InputError, match="has changed"):
+        streams.stream_attendances(spark, tmp_path, output)
+
+
+def test_a_payment_made_after_the_stream_started_is_announced(spark, tmp_path):
+    folder, store = tmp_path / "in", Store(spark, tmp_path / "out")
+    inputs = write_inputs(folder, tenants=[{}])
+    changes, lookup = read_changes(spark, inputs, streaming=True), partial(read_table, spark, inputs)
+    job = stream_notifications(changes, lookup, store, every="100 milliseconds")
+    payment = dict(kind="payment", payment_type="inbound", partner_type="customer", partner_id=5)
+    try:
+        job.query.processAllAvailable()
+        land(folder, "trade_documents", [dict(payment, doc_id=7)])
+        land(folder, "record_changes", [dict(seq=1, model="account.payment", op="post", record_id=7)])
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert rows_of(job.table.read(), "dedupe_key") == [("payment.received:7",)]
 
 
 def test_an_empty_batch_does_no_harm(spark, tmp_path):

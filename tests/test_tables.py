@@ -1,5 +1,8 @@
 """Stored tables and scratch space."""
 
+import re
+import shutil
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,9 +10,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from fieldlake.sources.intake import new_rows
+from fieldlake.sources.narrowing import id_ranges
 from fieldlake.sources.scratch import materialize, scratch_scope, shared_dir
-from fieldlake.sources.tables import Table, spanned_by
-from tests.helpers import at, rows_of
+from fieldlake.sources.tables import Store, Table
+from tests.helpers import at, land, rows_of
 
 
 @pytest.fixture
@@ -46,12 +51,70 @@ def test_merges_update_delete_and_revive_rows_including_null_keys(spark, table):
     assert rows_of(before) == [(None, "n"), (1, "a"), (2, "b"), (3, "c")]
 
 
-def test_a_table_with_many_loads_compacts_itself(spark, table, monkeypatch):
-    monkeypatch.setattr("fieldlake.sources.tables.MAX_LOADS", 2)
-    for number in range(4):
+def test_writes_never_compact_but_the_store_does_when_asked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fieldlake.sources.tables.CROWDED_LOADS", 3)
+    store = Store(spark, tmp_path)
+    busy, quiet = store.table("busy", ["id"]), store.table("quiet", ["id"])
+    for number, table in enumerate([busy] * 4 + [quiet] * 2):
         table.merge(pairs(spark, (number % 3, str(number))))
-    assert len(table.folders()) == 2
-    assert rows_of(table.read()) == [(0, "3"), (1, "1"), (2, "2")]
+    assert len(busy.folders()) == 4
+    store.compact_crowded()
+    assert (len(busy.folders()), len(quiet.folders())) == (1, 2)
+    assert rows_of(busy.read()) == [(0, "3"), (1, "1"), (2, "2")]
+
+
+def test_a_write_during_a_compaction_is_not_lost(spark, table, monkeypatch):
+    table.replace(pairs(spark, (1, "a"))).merge(pairs(spark, (2, "b")))
+    compacting, write = Table(spark, table.path), Table._write
+
+    def write_late(*arguments, **options):
+        table.merge(pairs(spark, (1, "meanwhile")))
+        return write(compacting, *arguments, **options)
+
+    monkeypatch.setattr(compacting, "_write", write_late)
+    assert rows_of(compacting.compact().read()) == [(1, "meanwhile"), (2, "b")]
+
+
+@pytest.fixture
+def dated(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "dated"), ["id"], dated_by="ts")
+    return table.replace(on_days(spark, 0, 1, 7, 8, 14, 21, None))
+
+
+def on_days(spark, *days):
+    rows = [(-1 if day is None else day, None if day is None else at(days=day)) for day in days]
+    return spark.createDataFrame(rows, "id bigint, ts timestamp")
+
+
+def weeks_in(paths):
+    return sorted({re.search(r"_from=\d+-([\d-]+)", path)[1] for path in paths})
+
+
+def test_a_lookup_opens_only_the_partitions_of_its_batch(spark, dated):
+    batch = on_days(spark, 1, 2, 21, None)
+    unseen = dated.unseen(batch)
+    assert rows_of(unseen, "id") == [(2,)]
+    assert weeks_in(unseen.inputFiles()) == ["03-03", "03-24", "12-31"]
+    nearby = dated.partitions_of(on_days(spark, 7), before=timedelta(hours=1))
+    assert weeks_in(dated.read(within=nearby).inputFiles()) == ["03-03", "03-10"]
+
+
+def test_compaction_rewrites_only_the_partitions_that_were_written_again(spark, dated):
+    untouched = [folder for folder in dated.folders() if weeks_in([folder]) != ["03-10"]]
+    changes = on_days(spark, 7, 8, 9).selectExpr("*", "id < 9 AS gone")
+    Table(spark, dated.merge(changes, delete_flag="gone").path).compact()
+    assert dated.folders()[:-1] == untouched
+    assert rows_of(dated.read(), "id") == [(-1,), (0,), (1,), (9,), (14,), (21,)]
+
+
+def test_expiry_frees_whole_partitions_and_rewrites_only_the_last(dated):
+    later = dated.folders()[2:]
+    dated.expire(at(days=8))
+    assert weeks_in(dated.superseded()) == ["03-03", "03-10"]
+    assert dated.folders()[:-1] == later
+    for folder in dated.expire(at(days=8)).superseded():
+        shutil.rmtree(folder)
+    assert rows_of(dated.read(), "id") == [(-1,), (8,), (14,), (21,)]
 
 
 def test_an_empty_table_keeps_its_columns(spark, table):
@@ -72,12 +135,32 @@ def test_files_without_a_success_marker_are_ignored(spark, table):
     assert rows_of(table.merge(pairs(spark, (3, "c"))).read()) == [(1, "a"), (3, "c")]
 
 
-def test_a_span_is_inclusive_and_can_be_widened(spark):
-    stored = spark.createDataFrame([(n, at(seconds=n)) for n in range(6)], "n int, ts timestamp")
-    batch = stored.where("n IN (2, 3)")
-    assert rows_of(spanned_by(batch, "n")(stored), "n") == [(2,), (3,)]
-    assert rows_of(spanned_by(batch, "ts", before=1_000_000)(stored), "n") == [(1,), (2,), (3,)]
-    assert spanned_by(batch.limit(0), "ts")(stored).isEmpty()
+def test_id_ranges_are_inclusive_and_widen_when_there_are_too_many(spark, monkeypatch):
+    tenants = ["a", "it's \\ é"]
+    stored = spark.createDataFrame([(t, n) for t in tenants for n in range(6)], "t string, n long")
+    batch = stored.where("if(t = 'a', n IN (1, 3), n = 4)")
+    assert rows_of(id_ranges(batch, ["t"], "n")(stored), "n") == [(1,), (2,), (3,), (4,)]
+    assert id_ranges(batch.limit(0), ["t"], "n")(stored).isEmpty()
+    monkeypatch.setattr("fieldlake.sources.narrowing._MAX_RANGES", 1)
+    assert id_ranges(batch, ["t"], "n")(stored).count() == 8
+
+
+def test_a_job_gets_each_file_until_it_has_finished_with_it(spark, tmp_path):
+    folder, store = tmp_path / "in put%20", Store(spark, tmp_path / "out")
+
+    def take(**options):
+        with new_rows(store, "job", str(folder), "sites", **options) as rows:
+            return [site_id for (site_id,) in rows_of(rows, "site_id")]
+
+    land(folder, "sites", [{"site_id": 1}])
+    assert (take(), take()) == ([1], [])
+    land(folder, "sites", [{"site_id": 2}])
+    with pytest.raises(RuntimeError), new_rows(store, "job", str(folder), "sites"):
+        raise RuntimeError("stopped on purpose")
+    assert take() == [2]
+    with new_rows(store, "job", str(folder), "sites"):
+        land(folder, "sites", [{"site_id": 3}])
+    assert (take(), take(rescan=True), take()) == ([3], [1, 2, 3], [])
 
 
 def test_a_scope_removes_only_the_scratch_data_made_inside_it(spark):

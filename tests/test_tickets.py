@@ -5,9 +5,22 @@ import random
 from datetime import timedelta
 
 from fieldlake.operators.tickets import accepted_with_expiry, audit_tickets
-from fieldlake.plans import tickets
+from fieldlake.plans import tickets, tickets_sql
+from fieldlake.sources.tables import Store
 from tests.awkward import ACCOUNTS
-from tests.helpers import START, at, base64url, claims, frame, rows_of, token_of, use, write_inputs
+from tests.helpers import (
+    START,
+    assert_matches_sql,
+    at,
+    base64url,
+    claims,
+    frame,
+    land,
+    rows_of,
+    token_of,
+    use,
+    write_inputs,
+)
 
 NOW = int(START.timestamp())
 TENANTS = [{"accounts": ACCOUNTS}, {"tenant_id": "closed", "ticket_secret": ""}]
@@ -53,7 +66,7 @@ def test_every_reason_for_rejection(spark):
     assert len({verdict for _, verdict in cases}) == 18
 
 
-def test_later_runs_check_new_attempts_against_the_stored_ledger(spark, tmp_path):
+def test_an_earlier_use_that_arrives_late_takes_the_acceptance_over(spark, tmp_path):
     first = [use(1, uid=99), use(3, at(seconds=1)), use(3, at(seconds=1)), use(2, at(seconds=2))]
     later = [*first, use(4, at(seconds=-5)), use(5, jti="b")]
     for name, attempts in (("first", first), ("later", later)):
@@ -61,11 +74,38 @@ def test_later_runs_check_new_attempts_against_the_stored_ledger(spark, tmp_path
         outcomes = tickets.ticket_redemption(spark, inputs, tmp_path / "out")
     assert rows_of(outcomes, "attempt_id", "outcome", "accepted_attempt_id") == [
         (1, "rejected", None),
-        (2, "replay", 3),
-        (3, "accepted", 3),
-        (4, "replay", 3),
+        (2, "replay", 4),
+        (3, "replay", 4),
+        (4, "accepted", 4),
         (5, "accepted", 5),
     ]
+    ledger = Store(spark, tmp_path / "out").table("ticket_ledger").read()
+    assert rows_of(ledger, "jti", "create_date") == [("a", at(seconds=-5)), ("b", START)]
+
+
+def test_a_purged_ticket_stays_spent_and_its_entry_can_be_removed(spark, tmp_path):
+    folder, store = tmp_path / "in", Store(spark, tmp_path / "out")
+    inputs = write_inputs(folder, tenants=TENANTS, ticket_attempts=[use(1)])
+    assert tickets.ticket_ledger_retention(spark, inputs, store.path, at(days=8)).isEmpty()
+    assert store.table("ticket_ledger").folders() == []
+    assert len(store.table("ticket_ledger").superseded()) == 1
+
+    land(folder, "ticket_attempts", [use(2, at(days=9)), use(3, at(days=9), jti="b")])
+    ledger = tickets.ticket_ledger_retention(spark, inputs, store.path, at(days=9))
+    assert rows_of(ledger, "jti") == [("b",)]
+    outcomes = rows_of(tickets.ticket_redemption(spark, inputs, store.path), "attempt_id", "outcome")
+    assert outcomes == [(1, "accepted"), (2, "replay"), (3, "accepted")]
+
+
+def test_a_shuffled_log_in_parts_with_purges_between_ends_as_one_run(spark, awkward_tables, tmp_path):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    inputs = write_inputs(folder, tenants=awkward_tables["tenants"])
+    for part in range(3):
+        land(folder, "ticket_attempts", awkward_tables["ticket_attempts"][part::3])
+        ledger = tickets.ticket_ledger_retention(spark, inputs, output)
+    assert_matches_sql(ledger, inputs, tickets_sql.TICKET_LEDGER_RETENTION)
+    outcomes = tickets.ticket_redemption(spark, inputs, output)
+    assert_matches_sql(outcomes, inputs, tickets_sql.TICKET_REDEMPTION)
 
 
 def test_an_entry_exactly_a_week_old_survives_every_purge(spark, tmp_path):
