@@ -7,7 +7,7 @@ edges it holds before anything is shuffled. The graph shrinks geometrically with
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,25 +16,31 @@ from pyspark.sql import functions as F
 from fieldlake.functions.kernels import lowest_connected
 from fieldlake.sources.scratch import materialize
 
-_ARROW_BATCHES_PER_MERGE = 100
+EDGES_PER_TASK = 500_000
 
+_LEADER_SCHEMA = "rank bigint, node bigint, tenant_id string, component bigint"
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """From ``tenant_id, node, other`` edges to the ``component`` of each node with a neighbour.
 
-    A component is named after one of its nodes. Which one is open.
+    A component is named after one of its nodes. Which one is open. No task merges more than about
+    ``edges_per_task`` edges at once, and the graph is contracted until only that many are left.
     """
+    merge = partial(_merge_locally, limit=edges_per_task)
     contractions = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
-        half_renamed = with_component(edges, leaders, "node")
-        edges = _simplified(with_component(half_renamed, leaders, "other"))
-
-    components = edges.selectExpr("tenant_id", "node", "other AS component")
-    if contractions:
-        components = contractions.pop()
+    while edges.count() > edges_per_task:
+        # Nearby ids tend to be linked, so range partitions settle most components at once.
+        spread = edges.repartitionByRange(*edges.columns).sortWithinPartitions("tenant_id", "node")
+        lowest = F.min_by("component", "rank").alias("component")
+        proposals = merge(spread, seed=len(contractions))
+        contractions.append(materialize(proposals.groupBy("tenant_id", "node").agg(lowest)))
+        half_renamed = with_component(edges, contractions[-1], "node")
+        edges = _simplified(with_component(half_renamed, contractions[-1], "other"))
+
+    last_step = merge(edges.coalesce(1), seed=len(contractions))
+    components = materialize(last_step.select("tenant_id", "node", "component"))
     for leaders in reversed(contractions):
         components = materialize(with_component(leaders, components, "component"))
     return components
@@ -55,27 +61,30 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("node != other").selectExpr("tenant_id", *ordered).distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the lowest-ranked node that any single task finds it connected with."""
+def _merge_locally(edges: DataFrame, seed: int, limit: int) -> DataFrame:
+    """Map each node to the lowest-ranked node that ``limit`` edges at a time connect it with."""
 
-    def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def leaders(chunk: pd.DataFrame) -> pd.DataFrame:
         names = ["rank", "node", "tenant_id"]
-        while held := list(islice(batches, _ARROW_BATCHES_PER_MERGE)):
-            chunk = pd.concat(held)
-            far_ends = chunk[["other_rank", "other", "tenant_id"]].set_axis(names, axis=1)
-            ends = pd.concat([chunk[names], far_ends]).groupby(names, sort=True)
-            nodes = ends.size().index.to_frame(index=False)
-            leader = lowest_connected(len(nodes), *ends.ngroup().to_numpy().reshape(2, -1))
-            leading = nodes.iloc[leader].reset_index(drop=True)
-            yield nodes.assign(component=leading["node"], rank=leading["rank"])
-
-    # Nearby ids tend to be linked, so range partitions settle most components in the first step.
+        far_ends = chunk[["other_rank", "other", "tenant_id"]].set_axis(names, axis=1)
+        ends = pd.concat([chunk[names], far_ends]).groupby(names, sort=True)
+        nodes = ends.size().index.to_frame(index=False)
+        leader = lowest_connected(len(nodes), *ends.ngroup().to_numpy().reshape(2, -1))
+        leading = nodes.iloc[leader].reset_index(drop=True)
+        return nodes.assign(component=leading["node"], rank=leading["rank"])
+
+    def merge_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield leaders(pd.concat(held))
+                held = []
+        if held:
+            yield leaders(pd.concat(held))
+
     return (
-        edges.repartitionByRange("tenant_id", "node", "other")
-        .sortWithinPartitions("tenant_id", "node")
-        .withColumn("rank", F.xxhash64(F.lit(seed), "node"))
+        edges.withColumn("rank", F.xxhash64(F.lit(seed), "node"))
         .withColumn("other_rank", F.xxhash64(F.lit(seed), "other"))
-        .mapInPandas(merge_locally, "rank bigint, node bigint, tenant_id string, component bigint")
-        .groupBy("tenant_id", "node")
-        .agg(F.min_by("component", "rank").alias("component"))
+        .mapInPandas(merge_chunks, _LEADER_SCHEMA)
     )

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from fieldlake.operators.graph import connected_components
 from fieldlake.operators.hierarchy import team_totals
 from tests.helpers import configured, rows_of
@@ -11,7 +13,8 @@ EDGES = "tenant_id string, node bigint, other bigint"
 MEMBERS = "tenant_id string, employee_id bigint, parent_id bigint, visits bigint"
 
 
-def test_components_span_tasks_but_not_tenants(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 10_000])
+def test_components_span_tasks_but_not_tenants(spark, edges_per_task):
     draw = random.Random(2)
     chain = draw.sample(range(-(2**61), 2**61), 400)
     edges = [("chain", a, b) for a, b in zip(chain, chain[1:])]
@@ -26,7 +29,7 @@ def test_components_span_tasks_but_not_tenants(spark):
 
     found = defaultdict(set)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        components = connected_components(spark.createDataFrame(edges * 2, EDGES))
+        components = connected_components(spark.createDataFrame(edges * 2, EDGES), edges_per_task)
         for tenant, node, component in rows_of(components):
             found[tenant, component].add((tenant, node))
     assert set(map(frozenset, found.values())) == set(group_of.values())
