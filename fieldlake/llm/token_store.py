@@ -20,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldlake.llm.arrays import binary_array, bounds_of, records
+from fieldlake.llm.arrays import binary_array, bounds_of, flat_values, records
 from fieldlake.llm.frames import doc_id, valid_text
 from fieldlake.llm.grammar import Grammar, compress
-from fieldlake.llm.tokens import ID_TYPE, shipped_encoding
+from fieldlake.llm.tokens import ENCODED_BYTES, ID_TYPE, shipped_encoding
 from fieldlake.llm.words import text_blocks
 
 _GRAMMAR_ARRAYS = ("left", "right", "lengths", "sequence")
@@ -55,22 +55,12 @@ def write_token_store(
 
     def compress_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for block in text_blocks(batches, shard_bytes):
-            ids, bounds = encode(block["text"])
-            grammar = compress(ids)
-            shard = {
-                "part": [TaskContext.get().partitionId()],
-                "start_in_part": [written],
-                "n_tokens": [len(ids)],
-                "min_doc_id": [pc.min(block["doc_id"])],
-                "max_doc_id": [pc.max(block["doc_id"])],
-                "doc_ids": pa.ListArray.from_arrays([0, block.num_rows], block["doc_id"]),
-                "doc_tokens": [np.diff(bounds)],
-                "first_rule": [grammar.first_rule],
-            }
-            planes = {name: [_to_planes(getattr(grammar, name))] for name in _GRAMMAR_ARRAYS}
-            yield pa.record_batch(shard | planes)
-            written += len(ids)
+        for block in text_blocks(batches, max(ENCODED_BYTES, shard_bytes)):
+            encoded = block.append_column("ids", binary_array(*encode(block["text"])))
+            for shard in text_blocks([encoded], shard_bytes):
+                ids, bounds = flat_values(shard["ids"], ID_TYPE)
+                yield _shard_row(shard["doc_id"], ids, bounds, written)
+                written += len(ids)
 
     order = (F.col("doc_id"), F.xxhash64("text"))
     texts = documents.select(doc_id(), "text").repartitionByRange(*order)
@@ -118,7 +108,8 @@ def read_documents(
 
 def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
     """Return the stored ids from position ``start`` up to ``end`` as ``start, ids`` per shard."""
-    parts = _read_parts(spark, path).where(f"part_start < {end:d} AND part_start + size > {start:d}")
+    overlapping = f"part_start < {end:d} AND part_start + size > {start:d}"
+    parts = _read_parts(spark, path).where(overlapping)
     first_part, last_part = parts.agg(F.min("part"), F.max("part")).first()
     shards = (
         _read_shards(spark, path)
@@ -137,6 +128,25 @@ def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> Da
     return shards.mapInArrow(decode_shards, "start bigint, ids binary")
 
 
+def _shard_row(
+    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, start: int
+) -> pa.RecordBatch:
+    grammar = compress(ids)
+    return pa.record_batch(
+        {
+            "part": [TaskContext.get().partitionId()],
+            "start_in_part": [start],
+            "n_tokens": [len(ids)],
+            "min_doc_id": [pc.min(doc_ids)],
+            "max_doc_id": [pc.max(doc_ids)],
+            "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+            "doc_tokens": [np.diff(bounds)],
+            "first_rule": [grammar.first_rule],
+            **{name: [_to_planes(getattr(grammar, name))] for name in _GRAMMAR_ARRAYS},
+        }
+    )
+
+
 def _read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SHARD_SCHEMA).parquet(f"{path}/shards")
 

@@ -7,7 +7,6 @@ cuts, joins and checksums without touching single ids.
 from __future__ import annotations
 
 import json
-import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -15,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -24,6 +24,8 @@ from fieldlake.llm.shipping import ship_library
 from fieldlake.llm.words import in_range, is_white_space, spaced_bytes, text_blocks
 
 ID_TYPE = np.dtype("<u4")
+# Texts are encoded this many bytes at a time. Within a block, each distinct word is looked up once.
+ENCODED_BYTES = 8 << 20
 
 Encoding = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -48,8 +50,7 @@ _SIMPLE_LETTERS_END = 0x530
 # No UTF-8 sequence that begins below this byte combines with the character before it.
 _FIRST_COMBINING_BYTE = 0xCC
 
-_CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 32
+_CACHE_BYTES = 48 << 20
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -61,7 +62,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     encode = shipped_encoding(documents.sparkSession, tokenizer_path, end_id)
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, ENCODED_BYTES):
             ids = binary_array(*encode(block["text"]))
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
 
@@ -99,10 +100,12 @@ class TextEncoder:
             and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
             and not any(token["normalized"] for token in steps["added_tokens"])
         )
-        self._known: dict[bytes, bytes] = {}
-        if self._by_word:
-            self._spelling = dict(self._letter_spellings())
-            self._is_simple = re.compile(f"[{''.join(map(chr, self._spelling))}]+").fullmatch
+        self._known = self._known_ids = pa.array([], pa.binary())
+        self._spelling = dict(self._letter_spellings()) if self._by_word else {}
+        # Whether two bytes end in a simple letter.
+        self._ends_letter = np.zeros((256, 256), bool)
+        for *lead, last in (chr(point).encode() for point in self._spelling):
+            self._ends_letter[lead or slice(None), last] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all the texts in one array, and its bounds."""
@@ -123,29 +126,44 @@ class TextEncoder:
         data = data | (capital.view(np.uint8) << 5)
         solid = ~is_white_space(data)
         opening = solid.copy()
-        opening[1:] &= ~solid[:-1] | (in_range(data[:-1], "a", "z") & (data[1:] < ord("A")))
+        opening[1:] &= ~solid[:-1]
+        # No token spans a letter and an ASCII digit or punctuation mark after it.
+        signs = np.flatnonzero(solid & (data < ord("A")))
+        opening[signs] |= self._ends_letter[data[signs - 2], data[signs - 1]]
         letters = data[solid]
         words = binary_array(letters, np.append(np.flatnonzero(opening[solid]), len(letters)))
 
         coded = words.dictionary_encode()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        recall, learn = self._known.get, self._learn
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([recall(word) or learn(word) for word in distinct], pa.binary())
-        ids, word_bounds = flat_values(encoded.take(coded.indices), ID_TYPE)
+        ids, word_bounds = flat_values(self._ids_of(coded.dictionary).take(coded.indices), ID_TYPE)
         return ids, word_bounds[np.searchsorted(np.flatnonzero(opening), bounds)]
 
-    def _learn(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self._is_simple(text):
-            tokens = self._model.tokenize(text.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        else:
-            ids = self._encode_whole(text)
-        if len(word) <= _CACHED_WORD_BYTES:
-            self._known[word] = ids
-        return ids
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Look distinct words up among those met before, and add the others."""
+        if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._known = self._known_ids = pa.array([], pa.binary())
+        found = pc.index_in(self._known, words)
+        entry = np.full(len(words), -1)
+        entry[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = words.filter(entry < 0)
+        entry[entry < 0] = len(self._known) + np.arange(len(new))
+        new_ids = self._encode_new(new.view(pa.string()))
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._known_ids.take(entry)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Hand words of simple letters straight to the model, and others to the whole tokenizer."""
+        simple = pc.match_substring_regex(words, f"^[{''.join(map(chr, self._spelling))}]+$")
+        spelled = " ".join(words.filter(simple).to_numpy(False)).translate(self._spelling).split()
+        ids, bounds = array("I"), [0]
+        for tokens in map(self._model.tokenize, spelled):
+            ids.fromlist([token.id for token in tokens])
+            bounds.append(len(ids))
+        others = map(self._encode_whole, words.filter(pc.invert(simple)).to_numpy(False))
+        direct = binary_array(np.array(ids, ID_TYPE), np.array(bounds))
+        simple_first = np.argsort(~simple.to_numpy(False), stable=True)
+        encoded = pa.concat_arrays([direct, pa.array(others, pa.binary())])
+        return encoded.take(np.argsort(simple_first))
 
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
