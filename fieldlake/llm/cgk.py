@@ -51,8 +51,9 @@ class PassageIndex:
     """Hash tables over passages of similar length.
 
     Embeddings are added until a ``target_recall`` share of trial copies is found, each with as many
-    random edits as its passage allows and by its own window alone. In a text, the neighbouring windows
-    give further chances. Copies with fewer edits are found more often, and unchanged ones always.
+    random edits as its passage allows and by its own window alone. In a text, the neighbouring
+    windows give further chances. Copies with fewer edits are found more often, and unchanged ones
+    always.
     """
 
     def __init__(

@@ -110,8 +110,8 @@ def mark_contamination(
     Texts are compared as lower-cased words and numbers, without punctuation. An item of n words is
     contained if at most ``max_edit_share * n`` inserted, deleted or replaced words turn it into a
     stretch of the text. Unchanged copies are always found, and copies with the most edits allowed
-    with a probability of about ``target_recall``. Each ``block_bytes`` of benchmark text are indexed
-    and broadcast on their own.
+    with a probability of about ``target_recall``. Each ``block_bytes`` of benchmark text are
+    indexed and broadcast on their own.
 
     Matches are sorted. Null and wordless texts or items match nothing, a repeated item counts once,
     and a null ``item_id`` is reported as null. Every row passes through with its other columns,

@@ -46,7 +46,7 @@ def carried(rows: DataFrame, *outputs: str) -> Column:
 def map_text(
     function: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
-    """Apply ``function`` to bounded blocks of the ``text`` column; other columns stay in the JVM."""
+    """Apply ``function`` to bounded blocks of ``text``. The other columns stay in the JVM."""
 
     def apply(texts: pa.Array) -> pa.Array:
         blocks = text_blocks([pa.record_batch({"text": texts})], block_bytes)

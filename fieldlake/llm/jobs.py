@@ -1,8 +1,8 @@
 """Each corpus operator applied, with production settings, to a folder of ``<table>.parquet``.
 
 The tables are ``documents`` (``doc_id, text, lang``), ``benchmark`` (``item_id, text``),
-``embeddings`` (``vec_id, embedding``) and ``pages`` (``page_id, url``). Where an operator's output is
-as large as the corpus, its job reports checksums, by which two runs can be compared.
+``embeddings`` (``vec_id, embedding``) and ``pages`` (``page_id, url``). Where an operator's output
+is as large as the corpus, its job reports checksums, by which two runs can be compared.
 """
 
 from __future__ import annotations
@@ -71,11 +71,16 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
     return train_language_model(documents.where(~is_held_out()))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Pack documents, and list each piece's place and the CRC-32 of its ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """Tokenize documents and cut them into pieces, each with its ids and their CRC-32."""
     pieces = cut_pieces(tokenize(documents, tokenizer_path(), END_OF_DOCUMENT))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
+def packing_manifest(documents: DataFrame) -> DataFrame:
+    """Pack documents, and list each piece's place without the ids themselves."""
+    return place_pieces(checksummed_pieces(documents).drop("ids"))
 
 
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -96,7 +101,9 @@ def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
     return identify_languages(texts, learn_languages(documents)).drop("text")
 
 
-def token_store_checksums(spark: SparkSession, input_dir: str, path: str | None = None) -> DataFrame:
+def token_store_checksums(
+    spark: SparkSession, input_dir: str, path: str | None = None
+) -> DataFrame:
     """Write the documents to a token store, and list what reading it back gives for each."""
     path = path or scratch_dir(spark, "tokens")
     documents = read_corpus_table(spark, input_dir, "documents")
@@ -114,7 +121,7 @@ def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeated_span_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of what is left."""
     cleaned = remove_repeated_spans(read_corpus_table(spark, input_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def shard_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -155,3 +162,17 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
         "matches.item_id AS item_ids",
         "array_min(matches.distance) AS edit_distance",
     )
+
+
+JOBS = (
+    url_verdicts,
+    language_predictions,
+    near_duplicate_components,
+    repeated_span_report,
+    benchmark_contamination,
+    pseudonymized_texts,
+    nearest_embeddings,
+    shard_assignment,
+    packed_pieces,
+    token_store_checksums,
+)

@@ -131,8 +131,15 @@ def identify_languages(
     return documents.select(row, prediction.alias("found")).select("row.*", "found.*")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """Keep, unchanged, the rows in which one known language holds ``min_score`` of the letters."""
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.4
+) -> DataFrame:
+    """Keep, unchanged, the rows in which one known language holds ``min_score`` of the letters.
+
+    A model without languages has nothing to judge by, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(documents.select(carried(documents), "text"), model)
     accepted = (F.size("spans") > 0) & (F.col("score") >= min_score)
     return identified.where(accepted).select("row.*")

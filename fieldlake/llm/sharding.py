@@ -1,9 +1,9 @@
 """Shuffles rows uniformly at random into shards whose sizes are exactly as equal as can be.
 
 The method is Gustedt's (2008). A communication matrix says how many rows each input partition sends
-to each shard; under a uniform permutation it is multivariate hypergeometric. Each partition permutes
-its rows and deals them out by its counts, the rows are exchanged once, and each shard permutes what
-it received. No step sorts the whole table, and no Python runs on the executors.
+to each shard; under a uniform permutation it is multivariate hypergeometric. Each partition
+permutes its rows and deals them out by its counts, the rows are exchanged once, and each shard
+permutes what it received. No step sorts the whole table, and no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fieldlake.llm.frames import carried, shuffle_partitions
 from fieldlake.sources.scratch import scratch_dir
 
-# The matrix is drawn on the driver and broadcast. Partitions are merged to keep it this small.
+# The matrix is drawn in one place and broadcast. Partitions are merged to keep it this small.
 MAX_MATRIX_CELLS = 1 << 20
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
@@ -32,9 +32,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """Add ``shard`` and ``slot``, both from 0 without gaps, to rows of any kind.
 
     Shard sizes differ by at most one, and every arrangement is equally likely. The same seed gives
-    the same one for equally partitioned input. Contents play no part: nulls, long texts and repeated
-    rows are dealt like any other. Columns named like the outputs are replaced. With fewer rows than
-    shards, the last shards stay empty.
+    the same one for equally partitioned input. Contents play no part: nulls, long texts and
+    repeated rows are dealt like any other. Columns named like the outputs are replaced. With fewer
+    rows than shards, the last shards stay empty.
     """
     if not 0 < shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must be from 1 to {MAX_MATRIX_CELLS}.")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from contextlib import closing
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -28,10 +29,7 @@ def ship_library(spark: SparkSession) -> None:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     file_system, path = hadoop_path(spark, f"{scratch_dir(spark, _PACKAGE.name)}.zip")
-    stream = file_system.create(path)
-    try:
+    with closing(file_system.create(path)) as stream:
         stream.write(content.getvalue())
-    finally:
-        stream.close()
     context.addPyFile(file_system.makeQualified(path).toString())
     _served_applications.add(context.applicationId)

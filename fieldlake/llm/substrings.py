@@ -42,9 +42,9 @@ def remove_repeated_spans(documents: DataFrame, window: int = 20, **kmer_options
     ``doc_id, n_words, n_removed``, the ``removed`` ranges of words, and as ``text`` the kept words
     joined by single spaces.
 
-    A null text has no words. A null id is the smallest, and different texts under one id are ordered
-    by a hash. Repeated rows are the same document: they get the same result and take nothing from
-    each other. Other columns are ignored.
+    A null text has no words. A null id is the smallest, and different texts under one id are
+    ordered by a hash. Repeated rows are the same document: they get the same result and take
+    nothing from each other. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("window must be at least 1.")
@@ -61,8 +61,9 @@ def remove_repeated_spans(documents: DataFrame, window: int = 20, **kmer_options
 def unitig_uses(walks: DataFrame) -> DataFrame:
     """Split walks into whole unitigs, keeping their columns ``doc, start, edge, edges``.
 
-    Node ``n`` lies between the edges ``n - 1`` and ``n``. The graph branches, or a text ends, exactly
-    at the nodes where some walk enters or leaves, so a unitig runs from one such node to the next.
+    Node ``n`` lies between the edges ``n - 1`` and ``n``. The graph branches, or a text ends,
+    exactly at the nodes where some walk enters or leaves, so a unitig runs from one such node to
+    the next.
     """
     size = _STRETCH_EDGES
     paths = walks.selectExpr(
@@ -86,7 +87,7 @@ def unitig_uses(walks: DataFrame) -> DataFrame:
     return (
         paths.join(entries, ["stretch", "entry"])
         .join(exits, ["stretch", "exit"])
-        .selectExpr("doc", "shift", "stretch", "explode(sequence(first_unitig, last_unitig)) unitig")
+        .withColumn("unitig", F.explode(F.sequence("first_unitig", "last_unitig")))
         .join(junctions, ["stretch", "unitig"])
         .selectExpr("doc", "node + shift AS start", "node AS edge", "edges")
     )

@@ -1,4 +1,4 @@
-"""Makes up a stand-in for an entity from a secret key, and writes it the way a mention is written."""
+"""Makes up a stand-in for an entity from a secret key, and writes it like the mention."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ class _KeyedChoice:
 
 
 def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """Return an entity's surrogate for the given attempt, in the same canonical form as ``value``."""
+    """Return an entity's surrogate for one attempt, in the canonical form of ``value``."""
     choose = _KeyedChoice(key, f"{kind}\0{attempt}\0{value}")
     growth = attempt // ATTEMPTS_PER_LENGTH
     extra = "".join(choose(string.digits) for _ in range(growth))

@@ -1,4 +1,4 @@
-"""Splits the texts of a task at white space, a bounded block at a time and with no loop per word."""
+"""Splits the texts of a task at white space, a block at a time and with no loop per word."""
 
 from __future__ import annotations
 

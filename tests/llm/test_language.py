@@ -66,8 +66,8 @@ def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
 
 def test_the_penalty_keeps_one_foreign_word_in_its_span_but_not_a_foreign_script(spark, model):
     german, russian = (f"{prose(9, 1)} {word} {prose(9, 2)}" for word in ("ber", "на"))
-    languages = [[span.lang for span in row.spans] for row in predict(spark, model, german, russian)]
-    assert languages == [["en"], ["en", "ru", "en"]]
+    found = predict(spark, model, german, russian)
+    assert [[span.lang for span in row.spans] for row in found] == [["en"], ["en", "ru", "en"]]
     assert len(predict(spark, model, german, switch_penalty=0.1)[0].spans) >= 3
 
 
@@ -96,6 +96,8 @@ def test_a_model_without_training_data_determines_nothing(spark):
     empty = train_language_model(documents(spark, []))
     assert [row.lang_pred for row in predict(spark, empty, "some words")] == ["und"]
     assert predict(spark, empty) == []
+    rows = documents(spark, enumerate(["words", "123", None]))
+    assert rows_of(keep_identified(rows, empty), "text") == [("words",)]
 
 
 def test_held_out_documents_teach_nothing(spark):

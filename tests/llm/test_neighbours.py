@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from fieldlake.llm.hnsw import NO_NODE, Hnsw
 from fieldlake.llm.jobs import nearest_embeddings, read_corpus_table
@@ -16,7 +15,8 @@ from tests.llm.corpus import with_clashes
 
 def vectors(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
 
 
 def plain_neighbours(rows, queries, k):

@@ -47,7 +47,8 @@ def run_stages(spark, docs, input_dir):
 
 
 def test_each_stage_takes_effect_and_the_run_packs_what_is_left(spark, tmp_path):
-    input_dir = write_tables(tmp_path, benchmark=BENCHMARK, documents=document_table(CLEAN + FLAWED))
+    corpus = document_table(CLEAN + FLAWED)
+    input_dir = write_tables(tmp_path, benchmark=BENCHMARK, documents=corpus)
     docs = documents(spark, CLEAN + FLAWED).withColumn("n_chars", F.length("text").cast("bigint"))
     *filtered, packed = run_stages(spark, docs, input_dir)
 

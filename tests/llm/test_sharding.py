@@ -36,7 +36,8 @@ def test_matrices_are_as_frequent_as_under_all_permutations():
         sent = Counter(zip(sources, order))
         expected[tuple(sent[source, shard] for source in range(3) for shard in range(3))] += 1
     random = np.random.default_rng(0)
-    drawn = Counter(tuple(sum(communication_matrix([3, 1, 2], 3, random), [])) for _ in range(7_200))
+    matrices = (communication_matrix([3, 1, 2], 3, random) for _ in range(7_200))
+    drawn = Counter(tuple(sum(matrix, [])) for matrix in matrices)
     assert drawn.keys() == expected.keys()
     assert all(abs(drawn[key] - 10 * n) < 4 * (10 * n) ** 0.5 for key, n in expected.items())
 
@@ -81,6 +82,6 @@ def test_the_job_handles_fewer_rows_than_shards(spark, tmp_path, texts):
     input_dir = write_tables(tmp_path, documents=document_table(enumerate(texts)))
     found = shard_assignment(spark, input_dir)
     encoded = [(text or "").encode() for text in texts]
-    expected = [(i, len(text) + 1, zlib.crc32(text), "rows", None) for i, text in enumerate(encoded)]
+    expected = [(i, len(raw) + 1, zlib.crc32(raw), "rows", None) for i, raw in enumerate(encoded)]
     assert rows_of(found.drop("shard", "slot")) == expected
     assert rows_of(found, "shard", "slot") == exact_places(len(texts), 8)

@@ -67,7 +67,9 @@ def test_a_tree_finds_exactly_the_values_within_the_radius(values, queries, radi
     assert sorted(found) == sorted(p for p in pairs if (queries[p[0]] ^ p[1]).bit_count() <= radius)
 
 
-@pytest.mark.parametrize(("radius", "limit", "join"), [(4, 10**9, "Broadcast"), (9, 0, "SortMerge")])
+@pytest.mark.parametrize(
+    ("radius", "limit", "join"), [(4, 10**9, "Broadcast"), (9, 0, "SortMerge")]
+)
 def test_links_have_the_components_of_all_pairs_even_in_crowded_shards(spark, radius, limit, join):
     draw, values = random.Random(radius), set()
     for size in (1, 1, 2, 5, 30, 30, 250):
@@ -84,7 +86,8 @@ def test_links_have_the_components_of_all_pairs_even_in_crowded_shards(spark, ra
 def test_groups_of_odd_rows_copies_and_chains(spark):
     texts = [*near_copies(60, 1), *[prose(50, 2)] * 80, prose(50, 2).upper(), *near_copies(5, 3)]
     rows = [*odd_rows(), *zip(range(500, 0, -1), texts)]
-    groups = near_duplicate_groups(with_clashes(documents(spark, rows), "fingerprint"), tree_size=16)
+    table = with_clashes(documents(spark, rows), "fingerprint")
+    groups = near_duplicate_groups(table, tree_size=16)
     found = Counter((i, value % 2**64, component) for i, value, component in groups.collect())
     assert found == plain_groups(rows)
 

@@ -64,7 +64,7 @@ def test_odd_rows_long_copies_and_a_passage_in_most_documents(spark):
 
 def test_walks_are_cut_exactly_where_another_enters_or_leaves(spark):
     walks = [("a", 0, 100, 10), ("b", 5, 100, 10), ("c", 2, 104, 3), ("d", 0, 500, 4)]
-    uses = unitig_uses(spark.createDataFrame(walks, "doc string, start long, edge long, edges long"))
+    uses = unitig_uses(spark.createDataFrame(walks, ["doc", "start", "edge", "edges"]))
     unitigs = defaultdict(list)
     for doc, start, edge, edges in rows_of(uses):
         unitigs[edge, edges].append((doc, start))

@@ -19,7 +19,8 @@ from fieldlake.llm.words import Words, text_blocks
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, id_bytes, library_ids, odd_rows, with_clashes
 
-PIECES = [*"aAzZsStJK'.,=<7 \n\x1f\x85\xa0éÉßİıΣςǅ×日😀\u0301\u030c\u0338\u212a", "'re", "<|endoftext|>"]
+PIECES = [*"aAzZsStJK'.,=<7 \n\x1f\x85\xa0éÉßİıΣςǅ×日😀\u0301\u030c\u0338\u212a"]
+PIECES += ["'re", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1)
 
 

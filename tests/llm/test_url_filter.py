@@ -15,7 +15,8 @@ ODD_URLS = [
     *("HTTP://WWW.Example.NET/en/x", "http://example.net/EN/", "http://example.net/en"),
     *("http://badexample.com/de/", "http://example.net:80/", "http://user@example.net./"),
     *("http://É.org/fr/é", "http://a.org?/fr/", "http://a.org/fr/#x?y", "http://a.net/\nline"),
-    *("/go?to=http://example.com/de/", "http://a.com/http://b.net/", "http://a.org/fr/" + "x" * 10**5),
+    *("/go?to=http://example.com/de/", "http://a.com/http://b.net/"),
+    "http://a.org/fr/" + "x" * 10**5,
 ]
 
 
