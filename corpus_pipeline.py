@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, all that its predecessor kept, and the folder of input tables. All but
-the last return the columns that they were given. Rows with nulls, repeated rows and empty tables are
-treated as the operator of each stage describes.
+the last return the columns that they were given. Rows with nulls, repeated rows and empty tables
+are treated as the operator of each stage describes.
 """
 
 from __future__ import annotations
@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 from fieldlake.llm import jobs
 from fieldlake.llm.decontamination import drop_contaminated
 from fieldlake.llm.frames import carried, materialize_and_release
-from fieldlake.llm.language import keep_identified
+from fieldlake.llm.language import keep_identified, train_language_model
+from fieldlake.llm.packing import place_pieces
 from fieldlake.llm.pii import pseudonymize
 from fieldlake.llm.simhash import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those in which no language of the labelled ones prevails.
-
-    Without any labelled text there is no language to accept, and nothing is kept.
-    """
-    return keep_identified(docs, jobs.learn_languages(docs))
+    """Drop texts without letters, and those in which no language of the labelled ones prevails."""
+    return keep_identified(docs, train_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +46,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts, and list where each piece lies in the sequences of 4,096 tokens."""
-    return jobs.packing_manifest(docs)
+    """Tokenize the texts, and return each piece's ids and its place in sequences of 4,096 tokens.
+
+    ``packing.build_sequences`` joins and pads them for a data loader.
+    """
+    return place_pieces(jobs.checksummed_pieces(docs))
 
 
 STAGES = [
