@@ -31,17 +31,20 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job, or compact one stored table."""
+    """Run one job and then compact what has become crowded, or compact one stored table."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     spark = spark or build_session(f"fieldlake {command}")
     if command == "compact":
         print("\n".join(Table(spark, options["table_dir"]).compact().superseded()))
-    elif "output_dir" in inspect.signature(JOBS[command]).parameters:
+        return
+    store = Store(spark, options["output_dir"])
+    if "output_dir" in inspect.signature(JOBS[command]).parameters:
         JOBS[command](spark, **options)
     else:
-        report = Store(spark, options.pop("output_dir")).table(command)
-        report.replace(JOBS[command](spark, **options))
+        del options["output_dir"]
+        store.table(command).replace(JOBS[command](spark, **options))
+    store.compact_crowded()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _add_parameters(command, job)
     compact = commands.add_parser(
-        "compact", help="Fold each partition of a stored table and print the folders no longer needed."
+        "compact", help="Fold a stored table's loads and print the folders no longer needed."
     )
     compact.add_argument("table_dir")
     return parser

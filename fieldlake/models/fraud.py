@@ -130,7 +130,7 @@ def score_fraud(
 
 
 def denials_by_score(scores: DataFrame, callbacks: DataFrame, bands: int) -> DataFrame:
-    """Per band of ``fraud_score``: its visits, the customers' clear replies, and how many denied."""
+    """Per band of ``fraud_score``: its visits, the clear replies, and how many denied."""
     replies = callbacks.where("reply IN ('confirmed', 'denied')").select(*VISIT_KEY, "reply")
     return (
         scores.join(replies, VISIT_KEY, "left")

@@ -1,8 +1,9 @@
 """Sales territories: spherical k-means for all tenants at once.
 
-Starting centres are drawn from all customers by k-means++ (Arthur and Vassilvitskii, 2007), one pass
-for each. Lloyd's steps then run as joins and sums, and each tenant drops out once its centres have
-settled. A step that does not settle a tenant lowers its cost by a fixed share, so all of them do.
+Starting centres are drawn from all customers by k-means++ (Arthur and Vassilvitskii, 2007), one
+pass for each. Lloyd's steps then run as joins and sums, and each tenant drops out once its centres
+have settled. A step that does not settle a tenant lowers its cost by a fixed share, so all of them
+do.
 """
 
 from __future__ import annotations

@@ -23,8 +23,8 @@ _COMMON_PATTERN_WEIGHT = 200
 def forecast_volume(changes: DataFrame, first_day: date, max_growth: float = 1.25) -> DataFrame:
     """For a week from ``first_day``: ``forecast``, four-week ``baseline`` and ``actual``.
 
-    Nothing from ``first_day`` on reaches the forecast. The trend may raise or lower the level by the
-    factor ``max_growth`` at most, so that one bulk import is not projected forwards.
+    Nothing from ``first_day`` on reaches the forecast. The trend may raise or lower the level by
+    the factor ``max_growth`` at most, so that one bulk import is not projected forwards.
     """
     history = materialize(_weekday_history(changes, first_day))
     common_shares, growth = _common_pattern(history)

@@ -74,10 +74,11 @@ def load_accounting(changes: DataFrame, tenants: DataFrame, stored: DataFrame) -
     A change that an earlier load had stored counts as a repeat.
     """
     enabled = enabled_tenants(tenants).selectExpr("tenant_id", "true AS enabled")
+    dropped = F.expr("if(committed AND enabled, NULL, seq) AS dropped")
     kept = stored.groupBy("tenant_id").agg(F.count("*").alias("kept"))
     return (
         changes.join(enabled, "tenant_id", "left")
-        .groupBy("tenant_id", "committed", F.expr("if(committed AND enabled, NULL, seq) AS dropped"))
+        .groupBy("tenant_id", "committed", dropped)
         .agg(F.count("*").alias("copies"))
         .groupBy("tenant_id")
         .agg(

@@ -30,8 +30,8 @@ def repair_flips(punches: DataFrame, shift_s: int = USUAL_SHIFT_S) -> DataFrame:
     """Divide each employee's punches into pairs of neighbours and lone ones, at the lowest cost.
 
     A pair costs its difference from ``shift_s``, and a lone punch costs ``shift_s``. On ties the
-    earlier punch is paired. ``repair`` says whether strict alternation agrees (kept) or not (flipped,
-    lone); a flipped pair names the last lone punch before it as its cause.
+    earlier punch is paired. ``repair`` says whether strict alternation agrees (kept) or not
+    (flipped, lone); a flipped pair names the last lone punch before it as its cause.
     """
     number = F.col("number")
     # Along a run of punches that would pair forwards, every second one has been taken already.
@@ -60,7 +60,7 @@ def repair_flips(punches: DataFrame, shift_s: int = USUAL_SHIFT_S) -> DataFrame:
 
 
 def _with_choice(punches: DataFrame, shift_s: int) -> DataFrame:
-    """Number the punches, and say of each whether it ``pairs`` with the next if it is still free."""
+    """Number the punches, and say whether each ``pairs`` with the next if it is still free."""
     ordered = scan_in_order(
         punches.select(*EMPLOYEE_KEY, "punch_id", "ts"),
         EMPLOYEE_KEY,
@@ -71,7 +71,8 @@ def _with_choice(punches: DataFrame, shift_s: int) -> DataFrame:
     )
     most = 2 * shift_s
     saving = most - F.abs(seconds_between("ts", "closing.ts") - shift_s)
-    steps = ordered.withColumns({"saving": saving, "sign": F.expr("1 - number % 2 * 2")}).selectExpr(
+    sign = F.expr("if(number % 2 = 0, 1L, -1L)")
+    steps = ordered.withColumns({"saving": saving, "sign": sign}).selectExpr(
         "*",
         "-number AS place",
         "sign * coalesce(saving, 0) AS step",

@@ -38,7 +38,8 @@ def redeem(audited: DataFrame, outcomes: Table, ledger: Table) -> None:
     withdrawn = ousted.selectExpr(*ATTEMPT_KEY, "ts AS create_date", "true AS removed")
     ledger.merge(_by_time(entered.unionByName(withdrawn, allowMissingColumns=True)), "removed")
 
-    overturned = earlier.join(ousted, TICKET_KEY, "left_semi").join(audited, ATTEMPT_KEY, "left_anti")
+    overturned = earlier.join(ousted, TICKET_KEY, "left_semi")
+    overturned = overturned.join(audited, ATTEMPT_KEY, "left_anti")
     outcomes.merge(_labelled(audited.unionByName(overturned, allowMissingColumns=True), first_uses))
 
 

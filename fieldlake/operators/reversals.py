@@ -1,9 +1,9 @@
 """Replays the edits of visits and customers, to find those that reversed an on-site verdict.
 
-A visit is a series of *versions* and a customer a series of *places*, each valid from the ``seq`` of
-the edit that made it. An edit of a visit is judged against the customers' places at that moment,
-which one timeline per customer supplies. A customer's move is judged against the versions that named
-the customer at that moment.
+A visit is a series of *versions* and a customer a series of *places*, each valid from the ``seq``
+of the edit that made it. An edit of a visit is judged against the customers' places at that moment,
+which one timeline per customer supplies. A customer's move is judged against the versions that
+named the customer at that moment.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from fieldlake.operators.geofence import (
     SCORING_INPUTS,
     VISIT_KEY,
 )
+from fieldlake.operators.grid import POINT
 from fieldlake.operators.normalization import (
     DEFAULT_GEOFENCE_RADIUS_M,
     distinct_visits,
@@ -31,7 +32,7 @@ from fieldlake.sources.scratch import materialize
 
 _EXPORTED = f"{-(2**63)}L AS seq"
 _AUTHORSHIP = ("seq", "model", "actor_uid", "commit_ts")
-_POINT = "struct({} AS latitude, {} AS longitude)"
+_PLACE = "struct({} AS latitude, {} AS longitude)"
 
 
 def verdict_reversals(visits: DataFrame, partners: DataFrame, changes: DataFrame) -> DataFrame:
@@ -62,10 +63,10 @@ def _visit_versions(visits: DataFrame, changes: DataFrame) -> DataFrame:
         *VISIT_KEY,
         _EXPORTED,
         "received_at",
-        f"{version.format(_POINT.format(*CHECK_IN_POINT), 'geofence_radius_m')} AS version",
+        f"{version.format(_PLACE.format(*CHECK_IN_POINT), 'geofence_radius_m')} AS version",
     )
     radius = f"coalesce(radius_m, {DEFAULT_GEOFENCE_RADIUS_M}D)"
-    written = version.format(_POINT.format("latitude", "longitude"), radius)
+    written = version.format(_PLACE.format(*POINT), radius)
     edited = round_coordinates(edits_of(changes, "field.visit")).selectExpr(
         "tenant_id",
         "record_id AS visit_id",
@@ -97,13 +98,13 @@ def _visit_versions(visits: DataFrame, changes: DataFrame) -> DataFrame:
 def _customer_places(partners: DataFrame, changes: DataFrame) -> DataFrame:
     """Each customer's ``place``, null once removed, wherever it differs from the ``left`` one."""
     exported = round_coordinates(partners).selectExpr(
-        *CUSTOMER_KEY, _EXPORTED, f"{_POINT.format(*CUSTOMER_POINT)} AS place"
+        *CUSTOMER_KEY, _EXPORTED, f"{_PLACE.format(*CUSTOMER_POINT)} AS place"
     )
     edited = round_coordinates(edits_of(changes, "res.partner")).selectExpr(
         "tenant_id",
         "record_id AS partner_id",
         *_AUTHORSHIP,
-        f"if(op = 'unlink', NULL, {_POINT.format('latitude', 'longitude')}) AS place",
+        f"if(op = 'unlink', NULL, {_PLACE.format(*POINT)}) AS place",
     )
     history = exported.unionByName(edited, allowMissingColumns=True)
     return (
@@ -144,7 +145,7 @@ def _customer_moves(versions: DataFrame, places: DataFrame) -> DataFrame:
 
 def _score(place: str) -> Column:
     """The distance and verdict of ``version`` with its customer at ``place``."""
-    points = [f"{at}.{axis}" for at in ("version.point", place) for axis in ("latitude", "longitude")]
+    points = [f"{point}.{axis}" for point in ("version.point", place) for axis in POINT]
     distance = F.when(has_fix(*points), haversine_m(*points)).otherwise(0.0)
     on_site = has_fix(*points) & within_radius(distance, "version.radius_m")
     return F.struct(distance.alias("distance_m"), on_site.alias("on_site"))

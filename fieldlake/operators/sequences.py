@@ -110,7 +110,8 @@ def scan_in_order(
     scanned = _measure(once(rows.where(~is_hot).repartition(*keys)), keys, order, measures)
     if not hot:
         return scanned
-    slices = 2 * math.ceil(math.sqrt(sum(hot.values()) / hot_key_rows(rows)))
+    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(math.ceil(sum(hot.values()) / hot_key_rows(rows)), most)
     # Spark finds even cuts by sampling. Writing them down keeps them fixed if an executor is lost.
     sliced = materialize(
         once(rows.where(is_hot))
@@ -121,12 +122,12 @@ def scan_in_order(
 
 
 def clamped_running_sum(rows: DataFrame, keys: Sequence[str], block_rows: int = 64) -> DataFrame:
-    """Add ``sum_before``: the running value that each row finds, per key and by ascending ``place``.
+    """Add ``sum_before``: the running value that each row finds, per key, by ascending ``place``.
 
-    The value starts at 0. Each row adds its ``step`` and then clamps it to ``low`` and ``high``. Any
-    run of such rows acts like a single one, so blocks of them are summarised, the summaries are summed
-    in the same way, and no task ever holds more than one block of a key. Places must be distinct
-    integers, and the fewer gaps they have, the fewer levels this takes.
+    The value starts at 0. Each row adds its ``step`` and then clamps it to ``low`` and ``high``.
+    Any run of such rows acts like a single one, so blocks of them are summarised, the summaries are
+    summed in the same way, and no task ever holds more than one block of a key. Places must be
+    distinct integers, and the fewer gaps they have, the fewer levels this takes.
     """
     rows = materialize(rows)
     first, last = rows.agg(F.min("place"), F.max("place")).first()

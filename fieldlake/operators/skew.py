@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.fieldlake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4_096
 
+_TYPICAL_ROW_BYTES = 256
+
 
 def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows above which one key is split over several tasks."""
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    """The rows above which one key is split; by default, what Spark aims to give a task."""
+    spark = rows.sparkSession
+    if configured := spark.conf.get(HOT_KEY_ROWS_SETTING, None):
+        return int(configured)
+    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return sizes.byteStringAsBytes(task_size) // _TYPICAL_ROW_BYTES + 1
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -107,8 +107,8 @@ def replay_suspects(audited: DataFrame, max_age_s: int = MAX_DELIVERY_AGE_S) ->
     Anyone who saw a request can send it again with a fresh timestamp, which is not signed. An
     authentic signature identifies its body, so the bodies themselves are not shuffled.
 
-    Only a body with a dedupe key is ``conclusive``. Catalog and stock bodies have none, and two honest
-    edits of one record give the same body.
+    Only a body with a dedupe key is ``conclusive``. Catalog and stock bodies have none, and two
+    honest edits of one record give the same body.
     """
     event_name = F.coalesce(json_text("document", "event"), json_text("document", "msg_key"))
     conclusive = json_text("document", "dedupe_key").isNotNull()

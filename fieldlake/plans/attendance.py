@@ -77,7 +77,8 @@ def attendance_sites(
         site_assignments(spark, input_dir),
         read_table(spark, input_dir, "sites"),
     )
-    return Store(spark, output_dir).table("attendance_sites", ATTENDANCE_KEY).replace(located).read()
+    table = Store(spark, output_dir).table("attendance_sites", ATTENDANCE_KEY)
+    return table.replace(located).read()
 
 
 def punch_site_audit(

@@ -45,9 +45,10 @@ def outbox_publish(
 ) -> DataFrame:
     """Add the events of the feed's new files to the stored outbox: signed, and each one only once.
 
-    Of the events with one dedupe key, the first is kept. Ids that arrive after their transaction was
-    published follow in a further event. ``rescan`` takes all files again and doubles nothing; use it
-    when payments, products or locations were delivered later than the changes that name them.
+    Of the events with one dedupe key, the first is kept. Ids that arrive after their transaction
+    was published follow in a further event. ``rescan`` takes all files again and doubles nothing;
+    use it when payments, products or locations were delivered later than the changes that name
+    them.
     """
     store, tenants = Store(spark, output_dir), read_table(spark, input_dir, "tenants")
     published = Outbox(store, "outbox_publish")
@@ -75,8 +76,9 @@ def changeset_supplements(
     published = Outbox(store, "changeset_supplements")
     with new_rows(store, "changeset_supplements", input_dir, "record_changes", rescan) as arrived:
         changes = outbox.eventful_changes(arrived, tenants)
-        touches = with_arrival_hour(all_touches(changes, *stock_lookups(spark, input_dir)), receipts)
-        for run in split_at(materialize(touches), "load_start", run_ends):
+        touches = all_touches(changes, *stock_lookups(spark, input_dir))
+        by_hour = materialize(with_arrival_hour(touches, receipts))
+        for run in split_at(by_hour, "load_start", run_ends):
             published.publish(tenants, touches=run, loads=("load_start",))
     return published.events.read().select(
         *CHANGESET_KEY, "supplement_no", "load_start", "seq", "pairs", "body", "signature"
@@ -93,9 +95,9 @@ def outbox_dispatch(
 ) -> DataFrame:
     """Hand each event stored in ``output_dir`` to ``send`` once, and log the outcomes.
 
-    ``source`` may name any job that stores signed events. A changeset that was repaired since it was
-    sent is sent again. With a ``clock``, events are stamped at sending instead of at publishing, so
-    that a long dispatch does not make them stale.
+    ``source`` may name any job that stores signed events. A changeset that was repaired since it
+    was sent is sent again. With a ``clock``, events are stamped at sending instead of at
+    publishing, so that a long dispatch does not make them stale.
     """
     store, tenants = Store(spark, output_dir), read_table(spark, input_dir, "tenants")
     log = dispatch_log(store, "outbox_dispatch")
@@ -124,6 +126,7 @@ def owed_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _events(spark: SparkSession, input_dir: str, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The notifications and the touches of enabled changes."""
-    details = payment_details(*read_tables(spark, input_dir, "trade_documents", "partners"), changes)
+    documents, partners = read_tables(spark, input_dir, "trade_documents", "partners")
+    details = payment_details(documents, partners, posted_in=changes)
     touches = all_touches(changes, *stock_lookups(spark, input_dir))
     return outbox.notification_events(changes, details), touches

@@ -122,6 +122,7 @@ def _store_changesets(
     store: Store, job: str, input_dir: str, touches: Callable[[DataFrame], DataFrame], rescan: bool
 ) -> DataFrame:
     tenants = read_table(store.spark, input_dir, "tenants")
-    with new_rows(store, job, input_dir, "record_changes", rescan) as changes:
-        events = Changesets(store, job).add(touches(feed.enabled_changes(changes, tenants)), tenants)
+    with new_rows(store, job, input_dir, "record_changes", rescan) as arrived:
+        changes = feed.enabled_changes(arrived, tenants)
+        events = Changesets(store, job).add(touches(changes), tenants)
     return events.read().select("tenant_id", "txn_id", "seq", "body", "signature")

@@ -43,8 +43,8 @@ def ticket_redemption(
 ) -> DataFrame:
     """Enforce single use: enter first uses in the stored ledger and label later ones as replays.
 
-    The outcomes are those of one run over the whole log, however it is split and ordered: an earlier
-    use that arrives late takes the acceptance over, and a purged ticket stays spent.
+    The outcomes are those of one run over the whole log, however it is split and ordered: an
+    earlier use that arrives late takes the acceptance over, and a purged ticket stays spent.
     """
     store = Store(spark, output_dir)
     outcomes = store.table("ticket_redemption", ATTEMPT_KEY, order_by=["outcome", *TICKET_KEY])
@@ -59,8 +59,8 @@ def ticket_ledger_retention(
 ) -> DataFrame:
     """Enter new first uses in the stored ledger, then purge the entries older than seven days.
 
-    The ledger has a partition per day, and only the day of the horizon is rewritten. The table lists
-    the expired folders as superseded, for the storage owner to remove.
+    The ledger has a partition per day, and only the day of the horizon is rewritten. The table
+    lists the expired folders as superseded, for the storage owner to remove.
     """
     store = Store(spark, output_dir)
     ticket_redemption(spark, input_dir, store.path)

@@ -29,7 +29,7 @@ from fieldlake.operators.normalization import distinct_visits
 from fieldlake.operators.reversals import verdict_reversals
 from fieldlake.operators.visit_reports import VisitSearch
 from fieldlake.plans.defaults import AS_OF
-from fieldlake.sources.intake import new_rows
+from fieldlake.sources.intake import finished_files, new_rows
 from fieldlake.sources.narrowing import matching
 from fieldlake.sources.readers import read_table, read_tables
 from fieldlake.sources.scratch import materialize
@@ -43,6 +43,7 @@ SAVED_SEARCHES = {
 }
 TRIAL_RADII_M = (25, 50, 100, 150, 250, 500, 1000)
 
+_REFRESH = "visit_geofence_refresh"
 _SCORE_COLUMNS = (
     *VISIT_KEY,
     "partner_id",
@@ -72,7 +73,12 @@ def visit_geofence_scoring(
     both sides and a distance within the visit's radius. Each run replaces the table.
     """
     scored = _first_scores(*read_tables(spark, input_dir, "visits", "partners"))
-    return score_table(Store(spark, output_dir)).replace(scored).read().select(*_SCORE_COLUMNS)
+    store = Store(spark, output_dir)
+    # Scoring afresh undoes all edits, so the next refresh must start from the beginning.
+    for memory in (finished_files(store, _REFRESH), _applied_edits(store)):
+        if memory.exists():
+            memory.replace(memory.read().limit(0))
+    return score_table(store).replace(scored).read().select(*_SCORE_COLUMNS)
 
 
 def visit_geofence_refresh(
@@ -82,17 +88,16 @@ def visit_geofence_refresh(
 
     Only visits whose own position, radius or customer changed, or whose customer moved or vanished,
     are written. A run reads the feed's new files, and remembers each record's deciding edit, so an
-    older one that arrives late changes nothing. ``verdict_changed`` compares with the first scoring.
+    older one that arrives late changes nothing. ``verdict_changed`` compares with the first
+    scoring.
     """
     store = Store(spark, output_dir)
     table = score_table(store)
     if not table.exists():
         visit_geofence_scoring(spark, input_dir, store.path)
     submitted, partners = read_tables(spark, input_dir, "visits", "partners")
-    # Scoring afresh undoes all edits, so each scoring has its own memory of those applied since.
-    memory = f"geofence_edits_{table.version('full')}"
-    applied = store.table(memory, EDIT_KEY, order_by=["model"])
-    with new_rows(store, memory, input_dir, "record_changes") as changes:
+    applied = _applied_edits(store)
+    with new_rows(store, _REFRESH, input_dir, "record_changes") as changes:
         scored = table.read()
         edits = history = materialize(deciding_edits(changes))
         if applied.exists():
@@ -101,9 +106,9 @@ def visit_geofence_refresh(
             edits = edits.drop("restores")
             history = applied.read().unionByName(edits)
             if not returning.isEmpty():
-                restored = _first_scores(submitted.join(returning, VISIT_KEY, "left_semi"), partners)
+                restored = submitted.join(returning, VISIT_KEY, "left_semi")
                 # Without a score they differ from any new one, so they are sure to be written.
-                unscored = restored.withColumn("has_fix", F.lit(None))
+                unscored = _first_scores(restored, partners).withColumn("has_fix", F.lit(None))
                 scored = scored.join(returning, VISIT_KEY, "left_anti").unionByName(unscored)
         customers = current_partners(partners, history)
         table.merge(refresh_visit_geofence(scored, edits, customers), delete_flag="removed")
@@ -253,6 +258,10 @@ def team_compliance_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     return team_totals(employees.join(own, EMPLOYEE_KEY, "left").fillna(0, measures), measures)
 
 
+def _applied_edits(store: Store) -> Table:
+    return store.table("applied_geofence_edits", EDIT_KEY, order_by=["model"])
+
+
 def _first_scores(submitted: DataFrame, partners: DataFrame) -> DataFrame:
     return score_visits(submitted, partners, SALESPERSON).selectExpr(
         *VISIT_KEY, SALESPERSON, *SCORING_INPUTS, *SCORES, "within_geofence AS first_verdict"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.sources.readers import read_table, table_path
 from fieldlake.sources.schemas import SCHEMAS
-from fieldlake.sources.tables import Store
+from fieldlake.sources.tables import Store, Table
 
 FILE_KEY = ["file_path", "file_size", "file_modification_time"]
 
@@ -20,6 +20,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select(*(f"_metadata.{c}" for c in FILE_KEY))
 
 
+def finished_files(store: Store, job: str) -> Table:
+    """The table of the files that ``job`` has finished with."""
+    return store.table(f"{job}_files", FILE_KEY)
+
+
 @contextmanager
 def new_rows(
     store: Store, job: str, input_dir: str, table: str, rescan: bool = False
@@ -29,7 +34,7 @@ def new_rows(
     The files count as finished when the block ends without an error. After a stop they are given
     again, so the job must be able to take rows twice.
     """
-    spark, finished = store.spark, store.table(f"{job}_files", FILE_KEY)
+    spark, finished = store.spark, finished_files(store, job)
     files = list_files(spark, table_path(input_dir, table))
     if rescan or not finished.exists():
         yield read_table(spark, input_dir, table)
@@ -37,5 +42,6 @@ def new_rows(
         return
     files = finished.unseen(files)
     paths = [unquote(path) for (path,) in files.select("file_path").collect()]
-    yield spark.read.schema(SCHEMAS[table]).parquet(*paths)
+    # The base keeps the columns of an input that is itself partitioned into folders.
+    yield spark.read.schema(SCHEMAS[table]).option("basePath", str(input_dir)).parquet(*paths)
     finished.append(files)

@@ -26,8 +26,9 @@ def matching(rows: DataFrame, key: Sequence[str], within: Narrowing | None = Non
 def id_ranges(rows: DataFrame, groups: Sequence[str], column: str) -> Narrowing:
     """Narrow a table to the range of ids that ``rows`` cover in each group of text columns.
 
-    Ids count per tenant, so one range over all tenants would span most of history. The ranges become
-    literals, by which Parquet skips files and pages if the table is ordered by the same columns.
+    Ids count per tenant, so one range over all tenants would span most of history. The ranges
+    become literals, by which Parquet skips files and pages if the table is ordered by the same
+    columns.
     """
     found = rows.groupBy(*groups).agg(F.min(column), F.max(column)).dropna().take(_MAX_RANGES + 1)
     if len(found) > _MAX_RANGES:
@@ -44,5 +45,7 @@ def id_ranges(rows: DataFrame, groups: Sequence[str], column: str) -> Narrowing:
 
 def _any_of(conditions: list[str]) -> str:
     """Join conditions as a balanced tree, since a long chain would overflow the planner's stack."""
+    if len(conditions) == 1:
+        return conditions[0]
     half = len(conditions) // 2
-    return f"({_any_of(conditions[:half])}) OR ({_any_of(conditions[half:])})" if half else conditions[0]
+    return f"({_any_of(conditions[:half])}) OR ({_any_of(conditions[half:])})"

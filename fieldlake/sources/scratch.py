@@ -26,7 +26,7 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def list_paths(spark: SparkSession, pattern: str) -> str:
-    """Return the paths that match a glob as one text, which takes one call however many they are."""
+    """Return the paths that match a glob as one text, in one call however many they are."""
     file_system, resolved = hadoop_path(spark, pattern)
     found = file_system.globStatus(resolved)
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from fieldlake.functions.times import instant, utc_date
 from fieldlake.sources.narrowing import Narrowing
-from fieldlake.sources.scratch import list_paths, read_text, scratch_dir, write_text
+from fieldlake.sources.scratch import hadoop_path, list_paths, read_text, scratch_dir, write_text
 
 # A partition is due for compaction once it is spread over this many loads.
 CROWDED_LOADS = 50
@@ -49,7 +49,8 @@ class _Load(NamedTuple):
     @property
     def layout_file(self) -> str:
         """The file that holds the load's columns, key, order and partitioning."""
-        return f"{self.path}/{'_undated' if self.path in self.partitions.values() else '_dated'}.json"
+        is_one_folder = self.path in self.partitions.values()
+        return f"{self.path}/{'_undated' if is_one_folder else '_dated'}.json"
 
     def supersedes(self, partition: date) -> bool:
         """Say whether this load makes the earlier ones void in that partition."""
@@ -85,9 +86,9 @@ class Table:
         """Say whether any write has finished."""
         return bool(self._loads())
 
-    def version(self, kind: str | None = None) -> int:
-        """Return the number of the last load, or of the last of one kind; 0 if there is none."""
-        return max((load.number for load in self._loads() if kind in (None, load.kind)), default=0)
+    def version(self) -> int:
+        """Return the number of the last load, or 0 if there is none."""
+        return max((load.number for load in self._loads()), default=0)
 
     def read(self, only: Narrowing | None = None, within: set[date] | None = None) -> DataFrame:
         """Return the current rows, or those ``within`` some partitions, as they are now.
@@ -118,8 +119,8 @@ class Table:
             return None
         days = rows.select(self._day(rows).alias("day")).distinct()
         shifts = F.explode(F.sequence(F.lit((-before).days), F.lit(-(-after).days)))
-        nearby = days.withColumn("shift", shifts).select(self._partition(F.date_add("day", "shift")))
-        return {partition for (partition,) in nearby.collect()}
+        nearby = self._partition(F.date_add("day", "shift"))
+        return {row[0] for row in days.withColumn("shift", shifts).select(nearby).collect()}
 
     def partitions(self) -> set[date]:
         """Return the partitions that hold any rows."""
@@ -209,7 +210,7 @@ class Table:
         return F.col(self.dated_by) if is_date else utc_date(self.dated_by)
 
     def _partition(self, day: Column) -> Column:
-        """Count periods from 1 January of the year 1, a Monday. Other centuries count as undated."""
+        """Count periods from the year 1, which began on a Monday. Absurd dates count as none."""
         first_day = F.date_sub(day, F.date_diff(day, F.expr("DATE '0001-01-01'")) % self.days)
         return F.when(F.year(day).between(1900, 2999), first_day).otherwise(F.lit(UNDATED))
 
@@ -277,14 +278,13 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path) if path else scratch_dir(spark, "store")
-        self._used: set[str] = set()
 
     def table(self, name: str, key: Sequence[str] = (), **layout) -> Table:
         """Return the table of that name, whether or not it exists yet."""
-        self._used.add(name)
         return Table(self.spark, f"{self.path}/{name}", key, **layout)
 
     def compact_crowded(self) -> None:
-        """Compact the crowded partitions of the tables that were used through this object."""
-        for name in sorted(self._used):
-            self.table(name).compact(CROWDED_LOADS)
+        """Compact the crowded partitions of all the tables."""
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/*")
+        for folder in file_system.globStatus(pattern) or []:
+            self.table(folder.getPath().getName()).compact(CROWDED_LOADS)

@@ -113,6 +113,11 @@ class Generator:
             {"tenant_id": change["tenant_id"], "seq": change["seq"], "received_at": self._time()}
             for change in self.random.choices(tables["record_changes"], k=3_000)
         ]
+        tables["visit_callbacks"] = [
+            {"tenant_id": tenant, "visit_id": n, "reply": self._pick("denied", "confirmed", None)}
+            for tenant in PLACES
+            for n in range(1, 150, 4)
+        ]
         return tables
 
     def _pick(self, *values):

@@ -17,6 +17,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("fieldlake tests", "local[*]", settings)

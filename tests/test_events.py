@@ -132,8 +132,8 @@ def test_a_pricelist_is_stale_from_losing_a_rule_until_its_next_report(spark):
 
 
 def test_a_report_earlier_in_the_moves_own_transaction_clears_it(spark):
-    rule, pricelist = dict(model="product.pricelist.item"), dict(model="product.pricelist", txn_id=2)
-    changes = feed(spark, dict(rule, pricelist_id=1), pricelist, dict(rule, pricelist_id=2, txn_id=2))
+    first, move = (dict(model="product.pricelist.item", pricelist_id=n, txn_id=n) for n in (1, 2))
+    changes = feed(spark, first, dict(model="product.pricelist", txn_id=2), move)
     assert catalog.stale_pricelists(changes).isEmpty()
 
 

@@ -137,6 +137,5 @@ def test_event_volume_counts_duplicates_and_dates_a_changeset_by_its_first_chang
 
 
 def test_a_product_with_exactly_two_percent_of_the_changes_is_hot(report):
-    products = [1] * 195 + [2] * 4 + [3, None]
-    found = report(estimates.approx_hot_products, *(dict(model=STOCK, product_id=n) for n in products))
-    assert found == [(1, 200, 195), (2, 200, 4)]
+    changes = [dict(model=STOCK, product_id=n) for n in [1] * 195 + [2] * 4 + [3, None]]
+    assert report(estimates.approx_hot_products, *changes) == [(1, 200, 195), (2, 200, 4)]

@@ -98,9 +98,14 @@ def test_coordinates_are_reused_from_the_third_customer_on(report):
 
 def test_suggestions_take_the_lower_median_of_five_or_more_check_ins(report):
     norths = {1: [10, 10, 11, 12, 20, 30], 2: [0] * 5, 3: [1] * 5, 4: [50] * 4 + [None]}
-    submitted = [visit(10 * p + n, north, partner_id=p) for p in norths for n, north in enumerate(norths[p])]
+    submitted = [
+        visit(10 * partner + n, north, partner_id=partner)
+        for partner in norths
+        for n, north in enumerate(norths[partner])
+    ]
     customers = [customer(1), customer(2, None), customer(3), customer(4)]
-    assert report(geography.customer_location_suggestions, visits=submitted, partners=customers) == [
+    found = report(geography.customer_location_suggestions, visits=submitted, partners=customers)
+    assert found == [
         (1, 6, 1.011, 1.0, approx(11 * STEP_M), 4),
         (2, 5, 1.0, 1.0, None, 5),
     ]

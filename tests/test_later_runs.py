@@ -127,7 +127,8 @@ def test_a_repaired_changeset_is_sent_again(spark, tmp_path):
         outbox.outbox_dispatch(spark, inputs, output, receiver.sender(), "catalog_changesets")
     sent = sorted(json.loads(call["body"])["models"]["account.tax"] for call in receiver.calls())
     assert sent == [[1], [1, 2], [5]]
-    assert rows_of(Store(spark, output).table("catalog_changesets").last_written(), "txn_id") == [(1,)]
+    rebuilt = Store(spark, output).table("catalog_changesets").last_written()
+    assert rows_of(rebuilt, "txn_id") == [(1,)]
 
 
 def test_a_stop_while_sending_repeats_at_most_one_chunk_per_task(spark, tmp_path):
@@ -154,7 +155,9 @@ def test_dispatch_refuses_speculative_tasks():
         dispatch_outbox(table, table, None, print)
 
 
-def test_live_dispatch_resumes_between_storing_and_sending(spark, awkward_tables, tmp_path, monkeypatch):
+def test_live_dispatch_resumes_between_storing_and_sending(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
     folder, output, receiver = tmp_path / "in", tmp_path / "out", Receiver(tmp_path / "calls")
     feed = awkward_tables["record_changes"]
     inputs = write_inputs(folder, **{**awkward_tables, "record_changes": feed[::2]})
@@ -167,7 +170,7 @@ def test_live_dispatch_resumes_between_storing_and_sending(spark, awkward_tables
     result = streams.stream_outbox_dispatch(spark, inputs, output, receiver.sender(), lambda: 2)
 
     assert_matches_sql(result.drop("signed_at", "status", "error"), inputs, outbox_sql.OWED_CALLS)
-    calls = sorted((call["body"], call["signature"], call["signed_at"]) for call in receiver.calls())
+    calls = sorted((c["body"], c["signature"], c["signed_at"]) for c in receiver.calls())
     log = Store(spark, output).table("stream_outbox_dispatch").read()
     assert rows_of(log, "body", "signature", "signed_at") == calls
     assert {signed_at for _, _, signed_at in calls} == {1, 2}

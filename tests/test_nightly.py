@@ -74,9 +74,10 @@ def test_the_command_line_stores_a_report_and_compacts_it(spark, tmp_path, capsy
     inputs = write_inputs(tmp_path / "in", visits=[{"visit_id": n} for n in range(5)])
     report = Store(spark, tmp_path).table("latest_visits")
     cli.main(["latest_visits", inputs, str(tmp_path), "--limit", "2"], spark)
-    first_load = report.folders()
+    two_loads = report.append(report.read().limit(0)).folders()
     cli.main(["compact", report.path], spark)
-    assert capsys.readouterr().out.split() == first_load
+    assert capsys.readouterr().out.split() == two_loads
+    assert (len(two_loads), len(report.folders())) == (2, 1)
     assert rows_of(report.read(), "visit_id") == [(3,), (4,)]
 
 

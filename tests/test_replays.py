@@ -59,8 +59,8 @@ def plain_reversals(inputs):
             return False, 0.0
         return metres(point, place) <= radius, metres(point, place)
 
-    edits = """SELECT DISTINCT tenant_id, seq, model, actor_uid, commit_ts, op, record_id, partner_id,
-                      round(latitude, 7), round(longitude, 7), coalesce(radius_m, 150)
+    edits = """SELECT DISTINCT tenant_id, seq, model, actor_uid, commit_ts, op, record_id,
+                      partner_id, round(latitude, 7), round(longitude, 7), coalesce(radius_m, 150)
                FROM record_changes WHERE committed AND op IN ('create', 'write', 'unlink')
                 AND model IN ('res.partner', 'field.visit')"""
     for tenant, seq, model, actor, committed_at, op, record, *state in sql_rows(inputs, edits):
@@ -136,7 +136,8 @@ def test_flip_repair_finds_the_cheapest_pairing(spark, inputs):
 
 
 def test_the_audit_finds_every_reversal(spark, inputs):
-    found, expected = rows_of(verdict_reversal_audit(spark, inputs)), sorted(plain_reversals(inputs))
+    found = rows_of(verdict_reversal_audit(spark, inputs))
+    expected = sorted(plain_reversals(inputs))
     assert expected and [row[:7] for row in found] == [row[:7] for row in expected]
     for ours, theirs in zip(found, expected):
         assert ours[7:] == pytest.approx(theirs[7:], rel=1e-7, abs=1e-4)

@@ -163,13 +163,15 @@ def test_a_single_file_that_has_grown_is_refused(spark, tmp_path):
 def test_a_payment_made_after_the_stream_started_is_announced(spark, tmp_path):
     folder, store = tmp_path / "in", Store(spark, tmp_path / "out")
     inputs = write_inputs(folder, tenants=[{}])
-    changes, lookup = read_changes(spark, inputs, streaming=True), partial(read_table, spark, inputs)
+    changes = read_changes(spark, inputs, streaming=True)
+    lookup = partial(read_table, spark, inputs)
     job = stream_notifications(changes, lookup, store, every="100 milliseconds")
     payment = dict(kind="payment", payment_type="inbound", partner_type="customer", partner_id=5)
     try:
         job.query.processAllAvailable()
         land(folder, "trade_documents", [dict(payment, doc_id=7)])
-        land(folder, "record_changes", [dict(seq=1, model="account.payment", op="post", record_id=7)])
+        posting = dict(seq=1, model="account.payment", op="post", record_id=7)
+        land(folder, "record_changes", [posting])
         job.query.processAllAvailable()
     finally:
         job.query.stop()

@@ -163,6 +163,15 @@ def test_a_job_gets_each_file_until_it_has_finished_with_it(spark, tmp_path):
     assert (take(), take(rescan=True), take()) == ([3], [1, 2, 3], [])
 
 
+def test_new_files_of_a_partitioned_input_keep_their_folder_columns(spark, tmp_path):
+    store = Store(spark, tmp_path / "out")
+    for tenant in ("a", "b"):
+        site = spark.sql(f"SELECT 1L AS site_id, '{tenant}' AS tenant_id")
+        site.write.partitionBy("tenant_id").mode("append").parquet(f"{tmp_path}/sites.parquet")
+        with new_rows(store, "job", str(tmp_path), "sites") as rows:
+            assert rows_of(rows, "tenant_id") == [(tenant,)]
+
+
 def test_a_scope_removes_only_the_scratch_data_made_inside_it(spark):
     def first_file(rows):
         return Path(urlparse(materialize(rows).inputFiles()[0]).path)

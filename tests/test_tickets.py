@@ -93,11 +93,12 @@ def test_a_purged_ticket_stays_spent_and_its_entry_can_be_removed(spark, tmp_pat
     land(folder, "ticket_attempts", [use(2, at(days=9)), use(3, at(days=9), jti="b")])
     ledger = tickets.ticket_ledger_retention(spark, inputs, store.path, at(days=9))
     assert rows_of(ledger, "jti") == [("b",)]
-    outcomes = rows_of(tickets.ticket_redemption(spark, inputs, store.path), "attempt_id", "outcome")
+    redeemed = tickets.ticket_redemption(spark, inputs, store.path)
+    outcomes = rows_of(redeemed, "attempt_id", "outcome")
     assert outcomes == [(1, "accepted"), (2, "replay"), (3, "accepted")]
 
 
-def test_a_shuffled_log_in_parts_with_purges_between_ends_as_one_run(spark, awkward_tables, tmp_path):
+def test_shuffled_parts_with_purges_between_end_as_one_run(spark, awkward_tables, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "out"
     inputs = write_inputs(folder, tenants=awkward_tables["tenants"])
     for part in range(3):
