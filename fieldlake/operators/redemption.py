@@ -17,7 +17,7 @@ from fieldlake.sources.tables import Table
 
 
 def redeem(audited: DataFrame, outcomes: Table, ledger: Table) -> None:
-    """Give audited attempts their outcomes, and keep each ticket's first use in the ledger.
+    """Give new audited attempts their outcomes, and keep each ticket's first use in the ledger.
 
     The ledger is purged, so it is the outcomes that remember which tickets are spent. They are
     written last: after a stop, the same attempts lead to the same changes again.
@@ -39,7 +39,6 @@ def redeem(audited: DataFrame, outcomes: Table, ledger: Table) -> None:
     ledger.merge(_by_time(entered.unionByName(withdrawn, allowMissingColumns=True)), "removed")
 
     overturned = earlier.join(ousted, TICKET_KEY, "left_semi")
-    overturned = overturned.join(audited, ATTEMPT_KEY, "left_anti")
     outcomes.merge(_labelled(audited.unionByName(overturned, allowMissingColumns=True), first_uses))
 
 

@@ -1,4 +1,4 @@
-"""The instants that jobs use unless they are given others. No job reads the clock."""
+"""The instants that jobs use unless they are given others."""
 
 from datetime import UTC, datetime
 

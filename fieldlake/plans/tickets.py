@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.operators import signins, tickets
 from fieldlake.operators.redemption import redeem
-from fieldlake.operators.tickets import ATTEMPT_KEY, LEDGER_COLUMNS, LEDGER_RETENTION, TICKET_KEY
+from fieldlake.operators.tickets import ATTEMPT_KEY, LEDGER_COLUMNS, LEDGER_RETENTION
 from fieldlake.plans.defaults import AS_OF
 from fieldlake.sources.intake import new_rows
 from fieldlake.sources.readers import read_table, read_tables
@@ -47,10 +47,11 @@ def ticket_redemption(
     earlier use that arrives late takes the acceptance over, and a purged ticket stays spent.
     """
     store = Store(spark, output_dir)
-    outcomes = store.table("ticket_redemption", ATTEMPT_KEY, order_by=["outcome", *TICKET_KEY])
+    outcomes = store.table("ticket_redemption", ATTEMPT_KEY, dated_by="ts")
     with new_rows(store, "ticket_redemption", input_dir, "ticket_attempts") as attempts:
         tenants = read_table(spark, input_dir, "tenants")
-        redeem(materialize(tickets.audit_tickets(attempts, tenants)), outcomes, _ledger(store))
+        audited = materialize(tickets.audit_tickets(outcomes.unseen(attempts), tenants))
+        redeem(audited, outcomes, _ledger(store))
     return outcomes.read().drop("ts")
 
 

@@ -53,7 +53,11 @@ def webhook_dirty_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def webhook_replay_suspects(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find signed bodies that passed the age check again long after their first delivery."""
+    """Find signed bodies that passed the age check again long after their first delivery.
+
+    Only a row marked ``conclusive`` shows a replay. Two honest edits of one record give the same
+    catalog or stock body, so those rows merely invite a look.
+    """
     return webhooks.replay_suspects(_audited(spark, input_dir))
 
 

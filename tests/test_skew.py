@@ -21,9 +21,9 @@ def lopsided(spark):
     return rows, spark.createDataFrame(rows, "key int, time bigint, id int, value int")
 
 
-def test_only_heavy_keys_are_hot(spark):
-    rows = spark.range(18_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    assert rows_of(hot_keys(rows, ["key"]), "_rows") == [(6_000,)]
+def test_only_keys_larger_than_a_task_are_hot(spark):
+    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id % 50) AS key")
+    assert rows_of(hot_keys(rows, ["key"]), "_rows") == [(300_000,)]
 
 
 def test_a_sliced_scan_equals_a_walk_through_each_key(lopsided, everything_hot):
@@ -55,12 +55,12 @@ def test_a_sliced_scan_equals_a_walk_through_each_key(lopsided, everything_hot):
 
 
 def test_a_hot_key_is_spread_over_tasks_even_if_all_its_rows_share_one_time(spark):
-    rows = spark.range(60_000).selectExpr("0 AS key", "0 AS time", "id")
+    rows = spark.range(2_000_000).selectExpr("0 AS key", "0 AS time", "id")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         scanned = sequences.scan_in_order(rows, ["key"], ["time", "id"], n=sequences.position())
         per_task = scanned.withColumn("task", F.spark_partition_id()).groupBy("task")
         tasks = rows_of(per_task.agg(F.expr("count_if(n = id + 1) AS in_place")), "in_place")
-    assert sum(count for (count,) in tasks) == 60_000
+    assert sum(count for (count,) in tasks) == 2_000_000
     assert len(tasks) > 2
 
 
