@@ -42,9 +42,10 @@ _DOC_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 _WALK_SCHEMA = f"doc {_DOC_TYPE}, start bigint, edge bigint, edges bigint"
 # A packet holds a value for some places of a block: fingerprints on the way out, and edge names on
 # the way back. One packet of each block, its outline, also says where the block's documents begin.
-# That one holds the names of the k-mers repeated within the block, and comes back unchanged.
+# That one holds the k-mers repeated within the block, and comes back unchanged. Its places and
+# values are differences from the entry before, which compress well along a repeated passage.
 _PACKET_SCHEMA = (
-    "bucket bigint, block bigint, places binary, values binary, "
+    "bucket int, block bigint, places binary, values binary, "
     f"docs array<{_DOC_TYPE}>, text_bounds array<bigint>"
 )
 
@@ -59,7 +60,8 @@ def repeated_walks(
     """
     ship_library(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / _BUCKET_TEXT_BYTES), 4 * shuffle_partitions(texts))
+    tasks = shuffle_partitions(texts)
+    buckets = tasks * max(1, math.ceil(text_bytes / _BUCKET_TEXT_BYTES / tasks))
 
     def send_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         address = TaskContext.get().partitionId() << _WORD_ADDRESS_BITS
@@ -76,6 +78,7 @@ def repeated_walks(
     return (
         texts.sortWithinPartitions("doc.doc_id", "doc.text_hash")
         .mapInArrow(send_kmers, _PACKET_SCHEMA)
+        .repartitionById(tasks, F.col("bucket"))
         .groupBy("bucket")
         .applyInArrow(_name_shared_edges, _PACKET_SCHEMA)
         .groupBy("block")
@@ -87,12 +90,13 @@ def _packets(
     docs: pa.Array, words: Words, address: int, places: np.ndarray, prints: np.ndarray, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     distinct, firsts, repeated, originals = _group_equal(prints, places)
+    in_order = np.argsort(repeated)
     outline = pa.record_batch(
         {
-            "bucket": [int(distinct[0]) % buckets],
+            "bucket": pa.array([int(distinct.sum()) % buckets], pa.int32()),
             "block": [address],
-            "places": [places[repeated].astype(np.uint32).tobytes()],
-            "values": [(originals + address).tobytes()],
+            "places": [np.diff(places[repeated[in_order]], prepend=0).astype(np.uint32).tobytes()],
+            "values": [np.diff(originals[in_order], prepend=0).tobytes()],
             "docs": pa.ListArray.from_arrays([0, len(docs)], docs),
             "text_bounds": [words.text_bounds],
         }
@@ -119,11 +123,11 @@ def _trace_walks(packets: pa.Table) -> pa.Table:
     outline = packets.filter(packets["docs"].is_valid())
     text_bounds = outline["text_bounds"][0].values.to_numpy()
     _, shared, shared_names = _unpacked(packets.filter(packets["docs"].is_null()))
-    address, repeats, originals = _unpacked(outline)
+    address, *differences = _unpacked(outline)
+    repeats, originals = map(np.cumsum, differences)
     names = np.full(text_bounds[-1], -1)
     names[shared] = shared_names
-    known = names[originals - address]
-    names[repeats] = np.where(known < 0, originals, known)
+    names[repeats] = np.where(names[originals] < 0, address + originals, names[originals])
 
     places = np.flatnonzero(names >= 0)
     text = piece_of(text_bounds, places)
@@ -159,7 +163,7 @@ def _packed(
 ) -> pa.RecordBatch:
     bounds = runs(bucket, block)
     columns = [
-        bucket[bounds[:-1]],
+        bucket[bounds[:-1]].astype(np.int32),
         block[bounds[:-1]],
         binary_array(places.astype(np.uint32), bounds),
         binary_array(values, bounds),
