@@ -10,8 +10,6 @@ import pyarrow as pa
 
 from fieldlake.llm.arrays import MIXER, bounds_of, piece_of, place_in_run
 
-_HALF = np.uint64(32)
-
 
 @dataclass(frozen=True)
 class Grammar:
@@ -64,54 +62,59 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     first_rule = int(symbols.max(initial=0)) + 1
     standing = np.ones(len(symbols), bool)
     left = right = lengths = np.empty(0, np.uint32)
-    # Where the two symbols of each open pair stand. A rare pair is closed for good, because no
-    # longer phrase that contains it can be more frequent.
-    firsts = np.arange(len(symbols) - 1)
-    seconds = firsts + 1
-    while len(firsts):
-        both = np.stack([symbols[firsts], symbols[seconds]], axis=1)
-        coded = pa.array(both.view(np.uint64).ravel()).dictionary_encode()
-        pairs, pair_at = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        touching = seconds[:-1] == firsts[1:]
-        shadowed = _every_second_repeat(pair_at, touching)
-        counts = np.bincount(pair_at) - np.bincount(pair_at[shadowed], minlength=len(pairs))
-
-        strength = (counts.astype(np.uint64) << _HALF | _tie_breakers(len(pairs)))[pair_at]
-        still_open = strength >= np.uint64(min_count) << _HALF
-        winning = still_open.copy()
-        winning[1:] &= ~touching | (strength[1:] >= strength[:-1])
-        winning[:-1] &= ~touching | (strength[:-1] >= strength[1:])
-        winning[shadowed] = False
-        chosen = np.flatnonzero(winning)
-        worthwhile = np.bincount(pair_at[chosen], minlength=len(pairs)) >= min_count
-        chosen = chosen[worthwhile[pair_at[chosen]]]
-
-        new_symbol = np.cumsum(worthwhile) + (first_rule + len(lengths) - 1)
-        halves = pairs[worthwhile].view(np.uint32).reshape(-1, 2)
+    # The open pairs, the place of each one's seam, and whether it shares a symbol with the next. A
+    # rare pair is closed for good, because no longer phrase that contains it can be more frequent.
+    pairs = np.stack([symbols[:-1], symbols[1:]], axis=1).view(np.uint64).ravel()
+    seams = np.arange(1, len(symbols), dtype=np.uint32)
+    touching = seams < len(symbols) - 1
+    while len(pairs):
+        coded = pa.array(pairs).dictionary_encode()
+        distinct, pair_at = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        still_open, chosen = _strongest(pair_at, touching, min_count)
+        worthwhile = np.bincount(pair_at.take(chosen), minlength=len(distinct)) >= min_count
+        chosen = chosen.compress(worthwhile.take(pair_at.take(chosen)))
+
+        made = (np.cumsum(worthwhile) + (first_rule + len(lengths) - 1)).take(pair_at.take(chosen))
+        halves = distinct[worthwhile].view(np.uint32).reshape(-1, 2)
         left, right = np.append(left, halves[:, 0]), np.append(right, halves[:, 1])
         new_lengths = _expansion_lengths(halves, first_rule, lengths).sum(1, np.uint32)
         lengths = np.append(lengths, new_lengths)
 
-        # The new symbol takes the pair's second place, where the pair before it now ends.
-        symbols[seconds[chosen]] = new_symbol[pair_at[chosen]]
-        standing[firsts[chosen]] = False
-        joined = chosen[np.append(False, touching)[chosen]]
-        seconds[joined - 1] = seconds[joined]
+        closed = seams.take(chosen).astype(np.intp)
+        symbols[closed], standing[closed] = made, False
+        # The new symbol ends the pair before and begins the pair after. Without such a neighbour,
+        # it lands in the replaced pair itself, which is dropped.
+        pairs.view(np.uint32)[2 * chosen - touching.take(chosen - 1)] = made
+        pairs.view(np.uint32)[2 * chosen + 1 + touching.take(chosen)] = made
+        touching[:-1] &= still_open[1:]
+        touching[chosen - 1] &= touching.take(chosen)
         still_open[chosen] = False
         remaining = np.flatnonzero(still_open)
-        firsts, seconds = firsts[remaining], seconds[remaining]
-    return Grammar(first_rule, left, right, lengths, symbols[standing])
-
-
-def _every_second_repeat(pair_at: np.ndarray, touching: np.ndarray) -> np.ndarray:
-    """In a run of one symbol, find the pairs that overlap those replaced from left to right."""
-    repeats = np.flatnonzero(touching & (pair_at[1:] == pair_at[:-1])) + 1
-    return repeats[place_in_run(repeats - np.arange(len(repeats))) % 2 == 0]
-
-
-def _tie_breakers(count: int) -> np.ndarray:
-    """Distinct numbers in scrambled order, so that a repeated passage shrinks all along at once."""
-    return (np.arange(count, dtype=np.uint64) * (MIXER >> _HALF)).astype(np.uint32)
+        pairs, seams, touching = (each.take(remaining) for each in (pairs, seams, touching))
+    # A rule's symbol is greater than all that it stands for.
+    sequence = np.maximum.reduceat(symbols, np.flatnonzero(standing))
+    return Grammar(first_rule, left, right, lengths, sequence)
+
+
+def _strongest(
+    pair_at: np.ndarray, touching: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the frequent pairs, and list those among them that overlap no more frequent one."""
+    # In a run of one symbol, every second pair overlaps those replaced from left to right.
+    repeats = np.flatnonzero(touching[:-1] & (pair_at[1:] == pair_at[:-1])) + 1
+    shadowed = repeats[place_in_run(repeats - np.arange(len(repeats))) % 2 == 0]
+    counts = np.bincount(pair_at)
+    np.subtract.at(counts, pair_at[shadowed], 1)
+    # Ties are broken in scrambled order, so that a repeated passage shrinks all along at once.
+    scrambled = np.arange(len(counts), dtype=np.uint32) * np.uint32(MIXER >> np.uint64(32))
+    strength = (counts << 32 | scrambled).take(pair_at)
+
+    frequent = strength >= min_count << 32
+    winning = frequent.copy()
+    winning[1:] &= ~touching[:-1] | (strength[1:] >= strength[:-1])
+    winning[:-1] &= ~touching[:-1] | (strength[:-1] >= strength[1:])
+    winning[shadowed] = False
+    return frequent, np.flatnonzero(winning)
 
 
 def _expansion_lengths(symbols: np.ndarray, first_rule: int, lengths: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from fieldlake.llm.words import in_range, is_white_space, spaced_bytes, text_blo
 
 ID_TYPE = np.dtype("<u4")
 # Texts are encoded this many bytes at a time. Within a block, each distinct word is looked up once.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 Encoding = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
