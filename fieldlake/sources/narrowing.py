@@ -33,19 +33,23 @@ def id_ranges(rows: DataFrame, groups: Sequence[str], column: str) -> Narrowing:
     found = rows.groupBy(*groups).agg(F.min(column), F.max(column)).dropna().take(_MAX_RANGES + 1)
     if len(found) > _MAX_RANGES:
         return id_ranges(rows, groups[:-1], column)
-    ranges = [
-        " AND ".join(
-            [f"{name} = string(X'{value.encode().hex()}')" for name, value in zip(groups, values)]
-            + [f"{column} >= {low}L AND {column} <= {high}L"]
-        )
-        for *values, low, high in found
-    ]
-    return lambda stored: stored.where(_any_of(ranges) if ranges else "false")
-
-
-def _any_of(conditions: list[str]) -> str:
-    """Join conditions as a balanced tree, since a long chain would overflow the planner's stack."""
-    if len(conditions) == 1:
-        return conditions[0]
-    half = len(conditions) // 2
-    return f"({_any_of(conditions[:half])}) OR ({_any_of(conditions[half:])})"
+    condition = _in_any(sorted(map(tuple, found)), groups, column) if found else "false"
+    return lambda stored: stored.where(condition)
+
+
+def _in_any(ranges: list[tuple], groups: Sequence[str], column: str) -> str:
+    """Test sorted ranges as a binary search, so that each row needs few comparisons."""
+    if len(ranges) == 1:
+        *values, low, high = ranges[0]
+        same_group = (f"{name} = {_text(value)}" for name, value in zip(groups, values))
+        return " AND ".join([f"{column} >= {low}L", f"{column} <= {high}L", *same_group])
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return (
+        f"{groups[0]} <= {_text(lower[-1][0])} AND ({_in_any(lower, groups, column)}) OR "
+        f"{groups[0]} >= {_text(upper[0][0])} AND ({_in_any(upper, groups, column)})"
+    )
+
+
+def _text(value: str) -> str:
+    """Any text as a SQL literal."""
+    return f"string(X'{value.encode().hex()}')"

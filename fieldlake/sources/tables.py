@@ -29,7 +29,7 @@ from fieldlake.sources.narrowing import Narrowing
 from fieldlake.sources.scratch import hadoop_path, list_paths, read_text, scratch_dir, write_text
 
 # A partition is due for compaction once it is spread over this many loads.
-CROWDED_LOADS = 50
+CROWDED_LOADS = 200
 
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LOAD_ENTRY = re.compile(r"/(load-[\w.-]+)/(_SUCCESS|_undated|_dated|_from=[\d-]+)")
@@ -114,7 +114,7 @@ class Table:
     def partitions_of(
         self, rows: DataFrame, before: timedelta = timedelta(), after: timedelta = timedelta()
     ) -> set[date] | None:
-        """Return the partitions that hold the dates of ``rows``, or dates that near to them."""
+        """Return the partitions that hold the dates of ``rows``, widened by the two margins."""
         if not self.dated_by:
             return None
         days = rows.select(self._day(rows).alias("day")).distinct()
@@ -210,9 +210,10 @@ class Table:
         return F.col(self.dated_by) if is_date else utc_date(self.dated_by)
 
     def _partition(self, day: Column) -> Column:
-        """Count periods from the year 1, which began on a Monday. Absurd dates count as none."""
+        """Count periods from the year 1, which began on a Monday. Absurd dates share the ends."""
         first_day = F.date_sub(day, F.date_diff(day, F.expr("DATE '0001-01-01'")) % self.days)
-        return F.when(F.year(day).between(1900, 2999), first_day).otherwise(F.lit(UNDATED))
+        first_day = F.greatest(first_day, F.expr("DATE '1900-01-01'"))
+        return F.when(F.year(day) < 3000, first_day).otherwise(F.lit(UNDATED))
 
     def _write(
         self,
