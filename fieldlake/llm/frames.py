@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.llm.shipping import ship_library
 from fieldlake.llm.words import BLOCK_BYTES, text_blocks
+from fieldlake.llm.workers import prepare_workers
 from fieldlake.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 8 << 20
@@ -52,7 +52,7 @@ def map_text(
         blocks = text_blocks([pa.record_batch({"text": texts})], block_bytes)
         return pa.concat_arrays([function(block["text"]) for block in blocks])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # Spark copies a deterministic function into every filter on its result, and so runs it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()(valid_text())
 

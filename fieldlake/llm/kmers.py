@@ -32,8 +32,8 @@ from fieldlake.llm.arrays import (
     window_hashes,
 )
 from fieldlake.llm.frames import shuffle_partitions
-from fieldlake.llm.shipping import ship_library
 from fieldlake.llm.words import Words, text_blocks
+from fieldlake.llm.workers import prepare_workers
 
 _WORD_ADDRESS_BITS = 36
 _BUCKET_TEXT_BYTES = 8 << 20
@@ -58,7 +58,7 @@ def repeated_walks(
     A row says that from word ``start`` on, the document follows ``edges`` edges with consecutive
     names from ``edge``. Edges are told apart by fingerprint alone, so a caller must verify them.
     """
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = shuffle_partitions(texts)
     buckets = tasks * max(1, math.ceil(text_bytes / _BUCKET_TEXT_BYTES / tasks))

@@ -28,8 +28,8 @@ from fieldlake.llm.arrays import (
 )
 from fieldlake.llm.frames import carried, map_text, valid_text
 from fieldlake.llm.scripts import SCRIPTS, ScriptWords
-from fieldlake.llm.shipping import ship_library
 from fieldlake.llm.words import text_blocks
+from fieldlake.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 # The model takes 1 MB for each language, so this bounds what is collected and broadcast.
@@ -89,7 +89,7 @@ def train_language_model(labelled: DataFrame, min_script_share: float = 0.02) ->
     labelled = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text())
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} labels.")
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     counted = labelled.mapInArrow(count, "lang string, feature bigint, uses double")
     table = counted.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")).toArrow()
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fieldlake.llm.arrays import bounds_of, place_in_run, ranges, records
 from fieldlake.llm.frames import shuffle_partitions
 from fieldlake.llm.hnsw import NO_NODE, Hnsw
-from fieldlake.llm.shipping import ship_library
+from fieldlake.llm.workers import prepare_workers
 
 _INDEX_SCHEMA = (
     "dimension int, shard bigint, degree int, layer_sizes array<bigint>, neighbours binary, "
@@ -61,7 +61,7 @@ def build_index(
             }
         )
 
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     shards = _in_groups(vectors, shard_size, "shard")
     spread = shards.repartition(shuffle_partitions(shards), "dimension", "shard")
     return spread.groupBy("dimension", "shard").applyInArrow(build_shard, _INDEX_SCHEMA)
@@ -115,7 +115,7 @@ def _search(
             nodes = candidates(shard, points, asked)
             yield _best_members(shard, query_ids, nodes, _cosines(asked, points, nodes), k)
 
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     shard_ranges = index.groupBy("dimension").agg(F.max("shard").alias("last_shard"))
     blocks = (
         _in_groups(queries, block_size, "block")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fieldlake.llm.entities import Mention, find_mentions
 from fieldlake.llm.frames import carried, map_text, valid_text
-from fieldlake.llm.shipping import ship_library
 from fieldlake.llm.surrogates import ATTEMPTS_PER_LENGTH, propose, render
+from fieldlake.llm.workers import prepare_workers
 from fieldlake.sources.scratch import materialize
 
 _MENTIONS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, value: string>>"
@@ -64,7 +64,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     Entities propose surrogates in a keyed order. A contested one goes to the earliest attempt, then
     to the smallest entity, and whoever is left without one goes on to further attempts.
     """
-    ship_library(entities.sparkSession)
+    prepare_workers(entities.sparkSession)
     waiting = originals = materialize(entities.select(*_ENTITY).distinct())
     assigned = originals.withColumn("surrogate", F.col("value")).limit(0)
     attempts = range(2)

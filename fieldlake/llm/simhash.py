@@ -29,8 +29,8 @@ from fieldlake.llm.frames import (
     map_text,
     shuffle_partitions,
 )
-from fieldlake.llm.shipping import ship_library
 from fieldlake.llm.words import Words
+from fieldlake.llm.workers import prepare_workers
 from fieldlake.operators.graph import connected_components
 from fieldlake.sources.scratch import materialize
 
@@ -88,7 +88,7 @@ def hamming_links(
     """
     if not 0 <= radius < 64:
         raise ValueError("radius must be from 0 to 63.")
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     total = fingerprints.count()
     shards = max(1, math.ceil(2 * total / tree_size))
     masks = _block_masks(radius, shards)

@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from fieldlake.llm.arrays import binary_array, flat_values
 from fieldlake.llm.frames import doc_id, valid_text
-from fieldlake.llm.shipping import ship_library
 from fieldlake.llm.words import in_range, is_white_space, spaced_bytes, text_blocks
+from fieldlake.llm.workers import prepare_workers
 
 ID_TYPE = np.dtype("<u4")
 # Texts are encoded this many bytes at a time. Within a block, each distinct word is looked up once.
@@ -75,7 +75,7 @@ def shipped_encoding(spark: SparkSession, tokenizer_path: str, end_id: int) -> E
 
     The vocabulary is broadcast, so executors need no copy of the file.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Sends this library's code to the executors, so that they need not have it installed."""
+"""Readies a session's Python workers for the corpus operators."""
 
 from __future__ import annotations
 
@@ -12,11 +12,24 @@ from pyspark.sql import SparkSession
 from fieldlake.sources.scratch import hadoop_path, scratch_dir
 
 _PACKAGE = Path(__file__).parents[1]
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 
 _served_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this library, and bound their batches unless the user has done so.
+
+    Spark's own bound suits short rows. With whole documents it makes batches of 64 MB, of which a
+    task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Put an archive of the sources on the tasks' import path, once per application.
 
     A library that was itself imported from an archive has reached the executors already.
