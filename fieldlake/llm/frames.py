@@ -13,6 +13,7 @@ from fieldlake.llm.workers import prepare_workers
 from fieldlake.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 8 << 20
+DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -34,7 +35,8 @@ def valid_text() -> Column:
 
 def document_key() -> Column:
     """What identifies and orders documents even where ``doc_id`` is null or used twice."""
-    return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("doc")
+    # The type is that of a stored key. A cast inside a join would cost the texts another shuffle.
+    return F.struct(doc_id(), F.xxhash64("text")).cast(DOCUMENT_KEY_TYPE).alias("doc")
 
 
 def carried(rows: DataFrame, *outputs: str) -> Column:

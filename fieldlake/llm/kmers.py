@@ -31,22 +31,21 @@ from fieldlake.llm.arrays import (
     runs,
     window_hashes,
 )
-from fieldlake.llm.frames import shuffle_partitions
+from fieldlake.llm.frames import DOCUMENT_KEY_TYPE, shuffle_partitions
 from fieldlake.llm.words import Words, text_blocks
 from fieldlake.llm.workers import prepare_workers
 
 _WORD_ADDRESS_BITS = 36
 _BUCKET_TEXT_BYTES = 8 << 20
 
-_DOC_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
-_WALK_SCHEMA = f"doc {_DOC_TYPE}, start bigint, edge bigint, edges bigint"
+_WALK_SCHEMA = f"doc {DOCUMENT_KEY_TYPE}, start bigint, edge bigint, edges bigint"
 # A packet holds a value for some places of a block: fingerprints on the way out, and edge names on
 # the way back. One packet of each block, its outline, also says where the block's documents begin.
 # That one holds the k-mers repeated within the block, and comes back unchanged. Its places and
 # values are differences from the entry before, which compress well along a repeated passage.
 _PACKET_SCHEMA = (
     "bucket int, block bigint, places binary, values binary, "
-    f"docs array<{_DOC_TYPE}>, text_bounds array<bigint>"
+    f"docs array<{DOCUMENT_KEY_TYPE}>, text_bounds array<bigint>"
 )
 
 

@@ -69,9 +69,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, unchanged: the one with the smallest ``doc_id``."""
     groups = _groups(documents, shingle_words, radius, **search_options)
-    keepers = groups.where("doc = keeper").select("doc")
+    keepers = groups.where("doc = keeper").select("doc").distinct()
     rows = documents.select(carried(documents), document_key())
-    return rows.join(keepers, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    return rows.join(keepers, "doc").dropDuplicates(["doc"]).select("row.*")
 
 
 def hamming_links(
