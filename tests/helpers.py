@@ -7,7 +7,7 @@ import hashlib
 import hmac
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -101,6 +101,19 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_tuples((result.select(*columns) if columns else result).toArrow())
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action got from files, after Parquet skipped what it could."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    ran = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
 def sql_table(input_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over an input folder."""
     with duckdb.connect() as connection:

@@ -19,6 +19,7 @@ from tests.helpers import (
     configured,
     land,
     rows_of,
+    rows_read,
     signature_of,
     sql_rows,
     write_inputs,
@@ -215,19 +216,6 @@ def week_of_rows(week):
     }
 
 
-def rows_read(spark, action):
-    """How many rows the tasks of an action got from files, after Parquet skipped what it could."""
-    context = spark.sparkContext._jsc.sc()
-    first_job = context.dagScheduler().numTotalJobs()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    jobs = range(first_job, context.dagScheduler().numTotalJobs())
-    tracker = spark.sparkContext.statusTracker()
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    ran = filter(tracker.getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
-
-
 @pytest.mark.parametrize(
     ("job", "table"),
     [
