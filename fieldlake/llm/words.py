@@ -24,6 +24,8 @@ def text_blocks(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for low, high in pairwise(runs(bounds_of(sizes)[:-1] // block_bytes)):
             yield batch.slice(low, high - low)
+        # Workers are reused, and Arrow would otherwise keep the most that any step ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
