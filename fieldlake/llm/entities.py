@@ -11,19 +11,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from fieldlake.llm.arrays import bounds_of, piece_of
+
 FEMALE, MALE, GIVEN, SURNAME = "female_name", "male_name", "given_name", "surname"
 NAME_KINDS = (FEMALE, MALE, GIVEN, SURNAME)
 
 # Common given names in the Latin, Cyrillic and Greek scripts.
 GIVEN_NAMES = {
     FEMALE: """Alice Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily Emma Hannah
-        Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria María Marie Mary Monika
-        Olivia Patricia Petra Sabine Sarah Sofia Sophie Susan Анна Екатерина Елена Ирина Мария
-        Наталья Ольга Светлана Татьяна Αικατερίνη Ελένη Μαρία Σοφία""".split(),
-    MALE: """Andreas Andrew Antonio Bob Carlos Charles Daniel David François Hans Jacques James Javier
-        John José Joseph Juan Klaus Luis Manuel Matthew Michael Michel Miguel Paul Peter Pierre
-        Richard Robert Stefan Thomas William Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван
-        Михаил Николай Сергей Γεώργιος Δημήτριος Ιωάννης Νικόλαος""".split(),
+        Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria María Marie Mary
+        Monika Olivia Patricia Petra Sabine Sarah Sofia Sophie Susan Анна Екатерина Елена Ирина
+        Мария Наталья Ольга Светлана Татьяна Αικατερίνη Ελένη Μαρία Σοφία""".split(),
+    MALE: """Andreas Andrew Antonio Bob Carlos Charles Daniel David François Hans Jacques James
+        Javier John José Joseph Juan Klaus Luis Manuel Matthew Michael Michel Miguel Paul Peter
+        Pierre Richard Robert Stefan Thomas William Wolfgang Александр Алексей Андрей Владимир
+        Дмитрий Иван Михаил Николай Сергей Γεώργιος Δημήτριος Ιωάννης Νικόλαος""".split(),
 }
 # Forms of address that precede a name, by what they say about its bearer.
 _TITLES = {
@@ -91,14 +93,18 @@ class Mention(NamedTuple):
 
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:
     """Return the mentions in each text, in order and without overlap. A null text has none."""
-    cues = (pc.match_substring_regex(texts, cue) for cue in (_IDENTIFIER_CUE, _PERSON_CUE))
-    found = []
-    for text, has_identifier, has_person in zip(texts, *(cue.to_pylist() for cue in cues)):
-        mentions = list(_identifiers(text.as_py())) if has_identifier else []
-        if has_person:
-            names = [name for name in _names(text.as_py()) if not _overlaps(name, mentions)]
-            mentions = sorted(mentions + names)
-        found.append(mentions)
+    found: list[list[Mention]] = [[] for _ in range(len(texts))]
+    # No identifier spans lines, so only the lines with a cue are searched.
+    split = pc.split_pattern(texts.fill_null(""), "\n")
+    lines, first_lines = split.flatten(), split.offsets.to_numpy()
+    starts = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
+    cued = _cued(lines, _IDENTIFIER_CUE)
+    for line, text in zip(cued, piece_of(first_lines, cued)):
+        offset = int(starts[line] - starts[first_lines[text]])
+        found[text] += _identifiers(lines[line].as_py(), offset)
+    for text in _cued(texts, _PERSON_CUE):
+        names = [name for name in _names(texts[text].as_py()) if not _overlaps(name, found[text])]
+        found[text] = sorted(found[text] + names)
     return found
 
 
@@ -107,11 +113,15 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97
 
 
-def _identifiers(text: str) -> Iterator[Mention]:
-    for found in _IDENTIFIERS.finditer(text):
+def _cued(texts: pa.Array, cue: str) -> list[int]:
+    return pc.indices_nonzero(pc.match_substring_regex(texts, cue)).to_pylist()
+
+
+def _identifiers(line: str, offset: int) -> Iterator[Mention]:
+    for found in _IDENTIFIERS.finditer(line):
         kind = found.lastgroup
         if value := _canonical(kind, found[kind]):
-            yield Mention(*found.span(kind), kind, value)
+            yield Mention(offset + found.start(kind), offset + found.end(kind), kind, value)
 
 
 def _canonical(kind: str, written: str) -> str | None:
