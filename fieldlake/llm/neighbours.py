@@ -21,7 +21,7 @@ from fieldlake.llm.hnsw import NO_NODE, Hnsw
 from fieldlake.llm.workers import prepare_workers
 
 _INDEX_SCHEMA = (
-    "dimension int, shard bigint, degree int, layer_sizes array<bigint>, neighbours binary, "
+    "dimension int, shard int, degree int, layer_sizes array<bigint>, neighbours binary, "
     "vectors binary, member_counts binary, members binary"
 )
 _RERANKED_VALUES = 1 << 22
@@ -51,7 +51,7 @@ def build_index(
         return pa.table(
             {
                 "dimension": pa.array([dimension], pa.int32()),
-                "shard": [shard],
+                "shard": pa.array([shard], pa.int32()),
                 "degree": pa.array([degree], pa.int32()),
                 "layer_sizes": [graph.layer_sizes],
                 "neighbours": [graph.neighbours.tobytes()],
@@ -63,15 +63,15 @@ def build_index(
 
     prepare_workers(vectors.sparkSession)
     shards = _in_groups(vectors, shard_size, "shard")
-    spread = shards.repartition(shuffle_partitions(shards), "dimension", "shard")
+    spread = shards.repartitionById(shuffle_partitions(shards), F.col("shard"))
     return spread.groupBy("dimension", "shard").applyInArrow(build_shard, _INDEX_SCHEMA)
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
     """Return ``query_id, rank, vec_id, score``: each query's ``k`` nearest found in all shards.
 
-    A row with the query's own id is no candidate. ``score`` is the cosine of the original vectors in
-    double precision, and ties go to the smaller ``vec_id``. Each shard is searched with ``beam``
+    A row with the query's own id is no candidate. ``score`` is the cosine of the original vectors
+    in double precision, and ties go to the smaller ``vec_id``. Each shard is searched with ``beam``
     candidates, and so exactly if it has no more nodes than that. No queries or an empty index give
     no rows.
     """
@@ -112,8 +112,9 @@ def _search(
             points = _unit(np.frombuffer(shard["vectors"]).reshape(-1, shard["dimension"]))
             query_ids = np.array([query["vec_id"] for query in shard["queries"]])
             asked = _unit(np.array([query["embedding"] for query in shard["queries"]]))
-            nodes = candidates(shard, points, asked)
-            yield _best_members(shard, query_ids, nodes, _cosines(asked, points, nodes), k)
+            if asked.shape[1] == shard["dimension"]:
+                nodes = candidates(shard, points, asked)
+                yield _best_members(shard, query_ids, nodes, _cosines(asked, points, nodes), k)
 
     prepare_workers(index.sparkSession)
     shard_ranges = index.groupBy("dimension").agg(F.max("shard").alias("last_shard"))
@@ -122,12 +123,14 @@ def _search(
         .groupBy("dimension", "block")
         .agg(F.collect_set(F.struct("vec_id", "embedding")).alias("queries"))
         .join(shard_ranges, "dimension")
-        .selectExpr("dimension", "queries", "explode(sequence(0, last_shard)) AS shard")
-        .repartition(shuffle_partitions(index), "dimension", "shard")
+        .selectExpr("queries", "explode(sequence(0, last_shard)) AS shard")
     )
+    # Dealing shards out in turn, unlike hashing them, gives every task the same number.
+    tasks = shuffle_partitions(index)
+    blocks, index = (side.repartitionById(tasks, F.col("shard")) for side in (blocks, index))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        blocks.join(index.hint("merge"), ["dimension", "shard"])
+        blocks.join(index.hint("merge"), "shard")
         .mapInArrow(search_shards, "query_id bigint, vec_id bigint, score double")
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
@@ -142,7 +145,7 @@ def _in_groups(vectors: DataFrame, group_size: int, group: str) -> DataFrame:
         .where("forall(embedding, x -> abs(x) < double('inf'))")
     )
     groups = max(1, math.ceil(vectors.count() / group_size))
-    number = F.pmod(F.xxhash64("vec_id"), F.lit(groups))
+    number = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
     return usable.withColumns({"dimension": F.size("embedding"), group: number})
 
 
@@ -160,7 +163,7 @@ def _best_members(
     order = np.lexsort((vec_id, -score, query_id))
     order = order[vec_id[order] != query_id[order]]
     best = order[place_in_run(query_id[order]) < k]
-    return pa.record_batch({"query_id": query_id[best], "vec_id": vec_id[best], "score": score[best]})
+    return pa.record_batch({"query_id": query_id, "vec_id": vec_id, "score": score}).take(best)
 
 
 def _cosines(asked: np.ndarray, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
