@@ -38,14 +38,14 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``url``.
 
-    ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, if the
-    URL's path starts with the rule's. The longest fitting rule wins, then the one with the longer
-    host, then ``block``. Without one, ``rule`` is null and the verdict is ``default``.
+    ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, if
+    the URL's path starts with the rule's. The longest fitting rule wins, then the one with the
+    longer host, then ``block``. Without one, ``rule`` is null and the verdict is ``default``.
 
-    The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``. Both
-    are empty if the URL is null or has no ``://``. A rule without host or verdict is ignored, and
-    its null path is empty. Every row passes through with its other columns, except those named like
-    the outputs.
+    The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``.
+    Both are empty if the URL is null or has no ``://``. A rule without host or verdict is ignored,
+    and its null path is empty. Every row passes through with its other columns, except those named
+    like the outputs.
 
     The filter is broadcast and never exceeds ``max_filter_bytes``; a list too long for that only
     lets more forms through to the join. The list itself is broadcast up to ``max_broadcast_bytes``.
@@ -76,12 +76,13 @@ def judge_urls(
         .select("host", "path", "winner.rule", "winner.verdict")
     )
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    judged = parsed.join(winners, ["host", "path"], "left")
+    # URLs compress so well that Spark would take far too many of them for a small table.
+    judged = parsed.join(winners.hint("merge"), ["host", "path"], "left")
     return judged.select("row.*", "host", "path", "rule", verdict)
 
 
 def bloom_blocks(keys: DataFrame, blocks: int) -> DataFrame:
-    """Build the filter of ``rule_host, rule_path`` keys: a row of words for each non-empty block."""
+    """Build the filter of ``rule_host, rule_path`` keys: one row per non-empty block."""
     words = [F.bit_or(_bit(word)).alias(f"word_{word}") for word in range(_BLOCK_WORDS)]
     return _hashed(keys, blocks).groupBy("block").agg(*words)
 
