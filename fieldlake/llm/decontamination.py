@@ -2,17 +2,20 @@
 
 Every item-sized window of every text is a candidate. Windows that share a key with an item in the
 tables of ``cgk.PassageIndex`` are verified by exact edit distance, so no match is ever false. The
-benchmark is searched for in blocks of bounded size, and the corpus is never shuffled.
+benchmark is searched for in blocks of bounded size, one pass over the corpus for each, so no
+process ever holds more than one block's index.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ from fieldlake.llm.arrays import (
 from fieldlake.llm.cgk import HashFilter, PassageIndex, infix_distance
 from fieldlake.llm.frames import carried, map_text, valid_text
 from fieldlake.llm.scripts import ScriptWords
+from fieldlake.operators.skew import lookup_join
+from fieldlake.sources.scratch import materialize
 
 _MATCHES_TYPE = "array<struct<item_id: bigint, distance: bigint>>"
 _GRAM_SIZES = (1, 2, 3)
@@ -111,7 +116,8 @@ def mark_contamination(
     contained if at most ``max_edit_share * n`` inserted, deleted or replaced words turn it into a
     stretch of the text. Unchanged copies are always found, and copies with the most edits allowed
     with a probability of about ``target_recall``. Each ``block_bytes`` of benchmark text are
-    indexed and broadcast on their own.
+    indexed and broadcast on their own. The matches of all blocks but the last are stored and joined
+    back, which shuffles the corpus only if they are too many to broadcast.
 
     Matches are sorted. Null and wordless texts or items match nothing, a repeated item counts once,
     and a null ``item_id`` is reported as null. Every row passes through with its other columns,
@@ -121,13 +127,17 @@ def mark_contamination(
         raise ValueError("max_edit_share must be in [0, 0.5) and target_recall in (0, 1).")
     context = documents.sparkSession.sparkContext
 
-    def search_for(items: pa.Table) -> Column:
-        index = context.broadcast(BenchmarkIndex(items, max_edit_share, target_recall, seed))
-        return map_text(lambda texts: index.value.matches(texts), _MATCHES_TYPE)
+    def index_of(block: DataFrame) -> Broadcast:
+        items = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+        return context.broadcast(BenchmarkIndex(items, max_edit_share, target_recall, seed))
 
-    found = [search_for(items) for items in _item_blocks(benchmark, block_bytes)]
-    matches = F.sort_array(F.concat(*found)).alias("matches")
-    return documents.select(carried(documents, "matches"), matches).select("row.*", "matches")
+    *earlier, last = _item_blocks(benchmark, block_bytes)
+    stored = [_stored_matches(documents, index_of(block)) for block in earlier]
+    rows, matches = documents.select(carried(documents, "matches"), "text"), _search(index_of(last))
+    if stored:
+        rows = _with_earlier_matches(rows, reduce(DataFrame.union, stored))
+        matches = F.concat(matches, F.coalesce("earlier", F.array()))
+    return rows.select("row.*", F.sort_array(matches).alias("matches"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -136,9 +146,30 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return marked.where(F.size("matches") == 0).select("row.*")
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _search(index: Broadcast) -> Column:
+    return map_text(lambda texts: index.value.matches(texts), _MATCHES_TYPE)
+
+
+def _stored_matches(documents: DataFrame, index: Broadcast) -> DataFrame:
+    """Store the ``digest`` and ``matches`` of each distinct text with any, and free the index."""
+    searched = documents.select(_text_digest(), _search(index).alias("matches"))
+    stored = materialize(searched.where("size(matches) > 0").distinct())
+    index.destroy()
+    return stored
+
+
+def _with_earlier_matches(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    merged = stored.groupBy("digest").agg(F.flatten(F.collect_list("matches")).alias("earlier"))
+    digested = rows.select("*", _text_digest(), F.spark_partition_id().alias("partition"))
+    return lookup_join(digested, materialize(merged), ["digest"], ["partition"], "left")
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest")
+
+
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text()).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from fieldlake.llm.cgk import embed, infix_distance
 from fieldlake.llm.decontamination import BenchmarkIndex, drop_contaminated, mark_contamination
 from fieldlake.llm.jobs import benchmark_contamination, read_corpus_table
-from tests.helpers import rows_of
+from tests.helpers import configured, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
 ITEMS = [prose(words, f"item {words}") for words in (10, 14, 15, 19, 25, 33, 40, 59, 90, 150)]
@@ -94,6 +94,16 @@ def test_the_filter_keeps_clean_odd_rows_unchanged(spark):
     assert rows_of(drop_contaminated(rows, benchmark(spark, enumerate(ITEMS)))) == rows_of(clean)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_benchmark_in_several_blocks_marks_the_same_rows(spark, everything_hot, broadcast_limit):
+    leaks = [(None, " ".join(ITEMS))] * 8 + [(2_000, f"Quiz: {ITEMS[4]}")]
+    rows = with_clashes(documents(spark, odd_rows() + leaks), "digest", "earlier", "partition")
+    items = benchmark(spark, enumerate(ITEMS))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        in_blocks = rows_of(mark_contamination(rows, items, block_bytes=1_000))
+    assert in_blocks == rows_of(mark_contamination(rows, items))
+
+
 def test_one_word_items_and_empty_tables(spark):
     rows, items = documents(spark, [(1, "Yes."), (2, "no")]), benchmark(spark, [(1, "yes")])
     assert rows_of(drop_contaminated(rows, items), "doc_id") == [(2,)]
