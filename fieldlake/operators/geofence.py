@@ -14,7 +14,7 @@ from fieldlake.operators.normalization import (
     round_coordinates,
 )
 from fieldlake.operators.sequences import top_per_key
-from fieldlake.operators.skew import salted_join
+from fieldlake.operators.skew import lookup_join, salted_join
 
 VISIT_KEY = ["tenant_id", "visit_id"]
 CUSTOMER_KEY = ["tenant_id", "partner_id"]
@@ -35,9 +35,13 @@ def customer_positions(partners: DataFrame) -> DataFrame:
     return round_coordinates(named)
 
 
-def visit_distance(visits: DataFrame, partners: DataFrame) -> DataFrame:
-    """Join normalized visits to their customers and measure the distance between them."""
-    return measure_distance(visits.join(customer_positions(partners), CUSTOMER_KEY, "left"))
+def visit_distance(visits: DataFrame, partners: DataFrame, row_id: str = "visit_id") -> DataFrame:
+    """Join normalized visits to their customers and measure the distance between them.
+
+    The rows of a much-visited customer are spread over tasks by their ``row_id`` column.
+    """
+    customers = customer_positions(partners)
+    return measure_distance(lookup_join(visits, customers, CUSTOMER_KEY, [row_id], "left"))
 
 
 def measure_distance(with_customer: DataFrame) -> DataFrame:

@@ -163,7 +163,8 @@ def visit_order_conversion(
         "within_geofence": "within_geofence",
         "same_salesperson": f"coalesce(seller_id = {SALESPERSON}, false)",
     }
-    return visit_geofence(visit_distance(round_coordinates(linked), partners)).selectExpr(
+    measured = visit_distance(round_coordinates(linked), partners, "order_id")
+    return visit_geofence(measured).selectExpr(
         "tenant_id",
         "order_id",
         "visit_id",

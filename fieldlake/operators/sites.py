@@ -13,6 +13,7 @@ from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT
 from fieldlake.operators.nesting import nest_related
 from fieldlake.operators.normalization import round_coordinates
 from fieldlake.operators.sequences import running_sum, scan_in_order
+from fieldlake.operators.skew import lookup_join
 from fieldlake.sources.scratch import materialize
 
 SITE_KEY = ["tenant_id", "site_id"]
@@ -57,7 +58,7 @@ def site_geofence(punches: DataFrame, assignments: DataFrame) -> DataFrame:
     narrow = punches.select(*PUNCH_KEY, "employee_id", "ts", *PUNCH_POINT)
     normalized = round_coordinates(narrow).distinct()
     return (
-        normalized.join(assignments, EMPLOYEE_KEY, "left")
+        lookup_join(normalized, assignments, EMPLOYEE_KEY, ["punch_id"], "left")
         .withColumn("nearest", evaluated_once(_nearest_containing(*PUNCH_POINT)))
         .select(
             *normalized.columns,
@@ -73,7 +74,7 @@ def attendance_sites(attendances: DataFrame, assignments: DataFrame, sites: Data
     """Give each attendance the nearest assigned site that contains each of its two punches."""
     names = sites.selectExpr(*SITE_KEY, "name AS site_name")
     located = (
-        attendances.join(assignments, EMPLOYEE_KEY, "left")
+        lookup_join(attendances, assignments, EMPLOYEE_KEY, ["attendance_id"], "left")
         .withColumn("site_id", evaluated_once(_nearest_containing(*CHECK_IN_POINT)["site_id"]))
         .withColumn("check_out_site_id", _nearest_containing(*CHECK_OUT_POINT)["site_id"])
     )
@@ -96,7 +97,7 @@ def attendance_exceptions(
         "check_out_off_site": restricted & closed & _nearest_containing(*CHECK_OUT_POINT).isNull(),
     }
     return (
-        attendances.join(assignments, EMPLOYEE_KEY, "left")
+        lookup_join(attendances, assignments, EMPLOYEE_KEY, ["attendance_id"], "left")
         .withColumn("duration_s", seconds_between("check_in", "check_out"))
         .withColumn("problems", evaluated_once(F.array_join(all_labels(problems), ",")))
         .where("problems != ''")
@@ -111,7 +112,7 @@ def site_occupancy(attendances: DataFrame, assignments: DataFrame, sites: DataFr
     never counts someone who leaves together with someone who arrives.
     """
     movements = (
-        attendances.join(assignments, EMPLOYEE_KEY)
+        lookup_join(attendances, assignments, EMPLOYEE_KEY, ["attendance_id"])
         .withColumn("site_id", evaluated_once(_nearest_containing(*CHECK_IN_POINT)["site_id"]))
         .selectExpr(*SITE_KEY, "employee_id", "stack(2, check_in, 1, check_out, -1) AS (ts, step)")
         .where("site_id IS NOT NULL AND ts IS NOT NULL")

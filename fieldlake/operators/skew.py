@@ -1,17 +1,21 @@
 """Finding hot keys and spreading their rows over many tasks.
 
-Joins to a plain table are left to Spark, which broadcasts a side it has measured as small and
-otherwise splits skewed partitions. It cannot split a join whose partitioning is shared with an
-aggregate before or after it; those joins go through ``salted_join``.
+Spark splits skewed partitions by their compressed size, so it can miss a key whose rows are alike,
+and it cannot split a join whose partitioning is shared with an aggregate before or after it.
+``salted_join`` counts rows instead. ``lookup_join`` spares that count where nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.sources.scratch import hadoop_path
+
 HOT_KEY_ROWS_SETTING = "spark.fieldlake.hotKeyRows"
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4_096
@@ -24,9 +28,8 @@ def hot_key_rows(rows: DataFrame) -> int:
     spark = rows.sparkSession
     if configured := spark.conf.get(HOT_KEY_ROWS_SETTING, None):
         return int(configured)
-    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
-    return sizes.byteStringAsBytes(task_size) // _TYPICAL_ROW_BYTES + 1
+    task_size = _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return task_size // _TYPICAL_ROW_BYTES + 1
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,6 +70,38 @@ def salted_join(
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """A ``salted_join``, or a plain one if ``lookup`` is small enough for Spark to broadcast.
+
+    The keys of a stream cannot be counted in advance, so it is joined plainly too.
+    """
+    if facts.isStreaming or _fits_a_broadcast(lookup):
+        return facts.join(lookup, list(keys), how)
+    return salted_join(facts, lookup, keys, spread_by, how)
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows come from files that together stay within Spark's broadcast threshold."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    limit = _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    paths = (hadoop_path(spark, unquote(name)) for name in files)
+    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in paths)
+    return bool(files) and all(total <= limit for total in accumulate(sizes))
+
+
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``64m`` in bytes. A negative one turns its feature off, and counts as 0."""
+    size = spark.conf.get(name)
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return 0 if size.startswith("-") else sizes.byteStringAsBytes(size)
+
+
 def _mark_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add the columns of a ``hot_keys`` result, which stay null for ordinary keys."""
     listed = F.xxhash64(*keys) == F.col("_hot_key")

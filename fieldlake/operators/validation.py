@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.columns import all_labels
 from fieldlake.operators.sequences import one_per_key
+from fieldlake.operators.skew import lookup_join
 from fieldlake.sources.scratch import materialize
 
 # The codes that each coded column allows.
@@ -158,7 +159,7 @@ def _dangling(
     references: tuple[Reference, ...],
     parents: Mapping[str, DataFrame],
 ) -> DataFrame:
-    """Check all references in one scan and one anti join."""
+    """Check all references in one anti join."""
     stacked = ", ".join(f"'{problem}', {ids}, '{parent}'" for problem, ids, parent in references)
     used = (
         records.selectExpr(*key, f"stack({len(references)}, {stacked}) AS (problem, ids, parent)")
@@ -170,4 +171,5 @@ def _dangling(
         for parent in sorted({reference.parent for reference in references})
     ]
     known = reduce(DataFrame.unionByName, existing)
-    return used.join(known, ["tenant_id", "parent", "id"], "left_anti").select(*key, "problem")
+    unknown = lookup_join(used, known, ["tenant_id", "parent", "id"], key, "left_anti")
+    return unknown.select(*key, "problem")

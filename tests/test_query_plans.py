@@ -1,10 +1,13 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from functools import partial
 
 import pytest
 
+from fieldlake.operators import geofence, sites, stock, validation
 from fieldlake.plans.registry import JOBS
+from fieldlake.sources.readers import read_table
 from tests.helpers import configured
 
 
@@ -57,3 +60,29 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
 
 def test_tokens_are_parsed_in_one_place_however_the_audit_is_filtered(plan_of):
     assert plan_of("signin_failure_bursts").count("parseJson") == 2
+
+
+LOOKUPS = {
+    "customers": lambda table: geofence.score_visits(table("visits"), table("partners")),
+    "badges": lambda table: sites.site_geofence(
+        table("punches"), sites.assigned_sites(table("employees"), table("sites"))
+    ),
+    "products": lambda table: stock.stock_changes(
+        stock.stock_images(table("record_changes")),
+        table("stock_locations"),
+        table("product_variants"),
+    ),
+    "references": lambda table: validation.validate_records(
+        table("punches"),
+        "punches",
+        {"employees": table("employees").select("tenant_id", "employee_id")},
+    ),
+}
+
+
+@pytest.mark.parametrize("lookup", LOOKUPS)
+@pytest.mark.parametrize(("limit", "salted"), [("10m", False), ("1k", True)])
+def test_lookups_are_salted_only_if_large(spark, sample_dir, capsys, lookup, limit, salted):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        LOOKUPS[lookup](partial(read_table, spark, sample_dir)).explain()
+    assert ("_salt" in capsys.readouterr().out) == salted

@@ -1,13 +1,16 @@
 """Splitting hot keys changes no result."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.operators import sequences
-from fieldlake.operators.skew import hot_keys, salted_join
-from tests.helpers import configured, rows_of
+from fieldlake.operators.skew import hot_keys, lookup_join, salted_join
+from fieldlake.plans.registry import JOBS
+from tests.helpers import assert_matches_sql, configured, rows_of
+from tests.test_results_match_sql import STATEMENTS
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +74,45 @@ def test_a_salted_join_equals_a_plain_one(spark, lopsided, everything_hot, how):
     lookup = spark.createDataFrame(tags, "key int, tag string")
     salted = salted_join(facts, lookup, ["key"], ["id"], how)
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
+
+
+@pytest.fixture
+def stored_tags(spark, tmp_path):
+    path = str(tmp_path / "50% of tags")
+    spark.range(50).selectExpr("id AS key", "-id AS tag").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_a_small_lookup_is_joined_without_counting_keys(spark, stored_tags, capsys):
+    facts = spark.range(100).selectExpr("id % 50 AS key", "id")
+    lookup_join(facts, stored_tags, ["key"], ["id"]).explain()
+    assert "HashAggregate" not in capsys.readouterr().out
+
+
+def test_a_lookup_too_large_to_broadcast_meets_a_hot_key_in_many_tasks(spark, stored_tags):
+    facts = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id % 50) AS key", "id")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+    }
+    with configured(spark, settings):
+        joined = lookup_join(facts, stored_tags, ["key"], ["id"]).where("tag = -key")
+        per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+        tasks = per_task.agg(F.count("*"), F.expr("count_if(key = 7)")).collect()
+    assert sum(rows for _, rows, _ in tasks) == 30_000
+    assert max(hot for _, _, hot in tasks) < 5_000
+
+
+def test_jobs_give_the_same_rows_with_salted_lookups(spark, awkward_dir, everything_hot):
+    def compare(job):
+        assert_matches_sql(JOBS[job](spark, awkward_dir), awkward_dir, STATEMENTS[job])
+
+    jobs = [
+        *("record_validation", "visit_geofence_scoring", "visit_order_conversion"),
+        *("punch_site_audit", "attendance_sites", "attendance_exceptions", "site_occupancy"),
+        *("stock_dirty_set", "stock_on_hand_merge"),
+    ]
+    no_broadcasts = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, jobs))
