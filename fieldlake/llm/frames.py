@@ -14,6 +14,14 @@ from fieldlake.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 8 << 20
 DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+# For Parquet tables with a whole shard in each row, of which the default buffers at least 100.
+# Small row groups keep memory low and let a reader skip the shards that it does not need.
+SHARD_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

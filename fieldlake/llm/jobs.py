@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.llm.decontamination import mark_contamination
 from fieldlake.llm.language import LanguageModel, identify_languages, train_language_model
-from fieldlake.llm.neighbours import build_index, search_index
+from fieldlake.llm.neighbours import build_index, read_index, search_index, write_index
 from fieldlake.llm.packing import cut_pieces, place_pieces
 from fieldlake.llm.pii import pseudonymize
 from fieldlake.llm.sharding import shuffle_into_shards
@@ -25,7 +25,7 @@ from fieldlake.llm.token_store import read_documents, write_token_store
 from fieldlake.llm.tokens import tokenize
 from fieldlake.llm.url_filter import ALLOW, BLOCK, judge_urls
 from fieldlake.sources.readers import table_path
-from fieldlake.sources.scratch import materialize, scratch_dir
+from fieldlake.sources.scratch import scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -113,9 +113,11 @@ def token_store_checksums(
 
 def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five nearest other embeddings of each one whose id is divisible by 50."""
+    path = scratch_dir(spark, "index")
     vectors = read_corpus_table(spark, input_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
-    return search_index(materialize(build_index(vectors)), queries, NEIGHBOURS)
+    write_index(build_index(vectors), path)
+    return search_index(read_index(spark, path), queries, NEIGHBOURS)
 
 
 def repeated_span_report(spark: SparkSession, input_dir: str) -> DataFrame:

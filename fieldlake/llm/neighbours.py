@@ -12,11 +12,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import bounds_of, place_in_run, ranges, records
-from fieldlake.llm.frames import shuffle_partitions
+from fieldlake.llm.frames import SHARD_FILE_OPTIONS, shuffle_partitions
 from fieldlake.llm.hnsw import NO_NODE, Hnsw
 from fieldlake.llm.workers import prepare_workers
 
@@ -37,7 +37,7 @@ def build_index(
 
     Equal vectors of a shard share a node, so copies cannot crowd out a node's other neighbours.
     ``degree`` is the number of links that a new node gets, chosen from the ``beam`` nearest found.
-    Store the result, for instance as Parquet, before searching it.
+    Store the result with ``write_index`` before searching it.
     """
 
     def build_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -67,6 +67,16 @@ def build_index(
     return spread.groupBy("dimension", "shard").applyInArrow(build_shard, _INDEX_SCHEMA)
 
 
+def write_index(index: DataFrame, path: str) -> None:
+    """Write an index to a new folder, so that writers and readers hold few shards at a time."""
+    index.write.options(**SHARD_FILE_OPTIONS).parquet(path)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """Scan an index that ``write_index`` stored."""
+    return spark.read.schema(_INDEX_SCHEMA).parquet(path)
+
+
 def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
     """Return ``query_id, rank, vec_id, score``: each query's ``k`` nearest found in all shards.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import binary_array, bounds_of, flat_values, records
-from fieldlake.llm.frames import doc_id, valid_text
+from fieldlake.llm.frames import SHARD_FILE_OPTIONS, doc_id, valid_text
 from fieldlake.llm.grammar import Grammar, compress
 from fieldlake.llm.tokens import ENCODED_BYTES, ID_TYPE, shipped_encoding
 from fieldlake.llm.words import text_blocks
@@ -32,13 +32,6 @@ _SHARD_SCHEMA = (
     "doc_ids array<bigint>, doc_tokens array<bigint>, first_rule bigint, "
     "left binary, right binary, lengths binary, sequence binary"
 )
-# Small row groups keep a reader's memory low and let it skip the shards that it does not need.
-_SHARD_FILE_OPTIONS = {
-    "compression": "zstd",
-    "parquet.block.size": 4 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.enable.dictionary": False,
-}
 
 
 def write_token_store(
@@ -66,7 +59,7 @@ def write_token_store(
     texts = documents.select(doc_id(), "text").repartitionByRange(*order)
     shards = texts.sortWithinPartitions(*order).select("doc_id", valid_text())
     writer = shards.mapInArrow(compress_shards, _SHARD_SCHEMA).write
-    writer.options(**_SHARD_FILE_OPTIONS).parquet(f"{path}/shards")
+    writer.options(**SHARD_FILE_OPTIONS).parquet(f"{path}/shards")
 
     sizes = _read_shards(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")

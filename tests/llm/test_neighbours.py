@@ -4,10 +4,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from fieldlake.llm.hnsw import NO_NODE, Hnsw
 from fieldlake.llm.jobs import nearest_embeddings, read_corpus_table
-from fieldlake.llm.neighbours import build_index, recall, search_exactly, search_index
+from fieldlake.llm.neighbours import (
+    build_index,
+    read_index,
+    recall,
+    search_exactly,
+    search_index,
+    write_index,
+)
 from fieldlake.sources.scratch import materialize
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import with_clashes
@@ -78,6 +86,19 @@ def test_empty_tables_give_no_neighbours(spark):
     assert recall(found, found) == 1
 
 
+def test_large_shards_are_stored_in_row_groups_of_their_own(spark, tmp_path):
+    shards = pa.table({"vectors": [np.random.default_rng(n).bytes(5 << 20) for n in range(3)]})
+    write_index(spark.createDataFrame(shards).coalesce(1), str(tmp_path / "index"))
+    (file,) = tmp_path.glob("index/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups == 3
+
+
+def test_an_empty_index_can_be_stored_and_searched(spark, tmp_path):
+    path = str(tmp_path / "index")
+    write_index(build_index(vectors(spark, [])), path)
+    assert search_index(read_index(spark, path), vectors(spark, [(1, [1.0])]), 5).collect() == []
+
+
 def test_the_job_finds_the_neighbours_of_real_embeddings(spark, sample_dir):
     rows = rows_of(read_corpus_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")
     exact = plain_neighbours(rows, [i for i, _ in rows if i % 50 == 0], 5)
