@@ -81,12 +81,12 @@ def lookup_join(
 
     The keys of a stream cannot be counted in advance, so it is joined plainly too.
     """
-    if facts.isStreaming or _fits_a_broadcast(lookup):
+    if facts.isStreaming or fits_a_broadcast(lookup):
         return facts.join(lookup, list(keys), how)
     return salted_join(facts, lookup, keys, spread_by, how)
 
 
-def _fits_a_broadcast(rows: DataFrame) -> bool:
+def fits_a_broadcast(rows: DataFrame) -> bool:
     """Whether the rows come from files that together stay within Spark's broadcast threshold."""
     spark, files = rows.sparkSession, rows.inputFiles()
     limit = _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")

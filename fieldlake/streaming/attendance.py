@@ -17,7 +17,7 @@ from fieldlake.operators.sites import assigned_sites, site_geofence
 from fieldlake.sources.narrowing import matching
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import UNDATED, Store
-from fieldlake.streaming.runner import StreamJob, recount, start
+from fieldlake.streaming.runner import StreamJob, needed_by, recount, start
 
 _RESTRICTED_VERDICTS = ("inside", "outside", "no_fix", "no_site")
 
@@ -63,7 +63,7 @@ def stream_site_violations(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         verdicts = (
-            site_geofence(batch, restricted)
+            site_geofence(batch, needed_by(batch, restricted, EMPLOYEE_KEY))
             .where("verdict != 'unrestricted'")
             .withColumn("hour_start", utc_hour("ts"))
             .select(*PUNCH_KEY, "employee_id", "hour_start", "verdict", "allowed")

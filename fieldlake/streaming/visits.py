@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.times import utc_date
 from fieldlake.operators.attribution import SALESPERSON
-from fieldlake.operators.geofence import SCORES, VISIT_KEY, visit_distance, visit_geofence
+from fieldlake.operators.geofence import (
+    CUSTOMER_KEY,
+    SCORES,
+    SCORING_INPUTS,
+    VISIT_KEY,
+    visit_distance,
+    visit_geofence,
+)
 from fieldlake.operators.normalization import normalize_records
 from fieldlake.operators.order_claims import (
     CLAIM_WINDOW,
@@ -21,7 +28,7 @@ from fieldlake.operators.order_claims import (
 from fieldlake.sources.narrowing import matching
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
-from fieldlake.streaming.runner import StreamJob, recount, start, store_facts
+from fieldlake.streaming.runner import StreamJob, needed_by, recount, start, store_facts
 
 
 def stream_visit_geofence(
@@ -29,8 +36,11 @@ def stream_visit_geofence(
 ) -> StreamJob:
     """Score arriving visits against the customers as they stand, and store each visit once."""
     table = store.table("stream_visit_geofence", VISIT_KEY, dated_by="received_at")
-    scored = _scored(visits, partners).select(*VISIT_KEY, *SCORES, "received_at")
-    return start(scored, store, table, lambda batch, _: store_facts(table, batch.distinct()), every)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        store_facts(table, _scored(batch, partners).select(*VISIT_KEY, *SCORES, "received_at"))
+
+    return start(_scoring_inputs(visits, "received_at"), store, table, apply_batch, every)
 
 
 def stream_visit_compliance(
@@ -40,18 +50,19 @@ def stream_visit_compliance(
     group = ["tenant_id", SALESPERSON, "visit_date"]
     counts = store.table("stream_visit_compliance", group, dated_by="visit_date")
     counted = store.table("counted_visits", VISIT_KEY, dated_by="visit_date")
-    verdicts = _scored(visits, partners).select(
-        *VISIT_KEY, SALESPERSON, utc_date("check_in").alias("visit_date"), "within_geofence"
-    )
+    dated = _scoring_inputs(visits, SALESPERSON, utc_date("check_in").alias("visit_date"))
     measures = [
         F.expr("count_if(within_geofence) AS on_site"),
         F.expr("count_if(NOT within_geofence) AS off_site"),
     ]
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        recount(counts, counted, batch.distinct(), measures)
+        verdicts = _scored(batch, partners).select(
+            *VISIT_KEY, SALESPERSON, "visit_date", "within_geofence"
+        )
+        recount(counts, counted, verdicts, measures)
 
-    return start(verdicts, store, counts, apply_batch, every)
+    return start(dated, store, counts, apply_batch, every)
 
 
 def stream_order_claims(
@@ -79,5 +90,11 @@ def stream_order_claims(
     return start(claims_and_orders(visits, documents), store, results, apply_batch, every)
 
 
-def _scored(visits: DataFrame, partners: DataFrame) -> DataFrame:
-    return visit_geofence(visit_distance(normalize_records(visits, "visits"), partners))
+def _scoring_inputs(visits: DataFrame, *more: str | Column) -> DataFrame:
+    """Columns are chosen on the stream, because a batch handler cannot prune its scan."""
+    return normalize_records(visits, "visits").select(*VISIT_KEY, *SCORING_INPUTS, *more)
+
+
+def _scored(batch: DataFrame, partners: DataFrame) -> DataFrame:
+    customers = needed_by(batch, partners, CUSTOMER_KEY)
+    return visit_geofence(visit_distance(batch.distinct(), customers))

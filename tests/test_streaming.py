@@ -1,6 +1,7 @@
 """Streams end with the batch answer, whatever the batches, their order and the restarts."""
 
 import random
+import re
 from datetime import timedelta
 from functools import partial
 
@@ -17,12 +18,14 @@ from fieldlake.streaming.events import (
     stream_delivery_health,
     stream_notifications,
 )
+from fieldlake.streaming.runner import store_facts
 from fieldlake.streaming.visits import stream_visit_geofence
 from tests.awkward import ACCOUNTS
 from tests.helpers import (
     arrow_table,
     assert_matches_sql,
     at,
+    configured,
     land,
     rows_of,
     signature_of,
@@ -87,6 +90,26 @@ def test_a_stream_resumes_mid_batch(spark, awkward_tables, tmp_path, monkeypatch
         assert_matches_sql(result, inputs, getattr(streams_sql, name.upper()))
 
 
+def test_a_batch_picks_its_customers_out_of_a_large_table(spark, tmp_path, monkeypatch, capsys):
+    def explain_and_store(table, scored):
+        scored.explain()
+        return store_facts(table, scored)
+
+    partners = [
+        {"partner_id": n, "partner_latitude": 1 + n / 1e4, "partner_longitude": 1.0}
+        for n in range(20_000)
+    ]
+    position = {"check_in_latitude": 1.0, "check_in_longitude": 1.0, "received_at": at()}
+    visits = [{"visit_id": n, "partner_id": to, **position} for n, to in enumerate([0, 900, None])]
+    inputs = write_inputs(tmp_path, partners=partners, visits=visits)
+    monkeypatch.setattr("fieldlake.streaming.visits.store_facts", explain_and_store)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        scored = streams.stream_visit_geofence(spark, inputs)
+    verdicts = rows_of(scored, "visit_id", "has_fix", "within_geofence")
+    assert verdicts == [(0, True, True), (1, True, False), (2, False, False)]
+    assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("name", ["stream_order_claim_check", "stream_ticket_replays"])
 def test_narrow_batches_with_stragglers(spark, awkward_tables, tmp_path, monkeypatch, name):
     draw, batches = random.Random(2), 5
