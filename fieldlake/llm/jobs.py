@@ -1,8 +1,8 @@
 """Each corpus operator applied, with production settings, to a folder of ``<table>.parquet``.
 
 The tables are ``documents`` (``doc_id, text, lang``), ``benchmark`` (``item_id, text``),
-``embeddings`` (``vec_id, embedding``) and ``pages`` (``page_id, url``). Where an operator's output
-is as large as the corpus, its job reports checksums, by which two runs can be compared.
+``embeddings`` (``vec_id, embedding, label``) and ``pages`` (``page_id, url``). Where an operator's
+output is as large as the corpus, most jobs report checksums, by which two runs can be compared.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.llm.decontamination import mark_contamination
+from fieldlake.llm.fingerprints import as_hex, count_near_documents, fingerprint_documents
+from fieldlake.llm.hard_negatives import mine_hard_negatives
 from fieldlake.llm.language import LanguageModel, identify_languages, train_language_model
 from fieldlake.llm.neighbours import build_index, read_index, search_index, write_index
 from fieldlake.llm.packing import cut_pieces, place_pieces
+from fieldlake.llm.periodic_runs import collapse_runs
 from fieldlake.llm.pii import pseudonymize
 from fieldlake.llm.sharding import shuffle_into_shards
 from fieldlake.llm.simhash import near_duplicate_groups
@@ -25,13 +28,14 @@ from fieldlake.llm.token_store import read_documents, write_token_store
 from fieldlake.llm.tokens import tokenize
 from fieldlake.llm.url_filter import ALLOW, BLOCK, judge_urls
 from fieldlake.sources.readers import table_path
-from fieldlake.sources.scratch import scratch_dir
+from fieldlake.sources.scratch import materialize, scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SHARDS = 8
 NEIGHBOURS = 5
 QUERY_ID_STEP = 50
+ANCHOR_ID_STEP = 100
 SURROGATE_KEY_SETTING = "spark.fieldlake.surrogateSecret"
 # Host, path and verdict.
 URL_RULES = (
@@ -166,14 +170,34 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def collapsed_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's periodic runs, and its text with each run cut down to one period."""
+    return collapse_runs(read_corpus_table(spark, input_dir, "documents").select("doc_id", "text"))
+
+
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's weighted SimHash in hexadecimal, and the documents within three bits."""
+    stored = materialize(fingerprint_documents(read_corpus_table(spark, input_dir, "documents")))
+    return count_near_documents(stored).withColumn("fingerprint", as_hex("fingerprint"))
+
+
+def training_triples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positives and hard negatives for each embedding whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, input_dir, "embeddings")
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % ANCHOR_ID_STEP == 0))
+
+
 JOBS = (
     url_verdicts,
     language_predictions,
     near_duplicate_components,
+    document_fingerprints,
+    collapsed_texts,
     repeated_span_report,
     benchmark_contamination,
     pseudonymized_texts,
     nearest_embeddings,
+    training_triples,
     shard_assignment,
     packed_pieces,
     token_store_checksums,
