@@ -14,7 +14,6 @@ from fieldlake.operators.sequences import one_per_key
 
 CHANGE_KEY = ["tenant_id", "seq"]
 EDIT_OPS = ("create", "write", "unlink")
-EDIT_COLUMNS = (*CHANGE_KEY, "committed", "model", "op", "record_id")
 
 
 def enabled_tenants(tenants: DataFrame) -> DataFrame:

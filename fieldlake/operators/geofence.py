@@ -5,29 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.columns import evaluated_once
 from fieldlake.functions.geo import has_fix, haversine_m, within_radius
-from fieldlake.operators.feed import EDIT_COLUMNS, EDIT_OPS, latest_edits
-from fieldlake.operators.normalization import (
-    DEFAULT_GEOFENCE_RADIUS_M,
-    distinct_visits,
-    round_coordinates,
-)
-from fieldlake.operators.sequences import top_per_key
-from fieldlake.operators.skew import lookup_join, salted_join
+from fieldlake.operators.normalization import distinct_visits, round_coordinates
+from fieldlake.operators.skew import lookup_join
 
 VISIT_KEY = ["tenant_id", "visit_id"]
 CUSTOMER_KEY = ["tenant_id", "partner_id"]
-EDIT_KEY = ["tenant_id", "model", "record_id"]
 CHECK_IN_POINT = ("check_in_latitude", "check_in_longitude")
 CHECK_OUT_POINT = ("check_out_latitude", "check_out_longitude")
 CUSTOMER_POINT = ("partner_latitude", "partner_longitude")
 SCORING_INPUTS = ("partner_id", *CHECK_IN_POINT, "geofence_radius_m")
 SCORES = ("has_fix", "distance_m", "within_geofence")
 
-_EDITED_MODELS = ("field.visit", "res.partner")
-_EDITED_VALUES = ("partner_id", "latitude", "longitude", "radius_m", "is_service_man")
-
 
 def customer_positions(partners: DataFrame) -> DataFrame:
     """Each partner's key, ``customer_name`` and rounded position."""
@@ -61,60 +50,3 @@ def score_visits(visits: DataFrame, partners: DataFrame, *columns: str) -> DataF
     """From submitted visits to one scored row each, carrying these further columns along."""
     normalized = distinct_visits(visits, *SCORING_INPUTS, *columns)
     return visit_geofence(visit_distance(normalized, partners))
-
-
-def deciding_edits(changes: DataFrame) -> DataFrame:
-    """Of each visit's and each customer's committed edits, the one with the highest seq."""
-    edits = changes.where(f"committed AND op IN {EDIT_OPS} AND model IN {_EDITED_MODELS}")
-    narrow = edits.select(*EDIT_COLUMNS, *_EDITED_VALUES)
-    return top_per_key(narrow, EDIT_KEY, [F.desc("seq")], 1).drop("list_rank")
-
-
-def newer_edits(edits: DataFrame, applied: DataFrame) -> DataFrame:
-    """The edits that overrule those ``applied``; ``restores`` marks a removed visit's return."""
-    return (
-        edits.join(applied.selectExpr(*EDIT_KEY, "struct(seq, op) AS applied"), EDIT_KEY, "left")
-        .where("applied IS NULL OR seq > applied.seq")
-        .withColumn("restores", F.expr("model = 'field.visit' AND applied.op <=> 'unlink'"))
-        .drop("applied")
-    )
-
-
-def refresh_visit_geofence(scored: DataFrame, edits: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows of a scored table that these edits alter or, flagged ``removed``, delete.
-
-    Only edited visits and the visits of edited customers are scored again. Distances follow the
-    customer's current position, so moving a customer rewrites all their past visits.
-    ``customers`` is the state after ``edits``.
-    """
-    return (
-        visit_geofence(visit_distance(_affected_visits(scored, edits), customers))
-        .withColumn("fresh", evaluated_once(F.struct(*SCORING_INPUTS, *SCORES)))
-        .where("removed OR fresh IS DISTINCT FROM stored")
-        .select(*scored.columns, "removed")
-    )
-
-
-def _affected_visits(scored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The visits that a change can affect, edits applied and former values kept in ``stored``."""
-    latest = latest_edits(
-        changes, "field.visit", "visit_id", "partner_id", "latitude", "longitude", "radius_m"
-    )
-    edits = round_coordinates(latest).selectExpr(
-        *VISIT_KEY,
-        "removed",
-        "partner_id",
-        "latitude AS check_in_latitude",
-        "longitude AS check_in_longitude",
-        f"coalesce(radius_m, {DEFAULT_GEOFENCE_RADIUS_M}D) AS geofence_radius_m",
-    )
-    edited_customers = latest_edits(changes, "res.partner", "partner_id").select(*CUSTOMER_KEY)
-
-    before = scored.withColumn("stored", F.struct(*SCORING_INPUTS, *SCORES))
-    edited = before.drop(*SCORING_INPUTS).join(edits, VISIT_KEY)
-    of_edited_customers = (
-        salted_join(before, edited_customers, CUSTOMER_KEY, ["visit_id"], "left_semi")
-        .join(edits, VISIT_KEY, "left_anti")
-        .withColumn("removed", F.lit(False))
-    )
-    return edited.unionByName(of_edited_customers)

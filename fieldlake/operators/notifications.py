@@ -25,7 +25,14 @@ ASSIGNMENT_FIELDS = ("department_id", "job_id", "parent_id", "work_location_id")
 PROFILE_FIELDS = ("job_title", "work_email", "mobile_phone", "work_phone")
 PUNCH_TIME_FIELDS = ("check_in", "check_out")
 
-_IS_POSTING = "model = 'account.payment' AND op = 'post'"
+# The columns of a payment that its event needs.
+PAYMENT_COLUMNS = (
+    *("payment_type", "partner_type", "partner_id", "amount", "currency", "invoice_ids"),
+    *("journal_name", "method_line_name", "memo", "ref", "payment_date", "move_date"),
+)
+IS_NOTIFIABLE = f"{IS_COLLECTION} AND partner_id IS NOT NULL"
+IS_POSTING = "model = 'account.payment' AND op = 'post'"
+
 _ORIGIN = ("tenant_id", "seq", "txn_id", "commit_ts", "write_date", "record_id")
 
 
@@ -73,23 +80,28 @@ def payment_invoice_refs(payments: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def notifiable_payments(documents: DataFrame) -> DataFrame:
     """The payments whose posting is announced: inbound, from a named customer."""
-    return documents.where(f"{IS_COLLECTION} AND partner_id IS NOT NULL")
+    return documents.where(IS_NOTIFIABLE)
+
+
+def posted_payment_keys(changes: DataFrame) -> DataFrame:
+    """The document key of the payment behind each posting."""
+    postings = changes.where(IS_POSTING)
+    return postings.selectExpr("tenant_id", "'payment' AS kind", "record_id AS doc_id")
+
+
+def settled_invoice_keys(payments: DataFrame) -> DataFrame:
+    """The document key of each invoice that these payments list."""
+    return payments.selectExpr("tenant_id", "'invoice' AS kind", "explode(invoice_ids) AS doc_id")
 
 
-def payment_details(
-    documents: DataFrame, partners: DataFrame, posted_in: DataFrame | None = None
-) -> DataFrame:
-    """What an event says about each notifiable payment, or each one ``posted_in`` some changes.
+def payment_details(payments: DataFrame, invoices: DataFrame, partners: DataFrame) -> DataFrame:
+    """What an event says about each notifiable payment. Missing text is empty, never null.
 
-    Missing text is empty, never null.
+    ``payments`` and ``invoices`` may hold other documents too.
     """
-    payments = notifiable_payments(documents)
-    if posted_in is not None:
-        posted = posted_in.where(_IS_POSTING).selectExpr("tenant_id", "record_id AS doc_id")
-        payments = payments.join(posted, ["tenant_id", "doc_id"], "left_semi")
     customers = partners.selectExpr("tenant_id", "partner_id", "name AS customer_name")
     return (
-        payment_invoice_refs(payments, of_kind(documents, "invoice"))
+        payment_invoice_refs(notifiable_payments(payments), of_kind(invoices, "invoice"))
         .join(customers, ["tenant_id", "partner_id"], "left")
         .select(
             "tenant_id",
@@ -107,7 +119,7 @@ def payment_details(
 
 def payment_postings(changes: DataFrame) -> DataFrame:
     """Each posting of a payment, once."""
-    return changes.where(_IS_POSTING).select(*_ORIGIN).distinct()
+    return changes.where(IS_POSTING).select(*_ORIGIN).distinct()
 
 
 def payment_notifications(changes: DataFrame, details: DataFrame) -> DataFrame:

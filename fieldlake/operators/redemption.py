@@ -5,41 +5,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.concurrency import side_by_side
 from fieldlake.operators.tickets import (
     ATTEMPT_KEY,
     TICKET_KEY,
     detect_ticket_replays,
     spent_tickets,
 )
-from fieldlake.sources.narrowing import matching
+from fieldlake.sources.clustering import by_counter, by_hash, matching
 from fieldlake.sources.scratch import materialize
-from fieldlake.sources.tables import Table
+from fieldlake.sources.tables import Store
 
 
-def redeem(audited: DataFrame, outcomes: Table, ledger: Table) -> None:
-    """Give new audited attempts their outcomes, and keep each ticket's first use in the ledger.
+class Redemptions:
+    """The ``outcomes`` of all attempts, the ``ledger`` of first uses, and which tickets are spent.
 
-    The ledger is purged, so it is the outcomes that remember which tickets are spent. They are
-    written last: after a stop, the same attempts lead to the same changes again.
+    The ledger is purged, so a third, narrow table remembers each attempt that was ever accepted.
+    Ticket ids are random. That table is therefore clustered by their hash and has Bloom filters,
+    and looking up a ticket that was never used reads no row.
+
+    The outcomes are written last: after a stop, the same attempts lead to the same changes again.
     """
-    if not outcomes.exists():
+
+    def __init__(self, store: Store):
+        by_time = by_counter("unix_seconds(ts)", "tenant_id")
+        buckets = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        by_ticket = by_hash(*TICKET_KEY, buckets=buckets)
+        self.outcomes = store.table(
+            "ticket_redemption", ATTEMPT_KEY, dated_by="ts", clustering=by_time
+        )
+        self.ledger = store.table("ticket_ledger", ATTEMPT_KEY, dated_by="create_date", days=1)
+        self._spent = store.table("spent_tickets", ATTEMPT_KEY, clustering=by_ticket)
+
+    def redeem(self, audited: DataFrame) -> None:
+        """Give new audited attempts their outcomes, and enter each ticket's first use."""
+        audited = materialize(audited)
+        if self.outcomes.exists():
+            self._redeem_against_history(audited)
+            return
         first_uses = materialize(spent_tickets(audited))
-        ledger.replace(_by_time(first_uses))
-        outcomes.replace(_labelled(audited, first_uses))
-        return
-
-    used = matching(audited.where("verdict = 'valid'"), TICKET_KEY)
-    earlier = materialize(outcomes.read(used).withColumn("verdict", F.lit("valid")))
-    holders = earlier.where("outcome = 'accepted'")
-    first_uses = materialize(spent_tickets(audited.unionByName(holders, allowMissingColumns=True)))
-    ousted = materialize(holders.join(first_uses, ATTEMPT_KEY, "left_anti"))
-
-    entered = first_uses.join(holders, ATTEMPT_KEY, "left_anti").selectExpr("*", "false AS removed")
-    withdrawn = ousted.selectExpr(*ATTEMPT_KEY, "ts AS create_date", "true AS removed")
-    ledger.merge(_by_time(entered.unionByName(withdrawn, allowMissingColumns=True)), "removed")
-
-    overturned = earlier.join(ousted, TICKET_KEY, "left_semi")
-    outcomes.merge(_labelled(audited.unionByName(overturned, allowMissingColumns=True), first_uses))
+        side_by_side(
+            audited.sparkSession,
+            lambda: self._spent.replace(_acceptances(first_uses)),
+            lambda: self.ledger.replace(_by_time(first_uses)),
+        )
+        self.outcomes.replace(_labelled(audited, first_uses))
+
+    def _redeem_against_history(self, audited: DataFrame) -> None:
+        uses = audited.where("verdict = 'valid'")
+        holders = materialize(_as_valid(self._spent.lookup(uses, TICKET_KEY)))
+        first_uses = materialize(spent_tickets(_with_earlier(uses, holders)))
+        entered = first_uses.join(uses, ATTEMPT_KEY, "left_semi")
+        ousted = holders.join(entered, TICKET_KEY, "left_semi")
+        ousted = ousted.join(entered, ATTEMPT_KEY, "left_anti")
+
+        withdrawn = ousted.selectExpr(*ATTEMPT_KEY, "ts AS create_date", "true AS removed")
+        entries = entered.withColumn("removed", F.lit(False))
+        entries = entries.unionByName(withdrawn, allowMissingColumns=True)
+        overturned, *_ = side_by_side(
+            audited.sparkSession,
+            lambda: self._uses_since(ousted),
+            lambda: self._spent.append(_acceptances(entered).join(holders, ATTEMPT_KEY, "left_anti")),
+            lambda: self.ledger.merge(_by_time(entries), "removed"),
+        )
+        self.outcomes.merge(_labelled(_with_earlier(audited, overturned), first_uses))
+
+    def _uses_since(self, ousted: DataFrame) -> DataFrame:
+        """The stored uses of these former holders' tickets. None is older than its holder."""
+        first = min(self.outcomes.partitions_of(ousted), default=None)
+        weeks = {week for week in self.outcomes.partitions() if first and week >= first}
+        return _as_valid(self.outcomes.read(matching(ousted, TICKET_KEY), weeks))
+
+
+def _acceptances(first_uses: DataFrame) -> DataFrame:
+    return first_uses.selectExpr(*ATTEMPT_KEY, "jti", "create_date AS ts")
+
+
+def _as_valid(uses: DataFrame) -> DataFrame:
+    return uses.selectExpr(*ATTEMPT_KEY, "jti", "ts", "'valid' AS verdict")
+
+
+def _with_earlier(attempts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add stored uses, except those that a stopped run had made of these same attempts."""
+    others = earlier.join(attempts, ATTEMPT_KEY, "left_anti")
+    return attempts.unionByName(others, allowMissingColumns=True)
 
 
 def _labelled(audited: DataFrame, first_uses: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def enabled_feed(spark: SparkSession, input_dir: str) -> DataFrame:
 def payment_details(spark: SparkSession, input_dir: str) -> DataFrame:
     """What an event would say about each of the input's customer payments."""
     documents, partners = read_tables(spark, input_dir, "trade_documents", "partners")
-    return notifications.payment_details(documents, partners)
+    return notifications.payment_details(documents, documents, partners)
 
 
 def leave_notifications(spark: SparkSession, input_dir: str) -> DataFrame:

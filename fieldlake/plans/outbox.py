@@ -15,11 +15,11 @@ from fieldlake.operators.changesets import (
     with_arrival_hour,
 )
 from fieldlake.operators.feed import split_at
-from fieldlake.operators.notifications import payment_details
 from fieldlake.operators.outbox import EVENT_KEY, OUTBOX_COLUMNS, Clock, Sender
 from fieldlake.operators.publishing import Outbox, dispatch_log, dispatch_outbox
+from fieldlake.operators.references import PaymentRecords, StockRecords, resolve
 from fieldlake.plans.defaults import PREVIOUS_LOAD, RUN_TIME
-from fieldlake.plans.notifications import enabled_feed
+from fieldlake.plans.notifications import enabled_feed, payment_details
 from fieldlake.plans.retail import stock_lookups
 from fieldlake.sources.intake import new_rows
 from fieldlake.sources.readers import read_table, read_tables
@@ -32,7 +32,9 @@ def outbox_build(spark: SparkSession, input_dir: str) -> DataFrame:
 
     This shows what the rules produce before anything is signed or stored.
     """
-    notifications, touches = _events(spark, input_dir, enabled_feed(spark, input_dir))
+    changes = enabled_feed(spark, input_dir)
+    notifications = outbox.notification_events(changes, payment_details(spark, input_dir))
+    touches = all_touches(changes, *stock_lookups(spark, input_dir))
     return outbox.build_outbox(notifications, build_changesets(touches))
 
 
@@ -46,15 +48,19 @@ def outbox_publish(
     """Add the events of the feed's new files to the stored outbox: signed, and each one only once.
 
     Of the events with one dedupe key, the first is kept. Ids that arrive after their transaction
-    was published follow in a further event. ``rescan`` takes all files again and doubles nothing;
-    use it when payments, products or locations were delivered later than the changes that name
-    them.
+    was published follow in a further event. Payments, invoices, customers, products and earlier
+    events are all looked up by key, so a run costs what its new files cost.
+
+    ``rescan`` takes all files again and doubles nothing; use it when payments, products or
+    locations were delivered later than the changes that name them.
     """
     store, tenants = Store(spark, output_dir), read_table(spark, input_dir, "tenants")
-    published = Outbox(store, "outbox_publish")
-    with new_rows(store, "outbox_publish", input_dir, "record_changes", rescan) as arrived:
-        changes = materialize(outbox.eventful_changes(arrived, tenants))
-        published.publish(tenants, *_events(spark, input_dir, changes), run_time=run_time)
+    job = "outbox_publish"
+    published = Outbox(store, job)
+    records = PaymentRecords(store, job, input_dir), StockRecords(store, job, input_dir)
+    with new_rows(store, job, input_dir, "record_changes", rescan) as arrived:
+        notifications, touches = resolve(outbox.eventful_changes(arrived, tenants), *records)
+        published.publish(tenants, notifications, touches, run_time=run_time)
     return published.events.read().select(*OUTBOX_COLUMNS, "signature", "signed_at")
 
 
@@ -93,7 +99,7 @@ def outbox_dispatch(
     source: str = "outbox_publish",
     clock: Clock | None = None,
 ) -> DataFrame:
-    """Hand each event stored in ``output_dir`` to ``send`` once, and log the outcomes.
+    """Hand each new event stored in ``output_dir`` to ``send`` once, and log the outcomes.
 
     ``source`` may name any job that stores signed events. A changeset that was repaired since it
     was sent is sent again. With a ``clock``, events are stamped at sending instead of at
@@ -122,11 +128,3 @@ def owed_notifications(spark: SparkSession, input_dir: str) -> DataFrame:
     """The keys of the notifications that the input's feed calls for."""
     documents = read_table(spark, input_dir, "trade_documents")
     return outbox.notification_keys(enabled_feed(spark, input_dir), documents)
-
-
-def _events(spark: SparkSession, input_dir: str, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The notifications and the touches of enabled changes."""
-    documents, partners = read_tables(spark, input_dir, "trade_documents", "partners")
-    details = payment_details(documents, partners, posted_in=changes)
-    touches = all_touches(changes, *stock_lookups(spark, input_dir))
-    return outbox.notification_events(changes, details), touches

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.operators import catalog, feed, stock
 from fieldlake.operators.changesets import catalog_touches, stock_touches
 from fieldlake.operators.publishing import Changesets
+from fieldlake.operators.references import StockRecords
 from fieldlake.plans.defaults import LAST_BRANCH_SYNC, PREVIOUS_LOAD
 from fieldlake.plans.notifications import enabled_feed
 from fieldlake.sources.intake import new_rows
@@ -43,9 +43,13 @@ def stock_changesets(
     Events carry catalog products, which branches know, and no quantities. Only internal locations
     of a warehouse count.
     """
-    locations, variants = stock_lookups(spark, input_dir)
-    touches = partial(stock_touches, locations=locations, variants=variants)
     store = Store(spark, output_dir)
+    records = StockRecords(store, "stock_changesets", input_dir)
+
+    def touches(changes: DataFrame) -> DataFrame:
+        records.refresh()
+        return stock_touches(changes, *records.lookups(changes))
+
     return _store_changesets(store, "stock_changesets", input_dir, touches, rescan)
 
 

@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.operators import signins, tickets
-from fieldlake.operators.redemption import redeem
+from fieldlake.operators.redemption import Redemptions
 from fieldlake.operators.tickets import ATTEMPT_KEY, LEDGER_COLUMNS, LEDGER_RETENTION
 from fieldlake.plans.defaults import AS_OF
 from fieldlake.sources.intake import new_rows
 from fieldlake.sources.readers import read_table, read_tables
 from fieldlake.sources.scratch import materialize
-from fieldlake.sources.tables import Store, Table
+from fieldlake.sources.tables import Store
 
 
 def ticket_signature_check(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,15 +44,15 @@ def ticket_redemption(
     """Enforce single use: enter first uses in the stored ledger and label later ones as replays.
 
     The outcomes are those of one run over the whole log, however it is split and ordered: an
-    earlier use that arrives late takes the acceptance over, and a purged ticket stays spent.
+    earlier use that arrives late takes the acceptance over, and a purged ticket stays spent. A run
+    looks up only the tickets that its new attempts use.
     """
     store = Store(spark, output_dir)
-    outcomes = store.table("ticket_redemption", ATTEMPT_KEY, dated_by="ts")
+    redemptions = Redemptions(store)
     with new_rows(store, "ticket_redemption", input_dir, "ticket_attempts") as attempts:
         tenants = read_table(spark, input_dir, "tenants")
-        audited = materialize(tickets.audit_tickets(outcomes.unseen(attempts), tenants))
-        redeem(audited, outcomes, _ledger(store))
-    return outcomes.read().drop("ts")
+        redemptions.redeem(tickets.audit_tickets(redemptions.outcomes.unseen(attempts), tenants))
+    return redemptions.outcomes.read().drop("ts")
 
 
 def ticket_ledger_retention(
@@ -65,7 +65,8 @@ def ticket_ledger_retention(
     """
     store = Store(spark, output_dir)
     ticket_redemption(spark, input_dir, store.path)
-    return _ledger(store).expire(as_of - LEDGER_RETENTION).read().select(*LEDGER_COLUMNS)
+    ledger = Redemptions(store).ledger
+    return ledger.expire(as_of - LEDGER_RETENTION).read().select(*LEDGER_COLUMNS)
 
 
 def latest_tickets(spark: SparkSession, input_dir: str, limit: int = 20) -> DataFrame:
@@ -106,10 +107,6 @@ def signin_failure_bursts(
     return signins.failure_bursts(_audited(spark, input_dir), max_gap_s, min_attempts)
 
 
-def _ledger(store: Store) -> Table:
-    return store.table("ticket_ledger", ATTEMPT_KEY, dated_by="create_date", days=1)
-
-
 def _audited(spark: SparkSession, input_dir: str) -> DataFrame:
     return tickets.audit_tickets(*read_tables(spark, input_dir, "ticket_attempts", "tenants"))
 

@@ -11,28 +11,15 @@ from pyspark.sql import functions as F
 from fieldlake.operators import visit_reports
 from fieldlake.operators.attendance import EMPLOYEE_KEY, pair_punches
 from fieldlake.operators.attribution import SALESPERSON
-from fieldlake.operators.feed import current_partners
-from fieldlake.operators.geofence import (
-    CHECK_IN_POINT,
-    CHECK_OUT_POINT,
-    EDIT_KEY,
-    SCORES,
-    SCORING_INPUTS,
-    VISIT_KEY,
-    deciding_edits,
-    newer_edits,
-    refresh_visit_geofence,
-    score_visits,
-)
+from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT, VISIT_KEY, score_visits
 from fieldlake.operators.hierarchy import team_totals
 from fieldlake.operators.normalization import distinct_visits
+from fieldlake.operators.rescoring import VisitScores
 from fieldlake.operators.reversals import verdict_reversals
 from fieldlake.operators.visit_reports import VisitSearch
 from fieldlake.plans.defaults import AS_OF
 from fieldlake.sources.intake import finished_files, new_rows
-from fieldlake.sources.narrowing import matching
 from fieldlake.sources.readers import read_table, read_tables
-from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store, Table
 
 SAVED_SEARCHES = {
@@ -61,7 +48,7 @@ def scored_visits(spark: SparkSession, input_dir: str, *columns: str) -> DataFra
 
 def score_table(store: Store) -> Table:
     """The stored table of scored visits."""
-    return store.table("visit_geofence_scoring", VISIT_KEY)
+    return VisitScores(store).table
 
 
 def visit_geofence_scoring(
@@ -72,13 +59,12 @@ def visit_geofence_scoring(
     The verdict is worked out here because a device's own claim could be faked. It needs a fix on
     both sides and a distance within the visit's radius. Each run replaces the table.
     """
-    scored = _first_scores(*read_tables(spark, input_dir, "visits", "partners"))
     store = Store(spark, output_dir)
     # Scoring afresh undoes all edits, so the next refresh must start from the beginning.
-    for memory in (finished_files(store, _REFRESH), _applied_edits(store)):
-        if memory.exists():
-            memory.replace(memory.read().limit(0))
-    return score_table(store).replace(scored).read().select(*_SCORE_COLUMNS)
+    if (refreshed := finished_files(store, _REFRESH)).exists():
+        refreshed.replace(refreshed.read().limit(0))
+    scores = VisitScores(store).replace(scored_visits(spark, input_dir, SALESPERSON))
+    return scores.read().select(*_SCORE_COLUMNS)
 
 
 def visit_geofence_refresh(
@@ -87,32 +73,16 @@ def visit_geofence_refresh(
     """Bring the stored scores up to date with the feed, building them first if there are none.
 
     Only visits whose own position, radius or customer changed, or whose customer moved or vanished,
-    are written. A run reads the feed's new files, and remembers each record's deciding edit, so an
-    older one that arrives late changes nothing. ``verdict_changed`` compares with the first
-    scoring.
+    are read and written. A run takes the feed's new files, and remembers each record's deciding
+    edit, so an older one that arrives late changes nothing. ``verdict_changed`` compares with the
+    first scoring.
     """
     store = Store(spark, output_dir)
-    table = score_table(store)
-    if not table.exists():
+    scores = VisitScores(store)
+    if not scores.table.exists():
         visit_geofence_scoring(spark, input_dir, store.path)
-    submitted, partners = read_tables(spark, input_dir, "visits", "partners")
-    applied = _applied_edits(store)
     with new_rows(store, _REFRESH, input_dir, "record_changes") as changes:
-        scored = table.read()
-        edits = history = materialize(deciding_edits(changes))
-        if applied.exists():
-            edits = materialize(newer_edits(edits, applied.read(matching(edits, EDIT_KEY))))
-            returning = edits.where("restores").selectExpr("tenant_id", "record_id AS visit_id")
-            edits = edits.drop("restores")
-            history = applied.read().unionByName(edits)
-            if not returning.isEmpty():
-                restored = submitted.join(returning, VISIT_KEY, "left_semi")
-                # Without a score they differ from any new one, so they are sure to be written.
-                unscored = _first_scores(restored, partners).withColumn("has_fix", F.lit(None))
-                scored = scored.join(returning, VISIT_KEY, "left_anti").unionByName(unscored)
-        customers = current_partners(partners, history)
-        table.merge(refresh_visit_geofence(scored, edits, customers), delete_flag="removed")
-        applied.merge(edits)
+        table = scores.refresh(changes, read_table(spark, input_dir, "partners"))
     return table.read().selectExpr(
         *_SCORE_COLUMNS, "within_geofence != first_verdict AS verdict_changed"
     )
@@ -256,13 +226,3 @@ def team_compliance_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     measures = ["visits", "on_site_visits"]
     employees = read_table(spark, input_dir, "employees")
     return team_totals(employees.join(own, EMPLOYEE_KEY, "left").fillna(0, measures), measures)
-
-
-def _applied_edits(store: Store) -> Table:
-    return store.table("applied_geofence_edits", EDIT_KEY, order_by=["model"])
-
-
-def _first_scores(submitted: DataFrame, partners: DataFrame) -> DataFrame:
-    return score_visits(submitted, partners, SALESPERSON).selectExpr(
-        *VISIT_KEY, SALESPERSON, *SCORING_INPUTS, *SCORES, "within_geofence AS first_verdict"
-    )

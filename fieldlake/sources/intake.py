@@ -1,12 +1,13 @@
-"""Lets a batch job read only the files of an input table that it has not finished with."""
+"""Lets a job read only the files of an input table that it has not finished with."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlake.sources.readers import read_table, table_path
 from fieldlake.sources.schemas import SCHEMAS
@@ -40,8 +41,58 @@ def new_rows(
         yield read_table(spark, input_dir, table)
         finished.replace(files)
         return
-    files = finished.unseen(files)
-    paths = [unquote(path) for (path,) in files.select("file_path").collect()]
-    # The base keeps the columns of an input that is itself partitioned into folders.
-    yield spark.read.schema(SCHEMAS[table]).option("basePath", str(input_dir)).parquet(*paths)
+    files = files.join(finished.read(), FILE_KEY, "left_anti")
+    yield _read_files(spark, input_dir, table, files.select("file_path").collect())
     finished.append(files)
+
+
+class LookupCopy:
+    """A narrow, clustered copy of an input table, in which a batch finds its keys without a scan.
+
+    An input's own files come in any order, so no filter on a key could skip much of them.
+    """
+
+    def __init__(
+        self, copy: Table, input_dir: str, table: str, select: Callable[[DataFrame], DataFrame]
+    ):
+        self._copy, self._input_dir, self._table, self._select = copy, input_dir, table, select
+        self._copied_files = Table(copy.spark, f"{copy.path}_files", FILE_KEY)
+        self._just_built = False
+
+    def refresh(self) -> None:
+        """Add the rows of new files. If a copied file has changed or gone, copy everything anew."""
+        spark, copied = self._copy.spark, self._copied_files
+        files = list_files(spark, table_path(self._input_dir, self._table))
+        differences = _differences(files, copied.read()) if copied.exists() else None
+        self._just_built = differences is None or not all(file.listed for file in differences)
+        if self._just_built:
+            self._copy.replace(self._select(read_table(spark, self._input_dir, self._table)))
+            copied.replace(files)
+        elif differences:
+            arrived = _read_files(spark, self._input_dir, self._table, differences)
+            self._copy.append(self._select(arrived))
+            copied.insert_new(files)
+
+    def around(self, keys: DataFrame) -> DataFrame:
+        """Return the rows of these keys, each once, and perhaps some others."""
+        # A run that has just read the whole input gains nothing by narrowing.
+        rows = self._copy.read() if self._just_built else self._copy.read(*self._copy.nearby(keys))
+        # After a stop between its two writes, a refresh copies the same files again.
+        return rows.distinct()
+
+
+def _differences(listed: DataFrame, known: DataFrame) -> list[Row]:
+    """The files that only one side has, and whether that is the ``listed`` one."""
+    sides = listed.withColumn("listed", F.lit(True)).union(known.withColumn("listed", F.lit(False)))
+    return (
+        sides.groupBy(*FILE_KEY)
+        .agg(F.expr("every(listed) AS listed"), F.expr("every(NOT listed) AS gone"))
+        .where("listed OR gone")
+        .collect()
+    )
+
+
+def _read_files(spark: SparkSession, input_dir: str, table: str, files: Iterable[Row]) -> DataFrame:
+    # The base keeps the columns of an input that is itself partitioned into folders.
+    reader = spark.read.schema(SCHEMAS[table]).option("basePath", str(input_dir))
+    return reader.parquet(*(unquote(file.file_path) for file in files))

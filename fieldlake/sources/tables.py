@@ -5,8 +5,9 @@ Each write goes to a new numbered folder, a *load*, that counts only once Spark
 read the table it is writing, and a merge costs as much as its changes. A table has one writer at
 a time, beside which it may be compacted.
 
-The loads of a *dated* table are partitioned by date. A lookup then opens only the partitions that
-its batch touches, and compacting or expiring rewrites only those that need it.
+The loads of a *dated* table are partitioned by date, and those of a *clustered* one by a range or
+hash of its key. A lookup then opens only the partitions that its batch touches, and compacting or
+expiring rewrites only those that need it.
 """
 
 from __future__ import annotations
@@ -20,22 +21,26 @@ from itertools import groupby
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlake.functions.times import instant, utc_date
-from fieldlake.sources.narrowing import Narrowing
+from fieldlake.sources.clustering import LOCATOR, Clustering, Narrowing, Nearby, Partition, matching
 from fieldlake.sources.scratch import hadoop_path, list_paths, read_text, scratch_dir, write_text
 
 # A partition is due for compaction once it is spread over this many loads.
 CROWDED_LOADS = 200
 
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Under version 2, a task's files appear when the task ends, and not only when the whole job does.
+_COMMIT_VERSION = "mapreduce.fileoutputcommitter.algorithm.version"
 _LOAD_ENTRY = re.compile(r"/(load-[\w.-]+)/(_SUCCESS|_undated|_dated|_from=[\d-]+)")
-_ALL_DAYS = (date.min, date.max)
+_BOOKKEEPING = ("_load", "_deleted", LOCATOR)
+_LAYOUT = ("key", "order_by", "dated_by", "days", "clustering")
 
-# A partition is known by its first day. Rows without a date, and undated tables, have this one.
+# A dated partition is known by its first day. Rows without a date, and tables without partitions,
+# have this one.
 UNDATED = date.max
 
 
@@ -43,8 +48,8 @@ class _Load(NamedTuple):
     number: int
     kind: str
     path: str
-    partitions: dict[date, str]
-    days: tuple[date, ...]
+    partitions: dict[Partition, str]
+    span: tuple[Partition, ...]
 
     @property
     def layout_file(self) -> str:
@@ -52,9 +57,10 @@ class _Load(NamedTuple):
         is_one_folder = self.path in self.partitions.values()
         return f"{self.path}/{'_undated' if is_one_folder else '_dated'}.json"
 
-    def supersedes(self, partition: date) -> bool:
+    def supersedes(self, partition: Partition) -> bool:
         """Say whether this load makes the earlier ones void in that partition."""
-        return self.kind in ("full", "squash") and self.days[0] <= partition <= self.days[1]
+        covered = not self.span or self.span[0] <= partition <= self.span[1]
+        return self.kind in ("full", "squash") and covered
 
 
 class Table:
@@ -62,7 +68,9 @@ class Table:
 
     Files are sorted by ``order_by``, so that filters on those columns skip most of each file.
     ``dated_by`` names a date or timestamp that never changes for a key, by which the table is cut
-    into partitions of ``days`` UTC days.
+    into partitions of ``days`` UTC days. A table that is looked up by key has a ``clustering``,
+    which sorts its files and, unless it is dated, partitions it. Only ``replace`` changes the layout
+    of an existing table.
     """
 
     def __init__(
@@ -73,6 +81,7 @@ class Table:
         order_by: Sequence[str] = (),
         dated_by: str | None = None,
         days: int = 7,
+        clustering: Clustering | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -80,6 +89,7 @@ class Table:
         self.order_by = list(order_by)
         self.dated_by = dated_by
         self.days = days
+        self.clustering = clustering
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -90,26 +100,45 @@ class Table:
         """Return the number of the last load, or 0 if there is none."""
         return max((load.number for load in self._loads()), default=0)
 
-    def read(self, only: Narrowing | None = None, within: set[date] | None = None) -> DataFrame:
+    def read(
+        self, only: Narrowing | None = None, within: set[Partition] | None = None, since: int = 0
+    ) -> DataFrame:
         """Return the current rows, or those ``within`` some partitions, as they are now.
 
         ``only`` narrows the files before versions of a row are compared, which keeps a lookup
-        cheap. It must test columns that never change for a key.
+        cheap. It must test columns that never change for a key. ``since`` leaves out the rows that
+        have not been written again after that ``version``.
         """
         base, changes, merged = [], [], set()
         for load, partition, folder in self._live_folders():
-            if within is None or partition in within:
+            if load.number > since and (within is None or partition in within):
                 merged |= {partition} if load.kind == "merge" else set()
                 (changes if partition in merged else base).append(folder)
         rows = self._scan(base, only)
         if changes:
             rows = self._overlay(rows, self._scan(changes, only))
-        return rows.drop("_load", "_deleted")
+        return rows.drop(*_BOOKKEEPING)
+
+    def lookup(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Return the stored rows that share the table's key, or this one, with any of ``rows``.
+
+        ``rows`` need the columns by which the table is dated and clustered. They are read more than
+        once, so pass a scan or a materialized result.
+        """
+        only, within = self.nearby(rows)
+        return self.read(matching(rows, key or self.key, only), within)
+
+    def nearby(self, rows: DataFrame) -> Nearby:
+        """Return where in the table the keys of ``rows`` can lie."""
+        self._read_layout()
+        if not self.clustering:
+            return Nearby(None, self.partitions_of(rows))
+        return self.clustering.nearby(rows, self._partition_of_row(rows))
 
     def last_written(self) -> DataFrame:
         """Return the rows of the last write alone."""
         load = [load for load in self._loads() if load.kind != "squash"][-1]
-        return self._scan(list(load.partitions.values())).drop("_load", "_deleted")
+        return self._scan(list(load.partitions.values())).drop(*_BOOKKEEPING)
 
     def partitions_of(
         self, rows: DataFrame, before: timedelta = timedelta(), after: timedelta = timedelta()
@@ -122,7 +151,7 @@ class Table:
         nearby = self._partition(F.date_add("day", "shift"))
         return {row[0] for row in days.withColumn("shift", shifts).select(nearby).collect()}
 
-    def partitions(self) -> set[date]:
+    def partitions(self) -> set[Partition]:
         """Return the partitions that hold any rows."""
         return {partition for _, partition, _ in self._live_folders()}
 
@@ -130,21 +159,24 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._write(rows, "full")
 
-    def insert_new(self, rows: DataFrame, only: Narrowing | None = None) -> Table:
-        """Add the rows whose key is not stored yet; ``only`` says where stored copies could be."""
-        return self.append(self.unseen(rows, only))
+    def insert_new(self, rows: DataFrame) -> Table:
+        """Add the rows whose key is not stored yet."""
+        return self.append(self.unseen(rows))
 
-    def unseen(self, rows: DataFrame, only: Narrowing | None = None) -> DataFrame:
+    def unseen(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key, which must not be null, is not stored yet."""
         if not self.exists():
             return rows
-        stored = self.read(only, self.partitions_of(rows))
-        return rows.join(stored, self.key, "left_anti").select(*rows.columns)
+        return rows.join(self.lookup(rows), self.key, "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> Table:
         """Add rows whose keys are known to be new."""
         return self._write(rows, "append")
 
+    def log(self, rows: DataFrame) -> Table:
+        """Like ``append``, but each task's rows count as soon as it ends, even if the job fails."""
+        return self._write(rows, "log")
+
     def merge(self, rows: DataFrame, delete_flag: str | None = None) -> Table:
         """Insert or update by key, and delete where the column ``delete_flag`` is true."""
         if self.exists():
@@ -157,17 +189,18 @@ class Table:
         """Drop the rows dated before an instant. Only the partition that holds it is rewritten."""
         (last,) = self.partitions_of(self.spark.range(1).withColumn(self.dated_by, instant(before)))
         surviving = self.read(within={last}).where(F.col(self.dated_by) >= instant(before))
-        return self._write(surviving, "full", days=(date.min, last))
+        return self._write(surviving, "full", span=(date.min, last))
 
     def compact(self, min_loads: int = 2) -> Table:
         """Fold each partition that is spread over ``min_loads`` loads or more into one."""
-        version = self.version()
+        # The last load of a log may still be receiving rows.
+        version = max((load.number - (load.kind == "log") for load in self._loads()), default=0)
         spread = Counter(partition for _, partition, _ in self._live_folders())
-        for crowded, (*run,) in groupby(sorted(spread), lambda day: spread[day] >= min_loads):
+        for crowded, (*run,) in groupby(sorted(spread), lambda each: spread[each] >= min_loads):
             if crowded:
                 # Numbered like the last load it holds, it stays behind what is written meanwhile.
                 rows = self.read(lambda stored: stored.where(f"_load <= {version}"), set(run))
-                self._write(rows, "squash", number=version, days=(run[0], run[-1]))
+                self._write(rows, "squash", number=version, span=(run[0], run[-1]))
         return self
 
     def folders(self) -> list[str]:
@@ -185,14 +218,18 @@ class Table:
         return found
 
     def _scan(self, folders: list[str], only: Narrowing | None = None) -> DataFrame:
+        self._read_layout()
+        rows = self.spark.read.schema(self._schema).parquet(*folders)
+        return only(rows) if only else rows
+
+    def _read_layout(self) -> None:
         if self._schema is None:
             if not (loads := self._loads()):
                 raise FileNotFoundError(f"No finished table at {self.path}")
             layout = json.loads(read_text(self.spark, loads[-1].layout_file))
-            self._schema = StructType.fromJson(layout.pop("schema"))
-            vars(self).update(layout)
-        rows = self.spark.read.schema(self._schema).parquet(*folders)
-        return only(rows) if only else rows
+            schema, clustering = layout.pop("schema"), layout.pop("clustering", None)
+            vars(self).update(layout, clustering=clustering and Clustering(*clustering))
+            self._schema = StructType.fromJson(schema)
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_load"))
@@ -209,6 +246,11 @@ class Table:
         is_date = dict(rows.dtypes)[self.dated_by] == "date"
         return F.col(self.dated_by) if is_date else utc_date(self.dated_by)
 
+    def _partition_of_row(self, rows: DataFrame) -> Column:
+        if self.dated_by:
+            return self._partition(self._day(rows))
+        return F.expr(self.clustering.partition)
+
     def _partition(self, day: Column) -> Column:
         """Count periods from the year 1, which began on a Monday. Absurd dates share the ends."""
         first_day = F.date_sub(day, F.date_diff(day, F.expr("DATE '0001-01-01'")) % self.days)
@@ -221,31 +263,46 @@ class Table:
         kind: str,
         delete_flag: str | None = None,
         number: int | None = None,
-        days: tuple[date, date] = _ALL_DAYS,
+        span: tuple[Partition, ...] = (),
     ) -> Table:
-        number = number or self.version() + 1
+        version = self.version()
+        if version and (span or kind != "full"):
+            self._read_layout()
+        number = number or version + 1
         stored = rows.withColumn("_load", F.lit(number))
         if delete_flag:
             stored = stored.withColumnRenamed(delete_flag, "_deleted")
         else:
             stored = stored.withColumn("_deleted", F.lit(False))
-        schema, folder = stored.schema, f"{self.path}/load-{number:08d}-{kind}-{uuid4().hex[:8]}"
-        if days != _ALL_DAYS:
-            folder += f".{days[0]}.{days[1]}"
-        layout = {name: vars(self)[name] for name in ("key", "order_by", "dated_by", "days")}
-        layout_file = f"{folder}/{'_dated' if self.dated_by else '_undated'}.json"
+        if self.clustering:
+            stored = stored.withColumn(LOCATOR, F.expr(self.clustering.locator))
+
+        schema, partitioned = stored.schema, bool(self.dated_by or self.clustering)
+        name = ".".join([f"load-{number:08d}-{kind}-{uuid4().hex[:8]}", *map(str, span)])
+        folder, layout = f"{self.path}/{name}", {part: vars(self)[part] for part in _LAYOUT}
+        layout_file = f"{folder}/{'_dated' if partitioned else '_undated'}.json"
         write_text(self.spark, layout_file, json.dumps(layout | {"schema": schema.jsonValue()}))
 
-        partitioned_by = ["_from"] if self.dated_by else []
-        if self.dated_by:
-            stored = stored.withColumn("_from", self._partition(self._day(rows)))
-        if self.order_by:
-            stored = stored.sortWithinPartitions(*partitioned_by, *self.order_by)
-        writer = stored.write.partitionBy(partitioned_by).option(_WRITE_SUCCESS_MARKER, True)
-        writer.mode("append").parquet(folder)
+        if partitioned:
+            stored = stored.withColumn("_from", self._partition_of_row(rows))
+        writer = self._writer(stored, ["_from"] if partitioned else [], may_shuffle=kind != "log")
+        if kind == "log":
+            write_text(self.spark, f"{folder}/_SUCCESS", "")
+            writer = writer.option(_COMMIT_VERSION, 2)
+        writer.option(_WRITE_SUCCESS_MARKER, True).mode("append").parquet(folder)
         self._schema = schema
         return self
 
+    def _writer(self, rows: DataFrame, partition: list[str], may_shuffle: bool) -> DataFrameWriter:
+        order, options = self.order_by, {}
+        if self.clustering:
+            order, options = [LOCATOR], self.clustering.file_options()
+            # A lookup reads a page of each file, so a partition gets as few as its size allows.
+            rows = rows.hint("rebalance", *partition) if may_shuffle else rows
+        if order:
+            rows = rows.sortWithinPartitions(*partition, *order)
+        return rows.write.partitionBy(partition).options(**options)
+
     def _loads(self) -> list[_Load]:
         """The finished loads, oldest first, from one listing of the table."""
         entries = defaultdict(list)
@@ -255,17 +312,17 @@ class Table:
         loads = []
         for name, held in entries.items():
             if "_SUCCESS" in held:
-                label, *days = name.split(".")
+                label, *span = name.split(".")
                 _, number, kind, _ = label.split("-")
-                path, dated = f"{self.path}/{name}", (e for e in held if e.startswith("_from="))
-                partitions = {date.fromisoformat(e[6:]): f"{path}/{e}" for e in dated}
+                path, folders = f"{self.path}/{name}", (e for e in held if e.startswith("_from="))
+                partitions = {_parse_partition(e[6:]): f"{path}/{e}" for e in folders}
                 if "_undated" in held:
                     partitions = {UNDATED: path}
-                span = tuple(map(date.fromisoformat, days)) or _ALL_DAYS
+                span = tuple(map(_parse_partition, span))
                 loads.append(_Load(int(number), kind, path, partitions, span))
         return sorted(loads, key=lambda load: load[:3])
 
-    def _live_folders(self) -> list[tuple[_Load, date, str]]:
+    def _live_folders(self) -> list[tuple[_Load, Partition, str]]:
         live = []
         for load in self._loads():
             live = [entry for entry in live if not load.supersedes(entry[1])]
@@ -289,3 +346,7 @@ class Store:
         file_system, pattern = hadoop_path(self.spark, f"{self.path}/*")
         for folder in file_system.globStatus(pattern) or []:
             self.table(folder.getPath().getName()).compact(CROWDED_LOADS)
+
+
+def _parse_partition(text: str) -> Partition:
+    return int(text) if text.isdigit() else date.fromisoformat(text)

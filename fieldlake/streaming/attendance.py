@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial, reduce
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.times import utc_hour
+from fieldlake.concurrency import side_by_side
+from fieldlake.functions.times import utc_date, utc_hour
 from fieldlake.operators.attendance import (
     ATTENDANCE_KEY,
     EMPLOYEE_KEY,
@@ -14,9 +19,9 @@ from fieldlake.operators.attendance import (
     repair_attendances,
 )
 from fieldlake.operators.sites import assigned_sites, site_geofence
-from fieldlake.sources.narrowing import matching
+from fieldlake.sources.clustering import by_counter, matching
 from fieldlake.sources.scratch import materialize
-from fieldlake.sources.tables import UNDATED, Store
+from fieldlake.sources.tables import UNDATED, Store, Table
 from fieldlake.streaming.runner import StreamJob, needed_by, recount, start
 
 _RESTRICTED_VERDICTS = ("inside", "outside", "no_fix", "no_site")
@@ -26,19 +31,18 @@ def stream_attendances(punches: DataFrame, store: Store, every: str | None = Non
     """Keep a table of attendances, in which open check-ins wait for their check-out.
 
     A late punch corrects the attendances already written after it. The table is dated by check-out,
-    so open check-ins have a small partition of their own, and a batch reads only that and the
-    partitions from its earliest punch on. An attendance that is closed differently is another row.
+    so open check-ins have a small partition of their own, and it is clustered by employee. An
+    attendance that is closed differently is another row.
     """
     key = [*ATTENDANCE_KEY, "check_out_punch_id"]
-    table = store.table("stream_attendances", key, dated_by="check_out")
+    by_employee = by_counter("employee_id", "tenant_id")
+    table = store.table("stream_attendances", key, dated_by="check_out", clustering=by_employee)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         if not table.exists():
             table.replace(pair_punches(batch))
             return
-        first = min(table.partitions_of(batch.selectExpr("ts AS check_out")), default=UNDATED)
-        recent = {partition for partition in table.partitions() if partition >= first}
-        old, new = repair_attendances(table.read(matching(batch, EMPLOYEE_KEY), recent), batch)
+        old, new = repair_attendances(_reachable_attendances(table, batch), batch)
         table.merge(_differences(old, new), delete_flag="removed")
 
     return start(punches.drop("received_at"), store, table, apply_batch, every)
@@ -54,7 +58,8 @@ def stream_site_violations(
     """Keep, per tenant and UTC hour, the verdicts of site-restricted employees' punches."""
     hour = ["tenant_id", "hour_start"]
     counts = store.table("stream_site_violations", hour, dated_by="hour_start")
-    counted = store.table("counted_punches", PUNCH_KEY, dated_by="hour_start")
+    by_hour = by_counter("unix_seconds(hour_start) div 60", "tenant_id")
+    counted = store.table("counted_punches", PUNCH_KEY, dated_by="hour_start", clustering=by_hour)
     restricted = materialize(assigned_sites(employees, sites).where("restricted"))
     measures = [
         *(F.expr(f"count_if(verdict = '{name}') AS {name}") for name in _RESTRICTED_VERDICTS),
@@ -73,6 +78,29 @@ def stream_site_violations(
     return start(punches.drop("received_at"), store, counts, apply_batch, every)
 
 
+def _reachable_attendances(table: Table, punches: DataFrame) -> DataFrame:
+    """The stored attendances of each employee, from the week of their earliest new punch on.
+
+    Each stretch of weeks is searched only for those who punched in it or before it. One late punch
+    thus opens the weeks since then for its own employee, and not for everyone in the batch.
+    """
+    keys = punches.selectExpr(*EMPLOYEE_KEY, "ts AS check_out")
+    punched_weeks = sorted(table.partitions_of(keys))
+
+    def next_punched_week(week: date) -> date | None:
+        return next((later for later in punched_weeks if later > week), None)
+
+    def search(weeks: set[date], end: date | None) -> DataFrame:
+        reaching = keys.where(utc_date("check_out") < F.lit(end)) if end else keys
+        return table.read(matching(reaching, EMPLOYEE_KEY, table.nearby(reaching).only), weeks)
+
+    first = min(punched_weeks, default=UNDATED)
+    reached = sorted(week for week in table.partitions() if week >= first)
+    searches = [partial(search, set(run), end) for end, run in groupby(reached, next_punched_week)]
+    found = side_by_side(table.spark, *searches)
+    return reduce(DataFrame.unionByName, found) if found else table.read(within=set())
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that only one side has; those of the old side are flagged ``removed``."""
     return (

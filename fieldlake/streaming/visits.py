@@ -25,7 +25,7 @@ from fieldlake.operators.order_claims import (
     back_claims,
     claims_and_orders,
 )
-from fieldlake.sources.narrowing import matching
+from fieldlake.sources.clustering import by_counter
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 from fieldlake.streaming.runner import StreamJob, needed_by, recount, start, store_facts
@@ -35,7 +35,8 @@ def stream_visit_geofence(
     visits: DataFrame, partners: DataFrame, store: Store, every: str | None = None
 ) -> StreamJob:
     """Score arriving visits against the customers as they stand, and store each visit once."""
-    table = store.table("stream_visit_geofence", VISIT_KEY, dated_by="received_at")
+    layout = {"dated_by": "received_at", "clustering": by_counter("visit_id", "tenant_id")}
+    table = store.table("stream_visit_geofence", VISIT_KEY, **layout)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         store_facts(table, _scored(batch, partners).select(*VISIT_KEY, *SCORES, "received_at"))
@@ -49,7 +50,8 @@ def stream_visit_compliance(
     """Keep on-site and off-site counts per salesperson and UTC day of check-in."""
     group = ["tenant_id", SALESPERSON, "visit_date"]
     counts = store.table("stream_visit_compliance", group, dated_by="visit_date")
-    counted = store.table("counted_visits", VISIT_KEY, dated_by="visit_date")
+    by_group = by_counter(SALESPERSON, "tenant_id", "visit_date")
+    counted = store.table("counted_visits", VISIT_KEY, dated_by="visit_date", clustering=by_group)
     dated = _scoring_inputs(visits, SALESPERSON, utc_date("check_in").alias("visit_date"))
     measures = [
         F.expr("count_if(within_geofence) AS on_site"),
@@ -78,7 +80,7 @@ def stream_order_claims(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         batch = materialize(batch.distinct())
-        entries.insert_new(batch, only=matching(batch, ENTRY_KEY))
+        entries.insert_new(batch)
         # New orders can back claims up to a window earlier, whose windows reach as far later.
         claims = entries.read(within=entries.partitions_of(batch, window)).where("NOT is_order")
         orders = entries.read(within=entries.partitions_of(claims, after=window)).where("is_order")

@@ -3,7 +3,6 @@
 import random
 import re
 from datetime import timedelta
-from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -148,9 +147,8 @@ def test_expired_tickets_leave_the_live_state_but_late_attempts_still_count(spar
 def test_a_running_stream_completes_an_event_when_more_changes_land(spark, tmp_path):
     folder, change = tmp_path / "in", dict(model="account.tax")
     inputs = write_inputs(folder, tenants=[{}], record_changes=[dict(change, seq=5, record_id=10)])
-    lookup = partial(read_table, spark, inputs)
     changes, store = read_changes(spark, inputs, streaming=True), Store(spark, tmp_path / "out")
-    job = stream_changesets(changes, lookup, store, every="100 milliseconds")
+    job = stream_changesets(changes, inputs, store, every="100 milliseconds")
     try:
         job.query.processAllAvailable()
         land(folder, "record_changes", [dict(change, seq=2, record_id=9)])
@@ -187,8 +185,7 @@ def test_a_payment_made_after_the_stream_started_is_announced(spark, tmp_path):
     folder, store = tmp_path / "in", Store(spark, tmp_path / "out")
     inputs = write_inputs(folder, tenants=[{}])
     changes = read_changes(spark, inputs, streaming=True)
-    lookup = partial(read_table, spark, inputs)
-    job = stream_notifications(changes, lookup, store, every="100 milliseconds")
+    job = stream_notifications(changes, inputs, store, every="100 milliseconds")
     payment = dict(kind="payment", payment_type="inbound", partner_type="customer", partner_id=5)
     try:
         job.query.processAllAvailable()

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.sources.intake import new_rows
-from fieldlake.sources.narrowing import id_ranges
 from fieldlake.sources.scratch import materialize, scratch_scope, shared_dir
 from fieldlake.sources.tables import Store, Table
 from tests.helpers import at, land, rows_of
@@ -135,14 +134,20 @@ def test_files_without_a_success_marker_are_ignored(spark, table):
     assert rows_of(table.merge(pairs(spark, (3, "c"))).read()) == [(1, "a"), (3, "c")]
 
 
-def test_id_ranges_are_inclusive_and_widen_when_there_are_too_many(spark, monkeypatch):
-    tenants = ["a", "it's \\ é"]
-    stored = spark.createDataFrame([(t, n) for t in tenants for n in range(6)], "t string, n long")
-    batch = stored.where("if(t = 'a', n IN (1, 3), n = 4)")
-    assert rows_of(id_ranges(batch, ["t"], "n")(stored), "n") == [(1,), (2,), (3,), (4,)]
-    assert id_ranges(batch.limit(0), ["t"], "n")(stored).isEmpty()
-    monkeypatch.setattr("fieldlake.sources.narrowing._MAX_RANGES", 1)
-    assert id_ranges(batch, ["t"], "n")(stored).count() == 8
+def test_a_log_keeps_the_tasks_that_ended_before_its_job_failed(spark, table):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    failing_last = f"if(id = {tasks - 1}, raise_error('stopped'), '') AS value"
+    with pytest.raises(Exception, match="stopped"):
+        table.log(spark.range(tasks, numPartitions=tasks).selectExpr("id", failing_last))
+    assert tasks // 2 <= table.read().count() < tasks
+
+
+def test_compaction_leaves_the_last_load_of_a_log_open(spark, table):
+    for number in range(3):
+        table.log(pairs(spark, (number, "a")))
+    last = table.folders()[-1]
+    assert table.compact().folders()[1:] == [last]
+    assert table.read().count() == 3
 
 
 def test_a_job_gets_each_file_until_it_has_finished_with_it(spark, tmp_path):

@@ -94,7 +94,7 @@ def test_a_refresh_writes_only_what_changes_and_only_once(spark, tmp_path):
             (3, True, False),
             (4, False, True),
         ]
-        assert spark.read.parquet(visits.score_table(store).folders()[-1]).count() == rows_written
+        assert visits.score_table(store).last_written().count() == rows_written
 
 
 def test_searches_take_lists_of_ids(spark, tmp_path):
