@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.operators import feed
+from fieldlake.operators import arrivals, feed
 from fieldlake.operators.attribution import of_kind
 from fieldlake.operators.geofence import CHECK_IN_POINT, CHECK_OUT_POINT, VISIT_KEY
 from fieldlake.operators.normalization import normalize_records, with_default_company
@@ -183,6 +184,16 @@ def change_feed_accounting(spark: SparkSession, input_dir: str) -> DataFrame:
     return feed.feed_accounting(*read_tables(spark, input_dir, "record_changes", "tenants"))
 
 
+def incomplete_transactions(spark: SparkSession, input_dir: str, grace_s: int = 300) -> DataFrame:
+    """List the transactions of which fewer changes came in time than their sender announced.
+
+    A transaction is due ``grace_s`` after its first receipt. ``still_missing`` changes never came
+    and should be asked for again. ``completed_at`` says when the others were whole.
+    """
+    changes, receipts = read_tables(spark, input_dir, "record_changes", "change_receipts")
+    return arrivals.incomplete_transactions(changes, receipts, timedelta(seconds=grace_s))
+
+
 def _overview(records: DataFrame, entity: str) -> DataFrame:
     latitude, longitude, happened_at, label = _OVERVIEW_COLUMNS[entity]
     return records.selectExpr(

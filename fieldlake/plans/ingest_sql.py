@@ -72,3 +72,19 @@ UNION SELECT tenant_id, 'site', site_id, 'missing_radius' FROM sites WHERE radiu
 UNION SELECT tenant_id, 'employee', employee_id, 'bad_traceable_type' FROM employees
       WHERE traceable_type NOT IN ('Traceable', 'Company Site')
 """
+
+INCOMPLETE_TRANSACTIONS = """
+WITH changes AS (
+    SELECT tenant_id, txn_id, committed, min(received_at) AS receipt, max(txn_rows) AS txn_rows,
+           coalesce(min(received_at), commit_ts) AS arrival
+    FROM record_changes LEFT JOIN change_receipts USING (tenant_id, seq)
+    GROUP BY tenant_id, seq, txn_id, committed, commit_ts
+), transactions AS (
+    SELECT tenant_id, txn_id, bool_or(committed) AS committed, max(txn_rows) AS announced,
+           min(receipt) + INTERVAL 300 SECOND AS due_at, list(arrival ORDER BY arrival) AS arrivals
+    FROM changes GROUP BY ALL
+)
+SELECT * EXCLUDE (arrivals), len([t FOR t IN arrivals IF t <= due_at]) AS arrived,
+       greatest(announced - len(arrivals), 0) AS still_missing, arrivals[announced] AS completed_at
+FROM transactions WHERE arrived < announced
+"""

@@ -26,6 +26,7 @@ JOBS = {
         ingest.change_feed_ingest,
         ingest.record_validation,
         ingest.change_feed_accounting,
+        ingest.incomplete_transactions,
         visits.visit_geofence_scoring,
         visits.visit_compliance_report,
         visits.visit_geofence_refresh,
@@ -58,6 +59,7 @@ JOBS = {
         sales.collections_by_seller_and_collector,
         sales.order_to_cash,
         sales.settlement_groups,
+        sales.open_receivables,
         sales.delivery_attribution_gaps,
         notifications.leave_notifications,
         notifications.employee_notifications,
@@ -74,6 +76,7 @@ JOBS = {
         retail.catalog_delta_pull,
         retail.catalog_sync_gaps,
         retail.stock_on_hand_merge,
+        retail.stockout_periods,
         retail.stale_pricelists,
         outbox.outbox_build,
         outbox.outbox_publish,
@@ -115,6 +118,7 @@ JOBS = {
         streams.stream_changesets,
         streams.stream_notifications,
         streams.stream_outbox_dispatch,
+        streams.stream_late_references,
         streams.stream_ticket_replays,
         streams.stream_attendances,
         streams.stream_site_violations,

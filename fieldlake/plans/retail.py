@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlake.operators import catalog, feed, stock
+from fieldlake.operators import catalog, feed, stock, stockouts
 from fieldlake.operators.changesets import catalog_touches, stock_touches
 from fieldlake.operators.publishing import Changesets
 from fieldlake.operators.references import StockRecords
@@ -122,6 +122,17 @@ def stock_on_hand_merge(
     return stock.stock_on_hand(table.read(), *stock_lookups(spark, input_dir))
 
 
+def stockout_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List when each warehouse ran out of a catalog product, and when it had some again.
+
+    The feed is replayed in the order in which its changes apply. A stockout without an end still
+    lasts, and a negative ``lowest_on_hand`` means that more was sold than there was.
+    """
+    changes = read_changes(spark, input_dir)
+    levels = stockouts.stock_levels(changes, *stock_lookups(spark, input_dir))
+    return stockouts.stockout_periods(levels)
+
+
 def _store_changesets(
     store: Store, job: str, input_dir: str, touches: Callable[[DataFrame], DataFrame], rescan: bool
 ) -> DataFrame:

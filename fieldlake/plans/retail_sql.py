@@ -129,3 +129,35 @@ SELECT tenant_id, warehouse_id, template_id, count(*) AS stock_rows,
 FROM ({last_edits("stock.quant")}) {_SELLABLE} AND op <> 'unlink'
 GROUP BY tenant_id, warehouse_id, template_id
 """
+
+STOCKOUT_PERIODS = f"""
+WITH states AS (
+    SELECT *, lead(seq) OVER (PARTITION BY tenant_id, record_id ORDER BY seq) AS next_seq
+    FROM (SELECT DISTINCT * FROM record_changes)
+    WHERE committed AND model = 'stock.quant' AND op IN ('create', 'write', 'unlink')
+), counting AS (
+    FROM states {_SELLABLE} AND op <> 'unlink'
+), moments AS (
+    SELECT DISTINCT tenant_id, warehouse_id, template_id, unnest([seq, next_seq]) AS moment
+    FROM counting
+), levels AS (
+    SELECT tenant_id, warehouse_id, template_id, moment AS seq,
+           coalesce(sum(quantity) FILTER (c.seq <= moment AND coalesce(moment < next_seq, true)), 0)
+               AS level
+    FROM moments JOIN counting c USING (tenant_id, warehouse_id, template_id)
+    GROUP BY tenant_id, warehouse_id, template_id, moment
+), timed AS (
+    SELECT levels.*, commit_ts, level <= 0 AND lag(level) OVER product > 0 AS falls,
+           min(if(level > 0, seq, NULL)) OVER (
+               product ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
+           ) AS end_seq
+    FROM levels JOIN states USING (tenant_id, seq)
+    WINDOW product AS (PARTITION BY tenant_id, warehouse_id, template_id ORDER BY seq)
+)
+SELECT tenant_id, warehouse_id, template_id, s.seq AS start_seq, s.commit_ts AS started_at,
+       s.end_seq, max(t.commit_ts) FILTER (t.seq = s.end_seq) AS ended_at,
+       min(t.level)::DECIMAL(28, 3) AS lowest_on_hand
+FROM timed s JOIN timed t USING (tenant_id, warehouse_id, template_id)
+WHERE s.falls AND t.seq >= s.seq AND coalesce(t.seq <= s.end_seq, true)
+GROUP BY ALL
+"""

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.operators import attribution, sales_reports, settlements
+from fieldlake.operators import attribution, receivables, sales_reports, settlements
 from fieldlake.operators.attendance import EMPLOYEE_KEY
 from fieldlake.operators.attribution import DOCUMENT_KEY, SALESPERSON, attribute_documents
+from fieldlake.plans.defaults import RUN_TIME
 from fieldlake.plans.visits import scored_visits
 from fieldlake.sources.readers import read_table, read_tables
 from fieldlake.sources.scratch import materialize
@@ -133,6 +135,15 @@ def settlement_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return settlements.settlement_groups(_documents(spark, input_dir))
 
 
+def open_receivables(spark: SparkSession, input_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Show what is left to collect on each customer invoice, by whom, and for how long.
+
+    Payments are applied in the order in which they were made, each to the invoices that it lists in
+    its own currency. What a payment has left over pays nothing.
+    """
+    return receivables.open_receivables(_documents(spark, input_dir), as_of)
+
+
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "trade_documents")
 

@@ -174,3 +174,45 @@ SELECT tenant_id, group_id, count(*) FILTER (kind = 'payment') AS payments,
        count(DISTINCT seller) AS sellers
 FROM members GROUP BY tenant_id, group_id
 """
+
+_RECEIVABLES_AS_OF = "TIMESTAMPTZ '2025-04-20 00:00:00+00'"
+
+OPEN_RECEIVABLES = f"""
+WITH RECURSIVE invoices AS (
+    FROM ({_INVOICES})
+    WHERE move_type = 'out_invoice' AND amount > 0 AND created_at <= {_RECEIVABLES_AS_OF}
+), payments AS (
+    FROM trade_documents
+    WHERE {_IS_COLLECTION} AND amount > 0 AND created_at <= {_RECEIVABLES_AS_OF}
+), claims AS MATERIALIZED (
+    SELECT tenant_id, p.doc_id AS payment_id, i.doc_id AS invoice_id, p.created_at AS paid_at,
+           p.amount AS funds, i.amount AS owed,
+           row_number() OVER (
+               PARTITION BY tenant_id
+               ORDER BY p.created_at, p.doc_id, list_position(p.invoice_ids, i.doc_id)
+           ) AS turn
+    FROM payments p JOIN invoices i USING (tenant_id)
+    WHERE list_contains(p.invoice_ids, i.doc_id) AND p.currency IS NOT DISTINCT FROM i.currency
+), books (tenant_id, turn, entries) AS (
+    SELECT DISTINCT tenant_id, 0::BIGINT,
+           []::STRUCT(payment BIGINT, invoice BIGINT, paid DECIMAL(38, 3))[]
+    FROM claims
+    UNION ALL
+    SELECT c.tenant_id, c.turn, list_append(entries, {{
+        'payment': payment_id, 'invoice': invoice_id, 'paid': least(
+            funds - coalesce(list_sum([e.paid FOR e IN entries IF e.payment = payment_id]), 0),
+            owed - coalesce(list_sum([e.paid FOR e IN entries IF e.invoice = invoice_id]), 0))
+    }})
+    FROM books b JOIN claims c ON c.tenant_id = b.tenant_id AND c.turn = b.turn + 1
+), received AS (
+    SELECT tenant_id, invoice_id AS doc_id, sum(entries[-1].paid) AS paid, count(*) AS instalments,
+           max(paid_at) AS last_paid_at
+    FROM books JOIN claims USING (tenant_id, turn) WHERE entries[-1].paid > 0 GROUP BY ALL
+)
+SELECT tenant_id, doc_id AS invoice_id, partner_id, seller AS salesperson_employee_id, currency,
+       amount, (amount - coalesce(paid, 0))::DECIMAL(18, 3) AS open_amount,
+       coalesce(instalments, 0) AS payments, if(open_amount = 0, last_paid_at, NULL) AS settled_at,
+       if(open_amount = 0, NULL,
+          (epoch_us({_RECEIVABLES_AS_OF}) - epoch_us(created_at)) // 86400000000) AS age_days
+FROM invoices LEFT JOIN received USING (tenant_id, doc_id)
+"""

@@ -2,7 +2,7 @@
 
 from fieldlake.plans.attendance_sql import ATTENDANCE_BUILD, PUNCH_SITE_AUDIT
 from fieldlake.plans.retail_sql import CATALOG_CHANGESETS, STOCK_CHANGESETS
-from fieldlake.plans.shared_sql import PUNCHES, VISITS, scored, seconds, utc_date
+from fieldlake.plans.shared_sql import ENABLED_CHANGES, PUNCHES, VISITS, scored, seconds, utc_date
 from fieldlake.plans.tickets_sql import REDEEMED_ATTEMPTS
 from fieldlake.plans.webhooks_sql import AUDITED_DELIVERIES
 
@@ -70,3 +70,44 @@ SELECT tenant_id, attempt_id,
        reason, attempts.jti
 FROM attempts LEFT JOIN walk USING (tenant_id, attempt_id)
 """
+
+STREAM_LATE_REFERENCES = f"""
+WITH changes AS (
+    SELECT c.*, {seconds("coalesce(first_receipt, commit_ts)")} AS arrived
+    FROM ({ENABLED_CHANGES}) c LEFT JOIN (
+        SELECT tenant_id, seq, min(received_at) AS first_receipt FROM change_receipts GROUP BY ALL
+    ) USING (tenant_id, seq)
+), creations AS (
+    SELECT tenant_id, record_id AS product_id, min(arrived) AS created FROM changes
+    WHERE model = 'product.product' AND op = 'create' GROUP BY ALL
+), images AS (
+    SELECT tenant_id, seq, 'current' AS item, arrived, location_id, product_id FROM changes
+    WHERE model = 'stock.quant' AND op IN ('create', 'write', 'unlink')
+    UNION ALL
+    SELECT tenant_id, seq, 'old', arrived, old_location_id, old_product_id FROM changes
+    WHERE model = 'stock.quant' AND op = 'write' AND list_contains(written_fields, 'location_id')
+), items AS (
+    SELECT c.tenant_id, seq, 'payment' AS item, p.doc_id IS NULL AS held,
+           payment_type = 'inbound' AND partner_type = 'customer' AND p.partner_id IS NOT NULL
+               AS released,
+           {seconds("created_at")} - arrived AS wait, 'payment.received:' || record_id AS event_key
+    FROM changes c LEFT JOIN trade_documents p
+      ON p.tenant_id = c.tenant_id AND p.kind = 'payment' AND p.doc_id = c.record_id
+    WHERE model = 'account.payment' AND op = 'post'
+    UNION ALL BY NAME
+    SELECT i.tenant_id, seq, item, l.location_id IS NULL OR v.product_id IS NULL AS held,
+           usage = 'internal' AND warehouse_id IS NOT NULL AND template_id IS NOT NULL AS released,
+           created - arrived AS wait, warehouse_id, template_id
+    FROM images i
+    LEFT JOIN stock_locations l USING (tenant_id, location_id)
+    LEFT JOIN product_variants v USING (tenant_id, product_id)
+    LEFT JOIN creations USING (tenant_id, product_id)
+    WHERE i.location_id IS NOT NULL AND i.product_id IS NOT NULL
+)
+SELECT tenant_id, seq, item,
+       CASE WHEN held THEN 'held' WHEN released THEN 'released' ELSE 'skipped' END AS status,
+       if(held, NULL, greatest(wait, 0)) AS waited_s, if(released, event_key, NULL) AS dedupe_key,
+       if(released, warehouse_id, NULL) AS warehouse_id,
+       if(released, template_id, NULL) AS template_id
+FROM items
+"""
