@@ -27,7 +27,7 @@ from fieldlake.operators.notifications import (
 )
 from fieldlake.operators.outbox import payment_events
 from fieldlake.operators.publishing import Outbox
-from fieldlake.operators.references import customer_names
+from fieldlake.operators.references import customer_copy
 from fieldlake.operators.sequences import top_per_key
 from fieldlake.operators.skew import lookup_join
 from fieldlake.operators.stock import stock_images
@@ -112,7 +112,7 @@ class HoldingArea:
         self.outbox = Outbox(store, f"{name}_outbox")
         self._records = store.table(f"{name}_records", DOCUMENT_KEY, clustering=by_record)
         self._creations = store.table(f"{name}_variant_creations")
-        self._customers = customer_names(store, name, input_dir)
+        self._customers = customer_copy(store, name, input_dir)
         self._receipts = LookupCopy(
             store.table(f"{name}_receipts", clustering=by_seq),
             input_dir,

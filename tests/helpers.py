@@ -16,11 +16,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldlake.sources.schemas import INPUT_TABLES, SCHEMAS
+from fieldlake.sources.tables import Table
 
 TENANT = "t1"
 START = datetime(2025, 3, 3, 8, tzinfo=UTC)
@@ -63,6 +65,21 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_before(name: str) -> Iterator[None]:
+    """Expect the block to be stopped just before it writes the table of that name."""
+    write = Table._write
+
+    def write_or_stop(table: Table, *arguments, **options) -> Table:
+        if table.path.endswith(f"/{name}"):
+            raise RuntimeError("stopped on purpose")
+        return write(table, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Table, "_write", write_or_stop)
+        yield
+
+
 @cache
 def _arrow_schema(table: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

@@ -22,6 +22,7 @@ from tests.helpers import (
     rows_read,
     signature_of,
     sql_rows,
+    stopping_before,
     write_inputs,
 )
 
@@ -200,6 +201,21 @@ def test_a_late_older_edit_changes_nothing_and_a_newer_one_restores_a_visit(spar
     assert verdicts_after(seq=4, model="res.partner") == [(False,)]
 
 
+def test_a_visit_that_changes_customer_around_a_stop_is_stored_once(spark, tmp_path):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    inputs = write_inputs(folder, visits=[dict(visit_id=1, partner_id=1)])
+    land(folder, "record_changes", [dict(seq=1, model="field.visit", record_id=1, partner_id=2)])
+    with stopping_before("geofence_record_states"):
+        visit_geofence_refresh(spark, inputs, output)
+    assert rows_of(visit_geofence_refresh(spark, inputs, output), "partner_id") == [(2,)]
+
+    land(folder, "record_changes", [dict(seq=2, model="field.visit", record_id=1, partner_id=3)])
+    with stopping_before("geofence_record_states"):
+        visit_geofence_refresh(spark, inputs, output)
+    land(folder, "record_changes", [dict(seq=3, model="field.visit", record_id=1, partner_id=None)])
+    assert rows_of(visit_geofence_refresh(spark, inputs, output), "partner_id") == [(None,)]
+
+
 def week_of_rows(week):
     """Two tenants whose ids are far apart, so that no single range of ids would narrow anything."""
     numbers = range(100 * week, 100 * week + 20)

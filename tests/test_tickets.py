@@ -4,6 +4,8 @@ import json
 import random
 from datetime import timedelta
 
+import pytest
+
 from fieldlake.operators.tickets import accepted_with_expiry, audit_tickets
 from fieldlake.plans import tickets, tickets_sql
 from fieldlake.sources.tables import Store
@@ -17,6 +19,7 @@ from tests.helpers import (
     frame,
     land,
     rows_of,
+    stopping_before,
     token_of,
     use,
     write_inputs,
@@ -109,6 +112,23 @@ def test_shuffled_parts_with_purges_between_end_as_one_run(spark, awkward_tables
     assert_matches_sql(outcomes, inputs, tickets_sql.TICKET_REDEMPTION)
 
 
+@pytest.mark.parametrize("unwritten_table", ["spent_tickets", "ticket_ledger", "ticket_redemption"])
+def test_a_takeover_that_is_stopped_midway_is_finished_later(spark, tmp_path, unwritten_table):
+    folder, store = tmp_path / "in", Store(spark, tmp_path / "out")
+    inputs = write_inputs(folder, tenants=TENANTS, ticket_attempts=[use(1), use(2, at(days=30))])
+    tickets.ticket_redemption(spark, inputs, store.path)
+    land(folder, "ticket_attempts", [use(3, at(days=-10)), use(4, jti="b")])
+    with stopping_before(unwritten_table):
+        tickets.ticket_redemption(spark, inputs, store.path)
+
+    land(folder, "ticket_attempts", [use(5, at(days=-20))])
+    outcomes = tickets.ticket_redemption(spark, inputs, store.path)
+    accepted = dict(rows_of(outcomes, "attempt_id", "accepted_attempt_id"))
+    assert accepted == {1: 5, 2: 5, 3: 5, 4: 4, 5: 5} and outcomes.count() == 5
+    ledger = rows_of(store.table("ticket_ledger").read(), "jti", "user_id", "create_date")
+    assert ledger == [("a", 2, at(days=-20)), ("b", 2, START)]
+
+
 def test_an_entry_exactly_a_week_old_survives_every_purge(spark, tmp_path):
     attempts = [use(1, jti="kept"), use(2, at(seconds=-1)), use(3, at(days=1))]
     inputs = write_inputs(tmp_path / "in", tenants=TENANTS, ticket_attempts=attempts)
