@@ -54,11 +54,12 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    strategy: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no hot key of ``facts`` lands in one task.
 
     The facts of a hot key are dealt out by the hash of their ``spread_by`` columns, and only
-    that key's lookup rows are copied to meet them.
+    that key's lookup rows are copied to meet them. ``strategy`` is a join hint, such as ``merge``.
     """
     salts = f"int(least(ceil(_rows / {hot_key_rows(facts)}), {MAX_SALTS})) AS _salts"
     hot = hot_keys(facts, keys).selectExpr("_hot_key", salts)
@@ -67,6 +68,7 @@ def salted_join(
     copied = _mark_hot(lookup, keys, hot).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))
     )
+    copied = copied.hint(strategy) if strategy else copied
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
