@@ -4,25 +4,40 @@ The CGK embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a sequ
 writes down the current word, and then stays or moves on as a random bit of that word and step
 decides. Two sequences that differ by few edits soon fall into step again, so their records have a
 small Hamming distance. Sampling a few steps of the record is thus a locality-sensitive hash for
-edit distance (Zhang and Zhang, 2017). Words are given as 64-bit hashes.
+edit distance (Zhang and Zhang, 2017).
+
+Many deletions, or many insertions, push two walks further apart than they can make up. So a walk is
+started afresh at every word of a passage or window, and each is kept short. Words are given as
+64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
-from itertools import pairwise
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 
-from fieldlake.llm.arrays import MIXER, bounds_of, piece_of, ranges, runs
+from fieldlake.llm.arrays import MIXER, bounds_of, piece_of, ranges, run_starts, runs
 
-_SAMPLED_STEPS = 4
-_SAMPLES_PER_WALK = 4
-_TRIAL_COPIES = 400
-_CELLS_AT_ONCE = 1 << 20
+_WALK_STEPS = 10
+_SAMPLED_STEPS = 6
+_SAMPLES_PER_WALK = 2
+# A key that covers fewer words of its passage would be shared by too much unrelated text.
+_WORDS_PER_KEY = 3
+_WALKS_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 17
 _TOP_BIT = np.uint64(63)
 
+# What an edit does to the number of words, where 2 is any of the others, and whether the edits are
+# evenly spaced, which leaves the shortest stretches whole.
+_TRIAL_KINDS = np.array(list(product((-1, 0, 1, 2), (False, True))))
+_TRIALS_PER_KIND = 300
+
+# An array of words, and the starts and ends of some stretches of it.
+Stretches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class HashFilter:
     """A set of 64-bit hashes that may admit a stranger, but never refuses a member."""
@@ -39,21 +54,43 @@ class HashFilter:
 
 
 class _Walk(NamedTuple):
-    """One embedding, the steps that each of its hash tables samples, and the passages' keys."""
+    """One embedding, and the steps that each of its hash tables samples."""
 
     coins: np.ndarray
     sampled_steps: np.ndarray
-    keys: np.ndarray
-    owners: np.ndarray
+
+    @classmethod
+    def draw(cls, steps: int, random: np.random.Generator) -> _Walk:
+        """Draw an embedding of so many steps."""
+        coins = random.integers(1 << 64, size=steps, dtype=np.uint64) | np.uint64(1)
+        samples = [random.permutation(steps)[:_SAMPLED_STEPS] for _ in range(_SAMPLES_PER_WALK)]
+        return cls(coins, np.sort(samples))
+
+    def keys(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the key of each table and start, and the positions that it was sampled at."""
+        sampled = embed(words, starts, self.coins)[self.sampled_steps.T]
+        keys = self.coins[0] + np.arange(_SAMPLES_PER_WALK, dtype=np.uint64)[:, None]
+        for positions in sampled:
+            keys = (keys + words.take(positions, mode="clip")) * MIXER
+        return keys, sampled
+
+    def entries(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the keys of the walks that stay inside their passage, and that passage."""
+        owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        keys, sampled = self.keys(words, np.arange(len(words)))
+        covered = 1 + (np.diff(sampled, axis=0) > 0).sum(axis=0)
+        enough = np.minimum(np.diff(bounds), _WORDS_PER_KEY)[owners]
+        table, start = np.nonzero((sampled[-1] < bounds[owners + 1]) & (covered >= enough))
+        return keys[table, start], owners[start]
 
 
 class PassageIndex:
     """Hash tables over passages of similar length.
 
-    Embeddings are added until a ``target_recall`` share of trial copies is found, each with as many
-    random edits as its passage allows and by its own window alone. In a text, the neighbouring
-    windows give further chances. Copies with fewer edits are found more often, and unchanged ones
-    always.
+    Embeddings are added until fresh trial copies are found at ``target_recall`` for every kind of
+    edit: only deletions, only insertions, only substitutions and a mix, each at random and at even
+    distances, and as many as the passage allows. Copies with fewer edits are found more often, and
+    unchanged ones always.
     """
 
     def __init__(
@@ -63,45 +100,63 @@ class PassageIndex:
         target_recall: float,
         random: np.random.Generator,
     ):
-        lengths = np.array([len(passage) for passage in passages])
-        self._reach = int((lengths + max_edits).max())
-        self._shapes = np.unique(np.stack([lengths, max_edits], axis=1), axis=0)
-        self.walks: list[_Walk] = []
-
-        all_passages = np.concatenate(passages)
-        missed = [
-            (owner, _edited(passages[owner], max_edits[owner], random))
-            for owner in random.integers(len(passages), size=_TRIAL_COPIES)
-        ]
-        while not self.walks or len(missed) > (1 - target_recall) * _TRIAL_COPIES:
-            self.walks.append(_new_walk(all_passages, lengths, random))
-            owners, copies = zip(*missed)
-            words, bounds = np.concatenate(copies), bounds_of([len(copy) for copy in copies])
-            starts, found = _collisions(self.walks[-1], words, bounds[:-1])
-            copy_of = piece_of(bounds, starts)
-            hit = set(copy_of[np.array(owners)[copy_of] == found].tolist())
-            missed = [trial for number, trial in enumerate(missed) if number not in hit]
-
-    def possible_starts(self, known_grams: Sequence[np.ndarray]) -> np.ndarray:
-        """Return the starts of the windows that are worth embedding. No match is lost by this.
+        words, bounds = np.concatenate(passages), bounds_of([len(each) for each in passages])
+        # The most words that a copy can have, and so the size of a window.
+        self.reach = int((np.diff(bounds) + max_edits).max())
+        self._shapes = np.unique(np.stack([np.diff(bounds), max_edits], axis=1), axis=0)
+        self.walks, entries = _calibrated_walks(words, bounds, max_edits, target_recall, random)
+
+        keys, owners = map(np.concatenate, zip(*entries))
+        order = np.lexsort((owners, keys))
+        order = order[run_starts(keys[order], owners[order])]
+        self._owners, self._buckets = owners[order].astype(np.int32), runs(keys[order])
+        self._keys = keys[order][self._buckets[:-1]]
+        # The keys of a shared instruction list the same passages. One bucket then stands for all.
+        marks = random.integers(1 << 64, size=len(passages), dtype=np.uint64)
+        contents = np.add.reduceat(marks[self._owners], self._buckets[:-1])
+        _, first, alike = np.unique(contents, return_index=True, return_inverse=True)
+        self._bucket_of_key = first[alike].astype(np.int32)
+
+    def possible_words(self, known_grams: Sequence[np.ndarray]) -> np.ndarray:
+        """Return the positions inside the windows that are worth embedding. No match is lost.
 
         ``known_grams[q - 1][i]`` counts the q-grams before word ``i`` that occur in any passage. An
         edit spoils at most q of a passage's q-grams, so a matching window holds all the others.
         """
-        starts = None
+        starts, total = None, len(known_grams[0]) - 1
         for size, counts in reversed(list(enumerate(known_grams, 1))):
             needed = (self._shapes[:, 0] - size + 1 - size * self._shapes[:, 1]).min()
             if starts is None:
-                ahead = np.pad(counts, (0, self._reach), "edge")[self._reach : -1]
+                ahead = np.pad(counts, (0, self.reach), "edge")[self.reach : -1]
                 starts = np.flatnonzero(ahead - counts[:-1] >= needed)
             else:
-                ahead = counts.take(starts + self._reach, mode="clip")
+                ahead = counts.take(starts + self.reach, mode="clip")
                 starts = starts[ahead - counts[starts] >= needed]
-        return starts
+        return ranges(starts, np.minimum(np.diff(starts, append=total), self.reach))
+
+    def candidates(
+        self, words: np.ndarray, starts: np.ndarray, windows: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield windows and passages that share a key, in chunks of bounded size.
 
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Return the start and passage, as two rows, of each window that shares a key with one."""
-        return np.concatenate([_collisions(walk, words, starts) for walk in self.walks], axis=1)
+        ``windows`` numbers the window that each start lies in. A pair may come in several chunks.
+        """
+        for first in range(0, len(starts), _WALKS_AT_ONCE):
+            some = slice(first, first + _WALKS_AT_ONCE)
+            hits = [self._hits(walk, words, starts[some], windows[some]) for walk in self.walks]
+            window, bucket = np.divmod(np.unique(np.concatenate(hits)), len(self._keys))
+            sizes = self._buckets[bucket + 1] - self._buckets[bucket]
+            for low, high in pairwise(runs(bounds_of(sizes)[:-1] * self.reach // _WORDS_AT_ONCE)):
+                owners = self._owners[ranges(self._buckets[bucket[low:high]], sizes[low:high])]
+                pairs = np.repeat(window[low:high], sizes[low:high]) << 32 | owners
+                yield np.divmod(np.unique(pairs), 1 << 32)
+
+    def _hits(self, walk: _Walk, words: np.ndarray, starts: np.ndarray, windows: np.ndarray):
+        """The distinct pairs of window and bucket that one embedding gives, each as one number."""
+        keys, _ = walk.keys(words, starts)
+        places = np.searchsorted(self._keys, keys)
+        table, start = np.nonzero(self._keys.take(places, mode="clip") == keys)
+        return np.unique(windows[start] * len(self._keys) + self._bucket_of_key[places[table, start]])
 
 
 def embed(words: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> np.ndarray:
@@ -133,60 +188,74 @@ def infix_distance(passage: Sequence[Hashable], text: Sequence[Hashable]) -> int
     return best
 
 
-def _new_walk(words: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> _Walk:
-    coins = random.integers(1 << 64, size=3 * lengths.max(), dtype=np.uint64) | np.uint64(1)
-    bounds = bounds_of(lengths)
-    positions = embed(words, bounds[:-1], coins)
-    steps_inside = (positions < bounds[1:]).sum(0)
-    by_steps = np.argsort(steps_inside)
-
-    # A passage samples the steps of lowest priority among those that it spends inside itself. This
-    # covers all of it evenly, and passages of similar length mostly agree, so they share a table.
-    tables: dict[tuple[int, ...], list[np.ndarray]] = {}
-    for _ in range(_SAMPLES_PER_WALK):
-        by_priority = random.permutation(len(coins))
-        for low, high in pairwise(runs(steps_inside[by_steps])):
-            usable = by_priority[by_priority < steps_inside[by_steps[low]]]
-            sample = tuple(np.resize(usable[:_SAMPLED_STEPS], _SAMPLED_STEPS).tolist())
-            tables.setdefault(sample, []).append(by_steps[low:high])
-
-    sampled_steps = np.array(list(tables))
-    members = [np.concatenate(groups) for groups in tables.values()]
-    all_keys = _keys(words, positions, sampled_steps)
-    keys = np.concatenate([row[owners] for row, owners in zip(all_keys, members)])
-    order = np.argsort(keys)
-    owners = np.concatenate(members)[order]
-    return _Walk(coins[: sampled_steps.max() + 1], sampled_steps, keys[order], owners)
-
-
-def _keys(words: np.ndarray, positions: np.ndarray, sampled_steps: np.ndarray) -> np.ndarray:
-    """Hash the words that each walk has at each table's steps (one row per table)."""
-    keys = np.arange(len(sampled_steps), dtype=np.uint64)[:, None]
-    for steps in sampled_steps.T:
-        keys = (keys + words.take(positions[steps], mode="clip")) * MIXER
-    return keys
-
-
-def _collisions(walk: _Walk, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    found = [np.empty((2, 0), np.int64)]
-    stored = HashFilter(walk.keys)
-    at_once = max(1, _CELLS_AT_ONCE // len(walk.coins))
-    for first in range(0, len(starts), at_once):
-        some = starts[first : first + at_once]
-        keys = _keys(words, embed(words, some, walk.coins), walk.sampled_steps).ravel()
-        cells = np.flatnonzero(stored.admits(keys))
-        low = np.searchsorted(walk.keys, keys[cells])
-        sharing = np.searchsorted(walk.keys, keys[cells], "right") - low
-        windows = np.repeat(some[cells % len(some)], sharing)
-        found.append(np.stack([windows, walk.owners[ranges(low, sharing)]]))
-    return np.concatenate(found, axis=1)
-
-
-def _edited(passage: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """Apply random insertions, deletions and substitutions, and let other words follow."""
-    for _ in range(edits):
-        place = random.integers(len(passage))
-        added, removed = ((1, 0), (0, 1), (1, 1))[random.integers(3)]
-        new = random.integers(1 << 64, size=added, dtype=np.uint64)
-        passage = np.concatenate([passage[:place], new, passage[place + removed :]])
-    return np.append(passage, random.integers(1 << 64, size=len(passage), dtype=np.uint64))
+def infix_distances(passages: Stretches, texts: Stretches) -> np.ndarray:
+    """Return ``infix_distance`` for many pairs, whose tables are filled side by side, row by row."""
+    (passage_words, firsts, ends), (text_words, lows, highs) = passages, texts
+    columns = np.arange((highs - lows).max(initial=0) + 1, dtype=np.int32)[:, None]
+    words, beyond = text_words.take(lows + columns[:-1], mode="clip"), lows + columns[:-1] >= highs
+    row, distances = np.zeros((len(columns), len(lows)), np.int32), np.zeros_like(lows)
+    for done in range(1, (ends - firsts).max(initial=0) + 1):
+        differs = (words != passage_words.take(firsts + done - 1, mode="clip")) | beyond
+        row[0], row[1:] = done, np.minimum(row[:-1] + differs, row[1:] + 1)
+        row = np.minimum.accumulate(row - columns) + columns
+        finished = ends - firsts == done
+        distances[finished] = row[:, finished].min(axis=0)
+    return distances
+
+
+def _calibrated_walks(
+    words: np.ndarray,
+    bounds: np.ndarray,
+    max_edits: np.ndarray,
+    target_recall: float,
+    random: np.random.Generator,
+) -> tuple[list[_Walk], list[tuple[np.ndarray, np.ndarray]]]:
+    """Add walks until each passage has a key, and a set of copies passes at the first try."""
+    walks, entries, tagged, lengths = [], [], [], np.diff(bounds)
+    keyless = np.ones(len(lengths), bool)
+
+    def add_walk() -> None:
+        walks.append(_Walk.draw(min(_WALK_STEPS, 2 * (lengths - max_edits).min() - 1), random))
+        entries.append(walks[-1].entries(words, bounds))
+        tagged.append(np.sort(_tagged(*entries[-1])))
+        keyless[entries[-1][1]] = False
+
+    while keyless.any():
+        add_walk()
+    while True:
+        before, used = len(walks), 0
+        origins = random.integers(len(lengths), size=len(_TRIAL_KINDS) * _TRIALS_PER_KIND)
+        chosen = words[ranges(bounds[origins], lengths[origins])]
+        copies = _edited_copies(chosen, lengths[origins], max_edits[origins], random)
+        found = np.zeros(len(origins), bool)
+        while found.reshape(len(_TRIAL_KINDS), -1).mean(axis=1).min() < target_recall:
+            if used == len(walks):
+                add_walk()
+            keys, copy = walks[used].entries(*copies)
+            asked = _tagged(keys, origins[copy])
+            known = np.searchsorted(tagged[used], asked, "right") > np.searchsorted(tagged[used], asked)
+            found[copy[known]], used = True, used + 1
+        if len(walks) == before:
+            return walks, entries
+
+
+def _tagged(keys: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    return keys + passages.astype(np.uint64)
+
+
+def _edited_copies(
+    words: np.ndarray, lengths: np.ndarray, edits: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Edit equal numbers of passages in each of the trial kinds. Return their words and bounds."""
+    owner, place = np.repeat(np.arange(len(lengths)), lengths), ranges(0 * lengths, lengths)
+    growth, evenly = _TRIAL_KINDS[owner // _TRIALS_PER_KIND].T
+    growth = np.where(growth == 2, random.integers(-1, 2, len(words)), growth)
+    shuffled_place = place[np.argsort(owner + random.random(len(words)))]
+    spaced_place = (place * edits[owner] + random.integers(lengths)[owner]) % lengths[owner]
+    edited = np.where(evenly, spaced_place, shuffled_place) < edits[owner]
+
+    counts = 1 + edited * growth
+    copies, firsts = np.repeat(words, counts), bounds_of(counts)
+    replaced = firsts[:-1][edited & (counts > 0)]
+    copies[replaced] = random.integers(1 << 64, size=len(replaced), dtype=np.uint64)
+    return copies, firsts[bounds_of(lengths)]

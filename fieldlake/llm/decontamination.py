@@ -1,9 +1,10 @@
 """Finds documents that contain a benchmark item, even a lightly edited one.
 
 Every item-sized window of every text is a candidate. Windows that share a key with an item in the
-tables of ``cgk.PassageIndex`` are verified by exact edit distance, so no match is ever false. The
-benchmark is searched for in blocks of bounded size, one pass over the corpus for each, so no
-process ever holds more than one block's index.
+tables of ``cgk.PassageIndex`` must hold enough of that item's q-grams, and are then verified by
+exact edit distance, so no match is ever false. Collisions are worked off in bounded chunks, and
+none is dropped. The benchmark is searched for in blocks of bounded size, one pass over the corpus
+for each, so no process ever holds more than one block's index.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import (
+    MIXER,
     bounds_of,
     hash_values,
     piece_of,
+    ranges,
     run_starts,
     struct_lists,
     window_hashes,
 )
-from fieldlake.llm.cgk import HashFilter, PassageIndex, infix_distance
+from fieldlake.llm.cgk import HashFilter, PassageIndex, infix_distance, infix_distances
 from fieldlake.llm.frames import carried, map_text, valid_text
 from fieldlake.llm.scripts import ScriptWords
 from fieldlake.operators.skew import lookup_join
@@ -49,7 +51,8 @@ class BenchmarkIndex:
         self._lengths = np.diff(self._bounds)
         self._max_edits = np.floor(self._lengths * max_edit_share + 1e-9).astype(np.int64)
         hashes = hash_values(split.words)
-        self._gram_filters = [HashFilter(window_hashes(hashes, size)) for size in _GRAM_SIZES]
+        self._grams = _grams(hashes)
+        self._gram_filters = [HashFilter(grams) for grams in self._grams]
 
         random = np.random.default_rng(seed)
         worded = np.flatnonzero(self._lengths)
@@ -63,43 +66,56 @@ class BenchmarkIndex:
     def matches(self, texts: pa.Array) -> pa.Array:
         """List for each text the items that it contains, with their edit distance."""
         split = ScriptWords.of(texts, with_numbers=True)
-        closest: dict[tuple[int, int], int] = {}
-        for text, item, low, high in self._candidate_regions(split):
-            if closest.get((text, item)) != 0:
-                passage = self._words[self._bounds[item] : self._bounds[item + 1]]
-                distance = infix_distance(passage.to_pylist(), split.words[low:high].to_pylist())
-                if distance <= closest.get((text, item), self._max_edits[item]):
-                    closest[text, item] = distance
-        text_of, items = np.array(list(closest), np.int64).reshape(-1, 2).T
+        closest: dict[tuple[int, int], list[int]] = {}
+        for text, item, *copy in self._copies(split):
+            closest[text, item] = min(copy, closest.get((text, item), copy))
+        found = []
+        for (text, item), (_, low, high) in sorted(closest.items()):
+            # So far words were compared by their hashes. Here they are compared themselves.
+            passage = self._words[self._bounds[item] : self._bounds[item + 1]]
+            distance = infix_distance(passage.to_pylist(), split.words[low:high].to_pylist())
+            if distance <= self._max_edits[item]:
+                found.append((text, item, distance))
+        text_of, items, distances = np.array(found, np.int64).reshape(-1, 3).T.copy()
         return struct_lists(
             np.searchsorted(text_of, np.arange(len(texts) + 1)),
             item_id=self._item_ids.take(items),
-            distance=np.array(list(closest.values()), np.int64),
+            distance=distances,
         )
 
-    def _candidate_regions(self, split: ScriptWords) -> Iterator[tuple[int, int, int, int]]:
-        """Yield text, item and the words around their colliding windows, in order of text."""
-        words = hash_values(split.words)
-        known_grams = []
-        for size, gram_filter in zip(_GRAM_SIZES, self._gram_filters):
-            known = gram_filter.admits(window_hashes(words, size))
-            known_grams.append(bounds_of(np.pad(known, (0, len(words) - len(known)))))
-        found = [np.empty((2, 0), np.int64)]
+    def _copies(self, split: ScriptWords) -> Iterator[list[int]]:
+        """Yield the text, item and distance of each copy, and the ends of a stretch around it."""
+        words, text_bounds = hash_values(split.words), split.text_bounds
+        grams = _grams(words)
+        known = [bounds_of(each.admits(hashes)) for each, hashes in zip(self._gram_filters, grams)]
         for members, index in self._classes:
-            starts, owners = index.candidates(words, index.possible_starts(known_grams))
-            found.append(np.stack([starts, members[owners]]))
-
-        starts, items = np.concatenate(found, axis=1)
-        texts = piece_of(split.text_bounds, starts)
-        order = np.lexsort((starts, items, texts))
-        starts, items, texts = starts[order], items[order], texts[order]
-        # Walks that begin some words apart fall into step too, so the copy may lie to either side.
-        low = np.maximum(starts - self._lengths[items], split.text_bounds[texts])
-        high = np.minimum(starts + 2 * self._lengths[items], split.text_bounds[texts + 1])
-        opening = run_starts(texts, items)
-        opening[1:] |= low[1:] > high[:-1]
-        for first, end in pairwise([*np.flatnonzero(opening), len(opening)]):
-            yield texts[first], items[first], low[first], high[end - 1]
+            starts = index.possible_words(known)
+            windows = starts - (starts - text_bounds[piece_of(text_bounds, starts)]) % index.reach
+            for window, owners in index.candidates(words, starts, windows):
+                text = piece_of(text_bounds, window)
+                # The copy overlaps the window, and may reach out of it to either side.
+                low = np.maximum(window - index.reach, text_bounds[text])
+                high = np.minimum(window + 2 * index.reach, text_bounds[text + 1])
+                pairs = np.stack([text, low, high, members[owners]])
+                for size, hashes in zip(_GRAM_SIZES, grams):
+                    pairs = pairs[:, self._shares_enough(size, hashes, *pairs[1:])]
+                text, low, high, item = pairs
+                passages = self._grams[0], self._bounds[item], self._bounds[item + 1]
+                distance = infix_distances(passages, (grams[0], low, high))
+                close = distance <= self._max_edits[item]
+                yield from np.stack([text, item, distance, low, high], axis=1)[close].tolist()
+
+    def _shares_enough(
+        self, size: int, grams: np.ndarray, low: np.ndarray, high: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        """Mark the stretches that hold as many of their item's q-grams as any copy of it must."""
+        opening = run_starts(low, high)
+        widths, stretch = (high - low)[opening], np.cumsum(opening, dtype=np.uint64)
+        present = grams[ranges(low[opening], widths)] + np.repeat(stretch[opening], widths)
+        counts = np.maximum(self._lengths[items] - size + 1, 0)
+        asked = self._grams[size - 1][ranges(self._bounds[items], counts)] + np.repeat(stretch, counts)
+        held = bounds_of(HashFilter(present * MIXER).admits(asked * MIXER))
+        return np.diff(held[bounds_of(counts)]) >= counts - size * self._max_edits[items]
 
 
 def mark_contamination(
@@ -115,13 +131,14 @@ def mark_contamination(
     Texts are compared as lower-cased words and numbers, without punctuation. An item of n words is
     contained if at most ``max_edit_share * n`` inserted, deleted or replaced words turn it into a
     stretch of the text. Unchanged copies are always found, and copies with the most edits allowed
-    with a probability of about ``target_recall``. Each ``block_bytes`` of benchmark text are
-    indexed and broadcast on their own. The matches of all blocks but the last are stored and joined
-    back, which shuffles the corpus only if they are too many to broadcast.
+    with a probability of about ``target_recall`` for any kind of edit. Each ``block_bytes`` of
+    benchmark text are indexed and broadcast on their own. The matches of all blocks but the last
+    are stored and joined back, which shuffles the corpus only if they are too many to broadcast.
 
     Matches are sorted. Null and wordless texts or items match nothing, a repeated item counts once,
     and a null ``item_id`` is reported as null. Every row passes through with its other columns,
-    except one named ``matches``.
+    except one named ``matches``. A text of any length is searched whole, in one task. No documents
+    give no rows, and an empty benchmark matches nothing.
     """
     if not 0 <= max_edit_share < 0.5 or not 0 < target_recall < 1:
         raise ValueError("max_edit_share must be in [0, 0.5) and target_recall in (0, 1).")
@@ -146,6 +163,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return marked.where(F.size("matches") == 0).select("row.*")
 
 
+def _grams(words: np.ndarray) -> list[np.ndarray]:
+    """For each size, the hash of the q-gram that starts at each word."""
+    return [window_hashes(np.pad(words, (0, size - 1)), size) for size in _GRAM_SIZES]
+
+
 def _search(index: Broadcast) -> Column:
     return map_text(lambda texts: index.value.matches(texts), _MATCHES_TYPE)
 

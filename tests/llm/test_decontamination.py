@@ -1,6 +1,7 @@
 """Benchmark items are found at their exact edit distance, with the promised recall."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fieldlake.llm.cgk import embed, infix_distance
+from fieldlake.llm.cgk import embed, infix_distance, infix_distances
 from fieldlake.llm.decontamination import BenchmarkIndex, drop_contaminated, mark_contamination
 from fieldlake.llm.jobs import benchmark_contamination, read_corpus_table
 from tests.helpers import configured, rows_of
@@ -43,6 +44,14 @@ def test_the_bit_parallel_distance_equals_the_table(passage, text):
     assert infix_distance(passage, text) == plain_distance(passage, text)
 
 
+@given(st.lists(st.integers(0, 3), min_size=1, max_size=30), st.randoms())
+def test_distances_side_by_side_equal_the_table(words, draw):
+    spans = np.sort([draw.sample(range(len(words) + 1), 2) for _ in range(10)])
+    passages, texts = ((np.array(words), *half.T) for half in (spans[:5], spans[5:]))
+    cut = [words[low:high] for low, high in spans]
+    assert infix_distances(passages, texts).tolist() == list(map(plain_distance, cut[:5], cut[5:]))
+
+
 def test_walks_fall_into_step_again_after_an_insertion():
     random_bits = np.random.default_rng(0)
     words = random_bits.integers(2**64, size=300, dtype=np.uint64)
@@ -68,6 +77,67 @@ def test_recall_at_the_most_edits_allowed_and_exact_distances():
         assert matches in ([], [{"item_id": item, "distance": distance}])
 
 
+def changed(words, kind, evenly, draw):
+    """A copy with as many edits of one kind as are allowed."""
+    words, count = list(words), len(words) // 5
+    places = range(draw.randrange(5), 5 * count, 5) if evenly else draw.sample(range(len(words)), count)
+    for place in sorted(places, reverse=True):
+        outcomes = {"deleted": [], "replaced": ["swapped"], "inserted": ["added", words[place]]}
+        words[place : place + 1] = outcomes[draw.choice(list(outcomes)) if kind == "mixed" else kind]
+    return " ".join(words)
+
+
+def test_recall_against_all_pairs_for_each_kind_of_edit(spark):
+    draw, kinds = random.Random(3), ("deleted", "inserted", "replaced", "mixed")
+    items = [prose(n, f"edited {n}").split() for n in (10, 11, 15, 20, 30, 45, 70, 100, 140, 200)]
+    cases = [(kind, evenly) for kind in kinds for evenly in (False, True)]
+    copies = [changed(item, *case, draw) for case in cases for item in items for _ in range(12)]
+    texts = [f"{prose(n % 9, n)} {copy} {prose(n % 7, -n)}" for n, copy in enumerate(copies)]
+    exact = {
+        (doc_id, item_id, distance)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (distance := infix_distance(item, text.split())) <= len(item) // 5
+    }
+    listed = benchmark(spark, enumerate(map(" ".join, items)))
+    marked = mark_contamination(documents(spark, enumerate(texts)), listed)
+    found = set(rows_of(marked.selectExpr("doc_id", "inline(matches)")))
+    assert found <= exact and len(exact) >= len(texts)
+    for number, case in enumerate(cases):
+        of_case = {match for match in exact if match[0] * len(cases) // len(texts) == number}
+        assert len(found & of_case) >= 0.95 * len(of_case), case
+
+
+def matches_and_peak_bytes(items, text):
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), 0.2, 0.98, 0)
+    tracemalloc.start()
+    try:
+        (found,) = index.matches(pa.array([text])).to_pylist()
+        return [match["item_id"] for match in found], tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_an_instruction_that_all_items_share_costs_no_python_per_item(monkeypatch):
+    instruction, measured = prose(25, "instruction"), []
+    items = [f"{instruction} {prose(15, f'question {n}')}" for n in range(8_000)]
+
+    def counted(passage, text):
+        measured.append(passage)
+        return infix_distance(passage, text)
+
+    monkeypatch.setattr("fieldlake.llm.decontamination.infix_distance", counted)
+    quotes = " ".join(f"{instruction} {prose(125, n)}" for n in range(20))
+    found, peak = matches_and_peak_bytes(items, f"{quotes} {items[77]}")
+    assert found == [77] and len(measured) == 1 and peak < 100 << 20
+
+
+def test_a_long_repetitive_text_is_searched_in_bounded_memory():
+    items = [" ".join(["0"] * (40 - n % 12) + prose(n % 12, n).split()) for n in range(40)]
+    found, peak = matches_and_peak_bytes(items, "0 " * 100_000)
+    assert found == [n for n in range(40) if n % 12 <= 8] and peak < 100 << 20
+
+
 def test_copies_are_marked_however_they_are_written_and_look_alikes_are_not(spark):
     words = ITEMS[6].split()
     texts = {
