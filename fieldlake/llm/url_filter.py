@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import math
 import string
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.frames import MAX_BROADCAST_BYTES, carried
+from fieldlake.operators.skew import salted_join
 from fieldlake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_FORM = ["rule_host", "rule_path"]
 _URL_PARTS = "://([^/?#]*)([^?#]*)"
 # A block is one cache line of eight 64-bit words, and a key sets one bit in each.
 _BLOCK_WORDS = 8
@@ -33,7 +33,7 @@ def judge_urls(
     rules: DataFrame,
     default: str = ALLOW,
     bits_per_rule: float = 16,
-    max_filter_bytes: int = 64 << 20,
+    max_filter_bytes: int = 16 << 20,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``url``.
@@ -45,62 +45,87 @@ def judge_urls(
     The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``.
     Both are empty if the URL is null or has no ``://``. A rule without host or verdict is ignored,
     and its null path is empty. Every row passes through with its other columns, except those named
-    like the outputs.
+    like the outputs. A URL of any length is judged whole. No pages give no rows, and with no rules
+    every page gets the default.
 
-    The filter is broadcast and never exceeds ``max_filter_bytes``; a list too long for that only
-    lets more forms through to the join. The list itself is broadcast up to ``max_broadcast_bytes``.
+    Pages that the filter rules out go from the scan straight to the output. The others are read a
+    second time and meet their verdicts, which are broadcast while they take at most
+    ``max_broadcast_bytes``; so is the list itself. The filter never exceeds ``max_filter_bytes``,
+    and a list too long for that only lets more pages through to the join.
     """
     listed = materialize(_canonical_rules(rules))
     summary = listed.selectExpr(
         "count(*) AS rules",
-        f"sum(octet_length(rule_host) + octet_length(rule_path) + {_ROW_OVERHEAD_BYTES}) AS bytes",
         "collect_set(size(split(rule_host, '[.]'))) AS host_labels",
         "collect_set(length(rule_path)) AS path_lengths",
     ).first()
     filter_bytes = min(summary.rules * bits_per_rule / 8, max_filter_bytes)
-    blocks = max(1, math.ceil(filter_bytes / _BLOCK_BYTES))
+    bloom = bloom_filter(listed, max(1, math.ceil(filter_bytes / _BLOCK_BYTES)))
 
     host, path = (F.coalesce(F.regexp_extract("url", _URL_PARTS, n), F.lit("")) for n in (1, 2))
     row = carried(pages, "host", "path", "rule", "verdict")
+    forms = _canonical_forms(summary.host_labels, summary.path_lengths)
     parsed = pages.select(row, _lower_ascii(host).alias("host"), path.alias("path"))
-    forms = _canonical_forms(parsed.drop("row"), summary.host_labels, summary.path_lengths)
-    strategy = "broadcast" if (summary.bytes or 0) <= max_broadcast_bytes else "shuffle_hash"
-    rule = F.concat("rule_host", "rule_path").alias("rule")
-    precedence = F.struct(F.length(rule), F.length("rule_host"), rule, "verdict")
-    # Stored, so that Spark can split the last join where very many rows share a URL.
-    winners = materialize(
-        possible_hits(forms, bloom_blocks(listed, blocks), blocks)
-        .join(listed.hint(strategy), ["rule_host", "rule_path"])
-        .groupBy("host", "path")
-        .agg(F.max(precedence).alias("winner"))
-        .select("host", "path", "winner.rule", "winner.verdict")
-    )
+    probed = possible_hits(parsed.withColumn("forms", forms), bloom)
+    suspects, misses = probed.where("size(hits) > 0"), probed.where("size(hits) = 0")
+
+    winners = _winners(suspects, listed, _fits(listed, max_broadcast_bytes))
+    if _fits(winners, max_broadcast_bytes):
+        judged = suspects.join(F.broadcast(winners), "hits", "left")
+    else:
+        spread = suspects.withColumn("task", F.spark_partition_id())
+        judged = salted_join(spread, winners, ["hits"], ["task"], "left", strategy="merge")
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    # URLs compress so well that Spark would take far too many of them for a small table.
-    judged = parsed.join(winners.hint("merge"), ["host", "path"], "left")
-    return judged.select("row.*", "host", "path", "rule", verdict)
+    everything = judged.unionByName(misses, allowMissingColumns=True)
+    return everything.select("row.*", "host", "path", "rule", verdict)
+
+
+def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
+    """Build the filter of ``rule_host, rule_path`` keys: one row, with an array of all blocks."""
+    bits = F.xxhash64(F.struct(*_FORM))
+    spark, set_bits = keys.sparkSession, (_bit("bits", word) for word in range(_BLOCK_WORDS))
+    words = F.array(*(F.expr(f"coalesce(bit_or({bit}), 0)") for bit in set_bits)).alias("words")
+    return materialize(
+        keys.select(bits.alias("bits"), F.pmod(F.xxhash64(bits), F.lit(blocks)).alias("block"))
+        .unionByName(spark.range(blocks).toDF("block"), allowMissingColumns=True)
+        .groupBy("block")
+        .agg(words)
+        .agg(F.sort_array(F.collect_list(F.struct("block", "words")))["words"].alias("bloom"))
+    )
 
 
-def bloom_blocks(keys: DataFrame, blocks: int) -> DataFrame:
-    """Build the filter of ``rule_host, rule_path`` keys: one row per non-empty block."""
-    words = [F.bit_or(_bit(word)).alias(f"word_{word}") for word in range(_BLOCK_WORDS)]
-    return _hashed(keys, blocks).groupBy("block").agg(*words)
+def possible_hits(rows: DataFrame, bloom: DataFrame) -> DataFrame:
+    """Replace each row's ``forms`` by its ``hits``: those with all their bits set in their block."""
+    bits = "xxhash64(form)"
+    block = f"bloom[int(pmod(xxhash64({bits}), size(bloom)))]"
+    tests = (f"({block}[{word}] & {_bit(bits, word)}) != 0" for word in range(_BLOCK_WORDS))
+    hits = F.expr(f"filter(forms, form -> {' AND '.join(tests)})")
+    return rows.withColumn("bloom", bloom.scalar()).withColumn("hits", hits).drop("bloom", "forms")
 
 
-def possible_hits(keys: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
-    """Keep the rows whose ``rule_host, rule_path`` has all its bits set in its block."""
-    tests = (F.col(f"word_{word}").bitwiseAND(_bit(word)) != 0 for word in range(_BLOCK_WORDS))
-    probed = _hashed(keys, blocks).join(F.broadcast(bloom), "block")
-    return probed.where(reduce(and_, tests)).select(*keys.columns)
+def _bit(bits: str, word: int) -> str:
+    return f"shiftleft(1L, int(shiftright({bits}, {6 * word}) & 63))"
 
 
-def _hashed(keys: DataFrame, blocks: int) -> DataFrame:
-    bits = F.xxhash64("rule_host", "rule_path")
-    return keys.withColumns({"bits": bits, "block": F.pmod(F.xxhash64(bits), F.lit(blocks))})
+def _winners(suspects: DataFrame, listed: DataFrame, list_is_small: bool) -> DataFrame:
+    """For each distinct set of possible ``hits`` that holds a true one, the rule that wins."""
+    rule = F.concat(*_FORM).alias("rule")
+    precedence = F.struct(F.length(rule), F.length("rule_host"), rule, "verdict")
+    return materialize(
+        suspects.select("hits")
+        .distinct()
+        .select("hits", F.inline("hits"))
+        .join(listed.hint("broadcast" if list_is_small else "shuffle_hash"), _FORM)
+        .groupBy("hits")
+        .agg(F.max(precedence).alias("winner"))
+        .select("hits", "winner.rule", "winner.verdict")
+    )
 
 
-def _bit(word: int) -> Column:
-    return F.expr(f"shiftleft(1L, int(shiftright(bits, {6 * word}) & 63))")
+def _fits(rows: DataFrame, max_bytes: int) -> bool:
+    """Measure the rows themselves, since URLs compress too well to go by the size of files."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
 def _canonical_rules(rules: DataFrame) -> DataFrame:
@@ -114,17 +139,12 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _canonical_forms(urls: DataFrame, host_labels: list[int], path_lengths: list[int]) -> DataFrame:
-    """Cut each host and path to the sizes that occur in the rules, and to no others."""
-    labels, lengths = (F.lit(sizes).cast("array<int>") for sizes in (host_labels, path_lengths))
-    return (
-        urls.withColumn("labels", F.explode(labels))
-        .where("labels <= size(split(host, '[.]'))")
-        .withColumn("rule_host", F.expr("substring_index(host, '.', -labels)"))
-        .withColumn("length", F.explode(lengths))
-        .where("length <= length(path)")
-        .selectExpr("host", "path", "rule_host", "left(path, length) AS rule_path")
-    )
+def _canonical_forms(host_labels: list[int], path_lengths: list[int]) -> Column:
+    """Cut the ``host`` and ``path`` to the sizes that occur in the rules, and to no others."""
+    labels, lengths = (f"array({', '.join(map(str, sorted(n)))})" for n in (host_labels, path_lengths))
+    form = "struct(substring_index(host, '.', -kept) AS rule_host, left(path, cut) AS rule_path)"
+    of_host = f"transform({lengths}::array<int>, cut -> {form})"
+    return F.expr(f"flatten(transform({labels}::array<int>, kept -> {of_host}))")
 
 
 def _lower_ascii(text: Column) -> Column:

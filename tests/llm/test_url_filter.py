@@ -6,9 +6,9 @@ import re
 import pytest
 
 from fieldlake.llm.jobs import URL_RULES, read_corpus_table, url_verdicts
-from fieldlake.llm.url_filter import bloom_blocks, judge_urls, possible_hits
+from fieldlake.llm.url_filter import bloom_filter, judge_urls, possible_hits
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import plan_text, with_clashes
 
 ODD_URLS = [
     *(None, "", "example.net/de/", "://", "x://net", "x://net/", "x://.net/", "x://a..net/"),
@@ -65,11 +65,21 @@ def test_many_rules_give_exact_verdicts_even_if_the_filter_is_full(spark, option
 def test_the_filter_passes_every_member_and_few_others(spark):
     keys = spark.range(40_000).selectExpr("id", "string(id) AS rule_host", "'/' AS rule_path")
     blocks = 10_000 * 16 // 512
-    hits = possible_hits(keys, bloom_blocks(keys.where("id < 10000"), blocks), blocks)
+    forms = keys.selectExpr("id", "array(struct(rule_host, rule_path)) AS forms")
+    hits = possible_hits(forms, bloom_filter(keys.where("id < 10000"), blocks)).where("size(hits) > 0")
     assert hits.where("id < 10000").count() == 10_000
     assert hits.where("id >= 10000").count() < 0.003 * 30_000
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_the_pages_that_the_filter_rules_out_are_never_shuffled(spark, sample_dir, max_broadcast_bytes):
+    pages, (_, rules) = read_corpus_table(spark, sample_dir, "pages"), frames(spark, [], URL_RULES)
+    plan = plan_text(judge_urls(pages, rules, max_broadcast_bytes=max_broadcast_bytes))
+    suspects, misses = plan.split("\n   +- ")
+    assert "html" in misses and "Exchange" not in misses and "Python" not in plan
+    assert ("Exchange hashpartitioning" in suspects) == (not max_broadcast_bytes)
+
+
 def test_incomplete_rules_and_empty_tables(spark):
     listed = [(None, "/", "allow"), ("", "", "allow"), ("a", "/", None), ("B", None, "allow")]
     judged = judge_urls(*frames(spark, ["x://a/", "x://b", None], listed), default="block")
