@@ -8,23 +8,32 @@ Vectors of different lengths are never compared, and repeated rows count once.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import bounds_of, place_in_run, ranges, records
-from fieldlake.llm.frames import SHARD_FILE_OPTIONS, shuffle_partitions
+from fieldlake.llm.frames import MAX_BROADCAST_BYTES, SHARD_FILE_OPTIONS, shuffle_partitions
 from fieldlake.llm.hnsw import NO_NODE, Hnsw
+from fieldlake.llm.query_blocks import answer_in_blocks, broadcasting
 from fieldlake.llm.workers import prepare_workers
+from fieldlake.sources.scratch import materialize
 
 _INDEX_SCHEMA = (
     "dimension int, shard int, degree int, layer_sizes array<bigint>, neighbours binary, "
     "vectors binary, member_counts binary, members binary"
 )
-_RERANKED_VALUES = 1 << 22
+_FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
+_RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
+_QUERIES_AT_ONCE = 1_024
+_RERANKED_VALUES = 1 << 18
 
 # From a shard's row, its unit vectors and unit queries to each query's candidate nodes.
 _Candidates = Callable[[dict, np.ndarray, np.ndarray], np.ndarray]
@@ -62,7 +71,8 @@ def build_index(
         )
 
     prepare_workers(vectors.sparkSession)
-    shards = _in_groups(vectors, shard_size, "shard")
+    count = max(1, math.ceil(vectors.count() / shard_size))
+    shards = _usable(vectors).withColumn("shard", F.expr(f"int(pmod(xxhash64(vec_id), {count}))"))
     spread = shards.repartitionById(shuffle_partitions(shards), F.col("shard"))
     return spread.groupBy("dimension", "shard").applyInArrow(build_shard, _INDEX_SCHEMA)
 
@@ -77,13 +87,19 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_INDEX_SCHEMA).parquet(path)
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
+def search_index(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    beam: int = 128,
+    block_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """Return ``query_id, rank, vec_id, score``: each query's ``k`` nearest found in all shards.
 
     A row with the query's own id is no candidate. ``score`` is the cosine of the original vectors
     in double precision, and ties go to the smaller ``vec_id``. Each shard is searched with ``beam``
     candidates, and so exactly if it has no more nodes than that. No queries or an empty index give
-    no rows.
+    no rows. The index is never shuffled: it is read once for each ``block_bytes`` of queries.
     """
 
     def walk_graph(shard: dict, points: np.ndarray, asked: np.ndarray) -> np.ndarray:
@@ -91,7 +107,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128)
         graph = Hnsw(points, shard["layer_sizes"], shard["degree"], neighbours)
         return graph.search(asked, max(beam, k + 1))
 
-    return _search(index, queries, k, walk_graph)
+    return _search(index, queries, k, walk_graph, block_bytes)
 
 
 def search_exactly(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -102,7 +118,7 @@ def search_exactly(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         kept = min(2 * k + 2, len(points))
         return np.argpartition(asked @ points.T, -kept, axis=1)[:, -kept:]
 
-    return _search(index, queries, k, scan)
+    return _search(index, queries, k, scan, MAX_BROADCAST_BYTES)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -113,50 +129,48 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _search(
-    index: DataFrame, queries: DataFrame, k: int, candidates: _Candidates, block_size: int = 1024
+    index: DataFrame, queries: DataFrame, k: int, candidates: _Candidates, block_bytes: int
 ) -> DataFrame:
-    """Bring each block of queries to each shard, and merge the shards' best."""
+    """Search the shards where they are stored, for one broadcast block of queries at a time."""
 
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_shards(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
         for shard in records(batches):
             points = _unit(np.frombuffer(shard["vectors"]).reshape(-1, shard["dimension"]))
-            query_ids = np.array([query["vec_id"] for query in shard["queries"]])
-            asked = _unit(np.array([query["embedding"] for query in shard["queries"]]))
-            if asked.shape[1] == shard["dimension"]:
+            for query_ids, asked in block.value.get(shard["dimension"], ()):
                 nodes = candidates(shard, points, asked)
                 yield _best_members(shard, query_ids, nodes, _cosines(asked, points, nodes), k)
 
-    prepare_workers(index.sparkSession)
-    shard_ranges = index.groupBy("dimension").agg(F.max("shard").alias("last_shard"))
-    blocks = (
-        _in_groups(queries, block_size, "block")
-        .groupBy("dimension", "block")
-        .agg(F.collect_set(F.struct("vec_id", "embedding")).alias("queries"))
-        .join(shard_ranges, "dimension")
-        .selectExpr("queries", "explode(sequence(0, last_shard)) AS shard")
-    )
-    # Dealing shards out in turn, unlike hashing them, gives every task the same number.
-    tasks = shuffle_partitions(index)
-    blocks, index = (side.repartitionById(tasks, F.col("shard")) for side in (blocks, index))
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        blocks.join(index.hint("merge"), "shard")
-        .mapInArrow(search_shards, "query_id bigint, vec_id bigint, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    def nearest(block: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        with broadcasting(index.sparkSession, _by_dimension(block.toArrow())) as shared:
+            found = index.mapInArrow(partial(search_shards, block=shared), _FOUND_SCHEMA)
+            ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+            return materialize(ranked.where(F.col("rank") <= k))
 
+    distinct = _usable(queries).distinct()
+    return answer_in_blocks(distinct, "8 * (dimension + 1)", nearest, _RESULT_SCHEMA, block_bytes)
 
-def _in_groups(vectors: DataFrame, group_size: int, group: str) -> DataFrame:
-    """Keep the usable rows, and deal them at random to groups of about ``group_size``."""
-    usable = (
+
+def _by_dimension(queries: pa.Table) -> dict[int, list[tuple[np.ndarray, np.ndarray]]]:
+    """The ids and unit vectors of the queries of each length, in portions."""
+    portions = defaultdict(list)
+    for dimension in queries["dimension"].unique():
+        alike = queries.filter(pc.equal(queries["dimension"], dimension))
+        for first in range(0, len(alike), _QUERIES_AT_ONCE):
+            some = alike.slice(first, _QUERIES_AT_ONCE)
+            vectors = _unit(_matrix(some["embedding"]))
+            portions[dimension.as_py()].append((some["vec_id"].to_numpy(), vectors))
+    return portions
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, with their ``dimension``."""
+    return (
         vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) embedding")
         .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
         .where("forall(embedding, x -> abs(x) < double('inf'))")
+        .withColumn("dimension", F.size("embedding"))
     )
-    groups = max(1, math.ceil(vectors.count() / group_size))
-    number = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
-    return usable.withColumns({"dimension": F.size("embedding"), group: number})
 
 
 def _best_members(

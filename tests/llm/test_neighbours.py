@@ -75,7 +75,7 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*usable, usable[0], (None, [1.0, 2.0]), *enumerate(broken, 100)]
     table = with_clashes(vectors(spark, rows), "shard", "dimension", "score")
-    found = search_index(materialize(build_index(table, shard_size=6)), table, 3)
+    found = search_index(materialize(build_index(table, shard_size=6)), table, 3, block_bytes=160)
     assert_same_rows(rows_of(found), plain_neighbours(usable, dict(usable), 3))
 
 
