@@ -4,6 +4,9 @@ The method is Gustedt's (2008). A communication matrix says how many rows each i
 to each shard; under a uniform permutation it is multivariate hypergeometric. Each partition
 permutes its rows and deals them out by its counts, the rows are exchanged once, and each shard
 permutes what it received. No step sorts the whole table, and no Python runs on the executors.
+
+Where the matrix would be too large, its columns are groups of shards. A group deals the rows that
+it has permuted to its shards in turn, which is as uniform and as exact.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from fieldlake.llm.frames import carried, shuffle_partitions
 from fieldlake.sources.scratch import scratch_dir
 
-# The matrix is drawn in one place and broadcast. Partitions are merged to keep it this small.
+# The matrix is drawn in one place and broadcast. Shards are grouped to keep it this small.
 MAX_MATRIX_CELLS = 1 << 20
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
@@ -36,26 +39,29 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     repeated rows are dealt like any other. Columns named like the outputs are replaced. With fewer
     rows than shards, the last shards stay empty.
     """
-    if not 0 < shards <= MAX_MATRIX_CELLS:
-        raise ValueError(f"shards must be from 1 to {MAX_MATRIX_CELLS}.")
+    if shards < 1:
+        raise ValueError("There must be at least one shard.")
     origin = F.monotonically_increasing_id().alias("origin")
-    sources = rows.select(carried(rows, "shard", "slot")).coalesce(MAX_MATRIX_CELLS // shards)
-    sources = _checkpoint(sources.select("row", origin))
+    sources = _checkpoint(rows.select(carried(rows, "shard", "slot"), origin))
     sources = sources.withColumn("source", F.shiftright("origin", _ROW_BITS))
 
     sizes = dict(sorted(sources.groupBy("source").count().collect()))
-    matrix = communication_matrix(list(sizes.values()), shards, np.random.default_rng(seed))
+    groups = min(shards, math.ceil(MAX_MATRIX_CELLS / max(len(sizes), 1)))
+    matrix = communication_matrix(list(sizes.values()), shards, np.random.default_rng(seed), groups)
     cuts = [{"source": s, "cuts": list(accumulate(row))} for s, row in zip(sizes, matrix)]
     parsed = F.from_json(F.lit(json.dumps(cuts)), "array<struct<source:long, cuts:array<long>>>")
     dealt = (
         sources.sortWithinPartitions(F.xxhash64(F.lit(seed), F.lit("source"), "origin"))
         .withColumn("rank", F.monotonically_increasing_id() % (1 << _ROW_BITS))
         .join(F.broadcast(rows.sparkSession.range(1).select(F.inline(parsed))), "source")
-        .withColumn("shard", F.expr("size(filter(cuts, cut -> cut <= rank))"))
+        .withColumn("target", F.expr("size(filter(cuts, cut -> cut <= rank))"))
         .withColumn("draw", F.xxhash64(F.lit(seed), F.lit("shard"), "origin"))
-        .select("row", "shard", "draw")
+        .select("row", "target", "draw")
+    )
+    members = f"({shards + groups - 1} - target) div {groups}"
+    return _number_by_draw(dealt, math.ceil(8 * shuffle_partitions(rows) / groups)).selectExpr(
+        "row.*", f"int(target + turn % ({members}) * {groups}) AS shard", f"turn div ({members}) AS slot"
     )
-    return _number_by_draw(dealt, math.ceil(8 * shuffle_partitions(rows) / shards))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -64,11 +70,15 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def communication_matrix(
-    source_sizes: Sequence[int], shards: int, random: np.random.Generator
+    source_sizes: Sequence[int], shards: int, random: np.random.Generator, groups: int | None = None
 ) -> list[list[int]]:
-    """Draw how many rows each source sends to each shard, as a uniform permutation would."""
-    total = sum(source_sizes)
-    room = [total // shards + (shard < total % shards) for shard in range(shards)]
+    """Draw how many rows each source sends to each shard, as a uniform permutation would.
+
+    With ``groups``, shards whose numbers are that far apart share a column.
+    """
+    total, groups = sum(source_sizes), groups or shards
+    sizes = [total // shards + (shard < total % shards) for shard in range(shards)]
+    room = [sum(sizes[group::groups]) for group in range(groups)]
     matrix = []
     for unsent in source_sizes:
         counts, elsewhere = [], sum(room)
@@ -97,19 +107,19 @@ def hypergeometric(good: int, bad: int, draws: int, random: np.random.Generator)
 
 
 def _number_by_draw(dealt: DataFrame, lanes: int) -> DataFrame:
-    """Permute each shard. It is cut into random lanes, so that no task has to hold all of it."""
+    """Permute each target. It is cut into random lanes, so that no task has to hold all of it."""
     dealt = dealt.withColumn("lane", F.pmod("draw", F.lit(lanes)))
-    earlier_lanes = Window.partitionBy("shard").orderBy("lane")
+    earlier_lanes = Window.partitionBy("target").orderBy("lane")
     first_slots = (
-        dealt.groupBy("shard", "lane")
+        dealt.groupBy("target", "lane")
         .count()
         .withColumn("first_slot", F.sum("count").over(earlier_lanes) - F.col("count"))
     )
-    place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("draw")) - 1
+    place = F.row_number().over(Window.partitionBy("target", "lane").orderBy("draw")) - 1
     return (
         dealt.withColumn("place", place)
-        .join(first_slots, ["shard", "lane"])
-        .selectExpr("row.*", "shard", "first_slot + place AS slot")
+        .join(first_slots, ["target", "lane"])
+        .selectExpr("row", "target", "first_slot + place AS turn")
     )
 
 

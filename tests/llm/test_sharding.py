@@ -54,7 +54,9 @@ def test_draws_from_huge_populations_have_the_right_mean_and_variance():
     assert np.ptp(matrix.sum(0)) == 1 and matrix.min() >= 0
 
 
-def test_neither_shard_nor_slot_depends_on_where_a_row_came_from(spark):
+@pytest.mark.parametrize("matrix_cells", [1 << 20, 18])
+def test_neither_shard_nor_slot_depends_on_where_a_row_came_from(spark, monkeypatch, matrix_cells):
+    monkeypatch.setattr("fieldlake.llm.sharding.MAX_MATRIX_CELLS", matrix_cells)
     lopsided = spark.range(0, 14_000, 1, 1).union(spark.range(14_000, 20_003, 1, 5))
     sharded = shuffle_into_shards(lopsided, 8, seed=5)
     found = rows_of(sharded)
@@ -69,6 +71,20 @@ def test_neither_shard_nor_slot_depends_on_where_a_row_came_from(spark):
     assert rows_of(shuffle_into_shards(lopsided, 8, seed=6)) != found
 
 
+def test_many_shards_keep_the_partitions_of_the_input(spark, monkeypatch):
+    shapes = []
+
+    def noted(*arguments):
+        shapes.append(np.shape(matrix := communication_matrix(*arguments)))
+        return matrix
+
+    monkeypatch.setattr("fieldlake.llm.sharding.MAX_MATRIX_CELLS", 30_000)
+    monkeypatch.setattr("fieldlake.llm.sharding.communication_matrix", noted)
+    sharded = shuffle_into_shards(spark.range(0, 25_003, 1, 40), 10_000)
+    assert shapes == [(40, 750)]
+    assert rows_of(sharded, "shard", "slot") == exact_places(25_003, 10_000)
+
+
 def test_odd_rows_keep_their_columns_and_can_be_written(spark, tmp_path):
     rows = with_clashes(documents(spark, odd_rows()))
     write_shards(shuffle_into_shards(rows.selectExpr("*", "'old' AS slot"), 3), f"{tmp_path}/out")
