@@ -20,8 +20,12 @@ from fieldlake.llm.simhash import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those in which no language of the labelled ones prevails."""
-    return keep_identified(docs, train_language_model(docs))
+    """Drop gibberish, and the texts in which no language of the labelled ones prevails.
+
+    A missing label is filled in. Without any label, or a ``lang`` column, only texts without a
+    letter are dropped.
+    """
+    return keep_identified(docs, train_language_model(docs), fill_labels=True)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ A word's script narrows the candidates to the languages that are written in it.
 Bayes model over the word's character n-grams gives each a score. Viterbi decoding then finds the
 labelling of all the text's words with the best total, where every change of language costs a
 penalty, so that one ambiguous word does not open a span.
+
+One more label competes with the languages: a background that suits words whose n-grams are rare in
+all of them. It takes the spans of gibberish, and those of languages that the model has not learned.
 """
 
 from __future__ import annotations
@@ -32,14 +35,15 @@ from fieldlake.llm.words import text_blocks
 from fieldlake.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
-# The model takes 1 MB for each language, so this bounds what is collected and broadcast.
-MAX_LANGUAGES = 256
 
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 4
 _SMOOTHING = 0.1
 _RULED_OUT = -1e4
+_BACKGROUND_PRIOR = 0.01
+# Text is strange once its n-grams are this share of the way from the learned ones to random ones.
+_TOLERATED_RARITY = 0.2
 _SCORED_BYTES = 16 << 20
 _PREDICTION_TYPE = (
     "struct<lang_pred: string, score: double, "
@@ -48,7 +52,11 @@ _PREDICTION_TYPE = (
 
 
 class LanguageModel(NamedTuple):
-    """Per language: its log prior, log likelihoods of hashed n-grams, and the scripts it uses."""
+    """Per language: its log prior, log likelihoods of hashed n-grams, and the scripts it uses.
+
+    ``prior`` and ``gram_scores`` end with the background, whose scores are relative to the best
+    language's.
+    """
 
     languages: list[str]
     prior: np.ndarray
@@ -56,7 +64,7 @@ class LanguageModel(NamedTuple):
     uses_script: np.ndarray
 
     def word_scores(self, words: ScriptWords) -> np.ndarray:
-        """Score each word in each language. A word in a script that none uses favours none."""
+        """Score each word under each label. One in a script that no language uses is background."""
         coded = words.words.dictionary_encode()
         word_at = coded.indices.to_numpy()
         script = np.empty(len(coded.dictionary), np.intp)
@@ -64,16 +72,24 @@ class LanguageModel(NamedTuple):
         bounds, features = _gram_features(coded.dictionary)
         scores = sum(np.add.reduceat(self.gram_scores.take(f, 0), bounds[:-1]) for f in features)
         # The n-grams overlap, so their sum would count the evidence of each letter several times.
-        scores = np.where(self.uses_script[script], scores / _LONGEST_GRAM, _RULED_OUT)
-        return (scores - scores.max(1, keepdims=True)).take(word_at, 0)
+        scores /= _LONGEST_GRAM
+        candidates = self.uses_script[script]
+        best = np.where(candidates, scores[:, :-1], -np.inf).max(1, keepdims=True)
+        scores[:, :-1] = np.where(candidates, scores[:, :-1] - best, _RULED_OUT)
+        return scores.take(word_at, 0)
 
 
-def train_language_model(labelled: DataFrame, min_script_share: float = 0.02) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, min_script_share: float = 0.02, max_languages: int = 256
+) -> LanguageModel:
     """Count the n-grams and scripts of every whole ``text`` under its ``lang``.
 
     A language uses a script if at least ``min_script_share`` of its words are in it. Rows with a
     null label or without a letter teach nothing, repeated rows count again, and other columns are
-    ignored. No rows give a model without languages.
+    ignored. No rows, or no ``lang`` column, give a model without languages.
+
+    The model takes 1 MB per language in every worker, and about 10 MB per language to build. More
+    than ``max_languages`` labels raise an error, since that usually means a wrong column.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +102,11 @@ def train_language_model(labelled: DataFrame, min_script_share: float = 0.02) ->
             names = pa.repeat(lang, len(seen))
             yield pa.record_batch({"lang": names, "feature": seen, "uses": total[seen]})
 
+    if "lang" not in labelled.columns:
+        labelled = labelled.withColumn("lang", F.lit(None))
     labelled = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text())
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} labels.")
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"There are more than {max_languages} labels. Raise max_languages.")
     prepare_workers(labelled.sparkSession)
     counted = labelled.mapInArrow(count, "lang string, feature bigint, uses double")
     table = counted.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")).toArrow()
@@ -102,9 +120,10 @@ def train_language_model(labelled: DataFrame, min_script_share: float = 0.02) ->
     pooled = grams.sum(1, keepdims=True) + 1
     own_share = grams / grams.sum(0, np.float64)
     gram_scores = np.log((1 - _SMOOTHING) * own_share / (pooled / pooled.sum()) + _SMOOTHING)
+    gram_scores = np.column_stack([gram_scores, _strangeness(own_share, 1 / pooled.sum())])
     return LanguageModel(
         languages,
-        np.log(scripts.sum(0) / scripts.sum()),
+        np.log(np.append(scripts.sum(0) / scripts.sum(), _BACKGROUND_PRIOR)),
         np.pad(gram_scores.astype(np.float32), [(0, 1), (0, 0)]),
         scripts >= np.maximum(min_script_share * scripts.sum(0), 1),
     )
@@ -117,9 +136,12 @@ def identify_languages(
 
     ``spans`` lists ``start, end, lang`` in characters. ``lang_pred`` is the language whose spans
     hold the most letters, the alphabetically first on ties, and ``score`` is their share of all
-    letters. Letters in a script that no language uses earn no share. A text that is null or has no
-    letter is ``und`` with score 0 and no spans, as is any text if the model has no language. Other
-    columns pass through, except those named like the outputs.
+    letters. Spans that fit no language are ``und`` and earn no share. A text made only of those gets
+    the least unlikely language, with score 0.
+
+    A text that is null or has no letter is ``und`` with score 0 and no spans, as is any text if the
+    model has no language. A text of any length is decoded whole, in one task, and an empty table
+    gives an empty one. Other columns pass through, except those named like the outputs.
     """
     shipped = documents.sparkSession.sparkContext.broadcast(model)
     prediction = map_text(
@@ -132,17 +154,21 @@ def identify_languages(
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.4
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.4, fill_labels: bool = False
 ) -> DataFrame:
-    """Keep, unchanged, the rows in which one known language holds ``min_score`` of the letters.
+    """Keep the rows in which one known language holds ``min_score`` of the letters.
 
-    A model without languages has nothing to judge by, and rejects only the texts without a letter.
+    They stay unchanged, except that with ``fill_labels`` a null ``lang`` becomes the one found. A
+    model without languages has nothing to judge by, and rejects only the texts without a letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(documents.select(carried(documents), "text"), model)
     accepted = (F.size("spans") > 0) & (F.col("score") >= min_score)
-    return identified.where(accepted).select("row.*")
+    row = F.col("row")
+    if fill_labels and ("lang", "string") in documents.dtypes:
+        row = row.withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return identified.where(accepted).select(row.alias("row")).select("row.*")
 
 
 def viterbi(
@@ -182,19 +208,18 @@ def _predict(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa
         texts = pa.nulls(len(texts), pa.string())
     words = ScriptWords.of(texts, with_numbers=False)
     text_of = np.repeat(np.arange(len(texts)), np.diff(words.text_bounds))
-    labels = np.zeros(0, np.intp)
+    names = pa.array([*model.languages, UNDETERMINED])
+    labels, fallback = np.zeros(0, np.intp), np.full(len(texts), len(model.languages))
     if len(text_of):
-        labels = viterbi(model.word_scores(words), words.text_bounds, model.prior, switch_penalty)
+        scores, worded = model.word_scores(words), np.flatnonzero(np.diff(words.text_bounds))
+        labels = viterbi(scores, words.text_bounds, model.prior, switch_penalty)
+        overall = np.add.reduceat(scores, words.text_bounds[worded]) + model.prior
+        fallback[worded] = overall[:, :-1].argmax(1)
 
-    names = pa.array([*model.languages, UNDETERMINED])
-    letters = words.end - words.start
-    credited = letters * model.uses_script.any(1)[words.script]
-    held = np.bincount(text_of * len(names) + labels, credited, len(texts) * len(names))
+    held = np.bincount(text_of * len(names) + labels, words.end - words.start, len(texts) * len(names))
     held = held.reshape(len(texts), len(names))
-    total = np.bincount(text_of, letters, len(texts))
-    # A text with no letter of a known script keeps its only span's label, and one without is `und`.
-    fallback = np.full(len(texts), len(names) - 1)
-    fallback[text_of] = labels
+    total = held.sum(1)
+    held[:, -1] = 0
 
     firsts = np.flatnonzero(run_starts(text_of, labels))
     lasts = np.append(firsts, len(labels))[1:] - 1
@@ -210,6 +235,13 @@ def _predict(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa
     )
 
 
+def _strangeness(shares: np.ndarray, least_share: float) -> np.ndarray:
+    """How much rarer each n-gram is, in the language most used to it, than text tolerably is."""
+    familiarity = np.log(shares.max(1, initial=0) + least_share)
+    learned = (familiarity @ shares).min(initial=0)
+    return learned + _TOLERATED_RARITY * (familiarity.mean() - learned) - familiarity
+
+
 def _count_features(texts: pa.Array) -> np.ndarray:
     """Count the hashed n-grams of the texts, followed by their words per script."""
     words = ScriptWords.of(texts, with_numbers=False)

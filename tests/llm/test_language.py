@@ -1,12 +1,14 @@
 """Language spans, held-out accuracy and the Viterbi search."""
 
+import random
+import string
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fieldlake.llm.arrays import bounds_of
+from fieldlake.llm.arrays import bounds_of, window_hashes
 from fieldlake.llm.jobs import language_predictions, learn_languages, read_corpus_table
 from fieldlake.llm.language import (
     identify_languages,
@@ -33,9 +35,9 @@ def predict(spark, model, *texts, **options):
 
 @pytest.mark.parametrize("seed", range(10))
 def test_viterbi_finds_the_best_of_all_labellings(seed):
-    random = np.random.default_rng(seed)
-    bounds = bounds_of(random.permutation([0, 1, 2, 5, 5, 7]))
-    scores, prior = random.normal(size=(bounds[-1], 3)), random.normal(size=3)
+    draw = np.random.default_rng(seed)
+    bounds = bounds_of(draw.permutation([0, 1, 2, 5, 5, 7]))
+    scores, prior = draw.normal(size=(bounds[-1], 3)), draw.normal(size=3)
     labels = viterbi(scores, bounds, prior, 0.8)
 
     def worth(path, low):
@@ -92,6 +94,34 @@ def test_the_filter_keeps_known_languages_unchanged(spark, model):
     assert rows_of(keep_identified(rows, model)) == rows_of(rows.where("doc_id IN (0, 4)"))
 
 
+def test_gibberish_and_an_untrained_language_are_dropped_from_a_real_corpus(spark, sample_dir):
+    draw = random.Random(0)
+
+    def noise(words):
+        spelled = (draw.choices(string.ascii_lowercase, k=draw.randint(2, 9)) for _ in range(words))
+        return " ".join(map("".join, spelled))
+
+    finnish = "Kävelimme eilen järven rannalla ja näimme kaksi valkoista joutsenta."
+    strange = ["qqqq zzzz xxxx", finnish, *(noise(draw.randint(5, 60)) for _ in range(200))]
+    corpus = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text", "lang")
+    mixed = corpus.union(documents(spark, [(-n, text, "en") for n, text in enumerate(strange, 1)]))
+    kept = [n for (n,) in rows_of(keep_identified(mixed, train_language_model(mixed)), "doc_id")]
+    assert min(kept) >= 0 and len(kept) >= 0.99 * corpus.count()
+
+
+def test_word_scores_are_sums_over_the_words_grams(model):
+    words = ["a", "thing", "schungß", "ción"]
+    found = model.word_scores(ScriptWords.of(pa.array([" ".join(words)]), with_numbers=False))
+    latin = [model.languages.index(lang) for lang in ("de", "en", "es")]
+    for word, scores in zip(words, found):
+        marked = np.array([0, *map(ord, word), 0])
+        grams = [marked[at : at + n] for n in range(1, 5) for at in range(len(marked) + 1 - max(n, 2))]
+        features = [int(window_hashes(gram, len(gram))[0]) >> 46 for gram in grams]
+        total = model.gram_scores[features].sum(0) / 4
+        expected = [*(total[latin] - total[latin].max()), total[-1]]
+        assert scores[[*latin, -1]] == pytest.approx(expected, abs=1e-4)
+
+
 def test_a_model_without_training_data_determines_nothing(spark):
     empty = train_language_model(documents(spark, []))
     assert [row.lang_pred for row in predict(spark, empty, "some words")] == ["und"]
