@@ -12,74 +12,53 @@ import pyarrow.compute as pc
 import regex
 
 from fieldlake.llm.arrays import bounds_of, piece_of
+from fieldlake.llm.names import PERSON_CUE, find_names
 
-FEMALE, MALE, GIVEN, SURNAME = "female_name", "male_name", "given_name", "surname"
-NAME_KINDS = (FEMALE, MALE, GIVEN, SURNAME)
-
-# Common given names in the Latin, Cyrillic and Greek scripts.
-GIVEN_NAMES = {
-    FEMALE: """Alice Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily Emma Hannah
-        Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria María Marie Mary
-        Monika Olivia Patricia Petra Sabine Sarah Sofia Sophie Susan Анна Екатерина Елена Ирина
-        Мария Наталья Ольга Светлана Татьяна Αικατερίνη Ελένη Μαρία Σοφία""".split(),
-    MALE: """Andreas Andrew Antonio Bob Carlos Charles Daniel David François Hans Jacques James
-        Javier John José Joseph Juan Klaus Luis Manuel Matthew Michael Michel Miguel Paul Peter
-        Pierre Richard Robert Stefan Thomas William Wolfgang Александр Алексей Андрей Владимир
-        Дмитрий Иван Михаил Николай Сергей Γεώργιος Δημήτριος Ιωάννης Νικόλαος""".split(),
-}
-# Forms of address that precede a name, by what they say about its bearer.
-_TITLES = {
-    FEMALE: "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta госпожа κυρία السيدة".split(),
-    MALE: "Mr Herr Herrn Monsieur Señor Sr господин κύριος السيد".split(),
-    GIVEN: "Dr Prof".split(),
-}
-# Chinese forms of address follow the name, which begins with one of these common surnames.
-_HAN_TITLES = {"女士": FEMALE, "小姐": FEMALE, "先生": MALE}
-HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗高"
-
-_KIND_OF_NAME = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
-_KIND_OF_TITLE = {title: kind for kind, titles in _TITLES.items() for title in titles}
+# Scripts in which an address may stand without a space beside it, so that it ends where they begin.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Hangul}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_MAILBOX, _LABEL = rf"[[\w.%+\-]--{_UNSPACED}]", rf"[[\w\-]--{_UNSPACED}]"
 
 # The named group is what gets replaced. Labels, key prefixes and country codes around it stay.
 _IDENTIFIERS = regex.compile(
+    rf"""
+    (?P<email> (?: (?<!{_MAILBOX}) {_MAILBOX}++ | (?<!{_UNSPACED}) {_UNSPACED}++ )
+      @ (?: (?:{_LABEL}++\.)+ [\p{{L}}--{_UNSPACED}]{{2,}} | (?:{_UNSPACED}++\.)+ \p{{L}}{{2,}} ) )
+    """
     r"""
-    (?<![\w.%+-]) (?P<email> [\w.%+-]{1,64} @ (?:[\w-]{1,63}\.){1,8} \p{L}{2,24} )
-    | (?i: password | passwd | secret | token | (?:api|access|secret)[_-]?key ) ["']?
-      (?: [ ]?=[ ]?["']? | :[ ]?["'] | :[ ]?(?=[^\s\d]{0,64}\d) ) (?P<secret> [^\s"',;&]{5,}[\w=] )
+    | (?i: password | passwd | secret | token | (?:api|access|secret)[_\-]?key ) ["']?
+      (?: = | [ ]?[=:][ ]?["'] | [ ]?[=:][ ]?(?=[^\s\d=:]*\d) )
+      (?! [A-Za-z_]\w*+ (?: \.[A-Za-z_]+\b(?![\d\-]) | [(\[] ) ) (?P<secret> [^\s"',;&]{5,}[\w=] )
+    | \bBearer[ ] (?=[A-Za-z._\-]*+[0-9] | \S{24}) (?P<secret> [0-9A-Za-z._~+/\-]{11,}[0-9A-Za-z_\-] )
     | (?<![0-9A-Za-z_]) (?:
         (?:AKIA|ASIA) (?P<secret> [0-9A-Z]{16} )
-        | (?:gh[pousr]_ | sk[-_] | xox[abp]- | AIza) (?P<secret> [0-9A-Za-z_-]{20,} )
+        | (?:gh[pousr]_ | sk[\-_] | xox[abp]- | AIza) (?P<secret> [0-9A-Za-z_\-]{20,} )
+        | eyJ (?P<secret> [0-9A-Za-z_\-]{8,}+ (?:\.[0-9A-Za-z_\-]{8,}+){2} )
         | (?P<iban> [A-Z]{2}[0-9]{2} (?:[ ]?[0-9A-Z]{4}){3,7} (?:[ ]?[0-9A-Z]{1,3})? )
         | (?<![0-9]\.) (?P<ipv4> (?:[0-9]{1,3}\.){3} [0-9]{1,3} ) (?!\.[0-9])
         | (?<!:) (?P<ipv6> [0-9A-Fa-f]{4} (?: ::? [0-9A-Fa-f]{1,4} ){2,7} )
-        | (?<!\d\.?) (?P<card> \d{13,19} | \d{4} (?:[ -]\d{4}){3} | \d{4}[ -]\d{6}[ -]\d{5} )
+        | (?<!\d\.?) (?P<card> \d{13,19} | \d{4} (?:[ \-]\d{4}){3} | \d{4}[ \-]\d{6}[ \-]\d{5} )
         | (?P<national_id> \d{3}-\d\d-\d{4} )
-        | (?:\+\d{1,3}[ .-]?)? (?P<phone> (?:\(\d{3}\)[ ]? | \d{3}[.-]) \d{3}[.-]\d{4} )
-        | \+ (?: \d{1,3}[ .-] | [17] | \d\d )
-          (?P<phone> \(?\d{1,4}\)? (?:[ .-]?\d{2}){2} (?:[ .-]?\d{1,4}){1,3} )
+        | (?:\+\d{1,3}[ .\-]?)? (?P<phone> (?:\(\d{3}\)[ ]? | \d{3}[.\-]) \d{3}[.\-]\d{4} )
+        | \+ (?: \d{1,3}[ .\-] | [17] | \d\d )
+          (?P<phone> \(?\d{1,4}\)? (?:[ .\-]?\d{2}){2} (?:[ .\-]?\d{1,4}){1,3} )
+        | (?<!\d[ .,]) (?P<phone> (?:\(\d{3}\) | \d{3}) [ ]\d{3}[ ]\d{4}
+            | 0\d{1,4}[ ]\d{3,4}[ ]?\d{3,4} | 0\d (?:[ .]\d\d){4} ) (?![ .,]\d)
     ) (?![\dA-Za-z])
     """,
-    regex.VERBOSE,
-)
-_NAME = r"(?:\p{Lu}\p{Ll}*['’-]?)?\p{Lu}\p{Ll}+\b"
-_TITLED_NAME = rf"(?:{_NAME}|[\p{{Arabic}}&&\p{{L}}]+)"
-_PEOPLE = regex.compile(
-    rf"""
-    \b (?P<title> \L<titles> ) \.?[ ] (?: (?P<given> {_TITLED_NAME} )[ ] )?
-      (?P<surname> {_TITLED_NAME} )
-    | \b (?P<given> \L<names> ) [ ] (?:\p{{Lu}}\.[ ])? (?!(?P=given)\b) (?P<surname> {_NAME} )
-    | (?P<surname> [{HAN_SURNAMES}] ) (?P<given> \p{{Han}}{{1,2}} )?? (?P<title> \L<han_titles> )
-    """,
     regex.VERBOSE | regex.V1,
-    titles=list(_KIND_OF_TITLE),
-    names=list(_KIND_OF_NAME),
-    han_titles=list(_HAN_TITLES),
 )
-# What a text must contain for the patterns above to match. Arrow tests this far faster.
-_IDENTIFIER_CUE = r"\p{Nd}|[@=:]|AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox"
-_PERSON_CUE = "|".join(
-    [rf"(?:{'|'.join([*_KIND_OF_TITLE, *_KIND_OF_NAME])})\.? [^a-z]", *_HAN_TITLES]
+_PRIVATE_KEY = regex.compile(
+    r"""-----BEGIN[ A-Z]*PRIVATE[ ]KEY[ A-Z]*----- (?:\s|\\n)* (?:[\w-]+:[ ].*\s+)*
+    (?P<secret> [0-9A-Za-z+/]+=* (?: (?:\s|\\n)+ [0-9A-Za-z+/=]+ (?=\s*$ | \\n | \s*-----) )* )""",
+    regex.VERBOSE | regex.MULTILINE,
 )
+# The leading digits and lengths of Visa, Mastercard, American Express, Diners Club, JCB, and of
+# Discover and UnionPay.
+_CARD_ISSUERS = regex.compile(
+    r"4\d{12}(\d{3}){0,2}|(5[1-5]|2[2-7])\d{14}|3[47]\d{13}|3[068]\d{12}|35\d{14}|6[0245]\d{14,17}"
+)
+# What a line must contain for the patterns above to match. Arrow tests this far faster.
+_IDENTIFIER_CUE = r"\p{Nd}|[@=:]|AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox|eyJ|Bearer"
 
 
 class Mention(NamedTuple):
@@ -102,9 +81,10 @@ def find_mentions(texts: pa.Array) -> list[list[Mention]]:
     for line, text in zip(cued, piece_of(first_lines, cued)):
         offset = int(starts[line] - starts[first_lines[text]])
         found[text] += _identifiers(lines[line].as_py(), offset)
-    for text in _cued(texts, _PERSON_CUE):
-        names = [name for name in _names(texts[text].as_py()) if not _overlaps(name, found[text])]
-        found[text] = sorted(found[text] + names)
+    for text in _cued(texts, "PRIVATE KEY"):
+        found[text] = _merged(list(_private_keys(texts[text].as_py())), found[text])
+    for text in _cued(texts, PERSON_CUE):
+        found[text] = _merged(found[text], _names(texts[text].as_py()))
     return found
 
 
@@ -113,6 +93,12 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97
 
 
+def luhn_remainder(digits: str) -> int:
+    """Return the Luhn sum modulo 10, which is 0 for a valid card number."""
+    weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
+    return sum(value // 10 + value % 10 for value in weighted) % 10
+
+
 def _cued(texts: pa.Array, cue: str) -> list[int]:
     return pc.indices_nonzero(pc.match_substring_regex(texts, cue)).to_pylist()
 
@@ -124,10 +110,25 @@ def _identifiers(line: str, offset: int) -> Iterator[Mention]:
             yield Mention(offset + found.start(kind), offset + found.end(kind), kind, value)
 
 
+def _private_keys(text: str) -> Iterator[Mention]:
+    """Each line of a key block is a secret of its own, so the block keeps its layout."""
+    for block in _PRIVATE_KEY.finditer(text):
+        body = block["secret"].replace("\\n", "  ")
+        for line in regex.finditer(r"[0-9A-Za-z][0-9A-Za-z+/]*", body):
+            start = block.start("secret") + line.start()
+            yield Mention(start, start + len(line[0]), "secret", line[0])
+
+
+def _names(text: str) -> list[Mention]:
+    return [Mention(start, end, kind, text[start:end].lower()) for start, end, kind in find_names(text)]
+
+
 def _canonical(kind: str, written: str) -> str | None:
     """Return the form that all ways of writing an entity share, or None for a look-alike."""
     if kind in ("phone", "card", "national_id"):
-        return "".join(str(int(symbol)) for symbol in written if symbol.isdecimal())
+        digits = "".join(str(int(symbol)) for symbol in written if symbol.isdecimal())
+        is_issued = _CARD_ISSUERS.fullmatch(digits) and not luhn_remainder(digits)
+        return digits if kind != "card" or is_issued else None
     if kind == "iban":
         compact = written.replace(" ", "")
         return compact if iban_remainder(compact) == 1 or compact[2:].isdigit() else None
@@ -142,28 +143,11 @@ def _canonical(kind: str, written: str) -> str | None:
     return written.lower() if kind == "email" else written
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """Find people by a title or a known given name, then every use of their names in the text."""
-    kinds: dict[str, str] = {}
-    spans = set()
-    for person in _PEOPLE.finditer(text):
-        title, given, surname = person["title"], person["given"], person["surname"]
-        gender = _KIND_OF_NAME.get(given) or _KIND_OF_TITLE.get(title) or _HAN_TITLES[title]
-        for group, name, kind in (("given", given, gender), ("surname", surname, SURNAME)):
-            if name:
-                kinds.setdefault(name.lower(), kind)
-                spans.add(person.span(group))
-    if kinds:
-        uses = regex.finditer(r"\b(?=[\p{Lu}\p{Arabic}])(?i:\L<names>)\b", text, names=list(kinds))
-        spans.update(use.span() for use in uses)
-    covered = 0
-    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
-        name = text[start:end].lower()
-        if start >= covered and name in kinds:
-            yield Mention(start, end, kinds[name], name)
-            covered = end
-
-
-def _overlaps(mention: Mention, ordered: list[Mention]) -> bool:
-    before = bisect_left(ordered, (mention.end,))
-    return before > 0 and ordered[before - 1].end > mention.start
+def _merged(ordered: list[Mention], others: list[Mention]) -> list[Mention]:
+    """Add the other mentions that overlap none of the ordered ones."""
+
+    def is_free(mention: Mention) -> bool:
+        before = bisect_left(ordered, (mention.end,))
+        return not before or ordered[before - 1].end <= mention.start
+
+    return sorted([*ordered, *filter(is_free, others)])

@@ -8,7 +8,7 @@ output is as large as the corpus, most jobs report checksums, by which two runs
 from __future__ import annotations
 
 import os
-import warnings
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ NEIGHBOURS = 5
 QUERY_ID_STEP = 50
 ANCHOR_ID_STEP = 100
 SURROGATE_KEY_SETTING = "spark.fieldlake.surrogateSecret"
+SURROGATE_KEY_VARIABLE = "FIELDLAKE_SURROGATE_SECRET"
 # Host, path and verdict.
 URL_RULES = (
     ("net", "/", BLOCK),
@@ -57,11 +58,14 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    """Return the session's secret for surrogates. Without one, warn and use the empty key."""
-    secret = spark.conf.get(SURROGATE_KEY_SETTING, "")
+    """Return the secret for surrogates, from the session's settings or else the environment.
+
+    Without one, a random key serves for this session. That is as safe, but another session will
+    then give the same people other surrogates.
+    """
+    secret = spark.conf.get(SURROGATE_KEY_SETTING, "") or os.environ.get(SURROGATE_KEY_VARIABLE)
     if not secret:
-        risk = "anyone can test guesses of the replaced values"
-        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so {risk}.", stacklevel=2)
+        spark.conf.set(SURROGATE_KEY_SETTING, secret := secrets.token_hex())
     return secret.encode()
 
 

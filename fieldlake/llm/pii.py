@@ -8,42 +8,59 @@ entities check that no two share a surrogate, and that no surrogate is a real va
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import warnings
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.entities import Mention, find_mentions
-from fieldlake.llm.frames import carried, map_text, valid_text
-from fieldlake.llm.surrogates import ATTEMPTS_PER_LENGTH, propose, render
+from fieldlake.llm.frames import carried, map_text, shuffle_partitions, valid_text
+from fieldlake.llm.names import GIVEN, NAME_KINDS
+from fieldlake.llm.surrogates import format_of, keyed_numbers, propose, render
 from fieldlake.llm.workers import prepare_workers
+from fieldlake.operators.sequences import position, scan_in_order
+from fieldlake.operators.skew import lookup_join
 from fieldlake.sources.scratch import materialize
 
+# The attempts that entities draw together. Whoever fails them all has a crowded format.
+DRAWS = (range(2), range(2, 40))
+
 _MENTIONS_TYPE = "array<struct<start: bigint, end: bigint, kind: string, value: string>>"
 _MENTION_FIELDS = list(zip(Mention._fields, [pa.int64(), pa.int64(), pa.string(), pa.string()]))
 _ENTITY = ["kind", "value"]
+_FAMILY = f"if(kind IN {NAME_KINDS}, 'name', kind) AS family"
+_MAX_WIDENINGS = 12
+_MEMBERS_PER_ROW = 64
 
 
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text``, and add ``n_replaced``, the number of mentions replaced in it.
 
-    Covers e-mail and IP addresses, phone, card, bank account and social security numbers, passwords
-    and access keys, and the names of people introduced by a title or a common given name.
+    Covers e-mail and IP addresses, phone, card, bank account and social security numbers,
+    passwords, tokens and private keys, and the names of people. ``key`` must be secret and must not
+    be empty, or anyone could recover a number by trying them all.
 
-    Texts without any, null ones included, stay exactly as they are and are not shuffled. Every row
-    passes through once with its other columns, except one named ``n_replaced``; ids play no part.
-    The entities found are kept in scratch storage until the application ends.
+    Texts without any, null ones included, stay exactly as they are and are not shuffled; they are
+    searched a second time instead of being stored. Every row passes through once with its other
+    columns, except one named ``n_replaced``; ids play no part. A text of any length is handled
+    whole, in one task, and an empty table gives an empty one. The entities found are kept in
+    scratch storage until the application ends.
     """
+    if not key:
+        raise ValueError("Surrogates need a secret key.")
     mentions = map_text(_mention_lists, _MENTIONS_TYPE).alias("mentions")
     scanned = documents.select(carried(documents, "n_replaced"), mentions)
     clean = scanned.where("size(mentions) = 0").select("row.*", F.lit(0).alias("n_replaced"))
     affected = materialize(
         scanned.where("size(mentions) > 0").withColumn("row_no", F.monotonically_increasing_id())
     )
-    uses = affected.select("row_no", F.inline("mentions"))
+    uses = affected.select("row_no", F.inline("mentions")).selectExpr("*", _FAMILY)
+    surrogates = assign_surrogates(_entities(uses), key).selectExpr(_FAMILY, "value", "surrogate")
     edits = (
-        uses.join(assign_surrogates(uses, key), _ENTITY)
+        lookup_join(uses, surrogates, ["family", "value"], ["row_no"])
         .groupBy("row_no")
         .agg(F.expr("sort_array(collect_list(struct(start, end, kind, surrogate))) AS edits"))
     )
@@ -61,39 +78,94 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Give each distinct ``kind, value`` a ``surrogate`` that is no other's, and nobody's value.
 
-    Entities propose surrogates in a keyed order. A contested one goes to the earliest attempt, then
-    to the smallest entity, and whoever is left without one goes on to further attempts.
+    Entities draw surrogates of their own format in a keyed order. A contested one goes to the
+    earliest attempt, then to the smallest entity. If all draws fail, the format is so full that
+    listing it costs no more than its entities did, and its free values are dealt out. Only when it
+    has none left is it widened, with a warning.
     """
     prepare_workers(entities.sparkSession)
     waiting = originals = materialize(entities.select(*_ENTITY).distinct())
     assigned = originals.withColumn("surrogate", F.col("value")).limit(0)
-    attempts = range(2)
+    widening, draws = 0, list(DRAWS)
     while not waiting.isEmpty():
         taken = originals.selectExpr("value AS surrogate").union(assigned.select("surrogate"))
+        if listing := not draws:
+            claims = _free_values(waiting, taken, key, widening)
+        else:
+            claims = _drawn_values(waiting, key, draws.pop(0), widening)
         won = materialize(
-            _proposals(waiting, key, attempts)
-            .groupBy("surrogate")
+            claims.groupBy("surrogate")
             .agg(F.min(F.struct("attempt", *_ENTITY)).alias("claim"))
             .join(taken, "surrogate", "left_anti")
             .groupBy("claim.kind", "claim.value")
             .agg(F.min_by("surrogate", "claim.attempt").alias("surrogate"))
         )
+        if listing and won.isEmpty():
+            _report_exhaustion(waiting, widening)
+            widening, draws = widening + 1, list(DRAWS)
         assigned = assigned.union(won)
         waiting = materialize(waiting.join(won, _ENTITY, "left_anti"))
-        attempts = range(attempts.stop, attempts.stop + ATTEMPTS_PER_LENGTH)
     return assigned
 
 
-def _proposals(entities: DataFrame, key: bytes, attempts: range) -> DataFrame:
-    def candidates(kinds: pa.Array, values: pa.Array) -> pa.Array:
-        pairs = zip(kinds.to_pylist(), values.to_pylist())
-        return pa.array([[propose(key, *pair, attempt) for attempt in attempts] for pair in pairs])
+def _entities(uses: DataFrame) -> DataFrame:
+    """One kind per value. A name gets the gender, or the role of surname, that it most often has."""
+    evidence = F.struct(F.col("kind") != GIVEN, "count", "kind")
+    counted = uses.groupBy("family", *_ENTITY).count()
+    return counted.groupBy("family", "value").agg(F.max_by("kind", evidence).alias("kind"))
+
+
+def _drawn_values(entities: DataFrame, key: bytes, attempts: range, widening: int) -> DataFrame:
+    def draw(kind: str, value: str) -> list[str]:
+        return [propose(key, kind, value, attempt, widening) for attempt in attempts]
 
-    proposed = F.arrow_udf(candidates, "array<string>").asNondeterministic()(*_ENTITY)
-    listed = entities.withColumn("proposed", proposed)
+    listed = entities.withColumn("proposed", _per_row(draw, "array<string>", *_ENTITY))
     return listed.select(*_ENTITY, F.posexplode("proposed").alias("attempt", "surrogate"))
 
 
+def _free_values(entities: DataFrame, taken: DataFrame, key: bytes, widening: int) -> DataFrame:
+    """Pair the entities of each format with its unused values, both in a keyed order."""
+    shape = partial(format_of, widening=widening)
+
+    def members(kind: str, value: str, first: int) -> list[str]:
+        listed = shape(kind, value)
+        return list(map(listed.member, range(first, min(first + _MEMBERS_PER_ROW, listed.size))))
+
+    def in_turn(rows: DataFrame, *identity: str) -> DataFrame:
+        lot = _per_row(lambda *parts: next(keyed_numbers(key, "\0".join(parts))), "long", *identity)
+        drawn = materialize(rows.withColumn("lot", lot))
+        return scan_in_order(drawn, ["format"], ["lot", *identity], attempt=position()).drop("lot")
+
+    name = _per_row(lambda *entity: shape(*entity).name, "string", *_ENTITY)
+    entities = in_turn(entities.withColumn("format", name), *_ENTITY)
+    unused = (
+        entities.dropDuplicates(["format"])
+        .withColumn("size", _per_row(lambda *entity: shape(*entity).size, "long", *_ENTITY))
+        .withColumn("first", F.expr(f"explode(sequence(0, size - 1, {_MEMBERS_PER_ROW}))"))
+        .repartition(shuffle_partitions(entities))
+        .withColumn("members", _per_row(members, "array<string>", *_ENTITY, "first"))
+        .select("format", F.explode("members").alias("surrogate"))
+        .join(taken, "surrogate", "left_anti")
+    )
+    return entities.join(in_turn(unused, "surrogate"), ["format", "attempt"])
+
+
+def _report_exhaustion(waiting: DataFrame, widening: int) -> None:
+    left = ", ".join(f"{count} {kind}" for kind, count in sorted(waiting.groupBy("kind").count().collect()))
+    if widening == _MAX_WIDENINGS:
+        raise ValueError(f"No unused value of their type is left for: {left}.")
+    warnings.warn(f"Every value of their format is in use, so it is widened for: {left}.", stacklevel=3)
+
+
+def _per_row(function: Callable, result_type: str, *columns: str) -> Column:
+    """Apply a function of plain values to Arrow batches of these columns."""
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(array.to_pylist() for array in arrays))))
+
+    return F.arrow_udf(apply, result_type).asNondeterministic()(*columns)
+
+
 def _mention_lists(texts: pa.Array) -> pa.Array:
     return pa.array(find_mentions(texts), pa.list_(pa.struct(_MENTION_FIELDS)))
 

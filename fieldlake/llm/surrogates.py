@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import hmac
 import ipaddress
+import math
 import string
 import unicodedata
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, lru_cache
 from itertools import count
+from typing import NamedTuple
 
-from fieldlake.llm.entities import (
-    FEMALE,
-    GIVEN_NAMES,
-    HAN_SURNAMES,
-    MALE,
-    NAME_KINDS,
-    SURNAME,
-    iban_remainder,
-)
+from fieldlake.llm.entities import iban_remainder, luhn_remainder
+from fieldlake.llm.names import FEMALE, GIVEN_NAMES, HAN_SURNAMES, MALE, NAME_KINDS, SURNAME
 
-# After this many collisions a surrogate grows by a symbol, so that a crowded format never runs out.
-ATTEMPTS_PER_LENGTH = 32
+# A name's first attempts are real names, and later ones are made up.
+_REAL_NAME_ATTEMPTS = 8
 
 # For each script: consonants, vowels, and the endings of female and of male given names.
 _NAME_SOUNDS = {
@@ -31,53 +27,81 @@ _NAME_SOUNDS = {
     "ARABIC": ("بتجدرسفكلمن", "اوي", "ة", "ان"),
 }
 # Characters usual in female and in male Chinese given names.
-_HAN_GIVEN = {FEMALE: "芳娜敏静丽艳娟霞秀玲婷雪慧莉", MALE: "伟强磊军勇杰涛明超刚平辉鹏斌"}
+_HAN_GIVEN = {
+    FEMALE: "芳娜敏静丽艳娟霞秀玲婷雪慧莉兰萍红梅琳颖倩洁璐瑶婉妍茜薇蕾媛",
+    MALE: "伟强磊军勇杰涛明超刚平辉鹏斌峰健波宇浩凯俊龙飞彬栋毅亮诚锋坤",
+}
 # Russian and Greek surname endings that show the bearer's gender.
 _SURNAME_ENDINGS = ("ова", "ева", "ина", "ская", "ов", "ев", "ин", "ский", "ος", "ης", "ας", "ου")
 
 
-class _KeyedChoice:
-    """Choices that follow from the key and a label, and tell nothing about either."""
+class Format(NamedTuple):
+    """All values of one shape: a choice for each of the ``slots``, put together by ``finish``."""
 
-    def __init__(self, key: bytes, label: str):
-        self._numbers = self._stream(hmac.digest(key, label.encode(), "sha256"))
+    slots: Sequence[Sequence]
+    finish: Callable[[list], str] = "".join
 
-    def __call__(self, options: Sequence):
-        return options[next(self._numbers) % len(options)]
+    @property
+    def size(self) -> int:
+        """The number of values."""
+        return math.prod(map(len, self.slots))
 
-    @staticmethod
-    def _stream(seed: bytes) -> Iterator[int]:
-        for counter in count():
-            block = hmac.digest(seed, counter.to_bytes(8), "sha512")
-            yield from (int.from_bytes(block[at : at + 4]) for at in range(0, len(block), 4))
+    @property
+    def name(self) -> str:
+        """A short text that only equal formats share."""
+        return hashlib.sha256(repr((self.slots, self.finish.__name__)).encode()).hexdigest()
 
+    def member(self, number: int) -> str:
+        """Return the value with that number, from 0."""
+        chosen = []
+        for options in self.slots:
+            number, place = divmod(number, len(options))
+            chosen.append(options[place])
+        return self.finish(chosen)
 
-def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """Return an entity's surrogate for one attempt, in the canonical form of ``value``."""
-    choose = _KeyedChoice(key, f"{kind}\0{attempt}\0{value}")
-    growth = attempt // ATTEMPTS_PER_LENGTH
-    extra = "".join(choose(string.digits) for _ in range(growth))
+
+def format_of(kind: str, value: str, widening: int = 0) -> Format:
+    """Return the values that can stand in for this one.
+
+    Each ``widening`` gives a larger format of the same type, mostly by one more symbol. An IP
+    address cannot grow, and may then be any address of its version instead.
+    """
+    extra = [string.digits] * widening
     if kind in NAME_KINDS:
-        return _name(choose, kind, value, attempt)
+        return _name_format(kind, value, widening)
     if kind == "email":
-        mailbox, _, top_level = value.rpartition(".")
-        return f"{_scramble(choose, mailbox).replace('@', f'{extra}@')}.{top_level}"
-    if kind == "ipv4" and growth < 4:
-        sizes = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
-        octets = (range(256) if growth else sizes[len(octet)] for octet in value.split("."))
-        return ".".join(str(choose(options)) for options in octets)
-    if kind in ("ipv4", "ipv6"):
-        groups = value.split(":") if kind == "ipv6" and not growth else ["ffff"] * 8
-        sized = (range(16 ** len(group) // 16, 16 ** len(group)) for group in groups)
-        made = (f"{choose(options):x}" if options.start else "" for options in sized)
-        return str(ipaddress.IPv6Address(":".join(made)))
+        mailbox, _, domain = value.rpartition("@")
+        host, _, top_level = domain.rpartition(".")
+        return Format([*_alike(mailbox), *extra, "@", *_alike(host), [f".{top_level}"]])
+    if kind == "ipv4":
+        sized = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+        octets = [range(256) if widening else sized[len(octet)] for octet in value.split(".")]
+        return Format(octets, _ipv4)
+    if kind == "ipv6":
+        groups = ["ffff"] * 8 if widening else value.split(":")
+        return Format([range(16 ** len(group) // 16, 16 ** len(group)) for group in groups], _ipv6)
     if kind == "card":
-        body = value[0] + _scramble(choose, value[1:-1]) + extra
-        return body + str((luhn_remainder(value) - luhn_remainder(f"{body}0")) % 10)
+        return Format([[value[:2]], *_alike(value[2:-1]), *extra], _card)
     if kind == "iban":
-        account = _scramble(choose, value[4:]) + extra
-        return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02d}{account}"
-    return _scramble(choose, value) + extra
+        return Format([[value[:2]], *_alike(value[4:]), *extra], _iban)
+    return Format([*_alike(value), *extra])
+
+
+def propose(key: bytes, kind: str, value: str, attempt: int, widening: int = 0) -> str:
+    """Return an entity's surrogate for one attempt, in the canonical form of ``value``."""
+    shape = format_of(kind, value, widening)
+    if kind in NAME_KINDS and attempt < _REAL_NAME_ATTEMPTS and not widening:
+        shape = _real_names(kind, value) or shape
+    numbers = keyed_numbers(key, f"{kind}\0{attempt}\0{value}")
+    return shape.finish([options[next(numbers) % len(options)] for options in shape.slots])
+
+
+def keyed_numbers(key: bytes, label: str) -> Iterator[int]:
+    """Yield 56-bit numbers that follow from the key and the label, and tell nothing about either."""
+    seed = hmac.digest(key, label.encode(), "sha256")
+    for counter in count():
+        block = hmac.digest(seed, counter.to_bytes(8), "sha512")
+        yield from (int.from_bytes(block[at : at + 7]) for at in range(0, len(block) - 7, 7))
 
 
 def render(kind: str, surrogate: str, written: str) -> str:
@@ -96,37 +120,58 @@ def render(kind: str, surrogate: str, written: str) -> str:
     return laid_out + "".join(symbols)
 
 
-def luhn_remainder(digits: str) -> int:
-    """Return the Luhn sum modulo 10, which is 0 for a valid card number."""
-    weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
-    return sum(value // 10 + value % 10 for value in weighted) % 10
+def _real_names(kind: str, value: str) -> Format | None:
+    script = _script(value[0])
+    if script == "CJK":
+        return Format([_HAN_GIVEN.get(kind, HAN_SURNAMES)] * len(value))
+    names = [name.lower() for name in GIVEN_NAMES.get(kind, ()) if _script(name[0]) == script]
+    return Format([names]) if names else None
 
 
-def _name(choose: _KeyedChoice, kind: str, value: str, attempt: int) -> str:
-    script = _script(value[0])
-    growth = attempt // ATTEMPTS_PER_LENGTH
+def _name_format(kind: str, value: str, widening: int) -> Format:
+    script, length = _script(value[0]), len(value) + widening
     if script == "CJK":
-        usual = HAN_SURNAMES if kind == SURNAME else _HAN_GIVEN[kind]
-        return "".join(choose(usual) for _ in range(len(value) + growth))
-    real_names = [name for name in GIVEN_NAMES.get(kind, ()) if _script(name[0]) == script]
-    if real_names and attempt < ATTEMPTS_PER_LENGTH // 4:
-        return choose(real_names).lower()
+        last = _HAN_GIVEN.get(kind) if length > 1 else None
+        return Format([*[_common_han()] * (length - 1), last or _common_han()])
     if script not in _NAME_SOUNDS:
-        return _scramble(choose, value + value[-1] * growth)
+        return Format(_alike(value.ljust(length, value[0])))
     consonants, vowels, *endings = _NAME_SOUNDS[script]
     ending = dict(zip((FEMALE, MALE), endings)).get(kind, "")
     if kind == SURNAME:
         ending = next(filter(value.endswith, _SURNAME_ENDINGS), "")
-    syllables = max(1, (len(value) - len(ending)) // 2) + growth
-    stem = "".join(choose(consonants) + choose(vowels) for _ in range(syllables))
-    return stem + choose(consonants) + ending
+    syllables = max(2, (len(value) - len(ending)) // 2) + widening
+    return Format([*[consonants, vowels] * syllables, consonants, [ending]])
+
+
+def _ipv4(octets: list[int]) -> str:
+    return ".".join(map(str, octets))
+
+
+def _ipv6(groups: list[int]) -> str:
+    return str(ipaddress.IPv6Address(":".join(f"{group:x}" if group else "" for group in groups)))
+
+
+def _card(digits: list[str]) -> str:
+    body = "".join(digits)
+    return f"{body}{-luhn_remainder(f'{body}0') % 10}"
+
+
+def _iban(symbols: list[str]) -> str:
+    country, account = symbols[0], "".join(symbols[1:])
+    return f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
+
+
+def _alike(value: str) -> list[str]:
+    """For each digit and letter, those of its own kind. Long hexadecimal stays hexadecimal."""
+    size = 6 if len(value) >= 8 and set(value) <= set(string.hexdigits) else None
+    return [_peers(old)[: size if old.isalpha() else None] for old in value]
 
 
-def _scramble(choose: _KeyedChoice, value: str) -> str:
-    """Replace each digit and letter by one of its own kind. Hexadecimal stays hexadecimal."""
-    size = 6 if set(value) <= set(string.hexdigits) else None
-    kinds = (_peers(old)[: size if old.isalpha() else None] for old in value)
-    return "".join(choose(options) for options in kinds)
+@cache
+def _common_han() -> str:
+    """The 3,755 characters of the first level of GB 2312."""
+    codes = (bytes([row, cell]) for row in range(0xB0, 0xD8) for cell in range(0xA1, 0xFF))
+    return "".join(code.decode("gb2312", "ignore") for code in codes)
 
 
 @lru_cache(maxsize=4096)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fieldlake.llm.jobs import SURROGATE_KEY_SETTING, surrogate_key
+from fieldlake.llm.jobs import SURROGATE_KEY_SETTING, SURROGATE_KEY_VARIABLE, surrogate_key
 from fieldlake.sources.scratch import materialize
 from tests.helpers import configured, rows_of
 from tests.llm.corpus import (
@@ -79,6 +79,25 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, input_dir).collect() == []
 
 
-def test_a_missing_secret_is_warned_about(spark):
-    with configured(spark, {SURROGATE_KEY_SETTING: ""}), pytest.warns(match="is not set"):
-        assert surrogate_key(spark) == b""
+def test_without_a_secret_a_random_one_serves_for_the_session(spark, monkeypatch):
+    monkeypatch.setenv(SURROGATE_KEY_VARIABLE, "")
+    keys = []
+    for _ in range(2):
+        with configured(spark, {SURROGATE_KEY_SETTING: ""}):
+            keys += [surrogate_key(spark), surrogate_key(spark)]
+    assert keys[0] == keys[1] != keys[2] and len(keys[0]) >= 32
+
+
+def test_the_packing_stage_places_every_token_of_odd_input(spark):
+    docs = with_clashes(documents(spark, odd_rows()), "ids", "length", "offset")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "")
+    expected = sum(len(library_ids(text)) for _, text in odd_rows())
+    assert pieces.agg(F.sum("length")).first()[0] == expected
+
+
+def test_the_language_stage_fills_missing_labels_and_can_do_without_any(spark):
+    docs = documents(spark, [*CLEAN, (20, prose(80, 20, "de")), (21, "12345 !!!")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert rows_of(kept.where("doc_id >= 20"), "doc_id", "lang") == [(20, "de")]
+    unlabelled = corpus_pipeline.keep_known_languages(spark, docs.drop("lang"), "")
+    assert rows_of(unlabelled) == rows_of(docs.drop("lang").where("doc_id != 21"))
