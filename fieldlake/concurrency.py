@@ -1,9 +1,14 @@
-"""Runs independent steps of a job at the same time, since one small step cannot fill a cluster."""
+"""Runs independent steps of a job at the same time, since one small step cannot fill a cluster.
+
+Each step keeps the caller's job group and scratch scope. If steps fail, the first error is raised
+once all of them have ended.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -13,11 +18,17 @@ MAX_STEPS_AT_ONCE = 8
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Return the steps' results, or raise the first error once all of them have ended.
+    """Run the steps and return their results."""
+    with meanwhile(spark, *steps) as started:
+        return [step.result() for step in started]
+
 
-    Each step keeps the caller's job group and scratch scope.
-    """
-    inherit = inheritable_thread_target
+@contextmanager
+def meanwhile(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[list[Future]]:
+    """Run the steps beside the block, and wait for them at its end."""
     with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
-        started = [pool.submit(copy_context().run, inherit(spark)(step)) for step in steps]
-    return [step.result() for step in started]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
+        yield started
+    for step in started:
+        step.result()

@@ -32,7 +32,7 @@ from fieldlake.operators.sequences import top_per_key
 from fieldlake.operators.skew import lookup_join
 from fieldlake.operators.stock import stock_images
 from fieldlake.sources.clustering import by_counter
-from fieldlake.sources.intake import LookupCopy
+from fieldlake.sources.intake import LookupCopy, up_to_date
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 
@@ -122,28 +122,8 @@ class HoldingArea:
 
     def apply(self, changes: DataFrame, records: DataFrame, tenants: DataFrame) -> None:
         """Take in a batch of enabled changes and of records, and publish all that can be released."""
-        spark = changes.sparkSession
-        arrived, woken, *_ = side_by_side(
-            spark,
-            lambda: self._new_items(changes),
-            lambda: self._items_awaiting(records),
-            lambda: self._records.insert_new(records.distinct()),
-            self._customers.refresh,
-        )
-        both = arrived if woken is None else arrived.unionByName(woken.select(*_ITEM_COLUMNS))
-        items = materialize(top_per_key(both, ITEM_KEY, ["arrival"], 1).drop("list_rank"))
-        needs = ", ".join(f"'{kind}', {column}" for kind, (column, _) in _NEEDS.items())
-        needed = items.selectExpr("tenant_id", f"stack({len(_NEEDS)}, {needs}) AS (kind, doc_id)")
-        found = materialize(self._records.lookup(needed.dropna()))
-        decided = materialize(decide_items(items, found))
-
-        settled = decided.where("status != 'held'").drop("kind", "doc_id")
-        side_by_side(
-            spark,
-            lambda: self._publish(decided.where("status = 'released'"), found, tenants),
-            lambda: self.settled.insert_new(settled),
-        )
-        self._hold(decided.where("status = 'held'").select(*_ITEM_COLUMNS, "kind", "doc_id"), woken)
+        with up_to_date(self._customers, self._receipts):
+            self._apply(changes, records, tenants)
 
     def items(self) -> DataFrame:
         """Every item with its ``status``, and the seconds that it ``waited_s`` for its last record.
@@ -165,8 +145,30 @@ class HoldingArea:
         tallies = (F.expr(f"count_if(status = '{status}') AS {status}") for status in STATUSES)
         return _union(held, self.settled.read()).groupBy("tenant_id").agg(*tallies)
 
+    def _apply(self, changes: DataFrame, records: DataFrame, tenants: DataFrame) -> None:
+        spark = changes.sparkSession
+        arrived, woken, _ = side_by_side(
+            spark,
+            lambda: self._new_items(changes),
+            lambda: self._items_awaiting(records),
+            lambda: self._records.insert_new(records.distinct()),
+        )
+        both = arrived if woken is None else arrived.unionByName(woken.select(*_ITEM_COLUMNS))
+        items = materialize(top_per_key(both, ITEM_KEY, ["arrival"], 1).drop("list_rank"))
+        needs = ", ".join(f"'{kind}', {column}" for kind, (column, _) in _NEEDS.items())
+        needed = items.selectExpr("tenant_id", f"stack({len(_NEEDS)}, {needs}) AS (kind, doc_id)")
+        found = materialize(self._records.lookup(needed.dropna()))
+        decided = materialize(decide_items(items, found))
+
+        settled = decided.where("status != 'held'").drop("kind", "doc_id")
+        side_by_side(
+            spark,
+            lambda: self._publish(decided.where("status = 'released'"), found, tenants),
+            lambda: self.settled.insert_new(settled),
+        )
+        self._hold(decided.where("status = 'held'").select(*_ITEM_COLUMNS, "kind", "doc_id"), woken)
+
     def _new_items(self, changes: DataFrame) -> DataFrame:
-        self._receipts.refresh()
         items = materialize(with_arrival(items_of(changes), self._receipts.around(changes)))
         creations = items.where("item = 'created'")
         self._creations.append(creations.select("tenant_id", "product_id", "arrival"))
@@ -187,7 +189,7 @@ class HoldingArea:
             *(*CHANGE_KEY, "txn_id", "'stock' AS kind"),
             *("string(warehouse_id) AS target", "template_id AS record_id"),
         )
-        self.outbox.publish(tenants, payment_events(postings, details), touches)
+        self.outbox.publish(tenants, partial(payment_events, postings, details), lambda: touches)
 
     def _hold(self, held: DataFrame, woken: DataFrame | None) -> None:
         """Store the held items, and remove woken ones from under the record that has come."""

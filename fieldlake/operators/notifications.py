@@ -68,7 +68,7 @@ def payment_invoice_refs(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Add to each payment the non-empty ``invoice_names`` in list order; empty text if none."""
     named = invoices.where("name != ''").selectExpr("tenant_id", "doc_id AS invoice_id", "name")
     listed = "posexplode(array_distinct(invoice_ids)) AS (place, invoice_id)"
-    in_order = F.sort_array(F.collect_list(F.struct("place", "name")))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "name")))
     names = (
         payments.selectExpr("tenant_id", "doc_id", listed)
         .join(named, ["tenant_id", "invoice_id"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,11 @@ from fieldlake.operators.changesets import (
 from fieldlake.operators.feed import split_at
 from fieldlake.operators.outbox import EVENT_KEY, OUTBOX_COLUMNS, Clock, Sender
 from fieldlake.operators.publishing import Outbox, dispatch_log, dispatch_outbox
-from fieldlake.operators.references import PaymentRecords, StockRecords, resolve
+from fieldlake.operators.references import PaymentRecords, StockRecords
 from fieldlake.plans.defaults import PREVIOUS_LOAD, RUN_TIME
 from fieldlake.plans.notifications import enabled_feed, payment_details
 from fieldlake.plans.retail import stock_lookups
-from fieldlake.sources.intake import new_rows
+from fieldlake.sources.intake import new_rows, up_to_date
 from fieldlake.sources.readers import read_table, read_tables
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
@@ -57,10 +58,14 @@ def outbox_publish(
     store, tenants = Store(spark, output_dir), read_table(spark, input_dir, "tenants")
     job = "outbox_publish"
     published = Outbox(store, job)
-    records = PaymentRecords(store, job, input_dir), StockRecords(store, job, input_dir)
-    with new_rows(store, job, input_dir, "record_changes", rescan) as arrived:
-        notifications, touches = resolve(outbox.eventful_changes(arrived, tenants), *records)
-        published.publish(tenants, notifications, touches, run_time=run_time)
+    payments, stock = PaymentRecords(store, job, input_dir), StockRecords(store, job, input_dir)
+    with (
+        new_rows(store, job, input_dir, "record_changes", rescan) as arrived,
+        up_to_date(*payments.copies, *stock.copies),
+    ):
+        changes = outbox.eventful_changes(arrived, tenants)
+        events = partial(payments.notifications, changes), partial(stock.touches, changes)
+        published.publish(tenants, *events, run_time=run_time)
     return published.events.read().select(*OUTBOX_COLUMNS, "signature", "signed_at")
 
 
@@ -85,7 +90,7 @@ def changeset_supplements(
         touches = all_touches(changes, *stock_lookups(spark, input_dir))
         by_hour = materialize(with_arrival_hour(touches, receipts))
         for run in split_at(by_hour, "load_start", run_ends):
-            published.publish(tenants, touches=run, loads=("load_start",))
+            published.publish(tenants, touches=lambda run=run: run, loads=("load_start",))
     return published.events.read().select(
         *CHANGESET_KEY, "supplement_no", "load_start", "seq", "pairs", "body", "signature"
     )

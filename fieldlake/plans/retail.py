@@ -13,7 +13,7 @@ from fieldlake.operators.publishing import Changesets
 from fieldlake.operators.references import StockRecords
 from fieldlake.plans.defaults import LAST_BRANCH_SYNC, PREVIOUS_LOAD
 from fieldlake.plans.notifications import enabled_feed
-from fieldlake.sources.intake import new_rows
+from fieldlake.sources.intake import LookupCopy, new_rows, up_to_date
 from fieldlake.sources.readers import read_changes, read_table, read_tables
 from fieldlake.sources.tables import Store
 
@@ -47,10 +47,9 @@ def stock_changesets(
     records = StockRecords(store, "stock_changesets", input_dir)
 
     def touches(changes: DataFrame) -> DataFrame:
-        records.refresh()
         return stock_touches(changes, *records.lookups(changes))
 
-    return _store_changesets(store, "stock_changesets", input_dir, touches, rescan)
+    return _store_changesets(store, "stock_changesets", input_dir, touches, rescan, *records.copies)
 
 
 def catalog_dirty_set(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -134,10 +133,15 @@ def stockout_periods(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _store_changesets(
-    store: Store, job: str, input_dir: str, touches: Callable[[DataFrame], DataFrame], rescan: bool
+    store: Store,
+    job: str,
+    input_dir: str,
+    touches: Callable[[DataFrame], DataFrame],
+    rescan: bool,
+    *copies: LookupCopy,
 ) -> DataFrame:
     tenants = read_table(store.spark, input_dir, "tenants")
-    with new_rows(store, job, input_dir, "record_changes", rescan) as arrived:
+    with new_rows(store, job, input_dir, "record_changes", rescan) as arrived, up_to_date(*copies):
         changes = feed.enabled_changes(arrived, tenants)
         events = Changesets(store, job).add(touches(changes), tenants)
     return events.read().select("tenant_id", "txn_id", "seq", "body", "signature")

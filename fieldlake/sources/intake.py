@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.concurrency import meanwhile, side_by_side
 from fieldlake.sources.readers import read_table, table_path
 from fieldlake.sources.schemas import SCHEMAS
 from fieldlake.sources.tables import Store, Table
@@ -55,30 +56,50 @@ class LookupCopy:
     def __init__(
         self, copy: Table, input_dir: str, table: str, select: Callable[[DataFrame], DataFrame]
     ):
+        self.spark = copy.spark
         self._copy, self._input_dir, self._table, self._select = copy, input_dir, table, select
         self._copied_files = Table(copy.spark, f"{copy.path}_files", FILE_KEY)
-        self._just_built = False
-
-    def refresh(self) -> None:
-        """Add the rows of new files. If a copied file has changed or gone, copy everything anew."""
-        spark, copied = self._copy.spark, self._copied_files
-        files = list_files(spark, table_path(self._input_dir, self._table))
-        differences = _differences(files, copied.read()) if copied.exists() else None
-        self._just_built = differences is None or not all(file.listed for file in differences)
-        if self._just_built:
-            self._copy.replace(self._select(read_table(spark, self._input_dir, self._table)))
-            copied.replace(files)
-        elif differences:
-            arrived = _read_files(spark, self._input_dir, self._table, differences)
-            self._copy.append(self._select(arrived))
-            copied.insert_new(files)
+        self._is_current = False
 
     def around(self, keys: DataFrame) -> DataFrame:
-        """Return the rows of these keys, each once, and perhaps some others."""
-        # A run that has just read the whole input gains nothing by narrowing.
-        rows = self._copy.read() if self._just_built else self._copy.read(*self._copy.nearby(keys))
-        # After a stop between its two writes, a refresh copies the same files again.
-        return rows.distinct()
+        """Return the rows of these keys, and perhaps others. After a stop, some may come twice."""
+        if self._is_current:
+            return self._copy.read(*self._copy.nearby(keys))
+        return self._select(read_table(self.spark, self._input_dir, self._table))
+
+    def catch_up(self) -> bool:
+        """Add the rows of new files, and say whether that was enough to make the copy current.
+
+        It is not if there is no copy yet, or if a file that was copied has changed or gone.
+        """
+        self._is_current = False
+        if self._copied_files.exists():
+            files = self._list_files()
+            differences = _differences(files, self._copied_files.read())
+            self._is_current = all(file.listed for file in differences)
+            if differences and self._is_current:
+                arrived = _read_files(self.spark, self._input_dir, self._table, differences)
+                self._copy.append(self._select(arrived))
+                self._copied_files.insert_new(files)
+        return self._is_current
+
+    def rebuild(self) -> None:
+        """Copy the whole input. Until the next ``catch_up``, lookups read the input itself."""
+        files = self._list_files()
+        self._copy.replace(self._select(read_table(self.spark, self._input_dir, self._table)))
+        self._copied_files.replace(files)
+
+    def _list_files(self) -> DataFrame:
+        return list_files(self.spark, table_path(self._input_dir, self._table))
+
+
+@contextmanager
+def up_to_date(*copies: LookupCopy) -> Iterator[None]:
+    """Let the block look up the inputs as they are now. Outdated copies are rebuilt beside it."""
+    spark = SparkSession.active()
+    current = side_by_side(spark, *(copy.catch_up for copy in copies))
+    with meanwhile(spark, *(copy.rebuild for copy, usable in zip(copies, current) if not usable)):
+        yield
 
 
 def _differences(listed: DataFrame, known: DataFrame) -> list[Row]:

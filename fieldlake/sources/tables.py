@@ -38,6 +38,7 @@ _COMMIT_VERSION = "mapreduce.fileoutputcommitter.algorithm.version"
 _LOAD_ENTRY = re.compile(r"/(load-[\w.-]+)/(_SUCCESS|_undated|_dated|_from=[\d-]+)")
 _BOOKKEEPING = ("_load", "_deleted", LOCATOR)
 _LAYOUT = ("key", "order_by", "dated_by", "days", "clustering")
+_SLICE_BITS = 3
 
 # A dated partition is known by its first day. Rows without a date, and tables without partitions,
 # have this one.
@@ -297,8 +298,11 @@ class Table:
         order, options = self.order_by, {}
         if self.clustering:
             order, options = [LOCATOR], self.clustering.file_options()
-            # A lookup reads a page of each file, so a partition gets as few as its size allows.
-            rows = rows.hint("rebalance", *partition) if may_shuffle else rows
+            if may_shuffle:
+                # A lookup reads a page of each file whose locators span its key. So each file gets
+                # a slice of them, and Spark splits only the slices that are too large for one.
+                sliced = rows.withColumn("_slice", F.shiftright(LOCATOR, 64 - _SLICE_BITS))
+                rows = sliced.hint("rebalance", *partition, "_slice").drop("_slice")
         if order:
             rows = rows.sortWithinPartitions(*partition, *order)
         return rows.write.partitionBy(partition).options(**options)

@@ -11,6 +11,9 @@ from fieldlake.session import build_session
 from tests.awkward import Generator
 from tests.helpers import configured, write_inputs
 
+# The tests mostly plan small queries, for which the optimising compiler costs more than it gains.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +21,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("fieldlake tests", "local[*]", settings)

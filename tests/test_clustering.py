@@ -8,7 +8,7 @@ import pytest
 
 from fieldlake.concurrency import side_by_side
 from fieldlake.sources.clustering import IDS_PER_PARTITION, PAGE_ROWS, by_counter, by_hash
-from fieldlake.sources.intake import LookupCopy
+from fieldlake.sources.intake import LookupCopy, up_to_date
 from fieldlake.sources.scratch import scratch_dir, scratch_scope
 from fieldlake.sources.tables import Store, Table
 from tests.helpers import land, rows_of, rows_read
@@ -87,11 +87,11 @@ def test_a_copy_follows_new_files_and_starts_again_when_one_is_replaced(spark, t
     def names_after(*sites):
         if sites:
             land(folder, "sites", [dict(site_id=number, name=name) for number, name in sites])
-        copy.refresh()
-        return [name for (name,) in rows_of(copy.around(wanted), "name")]
+        with up_to_date(copy):
+            return [name for (name,) in rows_of(copy.around(wanted), "name")]
 
     assert names_after((1, "a")) == ["a"]
-    assert names_after((2, "b"), (1, "a"), (900_000, "far")) == names_after() == ["a", "b"]
+    assert names_after((2, "b"), (900_000, "far")) == names_after() == ["a", "b"]
     assert table.version() == 2
     shutil.rmtree(folder)
     assert names_after((2, "renamed")) == ["renamed"]

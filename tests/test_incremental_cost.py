@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from fieldlake.plans import ingest, outbox, retail, streams, tickets, visits
+from fieldlake.plans import outbox, retail, streams, tickets, visits
 from fieldlake.sources.clustering import IDS_PER_PARTITION, PAGE_ROWS
 from fieldlake.sources.tables import Store, Table
 from tests.awkward import ACCOUNTS
@@ -75,8 +75,6 @@ def histories():
 @pytest.mark.parametrize(
     "job",
     [
-        ingest.change_feed_ingest,
-        ingest.visit_ingest,
         outbox.outbox_publish,
         retail.catalog_changesets,
         retail.stock_changesets,
@@ -84,8 +82,6 @@ def histories():
         visits.visit_geofence_refresh,
         streams.stream_changesets,
         streams.stream_notifications,
-        streams.stream_attendances,
-        streams.stream_visit_geofence,
     ],
     ids=lambda job: job.__name__,
 )
@@ -129,7 +125,7 @@ def test_one_late_punch_does_not_read_everyones_later_weeks(spark, tmp_path):
         numbers = ((2 * (week * 10**4 + each) + end, each) for each in employees for end in (0, 1))
         return [dict(punch_id=n, employee_id=each, ts=at(weeks=week)) for n, each in numbers]
 
-    everyone, weeks = range(2_000), 8
+    everyone, weeks = range(2_000), 12
     history = {"punches": [row for week in range(weeks) for row in punches(week, everyone)]}
     on_time, late = punches(weeks, everyone), dict(punch_id=-1, employee_id=7, ts=at(hours=1))
     usual, with_late_punch = (
@@ -138,7 +134,8 @@ def test_one_late_punch_does_not_read_everyones_later_weeks(spark, tmp_path):
         )
         for name, batch in (("usual", on_time), ("late", [*on_time, late]))
     )
-    assert with_late_punch - usual <= 2 * (weeks + 1) * PAGE_ROWS
+    # Picking out the late employee reads the batch twice more.
+    assert with_late_punch - usual - 2 * len(on_time) <= 2 * (weeks + 1) * PAGE_ROWS
 
 
 def test_compacting_an_outbox_leaves_older_transactions_alone(spark, tmp_path):

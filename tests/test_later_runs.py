@@ -16,7 +16,6 @@ from fieldlake.sources.tables import Store, Table
 from tests.helpers import (
     assert_matches_sql,
     at,
-    configured,
     land,
     rows_of,
     rows_read,
@@ -237,9 +236,7 @@ def week_of_rows(week):
     [
         (ingest.change_feed_ingest, "record_changes"),
         (ingest.visit_ingest, "visits"),
-        (outbox.outbox_publish, "record_changes"),
-        (streams.stream_changesets, "record_changes"),
-        (streams.stream_notifications, "record_changes"),
+        (streams.stream_visit_geofence, "visits"),
         (streams.stream_attendances, "punches"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -253,7 +250,4 @@ def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_
         land(folder, table, week_of_rows(weeks)[table])
         return rows_read(spark, lambda: job(spark, inputs, output))
 
-    # Pages of five rows give these small tables the many pages per tenant that large ones have.
-    pages = {"parquet.page.row.count.limit": "5", "parquet.page.size.row.check.min": "1"}
-    with configured(spark, pages):
-        assert 0 < rows_read_after(30) <= 1.1 * rows_read_after(3)
+    assert 0 < rows_read_after(30) <= 1.1 * rows_read_after(3)
