@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fieldlake.llm.arrays import MIXER, bounds_of, piece_of, ranges, run_starts, runs
+from fieldlake.llm.arrays import MIXER, bounds_of, ranges, run_starts, runs
 
 _WALK_STEPS = 10
 _SAMPLED_STEPS = 6
@@ -156,7 +156,8 @@ class PassageIndex:
         keys, _ = walk.keys(words, starts)
         places = np.searchsorted(self._keys, keys)
         table, start = np.nonzero(self._keys.take(places, mode="clip") == keys)
-        return np.unique(windows[start] * len(self._keys) + self._bucket_of_key[places[table, start]])
+        buckets = self._bucket_of_key[places[table, start]]
+        return np.unique(windows[start] * len(self._keys) + buckets)
 
 
 def embed(words: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> np.ndarray:
@@ -189,7 +190,7 @@ def infix_distance(passage: Sequence[Hashable], text: Sequence[Hashable]) -> int
 
 
 def infix_distances(passages: Stretches, texts: Stretches) -> np.ndarray:
-    """Return ``infix_distance`` for many pairs, whose tables are filled side by side, row by row."""
+    """Return ``infix_distance`` for many pairs, whose tables are filled side by side."""
     (passage_words, firsts, ends), (text_words, lows, highs) = passages, texts
     columns = np.arange((highs - lows).max(initial=0) + 1, dtype=np.int32)[:, None]
     words, beyond = text_words.take(lows + columns[:-1], mode="clip"), lows + columns[:-1] >= highs
@@ -232,8 +233,8 @@ def _calibrated_walks(
             if used == len(walks):
                 add_walk()
             keys, copy = walks[used].entries(*copies)
-            asked = _tagged(keys, origins[copy])
-            known = np.searchsorted(tagged[used], asked, "right") > np.searchsorted(tagged[used], asked)
+            stored, asked = tagged[used], _tagged(keys, origins[copy])
+            known = stored.searchsorted(asked, "right") > stored.searchsorted(asked)
             found[copy[known]], used = True, used + 1
         if len(walks) == before:
             return walks, entries

@@ -113,7 +113,8 @@ class BenchmarkIndex:
         widths, stretch = (high - low)[opening], np.cumsum(opening, dtype=np.uint64)
         present = grams[ranges(low[opening], widths)] + np.repeat(stretch[opening], widths)
         counts = np.maximum(self._lengths[items] - size + 1, 0)
-        asked = self._grams[size - 1][ranges(self._bounds[items], counts)] + np.repeat(stretch, counts)
+        of_items = self._grams[size - 1][ranges(self._bounds[items], counts)]
+        asked = of_items + np.repeat(stretch, counts)
         held = bounds_of(HashFilter(present * MIXER).admits(asked * MIXER))
         return np.diff(held[bounds_of(counts)]) >= counts - size * self._max_edits[items]
 

@@ -28,7 +28,8 @@ _IDENTIFIERS = regex.compile(
     | (?i: password | passwd | secret | token | (?:api|access|secret)[_\-]?key ) ["']?
       (?: = | [ ]?[=:][ ]?["'] | [ ]?[=:][ ]?(?=[^\s\d=:]*\d) )
       (?! [A-Za-z_]\w*+ (?: \.[A-Za-z_]+\b(?![\d\-]) | [(\[] ) ) (?P<secret> [^\s"',;&]{5,}[\w=] )
-    | \bBearer[ ] (?=[A-Za-z._\-]*+[0-9] | \S{24}) (?P<secret> [0-9A-Za-z._~+/\-]{11,}[0-9A-Za-z_\-] )
+    | \bBearer[ ] (?=[A-Za-z._\-]*+[0-9] | \S{24})
+      (?P<secret> [0-9A-Za-z._~+/\-]{11,}[0-9A-Za-z_\-] )
     | (?<![0-9A-Za-z_]) (?:
         (?:AKIA|ASIA) (?P<secret> [0-9A-Z]{16} )
         | (?:gh[pousr]_ | sk[\-_] | xox[abp]- | AIza) (?P<secret> [0-9A-Za-z_\-]{20,} )
@@ -120,7 +121,8 @@ def _private_keys(text: str) -> Iterator[Mention]:
 
 
 def _names(text: str) -> list[Mention]:
-    return [Mention(start, end, kind, text[start:end].lower()) for start, end, kind in find_names(text)]
+    found = find_names(text)
+    return [Mention(start, end, kind, text[start:end].lower()) for start, end, kind in found]
 
 
 def _canonical(kind: str, written: str) -> str | None:

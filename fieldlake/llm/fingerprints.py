@@ -138,9 +138,9 @@ def count_near_documents(fingerprints: DataFrame, radius: int = RADIUS) -> DataF
         "stack(2, fingerprint, other, other, fingerprint) AS (origin, fingerprint)"
     )
     # A fingerprint has no more links than its radius allows, so this join has no hot key.
-    reached = links.join(classes, "fingerprint").selectExpr("origin AS fingerprint", "size", "first")
+    reached = links.join(classes, "fingerprint").select("origin", "size", "first")
     totals = materialize(
-        classes.unionByName(reached)
+        classes.union(reached)
         .groupBy("fingerprint")
         .agg(F.expr("sum(size) - 1 AS n_near"), F.min("first").alias("first_near_id"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ SHARD_FILE_OPTIONS = {
 }
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = Lock()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -68,11 +70,15 @@ def map_text(
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but free the shuffle files at once instead of at some later time."""
+    """Like ``materialize``, but free the shuffle files at once instead of at some later time.
+
+    That is a setting of the whole session, so calls take turns, and each restores what it found.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+    with _changing_settings:
+        before = settings.get(_DROP_SHUFFLE_FILES)
+        settings.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            return materialize(rows)
+        finally:
+            settings.set(_DROP_SHUFFLE_FILES, before)

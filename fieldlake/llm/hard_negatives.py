@@ -150,8 +150,9 @@ def _fill_windows(
 
 def _anchor_tiles(anchors: pa.Table, windows: pa.Table) -> list[_AnchorTile]:
     anchors = anchors.filter(pc.is_in(anchors["anchor_id"], windows["anchor_id"])).sort_by("label")
-    windows = windows.append_column("anchor", pc.index_in(windows["anchor_id"], anchors["anchor_id"]))
-    ordered = _Windows(*(windows.sort_by("anchor")[name].to_numpy() for name in _Windows._fields))
+    anchor_rows = pc.index_in(windows["anchor_id"], anchors["anchor_id"])
+    windows = windows.append_column("anchor", anchor_rows).sort_by("anchor")
+    ordered = _Windows(*(windows[name].to_numpy() for name in _Windows._fields))
     labels, tiles = anchors["label"].to_numpy(), []
     for first, end in pairwise(runs(labels, place_in_run(labels) // _TILE_ANCHORS)):
         own = slice(*np.searchsorted(ordered.anchor, (first, end)))
@@ -166,8 +167,8 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, _TILE_ROWS):
-            hits = list(_search_rows(batch.slice(first, _TILE_ROWS), tiles.value, limit, same_label))
-            if hits:
+            rows = batch.slice(first, _TILE_ROWS)
+            if hits := list(_search_rows(rows, tiles.value, limit, same_label)):
                 yield pa.concat_batches(hits)
 
 
@@ -181,7 +182,8 @@ def _search_rows(
             label, eligible = tile.label, (labels == tile.label) == same_label
             ids, candidates = all_ids[eligible], ResidueMatrix(vectors[eligible])
         if len(ids):
-            yield _best_in_windows(inner_products(tile.vectors, candidates), ids, tile.windows, limit)
+            scores = inner_products(tile.vectors, candidates)
+            yield _best_in_windows(scores, ids, tile.windows, limit)
 
 
 def _best_in_windows(

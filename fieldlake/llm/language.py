@@ -136,8 +136,8 @@ def identify_languages(
 
     ``spans`` lists ``start, end, lang`` in characters. ``lang_pred`` is the language whose spans
     hold the most letters, the alphabetically first on ties, and ``score`` is their share of all
-    letters. Spans that fit no language are ``und`` and earn no share. A text made only of those gets
-    the least unlikely language, with score 0.
+    letters. Spans that fit no language are ``und`` and earn no share. A text made only of those
+    gets the least unlikely language, with score 0.
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is any text if the
     model has no language. A text of any length is decoded whole, in one task, and an empty table
@@ -216,7 +216,8 @@ def _predict(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa
         overall = np.add.reduceat(scores, words.text_bounds[worded]) + model.prior
         fallback[worded] = overall[:, :-1].argmax(1)
 
-    held = np.bincount(text_of * len(names) + labels, words.end - words.start, len(texts) * len(names))
+    letters = words.end - words.start
+    held = np.bincount(text_of * len(names) + labels, letters, len(texts) * len(names))
     held = held.reshape(len(texts), len(names))
     total = held.sum(1)
     held[:, -1] = 0

@@ -70,8 +70,8 @@ _NOT_PEOPLE = frozenset(
 _ABSTRACT_NOUN = regex.compile(r"\w{3}(?:tion|sion|ment|ness|ity|ism|ology|ware|ung|heit|keit)s?$")
 # Words that usually have a person after them, and those that usually have one before them.
 _BEFORE_PEOPLE = frozenset(
-    """by with dear hello hi thanks thank ask asked call called contact meet met named told said says
-    author signed regards sincerely mit avec con""".split()
+    """by with dear hello hi thanks thank ask asked call called contact meet met named told said
+    says author signed regards sincerely mit avec con""".split()
 )
 _AFTER_PEOPLE = frozenset(
     """said says told asked replied wrote writes met spoke called signed joined married died lives
@@ -167,7 +167,9 @@ def _candidates(text: str, run: regex.Match) -> Iterator[tuple[str | None, list[
                 yield None, part
 
 
-def _is_person(text: str, span: _Span, words: list[str], lower_case: set[str], in_list: bool) -> bool:
+def _is_person(
+    text: str, span: _Span, words: list[str], lower_case: set[str], in_list: bool
+) -> bool:
     neighbours = _WORD_BEFORE.match(text, 0, span[0]), _WORD_AFTER.match(text, span[1])
     before, after = (found[1].lower() if found else None for found in neighbours)
     is_thing = (word in _NOT_PEOPLE or _ABSTRACT_NOUN.search(word) for word in words)

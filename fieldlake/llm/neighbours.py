@@ -133,7 +133,9 @@ def _search(
 ) -> DataFrame:
     """Search the shards where they are stored, for one broadcast block of queries at a time."""
 
-    def search_shards(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
+    def search_shards(
+        batches: Iterator[pa.RecordBatch], block: Broadcast
+    ) -> Iterator[pa.RecordBatch]:
         for shard in records(batches):
             points = _unit(np.frombuffer(shard["vectors"]).reshape(-1, shard["dimension"]))
             for query_ids, asked in block.value.get(shard["dimension"], ()):
@@ -141,7 +143,8 @@ def _search(
                 yield _best_members(shard, query_ids, nodes, _cosines(asked, points, nodes), k)
 
     def nearest(block: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         with broadcasting(index.sparkSession, _by_dimension(block.toArrow())) as shared:
             found = index.mapInArrow(partial(search_shards, block=shared), _FOUND_SCHEMA)
             ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")

@@ -121,7 +121,8 @@ def _collapse_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Arr
 def _lag_scans(symbols: np.ndarray) -> Iterator[np.ndarray]:
     """Yield, for each period below the first scale, all the stretches that have it."""
     for lag in range(1, FIRST_SCALE):
-        edges = np.flatnonzero(np.diff(symbols[lag:] == symbols[:-lag], prepend=False, append=False))
+        repeats = symbols[lag:] == symbols[:-lag]
+        edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False))
         yield np.stack([edges[::2], edges[1::2] + lag, np.full(len(edges) // 2, lag)])
 
 

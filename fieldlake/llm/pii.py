@@ -109,7 +109,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def _entities(uses: DataFrame) -> DataFrame:
-    """One kind per value. A name gets the gender, or the role of surname, that it most often has."""
+    """One kind per value. A name is of the gender, or a surname, as it most often is."""
     evidence = F.struct(F.col("kind") != GIVEN, "count", "kind")
     counted = uses.groupBy("family", *_ENTITY).count()
     return counted.groupBy("family", "value").agg(F.max_by("kind", evidence).alias("kind"))
@@ -151,10 +151,11 @@ def _free_values(entities: DataFrame, taken: DataFrame, key: bytes, widening: in
 
 
 def _report_exhaustion(waiting: DataFrame, widening: int) -> None:
-    left = ", ".join(f"{count} {kind}" for kind, count in sorted(waiting.groupBy("kind").count().collect()))
+    counts = sorted(waiting.groupBy("kind").count().collect())
+    left = ", ".join(f"{count} {kind}" for kind, count in counts)
     if widening == _MAX_WIDENINGS:
         raise ValueError(f"No unused value of their type is left for: {left}.")
-    warnings.warn(f"Every value of their format is in use, so it is widened for: {left}.", stacklevel=3)
+    warnings.warn(f"Their format is used up, so it is widened for: {left}.", stacklevel=3)
 
 
 def _per_row(function: Callable, result_type: str, *columns: str) -> Column:

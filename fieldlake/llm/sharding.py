@@ -60,7 +60,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     )
     members = f"({shards + groups - 1} - target) div {groups}"
     return _number_by_draw(dealt, math.ceil(8 * shuffle_partitions(rows) / groups)).selectExpr(
-        "row.*", f"int(target + turn % ({members}) * {groups}) AS shard", f"turn div ({members}) AS slot"
+        "row.*",
+        f"int(target + turn % ({members}) * {groups}) AS shard",
+        f"turn div ({members}) AS slot",
     )
 
 

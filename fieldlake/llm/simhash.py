@@ -58,7 +58,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``radius`` bits. ``component_id`` is the smallest
     ``doc_id`` that links lead to, or null if those are all null. Texts without words link like any
-    other, repeated rows are repeated, and other columns are ignored.
+    other, repeated rows are repeated, and other columns are ignored. A text of any length is read
+    whole, in one task, and an empty table gives an empty one.
     """
     groups = _groups(documents, shingle_words, radius, **search_options)
     return groups.selectExpr("doc.doc_id", "fingerprint", "keeper.doc_id AS component_id")

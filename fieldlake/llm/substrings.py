@@ -44,7 +44,8 @@ def remove_repeated_spans(documents: DataFrame, window: int = 20, **kmer_options
 
     A null text has no words. A null id is the smallest, and different texts under one id are
     ordered by a hash. Repeated rows are the same document: they get the same result and take
-    nothing from each other. Other columns are ignored.
+    nothing from each other. A text of any length is read whole, in one task. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     if window < 1:
         raise ValueError("window must be at least 1.")

@@ -97,7 +97,7 @@ def propose(key: bytes, kind: str, value: str, attempt: int, widening: int = 0)
 
 
 def keyed_numbers(key: bytes, label: str) -> Iterator[int]:
-    """Yield 56-bit numbers that follow from the key and the label, and tell nothing about either."""
+    """Yield 56-bit numbers that follow from the key and the label, and reveal neither."""
     seed = hmac.digest(key, label.encode(), "sha256")
     for counter in count():
         block = hmac.digest(seed, counter.to_bytes(8), "sha512")

@@ -95,7 +95,7 @@ def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
 
 
 def possible_hits(rows: DataFrame, bloom: DataFrame) -> DataFrame:
-    """Replace each row's ``forms`` by its ``hits``: those with all their bits set in their block."""
+    """Replace each row's ``forms`` by its ``hits``: those whose block has all their bits set."""
     bits = "xxhash64(form)"
     block = f"bloom[int(pmod(xxhash64({bits}), size(bloom)))]"
     tests = (f"({block}[{word}] & {_bit(bits, word)}) != 0" for word in range(_BLOCK_WORDS))
@@ -141,10 +141,10 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
 
 def _canonical_forms(host_labels: list[int], path_lengths: list[int]) -> Column:
     """Cut the ``host`` and ``path`` to the sizes that occur in the rules, and to no others."""
-    labels, lengths = (f"array({', '.join(map(str, sorted(n)))})" for n in (host_labels, path_lengths))
+    labels, lengths = (", ".join(map(str, sorted(sizes))) for sizes in (host_labels, path_lengths))
     form = "struct(substring_index(host, '.', -kept) AS rule_host, left(path, cut) AS rule_path)"
-    of_host = f"transform({lengths}::array<int>, cut -> {form})"
-    return F.expr(f"flatten(transform({labels}::array<int>, kept -> {of_host}))")
+    of_host = f"transform(array({lengths})::array<int>, cut -> {form})"
+    return F.expr(f"flatten(transform(array({labels})::array<int>, kept -> {of_host}))")
 
 
 def _lower_ascii(text: Column) -> Column:

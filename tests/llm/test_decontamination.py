@@ -80,10 +80,10 @@ def test_recall_at_the_most_edits_allowed_and_exact_distances():
 def changed(words, kind, evenly, draw):
     """A copy with as many edits of one kind as are allowed."""
     words, count = list(words), len(words) // 5
-    places = range(draw.randrange(5), 5 * count, 5) if evenly else draw.sample(range(len(words)), count)
-    for place in sorted(places, reverse=True):
+    spaced = range(draw.randrange(5), 5 * count, 5)
+    for place in sorted(spaced if evenly else draw.sample(range(len(words)), count), reverse=True):
         outcomes = {"deleted": [], "replaced": ["swapped"], "inserted": ["added", words[place]]}
-        words[place : place + 1] = outcomes[draw.choice(list(outcomes)) if kind == "mixed" else kind]
+        words[place : place + 1] = outcomes.get(kind, draw.choice(list(outcomes.values())))
     return " ".join(words)
 
 

@@ -1,6 +1,7 @@
 """Weighted SimHash against a loop over terms, and the block tables against all pairs."""
 
 import random
+import re
 from itertools import combinations
 from statistics import mean
 
@@ -34,7 +35,8 @@ def plain_fingerprint(text):
         for word in term:
             hashed = xxhash.xxh64_intdigest(word, hashed)
         weight = sum(map(len, term))
-        sums = [total + (weight if hashed >> bit & 1 else -weight) for bit, total in enumerate(sums)]
+        for bit in range(64):
+            sums[bit] += weight if hashed >> bit & 1 else -weight
     return signed(sum(1 << bit for bit in range(64) if sums[bit] > 0))
 
 
@@ -114,7 +116,7 @@ def test_empty_tables_give_empty_results_and_no_python_runs(spark):
     assert count_near_documents(fingerprints).isEmpty()
     texts = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
     plan = plan_text(near_pairs(fingerprint_documents(texts)))
-    assert not any(step in plan for step in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
 def test_settings_that_could_not_finish_are_refused(spark):

@@ -76,9 +76,10 @@ def test_mining_matches_all_pairs_over_several_tiles(spark, size):
 
 
 def test_small_blocks_of_anchors_and_other_settings(spark):
-    rows, settings = labelled_vectors(200, 4), dict(positives=2, negatives=3, window_percent=(50, 95))
-    anchors = rows[::30]
-    result = mine_hard_negatives(table(spark, rows), table(spark, anchors), **settings, block_bytes=400)
+    rows = labelled_vectors(200, 4)
+    anchors, settings = rows[::30], dict(positives=2, negatives=3, window_percent=(50, 95))
+    tables = table(spark, rows), table(spark, anchors)
+    result = mine_hard_negatives(*tables, **settings, block_bytes=400)
     assert rows_of(result) == plain_triples(rows, anchors, **settings) != []
 
 

@@ -115,7 +115,8 @@ def test_word_scores_are_sums_over_the_words_grams(model):
     latin = [model.languages.index(lang) for lang in ("de", "en", "es")]
     for word, scores in zip(words, found):
         marked = np.array([0, *map(ord, word), 0])
-        grams = [marked[at : at + n] for n in range(1, 5) for at in range(len(marked) + 1 - max(n, 2))]
+        cuts = [(at, at + size) for at in range(len(marked) - 1) for size in range(1, 5)]
+        grams = [marked[start:end] for start, end in cuts if end <= len(marked)]
         features = [int(window_hashes(gram, len(gram))[0]) >> 46 for gram in grams]
         total = model.gram_scores[features].sum(0) / 4
         expected = [*(total[latin] - total[latin].max()), total[-1]]

@@ -95,7 +95,7 @@ def test_copies_of_a_text_do_not_form_a_run_together():
 @given(st.lists(st.integers(1, 9), min_size=4, max_size=40), st.integers(1, 4))
 def test_minimizers_are_the_least_of_some_window(values, width):
     windows = [range(first, first + width) for first in range(len(values) - width + 1)]
-    expected = {i for window in windows for i in window if all(values[i] <= values[j] for j in window)}
+    expected = {i for each in windows for i in each if values[i] == min(values[j] for j in each)}
     assert set(minimizers(np.array(values, np.uint64), width)) == expected
 
 

@@ -66,13 +66,14 @@ def test_the_filter_passes_every_member_and_few_others(spark):
     keys = spark.range(40_000).selectExpr("id", "string(id) AS rule_host", "'/' AS rule_path")
     blocks = 10_000 * 16 // 512
     forms = keys.selectExpr("id", "array(struct(rule_host, rule_path)) AS forms")
-    hits = possible_hits(forms, bloom_filter(keys.where("id < 10000"), blocks)).where("size(hits) > 0")
+    bloom = bloom_filter(keys.where("id < 10000"), blocks)
+    hits = possible_hits(forms, bloom).where("size(hits) > 0")
     assert hits.where("id < 10000").count() == 10_000
     assert hits.where("id >= 10000").count() < 0.003 * 30_000
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
-def test_the_pages_that_the_filter_rules_out_are_never_shuffled(spark, sample_dir, max_broadcast_bytes):
+def test_the_misses_of_the_filter_are_never_shuffled(spark, sample_dir, max_broadcast_bytes):
     pages, (_, rules) = read_corpus_table(spark, sample_dir, "pages"), frames(spark, [], URL_RULES)
     plan = plan_text(judge_urls(pages, rules, max_broadcast_bytes=max_broadcast_bytes))
     suspects, misses = plan.split("\n   +- ")
