@@ -46,7 +46,8 @@ _NEEDS = {
     "location": ("location_id", "warehouse_id"),
     "variant": ("product_id", "template_id"),
 }
-_ITEM_COLUMNS = (*ITEM_KEY, "txn_id", "commit_ts", "arrival", *(name for name, _ in _NEEDS.values()))
+_REFERENCES = [column for column, _ in _NEEDS.values()]
+_ITEM_COLUMNS = (*ITEM_KEY, "txn_id", "commit_ts", "arrival", *_REFERENCES)
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
@@ -56,8 +57,8 @@ def as_records(documents: DataFrame, variants: DataFrame, locations: DataFrame)
     warehouse = "if(usage = 'internal', warehouse_id, NULL) AS warehouse_id"
     parts = (
         quoted.select(*DOCUMENT_KEY, "created_at", "name", *PAYMENT_COLUMNS),
-        variants.selectExpr("tenant_id", "'variant' AS kind", "product_id AS doc_id", "template_id"),
-        locations.selectExpr("tenant_id", "'location' AS kind", "location_id AS doc_id", warehouse),
+        variants.selectExpr("tenant_id", "'variant' kind", "product_id AS doc_id", "template_id"),
+        locations.selectExpr("tenant_id", "'location' kind", "location_id AS doc_id", warehouse),
     )
     return reduce(_union, parts)
 
@@ -65,11 +66,12 @@ def as_records(documents: DataFrame, variants: DataFrame, locations: DataFrame)
 def items_of(changes: DataFrame) -> DataFrame:
     """The items of enabled changes. The creation of a variant is listed too, as ``created``."""
     origin = (*CHANGE_KEY, "txn_id", "commit_ts")
-    images = stock_images(changes).dropna(subset=["location_id", "product_id"])
+    place = ["location_id", "product_id"]
+    images = stock_images(changes).dropna(subset=place)
     creations = changes.where(IS_VARIANT_CREATION)
     parts = (
         changes.where(IS_POSTING).selectExpr(*origin, "'payment' item", "record_id AS payment_id"),
-        images.selectExpr(*origin, "if(is_old, 'old', 'current') item", "location_id", "product_id"),
+        images.selectExpr(*origin, "if(is_old, 'old', 'current') AS item", *place),
         creations.selectExpr(*origin, "'created' AS item", "record_id AS product_id"),
     )
     return reduce(_union, parts)
@@ -106,7 +108,8 @@ class HoldingArea:
     """
 
     def __init__(self, store: Store, name: str, input_dir: str):
-        by_record, by_seq = by_counter("doc_id", "tenant_id", "kind"), by_counter("seq", "tenant_id")
+        by_record = by_counter("doc_id", "tenant_id", "kind")
+        by_seq = by_counter("seq", "tenant_id")
         self.held = store.table(f"{name}_held", [*ITEM_KEY, "kind", "doc_id"], clustering=by_record)
         self.settled = store.table(name, ITEM_KEY, clustering=by_seq)
         self.outbox = Outbox(store, f"{name}_outbox")
@@ -121,7 +124,7 @@ class HoldingArea:
         )
 
     def apply(self, changes: DataFrame, records: DataFrame, tenants: DataFrame) -> None:
-        """Take in a batch of enabled changes and of records, and publish all that can be released."""
+        """Take in a batch of enabled changes and of records, and publish what they release."""
         with up_to_date(self._customers, self._receipts):
             self._apply(changes, records, tenants)
 

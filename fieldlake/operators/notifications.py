@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.columns import first_filled, first_label
 from fieldlake.functions.times import utc_text
 from fieldlake.operators.attribution import IS_COLLECTION, of_kind
+from fieldlake.operators.skew import lookup_join
 
 HR_KINDS = ("leave", "employee", "attendance")
 NOTIFYING_MODELS = ("hr.leave", "hr.employee", "hr.attendance", "account.payment")
@@ -100,20 +101,17 @@ def payment_details(payments: DataFrame, invoices: DataFrame, partners: DataFram
     ``payments`` and ``invoices`` may hold other documents too.
     """
     customers = partners.selectExpr("tenant_id", "partner_id", "name AS customer_name")
-    return (
-        payment_invoice_refs(notifiable_payments(payments), of_kind(invoices, "invoice"))
-        .join(customers, ["tenant_id", "partner_id"], "left")
-        .select(
-            "tenant_id",
-            F.col("doc_id").alias("record_id"),
-            "partner_id",
-            first_filled("customer_name").alias("customer_name"),
-            F.expr("coalesce(amount, 0) AS amount"),
-            first_filled("currency").alias("currency"),
-            first_filled("journal_name", "method_line_name").alias("method"),
-            first_filled("invoice_names", "memo", "ref").alias("invoice_ref"),
-            first_filled(F.expr("string(coalesce(payment_date, move_date))")).alias("payment_date"),
-        )
+    named = payment_invoice_refs(notifiable_payments(payments), of_kind(invoices, "invoice"))
+    return lookup_join(named, customers, ["tenant_id", "partner_id"], ["doc_id"], "left").select(
+        "tenant_id",
+        F.col("doc_id").alias("record_id"),
+        "partner_id",
+        first_filled("customer_name").alias("customer_name"),
+        F.expr("coalesce(amount, 0) AS amount"),
+        first_filled("currency").alias("currency"),
+        first_filled("journal_name", "method_line_name").alias("method"),
+        first_filled("invoice_names", "memo", "ref").alias("invoice_ref"),
+        first_filled(F.expr("string(coalesce(payment_date, move_date))")).alias("payment_date"),
     )
 
 

@@ -26,6 +26,7 @@ from fieldlake.sources.scratch import materialize
 INVOICE_KEY = ["tenant_id", "invoice_id"]
 PAYMENT_KEY = ["tenant_id", "payment_id"]
 
+_MICROS_PER_DAY = timedelta(days=1) // timedelta(microseconds=1)
 _MONEY = "decimal(18, 3)"
 _PAYMENT_ORDER = ["paid_at", "payment_id"]
 _ALLOCATION = [*INVOICE_KEY, *_PAYMENT_ORDER, "paid"]
@@ -57,7 +58,7 @@ def open_receivables(documents: DataFrame, as_of: datetime) -> DataFrame:
             "rest AS open_amount",
             "coalesce(payments, 0) AS payments",
             "if(rest = 0, last, NULL) AS settled_at",
-            f"if(rest = 0, NULL, age div {timedelta(days=1) // timedelta(microseconds=1)}) age_days",
+            f"if(rest = 0, NULL, age div {_MICROS_PER_DAY}) AS age_days",
         )
     )
 
@@ -65,7 +66,7 @@ def open_receivables(documents: DataFrame, as_of: datetime) -> DataFrame:
 def allocate_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """How much each payment ``paid`` to each invoice of its own currency that got anything.
 
-    Payments are applied by time and then id. Each pays its invoices in list order until it is spent.
+    Payments are applied by time and then id. Each pays its list in order until it is spent.
     """
     listed = payments.selectExpr(
         *("tenant_id", "doc_id AS payment_id", "created_at AS paid_at", "amount AS funds"),

@@ -62,10 +62,11 @@ class Redemptions:
         withdrawn = ousted.selectExpr(*ATTEMPT_KEY, "ts AS create_date", "true AS removed")
         entries = entered.withColumn("removed", F.lit(False))
         entries = entries.unionByName(withdrawn, allowMissingColumns=True)
+        unrecorded = _acceptances(entered).join(holders, ATTEMPT_KEY, "left_anti")
         overturned, *_ = side_by_side(
             audited.sparkSession,
             lambda: self._uses_since(ousted),
-            lambda: self._spent.append(_acceptances(entered).join(holders, ATTEMPT_KEY, "left_anti")),
+            lambda: self._spent.append(unrecorded),
             lambda: self.ledger.merge(_by_time(entries), "removed"),
         )
         self.outcomes.merge(_labelled(_with_earlier(audited, overturned), first_uses))

@@ -96,7 +96,8 @@ class VisitScores:
         if self._states.partitions():
             return False
         visits = self.table.read().selectExpr(
-            "tenant_id", f"'{VISIT_MODEL}' AS model", "visit_id AS record_id", "partner_id", *_LASTING
+            *("tenant_id", f"'{VISIT_MODEL}' AS model", "visit_id AS record_id"),
+            *("partner_id", *_LASTING),
         )
         customers = partners.selectExpr(
             *("tenant_id", f"'{CUSTOMER_MODEL}' AS model", "partner_id AS record_id"),

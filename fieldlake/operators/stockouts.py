@@ -16,16 +16,16 @@ _STATE = ("op", "location_id", "product_id", "quantity")
 
 
 def stock_movements(changes: DataFrame) -> DataFrame:
-    """Each stock change as signed quantities: its row's former state leaves, and the new one enters.
+    """Each stock change as signed quantities: the former state leaves, and the new one enters.
 
     The former state is that of the row's previous change, so the ``old_`` columns play no part.
     """
-    edits = edits_of(changes, STOCK_MODEL).select("tenant_id", "record_id", "seq", "commit_ts", *_STATE)
+    stock_row, before = ["tenant_id", "record_id"], preceding(*_STATE)
+    edits = edits_of(changes, STOCK_MODEL).select(*stock_row, "seq", "commit_ts", *_STATE)
     both_states = """stack(2,
         op, location_id, product_id, quantity,
         before.op, before.location_id, before.product_id, -before.quantity
     ) AS (op, location_id, product_id, quantity)"""
-    stock_row, before = ["tenant_id", "record_id"], preceding(*_STATE)
     return (
         scan_in_order(edits, stock_row, ["seq"], drop_repeats=True, before=before)
         .selectExpr("tenant_id", "seq", "commit_ts", both_states)
@@ -35,7 +35,7 @@ def stock_movements(changes: DataFrame) -> DataFrame:
 
 
 def stock_levels(changes: DataFrame, locations: DataFrame, variants: DataFrame) -> DataFrame:
-    """The ``level`` of a product in a warehouse after each change that alters it by some ``step``."""
+    """The ``level`` of a product in a warehouse after each ``step`` that a change makes."""
     steps = materialize(
         stock_changes(materialize(stock_movements(changes)), locations, variants)
         .groupBy(*LEVEL_KEY, "seq", "commit_ts")
@@ -46,7 +46,7 @@ def stock_levels(changes: DataFrame, locations: DataFrame, variants: DataFrame)
 
 
 def stockout_periods(levels: DataFrame) -> DataFrame:
-    """One row per fall of a level from above zero to zero or less, with the change that ended it."""
+    """One row per fall of a level from above zero to zero or less, and what ended it."""
     out_before_or_after = materialize(levels.where("level <= step OR level <= 0"))
     latest_fall = running_max(F.expr("if(level > step, struct(seq, commit_ts), NULL)"))
     start = F.expr("fall.seq AS start_seq"), F.expr("fall.commit_ts AS started_at")

@@ -97,9 +97,12 @@ def by_counter(counter: str, *groups: str) -> Clustering:
 
 
 def by_hash(*columns: str, buckets: int) -> Clustering:
-    """Cluster by a key whose order says nothing about when it is needed."""
+    """Cluster by a key whose order says nothing about when it is needed.
+
+    A bucket is a range of hashes, so a lookup's keys in other buckets match none of its pages.
+    """
     hashed = f"xxhash64({', '.join(columns)})"
-    return Clustering(hashed, f"int(pmod({hashed}, {buckets}))", bloom_filter=True)
+    return Clustering(hashed, f"int(({hashed} >>> 32) * {buckets} >> 32)", bloom_filter=True)
 
 
 def matching(rows: DataFrame, key: Sequence[str], within: Narrowing | None = None) -> Narrowing:

@@ -70,8 +70,8 @@ class Table:
     Files are sorted by ``order_by``, so that filters on those columns skip most of each file.
     ``dated_by`` names a date or timestamp that never changes for a key, by which the table is cut
     into partitions of ``days`` UTC days. A table that is looked up by key has a ``clustering``,
-    which sorts its files and, unless it is dated, partitions it. Only ``replace`` changes the layout
-    of an existing table.
+    which sorts its files and, unless it is dated, partitions it. Only ``replace`` changes the
+    layout of an existing table.
     """
 
     def __init__(

@@ -75,7 +75,7 @@ def stopping_before(name: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         return write(table, *arguments, **options)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Table, "_write", write_or_stop)
         yield
 

@@ -31,7 +31,7 @@ def partitions_opened(rows):
 
 @pytest.mark.parametrize("clustering", [BY_ID, BY_HASH])
 @pytest.mark.parametrize(("ranges", "probes"), [(256, 20_000), (3, 20_000), (8, 256)])
-def test_a_lookup_is_exact_however_coarse_it_must_be(spark, monkeypatch, clustering, ranges, probes):
+def test_a_lookup_is_exact_however_coarse_it_is(spark, monkeypatch, clustering, ranges, probes):
     monkeypatch.setattr("fieldlake.sources.clustering.MAX_RANGES", ranges)
     monkeypatch.setattr("fieldlake.sources.clustering.MAX_PROBES", probes)
     ids = [*range(-900, 9_000, 3), 2**40, 2**40 + 3, 2**63 - 1, -(2**63)]

@@ -12,6 +12,7 @@ from tests.helpers import at, land, rows_of, rows_read, use, write_inputs
 
 ROWS_PER_WEEK = 300
 SHOP = {"latitude": 25.2, "longitude": 55.3}
+SHOP_POSITION = {f"partner_{axis}": degrees for axis, degrees in SHOP.items()}
 # Their ids are far apart, so that no single range of ids would narrow anything.
 FIRST_IDS = {"t1": 0, "t2": 10**6}
 SETTINGS = {
@@ -40,7 +41,7 @@ def records_numbered(n, moment):
             dict(payment, doc_id=n, partner_id=n),
             dict(kind="invoice", doc_id=n, name=f"INV/{n}"),
         ],
-        "partners": [dict(partner_id=n, name="shop", **{f"partner_{k}": v for k, v in SHOP.items()})],
+        "partners": [dict(partner_id=n, name="shop", **SHOP_POSITION)],
         "product_variants": [dict(product_id=n, template_id=n)],
         "change_receipts": [dict(seq=n, received_at=moment)],
         "punches": [dict(punch_id=n, employee_id=n % 50, ts=moment)],
@@ -87,8 +88,8 @@ def histories():
 )
 def test_a_run_reads_no_more_when_every_table_is_ten_times_as_long(spark, tmp_path, histories, job):
     short, long = (
-        rows_read_by_a_second_run(spark, tmp_path / str(weeks), job, rows, rows_of_weeks([weeks], 20))
-        for weeks, rows in histories.items()
+        rows_read_by_a_second_run(spark, tmp_path / str(age), job, rows, rows_of_weeks([age], 20))
+        for age, rows in histories.items()
     )
     # Where a page begins differs between the two, which the margin of two pages allows for.
     assert 0 < long <= 1.1 * short + 2 * PAGE_ROWS
@@ -139,8 +140,8 @@ def test_one_late_punch_does_not_read_everyones_later_weeks(spark, tmp_path):
 
 
 def test_compacting_an_outbox_leaves_older_transactions_alone(spark, tmp_path):
-    def change(seq, partition):
-        return dict(model="account.tax", seq=seq, record_id=seq, txn_id=partition * IDS_PER_PARTITION)
+    def change(seq, part):
+        return dict(model="account.tax", seq=seq, record_id=seq, txn_id=part * IDS_PER_PARTITION)
 
     folder, output = tmp_path / "in", tmp_path / "out"
     inputs = write_inputs(folder, **SETTINGS, record_changes=[change(n, n) for n in range(4)])

@@ -38,7 +38,7 @@ def test_items_wait_for_each_of_their_records_in_turn(spark, tmp_path):
         for table, rows in arrivals.items():
             land(folder, table, rows)
         result = stream_late_references(spark, inputs, store.path)
-        return {item: (status, waited) for item, status, waited in rows_of(result, *result.columns[2:5])}
+        return {row.item: (row.status, row.waited_s) for row in result.collect()}
 
     location = dict(location_id=1, usage="internal", warehouse_id=3)
     assert set(items_after(record_changes=changes).values()) == {("held", None)}
@@ -85,8 +85,9 @@ def test_a_stop_loses_and_doubles_nothing(spark, awkward_tables, tmp_path, unwri
     result = stream_late_references(spark, inputs, store.path)
     assert_matches_sql(result, inputs, streams_sql.STREAM_LATE_REFERENCES)
     events = store.table(f"{JOB}_outbox").read()
-    pairs = f"SELECT DISTINCT {', '.join(PAIR_KEY)} FROM ({retail_sql.TOUCHES}) WHERE kind = 'stock'"
-    assert rows_of(unpack_changesets(events), *PAIR_KEY) == sql_rows(inputs, pairs)
+    pairs = f"SELECT DISTINCT {', '.join(PAIR_KEY)} FROM ({retail_sql.TOUCHES})"
+    listed = rows_of(unpack_changesets(events), *PAIR_KEY)
+    assert listed == sql_rows(inputs, f"{pairs} WHERE kind = 'stock'")
     keys = f"SELECT DISTINCT tenant_id, dedupe_key FROM ({outbox_sql.OUTBOX_BUILD})"
     announced = rows_of(events.where("kind = 'payment'"), "tenant_id", "dedupe_key")
     assert announced == sql_rows(inputs, f"{keys} WHERE kind = 'payment'")

@@ -9,11 +9,12 @@ from fieldlake.operators import receivables
 from fieldlake.plans import ingest, retail, sales
 from tests.helpers import TENANT, at, frame, rows_of, write_inputs
 
+SALE = dict(kind="invoice", move_type="out_invoice")
 COLLECTION = dict(kind="payment", payment_type="inbound", partner_type="customer")
 
 
 def invoice(number, amount, **values):
-    return dict(kind="invoice", move_type="out_invoice", doc_id=number, amount=Decimal(amount), **values)
+    return dict(SALE, doc_id=number, amount=Decimal(amount), **values)
 
 
 def payment(number, amount, invoice_ids, **values):
@@ -22,7 +23,7 @@ def payment(number, amount, invoice_ids, **values):
 
 def plain_open_amounts(documents):
     owed = {row["doc_id"]: row["amount"] for row in documents if row["kind"] == "invoice"}
-    for paid in sorted((row for row in documents if row["kind"] == "payment"), key=lambda r: r["doc_id"]):
+    for paid in (row for row in documents if row["kind"] == "payment"):
         funds = paid["amount"]
         for number in paid["invoice_ids"]:
             share = min(funds, owed[number])
@@ -58,7 +59,7 @@ def test_a_tangle_with_a_long_chain_matches_a_plain_loop(spark, everything_hot,
     lists = [draw.choices(range(60), k=draw.randint(1, 4)) for _ in range(150)]
     lists += [[number, number + 1] for number in range(60, 299)]
     documents = [invoice(number, draw.randint(1, 99)) for number in range(300)]
-    documents += [payment(number, draw.randint(1, 70), listed) for number, listed in enumerate(lists)]
+    documents += [payment(n, draw.randint(1, 70), listed) for n, listed in enumerate(lists)]
     result = receivables.open_receivables(frame(spark, "trade_documents", *documents), at())
     assert rows_of(result, "invoice_id", "open_amount") == plain_open_amounts(documents)
 
@@ -105,13 +106,12 @@ def test_stockouts_follow_moves_sales_and_deletions(spark, tmp_path):
 
 def test_a_resent_change_does_not_make_up_for_a_missing_one(spark, tmp_path):
     transactions = {1: 1, 2: 1, 3: 2, 4: 2, 5: 3, 6: 4}
-    receipts = [(1, 0, 2), (2, 300, 2), (3, 0, 2), (4, 301, None), (5, 0, 2), (5, 9, 2), (6, 0, None)]
-    changes = [dict(seq=seq, txn_id=txn, model="any", record_id=1) for seq, txn in transactions.items()]
-    inputs = write_inputs(
-        tmp_path,
-        record_changes=changes * 2,
-        change_receipts=[dict(seq=n, received_at=at(seconds=s), txn_rows=r) for n, s, r in receipts],
-    )
+    changes = [dict(seq=n, txn_id=txn, model="any", record_id=1) for n, txn in transactions.items()]
+    receipts = [
+        dict(seq=seq, received_at=at(seconds=delay), txn_rows=None if seq in (4, 6) else 2)
+        for seq, delay in ((1, 0), (2, 300), (3, 0), (4, 301), (5, 0), (5, 9), (6, 0))
+    ]
+    inputs = write_inputs(tmp_path, record_changes=changes * 2, change_receipts=receipts)
     assert rows_of(ingest.incomplete_transactions(spark, inputs)) == [
         (TENANT, 2, True, 2, at(seconds=300), 1, 0, at(seconds=301)),
         (TENANT, 3, True, 2, at(seconds=300), 1, 1, None),
