@@ -17,8 +17,8 @@ def invoice(number, amount, **values):
     return dict(SALE, doc_id=number, amount=Decimal(amount), **values)
 
 
-def payment(number, amount, invoice_ids, **values):
-    return dict(COLLECTION, doc_id=number, amount=Decimal(amount), invoice_ids=invoice_ids, **values)
+def payment(number, amount, listed, **values):
+    return dict(COLLECTION, doc_id=number, amount=Decimal(amount), invoice_ids=listed, **values)
 
 
 def plain_open_amounts(documents):
