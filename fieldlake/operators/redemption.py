@@ -29,13 +29,11 @@ class Redemptions:
 
     def __init__(self, store: Store):
         by_time = by_counter("unix_seconds(ts)", "tenant_id")
-        buckets = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-        by_ticket = by_hash(*TICKET_KEY, buckets=buckets)
         self.outcomes = store.table(
             "ticket_redemption", ATTEMPT_KEY, dated_by="ts", clustering=by_time
         )
         self.ledger = store.table("ticket_ledger", ATTEMPT_KEY, dated_by="create_date", days=1)
-        self._spent = store.table("spent_tickets", ATTEMPT_KEY, clustering=by_ticket)
+        self._spent = store.table("spent_tickets", ATTEMPT_KEY, clustering=by_hash(*TICKET_KEY))
 
     def redeem(self, audited: DataFrame) -> None:
         """Give new audited attempts their outcomes, and enter each ticket's first use."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.concurrency import side_by_side
+from fieldlake.concurrency import meanwhile, side_by_side
 from fieldlake.functions.columns import evaluated_once
 from fieldlake.operators.attribution import SALESPERSON
 from fieldlake.operators.feed import EDIT_OPS
@@ -19,7 +22,7 @@ from fieldlake.operators.geofence import (
 )
 from fieldlake.operators.normalization import DEFAULT_GEOFENCE_RADIUS_M, round_coordinates
 from fieldlake.operators.sequences import top_per_key
-from fieldlake.sources.clustering import by_counter, by_hash
+from fieldlake.sources.clustering import by_counter, by_hash, matching
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store, Table
 
@@ -32,6 +35,8 @@ _LASTING = (SALESPERSON, "first_verdict")
 _SCORE_KEY = [*VISIT_KEY, "partner_id"]
 _SCORE_COLUMNS = (*VISIT_KEY, *SCORING_INPUTS, *SCORES, *_LASTING)
 
+_Lookup = Callable[[DataFrame], DataFrame]
+
 
 class VisitScores:
     """The scored visits, and a narrow table of each visit's and customer's latest state.
@@ -43,8 +48,7 @@ class VisitScores:
     """
 
     def __init__(self, store: Store):
-        buckets = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-        by_customer = by_hash(*CUSTOMER_KEY, buckets=buckets)
+        by_customer = by_hash(*CUSTOMER_KEY)
         by_id = by_counter("record_id", "tenant_id", "model")
         self.table = store.table("visit_geofence_scoring", _SCORE_KEY, clustering=by_customer)
         self._states = store.table("geofence_record_states", RECORD_KEY, clustering=by_id)
@@ -64,49 +68,35 @@ class VisitScores:
         """
         spark, models = changes.sparkSession, (VISIT_MODEL, CUSTOMER_MODEL)
         edits = changes.where(f"committed AND op IN {EDIT_OPS} AND model IN {models}")
-        edits, first_refresh = side_by_side(
-            spark,
-            lambda: materialize(edits.select(*RECORD_KEY, *_EDITED)),
-            lambda: self._start_states(partners),
-        )
-
-        def states_of(keys: DataFrame) -> DataFrame:
-            return self._states.read() if first_refresh else self._states.lookup(keys)
-
-        def visits_of(keys: DataFrame) -> DataFrame:
-            if first_refresh:
-                return self.table.read().join(keys, CUSTOMER_KEY, "left_semi")
-            return self.table.lookup(keys, CUSTOMER_KEY)
-
-        newer = materialize(newer_edits(edits, states_of(edits)))
-        moved = _of_model(newer, CUSTOMER_MODEL).selectExpr("tenant_id", "record_id AS partner_id")
-        visited = _of_model(newer, VISIT_MODEL).selectExpr(
-            "tenant_id", f"'{CUSTOMER_MODEL}' AS model", "partner_id AS record_id"
-        )
-        stored, known = side_by_side(spark, lambda: visits_of(moved), lambda: states_of(visited))
-        rescored = refresh_visit_geofence(stored, newer, current_customers(known, newer))
-        vacated = vacated_scores(newer, edits).withColumn("removed", F.lit(True))
-        written = rescored.withColumn("removed", F.lit(False))
-        self.table.merge(written.unionByName(vacated, allowMissingColumns=True), "removed")
+        if self._states.partitions():
+            newer, scores = _rescore(edits, self._states.lookup, self._visits_of)
+        else:
+            stored = self.table.read()
+            unedited = unedited_states(stored, partners)
+            with meanwhile(spark, lambda: self._states.replace(unedited)):
+                newer, scores = _rescore(
+                    edits, lambda _: unedited, lambda moved: matching(moved, CUSTOMER_KEY)(stored)
+                )
+        self.table.merge(scores, "removed")
         self._states.merge(newer.drop("former_partner_id"))
         return self.table
 
-    def _start_states(self, partners: DataFrame) -> bool:
-        """Store the states before any edit unless there are some, and say whether it did."""
-        if self._states.partitions():
-            return False
-        visits = self.table.read().selectExpr(
-            *("tenant_id", f"'{VISIT_MODEL}' AS model", "visit_id AS record_id"),
-            *("partner_id", *_LASTING),
-        )
-        customers = partners.selectExpr(
-            *("tenant_id", f"'{CUSTOMER_MODEL}' AS model", "partner_id AS record_id"),
-            *("partner_latitude AS latitude", "partner_longitude AS longitude"),
-        )
-        states = visits.unionByName(customers, allowMissingColumns=True)
-        unedited = ("bigint(NULL) AS seq", "'create' AS op", "double(NULL) AS radius_m")
-        self._states.replace(states.selectExpr("*", *unedited))
-        return True
+    def _visits_of(self, customers: DataFrame) -> DataFrame:
+        return self.table.lookup(customers, CUSTOMER_KEY)
+
+
+def unedited_states(scores: DataFrame, partners: DataFrame) -> DataFrame:
+    """The states of the visits and customers before any edit."""
+    visits = scores.selectExpr(
+        "tenant_id", f"'{VISIT_MODEL}' AS model", "visit_id AS record_id", "partner_id", *_LASTING
+    )
+    customers = partners.selectExpr(
+        *("tenant_id", f"'{CUSTOMER_MODEL}' AS model", "partner_id AS record_id"),
+        *("partner_latitude AS latitude", "partner_longitude AS longitude"),
+    )
+    return visits.unionByName(customers, allowMissingColumns=True).selectExpr(
+        "*", "bigint(NULL) AS seq", "'create' AS op", "double(NULL) AS radius_m"
+    )
 
 
 def newer_edits(edits: DataFrame, states: DataFrame) -> DataFrame:
@@ -168,17 +158,33 @@ def vacated_scores(newer: DataFrame, edits: DataFrame) -> DataFrame:
     decided = _of_model(newer, VISIT_MODEL).selectExpr(
         *RECORD_KEY, "former_partner_id", "partner_id AS current_id", "op = 'unlink' AS gone"
     )
+    possible = "array(former_partner_id, if(removes, former_partner_id, named_id))"
     return (
-        edits.selectExpr(*RECORD_KEY, "partner_id AS named_id")
+        edits.selectExpr(*RECORD_KEY, "partner_id AS named_id", "op = 'unlink' AS removes")
         .distinct()
         .join(decided, RECORD_KEY)
-        .withColumn("partner_id", F.explode(F.array("former_partner_id", "named_id")))
+        .withColumn("partner_id", F.explode(F.array_distinct(F.expr(possible))))
         .where("gone OR partner_id IS DISTINCT FROM current_id")
         .selectExpr("tenant_id", "record_id AS visit_id", "partner_id")
-        .distinct()
     )
 
 
+def _rescore(edits: DataFrame, states_of: _Lookup, visits_of: _Lookup) -> tuple[DataFrame, ...]:
+    """Return the edits that count, and the scores to write or, flagged ``removed``, to delete."""
+    edits = materialize(edits.select(*RECORD_KEY, *_EDITED))
+    newer = materialize(newer_edits(edits, states_of(edits)))
+    moved = _of_model(newer, CUSTOMER_MODEL).selectExpr("tenant_id", "record_id AS partner_id")
+    visited = _of_model(newer, VISIT_MODEL).selectExpr(
+        "tenant_id", f"'{CUSTOMER_MODEL}' AS model", "partner_id AS record_id"
+    )
+    lookups = partial(visits_of, moved), partial(states_of, visited)
+    stored, known = side_by_side(edits.sparkSession, *lookups)
+    rescored = refresh_visit_geofence(stored, newer, current_customers(known, newer))
+    vacated = vacated_scores(newer, edits).withColumn("removed", F.lit(True))
+    written = rescored.withColumn("removed", F.lit(False))
+    return newer, written.unionByName(vacated, allowMissingColumns=True)
+
+
 def _of_model(records: DataFrame, model: str) -> DataFrame:
     return records.where(F.col("model") == model)
 

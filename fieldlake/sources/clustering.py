@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOCATOR = "_locator"
@@ -26,6 +26,7 @@ PAGE_ROWS = 128
 MAX_RANGES = 256
 # The most locators or groups of them that a lookup brings to the application's own process.
 MAX_PROBES = 20_000
+IDS_PER_PARTITION_SETTING = "spark.fieldlake.idsPerPartition"
 IDS_PER_PARTITION = 1 << 16
 # Ranges of ids wrap around, so that sparse ids cannot give a table more partitions than this.
 ID_PARTITIONS = 1_021
@@ -52,6 +53,12 @@ class Clustering(NamedTuple):
     partition: str
     bloom_filter: bool = False
 
+    def sized_for(self, spark: SparkSession) -> Clustering:
+        """Take the width of an id range, or the number of buckets, from the session's settings."""
+        ids = int(spark.conf.get(IDS_PER_PARTITION_SETTING, str(IDS_PER_PARTITION)))
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._replace(partition=self.partition.format(ids=ids, buckets=buckets))
+
     def file_options(self) -> dict[str, object]:
         """The Parquet options under which the table is written."""
         options = {"parquet.page.row.count.limit": PAGE_ROWS}
@@ -92,17 +99,17 @@ def by_counter(counter: str, *groups: str) -> Clustering:
     group = f"shiftleft(xxhash64({', '.join(groups)}), {_COUNTER_BITS})"
     return Clustering(
         locator=f"{group} | ({number} & {(1 << _COUNTER_BITS) - 1})",
-        partition=f"int(pmod({number} div {IDS_PER_PARTITION}, {ID_PARTITIONS}))",
+        partition=f"int(pmod({number} div {{ids}}, {ID_PARTITIONS}))",
     )
 
 
-def by_hash(*columns: str, buckets: int) -> Clustering:
+def by_hash(*columns: str) -> Clustering:
     """Cluster by a key whose order says nothing about when it is needed.
 
     A bucket is a range of hashes, so a lookup's keys in other buckets match none of its pages.
     """
     hashed = f"xxhash64({', '.join(columns)})"
-    return Clustering(hashed, f"int(({hashed} >>> 32) * {buckets} >> 32)", bloom_filter=True)
+    return Clustering(hashed, f"int(({hashed} >>> 32) * {{buckets}} >> 32)", bloom_filter=True)
 
 
 def matching(rows: DataFrame, key: Sequence[str], within: Narrowing | None = None) -> Narrowing:

@@ -90,7 +90,7 @@ class Table:
         self.order_by = list(order_by)
         self.dated_by = dated_by
         self.days = days
-        self.clustering = clustering
+        self.clustering = clustering and clustering.sized_for(spark)
         self._schema: StructType | None = None
 
     def exists(self) -> bool:

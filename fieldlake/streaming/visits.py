@@ -26,13 +26,14 @@ from fieldlake.operators.order_claims import (
     claims_and_orders,
 )
 from fieldlake.sources.clustering import by_counter
+from fieldlake.sources.intake import LookupCopy, up_to_date
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 from fieldlake.streaming.runner import StreamJob, needed_by, recount, start, store_facts
 
 
 def stream_visit_geofence(
-    visits: DataFrame, partners: DataFrame, store: Store, every: str | None = None
+    visits: DataFrame, partners: DataFrame | LookupCopy, store: Store, every: str | None = None
 ) -> StreamJob:
     """Score arriving visits against the customers as they stand, and store each visit once."""
     layout = {"dated_by": "received_at", "clustering": by_counter("visit_id", "tenant_id")}
@@ -45,7 +46,7 @@ def stream_visit_geofence(
 
 
 def stream_visit_compliance(
-    visits: DataFrame, partners: DataFrame, store: Store, every: str | None = None
+    visits: DataFrame, partners: DataFrame | LookupCopy, store: Store, every: str | None = None
 ) -> StreamJob:
     """Keep on-site and off-site counts per salesperson and UTC day of check-in."""
     group = ["tenant_id", SALESPERSON, "visit_date"]
@@ -97,6 +98,9 @@ def _scoring_inputs(visits: DataFrame, *more: str | Column) -> DataFrame:
     return normalize_records(visits, "visits").select(*VISIT_KEY, *SCORING_INPUTS, *more)
 
 
-def _scored(batch: DataFrame, partners: DataFrame) -> DataFrame:
+def _scored(batch: DataFrame, partners: DataFrame | LookupCopy) -> DataFrame:
+    if isinstance(partners, LookupCopy):
+        with up_to_date(partners):
+            partners = partners.around(batch)
     customers = needed_by(batch, partners, CUSTOMER_KEY)
     return visit_geofence(visit_distance(batch.distinct(), customers))

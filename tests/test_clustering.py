@@ -7,14 +7,20 @@ from pathlib import Path
 import pytest
 
 from fieldlake.concurrency import side_by_side
-from fieldlake.sources.clustering import IDS_PER_PARTITION, PAGE_ROWS, by_counter, by_hash
+from fieldlake.sources.clustering import (
+    IDS_PER_PARTITION,
+    IDS_PER_PARTITION_SETTING,
+    PAGE_ROWS,
+    by_counter,
+    by_hash,
+)
 from fieldlake.sources.intake import LookupCopy, up_to_date
 from fieldlake.sources.scratch import scratch_dir, scratch_scope
 from fieldlake.sources.tables import Store, Table
-from tests.helpers import land, rows_of, rows_read
+from tests.helpers import configured, land, rows_of, rows_read
 
 KEY = ["tenant_id", "id"]
-BY_ID, BY_HASH = by_counter("id", "tenant_id"), by_hash(*KEY, buckets=4)
+BY_ID, BY_HASH = by_counter("id", "tenant_id"), by_hash(*KEY)
 
 
 def keys(spark, *rows):
@@ -71,11 +77,13 @@ def test_compaction_rewrites_only_the_ranges_that_were_written_again(spark):
     assert rows_of(table.lookup(changes), "tenant_id") == [("b",)]
 
 
-def test_a_table_keeps_its_buckets_when_a_later_run_would_choose_others(spark):
-    path = Store(spark).table("table", KEY, clustering=BY_HASH).replace(history(spark, 20)).path
-    later = Table(spark, path, KEY, clustering=by_hash(*KEY, buckets=7))
+@pytest.mark.parametrize("clustering", [BY_ID, BY_HASH])
+def test_a_table_keeps_its_partitions_when_a_later_run_would_choose_others(spark, clustering):
+    with configured(spark, {IDS_PER_PARTITION_SETTING: "6", "spark.sql.shuffle.partitions": "7"}):
+        first = Store(spark).table("table", KEY, clustering=clustering).replace(history(spark, 20))
+    later = Table(spark, first.path, KEY, clustering=clustering)
     later.append(history(spark, 40).where("id >= 20"))
-    assert later.lookup(history(spark, 40)).count() == 80 and max(later.partitions()) == 3
+    assert later.lookup(history(spark, 40)).count() == 80 and later.partitions() == set(range(7))
 
 
 def test_a_copy_follows_new_files_and_starts_again_when_one_is_replaced(spark, tmp_path):

@@ -8,7 +8,7 @@ from fieldlake.plans import outbox, retail, streams, tickets, visits
 from fieldlake.sources.clustering import IDS_PER_PARTITION, PAGE_ROWS
 from fieldlake.sources.tables import Store, Table
 from tests.awkward import ACCOUNTS
-from tests.helpers import at, land, rows_of, rows_read, use, write_inputs
+from tests.helpers import at, configured, land, rows_of, rows_read, use, write_inputs
 
 ROWS_PER_WEEK = 300
 SHOP = {"latitude": 25.2, "longitude": 55.3}
@@ -121,6 +121,13 @@ def test_the_check_for_repeats_does_not_read_the_whole_week(spark, tmp_path):
     assert Store(spark, tmp_path / "out").table("stream_visit_geofence").read().count() == 20_002
 
 
+def test_a_batch_of_visits_does_not_read_a_large_table_of_customers(spark, tmp_path, histories):
+    job, batch = streams.stream_visit_geofence, rows_of_weeks([30], 20)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        read = rows_read_by_a_second_run(spark, tmp_path, job, histories[30], batch)
+    assert read < len(histories[30]["partners"]) / 10
+
+
 def test_one_late_punch_does_not_read_everyones_later_weeks(spark, tmp_path):
     def punches(week, employees):
         numbers = ((2 * (week * 10**4 + each) + end, each) for each in employees for end in (0, 1))
