@@ -14,6 +14,8 @@ from fieldlake.llm.arrays import bounds_of, place_in_run
 NO_NODE = -1
 
 _BATCH = 256
+# Choosing the best nodes costs more than scoring new ones, so several expansions share a choice.
+_EXPANDED_AT_ONCE = 4
 
 
 class Hnsw:
@@ -72,15 +74,17 @@ class Hnsw:
         return np.concatenate(found)
 
     def _insert(self, new: np.ndarray, level: int, beam: int) -> None:
-        nodes = np.zeros((len(new), 1), np.intp)
-        for layer in reversed(range(len(self._layers))):
-            width = beam if layer <= level else 1
-            nodes, nearness = self._search_layer(self.vectors[new], nodes, layer, width)
-            if layer <= level:
-                chosen = self._diverse(nodes, nearness, self.degree)
-                self._layers[layer][new, : chosen.shape[1]] = chosen
-                row, slot = np.nonzero(chosen != NO_NODE)
-                self._link_back(chosen[row, slot], new[row], layer)
+        """Link new nodes to some of the ``beam`` nearest older ones, in each of their layers.
+
+        In a shard of some thousand nodes, one matrix product finds those faster than a walk does.
+        """
+        nearness, kept = self.vectors[new] @ self.vectors[: new[0]].T, min(beam, new[0])
+        nodes = np.argpartition(nearness, -kept, axis=1)[:, -kept:]
+        chosen = self._diverse(nodes, np.take_along_axis(nearness, nodes, 1), self.degree)
+        row, slot = np.nonzero(chosen != NO_NODE)
+        for layer in range(level + 1):
+            self._layers[layer][new, : chosen.shape[1]] = chosen
+            self._link_back(chosen[row, slot], new[row], layer)
 
     def _link_back(self, targets: np.ndarray, sources: np.ndarray, layer: int) -> None:
         """Add each source to its target's neighbours, and thin out the lists that overflow."""
@@ -115,7 +119,7 @@ class Hnsw:
     def _search_layer(
         self, queries: np.ndarray, entries: np.ndarray, layer: int, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Expand each query's nearest unexpanded node until its ``beam`` best are all expanded."""
+        """Expand each query's nearest unexpanded nodes until its ``beam`` best are all expanded."""
         links = self._layers[layer]
         nodes = np.full((len(queries), beam), NO_NODE, np.intp)
         nodes[:, : entries.shape[1]] = entries
@@ -125,12 +129,19 @@ class Hnsw:
         # The spare last column is where NO_NODE points.
         visited = np.zeros((len(queries), len(links) + 1), bool)
         visited[active[:, None], nodes] = True
-        while len(active):
+
+        def expand_nearest() -> np.ndarray:
             slot = promise[active].argmax(1)
             promise[active, slot] = -np.inf
             reached = links[nodes[active, slot]]
-            reached = np.where(visited[active[:, None], reached], NO_NODE, reached)
-            visited[active[:, None], reached] = True
+            cells = active[:, None] * visited.shape[1] + reached
+            unseen = np.where(visited.take(cells), NO_NODE, reached)
+            visited.put(cells, True)
+            return unseen
+
+        while len(active):
+            reached = np.hstack([expand_nearest() for _ in range(min(_EXPANDED_AT_ONCE, beam))])
+            reached = np.sort(reached)[:, -(reached != NO_NODE).sum(1).max() :]
             scores = self._nearness(queries[active], reached)
 
             merged = np.hstack([nearness[active], scores])

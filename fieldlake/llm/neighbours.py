@@ -45,7 +45,7 @@ def build_index(
     """Index every usable row, as one row of flat arrays per shard of about ``shard_size`` vectors.
 
     Equal vectors of a shard share a node, so copies cannot crowd out a node's other neighbours.
-    ``degree`` is the number of links that a new node gets, chosen from the ``beam`` nearest found.
+    ``degree`` is the number of links that a new node gets, chosen from the ``beam`` nearest.
     Store the result with ``write_index`` before searching it.
     """
 
