@@ -43,7 +43,7 @@ _SMOOTHING = 0.1
 _RULED_OUT = -1e4
 _BACKGROUND_PRIOR = 0.01
 # Text is strange once its n-grams are this share of the way from the learned ones to random ones.
-_TOLERATED_RARITY = 0.2
+_TOLERATED_RARITY = 0.15
 _SCORED_BYTES = 16 << 20
 _PREDICTION_TYPE = (
     "struct<lang_pred: string, score: double, "
@@ -120,7 +120,7 @@ def train_language_model(
     pooled = grams.sum(1, keepdims=True) + 1
     own_share = grams / grams.sum(0, np.float64)
     gram_scores = np.log((1 - _SMOOTHING) * own_share / (pooled / pooled.sum()) + _SMOOTHING)
-    gram_scores = np.column_stack([gram_scores, _strangeness(own_share, 1 / pooled.sum())])
+    gram_scores = np.column_stack([gram_scores, _strangeness(grams)])
     return LanguageModel(
         languages,
         np.log(np.append(scripts.sum(0) / scripts.sum(), _BACKGROUND_PRIOR)),
@@ -236,10 +236,14 @@ def _predict(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa
     )
 
 
-def _strangeness(shares: np.ndarray, least_share: float) -> np.ndarray:
-    """How much rarer each n-gram is, in the language most used to it, than text tolerably is."""
-    familiarity = np.log(shares.max(1, initial=0) + least_share)
-    learned = (familiarity @ shares).min(initial=0)
+def _strangeness(counts: np.ndarray) -> np.ndarray:
+    """How much rarer each n-gram is, in the language most used to it, than text tolerably is.
+
+    One use of each is left out, so that a mislabelled text cannot vouch for itself.
+    """
+    totals = counts.sum(0, np.float64)
+    familiarity = np.log(((counts - 1) / totals).max(1, initial=0) + 1 / (totals.sum() + _FEATURES))
+    learned = (familiarity @ counts / totals).min(initial=0)
     return learned + _TOLERATED_RARITY * (familiarity.mean() - learned) - familiarity
 
 

@@ -102,7 +102,8 @@ def test_gibberish_and_an_untrained_language_are_dropped_from_a_real_corpus(spar
         return " ".join(map("".join, spelled))
 
     finnish = "Kävelimme eilen järven rannalla ja näimme kaksi valkoista joutsenta."
-    strange = ["qqqq zzzz xxxx", finnish, *(noise(draw.randint(5, 60)) for _ in range(200))]
+    polish = "Wczoraj spacerowaliśmy nad jeziorem i widzieliśmy dwa białe łabędzie."
+    strange = ["qqqq zzzz xxxx", finnish, polish, *(noise(draw.randint(5, 60)) for _ in range(200))]
     corpus = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text", "lang")
     mixed = corpus.union(documents(spark, [(-n, text, "en") for n, text in enumerate(strange, 1)]))
     kept = [n for (n,) in rows_of(keep_identified(mixed, train_language_model(mixed)), "doc_id")]
