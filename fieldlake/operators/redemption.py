@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.concurrency import side_by_side
+from fieldlake.concurrency import meanwhile, side_by_side
 from fieldlake.operators.tickets import (
     ATTEMPT_KEY,
     TICKET_KEY,
@@ -24,7 +24,8 @@ class Redemptions:
     Ticket ids are random. That table is therefore clustered by their hash and has Bloom filters,
     and looking up a ticket that was never used reads no row.
 
-    The outcomes are written last: after a stop, the same attempts lead to the same changes again.
+    An attempt is remembered before it enters the ledger, so any entry can be withdrawn later. The
+    outcomes are written last: after a stop, the same attempts lead to the same changes again.
     """
 
     def __init__(self, store: Store):
@@ -60,13 +61,9 @@ class Redemptions:
         withdrawn = ousted.selectExpr(*ATTEMPT_KEY, "ts AS create_date", "true AS removed")
         entries = entered.withColumn("removed", F.lit(False))
         entries = entries.unionByName(withdrawn, allowMissingColumns=True)
-        unrecorded = _acceptances(entered).join(holders, ATTEMPT_KEY, "left_anti")
-        overturned, *_ = side_by_side(
-            audited.sparkSession,
-            lambda: self._uses_since(ousted),
-            lambda: self._spent.append(unrecorded),
-            lambda: self.ledger.merge(_by_time(entries), "removed"),
-        )
+        self._spent.append(_acceptances(entered).join(holders, ATTEMPT_KEY, "left_anti"))
+        with meanwhile(uses.sparkSession, lambda: self.ledger.merge(_by_time(entries), "removed")):
+            overturned = self._uses_since(ousted)
         self.outcomes.merge(_labelled(_with_earlier(audited, overturned), first_uses))
 
     def _uses_since(self, ousted: DataFrame) -> DataFrame:
