@@ -32,8 +32,8 @@ def hot_key_rows(rows: DataFrame) -> int:
     return task_size // _TYPICAL_ROW_BYTES + 1
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The heaviest keys as ``_hot_key`` (a hash) and their number of ``_rows``.
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """The heaviest keys as ``_hot_key`` (a hash) and their ``_rows``, each counted by ``weight``.
 
     There are at most ``MAX_HOT_KEYS`` rows of two numbers, which is safe to broadcast or collect.
     A key that is left out has less than a 10,000th of all rows and is processed whole. Being
@@ -41,7 +41,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.expr(f"sum({weight}) AS _rows"))
         .where(f"_rows > {hot_key_rows(rows)}")
         .orderBy(F.desc("_rows"), "_hot_key")
         .limit(MAX_HOT_KEYS)
@@ -55,14 +55,16 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     strategy: str | None = None,
+    weight: str = "1",
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no hot key of ``facts`` lands in one task.
 
     The facts of a hot key are dealt out by the hash of their ``spread_by`` columns, and only
     that key's lookup rows are copied to meet them. ``strategy`` is a join hint, such as ``merge``.
+    Where a fact turns into many rows after the join, ``weight`` is SQL for how many at most.
     """
     salts = f"int(least(ceil(_rows / {hot_key_rows(facts)}), {MAX_SALTS})) AS _salts"
-    hot = hot_keys(facts, keys).selectExpr("_hot_key", salts)
+    hot = hot_keys(facts, keys, weight).selectExpr("_hot_key", salts)
     salt_count = F.expr("coalesce(_salts, 1)")
     dealt = _mark_hot(facts, keys, hot).withColumn("_salt", F.pmod(F.hash(*spread_by), salt_count))
     copied = _mark_hot(lookup, keys, hot).withColumn(
@@ -78,6 +80,7 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    weight: str = "1",
 ) -> DataFrame:
     """A ``salted_join``, or a plain one if ``lookup`` is small enough for Spark to broadcast.
 
@@ -85,7 +88,7 @@ def lookup_join(
     """
     if facts.isStreaming or fits_a_broadcast(lookup):
         return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, spread_by, how)
+    return salted_join(facts, lookup, keys, spread_by, how, weight=weight)
 
 
 def fits_a_broadcast(rows: DataFrame) -> bool:

@@ -29,6 +29,11 @@ def test_only_keys_larger_than_a_task_are_hot(spark):
     assert rows_of(hot_keys(rows, ["key"]), "_rows") == [(300_000,)]
 
 
+def test_a_key_with_few_but_heavy_rows_is_hot(spark):
+    rows = spark.range(900).selectExpr("id % 3 AS key", "if(id % 3 = 0, 1000, 1) AS copies")
+    assert rows_of(hot_keys(rows, ["key"], weight="copies"), "_rows") == [(300_000,)]
+
+
 def test_a_sliced_scan_equals_a_walk_through_each_key(lopsided, everything_hot):
     rows, table = lopsided
     scanned = sequences.scan_in_order(
