@@ -3,7 +3,7 @@
 A visit is a series of *versions* and a customer a series of *places*, each valid from the ``seq``
 of the edit that made it. An edit of a visit is judged against the customers' places at that moment,
 which one timeline per customer supplies. A customer's move is judged against the versions that
-named the customer at that moment.
+named the customer at that moment, and whose geofence it may have crossed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.geo import has_fix, haversine_m, within_radius
+from fieldlake.operators.crossings import possible_crossings
 from fieldlake.operators.feed import edits_of
 from fieldlake.operators.geofence import (
     CHECK_IN_POINT,
@@ -27,7 +28,6 @@ from fieldlake.operators.normalization import (
     round_coordinates,
 )
 from fieldlake.operators.sequences import following, preceding, running_max, scan_in_order
-from fieldlake.operators.skew import salted_join
 from fieldlake.sources.scratch import materialize
 
 _EXPORTED = f"{-(2**63)}L AS seq"
@@ -132,13 +132,12 @@ def _visit_edits(versions: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _customer_moves(versions: DataFrame, places: DataFrame) -> DataFrame:
-    held = versions.selectExpr(
-        *VISIT_KEY, "version.partner_id", "version", "received", "seq AS since", "until"
-    )
+    fences = versions.selectExpr(*VISIT_KEY, "version.*", "received", "seq AS since", "until")
     return (
-        salted_join(held, places.where("model IS NOT NULL"), CUSTOMER_KEY, ["visit_id", "since"])
-        .where("seq > since AND (until IS NULL OR seq < until) AND commit_ts > received")
+        possible_crossings(fences, places.where("model IS NOT NULL"))
+        .withColumn("version", F.struct("point", "radius_m"))
         .withColumns({"before": _score("left"), "after": _score("place")})
+        .where("after.on_site = enters")
         .select(*VISIT_KEY, *_AUTHORSHIP, "before", "after")
     )
 
