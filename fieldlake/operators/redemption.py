@@ -12,7 +12,7 @@ from fieldlake.operators.tickets import (
     detect_ticket_replays,
     spent_tickets,
 )
-from fieldlake.sources.clustering import by_counter, by_hash, matching
+from fieldlake.sources.clustering import by_counter, by_hash
 from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 
@@ -22,7 +22,8 @@ class Redemptions:
 
     The ledger is purged, so a third, narrow table remembers each attempt that was ever accepted.
     Ticket ids are random. That table is therefore clustered by their hash and has Bloom filters,
-    and looking up a ticket that was never used reads no row.
+    and looking up a ticket that was never used reads no row. A fourth, laid out alike, lists all
+    valid uses. It is searched only when a late attempt overturns a ticket's first use.
 
     An attempt is remembered before it enters the ledger, so any entry can be withdrawn later. The
     outcomes are written last: after a stop, the same attempts lead to the same changes again.
@@ -35,6 +36,7 @@ class Redemptions:
         )
         self.ledger = store.table("ticket_ledger", ATTEMPT_KEY, dated_by="create_date", days=1)
         self._spent = store.table("spent_tickets", ATTEMPT_KEY, clustering=by_hash(*TICKET_KEY))
+        self._uses = store.table("ticket_uses", ATTEMPT_KEY, clustering=by_hash(*TICKET_KEY))
 
     def redeem(self, audited: DataFrame) -> None:
         """Give new audited attempts their outcomes, and enter each ticket's first use."""
@@ -42,18 +44,20 @@ class Redemptions:
         if self.outcomes.exists():
             self._redeem_against_history(audited)
             return
-        first_uses = materialize(spent_tickets(audited))
-        side_by_side(
-            audited.sparkSession,
-            lambda: self._spent.replace(_acceptances(first_uses)),
-            lambda: self.ledger.replace(_by_time(first_uses)),
-        )
+        with meanwhile(audited.sparkSession, lambda: self._uses.replace(_valid_uses(audited))):
+            first_uses = materialize(spent_tickets(audited))
+            side_by_side(
+                audited.sparkSession,
+                lambda: self._spent.replace(_acceptances(first_uses)),
+                lambda: self.ledger.replace(_by_time(first_uses)),
+            )
         self.outcomes.replace(_labelled(audited, first_uses))
 
     def _redeem_against_history(self, audited: DataFrame) -> None:
-        uses = audited.where("verdict = 'valid'")
-        holders = materialize(_as_valid(self._spent.lookup(uses, TICKET_KEY)))
-        first_uses = materialize(spent_tickets(_with_earlier(uses, holders)))
+        spark, uses = audited.sparkSession, audited.where("verdict = 'valid'")
+        with meanwhile(spark, lambda: self._uses.append(_valid_uses(audited))):
+            holders = materialize(_as_valid(self._spent.lookup(uses, TICKET_KEY)))
+            first_uses = materialize(spent_tickets(_with_earlier(uses, holders)))
         entered = first_uses.join(uses, ATTEMPT_KEY, "left_semi")
         ousted = holders.join(entered, TICKET_KEY, "left_semi")
         ousted = ousted.join(entered, ATTEMPT_KEY, "left_anti")
@@ -61,16 +65,19 @@ class Redemptions:
         withdrawn = ousted.selectExpr(*ATTEMPT_KEY, "ts AS create_date", "true AS removed")
         entries = entered.withColumn("removed", F.lit(False))
         entries = entries.unionByName(withdrawn, allowMissingColumns=True)
-        self._spent.append(_acceptances(entered).join(holders, ATTEMPT_KEY, "left_anti"))
-        with meanwhile(uses.sparkSession, lambda: self.ledger.merge(_by_time(entries), "removed")):
-            overturned = self._uses_since(ousted)
+
+        def enter() -> None:
+            self._spent.append(_acceptances(entered).join(holders, ATTEMPT_KEY, "left_anti"))
+            self.ledger.merge(_by_time(entries), "removed")
+
+        with meanwhile(spark, enter):
+            # A run that was stopped and repeated has listed its uses twice.
+            overturned = _as_valid(self._uses.lookup(ousted, TICKET_KEY)).distinct()
         self.outcomes.merge(_labelled(_with_earlier(audited, overturned), first_uses))
 
-    def _uses_since(self, ousted: DataFrame) -> DataFrame:
-        """The stored uses of these former holders' tickets. None is older than its holder."""
-        first = min(self.outcomes.partitions_of(ousted), default=None)
-        weeks = {week for week in self.outcomes.partitions() if first and week >= first}
-        return _as_valid(self.outcomes.read(matching(ousted, TICKET_KEY), weeks))
+
+def _valid_uses(audited: DataFrame) -> DataFrame:
+    return audited.where("verdict = 'valid'").select(*ATTEMPT_KEY, "jti", "ts")
 
 
 def _acceptances(first_uses: DataFrame) -> DataFrame:

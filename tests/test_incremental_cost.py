@@ -113,6 +113,18 @@ def test_moving_one_customer_reads_one_bucket_once(spark, tmp_path, histories, m
     assert rows_of(written, "visit_id", "within_geofence") == [(4, False)]
 
 
+def test_a_late_first_use_reads_only_the_uses_of_its_own_ticket(spark, tmp_path):
+    replays = [use(-n, at(hours=n), jti="ticket 5") for n in (2, 3)]
+    week = [*(use(n, at(seconds=n), jti=f"ticket {n}") for n in range(20_000)), *replays]
+    tables = [{"ticket_attempts": rows} for rows in (week, [use(-1, at(hours=-1), jti="ticket 5")])]
+    read = rows_read_by_a_second_run(spark, tmp_path, tickets.ticket_redemption, *tables)
+    assert read <= 8 * PAGE_ROWS
+    outcomes = Store(spark, tmp_path / "out").table("ticket_redemption").read()
+    columns = ("attempt_id", "outcome", "accepted_attempt_id")
+    overturned = rows_of(outcomes.where("jti = 'ticket 5' AND attempt_id != -1"), *columns)
+    assert overturned == [(-3, "replay", -1), (-2, "replay", -1), (5, "replay", -1)]
+
+
 def test_the_check_for_repeats_does_not_read_the_whole_week(spark, tmp_path):
     week = {"visits": [dict(visit_id=n) for n in range(20_000)]}
     batch = {"visits": [dict(visit_id=n) for n in (5, 12_345, 20_000, 20_001)]}
