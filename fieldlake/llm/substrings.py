@@ -17,13 +17,14 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.arrays import binary_array, bounds_of, piece_of, runs, struct_lists
 from fieldlake.llm.frames import document_key, materialize_and_release, valid_text
 from fieldlake.llm.kmers import repeated_walks
 from fieldlake.llm.words import Words, text_blocks
+from fieldlake.operators.skew import lookup_join
 
 # Paths are compacted in stretches of this many edges, which bounds every group of nodes.
 _STRETCH_EDGES = 4096
@@ -52,11 +53,12 @@ def remove_repeated_spans(documents: DataFrame, window: int = 20, **kmer_options
     texts = documents.select(document_key(), valid_text())
     walks = materialize_and_release(repeated_walks(texts, window, **kmer_options))
     uses = _verified(unitig_uses(walks), texts, window)
-    place = F.struct("doc", "start")
-    # Stored, so that Spark can split the join where very many documents share a passage.
-    earliest = materialize_and_release(uses.groupBy("digest").agg(F.min(place).alias("earliest")))
-    later = uses.join(earliest, "digest").where(place > F.col("earliest"))
-    return texts.join(_spans(later, window), "doc", "left").mapInArrow(_cut_spans, _RESULT_SCHEMA)
+    # Each earliest use is listed again to cancel itself, so nothing is joined on a shared passage.
+    first = F.min(F.struct("doc", "start", "edges")).alias("first")
+    earliest = uses.groupBy("digest").agg(first).selectExpr("first.*", "-1 AS cover")
+    covers = uses.selectExpr("doc", "start", "edges", "1 AS cover").unionByName(earliest)
+    covered = texts.join(_spans(covers, window, "cover"), "doc", "left")
+    return covered.mapInArrow(_cut_spans, _RESULT_SCHEMA)
 
 
 def unitig_uses(walks: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def unitig_uses(walks: DataFrame) -> DataFrame:
 
     Node ``n`` lies between the edges ``n - 1`` and ``n``. The graph branches, or a text ends,
     exactly at the nodes where some walk enters or leaves, so a unitig runs from one such node to
-    the next.
+    the next. The walks along a much-used stretch are spread over many tasks.
     """
     size = _STRETCH_EDGES
     paths = walks.selectExpr(
@@ -76,21 +78,19 @@ def unitig_uses(walks: DataFrame) -> DataFrame:
         f"greatest(edge, stretch * {size}) AS entry",
         f"least(edge + edges, (stretch + 1) * {size}) AS exit",
     )
-    along = Window.partitionBy("stretch").orderBy("node")
     junctions = materialize_and_release(
         paths.selectExpr("stretch", "explode(array(entry, exit)) AS node")
         .distinct()
-        .withColumn("unitig", F.row_number().over(along))
-        .withColumn("edges", F.lead("node").over(along) - F.col("node"))
+        .groupBy("stretch")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     )
-    entries = junctions.selectExpr("stretch", "node AS entry", "unitig AS first_unitig")
-    exits = junctions.selectExpr("stretch", "node AS exit", "unitig - 1 AS last_unitig")
+    unitigs = "arrays_zip(slice(nodes, first, last - first), slice(nodes, first + 1, last - first))"
     return (
-        paths.join(entries, ["stretch", "entry"])
-        .join(exits, ["stretch", "exit"])
-        .withColumn("unitig", F.explode(F.sequence("first_unitig", "last_unitig")))
-        .join(junctions, ["stretch", "unitig"])
-        .selectExpr("doc", "node + shift AS start", "node AS edge", "edges")
+        lookup_join(paths, junctions, ["stretch"], ["doc", "shift"], weight="exit - entry")
+        .withColumn("first", F.expr("int(array_position(nodes, entry))"))
+        .withColumn("last", F.expr("int(array_position(nodes, exit))"))
+        .selectExpr("doc", "shift", f"inline({unitigs}) AS (node, next_node)")
+        .selectExpr("doc", "node + shift AS start", "node AS edge", "next_node - node AS edges")
     )
 
 
@@ -131,7 +131,7 @@ def _with_digests(uses: DataFrame, texts: DataFrame, window: int) -> DataFrame:
 
 
 def _spans(uses: DataFrame, window: int, *details: str) -> DataFrame:
-    """List each document's uses as ranges of words. It has fewer of them than it has words."""
+    """List each document's uses as ranges of words. It has at most two of them per word."""
     end = (F.col("start") + F.col("edges") + (window - 1)).alias("end")
     return uses.groupBy("doc").agg(F.collect_set(F.struct("start", end, *details)).alias("spans"))
 
@@ -143,11 +143,13 @@ def _span_bounds(spans: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove the words at which the ``cover`` of the spans adds up to more than zero."""
     for block in text_blocks(batches):
         words = Words.of(block["text"])
         bounds = words.text_bounds
+        cover = block["spans"].flatten().field("cover").to_numpy()
         opened, closed = (
-            np.bincount(places, minlength=bounds[-1] + 1)
+            np.bincount(places, cover, minlength=bounds[-1] + 1)
             for places in _span_bounds(block["spans"], words)
         )
         removed = np.cumsum(opened - closed)[:-1] > 0

@@ -9,7 +9,7 @@ import pytest
 
 from fieldlake.llm.jobs import read_corpus_table, repeated_span_report
 from fieldlake.llm.substrings import remove_repeated_spans, unitig_uses
-from tests.helpers import rows_of
+from tests.helpers import configured, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
 
@@ -62,6 +62,22 @@ def test_odd_rows_long_copies_and_a_passage_in_most_documents(spark):
     assert found == plain_dedup(rows, 20)
 
 
+def test_salting_a_shared_passage_changes_nothing(spark, everything_hot):
+    shared = [(n, f"{prose(n % 7, n)} {prose(20 + n % 9, 'shared')}") for n in range(100, 160)]
+    rows = [*tangled_rows(5), *shared, *shared[:3]]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert dedup(documents(spark, rows), 5, block_bytes=900) == plain_dedup(rows, 5)
+
+
+def test_the_uses_of_one_passage_are_listed_by_many_tasks(spark):
+    walks = spark.range(3_000).selectExpr("id AS doc", "0L AS start", "0L AS edge", "900L AS edges")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, settings):
+        tasks = unitig_uses(walks).selectExpr("spark_partition_id() AS task").groupBy("task")
+        uses = [count for _, count in tasks.count().collect()]
+    assert sum(uses) == 3_000 and max(uses) < 2_000
+
+
 def test_walks_are_cut_exactly_where_another_enters_or_leaves(spark):
     walks = [("a", 0, 100, 10), ("b", 5, 100, 10), ("c", 2, 104, 3), ("d", 0, 500, 4)]
     uses = unitig_uses(spark.createDataFrame(walks, ["doc", "start", "edge", "edges"]))
