@@ -6,8 +6,8 @@ integer inner products of quantized vectors, so the triples are the same on any
 partitioning.
 
 The corpus is never shuffled. Each block of anchors is broadcast and meets it twice, in tiles: once
-to find the positives, and once to fill the window of scores that each positive sets. Only a tile's
-best few rows per window leave a task.
+to find the positives, and once to fill the window of scores that each positive sets. A task keeps
+the best few rows per window, and only those leave it, however many rows it has scored.
 """
 
 from __future__ import annotations
@@ -62,6 +62,40 @@ class _AnchorTile(NamedTuple):
     windows: _Windows
 
 
+class _Leaders:
+    """The best ``limit`` rows so far in each of some windows.
+
+    Once a window is full, its low end rises to its last leader's score. Fewer and fewer rows then
+    fall inside it, and only those are sorted.
+    """
+
+    def __init__(self, windows: _Windows, limit: int):
+        self._windows, self._limit, self._low = windows, limit, windows.low.copy()
+        self._held = np.empty((3, 0), np.int64)
+
+    def offer(self, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the scores of the tile's anchors for the rows with these ids."""
+        of_window = scores[self._windows.anchor]
+        inside = (of_window >= self._low[:, None]) & (of_window <= self._windows.high[:, None])
+        window, row = np.divmod(np.flatnonzero(inside), len(ids))
+        offered = np.stack([window, of_window[window, row], ids[row]])
+        rows = np.hstack([self._held, offered[:, ids[row] != self._windows.anchor_id[window]]])
+        window, score, vec_id = rows
+        rows = rows[:, np.lexsort((vec_id, -score, window))]
+        rows = rows[:, run_starts(*rows)]
+        place = place_in_run(rows[0])
+        self._held = rows[:, place < self._limit]
+        full, last_score, _ = rows[:, place == self._limit - 1]
+        self._low[full] = last_score
+
+    def hits(self) -> pa.RecordBatch:
+        """Return the leaders, each with the anchor and positive of its window."""
+        window, score, vec_id = self._held
+        pair = [self._windows.anchor_id[window], self._windows.positive_id[window]]
+        names = ["anchor_id", "positive_id", "vec_id", "score"]
+        return pa.record_batch([*pair, vec_id, score], names)
+
+
 def mine_hard_negatives(
     vectors: DataFrame,
     anchors: DataFrame,
@@ -165,46 +199,25 @@ def _anchor_tiles(anchors: pa.Table, windows: pa.Table) -> list[_AnchorTile]:
 def _search(
     batches: Iterable[pa.RecordBatch], tiles: Broadcast, limit: int, same_label: bool
 ) -> Iterator[pa.RecordBatch]:
+    searches = [(tile, _Leaders(tile.windows, limit)) for tile in tiles.value]
     for batch in batches:
         for first in range(0, batch.num_rows, _TILE_ROWS):
-            rows = batch.slice(first, _TILE_ROWS)
-            if hits := list(_search_rows(rows, tiles.value, limit, same_label)):
-                yield pa.concat_batches(hits)
+            _offer_rows(batch.slice(first, _TILE_ROWS), searches, same_label)
+    if searches:
+        yield pa.concat_batches([leaders.hits() for _, leaders in searches])
 
 
-def _search_rows(
-    rows: pa.RecordBatch, tiles: list[_AnchorTile], limit: int, same_label: bool
-) -> Iterator[pa.RecordBatch]:
+def _offer_rows(
+    rows: pa.RecordBatch, searches: list[tuple[_AnchorTile, _Leaders]], same_label: bool
+) -> None:
     all_ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
-    vectors, label = _padded(rows["vector"]), None
-    for tile in tiles:
+    vectors, label = ResidueMatrix(_padded(rows["vector"])), None
+    for tile, leaders in searches:
         if tile.label != label:
             label, eligible = tile.label, (labels == tile.label) == same_label
-            ids, candidates = all_ids[eligible], ResidueMatrix(vectors[eligible])
+            ids, candidates = all_ids[eligible], vectors.select(eligible)
         if len(ids):
-            scores = inner_products(tile.vectors, candidates)
-            yield _best_in_windows(scores, ids, tile.windows, limit)
-
-
-def _best_in_windows(
-    scores: np.ndarray, ids: np.ndarray, windows: _Windows, limit: int
-) -> pa.RecordBatch:
-    """Select each window's best rows. Only those that score inside the window are sorted."""
-    of_window = scores[windows.anchor]
-    inside = (of_window >= windows.low[:, None]) & (of_window <= windows.high[:, None])
-    window, row = np.nonzero(inside & (ids != windows.anchor_id[:, None]))
-    score, vec_id = of_window[window, row], ids[row]
-    order = np.lexsort((vec_id, -score, window))
-    order = order[run_starts(window[order], score[order], vec_id[order])]
-    best = order[place_in_run(window[order]) < limit]
-    return pa.record_batch(
-        {
-            "anchor_id": windows.anchor_id[window[best]],
-            "positive_id": windows.positive_id[window[best]],
-            "vec_id": vec_id[best],
-            "score": score[best],
-        }
-    )
+            leaders.offer(inner_products(tile.vectors, candidates), ids)
 
 
 def _padded(vectors: pa.ListArray) -> np.ndarray:

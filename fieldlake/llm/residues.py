@@ -9,6 +9,7 @@ remainder theorem. Residues and digits are centred on zero, which gives the sign
 from __future__ import annotations
 
 import math
+from copy import copy
 
 import numpy as np
 
@@ -24,16 +25,26 @@ class ResidueMatrix:
 
     def __init__(self, rows: np.ndarray):
         self.rows = rows
-        squares = np.square(rows, dtype=np.float64).sum(axis=1)
-        # Rounded up, so that it bounds the true length whatever the error of the sum.
-        self.longest = math.sqrt(squares.max(initial=0)) * (1 + 1e-9)
+        self._squares = np.square(rows, dtype=np.float64).sum(axis=1)
+        self._chosen: np.ndarray | slice = slice(None)
         self._residues: dict[int, np.ndarray] = {}
 
+    @property
+    def longest(self) -> float:
+        """The length of the longest row, rounded up by more than the error of a sum of squares."""
+        return math.sqrt(self._squares[self._chosen].max(initial=0)) * (1 + 1e-9)
+
+    def select(self, chosen: np.ndarray) -> ResidueMatrix:
+        """Return a view of the ``rows`` where ``chosen`` is true. All views share the residues."""
+        view = copy(self)
+        view._chosen = np.flatnonzero(chosen)
+        return view
+
     def residues(self, prime: int) -> np.ndarray:
         """Return the rows modulo ``prime``, centred, as float32."""
         if prime not in self._residues:
             self._residues[prime] = _centred(self.rows % prime, prime).astype(np.float32)
-        return self._residues[prime]
+        return self._residues[prime][self._chosen]
 
 
 def primes_for(bound: float) -> tuple[int, ...]:

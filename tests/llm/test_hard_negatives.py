@@ -94,6 +94,13 @@ def test_both_ends_of_the_window_count_and_ties_go_to_the_smaller_id(spark):
     ]
 
 
+def test_a_tie_in_a_later_tile_still_enters_a_full_window(spark):
+    rows = [(vec_id, int(vec_id > 1), [1.0]) for vec_id in range(5_000)]
+    vectors = table(spark, rows).coalesce(1).sortWithinPartitions("vec_id", ascending=False)
+    result = mine_hard_negatives(vectors, table(spark, rows[:1]))
+    assert rows_of(result, "rank", "negative_id") == [(rank, rank + 1) for rank in range(1, 6)]
+
+
 def test_odd_rows_and_a_vector_that_a_third_of_the_rows_share(spark):
     unusable = [[1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf], None]
     uneven = [[], [0.0, 0.0], [0.0, 0.0], [2.0], [1.0, 1.0, 9.0], [-0.001, -3.0]]
