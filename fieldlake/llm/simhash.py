@@ -32,6 +32,7 @@ from fieldlake.llm.frames import (
 from fieldlake.llm.words import Words
 from fieldlake.llm.workers import prepare_workers
 from fieldlake.operators.graph import connected_components
+from fieldlake.operators.skew import lookup_join
 from fieldlake.sources.scratch import materialize
 
 _HASH_SEED = 42
@@ -100,7 +101,7 @@ def hamming_links(
     members = fingerprints.select("fingerprint", F.explode(F.array(shard_per_table)).alias("shard"))
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("trees"))
     trees = materialize(
-        members.join(sizes, "shard")
+        lookup_join(members, materialize(sizes), ["shard"], ["fingerprint"])
         .groupBy("shard", F.expr("pmod(xxhash64(shard, fingerprint), trees) AS tree"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .mapInArrow(_build_trees, "shard bigint, tree bigint, nodes binary, edges binary")
@@ -131,10 +132,10 @@ def _groups(documents: DataFrame, shingle_words: int, radius: int, **search_opti
     components = connected_components(links).selectExpr("node AS fingerprint", "component")
     linked = materialize(components.join(distinct, "fingerprint"))
     keepers = materialize(linked.groupBy("component").agg(_first("doc").alias("keeper")))
-    labels = distinct.join(linked.drop("doc").join(keepers, "component"), "fingerprint", "left")
-    # Both sides are stored first, which lets Spark split a fingerprint that very many rows share.
+    kept_by = lookup_join(linked.drop("doc"), keepers, ["component"], ["fingerprint"])
+    labels = distinct.join(kept_by, "fingerprint", "left")
     labels = materialize(labels.selectExpr("fingerprint", "coalesce(keeper, doc) AS keeper"))
-    return prints.join(labels, "fingerprint")
+    return lookup_join(prints, labels, ["fingerprint"], ["doc"])
 
 
 def _first(key: str) -> Column:

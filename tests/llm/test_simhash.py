@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from fieldlake.llm.bktree import BKTree
 from fieldlake.llm.jobs import near_duplicate_components, read_corpus_table
 from fieldlake.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.helpers import rows_of
+from fieldlake.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.helpers import configured, rows_of
 from tests.llm.corpus import documents, odd_rows, plan_text, prose, with_clashes
 
 VALUES = st.integers(0, 2**64 - 1) | st.integers(0, 255) | st.integers(2**64 - 64, 2**64 - 1)
@@ -92,6 +93,20 @@ def test_groups_of_odd_rows_copies_and_chains(spark):
     assert found == plain_groups(rows)
 
 
+def test_the_copies_of_one_text_get_their_group_in_many_tasks(spark):
+    rows = list(enumerate([*near_copies(40, 1), *[prose(30, 2)] * 400]))
+    salting = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        HOT_KEY_ROWS_SETTING: "20",
+    }
+    with configured(spark, salting):
+        groups = near_duplicate_groups(documents(spark, rows))
+        found = groups.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter((i, value % 2**64, first) for i, value, first, _ in found) == plain_groups(rows)
+    assert max(Counter(row.task for row in found).values()) < 300
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (prose(80, seed) for seed in range(3))
     kept = [(1, first), (1, second), (None, third), (8, None)]
