@@ -7,15 +7,54 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.functions.times import utc_date
 from fieldlake.operators.attribution import SALESPERSON, of_kind
+from fieldlake.operators.geofence import VISIT_KEY
 from fieldlake.operators.normalization import apply_defaults
 from fieldlake.operators.sequences import running_max, running_sum, scan_in_order
+from fieldlake.sources.clustering import by_counter, by_hash
+from fieldlake.sources.scratch import materialize
+from fieldlake.sources.tables import Store, Table
 
 CLAIM_WINDOW = timedelta(hours=72)
 DEAL_KEY = ["tenant_id", "partner_id", SALESPERSON]
 ENTRY_KEY = ["tenant_id", "is_order", "id"]
 
 
+class ClaimChecks:
+    """The ``results`` for all claims, kept up to date as claims and orders come in any order.
+
+    A second table holds the entries by week, clustered by deal. A batch reads the pages of its own
+    deals once, and checks again only the claims that its orders can reach.
+    """
+
+    def __init__(self, store: Store, name: str, window: timedelta = CLAIM_WINDOW):
+        by_visit, by_deal = by_counter("visit_id", "tenant_id"), by_hash(*DEAL_KEY)
+        self.results = store.table(name, VISIT_KEY, clustering=by_visit)
+        self._entries = store.table(
+            "claims_and_orders", ENTRY_KEY, dated_by="ts", clustering=by_deal
+        )
+        self._window = window
+
+    def add(self, entries: DataFrame) -> Table:
+        """Take entries in, whether or not they were taken in before, and return the results."""
+        new = affected = batch = materialize(entries.distinct())
+        if self._entries.exists():
+            stored = materialize(self._stored_around(batch))
+            new = batch.join(stored, ENTRY_KEY, "left_anti").select(*batch.columns)
+            known = stored.unionByName(new)
+            claims = _within_reach(known.where("NOT is_order"), batch, self._window)
+            affected = materialize(known.where("is_order").unionByName(claims))
+        self._entries.append(new)
+        return self.results.merge(back_claims(affected, self._window))
+
+    def _stored_around(self, batch: DataFrame) -> DataFrame:
+        # New orders can back claims up to a window earlier, whose windows reach as far later.
+        weeks = self._entries.partitions_of(batch, self._window, self._window)
+        nearby = self._entries.read(self._entries.nearby(batch).only, weeks)
+        return _sharing(nearby, batch, DEAL_KEY)
+
+
 def claims_and_orders(visits: DataFrame, documents: DataFrame) -> DataFrame:
     """Claims and orders as entries of one shape: the deal, ``is_order``, ``id`` and ``ts``."""
     claims = apply_defaults(visits.where("outcome = 'order_placed'"), "visits").selectExpr(
@@ -63,3 +102,17 @@ def back_claims(entries: DataFrame, window: timedelta = CLAIM_WINDOW) -> DataFra
         "coalesce(orders, 0) AS orders",
         "if(orders > 0, next_id, NULL) AS first_order_id",
     )
+
+
+def _within_reach(claims: DataFrame, batch: DataFrame, window: timedelta) -> DataFrame:
+    """The claims of the deals and days on which the batch has a claim, or an order can back one."""
+    days_back = F.expr(f"explode(sequence(if(is_order, {(-window).days}, 0), 0))")
+    reach = batch.withColumn("shift", days_back)
+    reach = reach.withColumn("day", F.date_add(utc_date("ts"), "shift"))
+    return _sharing(claims.withColumn("day", utc_date("ts")), reach, [*DEAL_KEY, "day"]).drop("day")
+
+
+def _sharing(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key one of the others has too. Here a null equals a null."""
+    keys = others.select(F.struct(*key).alias("shared")).distinct()
+    return rows.join(keys, F.struct(*key) == F.col("shared"), "left_semi")

@@ -13,6 +13,7 @@ from fieldlake.operators.publishing import Changesets
 from fieldlake.operators.references import StockRecords
 from fieldlake.plans.defaults import LAST_BRANCH_SYNC, PREVIOUS_LOAD
 from fieldlake.plans.notifications import enabled_feed
+from fieldlake.sources.clustering import by_counter
 from fieldlake.sources.intake import LookupCopy, new_rows, up_to_date
 from fieldlake.sources.readers import read_changes, read_table, read_tables
 from fieldlake.sources.tables import Store
@@ -113,11 +114,16 @@ def stock_on_hand_merge(
 ) -> DataFrame:
     """Merge the feed into the stored stock rows, and total what each warehouse has on hand.
 
-    The feed is loaded in parts, cut at the commit times ``load_ends``, so a stop loses one at most.
+    A run takes the feed's new files, in loads that are cut at the commit times ``load_ends``. The
+    stock rows are clustered by id, so a load reads and writes only those around its own.
     """
-    table = Store(spark, output_dir).table("stock_rows", stock.STOCK_ROW_KEY)
-    for load in feed.split_at(read_changes(spark, input_dir), "commit_ts", load_ends):
-        table.merge(stock.stock_row_updates(load, table.read() if table.exists() else None))
+    store, by_id = Store(spark, output_dir), by_counter("stock_row_id", "tenant_id")
+    table = store.table("stock_rows", stock.STOCK_ROW_KEY, clustering=by_id)
+    with new_rows(store, "stock_on_hand_merge", input_dir, "record_changes") as changes:
+        for load in feed.split_at(changes, "commit_ts", load_ends):
+            edited = stock.edited_stock_rows(load)
+            stored = table.read(*table.nearby(edited)) if table.exists() else None
+            table.merge(stock.stock_row_updates(load, stored))
     return stock.stock_on_hand(table.read(), *stock_lookups(spark, input_dir))
 
 

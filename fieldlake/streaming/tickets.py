@@ -1,13 +1,17 @@
 """Labelling sign-in attempts as they arrive, with spent tickets forgotten after a week.
 
-The live state is one row per recently spent ticket: its latest acceptance. That is enough to label
+The live state holds the latest acceptance of each recently spent ticket. That is enough to label
 an attempt that arrives in order. A late attempt can overturn outcomes already written, so its
 ticket is labelled again from the outcome table.
+
+Both tables are clustered by a hash of the ticket, so a batch reads the pages of its own tickets,
+and none for a ticket that was never used. The live state is partitioned by day and expires a day
+at a time.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +24,25 @@ from fieldlake.operators.tickets import (
     accepted_with_expiry,
     audit_tickets,
 )
+from fieldlake.sources.clustering import by_hash, matching
 from fieldlake.sources.scratch import materialize
-from fieldlake.sources.tables import Store, Table
+from fieldlake.sources.tables import UNDATED, Store, Table
 from fieldlake.streaming.runner import StreamJob, start
 
 _USE = [*TICKET_KEY, "micros", "attempt_id"]
-_MEMORY_MICROS = LEDGER_RETENTION // timedelta(microseconds=1)
+_MICROSECOND = timedelta(microseconds=1)
+_MEMORY_MICROS = LEDGER_RETENTION // _MICROSECOND
 # Attempts up to this much older than the newest one can still be labelled from the live state.
-_GRACE_MICROS = timedelta(days=1) // timedelta(microseconds=1)
+_GRACE = timedelta(days=1)
 
 
 def stream_ticket_replays(
     attempts: DataFrame, tenants: DataFrame, store: Store, every: str | None = None
 ) -> StreamJob:
     """Keep a table that labels every attempt accepted, replay or rejected."""
-    outcomes = store.table("stream_ticket_replays", ATTEMPT_KEY, order_by=["micros"], dated_by="ts")
-    live = store.table("live_tickets", TICKET_KEY)
+    layout = {"dated_by": "ts", "clustering": by_hash(*TICKET_KEY)}
+    outcomes = store.table("stream_ticket_replays", ATTEMPT_KEY, **layout)
+    live = store.table("live_tickets", ATTEMPT_KEY, days=1, **layout)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         audited = materialize(
@@ -46,63 +53,84 @@ def stream_ticket_replays(
                 "unix_micros(ts) AS micros",
             )
         )
-        uses, newest = audited.where("reason IS NULL").select(*_USE), None
+        uses = audited.where("reason IS NULL").select(*_USE)
+        held = uses.limit(0)
         if live.exists():
-            newest = live.read().agg(F.max("newest_micros")).first()[0]
-        if newest is not None:
-            earlier = _earlier_uses(uses, live.read(), outcomes, newest)
-            uses = materialize(uses.unionByName(earlier).distinct())
+            tickets = materialize(_ticket_states(uses, live))
+            held = tickets.where("micros IS NOT NULL").select(*_USE)
+            uses = materialize(uses.unionByName(_earlier_uses(tickets, outcomes)).distinct())
 
         accepted = accepted_with_expiry(uses)
         labelled = uses.join(
             accepted.selectExpr(*ATTEMPT_KEY, "'accepted' AS outcome"), ATTEMPT_KEY, "left"
         ).fillna({"outcome": "replay"})
         rejected = audited.where("reason IS NOT NULL").withColumn("outcome", F.lit("rejected"))
-        decided = rejected.unionByName(labelled, allowMissingColumns=True)
-        outcomes.merge(decided.withColumn("ts", F.timestamp_micros("micros")))
-        _remember(live, accepted, newest)
+        outcomes.merge(_dated(rejected.unionByName(labelled, allowMissingColumns=True)))
+        _remember(live, accepted, held)
 
     return start(attempts, store, outcomes, apply_batch, every)
 
 
-def _earlier_uses(uses: DataFrame, live: DataFrame, outcomes: Table, newest: int) -> DataFrame:
-    """The stored uses that the new ones depend on or may overturn."""
-    tickets = (
+def _ticket_states(uses: DataFrame, live: Table) -> DataFrame:
+    """Per ticket, its ``earliest`` new use, its live acceptance, and whether it ``is_late``."""
+    stored = live.read(matching(uses, TICKET_KEY, live.nearby(_dated(uses)).only))
+    # From here on, no acceptance that has expired can block a use.
+    certain_from = _micros(_first_live_day(live.partitions())) + _MEMORY_MICROS
+    return (
         uses.groupBy(*TICKET_KEY)
         .agg(F.min("micros").alias("earliest"))
-        .join(live, TICKET_KEY, "left")
+        .join(stored.where("is_latest").select(*_USE), TICKET_KEY, "left")
+        .withColumn("is_late", F.expr(f"coalesce(earliest <= micros, earliest < {certain_from})"))
     )
-    is_late = f"coalesce(earliest <= micros, earliest < {newest - _GRACE_MICROS})"
-    remembered = tickets.where(f"micros IS NOT NULL AND NOT {is_late}")
-    late = tickets.where(is_late).select(*TICKET_KEY, "earliest")
-    since = late.agg(F.min("earliest")).first()[0]
+
+
+def _earlier_uses(tickets: DataFrame, outcomes: Table) -> DataFrame:
+    """The stored uses that the new ones depend on or may overturn."""
+    remembered = tickets.where("micros IS NOT NULL AND NOT is_late").select(*_USE)
+    late = tickets.where("is_late").select(*TICKET_KEY, "earliest")
+    since = late.agg(F.min("earliest") - _MEMORY_MICROS).first()[0]
     if since is None:
-        return remembered.select(*_USE)
+        return remembered
 
-    recent = f"jti IS NOT NULL AND micros >= {since - _MEMORY_MICROS}"
-    late_times = late.selectExpr("timestamp_micros(earliest) AS ts")
-    first = min(outcomes.partitions_of(late_times, before=LEDGER_RETENTION))
+    of_tickets, (first,) = outcomes.nearby(_dated(late.withColumn("micros", F.lit(since))))
     weeks = {partition for partition in outcomes.partitions() if partition >= first}
-    history = outcomes.read(lambda stored: stored.where(recent), weeks)
+    history = outcomes.read(lambda stored: of_tickets(stored).where(f"micros >= {since}"), weeks)
     reopened = salted_join(history, late, TICKET_KEY, ["attempt_id"]).where(
         "micros >= earliest OR outcome = 'accepted'"
     )
-    return remembered.select(*_USE).unionByName(reopened.select(*_USE))
-
-
-def _remember(live: Table, accepted: DataFrame, newest_before: int | None) -> None:
-    """Store each ticket's latest acceptance, and expire those that can block nothing in order."""
-    newest = accepted.agg(F.max(F.greatest("micros", F.lit(newest_before)))).first()[0]
-    if newest is None:
-        return
-    changes = accepted.groupBy(*TICKET_KEY).agg(
-        F.expr("max(micros) AS micros"),
-        F.expr("max_by(attempt_id, micros) AS attempt_id"),
-        F.expr(f"{newest}L AS newest_micros"),
-        F.expr("false AS expired"),
+    return remembered.unionByName(reopened.select(*_USE))
+
+
+def _remember(live: Table, accepted: DataFrame, held: DataFrame) -> None:
+    """Put each ticket's latest acceptance in place of the ``held`` one, and expire old days.
+
+    A replaced acceptance is flagged rather than deleted. The newest day thus never becomes empty,
+    and always tells which days have expired.
+    """
+    latest = accepted.groupBy(*TICKET_KEY).agg(
+        F.expr("max(micros) AS micros"), F.expr("max_by(attempt_id, micros) AS attempt_id")
     )
-    if live.exists():
-        stale = live.read().where(F.col("micros") < newest - _GRACE_MICROS - _MEMORY_MICROS)
-        expired = stale.join(accepted, TICKET_KEY, "left_anti").withColumn("expired", F.lit(True))
-        changes = changes.unionByName(expired)
-    live.merge(changes, delete_flag="expired")
+    changes = materialize(
+        _dated(latest.selectExpr("*", "1 AS side").unionByName(held.selectExpr("*", "-1 AS side")))
+        .groupBy(*_USE, "ts")
+        .agg(F.sum("side").alias("side"))
+        .where("side != 0")
+        .selectExpr(*_USE, "ts", "side > 0 AS is_latest")
+    )
+    first_day = _first_live_day(live.partitions() | live.partitions_of(changes))
+    live.merge(changes.where(f"micros >= {_micros(first_day)} OR NOT is_latest"))
+    if any(day < first_day for day in live.partitions()):
+        live.expire(datetime.combine(first_day, time(), UTC))
+
+
+def _first_live_day(days: set[date]) -> date:
+    """The first day that the live state keeps once it has held acceptances of these days."""
+    return max((day - _GRACE - LEDGER_RETENTION for day in days - {UNDATED}), default=date.min)
+
+
+def _micros(day: date) -> int:
+    return (day - date(1970, 1, 1)) // _MICROSECOND
+
+
+def _dated(uses: DataFrame) -> DataFrame:
+    return uses.withColumn("ts", F.timestamp_micros("micros"))

@@ -18,16 +18,9 @@ from fieldlake.operators.geofence import (
     visit_geofence,
 )
 from fieldlake.operators.normalization import normalize_records
-from fieldlake.operators.order_claims import (
-    CLAIM_WINDOW,
-    DEAL_KEY,
-    ENTRY_KEY,
-    back_claims,
-    claims_and_orders,
-)
+from fieldlake.operators.order_claims import CLAIM_WINDOW, ClaimChecks, claims_and_orders
 from fieldlake.sources.clustering import by_counter
 from fieldlake.sources.intake import LookupCopy, up_to_date
-from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 from fieldlake.streaming.runner import StreamJob, needed_by, recount, start, store_facts
 
@@ -76,21 +69,9 @@ def stream_order_claims(
     window: timedelta = CLAIM_WINDOW,
 ) -> StreamJob:
     """Match claims and orders from two streams, whichever arrives first and however late."""
-    results = store.table("stream_order_claim_check", VISIT_KEY)
-    entries = store.table("claims_and_orders", ENTRY_KEY, dated_by="ts")
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        batch = materialize(batch.distinct())
-        entries.insert_new(batch)
-        # New orders can back claims up to a window earlier, whose windows reach as far later.
-        claims = entries.read(within=entries.partitions_of(batch, window)).where("NOT is_order")
-        orders = entries.read(within=entries.partitions_of(claims, after=window)).where("is_order")
-        relevant = claims.unionByName(orders)
-        deals = batch.select(*DEAL_KEY).distinct().select(F.struct(*DEAL_KEY).alias("deal"))
-        touched = relevant.join(deals, F.struct(*DEAL_KEY) == F.col("deal"), "left_semi")
-        results.merge(back_claims(materialize(touched), window))
-
-    return start(claims_and_orders(visits, documents), store, results, apply_batch, every)
+    checks = ClaimChecks(store, "stream_order_claim_check", window)
+    entries = claims_and_orders(visits, documents)
+    return start(entries, store, checks.results, lambda batch, _: checks.add(batch), every)
 
 
 def _scoring_inputs(visits: DataFrame, *more: str | Column) -> DataFrame:
