@@ -175,8 +175,9 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def collapsed_texts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's periodic runs, and its text with each run cut down to one period."""
-    return collapse_runs(read_corpus_table(spark, input_dir, "documents").select("doc_id", "text"))
+    """Each document's periodic runs, and its text, laid out as before, with one period of each."""
+    documents = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
+    return collapse_runs(documents, keep_layout=True)
 
 
 def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from fieldlake.llm.arrays import (
     window_hashes,
 )
 from fieldlake.llm.frames import carried, map_text
-from fieldlake.llm.words import Words
+from fieldlake.llm.words import Words, is_white_space, spaced_bytes
 
 MIN_RUN_WORDS = 6
 MIN_REPEATS = 4
@@ -42,7 +42,10 @@ _RESULT_TYPE = """struct<text: string, n_words: bigint, n_dropped: bigint,
 
 
 def collapse_runs(
-    documents: DataFrame, min_words: int = MIN_RUN_WORDS, min_repeats: int = MIN_REPEATS
+    documents: DataFrame,
+    min_words: int = MIN_RUN_WORDS,
+    min_repeats: int = MIN_REPEATS,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """List the ``runs`` of each ``text``, and cut every run down to its first period.
 
@@ -52,13 +55,18 @@ def collapse_runs(
     the words that no run repeats, joined by single spaces. ``n_words`` counts the words before,
     and ``n_dropped`` those that went.
 
+    With ``keep_layout``, only the dropped words and the white space before each are cut out. Lines
+    and indentation then survive, and a text without a run comes back as it was.
+
     Each row is treated alone, so repeated rows and null ids stay, and an empty table gives an
     empty one. A null text counts as empty. A text of any length is searched whole, in one task.
     Other columns are kept, unless they are named like an output.
     """
     if min_repeats < MIN_REPEATS:
         raise ValueError(f"Minimizers are only sure to find runs of {MIN_REPEATS} periods or more.")
-    collapse = partial(_collapse_texts, min_words=min_words, min_repeats=min_repeats)
+    collapse = partial(
+        _collapse_texts, min_words=min_words, min_repeats=min_repeats, keep_layout=keep_layout
+    )
     found = map_text(collapse, _RESULT_TYPE).alias("found")
     others = [name for name in documents.columns if name.lower() not in _OUTPUTS]
     kept = ["row.*"] if others else []
@@ -93,7 +101,9 @@ def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(_sliding(np.maximum, np.pad(minima, width - 1), width) == hashes)
 
 
-def _collapse_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
+def _collapse_texts(
+    texts: pa.Array, min_words: int, min_repeats: int, keep_layout: bool
+) -> pa.Array:
     words = Words.of(texts)
     spelled = binary_array(words.data, words.offsets)
     symbols = spelled.dictionary_encode().indices.to_numpy()
@@ -101,12 +111,8 @@ def _collapse_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Arr
 
     count = partial(np.bincount, minlength=len(symbols) + 1)
     kept = np.cumsum(count(starts + periods) - count(ends))[:-1] == 0
-    sizes = np.diff(words.offsets)
-    spaced = binary_array(
-        words.data[np.repeat(kept, sizes)], bounds_of(sizes * kept)[words.text_bounds]
-    )
     return struct_array(
-        text=pc.ascii_rtrim(spaced.cast(pa.string()), " "),
+        text=_cut_in_place(texts, kept) if keep_layout else _joined(words, kept),
         n_words=np.diff(words.text_bounds),
         n_dropped=np.diff(bounds_of(~kept)[words.text_bounds]),
         runs=struct_lists(
@@ -118,6 +124,29 @@ def _collapse_texts(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Arr
     )
 
 
+def _joined(words: Words, kept: np.ndarray) -> pa.Array:
+    """The kept words of each text, with single spaces between them."""
+    sizes = np.diff(words.offsets)
+    spaced = binary_array(
+        words.data[np.repeat(kept, sizes)], bounds_of(sizes * kept)[words.text_bounds]
+    )
+    return pc.ascii_rtrim(spaced.cast(pa.string()), " ")
+
+
+def _cut_in_place(texts: pa.Array, kept: np.ndarray) -> pa.Array:
+    """The texts without their other words, each of which takes the white space before it along.
+
+    The first word of a text is always kept, and with it whatever ends the text before.
+    """
+    data, bounds = spaced_bytes(texts)
+    blank = is_white_space(data)
+    word_ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    stays = np.repeat(np.append(kept, True), np.diff(word_ends, prepend=0, append=len(data)))
+    stays[bounds[1:] - 1] = False
+    sizes = np.add.reduceat(stays, bounds[:-1], dtype=np.int64)
+    return binary_array(data[stays], bounds_of(sizes)).cast(pa.string())
+
+
 def _lag_scans(symbols: np.ndarray) -> Iterator[np.ndarray]:
     """Yield, for each period below the first scale, all the stretches that have it."""
     for lag in range(1, FIRST_SCALE):

@@ -117,6 +117,37 @@ def test_odd_rows_and_loops_match_brute_force(spark):
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
+def cut_in_place(text):
+    """The text without the words that a run repeats, and the white space before each of them."""
+    found = plain_runs(words_of(text))
+    dropped = {i for start, length, period in found for i in range(start + period, start + length)}
+    pieces = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+    return "".join(piece for i, piece in enumerate(pieces) if i not in dropped)
+
+
+def test_lines_and_indentation_can_be_kept(spark):
+    clean, looping = "\tdef f():\r\n\t\treturn 'é'\n\n", "Menu\n" + "  - buy now\n" * 5 + "\nEnd "
+    result = collapse_runs(documents(spark, [(1, clean), (2, looping)]), keep_layout=True)
+    assert sorted(result.select("doc_id", "text").collect()) == [
+        (1, clean),
+        (2, "Menu\n  - buy now\n\nEnd "),
+    ]
+
+
+def test_cutting_in_place_matches_brute_force(spark):
+    draw, gaps = random.Random(0), [" ", "  ", "\n", "\r\n\t"]
+    loops = [
+        "".join(f"wört{symbol}{draw.choice(gaps)}" for symbol in nested_loops(draw, number % 3))
+        for number in range(40)
+    ]
+    rows = [row for row in odd_rows() if len(row[1] or "") < 100_000]
+    rows += enumerate([*loops, *map(str.strip, loops), "", " \n", None])
+    result = collapse_runs(documents(spark, rows), keep_layout=True).select("doc_id", "text")
+    expected = [(doc_id, cut_in_place(text)) for doc_id, text in rows]
+    assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
+    assert collapse_runs(documents(spark, [(1, None)]), keep_layout=True).first().text == ""
+
+
 def test_a_very_long_text_is_searched_whole(spark):
     unit = prose(90_000, "unit")
     text = f"{prose(200_000, 'head')} END " + f"{unit} " * 4
