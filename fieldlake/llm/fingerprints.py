@@ -106,8 +106,7 @@ def near_pairs(
     fingerprints gets tables of its own, over the bits that vary in it, until none is that large.
     These two settings change the work and never the result.
     """
-    if not 0 <= radius < blocks <= BITS or max_bucket < 2**radius:
-        raise ValueError(f"Need radius < blocks <= {BITS} and max_bucket >= 2 ** radius.")
+    _check_settings(radius, blocks, max_bucket)
     distinct = fingerprints.select("fingerprint").dropna().distinct()
     entries = _entered(distinct, F.expr(_table_masks(radius, blocks)))
     found = []
@@ -123,6 +122,39 @@ def near_pairs(
     return pairs.distinct().withColumn("distance", hamming_distance("fingerprint", "other"))
 
 
+def search_near(
+    queries: DataFrame,
+    stored: DataFrame,
+    radius: int = RADIUS,
+    blocks: int = BLOCKS,
+    max_bucket: int = MAX_BUCKET,
+) -> DataFrame:
+    """Find, for each ``fingerprint`` of a new batch, all stored ones within ``radius`` bits.
+
+    Each match comes once, as the query's ``fingerprint``, the stored ``other`` and their
+    ``distance``, which is 0 for a copy. Repeats count once and nulls not at all, other columns are
+    ignored, and either table may be empty.
+
+    The stored table is scanned once, and only what shares a bucket with a query goes on to be
+    compared. If Spark can broadcast the batch's buckets, the rest is not even shuffled.
+    """
+    _check_settings(radius, blocks, max_bucket)
+    masks = F.expr(_table_masks(radius, blocks))
+    asked = materialize(queries.select("fingerprint").dropna().distinct())
+    probes = materialize(_entered(asked, masks).select(*_BUCKET).distinct())
+    sharing = _entered(stored, masks).join(probes, _BUCKET, "left_semi")
+    candidates = materialize(sharing.select("fingerprint").distinct())
+    links = near_pairs(asked.union(candidates), radius, blocks, max_bucket).selectExpr(
+        "stack(2, fingerprint, other, other, fingerprint) AS (fingerprint, other)"
+    )
+    return (
+        links.union(asked.selectExpr("fingerprint", "fingerprint AS other"))
+        .join(asked, "fingerprint", "left_semi")
+        .join(candidates.toDF("other"), "other", "left_semi")
+        .select("fingerprint", "other", hamming_distance("fingerprint", "other").alias("distance"))
+    )
+
+
 def count_near_documents(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Say of each ``doc_id`` and ``fingerprint`` which documents lie within ``radius`` bits.
 
@@ -148,6 +180,11 @@ def count_near_documents(fingerprints: DataFrame, radius: int = RADIUS) -> DataF
     return joined.select("doc_id", "fingerprint", "n_near", "first_near_id")
 
 
+def _check_settings(radius: int, blocks: int, max_bucket: int) -> None:
+    if not 0 <= radius < blocks <= BITS or max_bucket < 2**radius:
+        raise ValueError(f"Need radius < blocks <= {BITS} and max_bucket >= 2 ** radius.")
+
+
 def _table_masks(radius: int, blocks: int) -> str:
     """A SQL array with the mask of each choice of all but ``radius`` blocks."""
     masks = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
