@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.functions.columns import texts_last
 from fieldlake.operators.feed import CHANGE_KEY
 from fieldlake.operators.sequences import position, scan_in_order
 from fieldlake.operators.skew import lookup_join
@@ -17,8 +18,9 @@ TRANSACTION_KEY = ["tenant_id", "txn_id"]
 
 def with_arrival(changes: DataFrame, receipts: DataFrame) -> DataFrame:
     """Add each change's ``first_receipt``, and its ``arrival``: that time, or else its commit."""
-    first = receipts.groupBy(*CHANGE_KEY).agg(F.min("received_at").alias("first_receipt"))
-    received = changes.join(first, CHANGE_KEY, "left")
+    key = texts_last(changes, CHANGE_KEY)
+    first = receipts.groupBy(*key).agg(F.min("received_at").alias("first_receipt"))
+    received = changes.join(first, key, "left").select(*changes.columns, "first_receipt")
     return received.withColumn("arrival", F.coalesce("first_receipt", "commit_ts"))
 
 

@@ -39,6 +39,11 @@ from fieldlake.sources.tables import Store
 ITEM_KEY = [*CHANGE_KEY, "item"]
 STATUSES = ("held", "released", "skipped")
 IS_VARIANT_CREATION = "model = 'product.product' AND op = 'create'"
+# The columns of a change that its items are made from.
+CHANGE_COLUMNS = (
+    *(*CHANGE_KEY, "txn_id", "committed", "commit_ts", "model", "op", "record_id"),
+    *("written_fields", "location_id", "product_id", "old_location_id", "old_product_id"),
+)
 
 # Per kind of record, the column by which an item names one, and what the item takes from it.
 _NEEDS = {
@@ -78,13 +83,26 @@ def items_of(changes: DataFrame) -> DataFrame:
 
 
 def decide_items(items: DataFrame, records: DataFrame) -> DataFrame:
-    """Add each item's ``status`` and, if it is held, the ``kind`` and ``doc_id`` that it awaits."""
-    missing = []
-    for kind, (column, taken) in _NEEDS.items():
-        found = of_kind(records, kind).selectExpr(
-            "tenant_id", f"doc_id AS {column}", f"struct({taken}) AS {kind}"
-        )
-        items = lookup_join(items, found, ["tenant_id", column], ["seq"], "left")
+    """Add each item's ``status`` and, if it is held, the ``kind`` and ``doc_id`` that it awaits.
+
+    An item is joined only to the kinds of record that it needs. Each kind is sized by itself, so
+    the few locations are broadcast however many payments and variants there are.
+    """
+
+    def taken_from(kind: str) -> DataFrame:
+        column, taken = _NEEDS[kind]
+        columns = ("tenant_id", f"doc_id AS {column}", f"struct({taken}) AS {kind}")
+        return materialize(of_kind(records, kind).selectExpr(*columns))
+
+    def with_record(rows: DataFrame, kind: str) -> DataFrame:
+        return lookup_join(rows, found[kind], ["tenant_id", _NEEDS[kind][0]], ["seq"], "left")
+
+    steps = (partial(taken_from, kind) for kind in _NEEDS)
+    found = dict(zip(_NEEDS, side_by_side(items.sparkSession, *steps)))
+    postings = with_record(items.where("item = 'payment'"), "payment")
+    images = reduce(with_record, ("variant", "location"), items.where("item != 'payment'"))
+    items, missing = _union(postings, images), []
+    for kind, (column, _) in _NEEDS.items():
         awaited = F.expr(f"struct('{kind}' AS kind, {column} AS doc_id)")
         missing.append(F.when(F.expr(f"{column} IS NOT NULL AND {kind} IS NULL"), awaited))
     sellable = "location.warehouse_id IS NOT NULL AND variant.template_id IS NOT NULL"
@@ -124,8 +142,11 @@ class HoldingArea:
         )
 
     def apply(self, changes: DataFrame, records: DataFrame, tenants: DataFrame) -> None:
-        """Take in a batch of enabled changes and of records, and publish what they release."""
-        with up_to_date(self._customers, self._receipts):
+        """Take in a batch of enabled changes and of records, and publish what they release.
+
+        Each of the two is read once. Of the changes, only ``CHANGE_COLUMNS`` are needed.
+        """
+        with up_to_date(self._customers):
             self._apply(changes, records, tenants)
 
     def items(self) -> DataFrame:
@@ -150,17 +171,16 @@ class HoldingArea:
 
     def _apply(self, changes: DataFrame, records: DataFrame, tenants: DataFrame) -> None:
         spark = changes.sparkSession
-        arrived, woken, _ = side_by_side(
+        changes, woken, _ = side_by_side(
             spark,
-            lambda: self._new_items(changes),
-            lambda: self._items_awaiting(records),
-            lambda: self._records.insert_new(records.distinct()),
+            lambda: materialize(changes.select(*CHANGE_COLUMNS)),
+            lambda: self._take_records(materialize(records)),
+            self._receipts.refresh,
         )
-        both = arrived if woken is None else arrived.unionByName(woken.select(*_ITEM_COLUMNS))
-        items = materialize(top_per_key(both, ITEM_KEY, ["arrival"], 1).drop("list_rank"))
+        items = self._open_items(changes, woken)
         needs = ", ".join(f"'{kind}', {column}" for kind, (column, _) in _NEEDS.items())
         needed = items.selectExpr("tenant_id", f"stack({len(_NEEDS)}, {needs}) AS (kind, doc_id)")
-        found = materialize(self._records.lookup(needed.dropna()))
+        found = materialize(self._records.lookup(materialize(needed.dropna().distinct())))
         decided = materialize(decide_items(items, found))
 
         settled = decided.where("status != 'held'").drop("kind", "doc_id")
@@ -171,11 +191,30 @@ class HoldingArea:
         )
         self._hold(decided.where("status = 'held'").select(*_ITEM_COLUMNS, "kind", "doc_id"), woken)
 
-    def _new_items(self, changes: DataFrame) -> DataFrame:
-        items = materialize(with_arrival(items_of(changes), self._receipts.around(changes)))
+    def _take_records(self, records: DataFrame) -> DataFrame | None:
+        """Store the new records, and return the held items that await any of these."""
+        woken, _ = side_by_side(
+            records.sparkSession,
+            lambda: self._items_awaiting(records),
+            lambda: self._records.append(self._records.unseen(records).distinct()),
+        )
+        return woken
+
+    def _open_items(self, changes: DataFrame, woken: DataFrame | None) -> DataFrame:
+        """The new and the woken items, each once and with its earliest arrival.
+
+        The shuffle that brings items to their receipts also brings the copies of each together.
+        """
+        items = items_of(changes).withColumn("held_since", F.lit(None).cast("timestamp"))
+        if woken is not None:
+            woken = woken.withColumnRenamed("arrival", "held_since")
+            items = items.unionByName(woken.select(*items.columns))
+        items = with_arrival(items, self._receipts.around(changes))
+        items = items.withColumn("arrival", F.coalesce("held_since", "arrival"))
+        items = materialize(top_per_key(items, ITEM_KEY, ["arrival"], 1).select(*_ITEM_COLUMNS))
         creations = items.where("item = 'created'")
         self._creations.append(creations.select("tenant_id", "product_id", "arrival"))
-        return items.where("item != 'created'").select(*_ITEM_COLUMNS)
+        return items.where("item != 'created'")
 
     def _items_awaiting(self, records: DataFrame) -> DataFrame | None:
         return materialize(self.held.lookup(records, DOCUMENT_KEY)) if self.held.exists() else None

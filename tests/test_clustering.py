@@ -10,12 +10,13 @@ from fieldlake.concurrency import side_by_side
 from fieldlake.sources.clustering import (
     IDS_PER_PARTITION,
     IDS_PER_PARTITION_SETTING,
+    MAX_PROBES,
     PAGE_ROWS,
     by_counter,
     by_hash,
 )
 from fieldlake.sources.intake import LookupCopy, up_to_date
-from fieldlake.sources.scratch import scratch_dir, scratch_scope
+from fieldlake.sources.scratch import materialize, scratch_dir, scratch_scope
 from fieldlake.sources.tables import Store, Table
 from tests.helpers import configured, land, rows_of, rows_read
 
@@ -67,6 +68,21 @@ def test_a_hashed_key_is_found_in_one_page_and_an_unknown_one_reads_nothing(spar
     assert rows_read(spark, unknown.collect) == 0
 
 
+def test_a_long_run_of_ids_is_located_in_one_pass(spark):
+    table = Store(spark).table("table", KEY, clustering=BY_ID).replace(history(spark, 10))
+    batch = materialize(history(spark, MAX_PROBES))
+    assert rows_read(spark, lambda: table.nearby(batch)) == 2 * MAX_PROBES
+
+
+def test_a_large_batch_with_few_stored_keys_is_not_shuffled_to_drop_them(spark):
+    rows = history(spark, 20_000)
+    table = Store(spark).table("table", KEY, clustering=BY_ID).replace(rows.where("id % 2 = 0"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        unseen = table.unseen(materialize(rows.where("id % 2 = 1 OR id = 10")))
+        assert "hashpartitioning" not in unseen._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(unseen) == rows_of(rows.where("id % 2 = 1"))
+
+
 def test_compaction_rewrites_only_the_ranges_that_were_written_again(spark):
     table = Store(spark).table("table", KEY, clustering=BY_ID)
     table.replace(keys(spark, *(("a", part * IDS_PER_PARTITION) for part in (0, 2, 10))))

@@ -5,15 +5,20 @@ import json
 import pytest
 
 from fieldlake.operators.changesets import PAIR_KEY, unpack_changesets
+from fieldlake.operators.holding import as_records, decide_items, items_of
 from fieldlake.plans import outbox_sql, retail_sql, streams_sql
 from fieldlake.plans.streams import stream_late_references
+from fieldlake.sources.scratch import materialize
 from fieldlake.sources.tables import Store
 from tests.helpers import (
     TENANT,
     assert_matches_sql,
     at,
+    configured,
+    frame,
     land,
     rows_of,
+    rows_read,
     signature_of,
     sql_rows,
     stopping_before,
@@ -91,3 +96,25 @@ def test_a_stop_loses_and_doubles_nothing(spark, awkward_tables, tmp_path, unwri
     keys = f"SELECT DISTINCT tenant_id, dedupe_key FROM ({outbox_sql.OUTBOX_BUILD})"
     announced = rows_of(events.where("kind = 'payment'"), "tenant_id", "dedupe_key")
     assert announced == sql_rows(inputs, f"{keys} WHERE kind = 'payment'")
+
+
+def test_items_are_not_joined_over_and_over_when_the_records_outgrow_a_broadcast(spark):
+    count, products = 20_000, 5_000
+    changes = frame(spark, "record_changes", dict(model="stock.quant", location_id=1))
+    numbers = spark.range(count).selectExpr("id AS seq", f"id % {2 * products} AS product_id")
+    changes = changes.drop(*numbers.columns).crossJoin(numbers)
+    items = materialize(items_of(changes).selectExpr("*", "commit_ts AS arrival"))
+    variants = (dict(product_id=n, template_id=n) for n in range(products))
+    records = as_records(
+        frame(spark, "trade_documents", dict(PAYMENT, doc_id=7)),
+        frame(spark, "product_variants", *variants),
+        frame(spark, "stock_locations", dict(location_id=1, usage="internal", warehouse_id=3)),
+    )
+    records, totals = materialize(records), []
+
+    def decide():
+        totals.extend(rows_of(decide_items(items, records).groupBy("status").count()))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert rows_read(spark, decide) <= 3 * count + 4 * products
+    assert totals == [("held", count // 2), ("released", count // 2)]
