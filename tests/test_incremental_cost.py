@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from fieldlake.operators.publishing import Outbox
 from fieldlake.plans import outbox, retail, streams, tickets, visits
 from fieldlake.sources.clustering import IDS_PER_PARTITION, PAGE_ROWS
 from fieldlake.sources.tables import Store, Table
 from tests.awkward import ACCOUNTS
-from tests.helpers import at, configured, land, rows_of, rows_read, use, write_inputs
+from tests.helpers import at, configured, frame, land, rows_of, rows_read, use, write_inputs
 
 ROWS_PER_WEEK = 300
 SHOP = {"latitude": 25.2, "longitude": 55.3}
@@ -182,3 +183,29 @@ def test_a_dispatch_reads_only_what_was_published_since_the_last(spark, tmp_path
     first = publish_and_dispatch(spark, inputs, tmp_path / "out")
     land(tmp_path / "in", "record_changes", rows_of_weeks([30], 20)["record_changes"])
     assert publish_and_dispatch(spark, inputs, tmp_path / "out") < first / 10
+
+
+def test_earlier_events_are_searched_only_for_reopened_transactions(spark, monkeypatch):
+    published, tenants = Outbox(Store(spark), "outbox"), frame(spark, "tenants", {})
+    columns = "tenant_id string, kind string, target string, txn_id long, record_id long, seq long"
+
+    def publish(transactions, record_id):
+        tenant = tenants.first().tenant_id
+        rows = [(tenant, "stock", "1", txn, record_id, txn + record_id) for txn in transactions]
+        published.publish(tenants, touches=lambda: spark.createDataFrame(rows, columns))
+
+    firsts = [part * IDS_PER_PARTITION for part in range(4)]
+    publish(firsts, 1)
+    lookup, opened = published.events.lookup, set()
+
+    def note_inputs(*arguments):
+        found = lookup(*arguments)
+        stored = (file for file in found.inputFiles() if "/outbox/" in file)
+        opened.update(Path(file).parent.name for file in stored)
+        return found
+
+    monkeypatch.setattr(published.events, "lookup", note_inputs)
+    publish([firsts[2], *(first + 5 for first in firsts)], 2)
+    assert opened == {"_from=2"}
+    expected = [(first + step, 0) for first in firsts for step in (0, 5)] + [(firsts[2], 1)]
+    assert rows_of(published.events.read(), "txn_id", "supplement_no") == sorted(expected)
